@@ -15,9 +15,11 @@ from loadwright.estate.sheets import MAPPING_FIELDS
 from loadwright.functions.identifiers import text_literal
 from loadwright.functions.names import MAPPING_SOURCE
 from loadwright.functions.scalars import all_true
-from loadwright.sources.delimited import read_declared
-from loadwright.sources.files import FileSet
+from loadwright.operators.columns import conform
+from loadwright.sources.delimited import read_by_header
+from loadwright.sources.files import FAULT, PATH, FileSet
 from loadwright.sources.tables import read_table
+from loadwright.storage.scratch import materialize
 from loadwright.storage.warehouse import Warehouse
 
 REQUIRED_FIELDS = ("source_column", "target_table", "target_column", "data_type")
@@ -116,30 +118,33 @@ def flagged(findings: DataFrame, issues_only: bool = False) -> DataFrame:
     return findings.where("size(issues) > 0" if issues_only else "size(issues || warnings) > 0")
 
 
-def summarize_findings(mappings: DataFrame, findings: DataFrame) -> DataFrame:
-    """Total the flagged `findings` for each project of `mappings`, even a clean one."""
-    totals = flagged(findings).groupBy("project_id")
-    totals = totals.agg(
+def summarize_findings(findings: DataFrame) -> DataFrame:
+    """Total the result of `with_findings` for each project, even a clean one."""
+    return findings.groupBy("project_id").agg(
+        F.expr("count(*) AS mappings"),
         F.expr("sum(size(issues)) AS issues"),
         F.expr("sum(size(warnings)) AS warnings"),
         F.expr("count_if(size(issues) > 0) AS mappings_with_issues"),
-        F.expr("count(*) AS mappings_with_findings"),
+        F.expr("count_if(size(issues || warnings) > 0) AS mappings_with_findings"),
         F.expr("count_if(requires_review) AS mappings_to_review"),
     )
-    projects = mappings.groupBy("project_id").agg(F.expr("count(*) AS mappings"))
-    return projects.join(totals, "project_id", "left").fillna(0, totals.columns[1:])
 
 
-def validate_sheets(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
-    """Validate the CSV sheets in a folder, store `findings` and `summary`, and return the summary.
-
-    A sheet has a header, and `mapping_id` and `project_id` before the ten mapping fields.
-    """
+def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a folder's CSV sheets by their headers. The two ids, like any field, may be absent."""
+    rows = read_by_header(FileSet(spark, (folder,), "*.[cC][sS][vV]"))
+    if unreadable := rows.where(f"{FAULT} IS NOT NULL").first():
+        raise ValueError(f"sheets must be UTF-8, which {unreadable[PATH]} is not")
     schema = StructType.fromDDL(f"mapping_id bigint, project_id bigint, {MAPPING_FIELDS}")
-    mappings = read_declared(FileSet(spark, (folder,), "*.[cC][sS][vV]"), schema)
+    return conform(rows, schema, lenient=True)
+
+
+def validate_sheets(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
+    """Validate the CSV sheets in a folder, store `findings` and `summary`, and return the latter."""
+    findings = materialize(with_findings(read_sheets(spark, folder)))
     output = Warehouse(spark, report)
-    findings = output.table("findings").replace(flagged(with_findings(mappings)))
-    return output.table("summary").replace(summarize_findings(mappings, findings))
+    output.table("findings").replace(flagged(findings))
+    return output.table("summary").replace(summarize_findings(findings))
 
 
 def mapping_issues(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,9 +59,9 @@ def solve_in_tasks(
         return (scope_values + row for row in solve(graph))
 
     edge = listed(name for name in edges.columns if name not in scope)
-    graphs = edges.groupBy(*scope).agg(F.expr(f"sort_array(collect_list(struct({edge}))) AS graph"))
+    graphs = edges.groupBy(*scope).agg(F.expr(f"sort_array(collect_list(struct({edge}))) _edges"))
     schema = StructType([*(edges.schema[name] for name in scope), *result])
-    return flat_map_rows(graphs.select("graph", *scope), expand, schema)
+    return flat_map_rows(graphs.select("_edges", *scope), expand, schema)
 
 
 def _solve_as_one_graph(edges: DataFrame, scope: Sequence[str], solve: Callable) -> DataFrame:

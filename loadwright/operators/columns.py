@@ -18,11 +18,15 @@ def derive_columns(rows: DataFrame, rules: Mapping[str, Column | str]) -> DataFr
 
 
 def conform(
-    rows: DataFrame, schema: StructType, column_map: Mapping[str, str] | None = None
+    rows: DataFrame,
+    schema: StructType,
+    column_map: Mapping[str, str] | None = None,
+    lenient: bool = False,
 ) -> DataFrame:
     """Fit rows to a target schema, by an input-to-target `column_map` and otherwise by name.
 
-    Inputs that the target lacks are dropped, and targets that no input feeds are null.
+    Inputs that the target lacks are dropped, and targets that no input feeds are null. A value
+    that does not fit its target's type fails the job, or becomes null if `lenient`.
     """
     column_map = column_map or {}
     unknown = (set(column_map) - set(rows.columns)) | (set(column_map.values()) - set(schema.names))
@@ -30,9 +34,10 @@ def conform(
         raise ValueError(f"the column map names unknown columns: {sorted(unknown)}")
     inputs = {name.lower(): quoted(name) for name in rows.columns if name not in column_map}
     inputs |= {target.lower(): quoted(name) for name, target in column_map.items()}
+    cast = "TRY_CAST" if lenient else "CAST"
     return rows.selectExpr(
         *(
-            f"CAST({inputs.get(field.name.lower(), 'NULL')} AS {field.dataType.simpleString()})"
+            f"{cast}({inputs.get(field.name.lower(), 'NULL')} AS {field.dataType.simpleString()})"
             f" AS {quoted(field.name)}"
             for field in schema
         )

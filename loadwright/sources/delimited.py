@@ -20,6 +20,9 @@ from loadwright.storage.scratch import materialize
 
 MAX_HEADERS = 10_000
 
+# Quotes inside a quoted field are doubled, and no other character escapes anything.
+_DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -79,9 +82,8 @@ def read_by_header(files: FileSet, separator: str = ",", quoting: bool = True) -
         StructType([StructField(f"_{index}", StringType()) for index in range(width)]),
         header=True,
         sep=separator,
-        quote='"' if quoting else "",
-        escape='"',
         multiLine=quoting and any(spans for _, _, spans in found),
+        **(_DOUBLED_QUOTES if quoting else {"quote": ""}),
     )
     kinds = readable.selectExpr("_uri", "xxhash64(_header) AS _layout")
     rows = balanced_join(fields, kinds, ["_uri"]).select(decoded_path(), *_bind_columns(headers))
@@ -91,7 +93,7 @@ def read_by_header(files: FileSet, separator: str = ",", quoting: bool = True) -
 
 def read_declared(files: FileSet, schema: StructType) -> DataFrame:
     """Read quoted CSV whose header must match `schema`. Fields may hold line breaks."""
-    options = {"header": True, "enforceSchema": False, "multiLine": True, "escape": '"'}
+    options = {"header": True, "enforceSchema": False, "multiLine": True, **_DOUBLED_QUOTES}
     return files.scan("csv", schema, **options).drop("_uri")
 
 
