@@ -16,7 +16,6 @@ from loadwright.functions.names import target_or_default
 from loadwright.functions.scalars import empty_to_null, first_true
 from loadwright.graphs.levels import topological_levels
 from loadwright.graphs.paths import shortest_paths
-from loadwright.operators.columns import union_all
 from loadwright.operators.grouping import smallest_per_key
 from loadwright.session import run_together
 from loadwright.storage.scratch import materialize

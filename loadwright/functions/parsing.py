@@ -14,11 +14,11 @@ DAY_FIRST = "d/M/yyyy"
 ISO_DAY = "yyyy-MM-dd"
 
 _DATE_FIELDS = {
-    "yyyy": "(?!0000)(?<year>[0-9]{4})",
-    "MM": "(?<month>[0-9]{2})",
-    "M": "(?<month>[0-9]{1,2})",
-    "dd": "(?<day>[0-9]{2})",
-    "d": "(?<day>[0-9]{1,2})",
+    "yyyy": "(?!0000)[0-9]{4}",
+    "MM": "[0-9]{2}",
+    "M": "[0-9]{1,2}",
+    "dd": "[0-9]{2}",
+    "d": "[0-9]{1,2}",
 }
 _TIME_OF_DAY = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
@@ -27,22 +27,41 @@ def _whole(pattern: str) -> str:
     return rf"\A *{pattern} *\z"
 
 
+def _split_format(date_format: str) -> tuple[list[str], str]:
+    """The three fields of a date format, and the character between them."""
+    separator = date_format.lstrip("yMd")[:1] or "/"
+    fields = date_format.split(separator)
+    if not set(fields) <= set(_DATE_FIELDS) or sorted(field[0] for field in fields) != list("Mdy"):
+        raise ValueError(f"a date format joins yyyy, M or MM, and d or dd: {date_format!r}")
+    return fields, separator
+
+
 def _date_pattern(date_format: str) -> str:
-    pieces = re.findall(r"[A-Za-z]+|.", date_format)
-    fields = [piece for piece in pieces if piece.isalpha()]
-    initials = sorted(field[0] for field in fields)
-    if initials != ["M", "d", "y"] or not set(fields) <= set(_DATE_FIELDS):
-        raise ValueError(f"a date format needs yyyy, M or MM, and d or dd: {date_format!r}")
-    return "".join(_DATE_FIELDS.get(piece, re.escape(piece)) for piece in pieces)
+    fields, separator = _split_format(date_format)
+    return re.escape(separator).join(_DATE_FIELDS[field] for field in fields)
+
+
+def _year_first(text: Column, date_format: str) -> Column:
+    """Rewrite a date in the order that a cast reads, which unlike `to_date` needs no time zone."""
+    if date_format == ISO_DAY:
+        return text
+    fields, separator = _split_format(date_format)
+    bare = F.trim(text)
+    parts = (
+        F.substring_index(bare, separator, 1),
+        F.substring_index(F.substring_index(bare, separator, 2), separator, -1),
+        F.substring_index(bare, separator, -1),
+    )
+    named = {field[0]: part for field, part in zip(fields, parts)}
+    return F.concat_ws("-", named["y"], named["M"], named["d"])
 
 
 def parse_date(text: Column, formats: Sequence[str] = (DAY_FIRST, ISO_DAY)) -> Column:
     """Read a real calendar day in the first of `formats` that gives one."""
-    readings = []
-    for date_format in formats:
-        pattern = _whole(_date_pattern(date_format))
-        year_first = F.regexp_replace(text, pattern, "${year}-${month}-${day}")
-        readings.append(F.when(text.rlike(pattern), year_first.try_cast("date")))
+    readings = (
+        F.when(text.rlike(_whole(_date_pattern(each))), _year_first(text, each).try_cast("date"))
+        for each in formats
+    )
     return F.coalesce(*readings)
 
 

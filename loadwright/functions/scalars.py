@@ -46,5 +46,6 @@ def first_true(conditions: Mapping[str, Column | str], default: str | None = Non
 
 def all_true(conditions: Mapping[str, Column | str]) -> Column:
     """The names of all conditions that hold, in order; an empty array if none does."""
-    names = [F.when(as_column(condition), name) for name, condition in conditions.items()]
-    return F.array_compact(F.array(*names).cast("array<string>"))
+    # Dropping nulls with `array_compact` would take all the conditions out of generated code.
+    names = [F.when(as_column(holds), name).otherwise("") for name, holds in conditions.items()]
+    return F.array_remove(F.array(F.lit(""), *names), "")

@@ -26,7 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass merges every node into the neighbour with the lowest hash, which shrinks the graph
     by a constant share whatever its shape (Boegeholz, Brand and Todor, "In-database connected
-    component analysis", 2020). The merges are then followed from the last pass back to the first.
+    component analysis", 2020). Once what is left fits a task it is finished there, and the merges
+    are followed from the last pass back to the first.
     """
     merges = []
     graph = store(edges.select("src", "dst").distinct(), edges="count(*)")
@@ -39,10 +40,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ends = "least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst"
         previous, graph = graph, store(between.selectExpr(*ends).distinct(), edges="count(*)")
         previous.folder.remove()
-        if not graph.measures["edges"]:
+        if graph.measures["edges"] <= scopes.MAX_EDGES_IN_TASK // 2:
             break
 
-    components = merges.pop()
+    both_ways = graph.rows.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
+    components = materialize(scopes.solve_in_tasks(both_ways, [], _units(edges), _loops_in_task))
     for merge in reversed(merges):
         followed = balanced_join(merge, components.toDF("component", "last"), ["component"], "left")
         components = materialize(followed.selectExpr("node", "nvl(last, component) AS component"))
@@ -60,19 +62,22 @@ def loops(edges: DataFrame) -> DataFrame:
     """
     found = []
     graph = materialize(edges.where("src != dst").select("src", "dst").distinct())
-    result = [StructField(name, graph.schema["src"].dataType) for name in ("node", "unit")]
     for seed in itertools.count():
         pairs = _lowest_both_ways(graph, seed)
         found.append(pairs.where("pair.up = pair.down").selectExpr("node", "pair.up AS unit"))
         undecided = "src_label = dst_label AND src_label.up != src_label.down"
         pieces = label_ends(graph, pairs).where(undecided).select("src_label.*", "src", "dst")
         small, large = scopes.split_by_size(materialize(pieces), ["up", "down"])
-        found.append(scopes.solve_in_tasks(small, ["up", "down"], result, _loops_in_task))
+        found.append(scopes.solve_in_tasks(small, ["up", "down"], _units(edges), _loops_in_task))
         if large is None:
             return union_all(units.select("node", "unit") for units in found)
         graph = materialize(large.select("src", "dst"))
 
 
+def _units(edges: DataFrame) -> list[StructField]:
+    return [StructField(name, edges.schema["src"].dataType) for name in ("node", "unit")]
+
+
 def _lowest_both_ways(graph: DataFrame, seed: int) -> DataFrame:
     """Pass the lowest-hashed node along the edges, and against them, until nothing changes."""
     # Each node also has a link to itself, which carries what it knew before the step.

@@ -1,5 +1,6 @@
 """Ordering nodes into levels, so that each comes after everything that leads to it."""
 
+import itertools
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField
 
 from loadwright.graphs.scopes import solve_by_scope
+from loadwright.operators.columns import union_all
 from loadwright.operators.joins import balanced_join, hot_keys
-from loadwright.storage.scratch import materialize, store
+from loadwright.storage.scratch import store
 
 # Steps that run as one query before the state is stored and checked.
 STEPS_PER_PASS = 6
@@ -45,22 +47,29 @@ def _levels_in_task(edges: list[dict]) -> Iterable[tuple]:
 
 
 def _levels_by_joins(edges: DataFrame) -> DataFrame:
-    """Settle one more level per step: a node is settled once all its predecessors are."""
+    """Settle the first few levels, take their nodes out of the graph, and repeat on the rest."""
     # A link from nowhere gives every node a row, and the first level to those with no other.
-    links = edges.selectExpr("stack(3, src, dst, NULL, src, NULL, dst) AS (node, dst)")
-    links = materialize(links.distinct())
+    links = edges.selectExpr("stack(3, src, dst, NULL, src, NULL, dst) AS (node, dst)").distinct()
+    found = []
+    for below in itertools.count(step=STEPS_PER_PASS):
+        graph = store(links)
+        first = store(_first_levels(graph.rows), highest="max(level)")
+        levels = first.rows.withColumn("level", F.expr(f"level + {below}"))
+        if first.measures["highest"] != STEPS_PER_PASS:
+            return union_all([*found, levels])
+        settled = levels.where("level IS NOT NULL")
+        found.append(settled)
+        links = graph.rows
+        for end in ("dst", "node"):
+            links = balanced_join(links, settled.selectExpr(f"node AS {end}"), [end], "left_anti")
+
+
+def _first_levels(links: DataFrame) -> DataFrame:
+    """Settle one level per step: a node is settled once all its predecessors are."""
     hot = hot_keys(links, ["node"])
-    level = F.expr("if(count(level) = count(node), coalesce(max(level), 0) + 1, NULL) AS level")
+    level = F.expr("if(count(level) = count(node), coalesce(max(level), 0) + 1, NULL)")
     levels = links.groupBy("dst").agg(F.expr("if(count(node) = 0, 1, NULL)")).toDF("node", "level")
-    settled, previous = 1, None
-    while True:
-        for _ in range(STEPS_PER_PASS):
-            inherited = balanced_join(links, levels, ["node"], "left", hot=hot)
-            levels = inherited.groupBy("dst").agg(level).toDF("node", "level")
-        settled += STEPS_PER_PASS
-        state = store(levels, highest="max(level)")
-        if previous:
-            previous.folder.remove()
-        levels, previous = state.rows, state
-        if state.measures["highest"] != settled:
-            return levels
+    for _ in range(1, STEPS_PER_PASS):
+        inherited = balanced_join(links, levels, ["node"], "left", hot=hot)
+        levels = inherited.groupBy("dst").agg(level).toDF("node", "level")
+    return levels

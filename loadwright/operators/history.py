@@ -13,7 +13,10 @@ from loadwright.functions.identifiers import listed, quoted
 from loadwright.operators.grouping import latest_per_key
 from loadwright.operators.joins import balanced_join
 from loadwright.operators.ordering import sort_rows
-from loadwright.storage.scratch import materialize
+from loadwright.storage.scratch import materialize, store
+
+# An event is compared with at most this many spans, however long its member's history is.
+SPANS_PER_ERA = 64
 
 
 def versions_from_states(
@@ -66,12 +69,27 @@ def join_as_of(
 
     `known` says whether the member has any version at all. An event without a day has none.
     """
-    spans = materialize(timeline(versions, key, tiebreak)).withColumn("known", F.lit(True))
+    place = F.row_number().over(Window.partitionBy(key).orderBy("span_start")) - 1
+    spans = timeline(versions, key, tiebreak).withColumn("known", F.lit(True))
+    spans = spans.withColumn("_era", F.floor(place / SPANS_PER_ERA))
+    stored = store(spans, later_eras="max(_era)")
+    keys = [key]
+    if stored.measures["later_eras"]:
+        events, keys = _with_era(events, stored.rows, key, day), [key, "_era"]
     # A member's spans cover all of time exactly once, so each event keeps exactly one of them.
     on_or_after = f"span_start IS NULL OR {quoted(day)} >= span_start"
     before = f"({quoted(day)} >= next_start) IS NOT TRUE"
-    joined = balanced_join(events, spans, [key], "left").where(f"({on_or_after}) AND {before}")
-    return joined.drop("span_start", "next_start").fillna({"known": False})
+    joined = balanced_join(events, stored.rows, keys, "left").where(f"({on_or_after}) AND {before}")
+    return joined.drop("span_start", "next_start", "_era").fillna({"known": False})
+
+
+def _with_era(events: DataFrame, spans: DataFrame, key: str, day: str) -> DataFrame:
+    """Tell each event which run of its member's spans holds its day, so it meets only those."""
+    eras = spans.where("_era > 0").groupBy(key, "_era").agg(F.expr("min(span_start) AS first_day"))
+    calendars = eras.groupBy(key).agg(F.expr("collect_list(first_day) AS _eras"))
+    era = F.expr(f"nvl2(_eras, size(filter(_eras, first_day -> first_day <= {quoted(day)})), 0L)")
+    dated = balanced_join(events, materialize(calendars), [key], "left")
+    return dated.withColumn("_era", era).drop("_eras")
 
 
 def with_previous(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:

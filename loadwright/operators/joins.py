@@ -18,6 +18,8 @@ ROWS_PER_PIECE = 50_000
 # Lighter keys hold under 0.2% of the rows each, and are joined in one piece.
 MAX_HOT_KEYS = 500
 
+_OTHER = "_other_"
+
 
 def _settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()
@@ -59,10 +61,10 @@ def balanced_join(
         raise ValueError(f"a balanced join cannot be {how!r}")
     if hot is None:
         if fits_broadcast(other):
-            return _equi_join(rows, F.broadcast(other), keys, how, null_safe)
+            return equi_join(rows, F.broadcast(other), keys, how, null_safe)
         hot = hot_keys(rows, keys)
     if not hot:
-        return _equi_join(rows, other, keys, how, null_safe)
+        return equi_join(rows, other, keys, how, null_safe)
 
     pieces = _piece_count(rows, keys, hot)
     # The partition number tells identical rows apart, and unlike a random salt it stays the
@@ -71,22 +73,32 @@ def balanced_join(
     piece = f"pmod(xxhash64(spark_partition_id(), {listed([*keys, *contents])}), {pieces})"
     dealt = rows.withColumn("_piece", F.expr(f"int({piece})"))
     copied = other.withColumn("_piece", F.expr(f"explode(sequence(0, {pieces} - 1))"))
-    return _equi_join(dealt, copied, [*keys, "_piece"], how, null_safe).drop("_piece")
+    return equi_join(dealt, copied, [*keys, "_piece"], how, null_safe).drop("_piece")
 
 
-def _piece_count(rows: DataFrame, keys: Sequence[str], hot: Mapping[int, int]) -> str:
+def _key_hash(rows: DataFrame, keys: Sequence[str], prefix: str = "") -> str:
+    """SQL for a hash of the keys that both sides agree on, even if their types differ."""
     types = dict(rows.dtypes)
-    key_hash = f"xxhash64({', '.join(f'try_cast({quoted(key)} AS {types[key]})' for key in keys)})"
+    values = ", ".join(f"try_cast({quoted(prefix + key)} AS {types[key]})" for key in keys)
+    return f"xxhash64({values})"
+
+
+def _piece_count(rows: DataFrame, keys: Sequence[str], hot: Mapping[int, int]) -> str:
+    key_hash = _key_hash(rows, keys)
     hashes = ", ".join(f"{value}L" for value in hot)
     counts = ", ".join(f"{value}L, {count}" for value, count in hot.items())
     return f"if({key_hash} IN ({hashes}), map({counts})[{key_hash}], 1)"
 
 
-def _equi_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, null_safe: bool
+def equi_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, null_safe: bool = False
 ) -> DataFrame:
-    partners = {key: f"_other_{key}" for key in keys}
+    """Join on equally named `keys` without balancing, for `rows` that cannot have a hot key."""
+    partners = {key: _OTHER + key for key in keys}
     equals = "<=>" if null_safe else "="
-    condition = " AND ".join(f"{quoted(a)} {equals} {quoted(b)}" for a, b in partners.items())
-    joined = rows.join(other.withColumnsRenamed(partners), F.expr(condition), how)
+    conditions = [f"{quoted(key)} {equals} {quoted(partner)}" for key, partner in partners.items()]
+    if len(keys) > 2:
+        # Sorting by a leading number spares most comparisons of a wide key.
+        conditions.insert(0, f"{_key_hash(rows, keys)} = {_key_hash(rows, keys, _OTHER)}")
+    joined = rows.join(other.withColumnsRenamed(partners), F.expr(" AND ".join(conditions)), how)
     return joined.drop(*partners.values())

@@ -7,11 +7,11 @@ from loadwright.functions.identifiers import listed
 from loadwright.functions.scalars import first_true
 from loadwright.operators.grouping import summarize_loads
 from loadwright.operators.history import join_as_of
-from loadwright.operators.joins import balanced_join
 from loadwright.operators.lookups import lookup
 from loadwright.plans.model import OPERATIONAL_SALES_FIELDS, good_sales
-from loadwright.storage.warehouse import Warehouse
 from loadwright.sources.tables import read_table
+from loadwright.storage.scratch import materialize
+from loadwright.storage.warehouse import Warehouse
 
 
 def resolve_keys(sales: DataFrame, customers: DataFrame, employees: DataFrame) -> DataFrame:
@@ -81,45 +81,45 @@ def load_fact_sales_as_of(
     return Warehouse(spark, warehouse).table("fact_sales_as_of").replace(facts)
 
 
-def upsert_orders(orders: DataFrame | None, sales: DataFrame) -> DataFrame:
-    """Merge good sales into `orders`, which holds one row per order number.
+def as_orders(sales: DataFrame) -> DataFrame:
+    """Shape good sales as rows of the order table, leaving out those without an order number."""
+    dates = "load_date AS first_load_date", "load_date AS last_load_date"
+    return sales.where("order_number != ''").selectExpr(*OPERATIONAL_SALES_FIELDS, "row_id", *dates)
 
-    The values of the latest load win, then those of the highest `row_id`. Stored orders keep both,
-    so loads may come in any order. Only orders that `sales` mention are grouped again.
-    """
-    values = [name for name in OPERATIONAL_SALES_FIELDS if name != "order_number"]
-    sent = sales.where("order_number != ''").selectExpr(
-        "order_number", *values, "row_id", "load_date first_load_date", "load_date last_load_date"
+
+def settle_orders(rows: DataFrame, *within: str) -> DataFrame:
+    """Keep one row per order: the values of its latest load, then of its highest `row_id`."""
+    values = listed(name for name in OPERATIONAL_SALES_FIELDS if name != "order_number")
+    settled = rows.groupBy("order_number", *within).agg(
+        F.expr(f"max_by(struct({values}, row_id), struct(last_load_date, row_id)) AS latest"),
+        F.expr("min(first_load_date) AS first"),
+        F.expr("max(last_load_date) AS last"),
     )
+    return settled.select("order_number", "latest.*", "first", "last").toDF(*rows.columns)
+
 
-    def settle(rows: DataFrame) -> DataFrame:
-        latest = f"max_by(struct({listed(values)}, row_id), struct(last_load_date, row_id))"
-        settled = rows.groupBy("order_number").agg(
-            F.expr(f"{latest} AS latest"),
-            F.expr("min(first_load_date) AS first_load_date"),
-            F.expr("max(last_load_date) AS last_load_date"),
-        )
-        return settled.selectExpr("order_number", "latest.*", "first_load_date", "last_load_date")
+def upsert_orders(orders: DataFrame, sent: DataFrame) -> DataFrame:
+    """Merge two sets of settled orders. Which of them is the newer does not matter.
 
-    if orders is None:
-        return settle(sent)
-    numbers = sent.select("order_number").distinct()
-    resent = balanced_join(orders, numbers, ["order_number"], "left_semi", hot={})
-    untouched = balanced_join(orders, numbers, ["order_number"], "left_anti", hot={})
-    return untouched.unionByName(settle(resent.unionByName(sent)))
+    Only the order numbers are shuffled to find the few re-sent orders; all others pass through.
+    """
+    key = ["order_number"]
+    resent = materialize(orders.select(key).join(sent, key, "left_semi"))
+    both = orders.unionByName(sent)
+    corrected = settle_orders(both.join(resent, key, "left_semi"))
+    return both.join(resent, key, "left_anti").unionByName(corrected)
 
 
 def upsert_resent_orders(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Apply the staged sales loads, oldest first, to the stored table of orders."""
+    """Apply the staged sales loads that it lacks, oldest first, to the stored table of orders."""
     staged = read_table(spark, data_dir, "stg_sales")
-    sales = good_sales(staged)
     table = Warehouse(spark, warehouse).table("orders")
-    if not table.exists():
-        table.replace(upsert_orders(None, sales.limit(0)), "opening")
-    for day in summarize_loads(staged, "load_date"):
-        if not table.has_applied(str(day)):
-            merged = upsert_orders(table.read(), sales.where(sales.load_date == day))
-            table.publish(table.draft(merged), str(day))
-    return table.read().drop("row_id")
+    days = [day for day in summarize_loads(staged, "load_date") if not table.has_applied(str(day))]
+    pending = as_orders(good_sales(staged.where(staged.load_date.isin(days))))
+    loads = materialize(settle_orders(pending, "last_load_date"), partition_by=["last_load_date"])
+    for day in days:
+        sent = loads.where(loads.last_load_date == day)
+        table.replace(upsert_orders(table.read(), sent) if table.exists() else sent, str(day))
+    return (table.read() if table.exists() else loads).drop("row_id")

@@ -11,11 +11,19 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
 
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Noting the Python call site of every column triples the time that building a plan takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A night's stages generate more classes than the default cache holds for the next night.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def start_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Return a session in UTC. Without `master`, the choice is left to spark-submit."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    builder = SparkSession.builder.appName("loadwright").config(map=defaults | (settings or {}))
+    builder = SparkSession.builder.appName("loadwright").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

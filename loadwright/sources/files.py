@@ -4,7 +4,8 @@ Every reader in this package returns the column `_path`. Those that can meet a b
 return `_fault`, which is null on rows of data, so that one bad file never stops a scan.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -19,6 +20,8 @@ from loadwright.storage import filesystem
 PATH = "_path"
 FAULT = "_fault"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class FileSet:
@@ -46,7 +49,8 @@ class FileSet:
         reader = self.spark.read.options(
             recursiveFileLookup=True, pathGlobFilter=self.pattern, **options
         )
-        rows = reader.load([filesystem.escape_glob(path) for path in self.paths], source, schema)
+        with few_listing_tasks(self.spark):
+            rows = reader.load(list(map(filesystem.escape_glob, self.paths)), source, schema)
         return rows.selectExpr("*", "_metadata.file_path AS _uri")
 
     def by_format(self) -> dict[str, "FileSet"]:
@@ -66,6 +70,19 @@ class FileSet:
         return scanned.unionByName(empty.withColumn("content", F.lit(b"")))
 
 
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """List files with a task per core, not one per path, unless the session says otherwise."""
+    if spark.conf.get(_LISTING_TASKS, None) is not None:
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS)
+
+
 def listed_paths(scan: DataFrame) -> DataFrame:
     """The `_path` of every file that Spark listed when it planned `scan`."""
     uris = pa.table({"_uri": pa.array(scan.inputFiles(), pa.string())})

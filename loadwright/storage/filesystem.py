@@ -20,7 +20,7 @@ def _resolve(spark: SparkSession, path: str):
 
 def escape_glob(path: str) -> str:
     """Protect the characters that Spark's readers would take for a pattern."""
-    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+    return re.sub(r"([\\{},\[\]*?])", r"\\\1", path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -4,7 +4,6 @@ Writing a result there cuts its lineage in a way that outlives any executor. It
 planner the true size of the result, which a chain of joins would otherwise only estimate.
 """
 
-import functools
 import tempfile
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from loadwright.storage.filesystem import NewFolder, escape_glob
 
+_application_folders: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach. Only a local session may lack one."""
@@ -28,16 +29,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@functools.cache
-def _session_folder(spark: SparkSession) -> str:
-    folder = NewFolder(spark, shared_folder(spark), "loadwright")
-    folder.remove_on_exit()
-    return folder.path
-
-
 def scratch_folder(spark: SparkSession, prefix: str) -> NewFolder:
     """Name a new folder that lasts until the application ends."""
-    return NewFolder(spark, _session_folder(spark), prefix)
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        folder = NewFolder(spark, shared_folder(spark), "loadwright")
+        folder.remove_on_exit()
+        _application_folders[application] = folder.path
+    return NewFolder(spark, _application_folders[application], prefix)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -66,14 +65,14 @@ class Stored:
     folder: NewFolder
 
 
-def store(rows: DataFrame, **measures: str) -> Stored:
+def store(rows: DataFrame, partition_by: Sequence[str] = (), **measures: str) -> Stored:
     """Write `rows` to scratch space, measuring them on the way."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    measured = write_measured(rows, folder.path, measures)
+    measured = write_measured(rows, folder.path, measures, partition_by)
     return Stored(read_parquet(spark, folder.path, rows.schema), measured, folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once, for results that are read several times or must not change."""
-    return store(rows).rows
+    return store(rows, partition_by).rows

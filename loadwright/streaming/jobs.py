@@ -10,6 +10,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from loadwright.sources.files import few_listing_tasks
 from loadwright.storage import filesystem
 from loadwright.storage.warehouse import Warehouse
 
@@ -31,7 +32,8 @@ class StreamingJob(ABC):
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last run, then stop."""
-        self.start().awaitTermination()
+        with few_listing_tasks(self.spark):
+            self.start().awaitTermination()
 
     @abstractmethod
     def read(self) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from loadwright.operators.columns import union_all
 from loadwright.operators.conversions import convert_or_reject, is_rejected
-from loadwright.operators.lookups import unmatched_rows
+from loadwright.operators.grouping import distinct_rows
+from loadwright.operators.joins import equi_join
 from loadwright.plans import model
 from loadwright.plans.cleansing import dates_at_midnight
 from loadwright.session import run_together
@@ -58,21 +59,24 @@ class SalesQualityMetrics(BatchwiseJob):
         if self.metrics.has_applied(load):
             return
         content = ["load_date", *model.SALES_FIELDS]
-        arrived = store(batch.groupBy(*content).count(), days="collect_set(load_date)")
-        unseen = arrived.rows.drop("count")
+        judged = batch.withColumn("rejected", is_rejected(model.SALES_CONVERSIONS))
+        arrived = store(
+            judged.groupBy("load_date").agg(
+                F.expr("count(*) AS row_count"), F.expr("count_if(rejected) AS rejected_rows")
+            ),
+            days="collect_set(load_date)",
+        )
+        unseen = distinct_rows(batch, content)
         if self._seen.schema:
             earlier = self._seen.read(without=load)
             same_loads = earlier.where(earlier.load_date.isin(arrived.measures["days"]))
-            unseen = unmatched_rows(unseen, same_loads, content)
+            unseen = equi_join(unseen, same_loads, content, "left_anti", null_safe=True)
         self._seen.put(unseen, load)
 
-        rejected = F.when(is_rejected(model.SALES_CONVERSIONS), F.col("count")).otherwise(0)
-        increments = [
-            arrived.rows.select("load_date", "count", F.lit(0), rejected),
-            self._seen.read(only=load).selectExpr("load_date", "0", "1", "0"),
-            *([self.metrics.read()] if self.metrics.exists() else []),
-        ]
-        columns = "load_date", "row_count", "distinct_count", "rejected_rows"
-        totals = union_all(rows.toDF(*columns) for rows in increments).groupBy("load_date").sum()
-        self.metrics.replace(totals.toDF(*columns), load)
+        parts = [arrived.rows, self._seen.read(only=load).selectExpr("load_date", "1 distinct_count")]
+        if self.metrics.exists():
+            parts.append(self.metrics.read())
+        counts = "row_count", "distinct_count", "rejected_rows"
+        totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts)
+        self.metrics.replace(union_all(parts).groupBy("load_date").agg(*totals), load)
         arrived.folder.remove()

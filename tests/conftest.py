@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from loadwright.graphs import scopes
-from loadwright.operators import joins
+from loadwright.operators import history, joins
 from loadwright.session import start_session
 from tests.spoiling import spoil_tables
 from tests.support import setting
@@ -42,6 +42,7 @@ def any_data_dir(request) -> str:
 def as_if_large(spark, monkeypatch) -> Iterator[None]:
     """Send small tables down the paths meant for large ones: salted joins and iterated joins."""
     monkeypatch.setattr(joins, "ROWS_PER_PIECE", 2)
+    monkeypatch.setattr(history, "SPANS_PER_ERA", 3)
     monkeypatch.setattr(scopes, "MAX_EDGES_IN_TASK", 3)
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         yield

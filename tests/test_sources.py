@@ -232,3 +232,11 @@ def test_exports_read_back_without_loss(spark, tmp_path_factory, texts):
     parts = (folder / "json").glob("part-*")
     objects = [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
     assert_rows((each.values() for each in objects), rows)
+
+
+def test_an_export_never_overwrites_other_files(spark, tmp_path):
+    write_file(tmp_path / "notes.txt", "keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"

@@ -20,7 +20,7 @@ from loadwright.streaming.dimensions import CustomerDimension, EmployeeHistory
 from loadwright.streaming.sales import SalesCleansing, SalesQualityMetrics
 from tests import dimension_model as by_hand
 from tests.sample_files import parquet_bytes
-from tests.support import assert_matches_sql, assert_rows, frame, table_rows, write_file
+from tests.support import assert_matches_sql, assert_rows, table_rows, write_file
 
 
 def crash_after_storing(job):
