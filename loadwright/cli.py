@@ -12,13 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from loadwright.estate import drafts, packages, projects, validation
 from loadwright.plans import medallion, nightly
 from loadwright.session import start_session
+from loadwright.sources.landing import Landing
 from loadwright.sources.tables import read_table
 from loadwright.storage.warehouse import Warehouse
 
 
 def refresh_warehouse(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Load the landed nights through staging and cleansing into both dimensions."""
-    return nightly.refresh_warehouse(spark, given.landing, given.warehouse, given.run_date)
+    load = nightly.NightlyLoad(Landing(spark, given.landing), Warehouse(spark, given.warehouse))
+    if given.opening:
+        names = "dim_customer", "dim_employee"
+        load.open_dimensions(*(read_table(spark, given.opening, name) for name in names))
+    return load.run(given.run_date, given.retry_failed)
+
+
+def preflight(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Tell how each landed night would end, without loading any."""
+    return nightly.preflight(Landing(spark, given.landing))
 
 
 def load_medallion(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
@@ -78,6 +88,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command(refresh_warehouse, "landing", "warehouse")
     options.add_argument("--run-date", type=date.fromisoformat, default=date.today())
+    options.add_argument("--opening", help="a data folder with the dimensions to start from")
+    options.add_argument("--retry-failed", action="store_true", help="try failed nights again")
+
+    command(preflight, "landing")
 
     options = command(load_medallion, "data_dir", "warehouse")
     options.add_argument("--landing", help="the folder that holds the sheet's file sources")

@@ -1 +1 @@
-"""Analysing an estate of ETL projects before a migration: packages, data flows and mapping sheets."""
+"""Analysing an estate of ETL projects before a migration: packages, flows and mapping sheets."""

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.estate import classes, packages
-from loadwright.estate.packages import IS_CONNECTION_FILE, IS_PACKAGE, IS_PARAMETER_FILE, Detail
+from loadwright.estate.package_format import Detail
+from loadwright.estate.packages import IS_CONNECTION_FILE, IS_PACKAGE, IS_PARAMETER_FILE
 from loadwright.functions.names import connection_setting, jdbc_url
 from loadwright.functions.parsing import parse_integer
-from loadwright.functions.scalars import first_true, trim_white_space
+from loadwright.functions.scalars import empty_to_null, first_true, trim_white_space
 from loadwright.operators.grouping import latest_per_key
 from loadwright.operators.joins import balanced_join
 from loadwright.storage.scratch import materialize
@@ -21,6 +22,7 @@ _CONNECTION_TYPES = {
     "jdbc": "contains(creation_name, 'OLEDB')",
     "file": "contains(creation_name, 'EXCEL')",
 }
+_USES = {"reads": classes.IS_SOURCE, "lookups": classes.IS_LOOKUP, "writes": classes.IS_DESTINATION}
 
 
 def task_table(parsed: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ def component_table(parsed: DataFrame) -> DataFrame:
     """One row per component of each flow, with its role, ports and all `properties` by name."""
     names = "array_distinct(array_compact(properties.name))"
     last_text = "element_at(filter(properties, each -> each.name = name), -1).text"
-    rows = packages.components(packages.flows(parsed)).select(
+    rows = packages.components(parsed).select(
         "file_id",
         "flow_ref",
         "ref_id",
@@ -75,7 +77,7 @@ def column_table(parsed: DataFrame) -> DataFrame:
         return f"transform({direction}s, port -> struct({port}, {columns}))"
 
     both = ports("input", "false"), ports("output", "port.is_error <=> 'true'")
-    by_port = packages.components(packages.flows(parsed)).selectExpr(
+    by_port = packages.components(parsed).selectExpr(
         "file_id", "ref_id AS component_ref", f"inline(concat({', '.join(both)}))"
     )
     rows = by_port.selectExpr("*", "posexplode(columns) AS (place, column)").select(
@@ -97,8 +99,9 @@ def connection_table(parsed: DataFrame) -> DataFrame:
 
     The last definition wins: project files after packages, then by file name and place.
     """
-    defined = f"CASE WHEN {IS_PACKAGE} THEN connections WHEN {IS_CONNECTION_FILE} THEN root_as_connection END"
-    rows = parsed.selectExpr("*", f"posexplode({defined}) AS (place, connection)")
+    files = parsed.where(f"{IS_PACKAGE} OR {IS_CONNECTION_FILE}")
+    defined = f"if({IS_PACKAGE}, connections, root_as_connection)"
+    rows = files.selectExpr("*", f"posexplode({defined}) AS (place, connection)")
     rows = rows.select("project_id", "file_id", "file_name", "place", "connection.*")
     typed = rows.withColumn("connection_type", first_true(_CONNECTION_TYPES))
     workbook = trim_white_space(connection_setting("connection_string", "Data Source"))
@@ -172,5 +175,15 @@ def catalog_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     return parameter_table(_settings(spark, data_dir))
 
 
+def package_table_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each package and table or file, count the components that read, look up and write it."""
+    components = packages.components(packages.read_files(spark, data_dir, Detail.COMPONENTS))
+    opened = F.coalesce(empty_to_null(packages.opened_file()), packages.opened_table())
+    users = components.where(" OR ".join(_USES.values())).withColumn("table_name", F.lower(opened))
+    counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in _USES.items())
+    named = users.where("table_name != ''")
+    return named.groupBy("project_id", "file_id", "table_name").agg(*counts)
+
+
 def _settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(packages.read_files(spark, data_dir, Detail.TASKS).drop("tasks"))
+    return materialize(packages.read_files(spark, data_dir, Detail.SETTINGS))

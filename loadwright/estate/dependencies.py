@@ -6,27 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.estate import packages
-from loadwright.estate.packages import IS_PACKAGE, Detail
+from loadwright.estate.package_format import Detail
+from loadwright.estate.packages import CONSTRAINT_DEFAULTS, IS_PACKAGE
 from loadwright.functions.scalars import first_true
 from loadwright.graphs.levels import topological_levels
 from loadwright.graphs.paths import shortest_paths
 from loadwright.operators.columns import union_all
 from loadwright.operators.grouping import smallest_per_key
 from loadwright.operators.joins import balanced_join
-from loadwright.operators.lookups import lookup
+from loadwright.operators.lookups import lookup, unmatched_rows
 from loadwright.session import run_together
 from loadwright.sources.tables import read_table
 from loadwright.storage.scratch import materialize
 from loadwright.storage.warehouse import Warehouse
 
-# What a precedence constraint means when it leaves an attribute out.
-CONSTRAINT_DEFAULTS = {
-    "logical_and": "True",
-    "constraint_value": "Success",
-    "eval_op": "Constraint",
-    "expr_text": "",
-}
-
 NODE_COUNTS = {
     "package": "package_nodes",
     "executable": "executable_nodes",
@@ -54,10 +47,11 @@ def dependency_table(parsed: DataFrame) -> DataFrame:
     paths = packages.flows(parsed).selectExpr(
         "file_id", "flow_ref AS owner_ref", "inline(paths) AS (from_ref, to_ref)"
     )
-    calls = _calls(parsed).selectExpr(
+    calls = packages.calls(parsed).selectExpr(
         "file_id", "ref_id AS owner_ref", "ref_id AS from_ref", "called_name AS to_ref"
     )
-    kinds = {"control_flow": _constraints(parsed), "data_flow": paths, "package_dependency": calls}
+    constraints = packages.constraints(parsed)
+    kinds = {"control_flow": constraints, "data_flow": paths, "package_dependency": calls}
     edges = union_all(rows.withColumn("edge_type", F.lit(kind)) for kind, rows in kinds.items())
     ends = ["owner_ref", "from_ref", "to_ref"]
     return edges.select("file_id", "edge_type", *ends, *CONSTRAINT_DEFAULTS).fillna("", ends)
@@ -66,8 +60,7 @@ def dependency_table(parsed: DataFrame) -> DataFrame:
 def build_graph(parsed: DataFrame) -> Graph:
     """The distinct packages, tasks, flows and components, and the edges whose two ends exist."""
     files, tasks = parsed.where(IS_PACKAGE), packages.tasks(parsed)
-    flows = packages.flows(parsed)
-    components = packages.components(flows)
+    flows, components = packages.flows(parsed), packages.components(parsed)
 
     def nodes(rows: DataFrame, kind: str, ref: str, label: str) -> DataFrame:
         values = rows.selectExpr("project_id", "file_id", f"'{kind}'", f"nvl({ref}, '')", label)
@@ -78,13 +71,13 @@ def build_graph(parsed: DataFrame) -> Graph:
         values = rows.selectExpr("project_id", "file_id", *source, f"'{kind}'", to_file, *target)
         return values.toDF("project_id", *_NODE, "edge_type", *_TARGET)
 
-    ordered = _constraints(parsed)
+    ordered = packages.constraints(parsed)
     for end in ("from_ref", "to_ref"):
         existing = tasks.selectExpr("file_id", f"ref_id AS {end}")
         ordered = ordered.join(existing, ["file_id", end], "left_semi")
     callees = files.selectExpr("project_id", "file_name AS called_name", "file_id AS callee")
-    calls = balanced_join(_calls(parsed), callees, ["project_id", "called_name"])
-    links = packages.component_links(flows)
+    calls = balanced_join(packages.calls(parsed), callees, ["project_id", "called_name"])
+    links = packages.component_links(parsed).dropna(subset=["start", "end"])
 
     all_nodes = [
         nodes(files, "package", "''", "file_name"),
@@ -96,7 +89,7 @@ def build_graph(parsed: DataFrame) -> Graph:
         edges(tasks, "contains", ("package", "''"), ("executable", "ref_id")),
         edges(components, "contains", ("data_flow", "flow_ref"), ("component", "ref_id")),
         edges(ordered, "control_flow", ("executable", "from_ref"), ("executable", "to_ref")),
-        edges(links, "data_flow", ("component", "from_ref"), ("component", "to_ref")),
+        edges(links, "data_flow", ("component", "start.ref_id"), ("component", "end.ref_id")),
         edges(calls, "package_dependency", ("executable", "ref_id"), ("package", "''"), "callee"),
     ]
     return Graph(smallest_per_key(union_all(all_nodes), _NODE), union_all(all_edges).distinct())
@@ -144,11 +137,33 @@ def catalog_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph_statistics(files, build_graph(parsed))
 
 
+def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List what the graph leaves out: each task, port or package that is named but is not there."""
+    parsed = materialize(packages.read_files(spark, data_dir, Detail.COMPONENTS))
+    file = "project_id", "file_id"
+    task_refs = packages.tasks(parsed).selectExpr("file_id", "ref_id AS missing_ref")
+    package_names = parsed.where(IS_PACKAGE).selectExpr("project_id", "file_name AS missing_ref")
+    ordered = packages.constraints(parsed).selectExpr(
+        *file, "owner_ref", "explode(array(from_ref, to_ref)) AS missing_ref"
+    )
+    called = packages.calls(parsed).selectExpr(*file, "ref_id owner_ref", "called_name missing_ref")
+    ports = packages.component_links(parsed).selectExpr(
+        *file, "flow_ref owner_ref", "stack(2, start_id, start, end_id, end) AS (missing_ref, port)"
+    )
+    missing = {
+        "control_flow": unmatched_rows(ordered, task_refs, task_refs.columns, null_safe=False),
+        "data_flow": ports.where("port IS NULL").drop("port"),
+        "package_dependency": unmatched_rows(called, package_names, package_names.columns),
+    }
+    found = union_all(rows.withColumn("edge_type", F.lit(kind)) for kind, rows in missing.items())
+    return found.select(*file, "edge_type", "owner_ref", "missing_ref").fillna("").distinct()
+
+
 def package_call_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every file that each package runs, directly or not, and whether that file is usable."""
     parsed = materialize(packages.read_files(spark, data_dir, Detail.TASKS))
     # A search starts at a file and goes on by names, so a package on a loop finds its own name.
-    links = _calls(parsed).selectExpr(
+    links = packages.calls(parsed).selectExpr(
         "project_id",
         "explode(array('file:' || file_id, 'name:' || file_name)) AS src",
         "'name:' || called_name AS dst",
@@ -173,7 +188,7 @@ def task_run_order(spark: SparkSession, data_dir: str) -> DataFrame:
     tasks = materialize(smallest_per_key(tasks, ["file_id", "ref_id"], ["task_no"]).drop("task_no"))
     container = ["file_id", "parent_ref_id"]
     between_siblings = (
-        _constraints(parsed)
+        packages.constraints(parsed)
         .selectExpr("file_id", "from_ref AS src", "to_ref AS dst")
         .join(tasks.withColumnRenamed("ref_id", "src"), ["file_id", "src"])
         .join(tasks.withColumnRenamed("ref_id", "dst"), [*container, "dst"])
@@ -181,20 +196,3 @@ def task_run_order(spark: SparkSession, data_dir: str) -> DataFrame:
     levels = topological_levels(between_siblings, container).withColumnRenamed("node", "ref_id")
     stepped = tasks.join(levels.withColumn("linked", F.lit(True)), [*container, "ref_id"], "left")
     return stepped.selectExpr(*tasks.columns, "if(linked, level, 1) AS run_step")
-
-
-def _constraints(parsed: DataFrame) -> DataFrame:
-    """One row per precedence constraint, with `owner_ref`: the package or container holding it."""
-    root = "array(struct(root_ref AS owner_ref, root_constraints AS constraints))"
-    containers = "transform(tasks, task -> struct(task.ref_id AS owner_ref, task.constraints))"
-    owners = parsed.where(IS_PACKAGE).selectExpr(
-        "project_id", "file_id", f"inline(concat({root}, {containers}))"
-    )
-    rows = owners.selectExpr("* EXCEPT (constraints)", "inline(constraints)")
-    return rows.fillna(CONSTRAINT_DEFAULTS)
-
-
-def _calls(parsed: DataFrame) -> DataFrame:
-    called = packages.called_name().alias("called_name")
-    calls = packages.tasks(parsed).select("project_id", "file_id", "file_name", "ref_id", called)
-    return calls.where("called_name IS NOT NULL")

@@ -1,13 +1,12 @@
 """First drafts of mapping sheets, made by pairing source and destination columns by position."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.estate import packages
 from loadwright.estate.classes import IS_DESTINATION, IS_SOURCE
-from loadwright.estate.packages import IS_PACKAGE, Detail
+from loadwright.estate.package_format import Detail
+from loadwright.estate.packages import IS_PACKAGE
 from loadwright.estate.sheets import as_mapping_sheet
 from loadwright.functions.data_types import target_type
 from loadwright.functions.names import data_source_file, table_name, target_or_default
@@ -15,9 +14,10 @@ from loadwright.operators.columns import union_all
 from loadwright.operators.grouping import smallest_per_key
 from loadwright.operators.joins import balanced_join
 from loadwright.operators.lookups import unmatched_rows
+from loadwright.session import run_together
 from loadwright.sources.exports import write_csv, write_json
 from loadwright.sources.tables import read_table
-from loadwright.storage.scratch import materialize, store
+from loadwright.storage.scratch import materialize
 from loadwright.storage.warehouse import Warehouse
 
 SHEET_WRITERS = {"csv": write_csv, "json": write_json}
@@ -54,8 +54,8 @@ def derive_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
             unmatched_rows(first, destinations, ["flow_id"]),
         ]
     )
-    written = F.expr("if(size(listed) > 0, listed, source_columns)")
-    return _pair_by_position(flows.withColumn("target_columns", written), "flow_id", "destination_no")
+    written = F.expr("if(size(listed) > 0, listed, source_columns) AS target_columns")
+    return _pair_by_position(flows.select("*", written), "flow_id", "destination_no")
 
 
 def package_mappings(parsed: DataFrame) -> DataFrame:
@@ -101,18 +101,23 @@ def extract_package_mappings(
 
 
 def write_draft_sheet(files: DataFrame, output: Warehouse, output_format: str) -> DataFrame:
-    """Write the folders `mappings` and `malformed_files` as 'csv' or 'json'; return the mappings."""
+    """Write the folders `mappings` and `malformed_files` in one format; return the mappings."""
     if output_format not in SHEET_WRITERS:
         raise ValueError(f"output_format must be one of {list(SHEET_WRITERS)}")
-    write = SHEET_WRITERS[output_format]
-    parsed = packages.parse_files(files.where(IS_PACKAGE), Detail.COLUMNS)
-    stored = store(parsed, packages="count(*)", malformed="count_if(malformed)")
-    mappings = materialize(package_mappings(stored.rows).drop("project_id"))
-    write(as_mapping_sheet(mappings), output.path("mappings"))
-    write(packages.malformed_files(stored.rows), output.path("malformed_files"))
-    if stored.measures["malformed"]:
-        output.report("skipped packages", stored.measures, logging.WARNING)
-    return mappings
+    write, package_files = SHEET_WRITERS[output_format], files.where(IS_PACKAGE)
+
+    def write_mappings() -> DataFrame:
+        parsed = packages.parse_files(package_files, Detail.COLUMNS)
+        mappings = materialize(package_mappings(parsed).drop("project_id"))
+        write(as_mapping_sheet(mappings), output.path("mappings"))
+        return mappings
+
+    def list_malformed() -> None:
+        # Checking the files once more costs less than storing all their columns would.
+        checked = packages.parse_files(package_files, Detail.NOTHING)
+        write(packages.malformed_files(checked), output.path("malformed_files"))
+
+    return run_together(output.spark, [write_mappings, list_malformed])[0]
 
 
 def _pair_by_position(flows: DataFrame, *identity: str) -> DataFrame:

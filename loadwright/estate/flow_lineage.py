@@ -72,7 +72,7 @@ def _columns(components: DataFrame) -> DataFrame:
     """One row per flow and lineage id, as `node`. A repeated id means its first column."""
     listed = components.withColumn("table_name", table_name("open_rowset", "sql_command"))
     listed = listed.selectExpr("*", "posexplode(column_list) AS (place, column)")
-    rule = classes.rule_text(F.col("column.expr_text"), F.col("column.data_type"), listed.table_name)
+    rule = classes.rule_text(listed.column.expr_text, listed.column.data_type, listed.table_name)
     columns = listed.select(
         "flow_id",
         F.expr(f"coalesce(column.lineage_id, {_COLUMN_WITHOUT_ID}) AS node"),

@@ -2,14 +2,17 @@
 
 Within a flow, a column is known by the lineage id of the output that creates it. It is fed by the
 columns that its properties mention, by the inputs that a union or merge assigns to it, and, if a
-lookup copies it, by the columns that the lookup joins on.
+lookup copies it, by the columns that the lookup joins on. Every join here stays within one flow,
+whose size its file bounds.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.estate import classes, packages
-from loadwright.estate.packages import Detail
+from loadwright.estate.package_format import Detail
 from loadwright.estate.sheets import as_mapping_sheet
 from loadwright.functions.data_types import target_type
 from loadwright.functions.names import target_or_default
@@ -20,24 +23,25 @@ from loadwright.operators.grouping import smallest_per_key
 from loadwright.session import run_together
 from loadwright.storage.scratch import materialize
 
-_FLOW = ["file_id", "task_no"]
-_STEP_NAMES = {
+STEP_NAMES = {
     "Derived Column": classes.IS_DERIVATION,
     "Data Conversion": classes.IS_CONVERSION,
     "Lookup": classes.IS_LOOKUP,
 }
 
+_FLOW = ["file_id", "task_no"]
+
 
 def package_column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each destination column with every source column behind it, or with none."""
-    components = _stored_components(_read_flows(spark, data_dir))
-    targets = _targets(components)
-    ancestors = _ancestors(targets, _feeds(components))
-    sources = _sources(components).select(*_FLOW, "lineage_id", "source_ref", "source_column")
-    traced = ancestors.join(sources, [*_FLOW, "lineage_id"])
-    return targets.join(traced, [*_FLOW, "written"], "left").select(
-        "file_id", "destination_ref", "target_column", "source_ref", "source_column"
-    )
+    columns = materialize(_port_columns(packages.read_files(spark, data_dir, Detail.COLUMNS)))
+    targets = _targets(columns)
+    written = targets.selectExpr(*_FLOW, "written AS src", "true AS is_written").distinct()
+    feeds = materialize(_join(_feeds(columns), written, "src", how="left"))
+    behind = shortest_paths(feeds, _FLOW, starts="is_written").drop("hops")
+    reached = behind.union(written.select(*_FLOW, "src", "src")).toDF(*_FLOW, "written", "origin")
+    traced = _join(targets, _join(reached, _sources(columns), "origin"), "written", how="left")
+    return traced["file_id", "destination_ref", "target_column", "source_ref", "source_column"]
 
 
 def trace_package_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,181 +52,170 @@ def trace_package_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     columns on any route between the two, and the in-place edits of those columns that happen
     before the route reads them. They are listed in the order in which the flow runs them.
     """
-    flows = materialize(_read_flows(spark, data_dir))
-    components, links = run_together(
-        spark,
-        [
-            lambda: _stored_components(flows),
-            lambda: materialize(packages.component_links(flows)),
-        ],
-    )
-    targets, feeds = _targets(components), materialize(_feeds(components).distinct())
-    origins, reads = _origins_and_reads(components, targets, feeds)
-
-    steps = _creations(components, reads).unionByName(_edits(components, links, reads)).distinct()
-    run_order = topological_levels(links.selectExpr(*_FLOW, "from_no src", "to_no dst"), _FLOW)
-    steps = steps.join(run_order.withColumnRenamed("node", "step_no"), [*_FLOW, "step_no"], "left")
-    ordered = "sort_array(collect_list(struct(isnull(level), level, step_no, rule, step_name)))"
-    route = [*_FLOW, "component_no", "written", "origin"]
-    rules = steps.groupBy(*route).agg(F.expr(f"{ordered} AS steps"))
-
-    sources = _sources(components).withColumnRenamed("lineage_id", "origin")
-    traced = (
-        targets.join(origins.withColumnRenamed("lineage_id", "written"), [*_FLOW, "written"], "left")
-        .join(sources, [*_FLOW, "origin"], "left")
-        .join(rules, route, "left")
+    parts = (
+        _port_columns(packages.read_files(spark, data_dir, Detail.COLUMNS)),
+        packages.component_links(packages.read_files(spark, data_dir, Detail.COMPONENTS)),
     )
-    described = traced.withColumns(
+    columns, links = run_together(spark, (partial(materialize, rows) for rows in parts))
+    links = links.selectExpr(*_FLOW, "start.no AS src", "end.no AS dst", "start.is_error").dropna()
+
+    targets, feeds = _targets(columns), materialize(_feeds(columns).distinct())
+    behind = _columns_behind(columns, feeds)
+    origins = _join(behind, feeds.selectExpr(*_FLOW, "src AS dst"), "dst", how="left_anti")
+    origins = origins.selectExpr(*_FLOW, "src AS lineage_id", "dst AS origin")
+    readings = materialize(_join(_readings(targets, behind, feeds), origins, "lineage_id"))
+
+    traced = _join(targets, origins.toDF(*_FLOW, "written", "origin"), "written", how="left")
+    traced = _join(traced, _sources(columns), "origin", how="left")
+    rules = _rules_in_order(columns, links, readings)
+    traced = _join(traced, rules, "destination_no", "written", "origin", how="left")
+    return as_mapping_sheet(traced, "file_id", "flow_ref", "destination_ref", "ordinal")
+
+
+def _join(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    return left.join(right, [*_FLOW, *keys], how)
+
+
+def _port_columns(parsed: DataFrame) -> DataFrame:
+    """One row per column that a component takes in or creates, with its links and its rule.
+
+    An input is named and typed by the target column that it is written to, if any.
+    """
+    join_keys = "filter(taken, c -> array_contains(c.properties.name, 'JoinToReferenceColumn'))"
+    components = packages.components(parsed).withColumns(
         {
-            "transformation_rule": F.array_join("steps.rule", " | "),
-            "transformation_name": F.array_join("steps.step_name", " | "),
-            "is_derived": F.array_contains("steps.step_name", "Derived Column"),
+            "table_name": packages.opened_table(),
+            "file_name": packages.opened_file(),
+            "targets": packages.written_columns(),
+            "taken": F.flatten("inputs.columns"),
         }
     )
-    return as_mapping_sheet(described, "file_id", "flow_ref", "destination_ref", "ordinal")
+    both_kinds = """
+        inline(concat(
+            transform(targets, (c, place) -> struct(
+                false AS is_output, place, c.lineage_id, c.name, c.data_type,
+                taken[place].properties
+            )),
+            transform(flatten(outputs.columns), (c, place) -> struct(
+                true AS is_output, place, c.lineage_id, c.name, c.data_type, c.properties
+            ))
+        ))
+    """
+    keyed = components.drop("properties").withColumn("join_keys", F.expr(f"{join_keys}.lineage_id"))
+    columns = keyed.selectExpr("*", both_kinds)
+
+    copied = "if(array_contains(properties.name, 'CopyFromReferenceColumn'), join_keys, array())"
+    assignments = "filter(properties, each -> each.name = 'OutputColumnLineageID')"
+    created_by = classes.rule_text(_expression(), columns.data_type, columns.table_name)
+    edited_by = F.when(F.expr(classes.IS_DERIVATION), _expression())
+    return columns.select(
+        *(*_FLOW, "flow_ref", "flow_name"),
+        *("component_no", "ref_id", "class_id", "table_name", "file_name"),
+        *("is_output", "place", "lineage_id", "name", "data_type"),
+        F.array_union(_mentions("properties"), F.expr(copied)).alias("made_from"),
+        _mentions(assignments).alias("assigned_to"),
+        F.when(columns.is_output, created_by).otherwise(edited_by).alias("rule"),
+    )
 
 
-def _read_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    flows = packages.flows(packages.read_files(spark, data_dir, Detail.COLUMNS))
-    names = "flow_ref", "flow_name"
-    return flows.select("project_id", *_FLOW, *names, "connections", "components", "paths")
+def _mentions(properties: str) -> Column:
+    texts = F.array_join(F.expr(f"{properties}.text"), " ")
+    return F.regexp_extract_all(texts, F.lit(r"#\{([^}]*)\}"))
 
 
-def _stored_components(flows: DataFrame) -> DataFrame:
-    opened = {"table_name": packages.opened_table(), "file_name": packages.opened_file()}
-    return materialize(packages.components(flows).withColumns(opened).drop("connections", "paths"))
+def _expression() -> Column:
+    """A column's expression, preferably as its author wrote it, with names for lineage ids."""
+    friendly = packages.expression_text("properties", "friendlyexpression")
+    return F.coalesce(empty_to_null(friendly), packages.expression_text("properties"))
 
 
-def _targets(components: DataFrame) -> DataFrame:
+def _targets(columns: DataFrame) -> DataFrame:
     """One row per column that a destination writes; `written` is the lineage id that it takes."""
-    columns = F.posexplode(packages.written_columns()).alias("place", "column")
-    written = components.where(classes.IS_DESTINATION).select("*", columns)
-    return written.select(
+    return columns.where(f"{classes.IS_DESTINATION} AND NOT is_output").select(
         *_FLOW,
         "flow_ref",
-        "component_no",
+        F.expr("component_no AS destination_no"),
         F.expr("ref_id AS destination_ref"),
         F.expr("place + 1 AS ordinal"),
         target_or_default("table_name", "flow_name").alias("target_table"),
-        F.expr("column.name AS target_column"),
-        target_type("column.data_type").alias("data_type"),
-        F.expr("column.lineage_id AS written"),
+        F.expr("name AS target_column"),
+        target_type("data_type").alias("data_type"),
+        F.expr("lineage_id AS written"),
     )
 
 
-def _sources(components: DataFrame) -> DataFrame:
-    columns = _port_columns(components.where(classes.IS_SOURCE), "outputs").selectExpr(
+def _sources(columns: DataFrame) -> DataFrame:
+    """One row per column that a source creates; `origin` is its lineage id."""
+    order = ["component_no", "place"]
+    sources = columns.where(f"{classes.IS_SOURCE} AND is_output").selectExpr(
         *_FLOW,
-        "column.lineage_id",
-        "component_no",
-        "place",
+        *order,
+        "lineage_id AS origin",
         "ref_id AS source_ref",
         "table_name AS source_table",
         "file_name AS source_file",
-        "column.name AS source_column",
+        "name AS source_column",
     )
-    first = smallest_per_key(columns, [*_FLOW, "lineage_id"], ["component_no", "place"])
-    return first.drop("component_no", "place")
+    return smallest_per_key(sources, [*_FLOW, "origin"], order).drop(*order)
 
 
-def _port_columns(components: DataFrame, ports: str) -> DataFrame:
-    return components.selectExpr("*", f"posexplode(flatten({ports}.columns)) AS (place, column)")
+def _created(columns: DataFrame) -> DataFrame:
+    return columns.where("is_output").selectExpr(*_FLOW, "lineage_id AS src")
 
 
-def _feeds(components: DataFrame) -> DataFrame:
-    """Edges from each column, `src`, to a column that its component `reader` takes to make it."""
+def _feeds(columns: DataFrame) -> DataFrame:
+    """Edges from each column, `src`, to a column that its component, `reader`, makes it from."""
+    owner = *_FLOW, "component_no AS reader"
+    outputs, inputs = columns.where("is_output"), columns.where("NOT is_output")
+    made = outputs.selectExpr(*owner, "lineage_id AS src", "explode(made_from) AS dst")
+    assigned = inputs.selectExpr(*owner, "explode(assigned_to) AS src", "lineage_id AS dst")
+    return made.unionByName(_join(assigned, _created(columns), "src", how="left_semi"))
 
-    def mentions(texts: str) -> str:
-        return f"regexp_extract_all(array_join({texts}, ' '), '#[{{]([^}}]*)[}}]')"
 
-    def has(column: str, name: str) -> str:
-        return f"array_contains({column}.properties.name, '{name}')"
+def _columns_behind(columns: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Pairs of a column, `src`, and itself or any column that feeds it however indirectly."""
+    itself = _created(columns).distinct().selectExpr("*", "src AS dst")
+    return materialize(shortest_paths(feeds, _FLOW).drop("hops").unionByName(itself))
 
-    keys = f"filter(flatten(inputs.columns), c -> {has('c', 'JoinToReferenceColumn')}).lineage_id"
-    copied = f"if({has('column', 'CopyFromReferenceColumn')}, join_keys, array())"
-    made = _port_columns(components.withColumn("join_keys", F.expr(keys)), "outputs").selectExpr(
-        *_FLOW,
-        "component_no AS reader",
-        "column.lineage_id AS src",
-        f"explode(array_union({mentions('column.properties.text')}, {copied})) AS dst",
-    )
-    assignments = "filter(column.properties, each -> each.name = 'OutputColumnLineageID').text"
-    assigned = _port_columns(components, "inputs").selectExpr(
-        *_FLOW,
-        "component_no AS reader",
-        f"explode({mentions(assignments)}) AS src",
-        "column.lineage_id AS dst",
-    )
-    existing = _port_columns(components, "outputs").selectExpr(*_FLOW, "column.lineage_id AS src")
-    return made.unionByName(assigned.join(existing, [*_FLOW, "src"], "left_semi"))
-
-
-def _ancestors(targets: DataFrame, feeds: DataFrame) -> DataFrame:
-    """For each `written` column, the `lineage_id` of itself and of every column behind it."""
-    written = targets.selectExpr(*_FLOW, "written AS src", "true AS is_written").distinct()
-    links = materialize(feeds.join(written, [*_FLOW, "src"], "left"))
-    paths = shortest_paths(links, _FLOW, starts="is_written").drop("hops")
-    both = paths.union(written.select(*_FLOW, "src", "src"))
-    return both.toDF(*_FLOW, "written", "lineage_id")
-
-
-def _origins_and_reads(
-    components: DataFrame, targets: DataFrame, feeds: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Find each column's origins, and every reading of a column between a target and an origin.
-
-    A reading is a `reader` component taking a `lineage_id`. It lies on a route if it feeds the
-    target and the column read has that `origin`.
-    """
-    columns = _port_columns(components, "outputs").selectExpr(*_FLOW, "column.lineage_id AS src")
-    itself = columns.distinct().selectExpr("*", "src AS dst")
-    behind = materialize(shortest_paths(feeds, _FLOW).drop("hops").unionByName(itself))
-    unfed = itself.join(feeds, [*_FLOW, "src"], "left_anti").drop("src")
-    origins = behind.join(unfed, [*_FLOW, "dst"]).selectExpr(*_FLOW, "src lineage_id", "dst origin")
-
-    writes = targets.select(*_FLOW, "component_no", "written").distinct()
-    on_the_way = (
-        writes.join(behind.toDF(*_FLOW, "written", "src"), [*_FLOW, "written"])
-        .join(feeds, [*_FLOW, "src"])
-        .selectExpr(*writes.columns, "reader", "dst AS lineage_id")
-    )
-    at_the_end = writes.selectExpr("*", "component_no AS reader", "written AS lineage_id")
-    reads = on_the_way.unionByName(at_the_end).join(origins, [*_FLOW, "lineage_id"])
-    return origins, materialize(reads)
-
-
-def _creations(components: DataFrame, reads: DataFrame) -> DataFrame:
-    """The rules that create the columns read."""
-    rule = classes.rule_text(_expression(), F.col("column.data_type"), F.col("table_name"))
-    created = _steps(components, "outputs", rule)
-    return reads.join(created, [*_FLOW, "lineage_id"]).drop("reader")
 
+def _readings(targets: DataFrame, behind: DataFrame, feeds: DataFrame) -> DataFrame:
+    """For each written column, every time that a `reader` takes a `lineage_id` on the way to it."""
+    writes = targets.select(*_FLOW, "destination_no", "written").distinct()
+    upstream = _join(writes, behind.toDF(*_FLOW, "written", "src"), "written")
+    earlier = _join(upstream, feeds, "src").selectExpr(*writes.columns, "reader", "dst lineage_id")
+    last = writes.selectExpr("*", "destination_no AS reader", "written AS lineage_id")
+    return earlier.unionByName(last)
 
-def _edits(components: DataFrame, links: DataFrame, reads: DataFrame) -> DataFrame:
-    """The expressions that replace a column in place, upstream of a component that reads it."""
-    edits = _steps(components.where(classes.IS_DERIVATION), "inputs", _expression())
-    # Rows that leave by an error output have not been edited, so each search starts from a
-    # negative twin of its component that has only the other outputs.
-    onward = links.selectExpr(*_FLOW, "from_no AS src", "to_no AS dst")
-    edited = links.where("NOT is_error").selectExpr(*_FLOW, "~from_no AS src", "to_no AS dst")
-    downstream = shortest_paths(onward.union(edited), _FLOW, starts="src < 0")
-    readers = downstream.selectExpr(*_FLOW, "~src AS step_no", "dst AS reader")
-    seen = edits.join(readers, [*_FLOW, "step_no"])
-    return reads.join(seen, [*_FLOW, "lineage_id", "reader"]).drop("reader")
 
-
-def _steps(components: DataFrame, ports: str, rule: Column) -> DataFrame:
-    steps = _port_columns(components, ports).select(
+def _rules_in_order(columns: DataFrame, links: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per written column and origin, the rules that created or had edited the columns read."""
+    steps = columns.where("rule IS NOT NULL").select(
         *_FLOW,
-        "column.lineage_id",
+        *("is_output", "lineage_id", "rule"),
         F.expr("component_no AS step_no"),
-        first_true(_STEP_NAMES).alias("step_name"),
-        rule.alias("rule"),
+        first_true(STEP_NAMES).alias("step_name"),
+    )
+    creations = _join(readings, steps.where("is_output"), "lineage_id")
+    seen_edits = _join(steps.where("NOT is_output"), _later_components(links), "step_no")
+    edits = _join(readings, seen_edits, "lineage_id", "reader")
+
+    levels = topological_levels(links, _FLOW).withColumnRenamed("node", "step_no")
+    met = _join(creations.unionByName(edits), levels, "step_no", how="left")
+    step = "struct(isnull(level), level, step_no, lineage_id, rule, step_name)"
+    route = [*_FLOW, "destination_no", "written", "origin"]
+    ordered = met.groupBy(*route).agg(F.expr(f"sort_array(collect_set({step})) AS steps"))
+    return ordered.selectExpr(
+        *route,
+        "array_join(steps.rule, ' | ') AS transformation_rule",
+        "array_join(steps.step_name, ' | ') AS transformation_name",
+        "array_contains(steps.step_name, 'Derived Column') AS is_derived",
     )
-    return steps.where("rule IS NOT NULL")
 
 
-def _expression() -> Column:
-    """A column's expression, preferably as its author wrote it, with names for lineage ids."""
-    friendly = packages.expression_text("column.properties", "friendlyexpression")
-    return F.coalesce(empty_to_null(friendly), packages.expression_text("column.properties"))
+def _later_components(links: DataFrame) -> DataFrame:
+    """Pairs of a component, `step_no`, and each `reader` that gets the rows it has worked on."""
+    # Rows that leave by an error output are untouched, so each search starts from a negative twin
+    # of its component that has only the other outputs.
+    twins = links.where("NOT is_error").withColumn("src", F.bitwise_not("src"))
+    later = shortest_paths(links.union(twins), _FLOW, starts="src < 0")
+    return later.selectExpr(*_FLOW, "~src AS step_no", "dst AS reader")

@@ -6,108 +6,33 @@ A file table has `project_id`, `file_id`, `file_name` and `file_text`. A *packag
 and parameters (.params) can also be defined in files of their own, for a whole project.
 """
 
-from enum import IntEnum
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadwright.estate.package_format import Detail, file_fields
 from loadwright.functions.names import data_source_file, table_name
 from loadwright.functions.scalars import empty_to_null, null_to_empty, trim_white_space
 from loadwright.sources.tables import read_table
-from loadwright.sources.xml import Attribute, Each, Nested, Text, read_documents
+from loadwright.sources.xml import read_documents
 
 IS_PACKAGE = "endswith(file_name, '.dtsx')"
 IS_CONNECTION_FILE = "endswith(file_name, '.conmgr')"
 IS_PARAMETER_FILE = "endswith(file_name, '.params')"
 
-
-class Detail(IntEnum):
-    """How far down to read. Most of a package is columns, which few jobs need."""
-
-    TASKS = 1
-    COMPONENTS = 2
-    COLUMNS = 3
-
-
-def _attributes(**names: str) -> dict:
-    return {column: Attribute(name) for column, name in names.items()}
-
-
-_PROPERTIES = {"properties": Each("properties/property", {"name": Attribute("name"), "text": Text()})}
-_TYPED = _attributes(precision="precision", scale="scale", lineage_id="lineageId")
-_OUTPUT_COLUMN = _attributes(name="name", data_type="dataType", length="length") | _TYPED
-_INPUT_COLUMN = _attributes(name="cachedName", data_type="cachedDataType", length="cachedLength")
-_INPUT_COLUMN |= _TYPED | _attributes(external_id="externalMetadataColumnId")
-_EXTERNAL_COLUMN = _attributes(ref_id="refId", name="name", data_type="dataType")
-
-_TASK = _attributes(
-    ref_id="refId",
-    task_name="ObjectName",
-    creation_name="CreationName",
-    executable_type="ExecutableType",
-    description="Description",
-    dts_id="DTSID",
-    disabled="Disabled",
-)
-_CONSTRAINTS = Each(
-    "PrecedenceConstraints/PrecedenceConstraint",
-    _attributes(
-        from_ref="From",
-        to_ref="To",
-        logical_and="LogicalAnd",
-        constraint_value="Value",
-        eval_op="EvalOp",
-        expr_text="Expression",
-    ),
-)
-_CONNECTION = _attributes(ref_id="refId", name="ObjectName", creation_name="CreationName") | {
-    "connection_string": Attribute("ConnectionString", path="ObjectData/ConnectionManager")
+# What a precedence constraint means when it leaves an attribute out.
+CONSTRAINT_DEFAULTS = {
+    "logical_and": "True",
+    "constraint_value": "Success",
+    "eval_op": "Constraint",
+    "expr_text": "",
 }
-_VARIABLE = _attributes(name="ObjectName", data_type="DataType", description="Description")
-_PARAMETER = _attributes(name="Name", data_type="DataType", description="Description", value="Value")
-
-
-def _flow_fields(detail: Detail) -> dict:
-    inputs, outputs = _attributes(ref_id="refId"), _attributes(ref_id="refId", is_error="isErrorOut")
-    if detail >= Detail.COLUMNS:
-        inputs["columns"] = Each("inputColumns/inputColumn", _INPUT_COLUMN | _PROPERTIES)
-        inputs["external"] = Each("externalMetadataColumns/externalMetadataColumn", _EXTERNAL_COLUMN)
-        outputs["columns"] = Each("outputColumns/outputColumn", _OUTPUT_COLUMN | _PROPERTIES)
-    component = {
-        **_attributes(ref_id="refId", component_name="name", class_id="componentClassID"),
-        **_PROPERTIES,
-        "connection_ref": Attribute("connectionManagerRefId", path="connections/connection"),
-        "inputs": Each("inputs/input", inputs),
-        "outputs": Each("outputs/output", outputs),
-    }
-    path = _attributes(start_id="startId", end_id="endId")
-    return {
-        "components": Each("ObjectData/pipeline/components/component", component),
-        "paths": Each("ObjectData/pipeline/paths/path", path),
-    }
 
 
 def parse_files(files: DataFrame, detail: Detail) -> DataFrame:
     """One row per package, connection and parameter file, with its contents as arrays."""
-    task = _TASK | {
-        "constraints": _CONSTRAINTS,
-        "called_package": Text("ObjectData/ExecutePackageTask/PackageName"),
-        "called_connection": Text("ObjectData/ExecutePackageTask/Connection"),
-    }
-    if detail >= Detail.COMPONENTS:
-        task |= _flow_fields(detail)
-    fields = {
-        "root_ref": Attribute("refId"),
-        "root_constraints": _CONSTRAINTS,
-        "tasks": Nested("Executable", "refId", task),
-        "connections": Each("ConnectionManagers/ConnectionManager", _CONNECTION),
-        "root_as_connection": Each("", _CONNECTION),
-        "variables": Each("Variables/Variable", _VARIABLE | {"value": Text("VariableValue")}),
-        "parameters": Each("Parameter", _PARAMETER),
-    }
     known = files.where(f"{IS_PACKAGE} OR {IS_CONNECTION_FILE} OR {IS_PARAMETER_FILE}")
     texts = known.select("project_id", "file_id", "file_name", "file_text")
-    return read_documents(texts, "file_text", fields)
+    return read_documents(texts, "file_text", file_fields(detail))
 
 
 def read_files(spark: SparkSession, data_dir: str, detail: Detail) -> DataFrame:
@@ -116,7 +41,7 @@ def read_files(spark: SparkSession, data_dir: str, detail: Detail) -> DataFrame:
 
 
 def only_package(files: DataFrame, name: str | None) -> DataFrame:
-    """Leave out all packages but those called `name`, with or without its ending, if one is given."""
+    """If a `name` is given, with or without its ending, leave out all other packages."""
     if name is None:
         return files
     return files.where(~F.expr(IS_PACKAGE) | files.file_name.isin(name, f"{name}.dtsx"))
@@ -132,25 +57,58 @@ def tasks(parsed: DataFrame) -> DataFrame:
     return numbered.selectExpr("* EXCEPT (tasks, task)", "task.*")
 
 
+def calls(parsed: DataFrame) -> DataFrame:
+    """One row per task that runs another file, with that file's `called_name`."""
+    names = "called_package", "called_connection"
+    called = F.coalesce(*(empty_to_null(trim_white_space(name)) for name in names))
+    callers = "project_id", "file_id", "file_name", "ref_id"
+    return tasks(parsed).select(*callers, called.alias("called_name")).dropna(subset="called_name")
+
+
+def constraints(parsed: DataFrame) -> DataFrame:
+    """One row per precedence constraint, with `owner_ref`: the package or container holding it."""
+    root = "array(struct(root_ref AS owner_ref, root_constraints AS constraints))"
+    containers = "transform(tasks, task -> struct(task.ref_id AS owner_ref, task.constraints))"
+    owners = parsed.where(IS_PACKAGE).selectExpr(
+        "project_id", "file_id", f"inline(concat({root}, {containers}))"
+    )
+    rows = owners.selectExpr("* EXCEPT (constraints)", "inline(constraints)")
+    return rows.fillna(CONSTRAINT_DEFAULTS)
+
+
 def flows(parsed: DataFrame) -> DataFrame:
     """One row per flow, identified by `file_id` and `task_no`."""
-    return (
-        tasks(parsed)
-        .where("contains(creation_name, 'Pipeline')")
-        .withColumnsRenamed({"ref_id": "flow_ref", "task_name": "flow_name"})
-    )
+    pipelines = tasks(parsed).where("contains(creation_name, 'Pipeline')")
+    return pipelines.withColumnsRenamed({"ref_id": "flow_ref", "task_name": "flow_name"})
 
 
-def components(flow_rows: DataFrame) -> DataFrame:
+def components(parsed: DataFrame) -> DataFrame:
     """One row per component, beside its flow's columns. `component_no` is its place in the flow."""
-    numbered = flow_rows.selectExpr("*", "posexplode(components) AS (component_no, component)")
+    numbered = flows(parsed).selectExpr("*", "posexplode(components) AS (component_no, component)")
     return numbered.selectExpr("* EXCEPT (components, component)", "component.*")
 
 
-def called_name() -> Column:
-    """For a row of `tasks`: the file that it calls, or null."""
-    names = "called_package", "called_connection"
-    return F.coalesce(*(empty_to_null(trim_white_space(name)) for name in names))
+def component_links(parsed: DataFrame) -> DataFrame:
+    """One row per path, with the components at its `start` and `end`; null where it dangles.
+
+    Each end has its component's `no` and `ref_id`; `start.is_error` marks an error output.
+    """
+
+    def owned(ports: str, is_error: str) -> Column:
+        end = f"struct(port.ref_id AS port_ref, no, component.ref_id, {is_error} AS is_error)"
+        of_component = f"(component, no) -> transform(component.{ports}, port -> {end})"
+        return F.expr(f"flatten(transform(components, {of_component}))")
+
+    ports = {
+        "starts": owned("outputs", "port.is_error <=> 'true'"),
+        "ends": owned("inputs", "false"),
+    }
+    paths = flows(parsed).withColumns(ports).selectExpr("*", "inline(paths)")
+    return paths.selectExpr(
+        *("project_id", "file_id", "task_no", "flow_ref", "start_id", "end_id"),
+        "get(filter(starts, port -> port.port_ref = start_id), 0) AS start",
+        "get(filter(ends, port -> port.port_ref = end_id), 0) AS end",
+    )
 
 
 def property_text(name: str, properties: str = "properties") -> Column:
@@ -179,28 +137,6 @@ def expression_text(properties: str, name: str = "expression") -> Column:
 
 def written_columns(inputs: str = "inputs") -> Column:
     """What a destination writes: each input's `lineage_id`, with its target's name and type."""
-    target = "get(filter(port.external, each -> each.ref_id = read.external_id), 0)"
-    written = f"struct(read.lineage_id, {target}.name AS name, {target}.data_type AS data_type)"
-    return F.expr(f"flatten(transform({inputs}, port -> transform(port.columns, read -> {written})))")
-
-
-def component_links(flow_rows: DataFrame) -> DataFrame:
-    """One row per path whose ends exist, from the component `from_no` to the component `to_no`.
-
-    `from_ref` and `to_ref` are their refIds, and `is_error` marks a path out of an error output.
-    """
-    flow = ["project_id", "file_id", "task_no"]
-    parts = components(flow_rows)
-    outputs = parts.selectExpr(*flow, "component_no", "ref_id", "explode(outputs) AS port")
-    outputs = outputs.selectExpr(
-        *flow,
-        "port.ref_id AS start_id",
-        "component_no AS from_no",
-        "ref_id AS from_ref",
-        "port.is_error <=> 'true' AS is_error",
-    )
-    inputs = parts.selectExpr(
-        *flow, "explode(inputs.ref_id) AS end_id", "component_no AS to_no", "ref_id AS to_ref"
-    )
-    paths = flow_rows.selectExpr(*flow, "inline(paths)")
-    return paths.join(outputs, [*flow, "start_id"]).join(inputs, [*flow, "end_id"])
+    target = "get(filter(port.external, each -> each.ref_id = c.external_id), 0)"
+    written = f"struct(c.lineage_id, {target}.name AS name, {target}.data_type AS data_type)"
+    return F.expr(f"flatten(transform({inputs}, port -> transform(port.columns, c -> {written})))")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from loadwright.estate import catalog, packages, validation
 from loadwright.estate.dependencies import build_graph
 from loadwright.estate.drafts import package_mappings
-from loadwright.estate.packages import IS_CONNECTION_FILE, IS_PACKAGE, Detail
+from loadwright.estate.package_format import Detail
+from loadwright.estate.packages import IS_CONNECTION_FILE, IS_PACKAGE
 from loadwright.estate.sheets import as_mapping_sheet
 from loadwright.session import run_together
 from loadwright.sources.exports import write_csv, write_json, write_parquet
@@ -81,7 +82,8 @@ def analyze_projects(
     the summary, with one row per project.
     """
     files = read_project_folders(spark, folder)
-    parsed = materialize(packages.parse_files(packages.only_package(files, package), Detail.COLUMNS))
+    chosen = packages.only_package(files, package)
+    parsed = materialize(packages.parse_files(chosen, Detail.COLUMNS))
     mappings = materialize(as_mapping_sheet(package_mappings(parsed), *_MAPPING_IDENTITY))
     findings = validation.flagged(validation.with_findings(mappings.where(F.lit(validate))))
     graph = build_graph(parsed)

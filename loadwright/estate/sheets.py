@@ -1,4 +1,4 @@
-"""The mapping sheets of a whole estate, as the table `mapping_rows`: their sources and conflicts."""
+"""The mapping sheets of an estate, as the table `mapping_rows`: their sources and conflicts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +42,7 @@ def list_bronze_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mapping_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find target columns that are given several types, or that one source feeds in several ways."""
+    """Find target columns that have several types, or that one source feeds in several ways."""
     target = ["target_table", "target_column"]
     mappings = read_table(
         spark,

@@ -7,7 +7,8 @@ links AS (
         class_id LIKE '%DerivedColumn' AS derives,
         CASE
             WHEN derives THEN coalesce(expr_text, '')
-            WHEN regexp_matches(class_id, 'DataConver(t|sion)$') THEN concat('Convert to ', data_type)
+            WHEN regexp_matches(class_id, 'DataConver(t|sion)$')
+                THEN concat('Convert to ', data_type)
             WHEN class_id LIKE '%Lookup' THEN concat('Lookup: ', table_name)
         END AS piece
     FROM cols

@@ -2,7 +2,8 @@ WITH RECURSIVE links AS (
     SELECT DISTINCT l.*
     FROM (SELECT flow_id, component_no, unnest(upstream_nos) AS upstream_no FROM flow_components) l
     JOIN flow_components c ON c.flow_id = l.flow_id AND c.component_no = l.upstream_no
-), reach(flow_id, component_no, upstream_no, hops) USING KEY (flow_id, component_no, upstream_no) AS (
+), reach(flow_id, component_no, upstream_no, hops)
+USING KEY (flow_id, component_no, upstream_no) AS (
     SELECT *, 1 FROM links
     UNION ALL
     SELECT DISTINCT r.flow_id, r.component_no, l.upstream_no, r.hops + 1

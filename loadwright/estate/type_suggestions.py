@@ -54,7 +54,7 @@ def cross_validate(labels: DataFrame) -> DataFrame:
 def suggest_mapping_types(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Suggest a type for each mapping of `mapping_rows`, and report the accuracy on unseen names."""
+    """Suggest a type for each row of `mapping_rows`, and report the accuracy on unseen names."""
     mappings = _named_mappings(spark, data_dir)
     labels = materialize(count_labels(mappings))
     accuracy = cross_validate(labels).selectExpr(

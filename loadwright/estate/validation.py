@@ -140,7 +140,7 @@ def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_sheets(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
-    """Validate the CSV sheets in a folder, store `findings` and `summary`, and return the latter."""
+    """Validate a folder of CSV sheets, store `findings` and `summary`, and return the latter."""
     findings = materialize(with_findings(read_sheets(spark, folder)))
     output = Warehouse(spark, report)
     output.table("findings").replace(flagged(findings))

@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph = store(edges.select("src", "dst").distinct(), edges="count(*)")
     for seed in itertools.count():
         neighbours = graph.rows.selectExpr("stack(2, src, dst, dst, src) AS (node, other)")
-        own, other = (f"struct(xxhash64({seed}, {end}) r, {end} AS id)" for end in ("node", "other"))
+        own, other = _ranked("node", seed), _ranked("other", seed)
         leader = F.expr(f"min(least({own}, {other})).id AS component")
         merges.append(materialize(neighbours.groupBy("node").agg(leader)))
         between = label_ends(graph.rows, merges[-1]).where("src_label != dst_label")
@@ -74,6 +74,11 @@ def loops(edges: DataFrame) -> DataFrame:
         graph = materialize(large.select("src", "dst"))
 
 
+def _ranked(node: str, seed: int) -> str:
+    """SQL for a node in an order that looks random, differs by pass and survives a retry."""
+    return f"struct(xxhash64({seed}, {node}) AS rank, {node} AS id)"
+
+
 def _units(edges: DataFrame) -> list[StructField]:
     return [StructField(name, edges.schema["src"].dataType) for name in ("node", "unit")]
 
@@ -86,8 +91,7 @@ def _lowest_both_ways(graph: DataFrame, seed: int) -> DataFrame:
     links = materialize(links.distinct())
     keys = ["along", "node"]
     hot = hot_keys(links, keys)
-    state = links.where("node = dst")
-    state = state.selectExpr(*keys, f"struct(xxhash64({seed}, node) AS r, node AS id) AS lowest")
+    state = links.where("node = dst").selectExpr(*keys, f"{_ranked('node', seed)} AS lowest")
     step = F.expr("min(lowest)"), F.expr("min(lowest) < min(if(node = dst, lowest, NULL))")
     previous = None
     while previous is None or previous.measures["changes"]:

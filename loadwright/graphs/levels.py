@@ -26,7 +26,8 @@ def topological_levels(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame
     edges = edges.select(*scope, "src", "dst")
     if not scope:
         return _levels_by_joins(edges)
-    result = [StructField("node", edges.schema["src"].dataType), StructField("level", IntegerType())]
+    node_type = edges.schema["src"].dataType
+    result = [StructField("node", node_type), StructField("level", IntegerType())]
     return solve_by_scope(edges, scope, result, _levels_in_task, _levels_by_joins)
 
 

@@ -4,7 +4,7 @@ import functools
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,6 +44,11 @@ def conform(
     )
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return conform(spark.range(0).limit(0), StructType.fromDDL(schema))
+
+
 def union_all(
     inputs: Iterable[DataFrame], column_maps: Sequence[dict[str, str]] | None = None
 ) -> DataFrame:

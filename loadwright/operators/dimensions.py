@@ -79,7 +79,8 @@ def scd1_by_recency(
     key = shape.business_key
     keyed = batch.where(f"{quoted(key)} IS NOT NULL")
     members = keyed.selectExpr(*map(quoted, shape.member_columns), "loaded_at")
-    incoming = newest_per_key(members, [key], shape).withColumnRenamed("loaded_at", "last_loaded_at")
+    newest = newest_per_key(members, [key], shape)
+    incoming = newest.withColumnRenamed("loaded_at", "last_loaded_at")
     stored = nulls_last(map(quoted, shape.attributes))
     offered = nulls_last(f"new.{quoted(name)}" for name in shape.attributes)
     wins = f"""

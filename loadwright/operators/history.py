@@ -6,7 +6,7 @@ to one row per member and day, which the calendar bounds however many rows a mem
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadwright.functions.identifiers import listed, quoted
@@ -24,10 +24,8 @@ def versions_from_states(
 ) -> DataFrame:
     """Turn one state per member and `day` into versions that neither overlap nor leave gaps."""
     by_day = Window.partitionBy(key).orderBy(day)
-    state = F.expr(f"struct({listed(attributes)})")
-    changes = states.withColumn("_repeats", F.lag(state).over(by_day).eqNullSafe(state))
-    changes = changes.where("NOT _repeats").withColumn("_next", F.lead(day).over(by_day))
-    return changes.selectExpr(
+    changes = _drop_repeats(states, F.expr(f"struct({listed(attributes)})"), by_day)
+    return changes.withColumn("_next", F.lead(day).over(by_day)).selectExpr(
         *map(quoted, (key, *attributes)),
         "int(_next IS NULL) AS current_flag",
         f"{quoted(day)} AS start_date",
@@ -59,7 +57,14 @@ def timeline(versions: DataFrame, key: str, tiebreak: str) -> DataFrame:
     priority = f"if({in_force}, struct(version.start_date, version.{quoted(tiebreak)}), NULL)"
     spans = claims.groupBy(key, "span_start").agg(F.expr(f"max_by(version, {priority}) version"))
     by_start = Window.partitionBy(key).orderBy("span_start")
-    return spans.withColumn("next_start", F.lead("span_start").over(by_start))
+    changes = _drop_repeats(spans, F.struct(f"version.{quoted(tiebreak)}"), by_start)
+    return changes.withColumn("next_start", F.lead("span_start").over(by_start))
+
+
+def _drop_repeats(rows: DataFrame, state: Column, order: WindowSpec) -> DataFrame:
+    """Keep the first row of each run of equal states. A state is a struct, and so never null."""
+    compared = rows.withColumn("_repeats", F.lag(state).over(order).eqNullSafe(state))
+    return compared.where("NOT _repeats").drop("_repeats")
 
 
 def join_as_of(

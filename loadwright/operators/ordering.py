@@ -39,9 +39,8 @@ def sort_rows(
     ranged = ranged.repartitionByRange(*order, "_origin").sortWithinPartitions(*order)
     # Range bounds are chosen anew by every action; storing the rows fixes them.
     columns = [quoted(name) for name in rows.columns]
-    placed = materialize(
-        ranged.selectExpr(*columns, "spark_partition_id() AS _range", f"{_PLACE_IN_PARTITION} _place")
-    )
+    places = "spark_partition_id() AS _range", f"{_PLACE_IN_PARTITION} AS _place"
+    placed = materialize(ranged.selectExpr(*columns, *places))
     sizes = dict(placed.groupBy("_range").count().collect())
     counts = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
     firsts = ", ".join(f"{n}L" for n in itertools.accumulate(counts, initial=start_after + 1))

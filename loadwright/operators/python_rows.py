@@ -11,8 +11,15 @@ from pyspark.sql.types import StructType
 
 import loadwright
 
-# Functions travel with their tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(loadwright)
+Batches = Iterator[pa.RecordBatch]
+
+
+def map_batches(
+    rows: DataFrame, transform: Callable[[Batches], Batches], schema: StructType
+) -> DataFrame:
+    """`mapInArrow`, sending the code along so that executors need no copy of this package."""
+    cloudpickle.register_pickle_by_value(loadwright)
+    return rows.mapInArrow(transform, schema.toNullable())
 
 
 def flat_map_rows(
@@ -24,7 +31,7 @@ def flat_map_rows(
     """Call `expand` with each row's values, and stream the tuples it yields in Arrow batches."""
     row_type = pa.struct(to_arrow_schema(schema.toNullable()))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         results = (
             result
             for batch in batches
@@ -34,4 +41,4 @@ def flat_map_rows(
         while chunk := list(itertools.islice(results, batch_rows)):
             yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
 
-    return rows.mapInArrow(run, schema.toNullable())
+    return map_batches(rows, run, schema)

@@ -92,7 +92,7 @@ def _fault(too_wide: Column) -> Column:
 def cleanse_customers(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Check the customers of all staged loads, and reload `ods_customers` from the last clean one."""
+    """Check every staged load's customers, and reload `ods_customers` from the last clean one."""
     geography = read_table(spark, data_dir, "stg_geography")
     checked = check_customers(read_table(spark, data_dir, "stg_sales"), geography)
     target = Warehouse(spark, warehouse)
@@ -102,7 +102,7 @@ def cleanse_customers(
 def cleanse_employees(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Check all staged employees, log rejects, and reload `ods_employees` from the last clean load."""
+    """Check staged employees, log rejects, and reload `ods_employees` from the last clean load."""
     geography = read_table(spark, data_dir, "stg_geography")
     checked = check_employees(read_table(spark, data_dir, "stg_employees"), geography)
     target = Warehouse(spark, warehouse)

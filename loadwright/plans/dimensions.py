@@ -16,7 +16,7 @@ from loadwright.functions.scalars import time_literal
 from loadwright.operators.conversions import convert_or_reject
 from loadwright.operators.dimensions import Dimension, scd0_inserts, scd1, scd2
 from loadwright.operators.grouping import latest_per_key, summarize_loads
-from loadwright.operators.history import versions_from_states
+from loadwright.operators.history import timeline, versions_from_states
 from loadwright.operators.lookups import unmatched_rows
 from loadwright.operators.ordering import sort_rows
 from loadwright.plans import model
@@ -125,6 +125,27 @@ def rebuild_employee_history(
     return Warehouse(spark, warehouse).table("employee_history").replace(history)
 
 
+def repair_employee_history(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
+    """Store `dim_employee` cut down to the days on which each version is in force.
+
+    Overlaps go to the later version, and flags follow the end dates. A version that a shorter one
+    interrupts gives a row for each piece, and one that is never in force gives none.
+    """
+    versions = read_table(spark, data_dir, "dim_employee")
+    spans = timeline(versions, "employee_id", "employee_key").where("version IS NOT NULL")
+    repaired = spans.selectExpr(
+        "version.employee_key",
+        "employee_id",
+        *(f"version.{name}" for name in model.EMPLOYEE.attributes),
+        "int(next_start IS NULL) AS current_flag",
+        "span_start AS start_date",
+        "date_sub(next_start, 1) AS end_date",
+    )
+    return Warehouse(spark, warehouse).table("dim_employee_repaired").replace(repaired)
+
+
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issue consecutive, repeatable keys to accounts that sales know before the dimension does."""
     dimension = read_table(spark, data_dir, "dim_customer")

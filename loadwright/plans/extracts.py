@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loadwright.functions.names import file_format
 from loadwright.functions.parsing import parse_decimal, parse_iso_date
 from loadwright.functions.scalars import empty_to_null, time_literal, trim_white_space
-from loadwright.operators.columns import union_all
+from loadwright.operators.columns import conform, no_rows, union_all
 from loadwright.operators.quality import profile
 from loadwright.session import run_together
 from loadwright.sources import xml
@@ -42,6 +42,11 @@ XML_ORDERS = xml.Each(
     },
 )
 
+EXTRACT_SUMMARY = """
+    feed string, column_name string, row_count bigint, value_count bigint,
+    min_value string, max_value string
+"""
+
 
 def read_order_files(files: FileSet, warehouse: Warehouse) -> DataFrame:
     """Read order files of mixed formats as text. Unreadable files go to `skipped_order_files`."""
@@ -90,9 +95,10 @@ def extract_sheets(
         return profile(stored.drop("_extraction_time")).withColumn("feed", F.lit(feed))
 
     jobs = (partial(extract, feed, files, sheet) for feed, (files, sheet) in feeds.items())
-    return union_all(run_together(warehouse.spark, jobs)).selectExpr(
-        "feed", "column_name", "row_count", "value_count", "min_text min_value", "max_text max_value"
-    )
+    nothing = no_rows(warehouse.spark, EXTRACT_SUMMARY)
+    profiles = run_together(warehouse.spark, jobs)
+    extremes = {"min_text": "min_value", "max_text": "max_value"}
+    return union_all([nothing, *(conform(rows, nothing.schema, extremes) for rows in profiles)])
 
 
 def _set_bad_files_aside(scanned: Stored, warehouse: Warehouse, name: str) -> DataFrame:

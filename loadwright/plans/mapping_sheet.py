@@ -83,8 +83,8 @@ class MappingSheet:
         named = (plain_name(name) for name in self.sources if name)
         problems += [f"sources clash: {name}" for name in clashes(named)]
         for target in self.targets:
-            columns = {mapping.target_column for mapping in self._of(target)}
-            problems += [f"columns of {target} clash: {c}" for c in clashes(map(str.lower, columns))]
+            columns = map(str.lower, {mapping.target_column for mapping in self._of(target)})
+            problems += [f"columns of {target} clash: {name}" for name in clashes(columns)]
         for mapping in self.mappings:
             if problem := _problem(mapping, sources.get(mapping.source)):
                 problems.append(f"mapping {mapping.mapping_id}: {problem}")

@@ -25,7 +25,7 @@ from loadwright.plans.model import DEFAULT_RUN_TIME
 from loadwright.session import run_together
 from loadwright.sources.by_extension import read_by_extension
 from loadwright.sources.files import FAULT, PATH, FileSet
-from loadwright.sources.tables import read_table, table_path
+from loadwright.sources.tables import read_table, table_address, table_exists
 from loadwright.storage import filesystem
 from loadwright.storage.warehouse import Warehouse
 from loadwright.streaming.bronze import FileBronze, TableBronze
@@ -47,7 +47,7 @@ class SourceLocations:
             files = FileSet.under(self.spark, self.landing, filesystem.escape_glob(name))
             rows = read_by_extension(files).where(f"{FAULT} IS NULL").drop(PATH, FAULT)
             return rows if rows.columns else None
-        if name and not is_file and filesystem.exists(self.spark, table_path(self.data_dir, name)):
+        if name and not is_file and table_exists(self.spark, table_address(self.data_dir, name)):
             return read_table(self.spark, self.data_dir, name)
         return None
 
@@ -162,7 +162,7 @@ def _bronze(
     table = f"bronze_{plain_name(name)}"
     if is_file:
         return FileBronze(warehouse, table, locations.landing, filesystem.escape_glob(name))
-    return TableBronze(warehouse, table, table_path(locations.data_dir, name))
+    return TableBronze(warehouse, table, table_address(locations.data_dir, name))
 
 
 def _write_layers(

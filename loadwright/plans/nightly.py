@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.scalars import first_true
-from loadwright.operators.columns import union_all
+from loadwright.operators.columns import conform, no_rows, union_all
 from loadwright.operators.dimensions import scd1, scd2
 from loadwright.plans import cleansing, model, staging
 from loadwright.plans.dimensions import StoredDimension, with_opening_key
@@ -27,12 +27,19 @@ from loadwright.storage.warehouse import Warehouse
 OK = "ok"
 STAGING_FAILED = "staging_failed"
 CLEANSING_FAILED = "cleansing_failed"
+# A night that comes up after a later one was loaded would put old values over new ones.
+TOO_LATE = "too_late"
 
 REPORT_SCHEMA = """
     load_date date, status string, good_sales bigint, rejected_sales bigint,
     good_employees bigint, rejected_employees bigint, customers bigint,
     dim_customer_rows bigint, dim_employee_rows bigint
 """
+MEMBER_SCHEMA = """
+    dimension string, business_key string, opening_key bigint, first_name string, last_name string,
+    address string, city string, country string, continent string, email string, birth_date date,
+    salary int, current_flag int, start_date date, end_date date
+"""
 
 
 class NightlyLoad:
@@ -58,52 +65,64 @@ class NightlyLoad:
         jobs = (partial(dim.open, with_opening_key(rows, dim.shape)) for dim, rows in openings)
         run_together(self.spark, jobs)
 
-    def run(self, run_date: date = date.max) -> DataFrame:
-        """Load the nights up to `run_date` that are not yet done, and report on all of them."""
-        nights = {night for feed in staging.FEEDS for night in self.landing.nights(feed.name)}
-        reports = [
-            {"load_date": night} | report
-            for night in sorted(nights)
-            if night <= run_date and (report := self._run_night(night))
-        ]
+    def run(self, run_date: date = date.max, retry_failed: bool = False) -> DataFrame:
+        """Load the nights up to `run_date` that are not yet done, and report on all of them.
+
+        With `retry_failed`, failed nights are tried again, for when their files have been mended.
+        """
+        landed = {night for feed in staging.FEEDS for night in self.landing.nights(feed.name)}
+        progress = {night: self._journal.latest(str(night)) for night in sorted(landed)}
+        begun = [night for night, state in progress.items() if state and state["status"] == OK]
+        reports = []
+        for night, state in progress.items():
+            if night > run_date or not (state or self._has_files(night)):
+                continue
+            if state is None or (retry_failed and state["status"] != OK):
+                state = {"status": TOO_LATE if begun and night < begun[-1] else OK, "stages": []}
+            reports.append({"load_date": night} | self._finish(night, state))
         return self.spark.createDataFrame(reports, REPORT_SCHEMA)
 
-    def _run_night(self, night: date) -> dict | None:
-        subject = f"night {night}"
-        if finished := self.warehouse.reports.latest(subject):
-            return finished
-        if not any(self.landing.has_files(feed.name, night) for feed in staging.FEEDS):
-            return None
+    def members(self) -> DataFrame:
+        """The rows of both dimensions as one list, to compare or audit warehouses by."""
+        nothing = no_rows(self.spark, MEMBER_SCHEMA)
+
+        def listed(name: str, dimension: StoredDimension, address: str) -> DataFrame:
+            rows = dimension.table.read().withColumn("dimension", F.lit(name))
+            column_map = {dimension.shape.business_key: "business_key", address: "address"}
+            return conform(rows, nothing.schema, column_map)
+
+        customers = listed("customer", self.customers, "address")
+        return customers.union(listed("employee", self.employees, "address_line"))
+
+    def _has_files(self, night: date) -> bool:
+        return any(self.landing.has_files(feed.name, night) for feed in staging.FEEDS)
+
+    def _finish(self, night: date, state: dict) -> dict:
+        """Run the stages that `state` does not list yet, recording the state after each."""
         stages = {
             "staging": self._stage,
             "cleansing": self._cleanse,
             "customer dimension": self._merge_customers,
             "employee dimension": self._merge_employees,
         }
-        report = {}
         for name, stage in stages.items():
-            report |= self._journal.latest(f"{night} {name}") or self._run_stage(night, name, stage)
-            if report["status"] != OK:
-                break
-        report["dim_customer_rows"] = self.customers.row_count()
-        report["dim_employee_rows"] = self.employees.row_count()
-        level = logging.INFO if report["status"] == OK else logging.WARNING
-        self.warehouse.report(subject, report, level)
-        return report
-
-    def _run_stage(self, night: date, name: str, stage: Callable[[date], dict]) -> dict:
-        outcome = stage(night)
-        self._journal.append(f"{night} {name}", outcome)
-        if self._after_stage:
-            self._after_stage(night, name)
-        return outcome
+            if state["status"] != OK or name in state["stages"]:
+                continue
+            state = state | stage(night)
+            state["stages"] = [*state["stages"], name]
+            state["dim_customer_rows"] = self.customers.row_count()
+            state["dim_employee_rows"] = self.employees.row_count()
+            self._journal.append(str(night), state)
+            if self._after_stage:
+                self._after_stage(night, name)
+        return state
 
     def _stage(self, night: date) -> dict:
         def stage(feed: staging.StagedFeed) -> int | None:
             return self._reload_unless_faulty(feed.table, feed.read(self.landing, night), night)
 
         counts = run_together(self.spark, (partial(stage, feed) for feed in staging.FEEDS))
-        return {"status": STAGING_FAILED if None in counts else OK}
+        return {"status": STAGING_FAILED} if None in counts else {}
 
     def _cleanse(self, night: date) -> dict:
         tables = [self.warehouse.table(feed.table) for feed in staging.FEEDS]
@@ -115,7 +134,7 @@ class NightlyLoad:
         rejects = union_all([cleansing.employee_rejects(employees), cleansing.sales_rejects(sales)])
 
         def reload(name: str, checked: DataFrame, columns: Sequence[str]) -> Callable:
-            return partial(self._reload_unless_faulty, name, checked[*columns, "fault"], night)
+            return partial(self._reload_unless_faulty, name, checked[[*columns, "fault"]], night)
 
         # A fault counts even on a rejected row, so such rows stay for the audit to see.
         audited = f"{cleansing.ACCEPTED} OR fault IS NOT NULL"
@@ -129,7 +148,6 @@ class NightlyLoad:
         if None in (customer_count, good_employees):
             return {"status": CLEANSING_FAILED}
         return {
-            "status": OK,
             "good_sales": good_sales,
             "rejected_sales": all_sales - good_sales,
             "good_employees": good_employees,
@@ -153,21 +171,22 @@ class NightlyLoad:
         batch = self.warehouse.table("ods_customers").read()
         self.customers.open(batch.limit(0).selectExpr("0L AS customer_key", "*"))
         self.customers.apply(str(night), batch, scd1)
-        return {"status": OK}
+        return {}
 
     def _merge_employees(self, night: date) -> dict:
         batch = self.warehouse.table("ods_employees").read()
         validity = "0 AS current_flag", "date(NULL) AS start_date", "date(NULL) AS end_date"
         self.employees.open(batch.limit(0).selectExpr("0L AS employee_key", "*", *validity))
         self.employees.apply(str(night), batch, partial(scd2, as_of=night))
-        return {"status": OK}
+        return {}
 
 
 def refresh_warehouse(
-    spark: SparkSession, landing: str, warehouse: str, run_date: date
+    spark: SparkSession, landing: str, warehouse: str, run_date: date, retry_failed: bool = False
 ) -> DataFrame:
     """Bring a warehouse up to `run_date` from a landing folder. Returns one row per night."""
-    return NightlyLoad(Landing(spark, landing), Warehouse(spark, warehouse)).run(run_date)
+    load = NightlyLoad(Landing(spark, landing), Warehouse(spark, warehouse))
+    return load.run(run_date, retry_failed)
 
 
 def preflight(landing: Landing) -> DataFrame:
@@ -176,13 +195,15 @@ def preflight(landing: Landing) -> DataFrame:
     Nights do not depend on each other before the dimension merges, so all are checked at once.
     A night whose files hold no rows has nothing to check and is left out.
     """
-    sales, geography, employees = run_together(
-        landing.spark, (lambda feed=feed: materialize(feed.read(landing)) for feed in staging.FEEDS)
-    )
-    staged = [sales, geography, employees]
+
+    def read(feed: staging.StagedFeed) -> DataFrame:
+        return materialize(feed.read(landing))
+
+    staged = run_together(landing.spark, (partial(read, feed) for feed in staging.FEEDS))
+    sales, geography, employees = (rows.drop("fault") for rows in staged)
     cleansed = [
         cleansing.check_customers(sales, geography),
-        cleansing.check_employees(employees.drop("fault"), geography),
+        cleansing.check_employees(employees, geography),
     ]
     faults = union_all(
         [rows.selectExpr("load_date", "fault AS in_staging") for rows in staged]

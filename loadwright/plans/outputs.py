@@ -108,7 +108,7 @@ def stamp_row_identity(
 def append_with_column_map(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Build the contact table from the customer dimension, then append pending rows of both kinds."""
+    """Build the contact table from the customer dimension, then append all pending people."""
     customer_map = {"customer_account_number": "contact_id"}
     employee_map = {"employee_id": "contact_id", "address_line": "address"}
     contacts = Warehouse(spark, warehouse).load_table("contacts")

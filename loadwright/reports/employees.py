@@ -53,7 +53,9 @@ def audit_employee_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "flag_mismatch": "is_current != is_open",
         "several_current": "is_current AND currents > 1",
         "no_current": "currents = 0 AND employee_key = last_key",
-        "overlap": "last_day >= first_day AND (employee_key > first_sound_key OR reach >= first_day)",
+        "overlap": """
+            last_day >= first_day AND (employee_key > first_sound_key OR reach >= first_day)
+        """,
         "gap": "employee_key = first_sound_key AND reach < first_day - 1",
     }
     return balanced_join(versions, context, ["employee_id", "first_day"]).select(

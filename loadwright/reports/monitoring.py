@@ -93,7 +93,7 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_amount_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quantiles of each staged amount per load, beside its exact count and extremes."""
+    """Estimate each staged amount's quantiles per load, beside its exact count and extremes."""
     sales = read_table(spark, data_dir, "stg_sales")
     texts = sales.unpivot("load_date", list(model.AMOUNT_FIELDS), "column_name", "text")
     amounts = texts.withColumn("amount", model.parse_amount(texts.text))

@@ -48,7 +48,8 @@ def margin_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "dim_customer", values[0], "customer_key", "continent", "country"
     )
     located = lookup(monthly, customers, [values[0]], order_by=["customer_key"])
-    totals = (f"CAST(sum({name}) AS decimal(28,4)) {name}" for name in ("revenue", "cost", "margin"))
+    amounts = "revenue", "cost", "margin"
+    totals = (f"CAST(sum({name}) AS decimal(28,4)) AS {name}" for name in amounts)
     return located.groupBy("continent", "country", "order_month").agg(
         F.expr("sum(order_count) AS order_count"), *map(F.expr, totals)
     )

@@ -10,8 +10,8 @@ WITH loads AS (
     SELECT
         coalesce(b.load_no, a.load_no + 1) AS load_no,
         coalesce(a.employee_id, b.employee_id) AS employee_id,
-        CASE WHEN a.row_id IS NULL THEN 'added' WHEN b.row_id IS NULL THEN 'removed' ELSE 'changed' END
-            AS change_type,
+        CASE WHEN a.row_id IS NULL THEN 'added' WHEN b.row_id IS NULL THEN 'removed'
+            ELSE 'changed' END AS change_type,
         [name FOR name IN [
             CASE WHEN a.first_name IS DISTINCT FROM b.first_name THEN 'first_name' END,
             CASE WHEN a.last_name IS DISTINCT FROM b.last_name THEN 'last_name' END,

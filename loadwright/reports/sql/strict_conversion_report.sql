@@ -2,7 +2,8 @@ WITH checked AS (
     SELECT
         load_date, row_id, column_name, content,
         content IS NOT NULL AND CASE
-            WHEN column_name LIKE '%date' THEN content NOT IN (SELECT text FROM ${plans.valid_dates})
+            WHEN column_name LIKE '%date'
+                THEN content NOT IN (SELECT text FROM ${plans.valid_dates})
             WHEN column_name = 'customer_account_number' THEN length(content) > 10
             WHEN column_name LIKE '%name' THEN length(content) > 50
             WHEN column_name = 'customer_addr' THEN length(content) > 100

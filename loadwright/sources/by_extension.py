@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.functions.identifiers import quoted
-from loadwright.operators.columns import union_all
+from loadwright.operators.columns import no_rows, union_all
 from loadwright.operators.joins import balanced_join
 from loadwright.session import run_together
 from loadwright.sources.delimited import read_by_header
@@ -33,7 +33,7 @@ def read_by_extension(files: FileSet, columns: Sequence[str] | None = None) -> D
         "excel": partial(_read_workbooks, columns=columns),
     }
     jobs = (partial(readers[name], part) for name, part in files.by_format().items())
-    nothing = files.spark.sql(f"SELECT string(NULL) {PATH}, string(NULL) {FAULT} WHERE false")
+    nothing = no_rows(files.spark, f"{PATH} string, {FAULT} string")
     rows = union_all([nothing, *run_together(files.spark, jobs)])
 
     found = [name for name in rows.columns if name not in (PATH, FAULT)]

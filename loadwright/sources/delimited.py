@@ -4,9 +4,12 @@ Both readers let Spark split large files, so no file has to fit one task.
 """
 
 import csv
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -15,11 +18,14 @@ from loadwright.functions.identifiers import quoted
 from loadwright.functions.scalars import first_true
 from loadwright.operators.columns import union_all
 from loadwright.operators.joins import balanced_join
-from loadwright.sources.files import FAULT, FileSet, decoded_path
+from loadwright.operators.python_rows import map_batches
+from loadwright.sources.files import FAULT, PATH, FileSet, decoded_path
 from loadwright.storage.scratch import materialize
 
 MAX_HEADERS = 10_000
 
+_IN_FIRST_SPLIT = "_metadata.file_block_start = 0"
+
 # Quotes inside a quoted field are doubled, and no other character escapes anything.
 _DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
@@ -42,24 +48,19 @@ def read_by_position(files: FileSet, layout: Layout) -> DataFrame:
     field 'too_long'. Its columns are null: nothing is cut or padded. Spark's CSV reader would
     hide both faults, so the lines are split here.
     """
-    lines = _numbered_lines(files, lineSep=layout.line_end)
-    headers = lines.where("_at_start").groupBy("_uri").agg(F.min("_line").alias("_line"))
-    body = lines.join(headers.select("_line"), "_line", "left_anti").where("value != ''")
-    fields = F.split(_decode("value", layout.code_page), rf"\Q{layout.separator}\E")
-    fault = first_true(
-        {
-            "field_count": f"size(_fields) != {len(layout.columns)}",
-            "too_long": " OR ".join(
-                f"length(get(_fields, {i})) > {layout.max_width}" for i in range(len(layout.columns))
-            ),
-        }
-    )
-    checked = body.select("_uri", fields.alias("_fields")).withColumn(FAULT, fault)
-    columns = (
-        F.expr(f"if({FAULT} IS NULL, _fields[{index}], NULL) AS {quoted(name)}")
-        for index, name in enumerate(layout.columns)
+    lines = files.scan("text", lineSep=layout.line_end).selectExpr(
+        "_uri", "binary(value) AS line", f"{_IN_FIRST_SPLIT} AS in_first_split"
     )
-    return checked.select(decoded_path(), *columns, FAULT)
+    body = map_batches(lines, _drop_first_lines, lines.schema).where("octet_length(line) > 0")
+    fields = F.split(_decode("line", layout.code_page), re.escape(layout.separator))
+    places = range(len(layout.columns))
+    faults = {
+        "field_count": f"size(fields) != {len(places)}",
+        "too_long": " OR ".join(f"length(get(fields, {i})) > {layout.max_width}" for i in places),
+    }
+    checked = body.select("_uri", fields.alias("fields")).withColumn(FAULT, first_true(faults))
+    values = (F.expr(f"if({FAULT} IS NULL, fields[{place}], NULL)") for place in places)
+    return checked.select(decoded_path(), *values, FAULT).toDF(PATH, *layout.columns, FAULT)
 
 
 def read_by_header(files: FileSet, separator: str = ",", quoting: bool = True) -> DataFrame:
@@ -70,8 +71,8 @@ def read_by_header(files: FileSet, separator: str = ",", quoting: bool = True) -
     """
     layouts = materialize(_inspect_files(files))
     readable = layouts.where("_readable")
-    spans_lines = F.expr("bool_or(_spans_lines)")
-    found = readable.groupBy("_header").agg(F.xxhash64("_header"), spans_lines).take(MAX_HEADERS + 1)
+    by_header = readable.groupBy("_header").agg(F.xxhash64("_header"), F.bool_or("_spans_lines"))
+    found = by_header.take(MAX_HEADERS + 1)
     if len(found) > MAX_HEADERS:
         raise ValueError(f"over {MAX_HEADERS} different first lines: do these files have headers?")
     headers = {key: _column_names(line, separator, quoting) for line, key, _ in found}
@@ -97,34 +98,35 @@ def read_declared(files: FileSet, schema: StructType) -> DataFrame:
     return files.scan("csv", schema, **options).drop("_uri")
 
 
-def _numbered_lines(files: FileSet, **options) -> DataFrame:
-    """Lines with a rising `_line` id. Every scan of one listing splits it alike, so ids repeat."""
-    return files.scan("text", **options).selectExpr(
-        "_uri",
-        "value",
-        "monotonically_increasing_id() AS _line",
-        "_metadata.file_block_start = 0 AS _at_start",
-    )
+def _drop_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the line that opens each file's first split.
+
+    No SQL function tells a line's place in its file, and a window would shuffle every line.
+    """
+    previous = ""
+    for batch in filter(len, batches):
+        opened = pc.if_else(batch["in_first_split"], batch["_uri"], "")
+        before = pa.concat_arrays([pa.array([previous], opened.type), opened[:-1]])
+        is_first = pc.and_(batch["in_first_split"], pc.not_equal(opened, before))
+        yield batch.filter(pc.invert(is_first))
+        previous = opened[-1].as_py()
 
 
 def _inspect_files(files: FileSet) -> DataFrame:
     """Per file: its header, whether it is UTF-8, and whether a quoted field spans lines."""
+    place = F.expr(f"if({_IN_FIRST_SPLIT}, monotonically_increasing_id(), NULL)")
+    lines = files.scan("text").withColumn("place", place).where("trim(value) != ''")
     quotes = "octet_length(value) - octet_length(replace(value, '\"'))"
-    return (
-        _numbered_lines(files)
-        .where("trim(value) != ''")
-        .groupBy("_uri")
-        .agg(
-            F.expr("min_by(value, if(_at_start, _line, NULL)) AS _header"),
-            F.expr("bool_and(is_valid_utf8(value)) AS _readable"),
-            F.expr(f"bool_or(({quotes}) % 2 = 1) AS _spans_lines"),
-        )
+    return lines.groupBy("_uri").agg(
+        F.expr("min_by(value, place) AS _header"),
+        F.expr("bool_and(is_valid_utf8(value)) AS _readable"),
+        F.expr(f"bool_or(({quotes}) % 2 = 1) AS _spans_lines"),
     )
 
 
 def _column_names(header: str, separator: str, quoting: bool) -> list[str]:
     mode = csv.QUOTE_MINIMAL if quoting else csv.QUOTE_NONE
-    return next(csv.reader([header.removeprefix("﻿")], delimiter=separator, quoting=mode))
+    return next(csv.reader([header.removeprefix("\ufeff")], delimiter=separator, quoting=mode))
 
 
 def _bind_columns(headers: dict[int, Sequence[str]]) -> list[Column]:
@@ -140,7 +142,7 @@ def _bind_columns(headers: dict[int, Sequence[str]]) -> list[Column]:
 
 def _decode(raw: str, code_page: str) -> Column:
     """Decode a single-byte code page. Spark knows only Latin-1, so the differences are mapped."""
-    latin = F.decode(F.col(raw).cast("binary"), "ISO-8859-1")
+    latin = F.decode(raw, "ISO-8859-1")
     characters = {chr(byte): bytes([byte]).decode(code_page, "ignore") for byte in range(256)}
     changes = {old: new for old, new in characters.items() if new and new != old}
     return F.translate(latin, "".join(changes), "".join(changes.values()))

@@ -1,15 +1,47 @@
-"""Input tables, each kept as `<name>.parquet` in a data folder."""
+"""Input tables: each kept as `<name>.parquet` in a data folder, or in a catalog's database."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadwright.storage.filesystem import escape_glob
+from loadwright.functions.identifiers import quoted
+from loadwright.storage import filesystem
 
+# A `data_dir` such as 'catalog:sales' names a database instead of a folder.
+CATALOG = "catalog:"
 
-def table_path(data_dir: str, name: str) -> str:
+# By default a stream ignores a file that is dated a week before the newest it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
+
+def table_address(data_dir: str, name: str) -> str:
+    if data_dir.startswith(CATALOG):
+        return f"{data_dir}.{quoted(name)}"
     return f"{data_dir}/{name}.parquet"
 
 
+def table_exists(spark: SparkSession, address: str) -> bool:
+    if address.startswith(CATALOG):
+        return spark.catalog.tableExists(address.removeprefix(CATALOG))
+    return filesystem.exists(spark, address)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """Read a table, or only the given columns or SQL expressions of it."""
-    rows = spark.read.parquet(escape_glob(table_path(data_dir, name)))
+    address = table_address(data_dir, name)
+    if address.startswith(CATALOG):
+        rows = spark.table(address.removeprefix(CATALOG))
+    else:
+        rows = spark.read.parquet(filesystem.escape_glob(address))
     return rows.selectExpr(*columns) if columns else rows
+
+
+def follow_table(spark: SparkSession, address: str) -> DataFrame:
+    """A stream of the rows appended to a table."""
+    if address.startswith(CATALOG):
+        return spark.readStream.table(address.removeprefix(CATALOG))
+    path = filesystem.escape_glob(address)
+    schema = spark.read.parquet(path).schema
+    if filesystem.is_file(spark, address):
+        # A stream needs a folder or a pattern, so a lone file is named by a pattern.
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
+    return spark.readStream.schema(schema).options(**FILES_OF_ANY_AGE).parquet(path)

@@ -90,7 +90,7 @@ def _sheet_rows(content: bytes, sheet: str) -> list[list[str | None]] | None:
         sheet_part, strings_part = _find_parts(book, sheet)
         if sheet_part is None:
             return None
-        shared = [_text(item) for item in _elements(book, strings_part, "si")] if strings_part else []
+        shared = list(map(_text, _elements(book, strings_part, "si"))) if strings_part else []
         return [_cells(row, shared) for row in _elements(book, sheet_part, "row")]
 
 
@@ -122,14 +122,21 @@ def _cells(row: ElementTree.Element, shared: list[str]) -> list[str | None]:
     for cell in row:
         letters = cell.get("r", "").rstrip("0123456789")
         column = _column_number(letters) if letters else column + 1
-        for child in cell:
-            if child.tag.endswith("}is"):
-                values[column] = _text(child)
-            elif child.tag.endswith("}v") and (child.text or cell.get("t") == "str"):
-                values[column] = shared[int(child.text)] if cell.get("t") == "s" else child.text or ""
+        if (value := _value(cell, shared)) is not None:
+            values[column] = value
     return [values.get(number) for number in range(1, max(values, default=0) + 1)]
 
 
+def _value(cell: ElementTree.Element, shared: list[str]) -> str | None:
+    kind = cell.get("t")
+    for child in cell:
+        if child.tag.endswith("}is"):
+            return _text(child)
+        if child.tag.endswith("}v") and child.text:
+            return shared[int(child.text)] if kind == "s" else child.text
+    return "" if kind == "str" else None
+
+
 def _column_number(letters: str) -> int:
     number = 0
     for letter in letters:
@@ -141,8 +148,8 @@ def _column_number(letters: str) -> int:
 
 def _text(item: ElementTree.Element) -> str:
     """Join a string's runs, leaving out phonetic hints."""
-    runs = (run for run in item if not run.tag.endswith("}rPh"))
-    return "".join(part.text or "" for run in runs for part in run.iter() if part.tag.endswith("}t"))
+    parts = (part for run in item if not run.tag.endswith("}rPh") for part in run.iter())
+    return "".join(part.text or "" for part in parts if part.tag.endswith("}t"))
 
 
 def _local(name: str) -> str:

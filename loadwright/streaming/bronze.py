@@ -10,9 +10,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from loadwright.functions.identifiers import quoted
 from loadwright.functions.parsing import parse_double, parse_iso_date
+from loadwright.operators.columns import no_rows
 from loadwright.sources.by_extension import read_by_extension
 from loadwright.sources.files import FAULT, PATH, FileSet
 from loadwright.sources.landing import source_file
+from loadwright.sources.tables import FILES_OF_ANY_AGE
 from loadwright.storage import filesystem
 from loadwright.storage.scratch import store
 from loadwright.storage.warehouse import Warehouse
@@ -23,6 +25,7 @@ MAX_FILES_PER_BATCH = 10_000
 # The types that a bronze column can have besides text, and how each is read.
 READINGS: Mapping[str, Callable] = {"date": parse_iso_date, "double": parse_double}
 
+_STAMPS = "_source_file string, _ingestion_time timestamp_ntz"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -65,7 +68,7 @@ class FileBronze(BatchwiseJob):
         return bool(self.table.schema)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read() if self.exists() else no_rows(self.spark, _STAMPS)
 
     def apply(self, batch: DataFrame, load: str) -> None:
         # The stream carries only addresses, so that each file can be read by its own header.
@@ -92,8 +95,7 @@ class FileBronze(BatchwiseJob):
             recursiveFileLookup=True,
             pathGlobFilter=self._pattern,
             maxFilesPerTrigger=MAX_FILES_PER_BATCH,
-            # By default Spark ignores a file that is dated a week before the newest it has seen.
-            maxFileAge="36500d",
+            **FILES_OF_ANY_AGE,
         )
         return files.select("_metadata.file_path")
 

@@ -20,8 +20,8 @@ class CustomerDimension(BatchwiseJob):
     def __init__(self, warehouse: Warehouse, name: str, source: str, opening: DataFrame):
         super().__init__(warehouse, name, source)
         self._dimension = StoredDimension(warehouse.table(name), CUSTOMER)
-        never = F.lit(None).cast("timestamp_ntz")
-        self._dimension.open(with_opening_key(opening, CUSTOMER).withColumn("last_loaded_at", never))
+        never = F.lit(None).cast("timestamp_ntz").alias("last_loaded_at")
+        self._dimension.open(with_opening_key(opening, CUSTOMER).select("*", never))
 
     def apply(self, batch: DataFrame, load: str) -> None:
         self._dimension.apply(load, batch, scd1_by_recency)

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loadwright.sources.files import few_listing_tasks
-from loadwright.storage import filesystem
+from loadwright.sources.tables import follow_table
 from loadwright.storage.warehouse import Warehouse
 
 
 class StreamingJob(ABC):
-    """A job that keeps the warehouse table `name` up to date from the path `source`."""
+    """A job that keeps the warehouse table `name` up to date from the table or folder `source`."""
 
     def __init__(self, warehouse: Warehouse, name: str, source: str):
         self.spark = warehouse.spark
@@ -43,14 +43,7 @@ class StreamingJob(ABC):
     def _writer(self) -> DataStreamWriter: ...
 
     def _arrivals(self) -> DataFrame:
-        """The rows appended to the Parquet table at `source`."""
-        path = filesystem.escape_glob(self.source)
-        schema = self.spark.read.parquet(path).schema
-        if filesystem.is_file(self.spark, self.source):
-            # A stream needs a folder or a pattern, so a lone file is named by a pattern.
-            folder, slash, name = path.rpartition("/")
-            path = f"{folder}{slash}{{{name}}}"
-        return self.spark.readStream.schema(schema).parquet(path)
+        return follow_table(self.spark, self.source)
 
 
 class BatchwiseJob(StreamingJob):

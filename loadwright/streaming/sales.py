@@ -28,7 +28,7 @@ class SalesCleansing(BatchwiseJob):
 
     def apply(self, batch: DataFrame, load: str) -> None:
         good, rejected = convert_or_reject(batch, model.SALES_CONVERSIONS)
-        typed = dates_at_midnight(good["row_id", "load_date", *model.OPERATIONAL_SALES_FIELDS])
+        typed = dates_at_midnight(good[["row_id", "load_date", *model.OPERATIONAL_SALES_FIELDS]])
         writes = partial(self.good.put, typed, load), partial(self.rejected.put, rejected, load)
         run_together(self.spark, writes)
 
@@ -37,7 +37,8 @@ class SalesCleansing(BatchwiseJob):
         good = self.good.read().withColumn("route", F.lit("good"))
         rejected = self.rejected.read().withColumn("route", F.lit("rejected"))
         both = union_all([good, rejected.drop(*(each.column for each in model.SALES_CONVERSIONS))])
-        return both["row_id", "load_date", "route", *model.OPERATIONAL_SALES_FIELDS, "error_column"]
+        fields = model.OPERATIONAL_SALES_FIELDS
+        return both.select("row_id", "load_date", "route", *fields, "error_column")
 
 
 class SalesQualityMetrics(BatchwiseJob):
@@ -73,7 +74,8 @@ class SalesQualityMetrics(BatchwiseJob):
             unseen = equi_join(unseen, same_loads, content, "left_anti", null_safe=True)
         self._seen.put(unseen, load)
 
-        parts = [arrived.rows, self._seen.read(only=load).selectExpr("load_date", "1 distinct_count")]
+        first_seen = self._seen.read(only=load).selectExpr("load_date", "1 AS distinct_count")
+        parts = [arrived.rows, first_seen]
         if self.metrics.exists():
             parts.append(self.metrics.read())
         counts = "row_count", "distinct_count", "rejected_rows"

@@ -11,11 +11,11 @@ DESTINATIONS = "OLEDBDestination SqlServerDestination FlatFileDestination"
 TRANSFORMS = (
     "DerivedColumn ConditionalSplit Lookup Aggregate DataConversion DataConvert Sort UnionAll Merge"
 )
-ROLES = {
-    name: role
-    for role, names in (("source", SOURCES), ("destination", DESTINATIONS), ("transform", TRANSFORMS))
-    for name in names.split()
-}
+ROLES = (
+    dict.fromkeys(SOURCES.split(), "source")
+    | dict.fromkeys(DESTINATIONS.split(), "destination")
+    | dict.fromkeys(TRANSFORMS.split(), "transform")
+)
 TYPE_PATTERNS = {
     "Long": "^(i8|ui4)$",
     "Short": "^u?i2$",
@@ -30,6 +30,8 @@ TYPE_PATTERNS = {
     "Boolean": "bool",
     "Timestamp": "dt|timestamp",
 }
+EDGE_TYPES = "contains", "control_flow", "data_flow", "package_dependency"
+DEFAULTS = {"LogicalAnd": "True", "Value": "Success", "EvalOp": "Constraint", "Expression": ""}
 INPUT_COLUMNS = "inputs/input/inputColumns/inputColumn"
 OUTPUT_COLUMNS = "outputs/output/outputColumns/outputColumn"
 
@@ -71,6 +73,13 @@ def table_of(component):
     return next(iter(re.findall(r"(?i)from\s+([^\s,]+)", text)), text)
 
 
+def file_of(component, file):
+    used = [each.get("connectionManagerRefId") for each in component.iter("connection")][:1]
+    managers = [manager for manager in file.managers if dts(manager, "refId") in used]
+    location = connection_setting(managers[0], "Data Source") if managers else None
+    return location and location.strip().split("\\" if "\\" in location else "/")[-1]
+
+
 def type_of(column):
     name = column.get("dataType", "").strip().lower()
     return next((kind for kind, shape in TYPE_PATTERNS.items() if re.search(shape, name)), "String")
@@ -203,15 +212,16 @@ class Estate:
                     value = each.get("Value", "").strip()
                     described = each.get("DataType", ""), value, each.get("Description", "")
                     values[each.get("Name", "")] = "project", *described
-            yield from ((file.project, file.id, name, *rest) for name, rest in values.items() if name)
+            values.pop("", None)
+            yield from ((file.project, file.id, name, *rest) for name, rest in values.items())
 
-    def dependency_edges(self):
-        defaults = {"LogicalAnd": "True", "Value": "Success", "EvalOp": "Constraint", "Expression": ""}
+    def dependency_edges(self, files=None):
         unset = [None] * 4
-        for file in self.packages:
+        for file in files or self.packages:
             for owner, each in file.constraints:
                 ends = dts(owner, "refId"), dts(each, "From"), dts(each, "To")
-                yield file.id, "control_flow", *ends, *(dts(each, *pair) for pair in defaults.items())
+                settings = (dts(each, *pair) for pair in DEFAULTS.items())
+                yield file.id, "control_flow", *ends, *settings
             for flow in file.flows:
                 for path in paths(flow):
                     ends = dts(flow, "refId"), path.get("startId", ""), path.get("endId", "")
@@ -263,10 +273,33 @@ class Estate:
                 project,
                 *(nodes[kind] for kind in ("package", "executable", "data_flow", "component")),
                 nodes.total(),
-                *(edges[k] for k in ("contains", "control_flow", "data_flow", "package_dependency")),
+                *(edges[kind] for kind in EDGE_TYPES),
                 edges.total(),
             )
 
+    def dangling_references(self):
+        found = set()
+        for file in self.packages:
+            refs = {
+                "control_flow": {dts(task, "refId") for task, *_ in file.tasks},
+                "data_flow": {port.get("refId") for port in file.root.findall(".//component/*/*")},
+                "package_dependency": {other.name for other in self.named(".dtsx", file.project)},
+            }
+            for _, kind, owner, start, end, *_ in self.dependency_edges([file]):
+                ends = {end} if kind == "package_dependency" else {start, end}
+                found |= {(file.project, file.id, kind, owner, ref) for ref in ends - refs[kind]}
+        return found
+
+    def package_table_usage(self):
+        uses = defaultdict(Counter)
+        endings = "Source", "Lookup", "Destination"
+        for file, flow in self.flows():
+            for ending in endings:
+                for each in components(flow, ending):
+                    if name := file_of(each, file) or table_of(each):
+                        uses[file.project, file.id, name.lower()][ending] += 1
+        return [(*key, *(counts[ending] for ending in endings)) for key, counts in uses.items()]
+
     def package_call_closure(self):
         for project in self.projects:
             files, calls, status = self.named(".dtsx", project), defaultdict(set), {}
@@ -288,8 +321,8 @@ class Estate:
                     before[end].add(start)
             steps = {}
             for step in range(1, len(parents) + 1):
-                ready = [ref for ref in parents.keys() - steps.keys() if before[ref] <= steps.keys()]
-                steps |= dict.fromkeys(ready, step)
+                ready = {ref for ref in parents if before[ref] <= steps.keys()}
+                steps |= dict.fromkeys(ready - steps.keys(), step)
             yield from ((file.id, ref, parent, steps.get(ref)) for ref, parent in parents.items())
 
     def extract_package_mappings(self):
@@ -300,10 +333,7 @@ class Estate:
                     yield from self._paired(file, flow, source, columns)
 
     def _paired(self, file, flow, source, columns):
-        used = [each.get("connectionManagerRefId") for each in source.iter("connection")][:1]
-        managers = [manager for manager in file.managers if dts(manager, "refId") in used]
-        location = connection_setting(managers[0], "Data Source") if managers else None
-        file_name = location and location.strip().split("\\" if "\\" in location else "/")[-1]
+        file_name = file_of(source, file)
         fallback = re.sub("[ -]", "_", dts(flow, "ObjectName").lower()) + "_target"
         destinations = [
             (each.get("refId", ""), table_of(each), [target for _, target in written(each)])
@@ -322,8 +352,11 @@ class Estate:
         mentions = re.compile(r"#\{(.*?)\}").findall
         feeds = {}
         for each in components(flow):
-            inputs = each.findall(INPUT_COLUMNS)
-            keys = [c.get("lineageId") for c in inputs if "JoinToReferenceColumn" in dict(properties(c))]
+            keys = [
+                column.get("lineageId")
+                for column in each.findall(INPUT_COLUMNS)
+                if "JoinToReferenceColumn" in dict(properties(column))
+            ]
             for column in each.findall(OUTPUT_COLUMNS):
                 feeds[column.get("lineageId")] = [
                     other

@@ -22,12 +22,13 @@ def workbook(sheets: dict[str, list[list] | str], shared: str = "") -> bytes:
     links = f'<Relationship Id="s" Type="{LINKS}/sharedStrings" Target="sharedStrings.xml"/>'
     for number, (name, rows) in enumerate(sheets.items()):
         markup = rows if isinstance(rows, str) else "".join(map(_row, rows))
-        parts[f"xl/{number}.xml"] = f"<worksheet {SHEET_XMLNS}><sheetData>{markup}</sheetData></worksheet>"
+        part = f"xl/{number}.xml"
+        parts[part] = f"<worksheet {SHEET_XMLNS}><sheetData>{markup}</sheetData></worksheet>"
         entries += f'<sheet name="{name}" r:id="r{number}"/>'
-        links += f'<Relationship Id="r{number}" Type="{LINKS}/worksheet" Target="/xl/{number}.xml"/>'
+        links += f'<Relationship Id="r{number}" Type="{LINKS}/worksheet" Target="/{part}"/>'
     book = f'<workbook {SHEET_XMLNS} xmlns:r="{LINKS}"><sheets>{entries}</sheets></workbook>'
     parts["xl/workbook.xml"] = book
-    parts["xl/_rels/workbook.xml.rels"] = f'<Relationships xmlns="urn:links">{links}</Relationships>'
+    parts["xl/_rels/workbook.xml.rels"] = f'<Relationships xmlns="urn:x">{links}</Relationships>'
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for name, text in parts.items():

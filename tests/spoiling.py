@@ -1,4 +1,4 @@
-"""A copy of the sample tables, deliberately spoiled for the tests with nulls, repeats and hot keys."""
+"""A copy of the sample tables with nulls, repeats and hot keys that are made up for the tests."""
 
 import random
 from pathlib import Path

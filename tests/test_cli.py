@@ -4,6 +4,7 @@ from loadwright import cli
 from loadwright.plain_sql import statement
 from loadwright.sources.exports import write_csv
 from loadwright.sources.tables import read_table
+from loadwright.storage.warehouse import Warehouse
 from tests import sample_packages
 from tests.sample_files import employee, land_night, sale
 from tests.support import assert_matches_sql, write_file
@@ -35,14 +36,16 @@ def test_the_nightly_load_stops_at_its_run_date(spark, tmp_path, capsys):
 
 def test_sheets_are_validated_from_csv(spark, spoiled_dir, tmp_path):
     write_csv(read_table(spark, spoiled_dir, "mapping_rows"), str(tmp_path / "sheets"))
-    run("validate-sheets", tmp_path / "sheets", tmp_path / "report", "--result", tmp_path / "result")
-    result = spark.read.parquet(str(tmp_path / "result"))
-    assert_matches_sql(result, spoiled_dir, statement("estate.validation_summary"))
+    run("validate-sheets", tmp_path / "sheets", tmp_path / "report")
+    report = Warehouse(spark, str(tmp_path / "report"))
+    summary, findings = (report.table(name).read() for name in ("summary", "findings"))
+    assert_matches_sql(summary, spoiled_dir, statement("estate.validation_summary"))
+    assert findings.count() == summary.selectExpr("sum(mappings_with_findings)").first()[0]
 
 
 def test_a_drafted_sheet_can_be_validated(spark, tmp_path):
     write_file(tmp_path / "in/Step.dtsx", sample_packages.TEXTS[1, "Step 100%.dtsx"])
     run("draft-mappings", tmp_path / "in", tmp_path / "out")
-    run("validate-sheets", tmp_path / "out/mappings", tmp_path / "report", "--result", tmp_path / "r")
-    summary = spark.read.parquet(str(tmp_path / "r")).first()
+    run("validate-sheets", tmp_path / "out/mappings", tmp_path / "report")
+    summary = Warehouse(spark, str(tmp_path / "report")).table("summary").read().first()
     assert (summary.mappings, summary.mappings_to_review) == (1, 1)

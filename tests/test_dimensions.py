@@ -79,13 +79,15 @@ def test_a_return_to_earlier_values(spark, at_either_size, compare, later_versio
 def test_a_second_change_on_one_day_overwrites_the_first(spark):
     dimension = frame(spark, VERSIONS, [(1, "A", "Oslo", 1, january(5), None)])
     batch = frame(spark, "id string, city string", [("A", None), (None, "Rome")])
-    assert_rows(scd2(dimension, batch, PERSON, 1, january(5)), [(1, "A", None, 1, january(5), None)])
+    merged = scd2(dimension, batch, PERSON, 1, january(5))
+    assert_rows(merged, [(1, "A", None, 1, january(5), None)])
 
 
 def test_a_failed_merge_leaves_the_previous_state(spark):
     stored = dimensions.StoredDimension(Warehouse(spark).table("people"), PERSON)
     stored.open(frame(spark, "key long, id string, city string", [(1, "0", "Oslo")]))
-    failing = spark.range(2).selectExpr("string(id) id", "if(id = 0, 'Rome', raise_error('no')) city")
+    city = "if(id = 0, 'Rome', raise_error('lost')) AS city"
+    failing = spark.range(2).selectExpr("string(id) AS id", city)
     with pytest.raises(PySparkException):
         stored.apply("first", failing, scd1)
     assert_rows(stored.table.read(), [(1, "0", "Oslo")])

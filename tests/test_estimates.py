@@ -30,7 +30,8 @@ def test_distinct_counts_are_within_five_percent(spark, any_data_dir):
 def test_quantiles_are_amounts_near_their_ranks(spark, any_data_dir):
     sql = """
         SELECT load_date, name, list(value ORDER BY value)
-        FROM stg_sales UNPIVOT (text FOR name IN (sub_total, total_cost, tax_amount, freight_amount))
+        FROM stg_sales
+        UNPIVOT (text FOR name IN (sub_total, total_cost, tax_amount, freight_amount))
         JOIN ${plans.valid_amounts} USING (text)
         GROUP BY ALL
     """

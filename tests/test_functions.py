@@ -23,7 +23,7 @@ def readings(spark, function, texts):
     [
         (
             parsing.parse_date,
-            {" 3/2/2020 ": date(2020, 2, 3), "29/02/2024": date(2024, 2, 29), "0001-01-01": date.min},
+            {" 3/2/2020 ": date(2020, 2, 3), "2024-02-29": date(2024, 2, 29), "1/1/0001": date.min},
             ["2020", "29/2/2023", "2023-9-4", "5/6/23", "1/1/0000", "1/1/2020\n", "١/١/٢٠٢٠"],
         ),
         (
@@ -37,10 +37,17 @@ def readings(spark, function, texts):
             ["$", "$2,147,483,648", "+5", "52000.0", "61k", "4 500"],
         ),
         (parsing.parse_integer, {"+5": 5, "-0": 0}, ["5.0", "0x10", "9" * 30]),
-        (parsing.parse_double, {"-1.5E3": -1500.0, "+7": 7.0}, ["NaN", "Infinity", "1d", ".", "1,5"]),
+        (
+            parsing.parse_double,
+            {"-1.5E3": -1500.0, "+7": 7.0},
+            ["NaN", "Infinity", "1d", ".", "1,5"],
+        ),
         (
             parsing.parse_timestamp,
-            {"2024-03-31 02:30:00": datetime(2024, 3, 31, 2, 30), " 2024-01-01": datetime(2024, 1, 1)},
+            {
+                "2024-03-31 02:30:00": datetime(2024, 3, 31, 2, 30),
+                " 2024-01-01": datetime(2024, 1, 1),
+            },
             ["2024-01-01T00:00:00", "2024-01-01 24:00:00", "2024-02-30", "2024", "10:00:00"],
         ),
     ],
@@ -52,8 +59,11 @@ def test_only_text_of_the_exact_form_converts(spark, ansi, parse, valid, invalid
         assert readings(spark, parse, expected) == expected
 
 
+DATE_LIKE = st.from_regex(r" ?[0-3]?[0-9]/[01]?[0-9]/(15|19|20)?[0-9]{2}", fullmatch=True)
+
+
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.from_regex(r" ?[0-3]?[0-9]/[01]?[0-9]/(15|19|20)?[0-9]{2}", fullmatch=True), min_size=80))
+@given(st.lists(DATE_LIKE, min_size=80))
 def test_dates_agree_with_the_calendar(spark, texts):
     def by_calendar(text):
         day, month, year = re.findall("[0-9]+", text)
@@ -96,7 +106,8 @@ def test_file_names_lose_their_folders(spark):
 
 
 def test_types_map_by_whole_name_and_then_by_fragment(spark):
-    usual = {" I8 ": "Long", "DT_WSTR": "String", "DT_UI4": "Integer", "guid": "String", None: "String"}
+    usual = {" I8 ": "Long", "DT_WSTR": "String", "DT_UI4": "Integer"}
+    usual |= dict.fromkeys(["guid", None], "String")
     lossy = {"ui1": "Byte", "ui2": "Short", "dbDate": "String"}
     safe = {"ui1": "Short", "ui2": "Integer", "dbDate": "Date"}
     assert readings(spark, data_types.target_type, usual | lossy) == usual | lossy
@@ -106,5 +117,6 @@ def test_types_map_by_whole_name_and_then_by_fragment(spark):
 def test_literals_survive_quoting_and_time_zones(spark):
     moment, text = datetime(2024, 3, 31, 2, 30), "it's a \\d `x`"
     with setting(spark, "spark.sql.session.timeZone", "Europe/Paris"):
-        row = spark.range(1).select(scalars.time_literal(moment), F.expr(text_literal(text))).first()
+        literals = scalars.time_literal(moment), F.expr(text_literal(text))
+        row = spark.range(1).select(*literals).first()
     assert tuple(row) == (moment, text)

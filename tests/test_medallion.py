@@ -54,7 +54,7 @@ def test_each_source_row_enters_the_layers_once(spark, locations, tmp_path):
     write_file(tmp_path / "landing/2024-02-02/a/web.csv", "Via,Number\napp,4\n")
     wider = [*SHEET, (None, "web.csv", "Via", "Fact-Orders", "channel", "String", None)]
     medallion.load_medallion(sheet(spark, wider), locations, warehouse, NOW)
-    orders = [("1", "shop"), ("1", "shop"), (None, "shop"), ("3", "shop"), ("W2", None), ("4", "app")]
+    orders = [(number, "shop") for number in ("1", "1", None, "3")] + [("W2", None), ("4", "app")]
     stamped = [(*order, NOW, date(2024, 3, 1), NOW) for order in orders]
     assert_rows(warehouse.table("gold_fact_orders").read(), stamped)
 
@@ -97,7 +97,17 @@ def test_a_gold_dimension_applies_the_sheets_rules_and_keys_every_row(spark, dat
         WHERE target_table = 'DimStaff' ORDER BY mapping_id
         """,
     )
-    _, rows = query(data_dir, f"SELECT {', '.join(rule for (rule,) in selections)} FROM stg_employees")
+    rules = ", ".join(rule for (rule,) in selections)
+    _, rows = query(data_dir, f"SELECT {rules} FROM stg_employees")
     gold = medallion.publish_gold_dimension(spark, data_dir)
     assert_rows(gold.drop("surrogate_key"), [(*row, NOW, NOW, None, True) for row in rows])
     assert gold.selectExpr("count(DISTINCT surrogate_key)").first()[0] == len(rows)
+
+
+def test_sources_can_be_tables_of_a_catalog(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE stores LOCATION '{tmp_path}/stores'")
+    locations, warehouse = medallion.SourceLocations(spark, "catalog:stores"), Warehouse(spark)
+    for city in ("Oslo", "Rome"):
+        frame(spark, "city string", [(city,)]).write.mode("append").saveAsTable("stores.shop")
+        medallion.load_medallion(sheet(spark, SHEET[-1:]), locations, warehouse, NOW)
+    assert_rows(warehouse.table("gold_citydim").read().select("name"), [("Oslo",), ("Rome",)])

@@ -44,7 +44,7 @@ def loaded(spark, landing):
 
 
 def contents(warehouse):
-    tables = [warehouse.table("dim_customer"), warehouse.table("dim_employee"), warehouse.reject_log]
+    tables = [*map(warehouse.table, ["dim_customer", "dim_employee"]), warehouse.reject_log]
     return [bag(table.read()) for table in tables]
 
 
@@ -55,7 +55,10 @@ def test_only_good_nights_reach_the_dimensions(loaded):
     )
     assert_rows(
         loaded.table("dim_employee").read().select("city", "salary", "start_date", "end_date"),
-        [("Oslo", 52000, date(2024, 2, 1), date(2024, 2, 4)), ("Rome", 52000, date(2024, 2, 5), None)],
+        [
+            ("Oslo", 52000, date(2024, 2, 1), date(2024, 2, 4)),
+            ("Rome", 52000, date(2024, 2, 5), None),
+        ],
     )
     assert_rows(
         loaded.reject_log.read().selectExpr("day(error_date)", "error_column"),
@@ -65,12 +68,15 @@ def test_only_good_nights_reach_the_dimensions(loaded):
     assert "fault" not in loaded.table("stg_sales").read().columns
 
 
-def test_a_run_that_loses_each_stages_record_once_ends_the_same(spark, landing, loaded, monkeypatch):
-    append, lost = RecordLog.append, set()
+def test_stopping_before_any_stages_record_changes_nothing(spark, landing, loaded, monkeypatch):
+    append = RecordLog.append
+    stages = "staging", "cleansing", "customer dimension", "employee dimension"
+    to_lose = {*(f"2024-02-01 {stage}" for stage in stages), "2024-02-05 customer dimension"}
 
     def stop_before_the_first_attempt(log, label, record):
-        if label.startswith(("2024-02-01 ", "2024-02-05 customer")) and label not in lost:
-            lost.add(label)
+        stage = f"{label} {record.get('stages', ['none'])[-1]}"
+        if stage in to_lose:
+            to_lose.remove(stage)
             raise InterruptedError
         append(log, label, record)
 
@@ -79,13 +85,26 @@ def test_a_run_that_loses_each_stages_record_once_ends_the_same(spark, landing,
     for _ in range(5):
         with pytest.raises(InterruptedError):
             nightly.NightlyLoad(landing, warehouse).run()
-    stages = []
-    report = nightly.NightlyLoad(landing, warehouse, lambda _, stage: stages.append(stage)).run()
-    assert stages == ["customer dimension", "employee dimension"]
+    resumed = []
+    report = nightly.NightlyLoad(landing, warehouse, lambda _, stage: resumed.append(stage)).run()
+    assert resumed == ["customer dimension", "employee dimension"]
     assert_rows(report, REPORT)
     assert contents(warehouse) == contents(loaded)
 
 
+def test_a_mended_night_can_be_retried_but_an_overtaken_one_is_not_loaded(spark, tmp_path):
+    load = nightly.NightlyLoad(Landing(spark, str(tmp_path)), Warehouse(spark))
+    land_night(tmp_path, "2024-02-02", ["short;line"], [])
+    assert_rows(load.run().select("status"), [("staging_failed",)])
+    land_night(tmp_path, "2024-02-02", [sale(customer_city="New")], [])
+    assert_rows(load.run().select("status"), [("staging_failed",)])
+    assert_rows(load.run(retry_failed=True).select("status"), [("ok",)])
+
+    land_night(tmp_path, "2024-02-01", [sale(customer_city="Old")], [])
+    assert_rows(load.run().select("status"), [("too_late",), ("ok",)])
+    assert_rows(load.members().select("business_key", "city"), [("C1", "New")])
+
+
 def test_a_preflight_foresees_each_nights_status(landing):
     expected = [(night, status, int(status != "ok")) for night, status, *_ in REPORT]
     assert_rows(nightly.preflight(landing), expected)

@@ -65,7 +65,8 @@ def test_a_strict_lookup_fails_on_a_missing_key(spark, countries):
 
 
 def test_a_lookup_split_sends_each_row_one_way(spark, countries):
-    matched, unmatched = lookups.lookup_split(codes(spark, "A", "A", "Q", None), countries, ["code"])
+    rows = codes(spark, "A", "A", "Q", None)
+    matched, unmatched = lookups.lookup_split(rows, countries, ["code"])
     assert_rows(matched, codes(spark, "A", "A", None))
     assert_rows(unmatched, codes(spark, "Q"))
 
@@ -126,7 +127,8 @@ def test_an_as_of_join_equals_a_search_through_all_versions(spark, at_either_siz
         for key in range(40)
     ]
     versions += [("D", 40, date(2024, 1, 9), date.max), (None, 41, date.min, None)]
-    events = [(member, day) for member in [*"ABCDE", None] for day in {some_day() for _ in range(60)}]
+    days = [date(2023, 12, 31) + timedelta(offset) for offset in range(33)]
+    events = [(member, day) for member in [*"ABCDE", None] for day in days]
 
     def in_force(member, day):
         own = [version for version in versions if member and version[0] == member]

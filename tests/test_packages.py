@@ -15,9 +15,11 @@ JOBS = [
     catalog.catalog_columns,
     catalog.catalog_connections,
     catalog.catalog_parameters,
+    catalog.package_table_usage,
     dependencies.dependency_edges,
     dependencies.dependency_graph,
     dependencies.catalog_stats,
+    dependencies.dangling_references,
     dependencies.package_call_closure,
     dependencies.task_run_order,
     drafts.extract_package_mappings,
@@ -115,7 +117,8 @@ def test_a_folder_of_projects_is_analysed_whole(spark, project_folder, tmp_path)
     assert malformed == {"file_name", "Cut.dtsx", "Empty.dtsx"}
     (finding,) = map(json.loads, lines_of(output / "findings"))
     assert (finding["source_column"], finding["issues"]) == ("Id", ["missing_source", "id_type"])
-    assert "Load Pay-Roll" in {json.loads(line)["label"] for line in lines_of(output / "graph_nodes")}
+    labels = {json.loads(line)["label"] for line in lines_of(output / "graph_nodes")}
+    assert "Load Pay-Roll" in labels
 
 
 def test_a_rerun_replaces_the_earlier_analysis(spark, project_folder, tmp_path):

@@ -34,7 +34,8 @@ def folder_of(spark, tmp_path):
 
 
 def test_positional_lines_keep_their_text_and_show_their_faults(folder_of):
-    lines = ["a|b", ' €œš |"NA', "", "|", "a|b", "one", "  ", "1|2|3", "12345|123456", "x\ny|\x00\r"]
+    lines = ["a|b", ' €œš |"NA', "", "|", "a|b", "one", "  ", "1|2|3", "12345|123456"]
+    lines.append("x\ny|\x00\r")
     files = folder_of({"full.txt": "\r\n".join(lines).encode("cp1252"), "header.txt": "a|b\r\n"})
     assert_rows(
         read_by_position(files, PAIRS).drop(PATH),

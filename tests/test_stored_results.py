@@ -39,7 +39,7 @@ def staged(data_dir, tmp_path_factory):
         (cleansing.cleanse_sales, "ods_sales", "error_column IS NULL"),
     ],
 )
-def test_cleansing_stores_only_the_latest_clean_load(spark, data_dir, warehouse, job, table, loadable):
+def test_only_the_latest_clean_load_is_stored(spark, data_dir, warehouse, job, table, loadable):
     rows = job(spark, data_dir, warehouse.folder).where(loadable)
     latest = rows.where(rows.load_date == rows.selectExpr("max(load_date)").first()[0])
     stored = warehouse.table(table).read()
@@ -60,8 +60,8 @@ def test_a_fact_load_replaces_only_itself_and_reports_missing_keys(spark, staged
     facts.load_fact_sales(spark, both, warehouse.folder)
     stored = facts.load_fact_sales(spark, staged((3, FEBRUARY, "C", "3")), warehouse.folder)
     assert_rows(stored.select("order_number"), [("A",), ("C",)])
-    unresolved = warehouse.reports.latest("fact_sales unresolved keys")
-    assert unresolved["2024-02-01"] == {"row_count": 1, "without_customer": 1, "without_employee": 1}
+    unresolved = warehouse.reports.latest("fact_sales unresolved keys")["2024-02-01"]
+    assert unresolved == {"row_count": 1, "without_customer": 1, "without_employee": 1}
 
 
 def test_an_old_load_does_not_undo_a_correction(spark, staged, warehouse):
@@ -95,7 +95,8 @@ def test_stamps_are_unique_and_stay_the_same_on_every_read(spark, data_dir):
     stamped = outputs.stamp_row_identity(spark, data_dir)
     rows = stamped.collect()
     assert_rows(stamped.repartition(3), rows)
-    assert len({row.row_guid for row in rows}) == read_table(spark, data_dir, "stg_employees").count()
+    staged = read_table(spark, data_dir, "stg_employees")
+    assert len({row.row_guid for row in rows}) == staged.count()
     assert all(re.fullmatch(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", r.row_guid) for r in rows)
     (stamp,) = {(row.loaded_by, row.stamped_at) for row in rows}
     assert all(stamp)

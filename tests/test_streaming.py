@@ -146,5 +146,5 @@ def test_dealer_files_of_each_format_are_ingested_and_bad_ones_reported(spark, t
 
 
 def test_headers_become_snake_case():
-    headers = ["SubTotal", "VATAmount2", "order no.", "already_plain"]
-    assert list(map(snake_case, headers)) == ["sub_total", "vat_amount2", "order_no", "already_plain"]
+    headers = ["SubTotal", "VATAmount2", "order no.", "as_it_is"]
+    assert list(map(snake_case, headers)) == ["sub_total", "vat_amount2", "order_no", "as_it_is"]
