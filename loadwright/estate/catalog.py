@@ -132,14 +132,15 @@ def parameter_table(parsed: DataFrame) -> DataFrame:
     shared = latest_per_key(shared, ["project_id", "name"], ["priority"])
     receivers = parsed.where(IS_PACKAGE).select("project_id", "file_id")
     inherited = balanced_join(receivers, shared, ["project_id"])
-    candidates = definitions(IS_PACKAGE, "variables").unionByName(inherited)
+    own = definitions(IS_PACKAGE, "variables").withColumn("value", trim_white_space("value"))
+    candidates = own.unionByName(inherited)
     effective = latest_per_key(candidates, ["file_id", "name"], ["priority"]).select(
         "project_id",
         "file_id",
         F.expr("name AS parameter_name"),
         F.expr("if(priority.overrides, 'project', 'package') AS origin"),
         "data_type",
-        trim_white_space("value").alias("parameter_value"),
+        F.expr("value AS parameter_value"),
         "description",
     )
     return effective.fillna("")

@@ -2,17 +2,20 @@
 
 import itertools
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from loadwright.graphs import scopes
 from loadwright.graphs.levels import STEPS_PER_PASS
+from loadwright.graphs.scopes import fits_task, solve_in_tasks, split_by_size
 from loadwright.operators.columns import union_all
 from loadwright.operators.joins import balanced_join, hot_keys
-from loadwright.storage.scratch import materialize, store
+from loadwright.storage.scratch import Stored, materialize, store
+
+# Trimming goes on while a step leaves at most this share of the edges.
+WORTHWHILE_TRIM = 0.8
 
 
 def label_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -30,21 +33,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     are followed from the last pass back to the first.
     """
     merges = []
-    graph = store(edges.select("src", "dst").distinct(), edges="count(*)")
+    graph = store(edges.select("src", "dst").distinct())
     for seed in itertools.count():
-        neighbours = graph.rows.selectExpr("stack(2, src, dst, dst, src) AS (node, other)")
-        own, other = _ranked("node", seed), _ranked("other", seed)
-        leader = F.expr(f"min(least({own}, {other})).id AS component")
-        merges.append(materialize(neighbours.groupBy("node").agg(leader)))
+        leader = F.expr(f"min(least({_ranked('src', seed)}, {_ranked('dst', seed)})).id")
+        leaders = _both_ways(graph.rows).groupBy("src").agg(leader)
+        merges.append(materialize(leaders.toDF("node", "component")))
         between = label_ends(graph.rows, merges[-1]).where("src_label != dst_label")
         ends = "least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst"
-        previous, graph = graph, store(between.selectExpr(*ends).distinct(), edges="count(*)")
-        previous.folder.remove()
-        if graph.measures["edges"] <= scopes.MAX_EDGES_IN_TASK // 2:
+        graph = graph.replaced_by(between.selectExpr(*ends).distinct(), edges="count(*)")
+        if fits_task(2 * graph.measures["edges"]):
             break
 
-    both_ways = graph.rows.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
-    components = materialize(scopes.solve_in_tasks(both_ways, [], _units(edges), _loops_in_task))
+    components = materialize(_loops_of_small_graphs(_both_ways(graph.rows)))
     for merge in reversed(merges):
         followed = balanced_join(merge, components.toDF("component", "last"), ["component"], "left")
         components = materialize(followed.selectExpr("node", "nvl(last, component) AS component"))
@@ -56,22 +56,28 @@ def loops(edges: DataFrame) -> DataFrame:
 
     The unit is one of its nodes. A node that shares a loop with no other may be left out.
 
-    Every node learns the lowest-hashed node upstream and the lowest downstream. If the two are
-    one node, that is its unit. Nodes that learn different pairs cannot share a loop, so the rest
-    of the graph falls into separate pieces, and only the large ones need another pass.
+    After dead ends are trimmed, every node learns the lowest-hashed node upstream and the lowest
+    downstream. If the two are one node, that is its unit. Nodes that learn different pairs cannot
+    share a loop, so the rest falls into separate pieces, and only large ones need another pass.
     """
     found = []
-    graph = materialize(edges.where("src != dst").select("src", "dst").distinct())
+    remaining = edges.where("src != dst")
     for seed in itertools.count():
-        pairs = _lowest_both_ways(graph, seed)
+        graph = _trim(remaining.select("src", "dst").distinct())
+        if fits_task(graph.measures["edges"]):
+            return union_all([*found, _loops_of_small_graphs(graph.rows)])
+        pairs = _lowest_both_ways(graph.rows, seed)
         found.append(pairs.where("pair.up = pair.down").selectExpr("node", "pair.up AS unit"))
         undecided = "src_label = dst_label AND src_label.up != src_label.down"
-        pieces = label_ends(graph, pairs).where(undecided).select("src_label.*", "src", "dst")
-        small, large = scopes.split_by_size(materialize(pieces), ["up", "down"])
-        found.append(scopes.solve_in_tasks(small, ["up", "down"], _units(edges), _loops_in_task))
-        if large is None:
-            return union_all(units.select("node", "unit") for units in found)
-        graph = materialize(large.select("src", "dst"))
+        pieces = label_ends(graph.rows, pairs).where(undecided).select("src_label.*", "src", "dst")
+        small, remaining = split_by_size(materialize(pieces), ["up", "down"])
+        found.append(_loops_of_small_graphs(small, ["up", "down"]))
+        if remaining is None:
+            return union_all(found)
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, along)")
 
 
 def _ranked(node: str, seed: int) -> str:
@@ -79,31 +85,43 @@ def _ranked(node: str, seed: int) -> str:
     return f"struct(xxhash64({seed}, {node}) AS rank, {node} AS id)"
 
 
-def _units(edges: DataFrame) -> list[StructField]:
-    return [StructField(name, edges.schema["src"].dataType) for name in ("node", "unit")]
+def _trim(edges: DataFrame) -> Stored:
+    """Drop the nodes that no edge enters or none leaves, since no loop passes through them."""
+    graph = store(edges, edges="count(*)")
+    while True:
+        rows, before = graph.rows, graph.measures["edges"]
+        directions = _both_ways(rows).groupBy("src").agg(F.expr("min(along) != max(along) AS both"))
+        passed = directions.where("both").drop("both")
+        for end in ("src", "dst"):
+            rows = balanced_join(rows, passed.toDF(end), [end], "left_semi")
+        graph = graph.replaced_by(rows, edges="count(*)")
+        if fits_task(graph.measures["edges"]) or graph.measures["edges"] > WORTHWHILE_TRIM * before:
+            return graph
 
 
 def _lowest_both_ways(graph: DataFrame, seed: int) -> DataFrame:
     """Pass the lowest-hashed node along the edges, and against them, until nothing changes."""
     # Each node also has a link to itself, which carries what it knew before the step.
-    links = graph.selectExpr("stack(2, true, src, dst, false, dst, src) AS (along, a, b)")
-    links = links.selectExpr("along", "stack(3, a, b, a, a, b, b) AS (node, dst)")
-    links = materialize(links.distinct())
+    with_self_links = "stack(3, src, dst, src, src, dst, dst) AS (node, dst)"
+    links = materialize(_both_ways(graph).selectExpr("along", with_self_links).distinct())
     keys = ["along", "node"]
     hot = hot_keys(links, keys)
-    state = links.where("node = dst").selectExpr(*keys, f"{_ranked('node', seed)} AS lowest")
     step = F.expr("min(lowest)"), F.expr("min(lowest) < min(if(node = dst, lowest, NULL))")
-    previous = None
-    while previous is None or previous.measures["changes"]:
+    own = links.where("node = dst").selectExpr(*keys, f"{_ranked('node', seed)} AS lowest")
+    state = store(own, changes="count(*)")
+    while state.measures["changes"]:
+        known = state.rows
         for _ in range(STEPS_PER_PASS):
-            offers = balanced_join(links, state, keys, hot=hot)
-            state = offers.groupBy("along", "dst").agg(*step).toDF(*keys, "lowest", "changed")
-        stored = store(state, changes="count_if(changed)")
-        if previous:
-            previous.folder.remove()
-        state, previous = stored.rows, stored
+            offers = balanced_join(links, known, keys, hot=hot)
+            known = offers.groupBy("along", "dst").agg(*step).toDF(*keys, "lowest", "changed")
+        state = state.replaced_by(known, changes="count_if(changed)")
     pair = "struct(min(if(along, lowest.id, NULL)) up, min(if(along, NULL, lowest.id)) down)"
-    return materialize(state.groupBy("node").agg(F.expr(f"{pair} AS pair")))
+    return materialize(state.rows.groupBy("node").agg(F.expr(f"{pair} AS pair")))
+
+
+def _loops_of_small_graphs(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    result = [StructField(name, edges.schema["src"].dataType) for name in ("node", "unit")]
+    return solve_in_tasks(edges, scope, result, _loops_in_task).drop(*scope)
 
 
 def _loops_in_task(edges: list[dict]) -> Iterable[tuple]:

@@ -1,6 +1,5 @@
 """Ordering nodes into levels, so that each comes after everything that leads to it."""
 
-import itertools
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 
@@ -8,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField
 
-from loadwright.graphs.scopes import solve_by_scope
+from loadwright.graphs.scopes import fits_task, solve_by_scope, solve_in_tasks
 from loadwright.operators.columns import union_all
 from loadwright.operators.joins import balanced_join, hot_keys
 from loadwright.storage.scratch import store
@@ -26,9 +25,11 @@ def topological_levels(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame
     edges = edges.select(*scope, "src", "dst")
     if not scope:
         return _levels_by_joins(edges)
-    node_type = edges.schema["src"].dataType
-    result = [StructField("node", node_type), StructField("level", IntegerType())]
-    return solve_by_scope(edges, scope, result, _levels_in_task, _levels_by_joins)
+    return solve_by_scope(edges, scope, _result(edges), _levels_in_task, _levels_by_joins)
+
+
+def _result(edges: DataFrame) -> list[StructField]:
+    return [StructField("node", edges.schema["dst"].dataType), StructField("level", IntegerType())]
 
 
 def _levels_in_task(edges: list[dict]) -> Iterable[tuple]:
@@ -50,19 +51,26 @@ def _levels_in_task(edges: list[dict]) -> Iterable[tuple]:
 def _levels_by_joins(edges: DataFrame) -> DataFrame:
     """Settle the first few levels, take their nodes out of the graph, and repeat on the rest."""
     # A link from nowhere gives every node a row, and the first level to those with no other.
-    links = edges.selectExpr("stack(3, src, dst, NULL, src, NULL, dst) AS (node, dst)").distinct()
-    found = []
-    for below in itertools.count(step=STEPS_PER_PASS):
-        graph = store(links)
+    links = edges.selectExpr("stack(3, src, dst, NULL, src, NULL, dst) AS (node, dst)")
+    graph, found, done = store(links.distinct()), [], 0
+    while True:
         first = store(_first_levels(graph.rows), highest="max(level)")
-        levels = first.rows.withColumn("level", F.expr(f"level + {below}"))
+        levels = first.rows.withColumn("level", F.expr(f"level + {done}"))
         if first.measures["highest"] != STEPS_PER_PASS:
             return union_all([*found, levels])
-        settled = levels.where("level IS NOT NULL")
-        found.append(settled)
+        found.append(settled := levels.where("level IS NOT NULL"))
+        done += STEPS_PER_PASS
+
         links = graph.rows
         for end in ("dst", "node"):
             links = balanced_join(links, settled.selectExpr(f"node AS {end}"), [end], "left_anti")
+        graph = graph.replaced_by(links, links="count(*)")
+        if fits_task(graph.measures["links"]):
+            remaining = graph.rows.toDF("src", "dst")
+            rest = solve_in_tasks(remaining, [], _result(remaining), _levels_in_task)
+            # In the task, nowhere is a node like any other and takes up the first level.
+            found.append(rest.dropna(subset="node").withColumn("level", rest.level + (done - 1)))
+            return union_all(found)
 
 
 def _first_levels(links: DataFrame) -> DataFrame:

@@ -40,6 +40,10 @@ def solve_by_scope(
     return solved.unionByName(_solve_as_one_graph(large, scope, by_joins))
 
 
+def fits_task(edge_count: int) -> bool:
+    return edge_count <= MAX_EDGES_IN_TASK
+
+
 def split_by_size(edges: DataFrame, scope: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """Separate the edges of graphs that fit a task from those of larger ones, if there are any."""
     large = edges.groupBy(*scope).count().where(f"count > {MAX_EDGES_IN_TASK}").drop("count")
@@ -53,7 +57,7 @@ def split_by_size(edges: DataFrame, scope: Sequence[str]) -> tuple[DataFrame, Da
 def solve_in_tasks(
     edges: DataFrame, scope: Sequence[str], result: Sequence[StructField], solve: Callable
 ) -> DataFrame:
-    """Gather and solve each graph, for edges that `split_by_size` has found small."""
+    """Gather and solve each graph, for edges whose graphs have been counted and found small."""
 
     def expand(graph: list[dict], *scope_values) -> Iterable[tuple]:
         return (scope_values + row for row in solve(graph))

@@ -43,15 +43,17 @@ def timeline(versions: DataFrame, key: str, tiebreak: str) -> DataFrame:
     values = listed(name for name in versions.columns if name != key)
     keyed = versions.where(f"{quoted(key)} IS NOT NULL")
     ranges = latest_per_key(keyed, [key, "start_date", "end_date"], [tiebreak])
-    # The version in force can change only on a day that starts a version or follows the end of one.
-    turning_days = ranges.groupBy(key).agg(
-        F.expr("array_union(collect_set(start_date), collect_set(date_add(end_date, 1))) _days")
-    )
-    covered = "filter(_days, day -> day >= start_date AND (end_date IS NULL OR day <= end_date))"
-    claims = balanced_join(ranges, turning_days, [key]).selectExpr(
+    # A version comes into force on its first day. It can come back only on a day after another
+    # has ended on which none starts, and sound histories have hardly any such days.
+    first_days = "collect_set(if(end_date < start_date, NULL, start_date))"
+    vacant = F.expr(f"array_except(collect_set(date_add(end_date, 1)), {first_days}) AS _days")
+    vacant_days = ranges.groupBy(key).agg(vacant)
+    covered = "filter(_days, day -> day BETWEEN start_date AND coalesce(end_date, day))"
+    own_days = "array(NULL, start_date, date_add(end_date, 1))"
+    claims = balanced_join(ranges, vacant_days, [key]).selectExpr(
         quoted(key),
         f"struct({values}) AS version",
-        f"explode(array_union({covered}, array(NULL, date_add(end_date, 1)))) AS span_start",
+        f"explode(array_union({own_days}, {covered})) AS span_start",
     )
     in_force = "span_start BETWEEN version.start_date AND coalesce(version.end_date, span_start)"
     priority = f"if({in_force}, struct(version.start_date, version.{quoted(tiebreak)}), NULL)"

@@ -31,16 +31,13 @@ ORDER_HEADERS = {
     "SubTotal": "sub_total",
 }
 
-XML_ORDERS = xml.Each(
-    "Order",
-    {
-        "number": xml.Attribute("number"),
-        "day": xml.Text("OrderDate"),
-        "account": xml.Attribute("account", path="Customer"),
-        "city": xml.Text("Customer/City"),
-        "amount": xml.Text("SubTotal"),
-    },
-)
+XML_ORDER = {
+    "number": xml.Attribute("number"),
+    "day": xml.Text("OrderDate"),
+    "account": xml.Attribute("account", path="Customer"),
+    "city": xml.Text("Customer/City"),
+    "amount": xml.Text("SubTotal"),
+}
 
 EXTRACT_SUMMARY = """
     feed string, column_name string, row_count bigint, value_count bigint,
@@ -58,11 +55,8 @@ def read_order_files(files: FileSet, warehouse: Warehouse) -> DataFrame:
 
 def read_xml_orders(files: FileSet) -> DataFrame:
     """One typed row per order. A file that is not well-formed gives a single `malformed` row."""
-    documents = xml.read_documents(files.contents(), "content", {"orders": XML_ORDERS})
-    orders = with_delivery(documents.where("malformed OR size(orders) > 0")).selectExpr(
-        "file_id", "load_date", "malformed", "inline_outer(orders)"
-    )
-    return orders.select(
+    orders = xml.read_records(files.contents(), "content", "Order", XML_ORDER)
+    return with_delivery(orders).select(
         "file_id",
         "load_date",
         "malformed",

@@ -17,7 +17,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 from loadwright.functions.identifiers import quoted
 from loadwright.functions.scalars import first_true
 from loadwright.operators.columns import union_all
-from loadwright.operators.joins import balanced_join
 from loadwright.operators.python_rows import map_batches
 from loadwright.sources.files import FAULT, PATH, FileSet, decoded_path
 from loadwright.storage.scratch import materialize
@@ -86,8 +85,9 @@ def read_by_header(files: FileSet, separator: str = ",", quoting: bool = True) -
         multiLine=quoting and any(spans for _, _, spans in found),
         **(_DOUBLED_QUOTES if quoting else {"quote": ""}),
     )
+    # One short row per file, of known size: broadcast if small, else split by adaptive execution.
     kinds = readable.selectExpr("_uri", "xxhash64(_header) AS _layout")
-    rows = balanced_join(fields, kinds, ["_uri"]).select(decoded_path(), *_bind_columns(headers))
+    rows = fields.join(kinds, "_uri").select(decoded_path(), *_bind_columns(headers))
     unreadable = layouts.where("NOT _readable")
     return union_all([rows, unreadable.select(decoded_path(), F.lit("unreadable").alias(FAULT))])
 

@@ -64,6 +64,12 @@ class Stored:
     measures: dict
     folder: NewFolder
 
+    def replaced_by(self, rows: DataFrame, **measures: str) -> "Stored":
+        """Store the next state of a loop, and free the space of this one."""
+        successor = store(rows, **measures)
+        self.folder.remove()
+        return successor
+
 
 def store(rows: DataFrame, partition_by: Sequence[str] = (), **measures: str) -> Stored:
     """Write `rows` to scratch space, measuring them on the way."""

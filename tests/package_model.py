@@ -209,7 +209,7 @@ class Estate:
                 values[dts(each, "ObjectName")] = "package", *described
             for shared in self.named(".params", file.project):
                 for each in shared.root.findall("Parameter"):
-                    value = each.get("Value", "").strip()
+                    value = each.get("Value", "")
                     described = each.get("DataType", ""), value, each.get("Description", "")
                     values[each.get("Name", "")] = "project", *described
             values.pop("", None)

@@ -168,7 +168,7 @@ TEXTS = {
     (1, "Idle.dtsx"): document(task("Package")),
     (1, "A.conmgr"): document(manager("Store", "OLEDB", "Initial Catalog=shop")),
     (1, "Project.params"): '<P:Parameters xmlns:P="urn:p"><Parameter Name="Mode" Value="a&lt;b"/>'
-    '<Parameter Name="limit"/><Parameter Value="nameless"/></P:Parameters>',
+    '<Parameter Name="limit" Value=" 5"/><Parameter Value="nameless"/></P:Parameters>',
     (2, "Lonely.conmgr"): document(manager("Store", "OLEDB", "")),
     (3, "notes.txt"): "nothing to see",
 }

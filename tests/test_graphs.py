@@ -82,9 +82,14 @@ def test_levels_follow_the_longest_chain_and_stop_at_loops(spark, at_either_size
     )
 
 
-@pytest.mark.parametrize("seed", [3, 4])
-def test_connected_components(spark, seed):
-    pairs = [(graph * 100 + a, graph * 100 + b) for graph, a, b in random_edges(seed, nodes=25)]
+def test_levels_of_one_deep_graph(spark):
+    chain = spark.range(300).selectExpr("id AS src", "if(id < 299, id + 1, 298) AS dst")
+    expected = [(node, node + 1 if node < 298 else None) for node in range(300)]
+    assert_rows(topological_levels(chain), expected)
+
+
+def test_connected_components(spark, at_either_size):
+    pairs = [(graph * 100 + a, graph * 100 + b) for graph, a, b in random_edges(3, nodes=25)]
     pairs += [(node, node + 1) for node in range(1000, 1200)]
     reached = reach(pairs + [(dst, src) for src, dst in pairs])
     found = connected_components(frame(spark, "src int, dst int", pairs))

@@ -127,8 +127,9 @@ def test_an_as_of_join_equals_a_search_through_all_versions(spark, at_either_siz
         for key in range(40)
     ]
     versions += [("D", 40, date(2024, 1, 9), date.max), (None, 41, date.min, None)]
+    versions += [("F", 42, date(2024, 1, 9), date(2024, 1, 2))]
     days = [date(2023, 12, 31) + timedelta(offset) for offset in range(33)]
-    events = [(member, day) for member in [*"ABCDE", None] for day in days]
+    events = [(member, day) for member in [*"ABCDEF", None] for day in days]
 
     def in_force(member, day):
         own = [version for version in versions if member and version[0] == member]
