@@ -45,11 +45,11 @@ def timeline(versions: DataFrame, key: str, tiebreak: str) -> DataFrame:
     ranges = latest_per_key(keyed, [key, "start_date", "end_date"], [tiebreak])
     # A version comes into force on its first day. It can come back only on a day after another
     # has ended on which none starts, and sound histories have hardly any such days.
-    first_days = "collect_set(if(end_date < start_date, NULL, start_date))"
-    vacant = F.expr(f"array_except(collect_set(date_add(end_date, 1)), {first_days}) AS _days")
-    vacant_days = ranges.groupBy(key).agg(vacant)
+    first_day = "if(end_date < start_date, NULL, start_date)"
+    vacant = f"array_except(collect_set(date_add(end_date, 1)), collect_set({first_day}))"
+    vacant_days = ranges.groupBy(key).agg(F.expr(f"{vacant} AS _days"))
     covered = "filter(_days, day -> day BETWEEN start_date AND coalesce(end_date, day))"
-    own_days = "array(NULL, start_date, date_add(end_date, 1))"
+    own_days = f"array(NULL, {first_day}, date_add(end_date, 1))"
     claims = balanced_join(ranges, vacant_days, [key]).selectExpr(
         quoted(key),
         f"struct({values}) AS version",
