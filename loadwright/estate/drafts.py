@@ -101,7 +101,7 @@ def extract_package_mappings(
 
 
 def write_draft_sheet(files: DataFrame, output: Warehouse, output_format: str) -> DataFrame:
-    """Write the folders `mappings` and `malformed_files` in one format; return the mappings."""
+    """Export `mappings` and `malformed_files` as 'csv' or 'json', and return the mappings."""
     if output_format not in SHEET_WRITERS:
         raise ValueError(f"output_format must be one of {list(SHEET_WRITERS)}")
     write, package_files = SHEET_WRITERS[output_format], files.where(IS_PACKAGE)
@@ -109,13 +109,13 @@ def write_draft_sheet(files: DataFrame, output: Warehouse, output_format: str) -
     def write_mappings() -> DataFrame:
         parsed = packages.parse_files(package_files, Detail.COLUMNS)
         mappings = materialize(package_mappings(parsed).drop("project_id"))
-        write(as_mapping_sheet(mappings), output.path("mappings"))
+        output.export("mappings").replace(as_mapping_sheet(mappings), write)
         return mappings
 
     def list_malformed() -> None:
         # Checking the files once more costs less than storing all their columns would.
         checked = packages.parse_files(package_files, Detail.NOTHING)
-        write(packages.malformed_files(checked), output.path("malformed_files"))
+        output.export("malformed_files").replace(packages.malformed_files(checked), write)
 
     return run_together(output.spark, [write_mappings, list_malformed])[0]
 

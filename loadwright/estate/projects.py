@@ -77,7 +77,7 @@ def analyze_projects(
 ) -> DataFrame:
     """Analyse every project below `folder`, or only its packages called `package`.
 
-    Each result gets a subfolder of `output`, replacing that of an earlier run. Malformed files
+    Each result is an export below `output`, replacing that of an earlier run. Malformed files
     and findings are listed but stop nothing; without `validate` there are no findings. Returns
     the summary, with one row per project.
     """
@@ -89,18 +89,18 @@ def analyze_projects(
     graph = build_graph(parsed)
     summary = summarize_projects(files, parsed, mappings, findings)
     results = {
-        "tasks": (write_parquet, catalog.task_table(parsed)),
-        "components": (write_parquet, catalog.component_table(parsed)),
-        "connections": (write_parquet, catalog.connection_table(parsed)),
-        "parameters": (write_parquet, catalog.parameter_table(parsed)),
-        "mappings": (write_csv, mappings),
-        "findings": (write_json, findings),
-        "graph_nodes": (write_json, graph.nodes),
-        "graph_edges": (write_json, graph.edges),
-        "malformed_files": (write_csv, packages.malformed_files(parsed)),
-        "summary": (write_parquet, summary),
+        "summary": (summary, write_parquet),
+        "tasks": (catalog.task_table(parsed), write_parquet),
+        "components": (catalog.component_table(parsed), write_parquet),
+        "connections": (catalog.connection_table(parsed), write_parquet),
+        "parameters": (catalog.parameter_table(parsed), write_parquet),
+        "mappings": (mappings, write_csv),
+        "findings": (findings, write_json),
+        "graph_nodes": (graph.nodes, write_json),
+        "graph_edges": (graph.edges, write_json),
+        "malformed_files": (packages.malformed_files(parsed), write_csv),
     }
     target = Warehouse(spark, output)
-    jobs = (partial(write, rows, target.path(name)) for name, (write, rows) in results.items())
-    run_together(spark, jobs)
-    return read_parquet(spark, target.path("summary"), summary.schema)
+    jobs = (partial(target.export(name).replace, *result) for name, result in results.items())
+    summary_folder, *_ = run_together(spark, jobs)
+    return read_parquet(spark, summary.schema, summary_folder)

@@ -130,7 +130,7 @@ def append_reject_log(
 ) -> DataFrame:
     """Log the rejects of every staged employee and sales load, and return the whole log.
 
-    Each load is appended as its own partition, so a backlog of loads needs only one pass.
+    Each load is appended as a folder of its own, so a backlog of loads needs only one pass.
     """
     employees = read_table(spark, data_dir, "stg_employees")
     employees = employees.withColumn("salary", model.bare_salary(employees.salary))

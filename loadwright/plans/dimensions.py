@@ -74,12 +74,14 @@ def load_dim_employee_scd0(
 ) -> DataFrame:
     """Append the unseen employees of `ods_employees` to the type 0 employee dimension."""
     table = Warehouse(spark, warehouse).load_table("dim_employee_scd0")
-    if not table.has_applied("opening"):
+    if not table.exists():
         table.put(_current_employees(spark, data_dir), "opening")
+    last_key = _last_key(table.read(), model.EMPLOYEE)
     for _, batch in _pending_loads(read_table(spark, data_dir, "ods_employees")):
-        stored = table.read()
-        last_key = _last_key(stored, model.EMPLOYEE)
-        table.put(scd0_inserts(stored, batch, model.EMPLOYEE, last_key), f"after key {last_key}")
+        inserts = scd0_inserts(table.read(), batch, model.EMPLOYEE, last_key)
+        # Labelled by its first key, a repeated load adds its own few rows instead of replacing.
+        measured = table.put(inserts, f"after key {last_key}", last_key="max(employee_key)")
+        last_key = last_key if measured["last_key"] is None else measured["last_key"]
     return table.read()
 
 

@@ -43,8 +43,8 @@ def load_fact_sales(spark: SparkSession, data_dir: str, warehouse: str | None =
         "total_cost",
     )
     target = Warehouse(spark, warehouse)
-    table = target.load_table("fact_sales", partition_by=["load_date"])
-    table.replace_days(facts, list(summarize_loads(staged, "load_date")))
+    table = target.load_table("fact_sales")
+    table.put_each(facts, facts.load_date, replacing=map(str, summarize_loads(staged, "load_date")))
 
     stored = table.read()
     unresolved = summarize_loads(

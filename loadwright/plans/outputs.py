@@ -122,8 +122,7 @@ def append_with_column_map(
 def export_delimited(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Export the mapping sheets as CSV, and return what the files hold."""
     mappings = read_table(spark, data_dir, "mapping_rows")
-    folder = Warehouse(spark, warehouse).path("mapping_rows_csv")
-    write_csv(mappings, folder)
+    folder = Warehouse(spark, warehouse).export("mapping_rows_csv").replace(mappings, write_csv)
     return read_declared(FileSet.under(spark, folder), mappings.schema)
 
 
@@ -132,6 +131,5 @@ def export_json_lines(
 ) -> DataFrame:
     """Export the mapping sheets as JSON lines, and return what the files hold."""
     mappings = read_table(spark, data_dir, "mapping_rows")
-    folder = Warehouse(spark, warehouse).path("mapping_rows_json")
-    write_json(mappings, folder)
+    folder = Warehouse(spark, warehouse).export("mapping_rows_json").replace(mappings, write_json)
     return FileSet.under(spark, folder).scan("json", mappings.schema, mode="FAILFAST").drop("_uri")

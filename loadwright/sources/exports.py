@@ -1,19 +1,11 @@
-"""Exports that other tools read back without loss.
+"""Writers of files that other tools read back without loss. Each needs a folder that is new."""
 
-An export replaces an earlier export at its path, and refuses a path that holds anything else.
-"""
-
-from pyspark.sql import DataFrame, DataFrameWriter
-
-from loadwright.storage import filesystem
-
-# How the names begin that Spark's writers leave in a folder.
-_EXPORT_NAMES = ("part-", "_SUCCESS", "_temporary")
+from pyspark.sql import DataFrame
 
 
 def write_csv(rows: DataFrame, path: str, separator: str = ",") -> None:
     """Write UTF-8 with a header, quoting as RFC 4180 does. Null and '' are both an empty field."""
-    _replacing(rows, path).csv(
+    rows.write.csv(
         path,
         sep=separator,
         header=True,
@@ -27,18 +19,8 @@ def write_csv(rows: DataFrame, path: str, separator: str = ",") -> None:
 
 def write_json(rows: DataFrame, path: str) -> None:
     """Write one JSON object per line, with every column as a member even where it is null."""
-    _replacing(rows, path).json(path, ignoreNullFields=False)
+    rows.write.json(path, ignoreNullFields=False)
 
 
 def write_parquet(rows: DataFrame, path: str) -> None:
-    _replacing(rows, path).parquet(path)
-
-
-def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    spark = rows.sparkSession
-    if not filesystem.exists(spark, path):
-        return rows.write
-    names = filesystem.list_names(spark, path, "*")
-    if filesystem.is_file(spark, path) or not all(name.startswith(_EXPORT_NAMES) for name in names):
-        raise FileExistsError(f"{path} holds something other than an earlier export")
-    return rows.write.mode("overwrite")
+    rows.write.parquet(path)

@@ -39,8 +39,8 @@ def scratch_folder(spark: SparkSession, prefix: str) -> NewFolder:
     return NewFolder(spark, _application_folders[application], prefix)
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(escape_glob(path))
+def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(*map(escape_glob, paths))
 
 
 def write_measured(
@@ -76,7 +76,7 @@ def store(rows: DataFrame, partition_by: Sequence[str] = (), **measures: str) ->
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
     measured = write_measured(rows, folder.path, measures, partition_by)
-    return Stored(read_parquet(spark, folder.path, rows.schema), measured, folder)
+    return Stored(read_parquet(spark, rows.schema, folder.path), measured, folder)
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

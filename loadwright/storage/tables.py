@@ -1,25 +1,76 @@
-"""The two ways in which loads change a Parquet table.
+"""Tables and exports that a failed or repeated load cannot damage.
 
 Parquet cannot be updated in place, and overwriting a folder destroys the old rows before the new
-ones are safe. A `SnapshotTable` therefore writes each new state beside the previous one and then
-points readers at it. A `LoadTable` only grows, by one partition per load.
+ones are safe. So new rows always go to a new folder, and a small record in `_published` then tells
+readers which folders count. Nothing is deleted: queries may still be reading the earlier ones.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import datetime, timezone
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from loadwright.functions.identifiers import quoted
 from loadwright.operators.columns import conform
-from loadwright.storage.filesystem import NewFolder
+from loadwright.storage.filesystem import NewFolder, list_names
 from loadwright.storage.records import RecordLog
 from loadwright.storage.scratch import read_parquet, write_measured
 
-LOAD_LABEL = "_load"
+log = logging.getLogger(__name__)
+
+_LOAD = "_load"
+
+
+class Published:
+    """A path whose current content is some of its subfolders, each under the label of a load."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._states = RecordLog(spark, f"{path}/_published")
+
+    def exists(self) -> bool:
+        return self._states.latest() is not None
+
+    def superseded(self) -> list[str]:
+        """The subfolders that are no longer needed, once no job is reading or writing here."""
+        current = {folder.partition("/")[0] for folder in self._current()["folders"].values()}
+        names = list_names(self.spark, self.path, "[0-9]*T[0-9]*-*")
+        return [f"{self.path}/{name}" for name in names if name not in current]
+
+    def _new_folder(self) -> NewFolder:
+        return NewFolder(self.spark, self.path, f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}")
+
+    def _current(self) -> dict:
+        state = self._states.latest()
+        if state is None:
+            raise FileNotFoundError(f"nothing has been published at {self.path}")
+        return state
+
+    def _read_parquet(self, wanted: Callable[[str], bool] | None = None) -> DataFrame:
+        state = self._current()
+        folders = (name for load, name in state["folders"].items() if not wanted or wanted(load))
+        paths = [f"{self.path}/{name}" for name in folders]
+        return read_parquet(self.spark, StructType.fromJson(state["schema"]), *paths)
+
+
+class Export(Published):
+    """Files for other tools. Each export replaces the one before as the current `folder`."""
+
+    @property
+    def folder(self) -> str:
+        return f"{self.path}/{self._current()['folders']['full']}"
+
+    def replace(self, rows: DataFrame, write: Callable[[DataFrame, str], None]) -> str:
+        """Write `rows` with one of the writers in `sources.exports`, and return their folder."""
+        folder = self._new_folder()
+        write(rows, folder.path)
+        self._states.append("full", {"folders": {"full": folder.name}})
+        log.info("exported %s", folder.path)
+        return folder.path
 
 
 @dataclass(frozen=True)
@@ -31,25 +82,16 @@ class Draft:
     measures: dict
 
 
-class SnapshotTable:
-    """A table whose readers see it wholly before or wholly after each load.
-
-    Earlier states stay on disk for queries that are still reading them; expiring them is left
-    to the retention policy of the storage.
-    """
+class SnapshotTable(Published):
+    """A table that each load replaces as a whole."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
-        self.spark = spark
-        self.path = path
+        super().__init__(spark, path)
         self._partition_by = partition_by
-        self._published = RecordLog(spark, f"{path}/_published")
-
-    def exists(self) -> bool:
-        return self._published.latest() is not None
 
     def has_applied(self, load: str) -> bool:
         """Say whether a state was ever published under the label `load`."""
-        return self._published.latest(load) is not None
+        return self._states.latest(load) is not None
 
     @property
     def measures(self) -> dict:
@@ -57,24 +99,22 @@ class SnapshotTable:
         return self._current()["measures"]
 
     def read(self) -> DataFrame:
-        current = self._current()
-        schema = StructType.fromJson(current["schema"])
-        return read_parquet(self.spark, f"{self.path}/{current['folder']}", schema)
+        return self._read_parquet()
 
     def draft(self, rows: DataFrame, audit: Sequence[str] = (), **measures: str) -> Draft:
         """Write the next state, so that it can be judged by its measures before `publish`.
 
         `audit` names columns that only serve the measures and are not part of the table.
         """
-        folder = NewFolder(self.spark, self.path, "state")
+        folder = self._new_folder()
         measures = {"row_count": "count(*)"} | measures
         measured = write_measured(rows, folder.path, measures, self._partition_by)
         return Draft(folder, rows.drop(*audit).schema, measured)
 
     def publish(self, draft: Draft, load: str) -> None:
-        schema = draft.schema.jsonValue()
-        state = {"folder": draft.folder.name, "schema": schema, "measures": draft.measures}
-        self._published.append(load, state)
+        folders, schema = {load: draft.folder.name}, draft.schema.jsonValue()
+        state = {"folders": folders, "schema": schema, "measures": draft.measures}
+        self._states.append(load, state)
 
     def replace(self, rows: DataFrame, load: str = "full", **measures: str) -> DataFrame:
         """Replace both the rows and the schema, and return the table as stored."""
@@ -83,82 +123,56 @@ class SnapshotTable:
 
     def reload(self, rows: DataFrame, load: str = "full") -> DataFrame:
         """Replace the rows but keep the schema, and return the table as stored."""
-        current = self._published.latest()
-        if current:
-            rows = conform(rows, StructType.fromJson(current["schema"]))
+        if state := self._states.latest():
+            rows = conform(rows, StructType.fromJson(state["schema"]))
         return self.replace(rows, load)
 
-    def _current(self) -> dict:
-        current = self._published.latest()
-        if current is None:
-            raise FileNotFoundError(f"nothing has been published at {self.path}")
-        return current
 
+class LoadTable(Published):
+    """A table that grows by one folder per load. A repeated load replaces only itself.
 
-class LoadTable:
-    """A table that keeps each load in its own partition, so a repeated load replaces itself."""
-
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (LOAD_LABEL,)):
-        self.spark = spark
-        self.path = path
-        self._partition_by = partition_by
-        self._schemas = RecordLog(spark, f"{path}/_schemas")
+    Columns that a load adds are added to the table, and read as null for the other loads.
+    """
 
     @property
     def schema(self) -> StructType:
         """The stored columns; none before the first load."""
-        stored = self._schemas.latest()
-        return StructType.fromJson(stored) if stored else StructType()
+        state = self._states.latest()
+        return StructType.fromJson(state["schema"]) if state else StructType()
 
-    def has_applied(self, load: str) -> bool:
-        """Say whether any rows are stored under the label `load`."""
-        return bool(self.schema) and not self._scan().where(F.col(LOAD_LABEL) == load).isEmpty()
+    def read(self, loads: Callable[[str], bool] | None = None) -> DataFrame:
+        """Read the whole table, or only the loads whose labels pass a test."""
+        return self._read_parquet(loads)
+
+    def put(self, rows: DataFrame, load: str, **measures: str) -> dict:
+        """Store one load under a label, and return what was measured on it."""
+        rows, folder = self._widen(rows), self._new_folder()
+        measured = write_measured(rows, folder.path, measures)
+        self._publish(rows.schema, {load: folder.name})
+        return measured
 
-    def put(self, rows: DataFrame, load: str | Column | None = None) -> None:
-        """Store rows under the label `load`, or in the partitions that their own columns name.
+    def put_each(self, rows: DataFrame, load: Column, replacing: Iterable[str] = ()) -> None:
+        """Store many loads in one pass, labelled by an expression.
 
-        Columns that the table lacks are added to it, and read as null for earlier loads.
+        Loads named in `replacing` lose their earlier rows even if they now have none.
         """
-        schema = self.schema
-        known = {name.lower() for name in schema.names}
-        added = [field for field in rows.schema if field.name.lower() not in known]
-        if added:
-            schema = StructType(schema.fields + added)
-            self._schemas.append("schema", schema.jsonValue())
-        rows = conform(rows, schema)
-        if load is not None:
-            rows = rows.withColumn(LOAD_LABEL, F.lit(load))
-        writer = rows.write.partitionBy(*self._partition_by).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
-
-    def replace_days(self, rows: DataFrame, days: Sequence[date]) -> None:
-        """In a table partitioned by one date, replace `days`, also those that now have no rows."""
-        (column,) = self._partition_by
-        written = Observation()
-        self.put(rows.observe(written, F.collect_set(column).alias("days")))
-        for day in set(days) - set(written.get["days"]):
-            nothing = rows.drop(column).limit(0)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{column}={day}")
+        rows, folder = self._widen(rows.withColumn(_LOAD, load.cast("string"))), self._new_folder()
+        rows.write.partitionBy(_LOAD).parquet(folder.path)
+        parts = list_names(self.spark, folder.path, f"{_LOAD}=*")
+        folders = {unquote(part.partition("=")[2]): f"{folder.name}/{part}" for part in parts}
+        self._publish(rows.drop(_LOAD).schema, dict.fromkeys(replacing) | folders)
 
     def append(self, rows: DataFrame, load: str, column_map: dict[str, str] | None = None) -> None:
         """Add a load under an input-to-target column map, leaving the schema as it is."""
-        self.put(conform(rows, self._stored_schema(), column_map), load)
-
-    def read(self, only: str | None = None, without: str | None = None) -> DataFrame:
-        """Read the whole table, `only` the load with a given label, or all `without` one."""
-        rows = self._scan()
-        if only is not None:
-            rows = rows.where(F.col(LOAD_LABEL) == only)
-        if without is not None:
-            rows = rows.where(F.col(LOAD_LABEL) != without)
-        return rows.drop(LOAD_LABEL)
-
-    def _scan(self) -> DataFrame:
-        schema = self._stored_schema().add(LOAD_LABEL, "string")
-        return read_parquet(self.spark, self.path, schema).selectExpr(*map(quoted, schema.names))
-
-    def _stored_schema(self) -> StructType:
-        schema = self.schema
-        if not schema.fields:
-            raise FileNotFoundError(f"nothing has been loaded at {self.path}")
-        return schema
+        self.put(conform(rows, StructType.fromJson(self._current()["schema"]), column_map), load)
+
+    def _widen(self, rows: DataFrame) -> DataFrame:
+        stored = self.schema
+        known = {name.lower() for name in stored.names}
+        added = [field for field in rows.schema if field.name.lower() not in known]
+        return conform(rows, StructType(stored.fields + added))
+
+    def _publish(self, schema: StructType, changes: dict[str, str | None]) -> None:
+        earlier = self._states.latest() or {"folders": {}}
+        folders = {load: name for load, name in (earlier["folders"] | changes).items() if name}
+        self._states.append("loads", {"folders": folders, "schema": schema.jsonValue()})

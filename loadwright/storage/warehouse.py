@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loadwright.operators.grouping import summarize_loads
 from loadwright.storage.records import RecordLog
 from loadwright.storage.scratch import materialize, scratch_folder
-from loadwright.storage.tables import LOAD_LABEL, LoadTable, SnapshotTable
+from loadwright.storage.tables import Export, LoadTable, SnapshotTable
 
 log = logging.getLogger(__name__)
 
@@ -31,8 +31,11 @@ class Warehouse:
     def table(self, name: str, partition_by: Sequence[str] = ()) -> SnapshotTable:
         return SnapshotTable(self.spark, self.path(name), partition_by)
 
-    def load_table(self, name: str, partition_by: Sequence[str] = (LOAD_LABEL,)) -> LoadTable:
-        return LoadTable(self.spark, self.path(name), partition_by)
+    def load_table(self, name: str) -> LoadTable:
+        return LoadTable(self.spark, self.path(name))
+
+    def export(self, name: str) -> Export:
+        return Export(self.spark, self.path(name))
 
     def report(self, subject: str, facts: dict, level: int = logging.INFO) -> None:
         """Log what a job found, and keep it for `reports.latest(subject)`."""
@@ -40,8 +43,8 @@ class Warehouse:
         self.reports.append(subject, facts)
 
     def log_rejects(self, records: DataFrame) -> None:
-        """Add to the reject log. Each package's load is a partition that only a retry replaces."""
-        self.reject_log.put(records, load=F.expr("date(error_date) || ' ' || error_package"))
+        """Add to the reject log. A retry of a package's load replaces that load's records."""
+        self.reject_log.put_each(records, F.expr("date(error_date) || ' ' || error_package"))
 
     def reload_latest_clean(
         self, name: str, checked: DataFrame, columns: Sequence[str], where: str = "true"

@@ -65,7 +65,7 @@ class FileBronze(BatchwiseJob):
         self._skip_endings = tuple(skip_endings)
 
     def exists(self) -> bool:
-        return bool(self.table.schema)
+        return self.table.exists()
 
     def read(self) -> DataFrame:
         return self.table.read() if self.exists() else no_rows(self.spark, _STAMPS)

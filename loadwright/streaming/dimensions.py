@@ -50,7 +50,7 @@ class EmployeeHistory(BatchwiseJob):
         rows = rows.selectExpr(*EMPLOYEE.member_columns, "loaded_at", "date(loaded_at) AS day")
         self._states.put(newest_per_key(rows, [key, "day"], EMPLOYEE), load)
 
-        touched = self._states.read(only=load).select(key).distinct()
+        touched = self._states.read(lambda label: label == load).select(key).distinct()
         states = self._states.read().join(touched, key, "left_semi")
         states = newest_per_key(states, [key, "day"], EMPLOYEE)
         versions = versions_from_states(states, key, "day", EMPLOYEE.attributes)

@@ -13,7 +13,6 @@ from loadwright.plans import model
 from loadwright.plans.cleansing import dates_at_midnight
 from loadwright.session import run_together
 from loadwright.storage.scratch import store
-from loadwright.storage.tables import LOAD_LABEL
 from loadwright.storage.warehouse import Warehouse
 from loadwright.streaming.jobs import BatchwiseJob
 
@@ -51,7 +50,7 @@ class SalesQualityMetrics(BatchwiseJob):
     def __init__(self, warehouse: Warehouse, name: str, source: str):
         super().__init__(warehouse, name, source)
         self.metrics = warehouse.table(name)
-        self._seen = warehouse.load_table(f"{name}_seen", partition_by=["load_date", LOAD_LABEL])
+        self._seen = warehouse.load_table(f"{name}_seen")
 
     def read(self) -> DataFrame:
         return self.metrics.read()
@@ -65,20 +64,25 @@ class SalesQualityMetrics(BatchwiseJob):
             judged.groupBy("load_date").agg(
                 F.expr("count(*) AS row_count"), F.expr("count_if(rejected) AS rejected_rows")
             ),
-            days="collect_set(load_date)",
+            days="collect_set(string(load_date))",
         )
-        unseen = distinct_rows(batch, content)
-        if self._seen.schema:
-            earlier = self._seen.read(without=load)
-            same_loads = earlier.where(earlier.load_date.isin(arrived.measures["days"]))
-            unseen = equi_join(unseen, same_loads, content, "left_anti", null_safe=True)
-        self._seen.put(unseen, load)
-
-        first_seen = self._seen.read(only=load).selectExpr("load_date", "1 AS distinct_count")
-        parts = [arrived.rows, first_seen]
+        first_seen = self._remember(distinct_rows(batch, content), arrived.measures["days"], load)
+        parts = [arrived.rows, first_seen.selectExpr("load_date", "1 AS distinct_count")]
         if self.metrics.exists():
             parts.append(self.metrics.read())
         counts = "row_count", "distinct_count", "rejected_rows"
         totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts)
         self.metrics.replace(union_all(parts).groupBy("load_date").agg(*totals), load)
         arrived.folder.remove()
+
+    def _remember(self, rows: DataFrame, days: list[str], load: str) -> DataFrame:
+        """Store and return the distinct `rows` that no earlier batch has brought."""
+
+        def is_own(label: str) -> bool:
+            return label.endswith(f" {load}")
+
+        if self._seen.exists():
+            known = self._seen.read(lambda label: label.split()[0] in days and not is_own(label))
+            rows = equi_join(rows, known, rows.columns, "left_anti", null_safe=True)
+        self._seen.put_each(rows, F.concat_ws(" ", "load_date", F.lit(load)))
+        return self._seen.read(is_own)

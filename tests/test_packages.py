@@ -1,9 +1,12 @@
 import csv
 import json
+from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from loadwright.estate import catalog, dependencies, drafts, package_lineage, projects
+from loadwright.storage.tables import Export
 from loadwright.storage.warehouse import Warehouse
 from tests import sample_packages
 from tests.package_model import Estate
@@ -51,7 +54,8 @@ def assert_matches_model(spark, job, folder):
     assert_rows(job(spark, folder), expected)
 
 
-def lines_of(folder):
+def lines_of(export):
+    folder = Path(Export(SparkSession.active(), str(export)).folder)
     return [line for part in folder.glob("part-*") for line in part.read_text().splitlines()]
 
 
@@ -127,7 +131,7 @@ def test_a_rerun_replaces_the_earlier_analysis(spark, project_folder, tmp_path):
     summary = projects.analyze_projects(spark, project_folder, str(output), "Step 100%", False)
     assert_rows(summary.where("packages > 0"), [("project 1", "ok", 1, 0, 2, 1, 1, 1, 0)])
     assert not lines_of(output / "findings")
-    assert spark.read.parquet(str(output / "tasks")).count() == 2
+    assert spark.read.parquet(Export(spark, str(output / "tasks")).folder).count() == 2
 
 
 def test_a_draft_sheet_can_be_written_as_json_for_one_package(spark, awkward_dir, tmp_path):

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from loadwright.plans import extracts
 from loadwright.sources.by_extension import read_by_extension
@@ -235,9 +236,10 @@ def test_exports_read_back_without_loss(spark, tmp_path_factory, texts):
     assert_rows((each.values() for each in objects), rows)
 
 
-def test_an_export_never_overwrites_other_files(spark, tmp_path):
-    write_file(tmp_path / "notes.txt", "keep me")
-    for path in (tmp_path, tmp_path / "notes.txt"):
-        with pytest.raises(FileExistsError):
-            write_csv(spark.range(1), str(path))
-    assert (tmp_path / "notes.txt").read_text() == "keep me"
+def test_a_failed_export_leaves_the_earlier_one_current(spark):
+    export = Warehouse(spark).export("numbers")
+    first = export.replace(spark.range(1), write_csv)
+    with pytest.raises(PySparkException):
+        export.replace(spark.range(1).selectExpr("string(raise_error('lost'))"), write_csv)
+    assert export.folder == first
+    assert export.replace(spark.range(2), write_csv) == export.folder != first

@@ -1,4 +1,3 @@
-from datetime import date
 from types import SimpleNamespace
 
 import pytest
@@ -26,6 +25,8 @@ def test_a_draft_is_invisible_and_a_reader_keeps_its_state(spark, warehouse):
     assert_rows(before, [(0,), (1,)])
     assert table.measures == {"row_count": 2, "highest": 11}
     assert table.has_applied("first: 1/2") and not table.has_applied("1/2")
+    (earlier,) = table.superseded()
+    assert_rows(scratch.read_parquet(spark, before.schema, earlier), before)
 
 
 def test_a_reload_keeps_the_schema_and_a_replacement_does_not(spark, warehouse):
@@ -45,15 +46,17 @@ def test_a_repeated_load_replaces_itself_and_may_add_columns(spark, warehouse):
     for _ in range(2):
         table.put(frame(spark, "note string, id long", [("new", 5)]), "7")
     assert_rows(table.read(), [(0, None), (5, "new")])
-    assert_rows(table.read(only="007"), table.read(without="7"))
+    assert_rows(table.read(lambda load: load == "007"), [(0, None)])
 
 
-def test_replacing_days_also_empties_those_without_rows(spark, warehouse):
-    table = warehouse.load_table("facts", partition_by=["day"])
-    days = [date(2024, 1, n) for n in (1, 2, 3)]
-    table.replace_days(frame(spark, "day date, n int", [(day, 1) for day in days]), days)
-    table.replace_days(frame(spark, "day date, n int", [(days[1], 2)]), days[1:])
-    assert_rows(table.read(), [(days[0], 1), (days[1], 2)])
+def test_loads_stored_together_are_replaced_one_by_one(spark, warehouse):
+    table = warehouse.load_table("facts")
+    first = frame(spark, "name string, n int", [("a/1", 1), ("b: 2%", 1), ("c", 1)])
+    table.put_each(first, first.name)
+    second = frame(spark, "name string, n int", [("b: 2%", 2)])
+    table.put_each(second, second.name, replacing=["c"])
+    assert_rows(table.read(), [("a/1", 1), ("b: 2%", 2)])
+    assert table.superseded() == []
 
 
 def test_a_table_name_cannot_leave_the_warehouse(warehouse):
