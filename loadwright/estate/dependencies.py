@@ -132,9 +132,8 @@ def dependency_graph(spark: SparkSession, data_dir: str, warehouse: str | None =
 
 def catalog_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size each project by the nodes and edges of its dependency graph."""
-    files = read_table(spark, data_dir, "package_files")
-    parsed = materialize(packages.parse_files(files, Detail.COMPONENTS))
-    return graph_statistics(files, build_graph(parsed))
+    parsed = materialize(packages.read_files(spark, data_dir, Detail.COMPONENTS))
+    return graph_statistics(read_table(spark, data_dir, "package_files"), build_graph(parsed))
 
 
 def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:

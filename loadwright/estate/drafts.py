@@ -96,7 +96,7 @@ def extract_package_mappings(
     output_format: str = "csv",
 ) -> DataFrame:
     """Write a draft mapping sheet for `package_files`, or for the packages of one name."""
-    files = packages.only_package(read_table(spark, data_dir, "package_files"), package)
+    files = packages.only_package(packages.file_table(spark, data_dir), package)
     return write_draft_sheet(files, Warehouse(spark, warehouse), output_format)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from loadwright.estate.package_format import Detail, file_fields
 from loadwright.functions.names import data_source_file, table_name
 from loadwright.functions.scalars import empty_to_null, null_to_empty, trim_white_space
+from loadwright.operators.python_rows import spread_if_small
 from loadwright.sources.tables import read_table
 from loadwright.sources.xml import read_documents
 
@@ -35,9 +36,13 @@ def parse_files(files: DataFrame, detail: Detail) -> DataFrame:
     return read_documents(texts, "file_text", file_fields(detail))
 
 
+def file_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_if_small(read_table(spark, data_dir, "package_files"))
+
+
 def read_files(spark: SparkSession, data_dir: str, detail: Detail) -> DataFrame:
     """Parse the table `package_files`."""
-    return parse_files(read_table(spark, data_dir, "package_files"), detail)
+    return parse_files(file_table(spark, data_dir), detail)
 
 
 def only_package(files: DataFrame, name: str | None) -> DataFrame:

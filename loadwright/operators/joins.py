@@ -25,10 +25,13 @@ def _settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()
 
 
+def planned_bytes(rows: DataFrame) -> int:
+    """The size of `rows` as the planner derives it from the files behind them."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Check the planner's size of `rows` against the session's broadcast threshold."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= _settings(rows).autoBroadcastJoinThreshold()
+    return planned_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:

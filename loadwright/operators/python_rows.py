@@ -10,9 +10,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import loadwright
+from loadwright.operators.joins import planned_bytes
 
 Batches = Iterator[pa.RecordBatch]
 
+# Spark does not cut files into pieces smaller than this.
+SMALLEST_SPLIT = 4 * 2**20
+
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal out a table too small to be scanned by all cores, ahead of work that is slow per row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if planned_bytes(rows) < cores * SMALLEST_SPLIT else rows
+
 
 def map_batches(
     rows: DataFrame, transform: Callable[[Batches], Batches], schema: StructType

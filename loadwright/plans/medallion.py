@@ -8,6 +8,7 @@ rebuilt on every run, so that a changed rule applies to old rows as well as new.
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,14 @@ from loadwright.streaming.bronze import FileBronze, TableBronze
 VIOLATIONS = "_violations"
 
 
+class LayerTable(NamedTuple):
+    layer: str
+    table_name: str
+    kind: str
+    row_count: int
+    failed_rows: int | None = None
+
+
 @dataclass(frozen=True)
 class SourceLocations:
     """Where a sheet's sources lie: tables in `data_dir`, files by name anywhere in `landing`."""
@@ -58,6 +67,10 @@ class SourceLocations:
         return sources
 
 
+def table_name(layer: str, source_or_target: str) -> str:
+    return f"{layer}_{plain_name(source_or_target)}"
+
+
 def table_kind(target: str) -> str:
     return "dimension" if "dim" in target.lower() else "fact"
 
@@ -89,7 +102,7 @@ def publish_target(
     """Build one target's silver and gold tables straight from its sources, and return gold."""
     sheet = MappingSheet(mappings.where(mappings.target_table == target))
     _write_layers(sheet, target, locations.read_checked(sheet), warehouse, run_time)
-    return warehouse.table(f"gold_{plain_name(target)}").read()
+    return warehouse.table(table_name("gold", target)).read()
 
 
 def publish_gold_dimension(
@@ -137,20 +150,19 @@ def load_medallion(
     run_together(spark, (table.catch_up for table in bronze.values()))
     sources = {name: table.read() for name, table in bronze.items()}
     jobs = (partial(_write_layers, sheet, t, sources, warehouse, run_time) for t in sheet.targets)
-    layers = [layer for pair in run_together(spark, jobs) for layer in pair]
+    tables = [table for pair in run_together(spark, jobs) for table in pair]
     for name, is_file in sheet.sources.items():
         kind = "file" if is_file else "table"
-        layers.append(("bronze", f"bronze_{plain_name(name)}", kind, sources[name].count(), None))
+        tables.append(LayerTable("bronze", table_name("bronze", name), kind, sources[name].count()))
 
     silver = {
         name: warehouse.table(name).read().drop(VIOLATIONS, "_processed_time")
-        for layer, name, *_ in layers
-        if layer == "silver"
+        for name in (table_name("silver", target) for target in sheet.targets)
     }
     metrics = warehouse.table("quality_metrics").replace(count_rows(silver, run_time))
     schema = "layer string, table_name string, kind string, row_count bigint, failed_rows bigint"
     return (
-        spark.createDataFrame(layers, schema)
+        spark.createDataFrame(tables, schema)
         .join(metrics.select("table_name", "distinct_count"), "table_name", "left")
         .select("layer", "table_name", "kind", "row_count", "distinct_count", "failed_rows")
     )
@@ -159,7 +171,7 @@ def load_medallion(
 def _bronze(
     name: str, is_file: bool, locations: SourceLocations, warehouse: Warehouse
 ) -> FileBronze | TableBronze:
-    table = f"bronze_{plain_name(name)}"
+    table = table_name("bronze", name)
     if is_file:
         return FileBronze(warehouse, table, locations.landing, filesystem.escape_glob(name))
     return TableBronze(warehouse, table, table_address(locations.data_dir, name))
@@ -171,10 +183,10 @@ def _write_layers(
     sources: dict[str, DataFrame],
     warehouse: Warehouse,
     run_time: datetime,
-) -> list[tuple]:
+) -> list[LayerTable]:
     """Write a target's silver table and then its gold one, and describe each."""
     kind, rules = table_kind(target), sheet.expectations(target)
-    silver_name, gold_name = (f"{layer}_{plain_name(target)}" for layer in ("silver", "gold"))
+    silver_name, gold_name = table_name("silver", target), table_name("gold", target)
     silver, gold = warehouse.table(silver_name), warehouse.table(gold_name)
 
     checked = check_rules(sheet.apply(target, sources), rules, VIOLATIONS)
@@ -186,6 +198,6 @@ def _write_layers(
     publish = as_dimension if kind == "dimension" else as_fact
     gold.replace(publish(stored.drop(VIOLATIONS), run_time))
     return [
-        ("silver", silver_name, kind, measured["row_count"], measured["failed_rows"]),
-        ("gold", gold_name, kind, gold.measures["row_count"], None),
+        LayerTable("silver", silver_name, kind, measured["row_count"], measured["failed_rows"]),
+        LayerTable("gold", gold_name, kind, gold.measures["row_count"]),
     ]

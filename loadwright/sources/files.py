@@ -66,6 +66,8 @@ class FileSet:
         scan = self.scan("binaryFile")
         scanned = scan.select(decoded_path(), "content")
         # Spark lists files of no bytes but does not scan them, and an empty delivery is a fault.
+        if scan.count() == len(scan.inputFiles()):
+            return scanned
         empty = listed_paths(scan).join(scanned.select(PATH), PATH, "left_anti")
         return scanned.unionByName(empty.withColumn("content", F.lit(b"")))
 

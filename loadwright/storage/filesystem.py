@@ -78,8 +78,10 @@ class NewFolder:
         self.path = f"{parent.rstrip('/')}/{self.name}"
         self._system, self._target = _resolve(spark, self.path)
 
-    def create(self) -> None:
+    def create(self) -> str:
+        """Make the folder, and return its full address."""
         self._system.mkdirs(self._target)
+        return self._system.makeQualified(self._target).toUri().toASCIIString()
 
     def remove(self) -> None:
         self._system.delete(self._target, True)

@@ -70,6 +70,14 @@ def test_a_long_loop_is_followed_to_its_end(spark):
     assert paths.where("hops != pmod(dst - src, 150)").isEmpty()
 
 
+def test_a_densely_linked_graph_is_closed_completely(spark):
+    chance = random.Random(6)
+    pairs = [(chance.randrange(120), chance.randrange(120)) for _ in range(360)]
+    expected = [(a, b, hops) for a, ends in reach(pairs).items() for b, hops in ends.items()]
+    paths = shortest_paths(frame(spark, "src int, dst int", pairs))
+    assert_rows(paths, [path for path in expected if path[0] != path[1]])
+
+
 def test_levels_follow_the_longest_chain_and_stop_at_loops(spark, at_either_size):
     chain = [(0, node, node + 1) for node in range(15)]
     edges = [*chain, (0, 0, 15), (0, 0, 1), (1, 0, 1), (1, 1, 2), (1, 2, 1), (1, 2, 3), (2, 5, 5)]
