@@ -133,19 +133,24 @@ def summarize_findings(findings: DataFrame) -> DataFrame:
     )
 
 
-def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
+def read_sheets(spark: SparkSession, folder: str, id_type: str = "string") -> DataFrame:
     """Read the CSV sheets of a folder or export by their headers. Any column may be absent."""
     export = Export(spark, folder)
     rows = read_by_header(FileSet(spark, (export.folder if export.exists() else folder,), _SHEETS))
     if unreadable := rows.where(f"{FAULT} IS NOT NULL").first():
         raise ValueError(f"sheets must be UTF-8, which {unreadable[PATH]} is not")
-    schema = StructType.fromDDL(f"mapping_id bigint, project_id bigint, {MAPPING_FIELDS}")
+    schema = StructType.fromDDL(f"mapping_id {id_type}, project_id {id_type}, {MAPPING_FIELDS}")
     return conform(rows, schema, lenient=True)
 
 
-def validate_sheets(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
-    """Validate a folder of CSV sheets, store `findings` and `summary`, and return the latter."""
-    findings = materialize(with_findings(read_sheets(spark, folder)))
+def validate_sheets(
+    spark: SparkSession, folder: str, report: str | None = None, id_type: str = "string"
+) -> DataFrame:
+    """Validate a folder of CSV sheets, store `findings` and `summary`, and return the latter.
+
+    `id_type` is the SQL type of the sheets' `mapping_id` and `project_id`.
+    """
+    findings = materialize(with_findings(read_sheets(spark, folder, id_type)))
     output = Warehouse(spark, report)
     output.table("findings").replace(flagged(findings))
     return output.table("summary").replace(summarize_findings(findings))

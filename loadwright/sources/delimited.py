@@ -5,7 +5,7 @@ Both readers let Spark split large files, so no file has to fit one task.
 
 import csv
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -76,10 +76,10 @@ def read_by_header(files: FileSet, separator: str = ",", quoting: bool = True) -
         raise ValueError(f"over {MAX_HEADERS} different first lines: do these files have headers?")
     headers = {key: _column_names(line, separator, quoting) for line, key, _ in found}
 
-    width = max(map(len, headers.values()), default=1)
+    field_names = _field_names(headers.values())
     fields = files.scan(
         "csv",
-        StructType([StructField(f"_{index}", StringType()) for index in range(width)]),
+        StructType([StructField(name, StringType()) for name in field_names]),
         header=True,
         sep=separator,
         multiLine=quoting and any(spans for _, _, spans in found),
@@ -87,7 +87,7 @@ def read_by_header(files: FileSet, separator: str = ",", quoting: bool = True) -
     )
     # One short row per file, of known size: broadcast if small, else split by adaptive execution.
     kinds = readable.selectExpr("_uri", "xxhash64(_header) AS _layout")
-    rows = fields.join(kinds, "_uri").select(decoded_path(), *_bind_columns(headers))
+    rows = fields.join(kinds, "_uri").select(decoded_path(), *_bind_columns(headers, field_names))
     unreadable = layouts.where("NOT _readable")
     return union_all([rows, unreadable.select(decoded_path(), F.lit("unreadable").alias(FAULT))])
 
@@ -129,14 +129,21 @@ def _column_names(header: str, separator: str, quoting: bool) -> list[str]:
     return next(csv.reader([header.removeprefix("\ufeff")], delimiter=separator, quoting=mode))
 
 
-def _bind_columns(headers: dict[int, Sequence[str]]) -> list[Column]:
+def _field_names(headers: Iterable[list[str]]) -> list[str]:
+    """Name fields by the widest header if possible: Spark warns about each file that differs."""
+    widest = max(headers, key=len, default=[""])
+    usable = {name.lower() for name in widest if name and not name.startswith("_")}
+    return widest if len(usable) == len(widest) else [f"_{place}" for place in range(len(widest))]
+
+
+def _bind_columns(headers: dict[int, list[str]], fields: Sequence[str]) -> list[Column]:
     """For each column name, pick the field that holds it under each row's `_layout`."""
     spellings, choices = {}, {}
     for layout, names in sorted(headers.items(), key=lambda item: (len(item[1]), item[1])):
-        for index, name in enumerate(names):
+        for name, field in zip(names, fields):
             if name:
                 spelling = spellings.setdefault(name.lower(), name)
-                choices.setdefault(spelling, []).append(f"WHEN {layout}L THEN _{index}")
+                choices.setdefault(spelling, []).append(f"WHEN {layout}L THEN {quoted(field)}")
     return [F.expr(f"CASE _layout {' '.join(c)} END AS {quoted(n)}") for n, c in choices.items()]
 
 

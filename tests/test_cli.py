@@ -39,7 +39,8 @@ def test_sheets_are_validated_from_csv(spark, spoiled_dir, tmp_path):
     run("validate-sheets", tmp_path / "sheets", tmp_path / "report")
     report = Warehouse(spark, str(tmp_path / "report"))
     summary, findings = (report.table(name).read() for name in ("summary", "findings"))
-    assert_matches_sql(summary, spoiled_dir, statement("estate.validation_summary"))
+    numbered = summary.withColumn("project_id", summary.project_id.cast("bigint"))
+    assert_matches_sql(numbered, spoiled_dir, statement("estate.validation_summary"))
     assert findings.count() == summary.selectExpr("sum(mappings_with_findings)").first()[0]
 
 
@@ -49,3 +50,11 @@ def test_a_drafted_sheet_can_be_validated(spark, tmp_path):
     run("validate-sheets", tmp_path / "out/mappings", tmp_path / "report")
     summary = Warehouse(spark, str(tmp_path / "report")).table("summary").read().first()
     assert (summary.mappings, summary.mappings_to_review) == (1, 1)
+
+
+def test_sheets_from_an_analysis_keep_their_project_names(spark, tmp_path, capsys):
+    write_file(tmp_path / "in/Payroll/Step.dtsx", sample_packages.TEXTS[1, "Step 100%.dtsx"])
+    run("analyze-projects", tmp_path / "in", tmp_path / "out")
+    capsys.readouterr()
+    run("validate-sheets", tmp_path / "out/mappings", tmp_path / "report")
+    assert "Payroll" in capsys.readouterr().out

@@ -77,6 +77,11 @@ def test_values_bind_by_header_name(folder_of):
     )
 
 
+def test_blank_and_repeated_headers_do_no_harm(folder_of):
+    rows = read_by_header(folder_of({"odd.csv": "a.b,,A.B,`c`\n1,2,3,4\n"}))
+    assert rows.drop(PATH, FAULT).first().asDict() == {"a.b": "1", "`c`": "4"}
+
+
 def test_every_kind_of_cell_becomes_text(folder_of):
     shared = "<si><r><t>rich </t></r><r><t>text</t></r><rPh><t>hint</t></rPh></si><si><t/></si>"
     markup = """
