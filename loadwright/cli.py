@@ -15,6 +15,24 @@ from loadwright.session import start_session
 from loadwright.sources.landing import Landing
 from loadwright.sources.tables import read_table
 from loadwright.storage.warehouse import Warehouse
+from loadwright.streaming import orders
+from loadwright.streaming.bronze import TableBronze
+from loadwright.streaming.dimensions import CustomerDimension, EmployeeHistory
+from loadwright.streaming.sales import SalesCleansing, SalesQualityMetrics
+
+# Streaming jobs by the table that each keeps: those that follow a table, and those that follow a
+# feed of the landing folder.
+TABLE_STREAMS = {
+    "bronze_sales": TableBronze,
+    "clean_sales": SalesCleansing,
+    "sales_metrics": SalesQualityMetrics,
+    "live_customers": CustomerDimension,
+    "live_employee_history": EmployeeHistory,
+}
+FEED_STREAMS = {
+    "bronze_dealer_orders": ("dealer", orders.dealer_orders),
+    "bronze_web_orders": ("web", orders.web_orders),
+}
 
 
 def refresh_warehouse(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
@@ -39,6 +57,18 @@ def load_medallion(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return medallion.load_medallion(mappings, locations, warehouse, given.run_time)
 
 
+def follow(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Bring a table up to date from a growing source table or a landing folder."""
+    warehouse = Warehouse(spark, given.warehouse)
+    if given.table in FEED_STREAMS:
+        feed, make_job = FEED_STREAMS[given.table]
+        job = make_job(warehouse, given.table, *Landing(spark, given.source).locate(feed))
+    else:
+        job = TABLE_STREAMS[given.table](warehouse, given.table, given.source)
+    job.start(given.every).awaitTermination()
+    return job.read()
+
+
 def analyze_projects(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Catalog a folder of ETL projects, draft and validate mappings, and build their graph."""
     validate = not given.skip_validation
@@ -98,6 +128,12 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--sheet", default="load_mappings", help="the sheet's table in data_dir")
     options.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now())
 
+    options = command(follow)
+    options.add_argument("table", choices=[*TABLE_STREAMS, *FEED_STREAMS])
+    options.add_argument("source")
+    options.add_argument("warehouse")
+    options.add_argument("--every", help="keep running and look this often, such as '1 minute'")
+
     options = command(analyze_projects, "projects", "output")
     options.add_argument("--package", help="look only at packages of this name")
     options.add_argument("--skip-validation", action="store_true")

@@ -46,7 +46,7 @@ class StoredDimension:
             self._publish(merge(self.table.read(), batch, self.shape, last_key), load)
 
     def row_count(self) -> int:
-        return self.table.measures["row_count"] if self.table.exists() else 0
+        return self.table.measures["row_count"]
 
     def _publish(self, rows: DataFrame, load: str) -> None:
         last_key = f"coalesce(max({self.shape.surrogate_key}), 0)"

@@ -4,6 +4,7 @@ A sheet is configuration, with one row per column, and is turned into select lis
 Spark SQL expressions and run with the job's rights, so a sheet deserves the same care as code.
 """
 
+import hashlib
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
@@ -118,6 +119,11 @@ class MappingSheet:
                 rules[f"{name}_{ending}"] = parse(column).isNotNull()
         return rules
 
+    def fingerprint(self, target: str, source_rows: Mapping[str, int]) -> str:
+        """A label that changes when a target's mappings do, or its append-only sources grow."""
+        inputs = [(mapping, source_rows[mapping.source]) for mapping in self._of(target)]
+        return hashlib.sha256(repr(inputs).encode()).hexdigest()
+
     def _of(self, target: str) -> list[ColumnMapping]:
         return [mapping for mapping in self.mappings if mapping.target == target]
 

@@ -1,8 +1,8 @@
 """Loads driven by a mapping sheet: bronze per source, silver and gold per target.
 
 Bronze takes each source row once, as it is. Silver holds the mapped text with the expectations
-that each row breaks. Gold is silver published as a dimension or a fact. Silver and gold are
-rebuilt on every run, so that a changed rule applies to old rows as well as new.
+that each row breaks. Gold is silver published as a dimension or a fact. A target is rebuilt as a
+whole, so that a changed rule applies to old rows too, but only when its mappings or rows change.
 """
 
 from dataclasses import dataclass
@@ -28,6 +28,7 @@ from loadwright.sources.by_extension import read_by_extension
 from loadwright.sources.files import FAULT, PATH, FileSet
 from loadwright.sources.tables import read_table, table_address, table_exists
 from loadwright.storage import filesystem
+from loadwright.storage.tables import SnapshotTable
 from loadwright.storage.warehouse import Warehouse
 from loadwright.streaming.bronze import FileBronze, TableBronze
 
@@ -101,8 +102,7 @@ def publish_target(
 ) -> DataFrame:
     """Build one target's silver and gold tables straight from its sources, and return gold."""
     sheet = MappingSheet(mappings.where(mappings.target_table == target))
-    _write_layers(sheet, target, locations.read_checked(sheet), warehouse, run_time)
-    return warehouse.table(table_name("gold", target)).read()
+    return _write_layers(sheet, target, locations.read_checked(sheet), warehouse, run_time)
 
 
 def publish_gold_dimension(
@@ -149,11 +149,20 @@ def load_medallion(
 
     run_together(spark, (table.catch_up for table in bronze.values()))
     sources = {name: table.read() for name, table in bronze.items()}
-    jobs = (partial(_write_layers, sheet, t, sources, warehouse, run_time) for t in sheet.targets)
-    tables = [table for pair in run_together(spark, jobs) for table in pair]
+    counts = dict(zip(sources, run_together(spark, (rows.count for rows in sources.values()))))
+
+    def refresh(target: str) -> list[LayerTable]:
+        load = sheet.fingerprint(target, counts)
+        silver, gold = (warehouse.table(table_name(layer, target)) for layer in ("silver", "gold"))
+        if not (silver.holds(load) and gold.holds(load)):
+            _write_layers(sheet, target, sources, warehouse, run_time, load)
+        return [_describe("silver", target, silver), _describe("gold", target, gold)]
+
+    refreshed = run_together(spark, (partial(refresh, target) for target in sheet.targets))
+    tables = [table for pair in refreshed for table in pair]
     for name, is_file in sheet.sources.items():
         kind = "file" if is_file else "table"
-        tables.append(LayerTable("bronze", table_name("bronze", name), kind, sources[name].count()))
+        tables.append(LayerTable("bronze", table_name("bronze", name), kind, counts[name]))
 
     silver = {
         name: warehouse.table(name).read().drop(VIOLATIONS, "_processed_time")
@@ -183,21 +192,22 @@ def _write_layers(
     sources: dict[str, DataFrame],
     warehouse: Warehouse,
     run_time: datetime,
-) -> list[LayerTable]:
-    """Write a target's silver table and then its gold one, and describe each."""
-    kind, rules = table_kind(target), sheet.expectations(target)
-    silver_name, gold_name = table_name("silver", target), table_name("gold", target)
-    silver, gold = warehouse.table(silver_name), warehouse.table(gold_name)
-
+    load: str = "full",
+) -> DataFrame:
+    """Write a target's silver table and then its gold one, and return gold as stored."""
+    rules, silver_name = sheet.expectations(target), table_name("silver", target)
     checked = check_rules(sheet.apply(target, sources), rules, VIOLATIONS)
     stamped = checked.withColumn("_processed_time", time_literal(run_time))
-    stored = silver.replace(stamped, **violation_measures(rules, VIOLATIONS))
-    measured = silver.measures
-    warehouse.report(f"{silver_name} expectations", measured)
-
-    publish = as_dimension if kind == "dimension" else as_fact
-    gold.replace(publish(stored.drop(VIOLATIONS), run_time))
-    return [
-        LayerTable("silver", silver_name, kind, measured["row_count"], measured["failed_rows"]),
-        LayerTable("gold", gold_name, kind, gold.measures["row_count"]),
-    ]
+    silver = warehouse.table(silver_name)
+    stored = silver.replace(stamped, load, **violation_measures(rules, VIOLATIONS))
+    warehouse.report(f"{silver_name} expectations", silver.measures)
+
+    publish = as_dimension if table_kind(target) == "dimension" else as_fact
+    gold = warehouse.table(table_name("gold", target))
+    return gold.replace(publish(stored.drop(VIOLATIONS), run_time), load)
+
+
+def _describe(layer: str, target: str, table: SnapshotTable) -> LayerTable:
+    measured = table.measures
+    counts = measured["row_count"], measured.get("failed_rows")
+    return LayerTable(layer, table_name(layer, target), table_kind(target), *counts)

@@ -96,6 +96,16 @@ EMPLOYEE = Dimension(
 )
 VALIDITY_COLUMNS = ("current_flag", "start_date", "end_date")
 
+CUSTOMER_SCHEMA = """
+    customer_key bigint, customer_account_number string, first_name string, last_name string,
+    address string, city string, country string, continent string
+"""
+EMPLOYEE_SCHEMA = """
+    employee_key bigint, employee_id string, first_name string, last_name string, email string,
+    birth_date date, salary int, address_line string, city string, country string,
+    current_flag int, start_date date, end_date date
+"""
+
 
 def parse_amount(text: Column) -> Column:
     """Sales amounts have a decimal comma and must fit decimal(10,4)."""

@@ -70,6 +70,8 @@ class NightlyLoad:
 
         With `retry_failed`, failed nights are tried again, for when their files have been mended.
         """
+        schemas = model.CUSTOMER_SCHEMA, model.EMPLOYEE_SCHEMA
+        self.open_dimensions(*(no_rows(self.spark, schema) for schema in schemas))
         landed = {night for feed in staging.FEEDS for night in self.landing.nights(feed.name)}
         progress = {night: self._journal.latest(str(night)) for night in sorted(landed)}
         begun = [night for night, state in progress.items() if state and state["status"] == OK]
@@ -168,15 +170,11 @@ class NightlyLoad:
         return draft.measures["row_count"]
 
     def _merge_customers(self, night: date) -> dict:
-        batch = self.warehouse.table("ods_customers").read()
-        self.customers.open(batch.limit(0).selectExpr("0L AS customer_key", "*"))
-        self.customers.apply(str(night), batch, scd1)
+        self.customers.apply(str(night), self.warehouse.table("ods_customers").read(), scd1)
         return {}
 
     def _merge_employees(self, night: date) -> dict:
         batch = self.warehouse.table("ods_employees").read()
-        validity = "0 AS current_flag", "date(NULL) AS start_date", "date(NULL) AS end_date"
-        self.employees.open(batch.limit(0).selectExpr("0L AS employee_key", "*", *validity))
         self.employees.apply(str(night), batch, partial(scd2, as_of=night))
         return {}
 

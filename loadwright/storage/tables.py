@@ -93,6 +93,11 @@ class SnapshotTable(Published):
         """Say whether a state was ever published under the label `load`."""
         return self._states.latest(load) is not None
 
+    def holds(self, load: str) -> bool:
+        """Say whether the current state is the one labelled `load`."""
+        state = self._states.latest()
+        return state is not None and load in state["folders"]
+
     @property
     def measures(self) -> dict:
         """`row_count` of the current state, and whatever else was measured on it."""

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.operators.columns import no_rows
 from loadwright.operators.dimensions import newest_per_key, scd1_by_recency
 from loadwright.operators.history import versions_from_states
 from loadwright.plans.dimensions import StoredDimension, with_opening_key
-from loadwright.plans.model import CUSTOMER, EMPLOYEE
+from loadwright.plans.model import CUSTOMER, CUSTOMER_SCHEMA, EMPLOYEE
 from loadwright.storage.warehouse import Warehouse
 from loadwright.streaming.jobs import BatchwiseJob
 
@@ -14,13 +15,17 @@ from loadwright.streaming.jobs import BatchwiseJob
 class CustomerDimension(BatchwiseJob):
     """A type 1 customer dimension in which an older row never overwrites a newer one.
 
-    It starts from the rows of `opening`, unless the warehouse already has the table.
+    Unless the warehouse already has the table, it starts from the rows of `opening`, or empty.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, source: str, opening: DataFrame):
+    def __init__(
+        self, warehouse: Warehouse, name: str, source: str, opening: DataFrame | None = None
+    ):
         super().__init__(warehouse, name, source)
-        self._dimension = StoredDimension(warehouse.table(name), CUSTOMER)
+        if opening is None:
+            opening = no_rows(self.spark, CUSTOMER_SCHEMA)
         never = F.lit(None).cast("timestamp_ntz").alias("last_loaded_at")
+        self._dimension = StoredDimension(warehouse.table(name), CUSTOMER)
         self._dimension.open(with_opening_key(opening, CUSTOMER).select("*", never))
 
     def apply(self, batch: DataFrame, load: str) -> None:

@@ -7,7 +7,7 @@ from loadwright.sources.tables import read_table
 from loadwright.storage.warehouse import Warehouse
 from tests import sample_packages
 from tests.sample_files import employee, land_night, sale
-from tests.support import assert_matches_sql, write_file
+from tests.support import assert_matches_sql, assert_rows, write_file
 
 
 def run(*arguments) -> None:
@@ -58,3 +58,15 @@ def test_sheets_from_an_analysis_keep_their_project_names(spark, tmp_path, capsy
     capsys.readouterr()
     run("validate-sheets", tmp_path / "out/mappings", tmp_path / "report")
     assert "Payroll" in capsys.readouterr().out
+
+
+def test_a_feed_or_a_table_can_be_followed(spark, data_dir, tmp_path):
+    land_night(tmp_path / "in", "2024-02-01", [sale()], [])
+    write_file(tmp_path / "in/2024-02-01/shop/web_orders.csv", "OrderNumber\nW1\n")
+    run("follow", "bronze_web_orders", tmp_path / "in", tmp_path / "out")
+    run("follow", "live_customers", f"{data_dir}/ods_customers.parquet", tmp_path / "out")
+
+    warehouse, account = Warehouse(spark, str(tmp_path / "out")), "customer_account_number"
+    assert_rows(warehouse.load_table("bronze_web_orders").read().select("order_number"), [("W1",)])
+    pending = read_table(spark, data_dir, "ods_customers", account).dropna().distinct()
+    assert_rows(warehouse.table("live_customers").read().select(account), pending)

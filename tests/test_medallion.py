@@ -46,6 +46,7 @@ def test_each_source_row_enters_the_layers_once(spark, locations, tmp_path):
                 ("gold", "gold_citydim", "dimension", 3, None, None),
             ],
         )
+    assert warehouse.table("gold_citydim").superseded() == []
     reported = warehouse.reports.latest("silver_fact_orders expectations")
     assert reported["failed_by_rule"] == {"order_id_not_null": 1, "order_id_is_integer": 2}
 
@@ -59,6 +60,16 @@ def test_each_source_row_enters_the_layers_once(spark, locations, tmp_path):
     assert_rows(warehouse.table("gold_fact_orders").read(), stamped)
 
 
+def test_a_changed_rule_rebuilds_only_its_own_target(spark, locations):
+    warehouse, rows = Warehouse(spark), [SHEET[0], SHEET[-1]]
+    medallion.load_medallion(sheet(spark, rows), locations, warehouse, NOW)
+    rows[-1] = (*rows[-1][:-1], "upper(city)")
+    medallion.load_medallion(sheet(spark, rows), locations, warehouse, NOW)
+    names = warehouse.table("gold_citydim").read().select("name")
+    assert_rows(names, [("OSLO",), ("OSLO",), (None,)])
+    assert warehouse.table("gold_fact_orders").superseded() == []
+
+
 @pytest.mark.parametrize(
     ("row", "complaint"),
     [

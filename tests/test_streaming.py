@@ -145,6 +145,19 @@ def test_dealer_files_of_each_format_are_ingested_and_bad_ones_reported(spark, t
     assert skipped.endswith("c/orders.parquet")
 
 
+def test_a_running_job_takes_new_columns_without_a_restart(spark, tmp_path: Path):
+    job = orders.web_orders(Warehouse(spark), "web", str(tmp_path))
+    running = job.start("100 milliseconds")
+    try:
+        for name, text in (("first.csv", "A\nx\n"), ("second.csv", "B,A\ny,z\n")):
+            write_file(tmp_path / "_uploading", text)
+            (tmp_path / "_uploading").rename(tmp_path / name)
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_rows(job.read().select("a", "b"), [("x", None), ("z", "y")])
+
+
 def test_headers_become_snake_case():
     headers = ["SubTotal", "VATAmount2", "order no.", "as_it_is"]
     assert list(map(snake_case, headers)) == ["sub_total", "vat_amount2", "order_no", "as_it_is"]
