@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from loadwright.graphs import scopes
 from loadwright.operators import history, joins
 from loadwright.session import start_session
+from tests.crowding import crowd_tables
 from tests.spoiling import spoil_tables
 from tests.support import setting
 
@@ -36,7 +37,12 @@ def spoiled_dir(data_dir, tmp_path_factory) -> str:
     return spoil_tables(data_dir, tmp_path_factory.mktemp("spoiled"))
 
 
-@pytest.fixture(params=["data_dir", "spoiled_dir"], ids=["clean", "spoiled"])
+@pytest.fixture(scope="session")
+def crowded_dir(data_dir, tmp_path_factory) -> str:
+    return crowd_tables(data_dir, tmp_path_factory.mktemp("crowded"))
+
+
+@pytest.fixture(params=["data_dir", "spoiled_dir", "crowded_dir"])
 def any_data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 

@@ -29,10 +29,10 @@ def test_distinct_counts_are_within_five_percent(spark, any_data_dir):
 
 def test_quantiles_are_amounts_near_their_ranks(spark, any_data_dir):
     sql = """
-        SELECT load_date, name, list(value ORDER BY value)
+        SELECT load_date, name, list(value ORDER BY value) FILTER (value IS NOT NULL)
         FROM stg_sales
-        UNPIVOT (text FOR name IN (sub_total, total_cost, tax_amount, freight_amount))
-        JOIN ${plans.valid_amounts} USING (text)
+        UNPIVOT INCLUDE NULLS (text FOR name IN (sub_total, total_cost, tax_amount, freight_amount))
+        LEFT JOIN ${plans.valid_amounts} USING (text)
         GROUP BY ALL
     """
     amounts = {(day, name): values for day, name, values in query(any_data_dir, expand(sql))[1]}
@@ -40,6 +40,9 @@ def test_quantiles_are_amounts_near_their_ranks(spark, any_data_dir):
     assert len(profiles) == len(amounts)
     for row in profiles:
         values = amounts[row.load_date, row.column_name]
+        if not values:
+            assert row[2:] == (0, *[None] * 6)
+            continue
         assert row[2:5] == (len(values), values[0], values[-1])
         for name, share in monitoring.QUANTILES.items():
             first, last = bisect.bisect_left(values, row[name]), bisect.bisect(values, row[name])
