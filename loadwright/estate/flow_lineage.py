@@ -41,7 +41,7 @@ def column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     targets = columns.where("is_destination").selectExpr(
         "flow_id", "node AS src", "lineage_id AS target_lineage_id", "column_name AS target_column"
     )
-    traced = balanced_join(paths, sources, ["flow_id", "dst"])
+    traced = paths.join(sources, ["flow_id", "dst"])
     rules = "array_compact(reverse(route.rule))"
     return targets.join(traced, ["flow_id", "src"], "left").selectExpr(
         "flow_id",

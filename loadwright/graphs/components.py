@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField
 from loadwright.graphs.levels import STEPS_PER_PASS
 from loadwright.graphs.scopes import fits_task, solve_in_tasks, split_by_size
 from loadwright.operators.columns import union_all
-from loadwright.operators.joins import balanced_join, hot_keys
+from loadwright.operators.joins import HotKeys, balanced_join
 from loadwright.storage.scratch import Stored, materialize, store
 
 # Trimming goes on while a step leaves at most this share of the edges.
@@ -20,8 +20,11 @@ WORTHWHILE_TRIM = 0.8
 
 def label_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Add `src_label` and `dst_label` to edges, from a two-column table of node and label."""
-    labelled = balanced_join(edges, labels.toDF("src", "src_label"), ["src"], "left")
-    return balanced_join(labelled, labels.toDF("dst", "dst_label"), ["dst"], "left")
+    labelled = edges
+    for end in ("src", "dst"):
+        named = labels.toDF(end, f"{end}_label")
+        labelled = balanced_join(labelled, named, [end], "left", hot=HotKeys(edges, [end]))
+    return labelled
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -93,7 +96,8 @@ def _trim(edges: DataFrame) -> Stored:
         directions = _both_ways(rows).groupBy("src").agg(F.expr("min(along) != max(along) AS both"))
         passed = directions.where("both").drop("both")
         for end in ("src", "dst"):
-            rows = balanced_join(rows, passed.toDF(end), [end], "left_semi")
+            hot = HotKeys(graph.rows, [end])
+            rows = balanced_join(rows, passed.toDF(end), [end], "left_semi", hot=hot)
         graph = graph.replaced_by(rows, edges="count(*)")
         if fits_task(graph.measures["edges"]) or graph.measures["edges"] > WORTHWHILE_TRIM * before:
             return graph
@@ -105,7 +109,7 @@ def _lowest_both_ways(graph: DataFrame, seed: int) -> DataFrame:
     with_self_links = "stack(3, src, dst, src, src, dst, dst) AS (node, dst)"
     links = materialize(_both_ways(graph).selectExpr("along", with_self_links).distinct())
     keys = ["along", "node"]
-    hot = hot_keys(links, keys)
+    hot = HotKeys(links, keys)
     step = F.expr("min(lowest)"), F.expr("min(lowest) < min(if(node = dst, lowest, NULL))")
     own = links.where("node = dst").selectExpr(*keys, f"{_ranked('node', seed)} AS lowest")
     state = store(own, changes="count(*)")

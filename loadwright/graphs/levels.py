@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegerType, StructField
 
 from loadwright.graphs.scopes import fits_task, solve_by_scope, solve_in_tasks
 from loadwright.operators.columns import union_all
-from loadwright.operators.joins import balanced_join, hot_keys
+from loadwright.operators.joins import HotKeys, balanced_join
 from loadwright.storage.scratch import store
 
 # Steps that run as one query before the state is stored and checked.
@@ -63,7 +63,8 @@ def _levels_by_joins(edges: DataFrame) -> DataFrame:
 
         links = graph.rows
         for end in ("dst", "node"):
-            links = balanced_join(links, settled.selectExpr(f"node AS {end}"), [end], "left_anti")
+            gone, hot = settled.selectExpr(f"node AS {end}"), HotKeys(graph.rows, [end])
+            links = balanced_join(links, gone, [end], "left_anti", hot=hot)
         graph = graph.replaced_by(links, links="count(*)")
         if fits_task(graph.measures["links"]):
             remaining = graph.rows.toDF("src", "dst")
@@ -75,7 +76,7 @@ def _levels_by_joins(edges: DataFrame) -> DataFrame:
 
 def _first_levels(links: DataFrame) -> DataFrame:
     """Settle one level per step: a node is settled once all its predecessors are."""
-    hot = hot_keys(links, ["node"])
+    hot = HotKeys(links, ["node"])
     level = F.expr("if(count(level) = count(node), coalesce(max(level), 0) + 1, NULL)")
     levels = links.groupBy("dst").agg(F.expr("if(count(node) = 0, 1, NULL)")).toDF("node", "level")
     for _ in range(1, STEPS_PER_PASS):

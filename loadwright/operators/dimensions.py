@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from loadwright.functions.identifiers import quoted
 from loadwright.operators.columns import union_all
 from loadwright.operators.grouping import nulls_last, smallest_per_key
+from loadwright.operators.joins import NO_HOT_KEYS
 from loadwright.operators.lookups import unmatched_rows, update_by_key
 from loadwright.operators.ordering import issue_keys
 
@@ -45,7 +46,7 @@ def unseen_members(
 ) -> DataFrame:
     """Give a surrogate key to each incoming row whose business key is not in `known`."""
     key = [shape.business_key]
-    unseen = unmatched_rows(incoming, known, key, null_safe=False)
+    unseen = unmatched_rows(incoming, known, key, null_safe=False, hot=NO_HOT_KEYS)
     return issue_keys(unseen, key, shape.surrogate_key, last_key)
 
 
@@ -110,7 +111,8 @@ def scd2(
     today = f"DATE '{as_of.isoformat()}'"
     current = dimension.where("current_flag = 1")
     compared = current if compare == "current" else dimension
-    changed = unmatched_rows(one_row_per_key(batch, shape), compared, shape.member_columns)
+    incoming = one_row_per_key(batch, shape)
+    changed = unmatched_rows(incoming, compared, shape.member_columns, hot=NO_HOT_KEYS)
 
     expires = f"start_date < {today}"
     assignments = {

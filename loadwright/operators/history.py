@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.identifiers import listed, quoted
 from loadwright.operators.grouping import latest_per_key
-from loadwright.operators.joins import balanced_join
+from loadwright.operators.joins import HotKeys, balanced_join
 from loadwright.operators.ordering import sort_rows
 from loadwright.storage.scratch import materialize, store
 
@@ -50,7 +50,7 @@ def timeline(versions: DataFrame, key: str, tiebreak: str) -> DataFrame:
     vacant_days = ranges.groupBy(key).agg(F.expr(f"{vacant} AS _days"))
     covered = "filter(_days, day -> day BETWEEN start_date AND coalesce(end_date, day))"
     own_days = f"array(NULL, {first_day}, date_add(end_date, 1))"
-    claims = balanced_join(ranges, vacant_days, [key]).selectExpr(
+    claims = balanced_join(ranges, vacant_days, [key], hot=HotKeys(keyed, [key])).selectExpr(
         quoted(key),
         f"struct({values}) AS version",
         f"explode(array_union({own_days}, {covered})) AS span_start",
@@ -70,11 +70,17 @@ def _drop_repeats(rows: DataFrame, state: Column, order: WindowSpec) -> DataFram
 
 
 def join_as_of(
-    events: DataFrame, versions: DataFrame, key: str, day: str, tiebreak: str
+    events: DataFrame,
+    versions: DataFrame,
+    key: str,
+    day: str,
+    tiebreak: str,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add to each event the `version` in force on its `day`, as `timeline` defines it.
 
     `known` says whether the member has any version at all. An event without a day has none.
+    `hot` is as in `balanced_join`.
     """
     place = F.row_number().over(Window.partitionBy(key).orderBy("span_start")) - 1
     spans = timeline(versions, key, tiebreak).withColumn("known", F.lit(True))
@@ -82,20 +88,23 @@ def join_as_of(
     stored = store(spans, later_eras="max(_era)")
     keys = [key]
     if stored.measures["later_eras"]:
-        events, keys = _with_era(events, stored.rows, key, day), [key, "_era"]
+        events, keys = _with_era(events, stored.rows, key, day, hot), [key, "_era"]
     # A member's spans cover all of time exactly once, so each event keeps exactly one of them.
     on_or_after = f"span_start IS NULL OR {quoted(day)} >= span_start"
     before = f"({quoted(day)} >= next_start) IS NOT TRUE"
-    joined = balanced_join(events, stored.rows, keys, "left").where(f"({on_or_after}) AND {before}")
-    return joined.drop("span_start", "next_start", "_era").fillna({"known": False})
+    joined = balanced_join(events, stored.rows, keys, "left", hot=hot)
+    in_span = joined.where(f"({on_or_after}) AND {before}")
+    return in_span.drop("span_start", "next_start", "_era").fillna({"known": False})
 
 
-def _with_era(events: DataFrame, spans: DataFrame, key: str, day: str) -> DataFrame:
+def _with_era(
+    events: DataFrame, spans: DataFrame, key: str, day: str, hot: HotKeys | None
+) -> DataFrame:
     """Tell each event which run of its member's spans holds its day, so it meets only those."""
     eras = spans.where("_era > 0").groupBy(key, "_era").agg(F.expr("min(span_start) AS first_day"))
     calendars = eras.groupBy(key).agg(F.expr("collect_list(first_day) AS _eras"))
     era = F.expr(f"nvl2(_eras, size(filter(_eras, first_day -> first_day <= {quoted(day)})), 0L)")
-    dated = balanced_join(events, materialize(calendars), [key], "left")
+    dated = balanced_join(events, materialize(calendars), [key], "left", hot=hot)
     return dated.withColumn("_era", era).drop("_eras")
 
 

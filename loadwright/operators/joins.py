@@ -5,7 +5,8 @@ which is not so when one side has just been aggregated, as a lookup table usuall
 are therefore found and spread here. Doing so changes where rows meet, never which rows meet.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,30 +22,31 @@ MAX_HOT_KEYS = 500
 _OTHER = "_other_"
 
 
-def _settings(rows: DataFrame):
-    return rows.sparkSession._jsparkSession.sessionState().conf()
+class HotKeys:
+    """The heaviest values of the columns `keys` in `rows`, counted when first needed."""
 
+    def __init__(self, rows: DataFrame | None, keys: Sequence[str]):
+        self._rows = rows
+        self.keys = keys
 
-def planned_bytes(rows: DataFrame) -> int:
-    """The size of `rows` as the planner derives it from the files behind them."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    @cached_property
+    def pieces(self) -> dict[int, int]:
+        """The hash of each hot value, and the number of pieces that its rows need."""
+        if self._rows is None:
+            return {}
+        counts = self._rows.groupBy(F.expr(_key_hash(self._rows, self.keys))).count()
+        heavy = counts.where(f"count > {ROWS_PER_PIECE}").orderBy(F.desc("count"))
+        most = _settings(self._rows).numShufflePartitions()
+        return {key: min(n // ROWS_PER_PIECE + 1, most) for key, n in heavy.take(MAX_HOT_KEYS)}
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    return planned_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+# For rows that have just been reduced to one or a few per key.
+NO_HOT_KEYS = HotKeys(None, ())
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Find the heaviest keys: the hash of each, and the number of pieces that its rows need."""
-    heaviest = (
-        rows.groupBy(F.expr(f"xxhash64({listed(keys)})"))
-        .count()
-        .where(f"count > {ROWS_PER_PIECE}")
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    partitions = _settings(rows).numShufflePartitions()
-    return {key: min(count // ROWS_PER_PIECE + 1, partitions) for key, count in heaviest}
+def planned_bytes(rows: DataFrame) -> int:
+    """The size of `rows` as the planner derives it from the files behind them."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def balanced_join(
@@ -53,30 +55,34 @@ def balanced_join(
     keys: Sequence[str],
     how: str = "inner",
     null_safe: bool = False,
-    hot: Mapping[int, int] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join on equally named `keys`; `how` is inner, left, left_semi or left_anti.
 
-    `other` is broadcast if it is small. Otherwise the rows of each hot key are dealt into pieces
-    and their partners copied to every piece. Pass `hot` to reuse the result of `hot_keys`.
+    `other` is broadcast if it is under the session's threshold. Otherwise the rows of each hot key
+    are dealt into pieces and their partners copied to every piece. Finding hot keys takes a pass
+    over `rows`; where those are costly to compute, give `hot` from the table that they come from.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a balanced join cannot be {how!r}")
-    if hot is None:
-        if fits_broadcast(other):
-            return equi_join(rows, F.broadcast(other), keys, how, null_safe)
-        hot = hot_keys(rows, keys)
-    if not hot:
-        return equi_join(rows, other, keys, how, null_safe)
-
-    pieces = _piece_count(rows, keys, hot)
+    if planned_bytes(other) <= _settings(rows).autoBroadcastJoinThreshold():
+        return _equi_join(rows, F.broadcast(other), keys, how, null_safe)
+    hot = hot or HotKeys(rows, keys)
+    if not hot.pieces:
+        return _equi_join(rows, other, keys, how, null_safe)
+
+    pieces = _piece_count(rows, hot)
     # The partition number tells identical rows apart, and unlike a random salt it stays the
     # same when a lost task is run again.
     contents = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
     piece = f"pmod(xxhash64(spark_partition_id(), {listed([*keys, *contents])}), {pieces})"
     dealt = rows.withColumn("_piece", F.expr(f"int({piece})"))
     copied = other.withColumn("_piece", F.expr(f"explode(sequence(0, {pieces} - 1))"))
-    return equi_join(dealt, copied, [*keys, "_piece"], how, null_safe).drop("_piece")
+    return _equi_join(dealt, copied, [*keys, "_piece"], how, null_safe).drop("_piece")
+
+
+def _settings(rows: DataFrame):
+    return rows.sparkSession._jsparkSession.sessionState().conf()
 
 
 def _key_hash(rows: DataFrame, keys: Sequence[str], prefix: str = "") -> str:
@@ -86,17 +92,16 @@ def _key_hash(rows: DataFrame, keys: Sequence[str], prefix: str = "") -> str:
     return f"xxhash64({values})"
 
 
-def _piece_count(rows: DataFrame, keys: Sequence[str], hot: Mapping[int, int]) -> str:
-    key_hash = _key_hash(rows, keys)
-    hashes = ", ".join(f"{value}L" for value in hot)
-    counts = ", ".join(f"{value}L, {count}" for value, count in hot.items())
+def _piece_count(rows: DataFrame, hot: HotKeys) -> str:
+    key_hash = _key_hash(rows, hot.keys)
+    hashes = ", ".join(f"{value}L" for value in hot.pieces)
+    counts = ", ".join(f"{value}L, {count}" for value, count in hot.pieces.items())
     return f"if({key_hash} IN ({hashes}), map({counts})[{key_hash}], 1)"
 
 
-def equi_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, null_safe: bool = False
+def _equi_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, null_safe: bool
 ) -> DataFrame:
-    """Join on equally named `keys` without balancing, for `rows` that cannot have a hot key."""
     partners = {key: _OTHER + key for key in keys}
     equals = "<=>" if null_safe else "="
     conditions = [f"{quoted(key)} {equals} {quoted(partner)}" for key, partner in partners.items()]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.identifiers import listed, quoted
 from loadwright.operators.grouping import distinct_rows, smallest_per_key
-from loadwright.operators.joins import balanced_join
+from loadwright.operators.joins import HotKeys, balanced_join
 from loadwright.storage.scratch import store
 
 
@@ -24,16 +24,19 @@ def lookup(
     order_by: Sequence[str] | None = None,
     null_safe: bool = False,
     found: str | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Copy the other columns of `table` from its row with the same `keys`; null without one.
 
     Where `table` repeats a key, its smallest row by `order_by` is used. `found` names a boolean
-    column to add, which tells a missing row from a row that holds only nulls.
+    column to add, which tells a missing row from a row that holds only nulls. `hot` is as in
+    `balanced_join`.
     """
     unique = smallest_per_key(table, keys, order_by)
     if found is None:
-        return balanced_join(rows, unique, keys, "left", null_safe)
-    joined = balanced_join(rows, unique.withColumn(found, F.lit(True)), keys, "left", null_safe)
+        return balanced_join(rows, unique, keys, "left", null_safe, hot)
+    marked = unique.withColumn(found, F.lit(True))
+    joined = balanced_join(rows, marked, keys, "left", null_safe, hot)
     return joined.withColumn(found, F.expr(f"{quoted(found)} IS NOT NULL"))
 
 
@@ -52,13 +55,17 @@ def lookup_strict(
 
 
 def unmatched_rows(
-    rows: DataFrame, table: DataFrame, columns: Sequence[str], null_safe: bool = True
+    rows: DataFrame,
+    table: DataFrame,
+    columns: Sequence[str],
+    null_safe: bool = True,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Keep the rows that no row of `table` equals in all `columns`.
 
     Given a business key this finds new rows; given the key and its attributes, new or changed ones.
     """
-    return balanced_join(rows, distinct_rows(table, columns), columns, "left_anti", null_safe)
+    return balanced_join(rows, distinct_rows(table, columns), columns, "left_anti", null_safe, hot)
 
 
 def lookup_split(

@@ -17,6 +17,7 @@ from loadwright.operators.conversions import convert_or_reject
 from loadwright.operators.dimensions import Dimension, scd0_inserts, scd1, scd2
 from loadwright.operators.grouping import latest_per_key, summarize_loads
 from loadwright.operators.history import timeline, versions_from_states
+from loadwright.operators.joins import NO_HOT_KEYS
 from loadwright.operators.lookups import unmatched_rows
 from loadwright.operators.ordering import sort_rows
 from loadwright.plans import model
@@ -158,7 +159,7 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(account)
         .agg(F.expr("min(load_date) AS first_load_date"))
     )
-    unknown = unmatched_rows(accounts, dimension, [account], null_safe=False)
+    unknown = unmatched_rows(accounts, dimension, [account], null_safe=False, hot=NO_HOT_KEYS)
     last_key = _last_key(dimension, model.CUSTOMER)
     keyed = sort_rows(unknown, {account: "asc"}, position="customer_key", start_after=last_key)
     return keyed.select(account, "customer_key", "first_load_date")

@@ -7,6 +7,7 @@ from loadwright.functions.identifiers import listed
 from loadwright.functions.scalars import first_true
 from loadwright.operators.grouping import summarize_loads
 from loadwright.operators.history import join_as_of
+from loadwright.operators.joins import HotKeys
 from loadwright.operators.lookups import lookup
 from loadwright.plans.model import OPERATIONAL_SALES_FIELDS, good_sales
 from loadwright.sources.tables import read_table
@@ -14,13 +15,14 @@ from loadwright.storage.scratch import materialize
 from loadwright.storage.warehouse import Warehouse
 
 
-def resolve_keys(sales: DataFrame, customers: DataFrame, employees: DataFrame) -> DataFrame:
-    """Add each sale's `customer_key` and current `employee_key`, null where there is none."""
-    accounts = customers.select("customer_account_number", "customer_key")
+def keyed_sales(staged: DataFrame, customers: DataFrame, employees: DataFrame) -> DataFrame:
+    """The good sales, with `customer_key` and current `employee_key`; null where there is none."""
+    account, seller = ["customer_account_number"], ["employee_identifier"]
+    accounts = customers.select(*account, "customer_key")
     current = employees.where("current_flag = 1")
     staff = current.selectExpr("employee_id AS employee_identifier", "employee_key")
-    with_customer = lookup(sales, accounts, ["customer_account_number"])
-    return lookup(with_customer, staff, ["employee_identifier"])
+    with_customer = lookup(good_sales(staged), accounts, account, hot=HotKeys(staged, account))
+    return lookup(with_customer, staff, seller, hot=HotKeys(staged, seller))
 
 
 def load_fact_sales(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -31,7 +33,7 @@ def load_fact_sales(spark: SparkSession, data_dir: str, warehouse: str | None =
     staged = read_table(spark, data_dir, "stg_sales")
     customers = read_table(spark, data_dir, "dim_customer")
     employees = read_table(spark, data_dir, "dim_employee")
-    facts = resolve_keys(good_sales(staged), customers, employees).select(
+    facts = keyed_sales(staged, customers, employees).select(
         "row_id",
         "load_date",
         "order_number",
@@ -44,29 +46,30 @@ def load_fact_sales(spark: SparkSession, data_dir: str, warehouse: str | None =
     )
     target = Warehouse(spark, warehouse)
     table = target.load_table("fact_sales")
-    table.put_each(facts, facts.load_date, replacing=map(str, summarize_loads(staged, "load_date")))
+    loads = {str(day) for day in summarize_loads(staged, "load_date")}
+    table.put_each(facts, facts.load_date, replacing=loads)
 
-    stored = table.read()
     unresolved = summarize_loads(
-        stored,
+        table.read(lambda load: load in loads),
         "load_date",
         without_customer="count_if(customer_key IS NULL)",
         without_employee="count_if(employee_key IS NULL)",
     )
     target.report("fact_sales unresolved keys", {str(day): n for day, n in unresolved.items()})
-    return stored
+    return table.read()
 
 
 def load_fact_sales_as_of(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
     """Store each good sale with the employee version that was in force on its order date."""
-    sales = good_sales(read_table(spark, data_dir, "stg_sales"))
-    sales = sales.select("row_id", "employee_identifier", "order_date", "sub_total")
+    staged, seller = read_table(spark, data_dir, "stg_sales"), "employee_identifier"
+    sales = good_sales(staged).select("row_id", seller, "order_date", "sub_total")
     versions = read_table(spark, data_dir, "dim_employee").selectExpr(
-        "employee_id AS employee_identifier", "employee_key", "country", "start_date", "end_date"
+        f"employee_id AS {seller}", "employee_key", "country", "start_date", "end_date"
     )
-    dated = join_as_of(sales, versions, "employee_identifier", "order_date", "employee_key")
+    hot = HotKeys(staged, [seller])
+    dated = join_as_of(sales, versions, seller, "order_date", "employee_key", hot)
     misses = {
         "no_input": "nullif(employee_identifier, '') IS NULL OR order_date IS NULL",
         "unknown_employee": "NOT known",
@@ -101,7 +104,8 @@ def settle_orders(rows: DataFrame, *within: str) -> DataFrame:
 def upsert_orders(orders: DataFrame, sent: DataFrame) -> DataFrame:
     """Merge two sets of settled orders. Which of them is the newer does not matter.
 
-    Only the order numbers are shuffled to find the few re-sent orders; all others pass through.
+    Re-sent orders are found by their numbers alone. While those few can be broadcast, all other
+    orders pass through without a shuffle.
     """
     key = ["order_number"]
     resent = materialize(orders.select(key).join(sent, key, "left_semi"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.scalars import all_true, first_true
 from loadwright.operators.columns import union_all
+from loadwright.operators.joins import NO_HOT_KEYS, HotKeys
 from loadwright.operators.lookups import lookup, unmatched_rows
 from loadwright.plans import model
 from loadwright.sources.tables import read_table
@@ -22,11 +23,14 @@ def preview_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     account, members = model.CUSTOMER.business_key, model.CUSTOMER.member_columns
     dimension = read_table(spark, data_dir, "dim_customer")
     pending = read_table(spark, data_dir, "ods_customers", "loaded_at", *members)
-    pending = pending.where(f"{account} IS NOT NULL").distinct()
-    keyed = lookup(pending, dimension.select(account, "customer_key"), [account])
-    compared = lookup(keyed, dimension.select(*members), members, null_safe=True, found="_equal")
+    pending = pending.where(f"{account} IS NOT NULL")
+    stored, keys = dimension.select(*members), dimension.select(account, "customer_key")
+    compared = lookup(
+        pending.distinct(), stored, members, null_safe=True, found="_equal", hot=NO_HOT_KEYS
+    )
+    keyed = lookup(compared, keys, [account], hot=HotKeys(pending, [account]))
     change = first_true({"new": "customer_key IS NULL", "unchanged": "_equal"}, default="changed")
-    return compared.select(*pending.columns, change.alias("change_type"), "customer_key")
+    return keyed.select(*pending.columns, change.alias("change_type"), "customer_key")
 
 
 def conflicting_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +78,7 @@ def unmatched_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("min(load_date) AS first_load_date"),
         F.expr("max(load_date) AS last_load_date"),
     )
-    return unmatched_rows(counted, union_all(known), keys)
+    return unmatched_rows(counted, union_all(known), keys, hot=NO_HOT_KEYS)
 
 
 def strict_conversion_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.scalars import first_true
 from loadwright.operators.grouping import aggregate, latest_per_key
+from loadwright.operators.joins import NO_HOT_KEYS
 from loadwright.operators.lookups import lookup
 from loadwright.plans.model import SALES_CONVERSIONS, good_sales, parse_amount
 from loadwright.sources.tables import read_table
@@ -35,19 +36,20 @@ def aggregate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def margin_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, cost and margin by customer geography and month. A re-sent order counts once."""
     sales = good_sales(read_table(spark, data_dir, "stg_sales").where("order_number != ''"))
-    values = "customer_account_number", "order_date", "sub_total", "total_cost"
+    account = "customer_account_number"
+    values = account, "order_date", "sub_total", "total_cost"
     sent = sales.select("order_number", "load_date", "row_id", *values)
     orders = latest_per_key(sent, ["order_number"], ["load_date", "row_id"])
-    monthly = orders.groupBy(values[0], F.trunc("order_date", "month").alias("order_month")).agg(
+    monthly = orders.groupBy(account, F.trunc("order_date", "month").alias("order_month")).agg(
         F.expr("count(*) AS order_count"),
         F.expr(f"sum(CAST(sub_total AS {SUMMAND})) AS revenue"),
         F.expr(f"sum(CAST(total_cost AS {SUMMAND})) AS cost"),
         F.expr(f"sum(CAST(sub_total - total_cost AS {SUMMAND})) AS margin"),
     )
     customers = read_table(
-        spark, data_dir, "dim_customer", values[0], "customer_key", "continent", "country"
+        spark, data_dir, "dim_customer", account, "customer_key", "continent", "country"
     )
-    located = lookup(monthly, customers, [values[0]], order_by=["customer_key"])
+    located = lookup(monthly, customers, [account], order_by=["customer_key"], hot=NO_HOT_KEYS)
     amounts = "revenue", "cost", "margin"
     totals = (f"CAST(sum({name}) AS decimal(28,4)) AS {name}" for name in amounts)
     return located.groupBy("continent", "country", "order_month").agg(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadwright.operators.columns import union_all
 from loadwright.operators.conversions import convert_or_reject, is_rejected
 from loadwright.operators.grouping import distinct_rows
-from loadwright.operators.joins import equi_join
+from loadwright.operators.joins import NO_HOT_KEYS, balanced_join
 from loadwright.plans import model
 from loadwright.plans.cleansing import dates_at_midnight
 from loadwright.session import run_together
@@ -83,6 +83,8 @@ class SalesQualityMetrics(BatchwiseJob):
 
         if self._seen.exists():
             known = self._seen.read(lambda label: label.split()[0] in days and not is_own(label))
-            rows = equi_join(rows, known, rows.columns, "left_anti", null_safe=True)
+            rows = balanced_join(
+                rows, known, rows.columns, "left_anti", null_safe=True, hot=NO_HOT_KEYS
+            )
         self._seen.put_each(rows, F.concat_ws(" ", "load_date", F.lit(load)))
         return self._seen.read(is_own)
