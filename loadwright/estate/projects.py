@@ -18,7 +18,7 @@ from loadwright.storage import filesystem
 from loadwright.storage.scratch import materialize, read_parquet
 from loadwright.storage.warehouse import Warehouse
 
-_MAPPING_IDENTITY = ("project_id", "file_id", "flow_ref", "destination_ref", "ordinal")
+_IDENTITY = ("project_id", "file_id", "flow_ref", "destination_ref", "ordinal")
 
 
 def read_project_folders(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,8 +83,10 @@ def analyze_projects(
     """
     files = read_project_folders(spark, folder)
     chosen = packages.only_package(files, package)
-    parsed = materialize(packages.parse_files(chosen, Detail.COLUMNS))
-    mappings = materialize(as_mapping_sheet(package_mappings(parsed), *_MAPPING_IDENTITY))
+    # Only the mappings need columns. Parsing twice keeps all other results from reading them.
+    drafted = package_mappings(packages.parse_files(chosen, Detail.COLUMNS))
+    parts = packages.parse_files(chosen, Detail.COMPONENTS), as_mapping_sheet(drafted, *_IDENTITY)
+    parsed, mappings = run_together(spark, (partial(materialize, rows) for rows in parts))
     findings = validation.flagged(validation.with_findings(mappings.where(F.lit(validate))))
     graph = build_graph(parsed)
     summary = summarize_projects(files, parsed, mappings, findings)

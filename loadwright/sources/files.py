@@ -16,10 +16,14 @@ from pyspark.sql.types import StructType
 
 from loadwright.functions.names import FORMAT_ENDINGS, OTHER_FORMAT
 from loadwright.storage import filesystem
+from loadwright.storage.scratch import materialize
 
 PATH = "_path"
 FAULT = "_fault"
 
+FILES_PER_TASK = 1_000
+BYTES_PER_TASK = 32 * 2**20
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -64,12 +68,16 @@ class FileSet:
     def contents(self) -> DataFrame:
         """One row per file with its bytes as `content`, for formats that cannot be split."""
         scan = self.scan("binaryFile")
-        scanned = scan.select(decoded_path(), "content")
-        # Spark lists files of no bytes but does not scan them, and an empty delivery is a fault.
-        if scan.count() == len(scan.inputFiles()):
+        uris = scan.inputFiles()
+        # Spark gives a task a few dozen files however small they are, which makes far too many.
+        tasks = max(self.spark.sparkContext.defaultParallelism, len(uris) // FILES_PER_TASK)
+        found, size = scan.coalesce(tasks).selectExpr("count(*)", "nvl(sum(length), 0)").first()
+        scanned = scan.coalesce(tasks + size // BYTES_PER_TASK).select(decoded_path(), "content")
+        if found == len(uris):
             return scanned
-        empty = listed_paths(scan).join(scanned.select(PATH), PATH, "left_anti")
-        return scanned.unionByName(empty.withColumn("content", F.lit(b"")))
+        # Spark lists files of no bytes but does not scan them, and an empty delivery is a fault.
+        empty = paths_of(self.spark, uris).join(scanned.select(PATH), PATH, "left_anti")
+        return scanned.unionByName(materialize(empty).withColumn("content", F.lit(b"")))
 
 
 @contextmanager
@@ -85,10 +93,10 @@ def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_LISTING_TASKS)
 
 
-def listed_paths(scan: DataFrame) -> DataFrame:
-    """The `_path` of every file that Spark listed when it planned `scan`."""
-    uris = pa.table({"_uri": pa.array(scan.inputFiles(), pa.string())})
-    return scan.sparkSession.createDataFrame(uris).select(decoded_path())
+def paths_of(spark: SparkSession, uris: list[str]) -> DataFrame:
+    """The `_path` of each file in the list that Spark made to plan a scan."""
+    listing = pa.table({"_uri": pa.array(uris, pa.string())})
+    return spark.createDataFrame(listing).select(decoded_path())
 
 
 def decoded_path() -> Column:
