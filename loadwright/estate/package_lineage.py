@@ -69,7 +69,8 @@ def trace_package_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     traced = _join(traced, _sources(columns), "origin", how="left")
     rules = _rules_in_order(columns, links, readings)
     traced = _join(traced, rules, "destination_no", "written", "origin", how="left")
-    return as_mapping_sheet(traced, "file_id", "flow_ref", "destination_ref", "ordinal")
+    identity = "file_id", "flow_ref", "destination_ref", "ordinal", "source_ref"
+    return as_mapping_sheet(traced, *identity)
 
 
 def _join(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner") -> DataFrame:

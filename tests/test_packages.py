@@ -101,8 +101,8 @@ def test_traced_rules_reach_the_same_sources_as_plain_lineage(spark, data_dir):
     sheet = package_lineage.trace_package_rules(spark, data_dir).where("source_column IS NOT NULL")
     lineage = Estate(table_rows(data_dir, "package_files")).package_column_lineage()
     assert_rows(
-        sheet.select("file_id", "destination_ref", "target_column", "source_column"),
-        [(*row[:3], row[4]) for row in lineage if row[4] is not None],
+        sheet.select("file_id", "destination_ref", "target_column", "source_ref", "source_column"),
+        [row for row in lineage if row[4] is not None],
     )
 
 
