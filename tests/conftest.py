@@ -11,14 +11,20 @@ from tests.crowding import crowd_tables
 from tests.spoiling import spoil_tables
 from tests.support import setting
 
+# Tests are many tiny jobs, which repay neither the optimizing compiler nor a task per core.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "3",
+        "spark.driver.extraJavaOptions": QUICK_JVM,
         "spark.driver.memory": "2g",
-        # Tests are many short jobs, which never repay the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }
