@@ -1,7 +1,9 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Iterator, Mapping, Sequence
+import functools
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,11 @@ LEAN_WRITES = {
     "parquet.compression.codec.zstd.level": "1",
 }
 
+# The bitmap of `likely_among` has at most this many words of 64 bits.
+BITMAP_WORDS = 2**20
+
+_open_steps: ContextVar[list[Stored]] = ContextVar("open_steps")
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
@@ -30,10 +37,41 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def keep(rows: DataFrame, partition_by: Sequence[str] = (), **measures: str) -> Stored:
+def keep(rows: DataFrame, **measures: str) -> Stored:
     """Store a step's result in the shared folder, where it outlives any executor."""
     with settings(rows.sparkSession, LEAN_WRITES):
-        return store(rows, partition_by, **measures)
+        stored = store(rows, **measures)
+    _open_steps.get([]).append(stored)
+    return stored
+
+
+def frees_its_steps(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator store its result, and then remove what it kept on the way there."""
+
+    @functools.wraps(operator)
+    def run(*arguments, **options) -> DataFrame:
+        outer = _open_steps.set(steps := [])
+        try:
+            result = operator(*arguments, **options)
+        finally:
+            _open_steps.reset(outer)
+        stored = keep(result)
+        for step in steps:
+            step.folder.remove()
+        return stored.rows
+
+    return run
+
+
+def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` is wanted, and by chance a few more, without shuffling `rows`.
+
+    Wanted keys are hashed into a bitmap of bounded size. The fuller it is, the more rows pass.
+    """
+    word, bit = f"pmod(xxhash64({key}) >> 6, {BITMAP_WORDS})", f"1L << int(xxhash64({key}) & 63)"
+    bitmap = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    is_set = F.expr(f"_word = {word} AND _bits & ({bit}) != 0")
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

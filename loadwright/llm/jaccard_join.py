@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from loadwright.graphs.components import connected_components
 from loadwright.llm.arrays import offsets_of
 from loadwright.llm.chunks import Batches, chunks, map_partitions
-from loadwright.llm.frames import keep, one_per_id
+from loadwright.llm.frames import frees_its_steps, keep, likely_among, one_per_id
 from loadwright.llm.prefix_signatures import CLASS_LIMITS, signatures
 from loadwright.llm.recurring import Occurrences, recurring
 from loadwright.llm.words import shingle_sets
@@ -36,6 +36,7 @@ FEW_PAIRS = 4
 _MEMBER = "struct(doc_id, size, reach, component)"
 
 
+@frees_its_steps
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Per `doc_id`: `n_shingles`, and `component_id`, the smallest id that links lead to.
 
@@ -49,14 +50,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         raise ValueError("percent must be 1 to 100, and width at least 1")
     docs = one_per_id(docs.selectExpr("bigint(doc_id) AS doc_id", "text"))
     sets = keep(_describe_sets(docs, width)).rows
-    classes = sets.where("digest IS NOT NULL").groupBy("digest")
-    classes = keep(classes.agg(F.min("doc_id").alias("doc_id"), F.min("size").alias("size")),
-                   shingles="nvl(sum(size), 0)")
-    sizes = classes.rows.drop("digest")
+    firsts = F.min("doc_id").alias("doc_id"), F.min("size").alias("size")
+    classes = keep(sets.dropna().groupBy("digest").agg(*firsts), shingles="nvl(sum(size), 0)")
+    # A hash join spares sorting the wide rows that these narrow ones are joined with.
+    sizes = classes.rows.drop("digest").hint("shuffle_hash")
     texts = keep(docs.join(sizes, "doc_id", "left_semi")).rows
 
-    members = keep(_signatures(texts, sizes, width, percent, classes.measures["shingles"])).rows
-    suspects = keep(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")).rows
+    members = _signatures(texts, sizes, width, percent, classes.measures["shingles"])
+    suspects = keep(likely_among(texts, members, "doc_id")).rows
     components = _components(members, suspects, width, percent)
 
     labelled = classes.rows.join(components, "doc_id", "left")
@@ -82,6 +83,7 @@ def _describe_sets(docs: DataFrame, width: int) -> DataFrame:
     return described.withColumn("digest", F.when(can_link, F.col("digest")))
 
 
+@frees_its_steps
 def _signatures(
     texts: DataFrame, sizes: DataFrame, width: int, percent: int, shingles: int
 ) -> DataFrame:

@@ -31,7 +31,7 @@ from loadwright.llm.arrays import (
     shifted,
 )
 from loadwright.llm.chunks import Batches, chunks, map_partitions, text_function
-from loadwright.llm.frames import keep, merge_marks, one_per_id, with_spans
+from loadwright.llm.frames import frees_its_steps, keep, merge_marks, one_per_id, with_spans
 from loadwright.llm.recurring import Occurrences, recurring
 from loadwright.llm.run_length_index import MAX_POSITIONS, RunLengthIndex
 from loadwright.operators.columns import union_all
@@ -62,6 +62,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     return marked.withColumns({"n_bytes": n_bytes, "kept": rest["kept"], "text": rest["text"]})
 
 
+@frees_its_steps
 def repeated_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
     """The maximal repeated byte ranges of the documents that have any. Ids must be distinct."""
     if not 0 < 2 * min_bytes * SNIPPETS_PER_ANCHOR <= MAX_POSITIONS:
