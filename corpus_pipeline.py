@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loadwright.llm import jobs
 from loadwright.llm.exact_dedup import ExactDeduplicator
-from loadwright.llm.frames import keep, one_per_id
+from loadwright.llm.frames import frees_its_steps, keep, one_per_id
 from loadwright.llm.jaccard_join import near_duplicate_groups
 from loadwright.llm.substring_dedup import remove_repeats
 from loadwright.operators.python_rows import spread_if_small
@@ -33,18 +33,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that are equal but for the case of A to Z, keep the one with the largest id."""
-    # The stream follows files, and `docs` may be any DataFrame.
-    source = keep(docs.select(*COLUMNS)).folder.path
-    deduplicator = ExactDeduplicator(Warehouse(spark), "document_digests", source)
-    deduplicator.catch_up()
-    return deduplicator.survivors()
+    docs = one_per_id(docs.select(*COLUMNS))
+    return _without(docs, _exact_copies(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the document with the smallest id."""
     docs = one_per_id(docs.select(*COLUMNS))
     copies = near_duplicate_groups(spread_if_small(docs)).where("doc_id != component_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    return _without(docs, copies)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,6 +77,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+@frees_its_steps
+def _exact_copies(docs: DataFrame) -> DataFrame:
+    # The stream follows files, and `docs` may be any DataFrame.
+    source = keep(docs.select("doc_id", "text")).folder.path
+    deduplicator = ExactDeduplicator(Warehouse(docs.sparkSession), "document_digests", source)
+    deduplicator.catch_up()
+    return deduplicator.decisions().where("NOT kept").select("doc_id")
+
+
+def _without(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """Drop documents by id, with a hash join that spares sorting their texts."""
+    return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti")
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
     parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
