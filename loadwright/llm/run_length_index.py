@@ -40,6 +40,7 @@ class RunLengthIndex:
         # A run's first suffix then lands below the last suffix of the run before it in that order.
         self._new_sources = np.empty_like(first_samples)
         self._new_sources[by_symbol] = np.roll(last_samples[by_symbol], 1) - 1
+        self._new_sources[by_symbol[: len(terminators) + 1]] = terminators[-1]
         self._new_lengths = _common_prefix(words, room, first_samples - 1, self._new_sources)
 
         padded = np.append(opens_run, np.zeros(-len(text) % 64, bool))
