@@ -27,7 +27,7 @@ def read_project_folders(spark: SparkSession, folder: str) -> DataFrame:
     `project_id` is the subfolder's name, '' for files outside any, and `file_id` a file's path.
     """
     below = F.regexp_replace(PATH, rf"\A(/[^/]+){{{filesystem.depth(spark, folder)}}}/", "")
-    files = FileSet(spark, (folder,)).contents().withColumn("file_id", below)
+    files = FileSet.of(spark, folder).contents().withColumn("file_id", below)
     return files.selectExpr(
         "regexp_extract(file_id, '^([^/]*)/') AS project_id",
         "file_id",

@@ -20,7 +20,6 @@ from loadwright.sources.delimited import read_by_header
 from loadwright.sources.files import FAULT, PATH, FileSet
 from loadwright.sources.tables import read_table
 from loadwright.storage.scratch import materialize
-from loadwright.storage.tables import Export
 from loadwright.storage.warehouse import Warehouse
 
 REQUIRED_FIELDS = ("source_column", "target_table", "target_column", "data_type")
@@ -135,8 +134,7 @@ def summarize_findings(findings: DataFrame) -> DataFrame:
 
 def read_sheets(spark: SparkSession, folder: str, id_type: str = "string") -> DataFrame:
     """Read the CSV sheets of a folder or export by their headers. Any column may be absent."""
-    export = Export(spark, folder)
-    rows = read_by_header(FileSet(spark, (export.folder if export.exists() else folder,), _SHEETS))
+    rows = read_by_header(FileSet.of(spark, folder, _SHEETS))
     if unreadable := rows.where(f"{FAULT} IS NOT NULL").first():
         raise ValueError(f"sheets must be UTF-8, which {unreadable[PATH]} is not")
     schema = StructType.fromDDL(f"mapping_id {id_type}, project_id {id_type}, {MAPPING_FIELDS}")

@@ -3,6 +3,9 @@
 A night runs in stages, and a stage starts only when the one before has wholly succeeded. Each
 finished stage is recorded in the warehouse, so a stopped run resumes where it left off. A stage
 that was cut short before its record is safe to repeat.
+
+A night that lands after a later one was loaded runs like any other, but adds only members that the
+dimensions do not know. It never puts old values over new ones or changes a published key.
 """
 
 import logging
@@ -17,7 +20,7 @@ from loadwright.functions.scalars import first_true
 from loadwright.operators.columns import conform, no_rows, union_all
 from loadwright.operators.dimensions import scd1, scd2
 from loadwright.plans import cleansing, model, staging
-from loadwright.plans.dimensions import StoredDimension, with_opening_key
+from loadwright.plans.dimensions import Merge, StoredDimension, with_opening_key
 from loadwright.session import run_together
 from loadwright.sources.landing import Landing
 from loadwright.storage.records import RecordLog
@@ -27,8 +30,6 @@ from loadwright.storage.warehouse import Warehouse
 OK = "ok"
 STAGING_FAILED = "staging_failed"
 CLEANSING_FAILED = "cleansing_failed"
-# A night that comes up after a later one was loaded would put old values over new ones.
-TOO_LATE = "too_late"
 
 REPORT_SCHEMA = """
     load_date date, status string, good_sales bigint, rejected_sales bigint,
@@ -80,7 +81,7 @@ class NightlyLoad:
             if night > run_date or not (state or self._has_files(night)):
                 continue
             if state is None or (retry_failed and state["status"] != OK):
-                state = {"status": TOO_LATE if begun and night < begun[-1] else OK, "stages": []}
+                state = {"status": OK, "stages": [], "late": any(night < other for other in begun)}
             reports.append({"load_date": night} | self._finish(night, state))
         return self.spark.createDataFrame(reports, REPORT_SCHEMA)
 
@@ -101,11 +102,13 @@ class NightlyLoad:
 
     def _finish(self, night: date, state: dict) -> dict:
         """Run the stages that `state` does not list yet, recording the state after each."""
+        merge = partial(self._merge, late=state.get("late", False))
+        add_versions = partial(scd2, as_of=night)
         stages = {
             "staging": self._stage,
             "cleansing": self._cleanse,
-            "customer dimension": self._merge_customers,
-            "employee dimension": self._merge_employees,
+            "customer dimension": partial(merge, self.customers, "ods_customers", scd1),
+            "employee dimension": partial(merge, self.employees, "ods_employees", add_versions),
         }
         for name, stage in stages.items():
             if state["status"] != OK or name in state["stages"]:
@@ -169,13 +172,14 @@ class NightlyLoad:
         table.publish(draft, str(night))
         return draft.measures["row_count"]
 
-    def _merge_customers(self, night: date) -> dict:
-        self.customers.apply(str(night), self.warehouse.table("ods_customers").read(), scd1)
-        return {}
-
-    def _merge_employees(self, night: date) -> dict:
-        batch = self.warehouse.table("ods_employees").read()
-        self.employees.apply(str(night), batch, partial(scd2, as_of=night))
+    def _merge(
+        self, dimension: StoredDimension, source: str, merge: Merge, night: date, late: bool
+    ) -> dict:
+        batch = self.warehouse.table(source).read()
+        if late:
+            batch = batch.join(dimension.table.read(), dimension.shape.business_key, "left_anti")
+            self.warehouse.report(f"{source} late loads", {"night": str(night)}, logging.WARNING)
+        dimension.apply(str(night), batch, merge)
         return {}
 
 
@@ -191,7 +195,6 @@ def preflight(landing: Landing) -> DataFrame:
     """Tell how each night would end, with the number of faults behind it, without loading any.
 
     Nights do not depend on each other before the dimension merges, so all are checked at once.
-    A night whose files hold no rows has nothing to check and is left out.
     """
 
     def read(feed: staging.StagedFeed) -> DataFrame:
@@ -203,8 +206,10 @@ def preflight(landing: Landing) -> DataFrame:
         cleansing.check_customers(sales, geography),
         cleansing.check_employees(employees, geography),
     ]
+    delivered = {(night,) for feed in staging.FEEDS for night in landing.deliveries(feed.name)}
     faults = union_all(
-        [rows.selectExpr("load_date", "fault AS in_staging") for rows in staged]
+        [landing.spark.createDataFrame(sorted(delivered), "load_date date")]
+        + [rows.selectExpr("load_date", "fault AS in_staging") for rows in staged]
         + [rows.selectExpr("load_date", "fault AS in_cleansing") for rows in cleansed]
     )
     nights = faults.groupBy("load_date").agg(

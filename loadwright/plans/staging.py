@@ -50,4 +50,5 @@ def stage_feed(feed: StagedFeed, landing: Landing, warehouse: Warehouse) -> Data
     Returns the rows of every night, each with its own `fault` and its night's `load_ok`.
     """
     rows = feed.read(landing)
-    return warehouse.reload_latest_clean(feed.table, rows, rows.drop("fault").columns)
+    columns, nights = rows.drop("fault").columns, landing.deliveries(feed.name)
+    return warehouse.reload_latest_clean(feed.table, rows, columns, delivered=nights)

@@ -19,16 +19,18 @@ from loadwright.storage.scratch import materialize
 DEFAULT_SHEET = "Sheet1"
 
 
-def read_by_extension(files: FileSet, columns: Sequence[str] | None = None) -> DataFrame:
+def read_by_extension(
+    files: FileSet, columns: Sequence[str] | None = None, mend_bytes: bool = False
+) -> DataFrame:
     """Read each file in the format that its name announces, matching columns by name.
 
     The result has `columns`, or by default every column found. An empty or absent value is null,
     so one record reads the same in every format. A file that cannot be read gives one row with a
-    `_fault`.
+    `_fault`. With `mend_bytes`, text that is not UTF-8 keeps its rows, with U+FFFD for bad bytes.
     """
     readers = {
-        "csv": read_by_header,
-        "delimited": partial(read_by_header, separator="|", quoting=False),
+        "csv": partial(read_by_header, mend_bytes=mend_bytes),
+        "delimited": partial(read_by_header, separator="|", quoting=False, mend_bytes=mend_bytes),
         "parquet": _read_parquet,
         "excel": partial(_read_workbooks, columns=columns),
     }

@@ -23,6 +23,9 @@ from loadwright.storage.scratch import materialize
 
 MAX_HEADERS = 10_000
 
+# Up to this many files that cannot be split are picked by name; with more, all are read whole.
+NAMED_FILES = 10_000
+
 _IN_FIRST_SPLIT = "_metadata.file_block_start = 0"
 
 # Quotes inside a quoted field are doubled, and no other character escapes anything.
@@ -62,29 +65,33 @@ def read_by_position(files: FileSet, layout: Layout) -> DataFrame:
     return checked.select(decoded_path(), *values, FAULT).toDF(PATH, *layout.columns, FAULT)
 
 
-def read_by_header(files: FileSet, separator: str = ",", quoting: bool = True) -> DataFrame:
+def read_by_header(
+    files: FileSet, separator: str = ",", quoting: bool = True, mend_bytes: bool = False
+) -> DataFrame:
     """Read UTF-8 files whose headers may differ, as text under the union of their column names.
 
-    An empty field is null, as is a column that a file lacks. A file that is not UTF-8 gives one
-    row with the fault 'unreadable'. With `quoting`, fields may stand in double quotes.
+    An empty field is null, as is a column that a file lacks. With `quoting`, fields may stand in
+    double quotes. A file that ends inside such a field gives one row with the fault 'unreadable'.
+    So does one that is not UTF-8, unless `mend_bytes` turns its bad bytes into U+FFFD.
     """
-    layouts = materialize(_inspect_files(files))
+    layouts = materialize(_inspect_files(files, mend_bytes))
+    unsplit = _files_to_read_whole(layouts) if quoting else None
+    if unsplit is not None:
+        layouts = materialize(_fault_open_quotes(layouts, files, unsplit, separator))
     readable = layouts.where("_readable")
-    by_header = readable.groupBy("_header").agg(F.xxhash64("_header"), F.bool_or("_spans_lines"))
+    by_header = readable.groupBy("_header").agg(F.xxhash64("_header"))
     found = by_header.take(MAX_HEADERS + 1)
     if len(found) > MAX_HEADERS:
         raise ValueError(f"over {MAX_HEADERS} different first lines: do these files have headers?")
-    headers = {key: _column_names(line, separator, quoting) for line, key, _ in found}
+    headers = {key: _column_names(line, separator, quoting) for line, key in found}
 
     field_names = _field_names(headers.values())
-    fields = files.scan(
-        "csv",
-        StructType([StructField(name, StringType()) for name in field_names]),
-        header=True,
-        sep=separator,
-        multiLine=quoting and any(spans for _, _, spans in found),
-        **(_DOUBLED_QUOTES if quoting else {"quote": ""}),
-    )
+    schema = StructType([StructField(name, StringType()) for name in field_names])
+    options = {"header": True, "sep": separator, **(_DOUBLED_QUOTES if quoting else {"quote": ""})}
+    fields = files.scan("csv", schema, **options)
+    if unsplit is not None:
+        whole = files.scan("csv", schema, multiLine=True, **options)
+        fields = fields.where(~unsplit).union(whole.where(unsplit))
     # One short row per file, of known size: broadcast if small, else split by adaptive execution.
     kinds = readable.selectExpr("_uri", "xxhash64(_header) AS _layout")
     rows = fields.join(kinds, "_uri").select(decoded_path(), *_bind_columns(headers, field_names))
@@ -112,18 +119,38 @@ def _drop_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         previous = opened[-1].as_py()
 
 
-def _inspect_files(files: FileSet) -> DataFrame:
+def _inspect_files(files: FileSet, mend_bytes: bool) -> DataFrame:
     """Per file: its header, whether it is UTF-8, and whether a quoted field spans lines."""
     place = F.expr(f"if({_IN_FIRST_SPLIT}, monotonically_increasing_id(), NULL)")
     lines = files.scan("text").withColumn("place", place).where("trim(value) != ''")
     quotes = "octet_length(value) - octet_length(replace(value, '\"'))"
     return lines.groupBy("_uri").agg(
-        F.expr("min_by(value, place) AS _header"),
-        F.expr("bool_and(is_valid_utf8(value)) AS _readable"),
+        F.expr("make_valid_utf8(min_by(value, place)) AS _header"),
+        F.expr(f"bool_and({mend_bytes} OR is_valid_utf8(value)) AS _readable"),
         F.expr(f"bool_or(({quotes}) % 2 = 1) AS _spans_lines"),
     )
 
 
+def _files_to_read_whole(layouts: DataFrame) -> Column | None:
+    """A condition on `_uri` for the files whose fields may span lines; None if there are none."""
+    uris = layouts.where("_spans_lines").select("_uri").orderBy("_uri").take(NAMED_FILES + 1)
+    if len(uris) > NAMED_FILES:
+        return F.lit(True)
+    return F.col("_uri").isin([uri for (uri,) in uris]) if uris else None
+
+
+def _fault_open_quotes(
+    layouts: DataFrame, files: FileSet, suspects: Column, separator: str
+) -> DataFrame:
+    """Mark as unreadable the files whose last field opens a quote and never closes it."""
+    ends, opened = rf"{re.escape(separator)}\r\n", '"(?:[^"]++|"")*+'
+    field = rf'(?:{opened}"|(?!"))[^{ends}]*+[{ends}]'
+    texts = files.scan("text", wholetext=True).where(suspects)
+    unclosed = texts.where(F.col("value").rlike(rf"\A\ufeff?+(?:{field})*+{opened}\z"))
+    marked = layouts.join(unclosed.selectExpr("_uri", "true AS _unclosed"), "_uri", "left")
+    return marked.withColumn("_readable", F.expr("_readable AND _unclosed IS NULL"))
+
+
 def _column_names(header: str, separator: str, quoting: bool) -> list[str]:
     mode = csv.QUOTE_MINIMAL if quoting else csv.QUOTE_NONE
     return next(csv.reader([header.removeprefix("\ufeff")], delimiter=separator, quoting=mode))

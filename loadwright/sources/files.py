@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadwright.functions.names import FORMAT_ENDINGS, OTHER_FORMAT
+from loadwright.sources import hidden
 from loadwright.storage import filesystem
-from loadwright.storage.scratch import materialize
+from loadwright.storage.scratch import materialize, scratch_folder
 
 PATH = "_path"
 FAULT = "_fault"
@@ -29,19 +30,27 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 @dataclass(frozen=True)
 class FileSet:
-    """The files at or below `paths` whose names match the glob `pattern`.
-
-    As everywhere in Spark, names that start with `_` or `.` are hidden.
-    """
+    """The files at or below `paths` whose names match the glob `pattern`."""
 
     spark: SparkSession
     paths: tuple[str, ...]
     pattern: str = "*"
 
+    @classmethod
+    def of(cls, spark: SparkSession, folder: str, pattern: str = "*") -> "FileSet":
+        """The matching files of an existing folder, with those that Spark would hide."""
+        with few_listing_tasks(spark):
+            if not hidden.has_hidden_files(spark, folder):
+                return cls(spark, (folder,), pattern)
+        mirror = scratch_folder(spark, "mirror")
+        mirror.create()
+        hidden.mirror_hidden_files(spark, folder, mirror.path)
+        return cls(spark, (folder, mirror.path), or_hidden(pattern))
+
     @classmethod
     def under(cls, spark: SparkSession, folder: str, pattern: str = "*") -> "FileSet":
-        """The matching files of a folder; none if the folder does not exist yet."""
-        return cls(spark, (folder,) if filesystem.exists(spark, folder) else (), pattern)
+        """Like `of`, with no files if the folder does not exist yet."""
+        return cls.of(spark, folder, pattern) if filesystem.exists(spark, folder) else cls(spark, ())
 
     @classmethod
     def at(cls, spark: SparkSession, uris: Iterable[str]) -> "FileSet":
@@ -80,6 +89,11 @@ class FileSet:
         return scanned.unionByName(materialize(empty).withColumn("content", F.lit(b"")))
 
 
+def or_hidden(pattern: str) -> str:
+    """Widen a pattern of file names to the copies of hidden files that match it."""
+    return f"{{,{hidden.MARK}}}{pattern}"
+
+
 @contextmanager
 def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
     """List files with a task per core, not one per path, unless the session says otherwise."""
@@ -102,4 +116,5 @@ def paths_of(spark: SparkSession, uris: list[str]) -> DataFrame:
 def decoded_path() -> Column:
     """A file's plain path: its `_uri` without scheme, host and percent-encoding."""
     path = "regexp_replace(_uri, '^[^/]*(//[^/]*)?', '')"
+    path = f"if(contains(_uri, '{hidden.MARK}'), {hidden.original_path(path)}, {path})"
     return F.expr(f"url_decode(replace({path}, '+', '%2B')) AS {PATH}")

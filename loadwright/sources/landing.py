@@ -48,8 +48,12 @@ class Landing:
         names = filesystem.list_names(self.spark, self.locate(feed)[0], _NIGHT_FOLDER)
         return [date.fromisoformat(name) for name in names]
 
+    def deliveries(self, feed: str) -> list[date]:
+        """The nights on which a feed has files, even if those hold no rows."""
+        return [night for night in self.nights(feed) if self.has_files(feed, night)]
+
     def has_files(self, feed: str, night: date) -> bool:
-        return bool(self.files(feed, night).scan("binaryFile").inputFiles())
+        return len(self.files(feed, night).scan("binaryFile")._jdf.inputFiles()) > 0
 
 
 def _path_part(from_end: int) -> str:

@@ -22,6 +22,7 @@ MAX_COLUMNS = 16_384
 ROWS_PER_CHUNK = 1_000
 
 _CHUNK = f"{PATH} string, {FAULT} string, header array<string>, rows array<array<string>>"
+_IS_ROW = f"cells IS NOT NULL OR {FAULT} IS NOT NULL"
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -38,7 +39,7 @@ def read_sheet(contents: DataFrame, sheet: str) -> DataFrame:
 
     `contents` comes from `FileSet.contents`. An absent cell is null and a number gives its stored
     digits. A workbook gives one row with the fault 'unreadable' if it cannot be opened, or
-    'no_sheet' if it lacks the sheet.
+    'no_sheet' if it lacks the sheet. A sheet without data gives its header with null cells.
     """
 
     def decode(path: str, content: bytes) -> Iterator[tuple]:
@@ -51,12 +52,12 @@ def read_sheet(contents: DataFrame, sheet: str) -> DataFrame:
             yield path, "no_sheet", None, [None]
             return
         filled = [cells for cells in rows[1:] if cells]
-        for start in range(0, len(filled), ROWS_PER_CHUNK):
-            yield path, None, rows[0], filled[start : start + ROWS_PER_CHUNK]
+        for start in range(0, len(filled) or 1, ROWS_PER_CHUNK):
+            yield path, None, rows[0] if rows else [], filled[start : start + ROWS_PER_CHUNK]
 
     files = contents.select(PATH, "content")
     chunks = flat_map_rows(files, decode, StructType.fromDDL(_CHUNK), batch_rows=16)
-    return chunks.selectExpr(PATH, FAULT, "header", "explode(rows) AS cells")
+    return chunks.selectExpr(PATH, FAULT, "header", "explode_outer(rows) AS cells")
 
 
 def cells_by_position(sheet_rows: DataFrame, columns: Sequence[str], max_width: int) -> DataFrame:
@@ -67,7 +68,7 @@ def cells_by_position(sheet_rows: DataFrame, columns: Sequence[str], max_width:
         f"if({FAULT} IS NULL, get(cells, {index}), NULL) AS {quoted(name)}"
         for index, name in enumerate(columns)
     )
-    return checked.selectExpr(PATH, *values, FAULT)
+    return checked.where(_IS_ROW).selectExpr(PATH, *values, FAULT)
 
 
 def cells_by_name(sheet_rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -78,11 +79,10 @@ def cells_by_name(sheet_rows: DataFrame, columns: Sequence[str] | None = None) -
         columns = [row[2] for row in ordered.take(MAX_COLUMNS + 1)]
         if len(columns) > MAX_COLUMNS:
             raise ValueError(f"over {MAX_COLUMNS} column names: do these sheets have headers?")
-    values = (
-        F.get("cells", (F.array_position("header", name) - 1).cast("int")).alias(name)
-        for name in columns
-    )
-    return sheet_rows.select(PATH, *values, FAULT)
+    rows = sheet_rows.where(_IS_ROW).withColumn("header", F.expr("transform(header, h -> lower(h))"))
+    places = {name: F.array_position("header", F.lower(F.lit(name))) - 1 for name in columns}
+    values = (F.get("cells", place.cast("int")).alias(name) for name, place in places.items())
+    return rows.select(PATH, *values, FAULT)
 
 
 def _sheet_rows(content: bytes, sheet: str) -> list[list[str | None]] | None:

@@ -38,8 +38,8 @@ class Attribute:
     def read(self, element: Element) -> str | None:
         if not self.path:
             return element.get(self.name)
-        holders = (found for found in _find(element, self.path) if self.name in found.attrib)
-        return next((holder.get(self.name) for holder in holders), None)
+        found = (item for holder in _find(element, self.path) for item in holder.items())
+        return next((value for name, value in found if name.rpartition("}")[2] == self.name), None)
 
 
 @dataclass(frozen=True)

@@ -39,6 +39,27 @@ def depth(spark: SparkSession, path: str) -> int:
     return system.makeQualified(target).depth()
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    system, target = _resolve(spark, path)
+    return system.makeQualified(target).toUri().toASCIIString()
+
+
+def count_files(spark: SparkSession, folder: str) -> int:
+    system, target = _resolve(spark, folder)
+    return system.getContentSummary(target).getFileCount()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, target = _resolve(spark, path)
+    system.mkdirs(target)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    system, source = _resolve(spark, path)
+    if not system.rename(source, _path(spark, new_path)):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def list_names(
     spark: SparkSession, folder: str, pattern: str, last: int | None = None
 ) -> list[str]:

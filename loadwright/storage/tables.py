@@ -6,6 +6,7 @@ readers which folders count. Nothing is deleted: queries may still be reading th
 """
 
 import logging
+import posixpath
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -15,13 +16,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loadwright.operators.columns import conform
-from loadwright.storage.filesystem import NewFolder, list_names
+from loadwright.storage.filesystem import NewFolder, create_text, exists, list_names, rename
 from loadwright.storage.records import RecordLog
 from loadwright.storage.scratch import read_parquet, write_measured
 
 log = logging.getLogger(__name__)
 
 _LOAD = "_load"
+_EXPORT_FILES = ("part-", "_SUCCESS", "_published")
+
+
+def _timestamp() -> str:
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}"
 
 
 class Published:
@@ -35,6 +41,12 @@ class Published:
     def exists(self) -> bool:
         return self._states.latest() is not None
 
+    @property
+    def loads(self) -> list[str]:
+        """The labels of the loads that make up the current content, oldest first."""
+        state = self._states.latest()
+        return list(state["folders"]) if state else []
+
     def superseded(self) -> list[str]:
         """The subfolders that are no longer needed, once no job is reading or writing here."""
         current = {folder.partition("/")[0] for folder in self._current()["folders"].values()}
@@ -42,7 +54,7 @@ class Published:
         return [f"{self.path}/{name}" for name in names if name not in current]
 
     def _new_folder(self) -> NewFolder:
-        return NewFolder(self.spark, self.path, f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}")
+        return NewFolder(self.spark, self.path, _timestamp())
 
     def _current(self) -> dict:
         state = self._states.latest()
@@ -57,20 +69,37 @@ class Published:
         return read_parquet(self.spark, StructType.fromJson(state["schema"]), *paths)
 
 
-class Export(Published):
-    """Files for other tools. Each export replaces the one before as the current `folder`."""
+class Export:
+    """Files for other tools, which always find the latest export, and only that, in `folder`.
 
-    @property
-    def folder(self) -> str:
-        return f"{self.path}/{self._current()['folders']['full']}"
+    A finished write is swapped in by renaming. The export before it is kept in `_exports` beside
+    the folder. Files that someone else put into the folder stay there.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
 
     def replace(self, rows: DataFrame, write: Callable[[DataFrame, str], None]) -> str:
         """Write `rows` with one of the writers in `sources.exports`, and return their folder."""
-        folder = self._new_folder()
-        write(rows, folder.path)
-        self._states.append("full", {"folders": {"full": folder.name}})
-        log.info("exported %s", folder.path)
-        return folder.path
+        present = list_names(self.spark, self.folder, "*")
+        others = [name for name in present if not name.startswith(_EXPORT_FILES)]
+        if present != others and "_published" not in present:
+            raise FileExistsError(f"{self.folder} holds data that no export has put there")
+
+        parent, name = posixpath.split(self.folder)
+        versions = posixpath.join(parent, "_exports", name)
+        pending = NewFolder(self.spark, versions, "pending")
+        write(rows, pending.path)
+        create_text(self.spark, pending.path, "_published", _timestamp())
+        earlier = NewFolder(self.spark, versions, f"until-{_timestamp()}").path
+        if exists(self.spark, self.folder):
+            rename(self.spark, self.folder, earlier)
+        rename(self.spark, pending.path, self.folder)
+        for other in others:
+            rename(self.spark, f"{earlier}/{other}", f"{self.folder}/{other}")
+        log.info("exported %s", self.folder)
+        return self.folder
 
 
 @dataclass(frozen=True)
@@ -103,8 +132,8 @@ class SnapshotTable(Published):
         """`row_count` of the current state, and whatever else was measured on it."""
         return self._current()["measures"]
 
-    def read(self) -> DataFrame:
-        return self._read_parquet()
+    def read(self, loads: Callable[[str], bool] | None = None) -> DataFrame:
+        return self._read_parquet(loads)
 
     def draft(self, rows: DataFrame, audit: Sequence[str] = (), **measures: str) -> Draft:
         """Write the next state, so that it can be judged by its measures before `publish`.
@@ -116,8 +145,10 @@ class SnapshotTable(Published):
         measured = write_measured(rows, folder.path, measures, self._partition_by)
         return Draft(folder, rows.drop(*audit).schema, measured)
 
-    def publish(self, draft: Draft, load: str) -> None:
-        folders, schema = {load: draft.folder.name}, draft.schema.jsonValue()
+    def publish(self, draft: Draft, load: str, extends: bool = False) -> None:
+        """Make a draft the table or, if it `extends` the current state, its newest part."""
+        earlier = self._current()["folders"] if extends else {}
+        folders, schema = earlier | {load: draft.folder.name}, draft.schema.jsonValue()
         state = {"folders": folders, "schema": schema, "measures": draft.measures}
         self._states.append(load, state)
 

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import date
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,16 +48,23 @@ class Warehouse:
         self.reject_log.put_each(records, F.expr("date(error_date) || ' ' || error_package"))
 
     def reload_latest_clean(
-        self, name: str, checked: DataFrame, columns: Sequence[str], where: str = "true"
+        self,
+        name: str,
+        checked: DataFrame,
+        columns: Sequence[str],
+        where: str = "true",
+        delivered: Sequence[date] = (),
     ) -> DataFrame:
         """Reload a table from the latest `load_date` of `checked` that has no `fault`.
 
         Faulty loads are reported and never reach the table. Returns all rows, with `load_ok`.
+        A `delivered` date without rows is a load too, and empties the table.
         """
         checked = materialize(checked)
         loads = summarize_loads(checked, "load_date", faults="count(fault)", example="min(fault)")
-        clean = [day for day, load in loads.items() if not load["faults"]]
         refused = {str(day): load for day, load in loads.items() if load["faults"]}
+        days = sorted({*loads, *delivered}, key=lambda day: day or date.min)
+        clean = [day for day in days if str(day) not in refused]
         if refused:
             self.report(f"{name} refused loads", refused, logging.WARNING)
         if clean:

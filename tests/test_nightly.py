@@ -92,7 +92,7 @@ def test_stopping_before_any_stages_record_changes_nothing(spark, landing, loade
     assert contents(warehouse) == contents(loaded)
 
 
-def test_a_mended_night_can_be_retried_but_an_overtaken_one_is_not_loaded(spark, tmp_path):
+def test_a_mended_night_can_be_retried_and_a_late_one_overwrites_nothing(spark, tmp_path):
     load = nightly.NightlyLoad(Landing(spark, str(tmp_path)), Warehouse(spark))
     land_night(tmp_path, "2024-02-02", ["short;line"], [])
     assert_rows(load.run().select("status"), [("staging_failed",)])
@@ -100,9 +100,11 @@ def test_a_mended_night_can_be_retried_but_an_overtaken_one_is_not_loaded(spark,
     assert_rows(load.run().select("status"), [("staging_failed",)])
     assert_rows(load.run(retry_failed=True).select("status"), [("ok",)])
 
-    land_night(tmp_path, "2024-02-01", [sale(customer_city="Old")], [])
-    assert_rows(load.run().select("status"), [("too_late",), ("ok",)])
-    assert_rows(load.members().select("business_key", "city"), [("C1", "New")])
+    late = [sale(customer_city="Old"), sale(customer_account_number="C2", sub_total="n/a")]
+    land_night(tmp_path, "2024-02-01", late, [])
+    assert_rows(load.run().select("status", "rejected_sales"), [("ok", 1), ("ok", 0)])
+    assert_rows(load.members().select("business_key", "city"), [("C1", "New"), ("C2", "")])
+    assert load.warehouse.reject_log.read().count() == 1
 
 
 def test_a_preflight_foresees_each_nights_status(landing):
@@ -121,3 +123,15 @@ def test_staging_keeps_the_latest_night_without_a_fault(spark, tmp_path):
     )
     assert_rows(warehouse.table("stg_sales").read().select("order_number"), [("2",)])
     assert list(warehouse.reports.latest("stg_sales refused loads")) == ["2024-02-03"]
+
+
+def test_a_night_without_rows_is_a_load_and_an_underscored_site_is_checked(spark, tmp_path):
+    landing, warehouse = Landing(spark, str(tmp_path)), Warehouse(spark)
+    for night, sales in enumerate([[sale()], [], [sale()]], start=1):
+        land_night(tmp_path, f"2024-02-0{night}", sales, [])
+    write_file(tmp_path / "2024-02-03/_hq/Sales.csv", "header\r\nshort;line")
+    rows = staging.stage_feed(staging.SALES, landing, warehouse)
+    assert_rows(rows.selectExpr("day(load_date)", "load_ok"), [(1, True), (3, False), (3, False)])
+    assert warehouse.table("stg_sales").read().isEmpty()
+    statuses = nightly.preflight(landing).selectExpr("day(load_date)", "status")
+    assert_rows(statuses, [(1, "ok"), (2, "ok"), (3, "staging_failed")])

@@ -241,10 +241,54 @@ def test_exports_read_back_without_loss(spark, tmp_path_factory, texts):
     assert_rows((each.values() for each in objects), rows)
 
 
-def test_a_failed_export_leaves_the_earlier_one_current(spark):
-    export = Warehouse(spark).export("numbers")
-    first = export.replace(spark.range(1), write_csv)
+def test_an_export_replaces_the_last_at_one_path_unless_it_fails(spark, tmp_path):
+    export, folder = Warehouse(spark, str(tmp_path)).export("numbers"), tmp_path / "numbers"
+    export.replace(spark.range(1), write_json)
     with pytest.raises(PySparkException):
-        export.replace(spark.range(1).selectExpr("string(raise_error('lost'))"), write_csv)
-    assert export.folder == first
-    assert export.replace(spark.range(2), write_csv) == export.folder != first
+        export.replace(spark.range(1).selectExpr("string(raise_error('lost'))"), write_json)
+    assert_rows(spark.read.json(str(folder)), [(0,)])
+
+    write_file(folder / "_notes", "someone else's")
+    assert export.replace(spark.range(5, 7), write_json) == str(folder)
+    assert_rows(spark.read.json(str(folder)), [(5,), (6,)])
+    assert (folder / "_notes").read_text() == "someone else's"
+
+
+def test_an_export_never_replaces_data_that_it_did_not_write(spark, tmp_path):
+    spark.range(1).write.json(str(tmp_path / "numbers"))
+    with pytest.raises(FileExistsError):
+        Warehouse(spark, str(tmp_path)).export("numbers").replace(spark.range(2), write_json)
+
+
+def test_names_that_spark_hides_are_read_under_their_own_paths(folder_of, tmp_path):
+    names = ["_hq/a.csv", "site/.b c%.csv", "_x=1/c.csv", "_d.csv", "plain.csv"]
+    ignored = dict.fromkeys(["_SUCCESS", "_temporary/0/e.csv"], "name\nignored")
+    files = folder_of({name: f"name\n{name}" for name in names} | ignored)
+    expected = [(f"{tmp_path}/in box+[1]%20/{name}", name, None) for name in names]
+    assert_rows(read_by_extension(files), expected)
+
+
+def test_an_unclosed_quote_faults_its_file_and_leaves_the_others_splittable(spark, folder_of):
+    many = [(str(number), "x", None) for number in range(2_000)]
+    files = folder_of(
+        {
+            "open.csv": 'Id,City\na,"Oslo\nb,Rome\nc,Bern\n',
+            "inches.csv": 'Id,City\nd,5" nail\ne,"two\n""lines"""\n',
+            "large.csv": "Id,City\n" + "\n".join(f"{number},x" for number, *_ in many),
+        }
+    )
+    odd = [(None, None, "unreadable"), ("d", '5" nail', None), ("e", 'two\n"lines"', None)]
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
+        rows = read_by_header(files)
+        assert_rows(rows.drop(PATH), many + odd)
+        tasks = rows.where("City = 'x'").selectExpr("spark_partition_id()").distinct()
+        assert tasks.count() > 5
+
+
+def test_workbook_headers_match_in_any_case_and_count_without_rows(spark, folder_of):
+    sheets = [["OrderNumber"], ["1"]], [["ORDERNUMBER"], ["2"]], [["ordernumber", "Unused"]]
+    files = folder_of({f"{n}.xlsx": workbook({"Sheet1": rows}) for n, rows in enumerate(sheets)})
+    assert_rows(read_by_extension(files, ["OrderNumber"]).drop(PATH), [("1", None), ("2", None)])
+    summary = extracts.extract_sheets({"f": (files, "Sheet1")}, Warehouse(spark), datetime(2024, 3, 1))
+    counts = summary.where("NOT startswith(column_name, '_')")["column_name", "row_count", "value_count"]
+    assert_rows(counts, [("ORDERNUMBER", 2, 2), ("Unused", 2, 0)])
