@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.scalars import time_literal
+from loadwright.operators.columns import union_all
 from loadwright.operators.conversions import convert_or_reject
 from loadwright.operators.dimensions import Dimension, scd0_inserts, scd1, scd2
 from loadwright.operators.grouping import latest_per_key, summarize_loads
@@ -22,6 +23,7 @@ from loadwright.operators.lookups import unmatched_rows
 from loadwright.operators.ordering import sort_rows
 from loadwright.plans import model
 from loadwright.sources.tables import read_table
+from loadwright.storage.scratch import materialize
 from loadwright.storage.tables import SnapshotTable
 from loadwright.storage.warehouse import Warehouse
 
@@ -134,7 +136,9 @@ def repair_employee_history(
     """Store `dim_employee` cut down to the days on which each version is in force.
 
     Overlaps go to the later version, and flags follow the end dates. A version that a shorter one
-    interrupts gives a row for each piece, and one that is never in force gives none.
+    interrupts gives a row for each piece, and one that is never in force gives none. The first
+    piece keeps the version's key and later ones get new keys; all have it as `opening_key`. Rows
+    without an employee id belong to no history and pass through.
     """
     versions = read_table(spark, data_dir, "dim_employee")
     spans = timeline(versions, "employee_id", "employee_key").where("version IS NOT NULL")
@@ -146,7 +150,14 @@ def repair_employee_history(
         "span_start AS start_date",
         "date_sub(next_start, 1) AS end_date",
     )
-    return Warehouse(spark, warehouse).table("dim_employee_repaired").replace(repaired)
+    is_first = F.expr("start_date = min(start_date) OVER (PARTITION BY opening_key)")
+    pieces = materialize(with_opening_key(repaired, model.EMPLOYEE).withColumn("_first", is_first))
+    later = pieces.where("NOT _first").drop("employee_key")
+    order, last_key = {"opening_key": "asc", "start_date": "asc"}, _last_key(versions, model.EMPLOYEE)
+    nameless = with_opening_key(versions.where("employee_id IS NULL"), model.EMPLOYEE)
+    parts = pieces.where("_first"), sort_rows(later, order, "employee_key", last_key), nameless
+    table = Warehouse(spark, warehouse).table("dim_employee_repaired")
+    return table.replace(union_all(parts).drop("_first"))
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

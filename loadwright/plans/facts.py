@@ -11,6 +11,7 @@ from loadwright.operators.joins import HotKeys
 from loadwright.operators.lookups import lookup
 from loadwright.plans.model import OPERATIONAL_SALES_FIELDS, good_sales
 from loadwright.sources.tables import read_table
+from loadwright.storage.records import RecordLog
 from loadwright.storage.scratch import materialize
 from loadwright.storage.warehouse import Warehouse
 
@@ -117,13 +118,22 @@ def upsert_orders(orders: DataFrame, sent: DataFrame) -> DataFrame:
 def upsert_resent_orders(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Apply the staged sales loads that it lacks, oldest first, to the stored table of orders."""
-    staged = read_table(spark, data_dir, "stg_sales")
-    table = Warehouse(spark, warehouse).table("orders")
-    days = [day for day in summarize_loads(staged, "load_date") if not table.has_applied(str(day))]
+    """Apply the staged sales loads that it lacks, oldest first, to the stored table of orders.
+
+    The table has a part per `first_load_date`. A load adds its new orders as a part, and rewrites
+    only the parts that hold an order it corrects.
+    """
+    staged, target = read_table(spark, data_dir, "stg_sales"), Warehouse(spark, warehouse)
+    table, applied = target.load_table("orders"), RecordLog(spark, target.path("orders.applied"))
+    days = [day for day in summarize_loads(staged, "load_date") if not applied.latest(str(day))]
     pending = as_orders(good_sales(staged.where(staged.load_date.isin(days))))
     loads = materialize(settle_orders(pending, "last_load_date"), partition_by=["last_load_date"])
     for day in days:
-        sent = loads.where(loads.last_load_date == day)
-        table.replace(upsert_orders(table.read(), sent) if table.exists() else sent, str(day))
+        rows, parts = loads.where(loads.last_load_date == day), {str(day)}
+        if table.exists():
+            corrected = table.read().join(rows, "order_number", "left_semi")
+            parts |= set(map(str, summarize_loads(corrected, "first_load_date")))
+            rows = upsert_orders(table.read(parts.__contains__), rows)
+        table.put_each(rows, F.col("first_load_date"), replacing=parts)
+        applied.append(str(day), {"parts": sorted(parts)})
     return (table.read() if table.exists() else loads).drop("row_id")

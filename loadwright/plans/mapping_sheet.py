@@ -6,7 +6,7 @@ Spark SQL expressions and run with the job's rights, so a sheet deserves the sam
 
 import hashlib
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -95,17 +95,24 @@ class MappingSheet:
         if problems := self.problems(sources):
             raise SheetError("; ".join(problems))
 
-    def apply(self, target: str, sources: Mapping[str, DataFrame]) -> DataFrame:
-        """Every row of every source of `target`, as text. Of repeated mappings the first wins."""
-        selections = {}
+    def apply(
+        self, target: str, sources: Mapping[str, DataFrame], carry: Sequence[str] = ()
+    ) -> DataFrame:
+        """Every row of every source of `target`, as text. Of repeated mappings the first wins.
+
+        The source columns in `carry` come along unchanged, with '_' before their names.
+        """
+        selections, carried = {}, [f"_{name}" for name in carry]
         for mapping in self._of(target):
             selections.setdefault(mapping.source, {}).setdefault(mapping.target_column, mapping)
         mapped = union_all(
-            sources[source].select(*(each.value for each in columns.values())).toDF(*columns)
+            sources[source]
+            .select(*(each.value for each in columns.values()), *carry)
+            .toDF(*columns, *carried)
             for source, columns in selections.items()
         )
         in_order = dict.fromkeys(quoted(mapping.target_column) for mapping in self._of(target))
-        return mapped.selectExpr(*in_order)
+        return mapped.selectExpr(*in_order, *carried)
 
     def expectations(self, target: str) -> dict[str, Column]:
         """The quality rules that the names and declared types of a target's columns imply."""
@@ -119,10 +126,12 @@ class MappingSheet:
                 rules[f"{name}_{ending}"] = parse(column).isNotNull()
         return rules
 
-    def fingerprint(self, target: str, source_rows: Mapping[str, int]) -> str:
-        """A label that changes when a target's mappings do, or its append-only sources grow."""
-        inputs = [(mapping, source_rows[mapping.source]) for mapping in self._of(target)]
-        return hashlib.sha256(repr(inputs).encode()).hexdigest()
+    def fingerprint(self, target: str) -> str:
+        """A label that changes when a target's mappings do."""
+        return hashlib.sha256(repr(self._of(target)).encode()).hexdigest()
+
+    def sources_of(self, target: str) -> list[str]:
+        return list(dict.fromkeys(mapping.source for mapping in self._of(target)))
 
     def _of(self, target: str) -> list[ColumnMapping]:
         return [mapping for mapping in self.mappings if mapping.target == target]

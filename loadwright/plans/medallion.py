@@ -1,11 +1,13 @@
 """Loads driven by a mapping sheet: bronze per source, silver and gold per target.
 
 Bronze takes each source row once, as it is. Silver holds the mapped text with the expectations
-that each row breaks. Gold is silver published as a dimension or a fact. A target is rebuilt as a
-whole, so that a changed rule applies to old rows too, but only when its mappings or rows change.
+that each row breaks. Gold is silver published as a dimension or a fact. New bronze rows are
+appended to both, so published keys stay. Only a change to its mappings rebuilds a target as a whole,
+so that the new rules apply to old rows too.
 """
 
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
@@ -21,7 +23,7 @@ from loadwright.operators.quality import (
     count_violations,
     violation_measures,
 )
-from loadwright.plans.mapping_sheet import MappingSheet, plain_name
+from loadwright.plans.mapping_sheet import MappingSheet, SheetError, plain_name
 from loadwright.plans.model import DEFAULT_RUN_TIME
 from loadwright.session import run_together
 from loadwright.sources.by_extension import read_by_extension
@@ -52,10 +54,13 @@ class SourceLocations:
     landing: str | None = None
 
     def read(self, name: str | None, is_file: bool) -> DataFrame | None:
-        """All rows of a source, or None if there is no such source."""
+        """All rows of a source, or None if there is no such source. An unreadable file is refused."""
         if is_file and self.landing:
             files = FileSet.under(self.spark, self.landing, filesystem.escape_glob(name))
-            rows = read_by_extension(files).where(f"{FAULT} IS NULL").drop(PATH, FAULT)
+            scanned = read_by_extension(files, mend_bytes=True)
+            if bad_file := scanned.where(f"{FAULT} IS NOT NULL").agg(F.min(PATH)).first()[0]:
+                raise SheetError(f"the source file {bad_file} cannot be read")
+            rows = scanned.drop(PATH, FAULT)
             return rows if rows.columns else None
         if name and not is_file and table_exists(self.spark, table_address(self.data_dir, name)):
             return read_table(self.spark, self.data_dir, name)
@@ -76,14 +81,14 @@ def table_kind(target: str) -> str:
     return "dimension" if "dim" in target.lower() else "fact"
 
 
-def as_dimension(silver: DataFrame, run_time: datetime) -> DataFrame:
-    """The first load of a dimension. Keys are unique, and fixed once the rows are written."""
+def as_dimension(silver: DataFrame, run_time: datetime, first_key: int = 0) -> DataFrame:
+    """New rows of a dimension. Keys are unique, and fixed once the rows are written."""
     return silver.withColumns(
         {
             "effective_start_date": time_literal(run_time),
             "effective_end_date": F.lit(None).cast("timestamp_ntz"),
             "is_current": F.lit(True),
-            "surrogate_key": F.monotonically_increasing_id(),
+            "surrogate_key": F.monotonically_increasing_id() + first_key,
         }
     )
 
@@ -102,7 +107,8 @@ def publish_target(
 ) -> DataFrame:
     """Build one target's silver and gold tables straight from its sources, and return gold."""
     sheet = MappingSheet(mappings.where(mappings.target_table == target))
-    return _write_layers(sheet, target, locations.read_checked(sheet), warehouse, run_time)
+    _write_silver(sheet, target, locations.read_checked(sheet), warehouse, run_time)
+    return _follow_silver(target, warehouse, run_time).read()
 
 
 def publish_gold_dimension(
@@ -149,26 +155,28 @@ def load_medallion(
 
     run_together(spark, (table.catch_up for table in bronze.values()))
     sources = {name: table.read() for name, table in bronze.items()}
-    counts = dict(zip(sources, run_together(spark, (rows.count for rows in sources.values()))))
+    extents = run_together(spark, (partial(_extent, rows) for rows in sources.values()))
+    extents = dict(zip(sources, extents))
 
     def refresh(target: str) -> list[LayerTable]:
-        load = sheet.fingerprint(target, counts)
-        silver, gold = (warehouse.table(table_name(layer, target)) for layer in ("silver", "gold"))
-        if not (silver.holds(load) and gold.holds(load)):
-            _write_layers(sheet, target, sources, warehouse, run_time, load)
+        silver = warehouse.table(table_name("silver", target))
+        own = {name: extents[name] for name in sheet.sources_of(target)}
+        origin = {"mappings": sheet.fingerprint(target), "sources": own}
+        before = silver.measures.get("origin") if silver.exists() else None
+        if origin != before:
+            arrivals = _arrivals(sources, before, origin)
+            extends = arrivals is not None
+            _write_silver(sheet, target, arrivals or sources, warehouse, run_time, origin, extends)
+        gold = _follow_silver(target, warehouse, run_time)
         return [_describe("silver", target, silver), _describe("gold", target, gold)]
 
     refreshed = run_together(spark, (partial(refresh, target) for target in sheet.targets))
     tables = [table for pair in refreshed for table in pair]
     for name, is_file in sheet.sources.items():
         kind = "file" if is_file else "table"
-        tables.append(LayerTable("bronze", table_name("bronze", name), kind, counts[name]))
+        tables.append(LayerTable("bronze", table_name("bronze", name), kind, extents[name]["rows"]))
 
-    silver = {
-        name: warehouse.table(name).read().drop(VIOLATIONS, "_processed_time")
-        for name in (table_name("silver", target) for target in sheet.targets)
-    }
-    metrics = warehouse.table("quality_metrics").replace(count_rows(silver, run_time))
+    metrics = _measure([table_name("silver", name) for name in sheet.targets], warehouse, run_time)
     schema = "layer string, table_name string, kind string, row_count bigint, failed_rows bigint"
     return (
         spark.createDataFrame(tables, schema)
@@ -186,25 +194,86 @@ def _bronze(
     return TableBronze(warehouse, table, table_address(locations.data_dir, name))
 
 
-def _write_layers(
+def _extent(bronze: DataFrame) -> dict:
+    """How many rows a bronze table has, and when the last of them came."""
+    return bronze.selectExpr("count(*) AS rows", "string(max(_ingestion_time)) until").first().asDict()
+
+
+def _arrivals(
+    sources: dict[str, DataFrame], before: dict | None, now: dict
+) -> dict[str, DataFrame] | None:
+    """The bronze rows that silver lacks, or None if appending them would not make it whole."""
+    if not before or before["mappings"] != now["mappings"]:
+        return None
+    arrivals = {}
+    for name, known in before["sources"].items():
+        rows = sources[name]
+        arrivals[name] = rows.where(F.col("_ingestion_time") > known["until"]) if known["rows"] else rows
+        if known["rows"] + arrivals[name].count() != now["sources"][name]["rows"]:
+            return None
+    return arrivals
+
+
+def _write_silver(
     sheet: MappingSheet,
     target: str,
     sources: dict[str, DataFrame],
     warehouse: Warehouse,
     run_time: datetime,
-    load: str = "full",
-) -> DataFrame:
-    """Write a target's silver table and then its gold one, and return gold as stored."""
+    origin: dict | None = None,
+    extends: bool = False,
+) -> None:
+    """Replace or extend a silver table, and note in its measures what it now covers."""
     rules, silver_name = sheet.expectations(target), table_name("silver", target)
     checked = check_rules(sheet.apply(target, sources), rules, VIOLATIONS)
     stamped = checked.withColumn("_processed_time", time_literal(run_time))
     silver = warehouse.table(silver_name)
-    stored = silver.replace(stamped, load, **violation_measures(rules, VIOLATIONS))
-    warehouse.report(f"{silver_name} expectations", silver.measures)
+    draft = silver.draft(stamped, **violation_measures(rules, VIOLATIONS))
+    counts = _added(draft.measures, silver.measures) if extends else draft.measures
+    silver.publish(replace(draft, measures=counts | {"origin": origin}), uuid.uuid4().hex, extends)
+    warehouse.report(f"{silver_name} expectations", counts)
+
+
+def _added(counts: dict, earlier: dict) -> dict:
+    return {
+        name: _added(count, earlier[name]) if isinstance(count, dict) else count + earlier[name]
+        for name, count in counts.items()
+    }
+
 
-    publish = as_dimension if table_kind(target) == "dimension" else as_fact
-    gold = warehouse.table(table_name("gold", target))
-    return gold.replace(publish(stored.drop(VIOLATIONS), run_time), load)
+def _follow_silver(target: str, warehouse: Warehouse, run_time: datetime) -> SnapshotTable:
+    """Give gold each part of silver that it lacks, starting over if silver was rebuilt."""
+    silver, gold = (warehouse.table(table_name(layer, target)) for layer in ("silver", "gold"))
+    published = gold.loads
+    for number, load in enumerate(silver.loads):
+        if load in published:
+            continue
+        before = gold.measures if number else {"row_count": 0, "next_key": 0}
+        rows, next_key = silver.read(load.__eq__).drop(VIOLATIONS), f"{before['next_key']}L"
+        if table_kind(target) == "dimension":
+            rows = as_dimension(rows, run_time, before["next_key"])
+            next_key = f"nvl(max(surrogate_key) + 1, {next_key})"
+        else:
+            rows = as_fact(rows, run_time)
+        draft = gold.draft(rows, row_count=f"count(*) + {before['row_count']}L", next_key=next_key)
+        gold.publish(draft, load, extends=number > 0)
+    return gold
+
+
+def _measure(names: list[str], warehouse: Warehouse, run_time: datetime) -> DataFrame:
+    """The quality metrics of the silver tables, counted again only for those that have changed."""
+    metrics, tables = warehouse.table("quality_metrics"), {n: warehouse.table(n) for n in names}
+    states = {name: table.loads[-1] for name, table in tables.items()}
+    known = metrics.measures.get("states", {}) if metrics.exists() else {}
+    if known != states:
+        same = [name for name in names if known.get(name) == states[name]]
+        parts = [metrics.read().where(F.col("table_name").isin(same))] if same else []
+        for name in set(names) - set(same):
+            mapped = tables[name].read().drop(VIOLATIONS, "_processed_time")
+            parts.append(count_rows({name: mapped}, run_time))
+        draft = metrics.draft(union_all(parts))
+        metrics.publish(replace(draft, measures=draft.measures | {"states": states}), "full")
+    return metrics.read()
 
 
 def _describe(layer: str, target: str, table: SnapshotTable) -> LayerTable:

@@ -12,8 +12,19 @@ WITH days AS (
         FROM days
     )
     GROUP BY employee_key, run
+), pieces AS (
+    SELECT *, first_day = min(first_day) OVER (PARTITION BY employee_key) AS is_first FROM runs
 )
 SELECT
-    d.* EXCLUDE (current_flag, start_date, end_date),
+    if(
+        is_first,
+        employee_key,
+        (SELECT max(employee_key) FROM dim_employee)
+            + row_number() OVER (PARTITION BY is_first ORDER BY employee_key, first_day)
+    ) AS employee_key,
+    employee_key AS opening_key,
+    d.* EXCLUDE (employee_key, current_flag, start_date, end_date),
     (last_day IS NULL)::INT AS current_flag, first_day AS start_date, last_day AS end_date
-FROM dim_employee d JOIN runs USING (employee_key)
+FROM dim_employee d JOIN pieces USING (employee_key)
+UNION ALL
+SELECT employee_key, * FROM dim_employee WHERE employee_id IS NULL

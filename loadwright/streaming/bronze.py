@@ -2,6 +2,7 @@
 
 import logging
 import re
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -11,11 +12,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from loadwright.functions.identifiers import quoted
 from loadwright.functions.parsing import parse_double, parse_iso_date
 from loadwright.operators.columns import no_rows
+from loadwright.sources import hidden
 from loadwright.sources.by_extension import read_by_extension
-from loadwright.sources.files import FAULT, PATH, FileSet
+from loadwright.sources.files import FAULT, PATH, FileSet, or_hidden
 from loadwright.sources.landing import source_file
 from loadwright.sources.tables import FILES_OF_ANY_AGE
 from loadwright.storage import filesystem
+from loadwright.storage.records import RecordLog
 from loadwright.storage.scratch import store
 from loadwright.storage.warehouse import Warehouse
 from loadwright.streaming.jobs import BatchwiseJob, StreamingJob
@@ -49,6 +52,7 @@ class FileBronze(BatchwiseJob):
 
     Each file is read in the format of its extension. A column that no earlier file had is added
     to the table. Rows get `_source_file` and `_ingestion_time`; unreadable files are reported.
+    Files under a name that starts with `_` or `.` are looked for each time the job starts.
     """
 
     def __init__(
@@ -74,64 +78,82 @@ class FileBronze(BatchwiseJob):
         # The stream carries only addresses, so that each file can be read by its own header.
         uris = [uri for (uri,) in batch.collect() if not uri.lower().endswith(self._skip_endings)]
         scanned = store(
-            read_by_extension(FileSet.at(self.spark, uris)),
+            read_by_extension(FileSet.at(self.spark, uris), mend_bytes=True),
             skipped=f"collect_list(if({FAULT} IS NULL, NULL, {PATH}))",
         )
         if skipped := scanned.measures["skipped"]:
             self.warehouse.report(f"{self.name} skipped files", {load: skipped}, logging.WARNING)
-        rows = self._convert(scanned.rows.where(f"{FAULT} IS NULL").drop(FAULT))
+        rows = self._prepare(scanned.rows.where(f"{FAULT} IS NULL").drop(FAULT), load)
         stamps = {"_source_file": source_file(), "_ingestion_time": F.localtimestamp()}
         self.table.put(rows.withColumns(stamps).drop(PATH), load)
         scanned.folder.remove()
 
-    def _convert(self, rows: DataFrame) -> DataFrame:
+    def _prepare(self, rows: DataFrame, load: str) -> DataFrame:
         return rows
 
     def _arrivals(self) -> DataFrame:
-        files = self.spark.readStream.load(
-            filesystem.escape_glob(self.source),
-            "binaryFile",
-            _FILE_SCHEMA,
+        mirror = self.warehouse.path(f"{self.name}.mirror")
+        filesystem.make_folder(self.spark, mirror)
+        if hidden.has_hidden_files(self.spark, self.source):
+            hidden.mirror_hidden_files(self.spark, self.source, mirror)
+        reader = self.spark.readStream.options(
             recursiveFileLookup=True,
-            pathGlobFilter=self._pattern,
+            pathGlobFilter=or_hidden(self._pattern),
             maxFilesPerTrigger=MAX_FILES_PER_BATCH,
             **FILES_OF_ANY_AGE,
         )
-        return files.select("_metadata.file_path")
+        visible, mirrored = (
+            reader.load(filesystem.escape_glob(folder), "binaryFile", _FILE_SCHEMA)
+            for folder in (self.source, mirror)
+        )
+        return visible.select("_metadata.file_path").union(mirrored.select("_metadata.file_path"))
 
 
 class TypedFileBronze(FileBronze):
-    """A file bronze with lower-case column names, and dates and numbers converted.
+    """A file bronze with lower-case column names, whose dates and numbers are converted on reading.
 
-    A column keeps the type that it gets when its first values arrive: the one in `types`, else the
-    one that most of those values have. Text that does not convert is kept in `_unconverted`.
+    The text is stored as it came. Each batch adds its votes on the type of every column to the
+    stored schema, so the types do not depend on how the files were grouped or ordered.
     """
 
     def __init__(self, *arguments, types: Mapping[str, str] | None = None, **options):
         super().__init__(*arguments, **options)
         self._declared = dict(types or {})
+        self._schemas = RecordLog(self.spark, self.warehouse.path(f"{self.name}.schema"))
+
+    def read(self, types: Mapping[str, str] | None = None) -> DataFrame:
+        """The table, each column with its type in `types`, else as declared, else as inferred.
+
+        A column that is asked for but has not arrived is null. Text that does not convert is null
+        too, and can be found in `_unconverted`.
+        """
+        stored, inferred = super().read(), (self._schemas.latest() or {"types": {}})["types"]
+        types = inferred | self._declared | dict(types or {})
+        text = {n: F.expr(quoted(n) if n in stored.columns else "string(NULL)") for n in types}
+        converted = {n: READINGS[kind](text[n]) for n, kind in types.items() if kind in READINGS}
+        lost = F.array(*(F.when(value.isNull(), text[name]) for name, value in converted.items()))
+        by_name = F.map_from_arrays(F.lit(list(converted)), lost).cast("map<string,string>")
+        return stored.select(
+            *(value.alias(name) for name, value in (text | converted).items()),
+            F.map_filter(by_name, lambda _, value: value.isNotNull()).alias("_unconverted"),
+            "_source_file",
+            "_ingestion_time",
+        )
 
-    def _convert(self, rows: DataFrame) -> DataFrame:
-        spellings = {name: [] for name in self._declared}
+    def _prepare(self, rows: DataFrame, load: str) -> DataFrame:
+        spellings = {}
         for header in rows.drop(PATH).columns:
             spellings.setdefault(snake_case(header), []).append(quoted(header))
-        text = rows.selectExpr(
-            PATH,
-            *(
-                f"coalesce({', '.join([*headers, 'string(NULL)'])}) AS {quoted(name)}"
-                for name, headers in spellings.items()
-            ),
-        )
-        stored = {field.name: field.dataType.simpleString() for field in self.table.schema}
-        types = self._declared | stored
-        types |= infer_types(text, [name for name in spellings if name not in types])
-
-        converted = [name for name in spellings if types.get(name) in READINGS]
-        values = {name: READINGS[types[name]](text[name]) for name in converted}
-        lost = F.array(*(F.when(values[name].isNull(), text[name]) for name in converted))
-        by_name = F.map_from_arrays(F.lit(converted), lost).cast("map<string,string>")
-        values["_unconverted"] = F.map_filter(by_name, lambda _, value: value.isNotNull())
-        return text.withColumns(values).drop(*(name for name in spellings if name not in types))
+        merged = (f"coalesce({', '.join(same)}) AS {quoted(name)}" for name, same in spellings.items())
+        text = rows.selectExpr(PATH, *merged)
+        if self._schemas.latest(load) is None:
+            votes = (self._schemas.latest() or {"votes": {}})["votes"]
+            undeclared = [name for name in spellings if name not in self._declared]
+            for name, counts in count_votes(text, undeclared).items():
+                votes[name] = Counter(votes.get(name)) + counts
+            types = {name: elect_type(Counter(counts)) for name, counts in votes.items() if counts}
+            self._schemas.append(load, {"votes": votes, "types": types})
+        return text
 
 
 def snake_case(header: str) -> str:
@@ -140,21 +162,22 @@ def snake_case(header: str) -> str:
     return "_".join(re.findall(r"[^\W_]+", spaced)).lower() or "unnamed"
 
 
-def infer_types(text: DataFrame, columns: Sequence[str]) -> dict[str, str]:
-    """Choose the type that most values of each column have. Columns without values get none.
-
-    A column of whole numbers stays text, since it may hold identifiers with leading zeros.
-    """
-    if not columns:
-        return {}
-    verdicts = []
-    for name in columns:
-        values = F.count(text[name])
-        dates, numbers = (F.count(READINGS[kind](text[name])) for kind in ("date", "double"))
-        has_decimals = F.bool_or(text[name].contains("."))
-        verdicts.append(
-            F.when(dates * 2 > values, "date")
-            .when((numbers * 2 > values) & has_decimals, "double")
-            .when(values > 0, "string")
+def count_votes(text: DataFrame, columns: Sequence[str]) -> dict[str, Counter]:
+    """Per column: how many values it has, how many read as each type, and how many hold a point."""
+    tallies = [
+        F.struct(
+            F.count(text[name]).alias("values"),
+            F.count_if(text[name].contains(".")).alias("points"),
+            *(F.count(read(text[name])).alias(kind) for kind, read in READINGS.items()),
         )
-    return {name: kind for name, kind in zip(columns, text.agg(*verdicts).first()) if kind}
+        for name in columns
+    ]
+    counted = text.agg(*tallies).first() if tallies else ()
+    return {name: Counter(counts.asDict()) for name, counts in zip(columns, counted)}
+
+
+def elect_type(votes: Counter) -> str:
+    """The type that most values have. Whole numbers stay text, since they may be identifiers."""
+    if 2 * votes["date"] > votes["values"]:
+        return "date"
+    return "double" if 2 * votes["double"] > votes["values"] and votes["points"] else "string"

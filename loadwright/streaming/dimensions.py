@@ -1,55 +1,86 @@
-"""Dimensions fed by a stream whose rows may come late, twice or out of order."""
+"""Dimensions fed by a stream whose rows may come late, twice or out of order.
 
-from pyspark.sql import DataFrame
+Their tables are divided into buckets by a hash of the business key, and a batch rewrites only the
+buckets that it touches. Taking in a batch again gives the same rows, so a repeat is harmless.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.operators.columns import no_rows
 from loadwright.operators.dimensions import newest_per_key, scd1_by_recency
 from loadwright.operators.history import versions_from_states
-from loadwright.plans.dimensions import StoredDimension, with_opening_key
+from loadwright.plans.dimensions import with_opening_key
 from loadwright.plans.model import CUSTOMER, CUSTOMER_SCHEMA, EMPLOYEE
+from loadwright.storage.records import RecordLog
 from loadwright.storage.warehouse import Warehouse
 from loadwright.streaming.jobs import BatchwiseJob
 
+# A table keeps the number of buckets that it starts with. Large tables want many more.
+DEFAULT_BUCKETS = 8
+
+
+class BucketedJob(BatchwiseJob):
+    """A streaming job whose table is divided by a hash of the column `key`."""
+
+    def __init__(self, warehouse: Warehouse, name: str, source: str, key: str, buckets: int):
+        super().__init__(warehouse, name, source)
+        self.table = warehouse.load_table(name)
+        layout = RecordLog(self.spark, warehouse.path(f"{name}.layout"))
+        if layout.latest() is None:
+            layout.append("buckets", {"buckets": buckets})
+        self._bucket: Column = F.pmod(F.xxhash64(key), layout.latest()["buckets"]).cast("string")
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def _buckets_of(self, rows: DataFrame) -> set[str]:
+        return {bucket for (bucket,) in rows.select(self._bucket).distinct().collect()}
 
-class CustomerDimension(BatchwiseJob):
+    def _republish(self, rows: DataFrame) -> None:
+        """Replace the buckets that `rows` fall into."""
+        by_bucket = rows.withColumn("_bucket", self._bucket).hint("rebalance", "_bucket")
+        self.table.put_each(by_bucket.drop("_bucket"), self._bucket)
+
+
+class CustomerDimension(BucketedJob):
     """A type 1 customer dimension in which an older row never overwrites a newer one.
 
     Unless the warehouse already has the table, it starts from the rows of `opening`, or empty.
     """
 
     def __init__(
-        self, warehouse: Warehouse, name: str, source: str, opening: DataFrame | None = None
+        self,
+        warehouse: Warehouse,
+        name: str,
+        source: str,
+        opening: DataFrame | None = None,
+        buckets: int = DEFAULT_BUCKETS,
     ):
-        super().__init__(warehouse, name, source)
-        if opening is None:
-            opening = no_rows(self.spark, CUSTOMER_SCHEMA)
-        never = F.lit(None).cast("timestamp_ntz").alias("last_loaded_at")
-        self._dimension = StoredDimension(warehouse.table(name), CUSTOMER)
-        self._dimension.open(with_opening_key(opening, CUSTOMER).select("*", never))
+        super().__init__(warehouse, name, source, CUSTOMER.business_key, buckets)
+        if not self.table.exists():
+            opening = no_rows(self.spark, CUSTOMER_SCHEMA) if opening is None else opening
+            never = F.lit(None).cast("timestamp_ntz").alias("last_loaded_at")
+            self._republish(with_opening_key(opening, CUSTOMER).select("*", never))
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        self._dimension.apply(load, batch, scd1_by_recency)
-
-    def read(self) -> DataFrame:
-        return self._dimension.table.read()
+        last_key = self.read().agg(F.max(CUSTOMER.surrogate_key)).first()[0] or 0
+        members = self.table.read(self._buckets_of(batch).__contains__)
+        self._republish(scd1_by_recency(members, batch, CUSTOMER, last_key))
 
 
-class EmployeeHistory(BatchwiseJob):
+class EmployeeHistory(BucketedJob):
     """A type 2 employee history that places each row at its own day, whenever it arrives.
 
     A late row can split a version in two, which needs the days on which nothing changed. So each
     day's state is kept, and the versions of the employees in a batch are worked out again.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, source: str):
-        super().__init__(warehouse, name, source)
-        self._history = warehouse.table(name)
+    def __init__(self, warehouse: Warehouse, name: str, source: str, buckets: int = DEFAULT_BUCKETS):
+        super().__init__(warehouse, name, source, EMPLOYEE.business_key, buckets)
         self._states = warehouse.load_table(f"{name}_states")
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        if self._history.has_applied(load):
-            return
         key = EMPLOYEE.business_key
         rows = batch.where(f"{key} IS NOT NULL")
         rows = rows.selectExpr(*EMPLOYEE.member_columns, "loaded_at", "date(loaded_at) AS day")
@@ -59,9 +90,7 @@ class EmployeeHistory(BatchwiseJob):
         states = self._states.read().join(touched, key, "left_semi")
         states = newest_per_key(states, [key, "day"], EMPLOYEE)
         versions = versions_from_states(states, key, "day", EMPLOYEE.attributes)
-        if self._history.exists():
-            versions = versions.unionByName(self.read().join(touched, key, "left_anti"))
-        self._history.replace(versions, load)
-
-    def read(self) -> DataFrame:
-        return self._history.read()
+        if self.table.exists():
+            neighbours = self.table.read(self._buckets_of(touched).__contains__)
+            versions = versions.unionByName(neighbours.join(touched, key, "left_anti"))
+        self._republish(versions)

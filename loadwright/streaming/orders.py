@@ -1,5 +1,7 @@
 """The bronze tables of the two order feeds."""
 
+from pyspark.sql import DataFrame
+
 from loadwright.functions.names import FORMAT_ENDINGS
 from loadwright.storage.warehouse import Warehouse
 from loadwright.streaming.bronze import TypedFileBronze
@@ -11,6 +13,12 @@ ORDER_TYPES = {
     "customer_city": "string",
     "sub_total": "double",
 }
+WEB_ORDER_TYPES = ORDER_TYPES | {"tax_amount": "double", "freight_amount": "double"}
+
+
+def read_orders(bronze: TypedFileBronze, types: dict[str, str]) -> DataFrame:
+    """Exactly the columns in `types` and the stamps, whatever the files have brought so far."""
+    return bronze.read(types).select(*types, "_source_file", "_ingestion_time")
 
 
 def dealer_orders(

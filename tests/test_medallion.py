@@ -122,3 +122,31 @@ def test_sources_can_be_tables_of_a_catalog(spark, tmp_path):
         frame(spark, "city string", [(city,)]).write.mode("append").saveAsTable("stores.shop")
         medallion.load_medallion(sheet(spark, SHEET[-1:]), locations, warehouse, NOW)
     assert_rows(warehouse.table("gold_citydim").read().select("name"), [("Oslo",), ("Rome",)])
+
+
+def test_new_rows_are_appended_and_published_keys_stay(spark, locations, tmp_path):
+    warehouse, mappings = Warehouse(spark), sheet(spark, SHEET[-1:])
+    medallion.load_medallion(mappings, locations, warehouse, NOW)
+    gold = warehouse.table("gold_citydim")
+    before, files = gold.read().collect(), set(gold.read().inputFiles())
+
+    write_file(tmp_path / "data/shop.parquet/2.parquet", parquet_bytes([{"number": "3", "city": "Rome"}]))
+    report = medallion.load_medallion(mappings, locations, warehouse, datetime(2024, 4, 1))
+    assert_rows(report.select("row_count", "distinct_count"), [(4, None), (4, 3), (4, None)])
+    assert files < set(gold.read().inputFiles())
+    assert warehouse.table("silver_citydim").superseded() == []
+    (added,) = set(gold.read().collect()) - set(before)
+    assert added.name == "Rome" and added.surrogate_key > max(row.surrogate_key for row in before)
+
+
+def test_a_bad_byte_loses_no_row_and_an_unreadable_file_is_refused(spark, locations, tmp_path):
+    def publish():
+        mappings = sheet(spark, SHEET[3:4])
+        return medallion.publish_target(mappings, "Fact-Orders", locations, Warehouse(spark), NOW)
+
+    # Both files are damaged on purpose.
+    write_file(tmp_path / "landing/2024-02-01/b/web.csv", b"Number\nW\xe93\nW4\n")
+    assert_rows(publish().select("order_id"), [("W2",), ("W\ufffd3",), ("W4",)])
+    write_file(tmp_path / "landing/2024-02-01/c/web.csv", 'Number\n"W5\nW6\n')
+    with pytest.raises(SheetError, match="c/web.csv"):
+        publish()

@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from loadwright.plans import cleansing, facts, outputs
+from loadwright.plans.dimensions import repair_employee_history
 from loadwright.reports import monitoring
 from loadwright.sources.tables import read_table
 from loadwright.storage.warehouse import Warehouse
@@ -109,3 +110,19 @@ def test_exports_replace_earlier_ones_and_return_the_sheets(spark, spoiled_dir,
         as_csv = outputs.export_delimited(spark, spoiled_dir, warehouse.folder)
     assert_rows(as_json, sheets)
     assert_rows(as_csv, sheets.replace("", None))
+
+
+def test_new_orders_leave_earlier_parts_unwritten(spark, staged, warehouse):
+    first = facts.upsert_resent_orders(spark, staged((1, JANUARY, "A", "1")), warehouse.folder)
+    second = facts.upsert_resent_orders(spark, staged((2, FEBRUARY, "B", "2")), warehouse.folder)
+    assert set(first.inputFiles()) < set(second.inputFiles())
+
+
+def test_an_interrupted_version_gets_a_key_for_each_piece(spark, data_dir, tmp_path):
+    names = "employee_key", "employee_id", "current_flag", "start_date", "end_date"
+    versions = [(1, "E", 1, JANUARY, None), (2, "E", 0, FEBRUARY, FEBRUARY), (7, None, 1, JANUARY, None)]
+    folder = write_tables(tmp_path, data_dir, dim_employee=[dict(zip(names, v)) for v in versions])
+    assert_rows(
+        repair_employee_history(spark, folder).select("employee_key", "opening_key", "start_date"),
+        [(1, 1, JANUARY), (2, 2, FEBRUARY), (8, 1, date(2024, 2, 2)), (7, 7, JANUARY)],
+    )

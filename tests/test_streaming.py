@@ -161,3 +161,28 @@ def test_a_running_job_takes_new_columns_without_a_restart(spark, tmp_path: Path
 def test_headers_become_snake_case():
     headers = ["SubTotal", "VATAmount2", "order no.", "as_it_is"]
     assert list(map(snake_case, headers)) == ["sub_total", "vat_amount2", "order_no", "as_it_is"]
+
+
+@pytest.mark.parametrize("together", [False, True])
+def test_types_do_not_depend_on_which_files_came_first(spark, tmp_path: Path, together):
+    job = orders.web_orders(Warehouse(spark), "web", str(tmp_path))
+    write_file(tmp_path / "2024-02-01/_hq/web.csv", "OrderDate,SubTotal\nsoon,10\n")
+    if not together:
+        job.catch_up()
+    later = "OrderDate,SubTotal\n2024,NaN\n" + "2024-02-02,1.5\n" * 3
+    write_file(tmp_path / "2024-02-02/a/web.csv", later)
+    job.catch_up()
+    expected = [(None, 10.0, "_hq"), (None, None, "a"), *[(date(2024, 2, 2), 1.5, "a")] * 3]
+    site = "split(_source_file, '/')[1]"
+    assert_rows(job.read().selectExpr("order_date", "sub_total", site), expected)
+
+
+@pytest.mark.parametrize(
+    ("make_job", "table"), [(CustomerDimension, "ods_customers"), (EmployeeHistory, "ods_employees")]
+)
+def test_one_arriving_row_rewrites_one_bucket(spark, data_dir, make_job, table):
+    job, rows = make_job(Warehouse(spark), "result", "unused"), read_table(spark, data_dir, table)
+    job.apply(rows, "first")
+    before = set(job.read().inputFiles())
+    job.apply(spark.createDataFrame(rows.dropna().limit(1).toArrow(), rows.schema), "second")
+    assert len(before) > 1 and len(before - set(job.read().inputFiles())) == 1
