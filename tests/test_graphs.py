@@ -5,11 +5,13 @@ from collections import defaultdict
 
 import pytest
 
+from loadwright.estate import table_lineage
+from loadwright.graphs import paths as path_search
 from loadwright.graphs.components import connected_components, loops
 from loadwright.graphs.levels import topological_levels
 from loadwright.graphs.paths import shortest_paths
 from tests.package_model import distances
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, write_tables
 
 EDGES = "graph int, src int, dst int"
 
@@ -118,3 +120,34 @@ def test_loops_are_the_sets_of_mutually_reachable_nodes(spark, at_either_size):
 @pytest.mark.parametrize("solve", [shortest_paths, topological_levels, connected_components, loops])
 def test_a_graph_without_edges_has_no_rows(spark, solve):
     assert solve(frame(spark, "src int, dst int", [])).isEmpty()
+
+
+@pytest.fixture
+def written(monkeypatch) -> list[int]:
+    """The number of paths that each pass of a search by joins writes."""
+    counts, store = [], path_search.store
+
+    def counting(rows, **measures):
+        stored = store(rows, **measures, paths="count(*)")
+        counts.extend([stored.measures["paths"]] * ("depth" in measures))
+        return stored
+
+    monkeypatch.setattr(path_search, "store", counting)
+    return counts
+
+
+def test_a_long_chain_takes_few_passes_that_write_each_path_once(spark, written):
+    chain = spark.range(10_000).selectExpr("id AS src", "id + 1 AS dst")
+    found = shortest_paths(chain, starts="src = 0")
+    assert_rows(found, [(0, node, node) for node in range(1, 10_001)])
+    assert len(written) < 30 and sum(written) == 10_000
+
+
+def test_columns_that_feed_one_hub_share_a_search(spark, data_dir, tmp_path, written):
+    names = "source_table", "source_column", "target_table", "target_column"
+    edges = [("in", f"c{n}", "hub", "h") for n in range(4_000)]
+    edges += [("hub", "h", "out", f"c{n}") for n in range(4_000)]
+    folder = write_tables(tmp_path, data_dir, mapping_rows=[dict(zip(names, e)) for e in edges])
+    impact = table_lineage.column_impact(spark, folder).drop("column_name")
+    assert_rows(impact, [("in", 4_001, 2, 2)] * 4_000 + [("hub", 4_000, 1, 1)])
+    assert sum(written) == 8_001
