@@ -10,7 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from loadwright.estate import drafts, packages, projects, validation
-from loadwright.plans import medallion, nightly
+from loadwright.plans import gold_history, medallion, nightly
 from loadwright.session import start_session
 from loadwright.sources.landing import Landing
 from loadwright.sources.tables import read_table
@@ -57,6 +57,13 @@ def load_medallion(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return medallion.load_medallion(mappings, locations, warehouse, given.run_time)
 
 
+def merge_dimension(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Merge the staged loads into the type 2 history of a mapping sheet's dimension."""
+    mappings = read_table(spark, given.data_dir, given.sheet)
+    places = medallion.SourceLocations(spark, given.data_dir), Warehouse(spark, given.warehouse)
+    return gold_history.merge_target(mappings, given.target, given.key, *places, given.run_time)
+
+
 def follow(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Bring a table up to date from a growing source table or a landing folder."""
     warehouse = Warehouse(spark, given.warehouse)
@@ -128,6 +135,10 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--sheet", default="load_mappings", help="the sheet's table in data_dir")
     options.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now())
 
+    options = command(merge_dimension, "data_dir", "warehouse", "target", "key")
+    options.add_argument("--sheet", default="load_mappings", help="the sheet's table in data_dir")
+    options.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now())
+
     options = command(follow)
     options.add_argument("table", choices=[*TABLE_STREAMS, *FEED_STREAMS])
     options.add_argument("source")

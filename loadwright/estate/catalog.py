@@ -11,7 +11,7 @@ from loadwright.estate.package_format import Detail
 from loadwright.estate.packages import IS_CONNECTION_FILE, IS_PACKAGE, IS_PARAMETER_FILE
 from loadwright.functions.names import connection_setting, jdbc_url
 from loadwright.functions.parsing import parse_integer
-from loadwright.functions.scalars import empty_to_null, first_true, trim_white_space
+from loadwright.functions.scalars import first_true, trim_white_space
 from loadwright.operators.grouping import latest_per_key
 from loadwright.operators.joins import balanced_join
 from loadwright.storage.scratch import materialize
@@ -179,7 +179,7 @@ def catalog_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
 def package_table_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each package and table or file, count the components that read, look up and write it."""
     components = packages.components(packages.read_files(spark, data_dir, Detail.COMPONENTS))
-    opened = F.coalesce(empty_to_null(packages.opened_file()), packages.opened_table())
+    opened = F.coalesce(packages.used_file(), packages.opened_table())
     users = components.where(" OR ".join(_USES.values())).withColumn("table_name", F.lower(opened))
     counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in _USES.items())
     named = users.where("table_name != ''")

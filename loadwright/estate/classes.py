@@ -35,6 +35,7 @@ IS_DESTINATION = "endswith(class_id, 'Destination')"
 IS_DERIVATION = "endswith(class_id, 'DerivedColumn')"
 IS_CONVERSION = "(endswith(class_id, 'DataConvert') OR endswith(class_id, 'DataConversion'))"
 IS_LOOKUP = "endswith(class_id, 'Lookup')"
+OPENS_FILE = "(substring_index(class_id, '.', -1) RLIKE '^(FlatFile|RawFile|Excel|XML)')"
 
 
 def role() -> Column:

@@ -15,11 +15,25 @@ class Detail(IntEnum):
     COLUMNS = 4
 
 
+FLAT_FILE_COLUMN = {
+    "name": Attribute("ObjectName"),
+    "delimiter": Attribute("ColumnDelimiter"),
+    "max_width": Attribute("MaximumWidth"),
+    "data_type": Attribute("DataType"),
+}
+FLAT_FILE_LAYOUT = {
+    "format": Attribute("Format"),
+    "code_page": Attribute("CodePage"),
+    "qualifier": Attribute("TextQualifier"),
+    "has_header": Attribute("ColumnNamesInFirstDataRow"),
+    "columns": Each("FlatFileColumns/FlatFileColumn", FLAT_FILE_COLUMN),
+}
 CONNECTION = {
     "ref_id": Attribute("refId"),
     "name": Attribute("ObjectName"),
     "creation_name": Attribute("CreationName"),
     "connection_string": Attribute("ConnectionString", path="ObjectData/ConnectionManager"),
+    "layouts": Each("ObjectData/ConnectionManager", FLAT_FILE_LAYOUT),
 }
 VARIABLE = {
     "name": Attribute("ObjectName"),
@@ -57,6 +71,7 @@ TASK = {
     "constraints": CONSTRAINTS,
     "called_package": Text("ObjectData/ExecutePackageTask/PackageName"),
     "called_connection": Text("ObjectData/ExecutePackageTask/Connection"),
+    "sql_statement": Attribute("SqlStatementSource", path="ObjectData/SqlTaskData"),
 }
 
 PROPERTIES = Each("properties/property", {"name": Attribute("name"), "text": Text()})
@@ -88,6 +103,9 @@ EXTERNAL_COLUMN = {
     "ref_id": Attribute("refId"),
     "name": Attribute("name"),
     "data_type": Attribute("dataType"),
+    "length": Attribute("length"),
+    "precision": Attribute("precision"),
+    "scale": Attribute("scale"),
 }
 
 

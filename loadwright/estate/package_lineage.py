@@ -86,7 +86,7 @@ def _port_columns(parsed: DataFrame) -> DataFrame:
     components = packages.components(parsed).withColumns(
         {
             "table_name": packages.opened_table(),
-            "file_name": packages.opened_file(),
+            "file_name": packages.used_file(),
             "targets": packages.written_columns(),
             "taken": F.flatten("inputs.columns"),
         }

@@ -9,8 +9,9 @@ and parameters (.params) can also be defined in files of their own, for a whole
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadwright.estate.classes import OPENS_FILE
 from loadwright.estate.package_format import Detail, file_fields
-from loadwright.functions.names import data_source_file, table_name
+from loadwright.functions.names import data_source_file, file_location, table_name, without_folders
 from loadwright.functions.scalars import empty_to_null, null_to_empty, trim_white_space
 from loadwright.operators.python_rows import spread_if_small
 from loadwright.sources.tables import read_table
@@ -19,6 +20,7 @@ from loadwright.sources.xml import read_documents
 IS_PACKAGE = "endswith(file_name, '.dtsx')"
 IS_CONNECTION_FILE = "endswith(file_name, '.conmgr')"
 IS_PARAMETER_FILE = "endswith(file_name, '.params')"
+IS_FLOW = "contains(creation_name, 'Pipeline')"
 
 # What a precedence constraint means when it leaves an attribute out.
 CONSTRAINT_DEFAULTS = {
@@ -83,7 +85,7 @@ def constraints(parsed: DataFrame) -> DataFrame:
 
 def flows(parsed: DataFrame) -> DataFrame:
     """One row per flow, identified by `file_id` and `task_no`."""
-    pipelines = tasks(parsed).where("contains(creation_name, 'Pipeline')")
+    pipelines = tasks(parsed).where(IS_FLOW)
     return pipelines.withColumnsRenamed({"ref_id": "flow_ref", "task_name": "flow_name"})
 
 
@@ -129,9 +131,20 @@ def opened_table(properties: str = "properties") -> Column:
 
 
 def opened_file(connection_ref: str = "connection_ref") -> Column:
-    """The file behind a component's connection, if its own package defines that connection."""
-    connection = f"get(filter(connections, each -> each.ref_id = {connection_ref}), 0)"
-    return data_source_file(F.expr(f"{connection}.connection_string"))
+    """The 'Data Source' of a component's connection, if its own package defines that connection."""
+    return data_source_file(_connection(connection_ref).connection_string)
+
+
+def used_file() -> Column:
+    """The file that a file component reads or writes. A database component never has one."""
+    connection = _connection("connection_ref")
+    is_database = connection.creation_name.rlike("OLEDB|ODBC|ADO").eqNullSafe(True)
+    name = without_folders(file_location(connection.connection_string))
+    return F.when(F.expr(OPENS_FILE) & ~is_database, empty_to_null(name))
+
+
+def _connection(connection_ref: str) -> Column:
+    return F.expr(f"get(filter(connections, each -> each.ref_id = {connection_ref}), 0)")
 
 
 def expression_text(properties: str, name: str = "expression") -> Column:

@@ -33,7 +33,18 @@ def connection_setting(connection_string: Column | str, label: str) -> Column:
 
 def data_source_file(connection_string: Column | str) -> Column:
     """The file that a connection string points at, without its folders."""
-    location = trim_white_space(connection_setting(connection_string, "Data Source"))
+    return without_folders(trim_white_space(connection_setting(connection_string, "Data Source")))
+
+
+def file_location(connection_string: Column | str) -> Column:
+    """The path in a file connection: its 'Data Source' or, without that label, the whole string."""
+    labelled = F.contains(connection_string, F.lit("Data Source="))
+    setting = connection_setting(connection_string, "Data Source")
+    whole = trim_white_space(connection_string)
+    return empty_to_null(F.when(labelled, trim_white_space(setting)).otherwise(whole))
+
+
+def without_folders(location: Column) -> Column:
     return F.regexp_replace(location, r"(?s)\A(.*\\|.*/)", "")
 
 

@@ -29,6 +29,15 @@ class Conversion:
         return text.isNotNull() & self.parse(text).isNull()
 
 
+class RowsRefused(ValueError):
+    """Some rows failed a check that all must pass. `example` describes the smallest failure."""
+
+    def __init__(self, failures: int, example):
+        super().__init__(f"{failures} row(s) refused, such as {example}")
+        self.failures = failures
+        self.example = example
+
+
 class Converted(NamedTuple):
     good: DataFrame
     rejected: DataFrame
@@ -70,10 +79,17 @@ def convert_or_reject(rows: DataFrame, conversions: Sequence[Conversion]) -> Con
     )
 
 
-def convert_strict(rows: DataFrame, conversions: Sequence[Conversion]) -> DataFrame:
-    """Convert all rows at once, and raise if any value is bad."""
+def convert_strict(
+    rows: DataFrame, conversions: Sequence[Conversion], failure: Column | None = None
+) -> DataFrame:
+    """Convert all rows at once, and raise `RowsRefused` if any value is bad.
+
+    `failure` describes a bad row in the caller's terms, from the columns of `convert_and_tag`. It
+    may also refuse rows for other reasons, which are then found in the same pass.
+    """
+    if failure is None:
+        failure = F.expr("error_column || ': ' || error_message")
     tagged = convert_and_tag(rows, conversions)
-    failure = F.expr("error_column || ': ' || error_message")
     return _refuse_failures(tagged, failure).drop("error_column", "error_message")
 
 
@@ -123,5 +139,6 @@ def _refuse_failures(rows: DataFrame, failure: Column) -> DataFrame:
     checked = rows.withColumn("_failure", failure)
     stored = store(checked, failures="count(_failure)", example="min(_failure)")
     if stored.measures["failures"]:
-        raise ValueError("{failures} row(s) refused, such as {example}".format(**stored.measures))
+        stored.folder.remove()
+        raise RowsRefused(**stored.measures)
     return stored.rows.drop("_failure")

@@ -84,12 +84,13 @@ def update_by_key(
     keys: Sequence[str],
     assignments: Mapping[str, str] | None = None,
     where: str = "true",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Return `target` with the rows whose key is in `changes` updated, by one join.
 
     `changes` must hold one row per key. `assignments` and `where` are SQL over the target's
     columns and `new`, the row of `changes`. By default every column of `changes` is copied,
-    nulls included.
+    nulls included. `hot` is as in `balanced_join`.
     """
     values = [name for name in changes.columns if name not in keys]
     if assignments is None:
@@ -99,5 +100,5 @@ def update_by_key(
         name: f"if(new IS NOT NULL AND ({where}), {value}, {quoted(name)}) AS {quoted(name)}"
         for name, value in assignments.items()
     }
-    joined = balanced_join(target, packed, keys, "left")
+    joined = balanced_join(target, packed, keys, "left", hot=hot)
     return joined.selectExpr(*(updated.get(name, quoted(name)) for name in target.columns))

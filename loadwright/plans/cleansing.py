@@ -17,12 +17,13 @@ from loadwright.operators.lookups import lookup
 from loadwright.plans import model
 from loadwright.session import run_together
 from loadwright.sources.tables import read_table
+from loadwright.storage.scratch import store
 from loadwright.storage.warehouse import Warehouse
 
 EMAIL_DOMAIN = "example.com"
 ACCEPTED = "error_column IS NULL"
 
-_CUSTOMER_NAMES = {
+CUSTOMER_NAMES = {
     "customer_account_number": "customer_account_number",
     "customer_first_name": "first_name",
     "customer_last_name": "last_name",
@@ -34,8 +35,8 @@ _CUSTOMER_NAMES = {
 
 def check_customers(sales: DataFrame, geography: DataFrame) -> DataFrame:
     """The distinct customers of each load of staged sales, with country, continent and `fault`."""
-    customers = distinct_rows(sales, ["load_date", *_CUSTOMER_NAMES])
-    located = _locate(customers.withColumnsRenamed(_CUSTOMER_NAMES), geography)
+    customers = distinct_rows(sales, ["load_date", *CUSTOMER_NAMES])
+    located = locate(customers.withColumnsRenamed(CUSTOMER_NAMES), geography)
     too_wide = first_too_wide(model.CUSTOMER_WIDTHS).isNotNull()
     return located.withColumn("fault", _fault(too_wide)).drop("_located")
 
@@ -46,7 +47,7 @@ def check_employees(
     """Every staged employee, typed, with email, country, the first error and `fault`."""
     email = F.concat("first_name", F.lit("."), "last_name", F.lit(f"@{email_domain}"))
     derived = derive_columns(staged, {"email": email, "salary": model.bare_salary(staged.salary)})
-    tagged = convert_and_tag(_locate(derived, geography), model.EMPLOYEE_CONVERSIONS)
+    tagged = convert_and_tag(locate(derived, geography), model.EMPLOYEE_CONVERSIONS)
     too_wide = F.expr(ACCEPTED) & first_too_wide(model.EMPLOYEE_WIDTHS).isNotNull()
     return tagged.select(
         *staged.drop(*model.EMPLOYEE_FIELDS).columns,
@@ -78,7 +79,7 @@ def sales_rejects(checked: DataFrame) -> DataFrame:
     return reject_records(checked, "ODS - Sales", "DFT - Load Sales", checked.load_date)
 
 
-def _locate(rows: DataFrame, geography: DataFrame) -> DataFrame:
+def locate(rows: DataFrame, geography: DataFrame) -> DataFrame:
     """Look up the country. Geography that has a `load_date` serves only the rows of that load."""
     keys = [name for name in ("load_date", "country_code") if name in geography.columns]
     countries = geography.selectExpr(*keys, "country_name AS country", "continent")
@@ -115,8 +116,8 @@ def cleanse_employees(
 def cleanse_sales(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Check all staged sales, log rejects, and reload `ods_sales` from the last load."""
     staged = read_table(spark, data_dir, "stg_sales")
-    checked = check_sales(staged)
-    last_load = staged.agg(F.max("load_date")).first()[0]
+    stored = store(check_sales(staged), last_load="string(max(load_date))")
+    checked, last_load = stored.rows, stored.measures["last_load"]
     accepted = checked.where(checked.load_date == last_load).where(ACCEPTED)
     operational = accepted.select(*model.OPERATIONAL_SALES_FIELDS)
     target = Warehouse(spark, warehouse)

@@ -65,6 +65,17 @@ def connection_setting(manager, label):
     return found and found[1]
 
 
+def used_file_of(component, file):
+    refs = [each.get("connectionManagerRefId") for each in component.findall("connections/*")]
+    if not re.search(r"\.(FlatFile|Excel|XML)", component.get("componentClassID")):
+        return None
+    for manager in file.root.findall("DTS:ConnectionManagers/*", NS):
+        if dts(manager, "refId") in refs[:1] and dts(manager, "CreationName") != "OLEDB":
+            whole = dts(manager.find("DTS:ObjectData/*", NS), "ConnectionString")
+            return re.split(r"[\\/]", connection_setting(manager, "Data Source") or whole)[-1].strip()
+    return None
+
+
 def table_of(component):
     values = {name: text.strip() for name, text in properties(component)}
     if not (text := values.get("OpenRowset") or values.get("SqlCommand")):
@@ -296,7 +307,7 @@ class Estate:
         for file, flow in self.flows():
             for ending in endings:
                 for each in components(flow, ending):
-                    if name := file_of(each, file) or table_of(each):
+                    if name := used_file_of(each, file) or table_of(each):
                         uses[file.project, file.id, name.lower()][ending] += 1
         return [(*key, *(counts[ending] for ending in endings)) for key, counts in uses.items()]
 
