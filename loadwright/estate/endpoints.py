@@ -1,4 +1,4 @@
-"""What packages touch outside themselves: the SQL they run, their flat files, their target tables."""
+"""What packages touch outside themselves: their SQL, flat files and target tables."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,8 @@ def catalog_sql_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per SQL text of a task or component, with its `verb` and the table it acts on."""
     own = "array(struct('task' AS origin, ref_id, sql_statement AS sql_text))"
     command = "try_element_at(filter(c.properties, each -> each.name = 'SqlCommand'), -1).text"
-    inner = f"transform(components, c -> struct('component' AS origin, c.ref_id, {command} AS sql_text))"
+    statement = f"struct('component' AS origin, c.ref_id, {command} AS sql_text)"
+    inner = f"transform(components, c -> {statement})"
     tasks = packages.tasks(packages.read_files(spark, data_dir, Detail.COMPONENTS))
     both = f"concat({own}, if({packages.IS_FLOW}, {inner}, array()))"
     texts = tasks.selectExpr("project_id", "file_id", f"inline({both})").withColumns(
@@ -30,7 +31,8 @@ def catalog_sql_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     def word_after(words: str) -> Column:
-        return F.regexp_extract(F.translate("sql_text", "[]\"'", ""), f"(?iU){words}{_NEXT_WORD}", 1)
+        bare = F.translate("sql_text", "[]\"'", "")
+        return F.regexp_extract(bare, f"(?iU){words}{_NEXT_WORD}", 1)
 
     verb = F.upper(F.regexp_extract("sql_text", r"\A[A-Za-z]+", 0))
     table = F.when(verb == "SELECT", word_after(_READS_FROM)).otherwise(word_after(_WRITES_TO))
@@ -78,9 +80,9 @@ def derive_target_schemas(
     table = F.lower(packages.opened_table()).alias("table_name")
     ports = destinations.select("project_id", table, F.explode("inputs").alias("port"))
     fed_by = "filter(port.columns, c -> c.external_id = target.ref_id).length AS fed_lengths"
-    declared = ports.selectExpr(
-        "project_id", "table_name", f"inline(transform(port.external, target -> struct(target, {fed_by})))"
-    ).withColumn("column_name", F.lower("target.name"))
+    targets = f"inline(transform(port.external, target -> struct(target, {fed_by})))"
+    declared = ports.selectExpr("project_id", "table_name", targets)
+    declared = declared.withColumn("column_name", F.lower("target.name"))
 
     length = parse_integer(F.col("target.length"))
     too_long = F.array_max(F.transform("fed_lengths", lambda text: parse_integer(text))) > length

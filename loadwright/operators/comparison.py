@@ -16,7 +16,7 @@ def disagreements(
     ignore: Sequence[str] = (),
     names: tuple[str, str] = ("first", "second"),
 ) -> DataFrame:
-    """One row per row that only one table holds, and per pair of rows with equal `keys` that differ.
+    """One row per row that only one table holds, and per differing pair with equal `keys`.
 
     Text compares exactly and null equals null. Each side's values are a struct under its name.
     Identical rows cancel out before anything is paired. If a side still has several rows for one

@@ -153,7 +153,8 @@ def repair_employee_history(
     is_first = F.expr("start_date = min(start_date) OVER (PARTITION BY opening_key)")
     pieces = materialize(with_opening_key(repaired, model.EMPLOYEE).withColumn("_first", is_first))
     later = pieces.where("NOT _first").drop("employee_key")
-    order, last_key = {"opening_key": "asc", "start_date": "asc"}, _last_key(versions, model.EMPLOYEE)
+    order = {"opening_key": "asc", "start_date": "asc"}
+    last_key = _last_key(versions, model.EMPLOYEE)
     nameless = with_opening_key(versions.where("employee_id IS NULL"), model.EMPLOYEE)
     parts = pieces.where("_first"), sort_rows(later, order, "employee_key", last_key), nameless
     table = Warehouse(spark, warehouse).table("dim_employee_repaired")

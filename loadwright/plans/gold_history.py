@@ -30,7 +30,8 @@ def merge_gold_dimension(
     business_key: str = "employee_id",
 ) -> DataFrame:
     """Merge every staged load into the history of a dimension that `load_mappings` describes."""
-    mappings, locations = read_table(spark, data_dir, "load_mappings"), SourceLocations(spark, data_dir)
+    mappings = read_table(spark, data_dir, "load_mappings")
+    locations = SourceLocations(spark, data_dir)
     return merge_target(mappings, target, business_key, locations, Warehouse(spark, warehouse))
 
 
@@ -55,7 +56,9 @@ def merge_target(
     if unordered := [name for name, rows in sources.items() if set(LOAD_ORDER) - set(rows.columns)]:
         raise SheetError(f"sources without {' and '.join(LOAD_ORDER)}: {', '.join(unordered)}")
 
-    rows = sheet.apply(target, sources, carry=LOAD_ORDER).where(f"{quoted(business_key)} IS NOT NULL")
+    rows = sheet.apply(target, sources, carry=LOAD_ORDER).where(
+        f"{quoted(business_key)} IS NOT NULL"
+    )
     attributes = tuple(name for name in columns if name != business_key)
     table = warehouse.table(f"{table_name('gold', target)}_history")
     dimension = StoredDimension(table, Dimension("surrogate_key", business_key, attributes))

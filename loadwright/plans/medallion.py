@@ -2,7 +2,7 @@
 
 Bronze takes each source row once, as it is. Silver holds the mapped text with the expectations
 that each row breaks. Gold is silver published as a dimension or a fact. New bronze rows are
-appended to both, so published keys stay. Only a change to its mappings rebuilds a target as a whole,
+appended to both, so published keys stay. Only a change to its mappings rebuilds a whole target,
 so that the new rules apply to old rows too.
 """
 
@@ -54,7 +54,7 @@ class SourceLocations:
     landing: str | None = None
 
     def read(self, name: str | None, is_file: bool) -> DataFrame | None:
-        """All rows of a source, or None if there is no such source. An unreadable file is refused."""
+        """All rows of a source, or None if there is none. An unreadable file is refused."""
         if is_file and self.landing:
             files = FileSet.under(self.spark, self.landing, filesystem.escape_glob(name))
             scanned = read_by_extension(files, mend_bytes=True)
@@ -196,7 +196,8 @@ def _bronze(
 
 def _extent(bronze: DataFrame) -> dict:
     """How many rows a bronze table has, and when the last of them came."""
-    return bronze.selectExpr("count(*) AS rows", "string(max(_ingestion_time)) until").first().asDict()
+    extent = bronze.selectExpr("count(*) AS rows", "string(max(_ingestion_time)) AS until")
+    return extent.first().asDict()
 
 
 def _arrivals(
@@ -207,8 +208,8 @@ def _arrivals(
         return None
     arrivals = {}
     for name, known in before["sources"].items():
-        rows = sources[name]
-        arrivals[name] = rows.where(F.col("_ingestion_time") > known["until"]) if known["rows"] else rows
+        is_new = F.col("_ingestion_time") > known["until"] if known["rows"] else F.lit(True)
+        arrivals[name] = sources[name].where(is_new)
         if known["rows"] + arrivals[name].count() != now["sources"][name]["rows"]:
             return None
     return arrivals

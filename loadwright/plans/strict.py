@@ -32,7 +32,7 @@ def typed_sales(staged: DataFrame, geography: DataFrame) -> DataFrame:
     """Staged sales with converted dates and amounts, country and continent.
 
     Raises `RowsRefused` if any row has an unknown country, an invalid value or over-wide text. Its
-    example is the lowest `row_id` with that row's first `fault`, and the column and value behind it.
+    example is the lowest `row_id` with that row's first `fault`, its column and its value.
     """
     staged_name = {name: field for field, name in CUSTOMER_NAMES.items()}
     widths = {staged_name.get(name, name): width for name, width in model.CUSTOMER_WIDTHS.items()}

@@ -50,7 +50,9 @@ class FileSet:
     @classmethod
     def under(cls, spark: SparkSession, folder: str, pattern: str = "*") -> "FileSet":
         """Like `of`, with no files if the folder does not exist yet."""
-        return cls.of(spark, folder, pattern) if filesystem.exists(spark, folder) else cls(spark, ())
+        if not filesystem.exists(spark, folder):
+            return cls(spark, ())
+        return cls.of(spark, folder, pattern)
 
     @classmethod
     def at(cls, spark: SparkSession, uris: Iterable[str]) -> "FileSet":

@@ -63,7 +63,8 @@ def mirror_hidden_files(spark: SparkSession, folder: str, mirror: str) -> None:
 
     schema = StructType.fromDDL(_PATH)
     tops = flat_map_rows(spark.range(1, numPartitions=1), list_top_level, schema)
-    flat_map_rows(tops.repartition(spark.sparkContext.defaultParallelism), copy_hidden, schema).count()
+    dealt = tops.repartition(spark.sparkContext.defaultParallelism)
+    flat_map_rows(dealt, copy_hidden, schema).count()
 
 
 def original_path(path: str) -> str:

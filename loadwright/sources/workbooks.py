@@ -79,7 +79,9 @@ def cells_by_name(sheet_rows: DataFrame, columns: Sequence[str] | None = None) -
         columns = [row[2] for row in ordered.take(MAX_COLUMNS + 1)]
         if len(columns) > MAX_COLUMNS:
             raise ValueError(f"over {MAX_COLUMNS} column names: do these sheets have headers?")
-    rows = sheet_rows.where(_IS_ROW).withColumn("header", F.expr("transform(header, h -> lower(h))"))
+    rows = sheet_rows.where(_IS_ROW).withColumn(
+        "header", F.expr("transform(header, h -> lower(h))")
+    )
     places = {name: F.array_position("header", F.lower(F.lit(name))) - 1 for name in columns}
     values = (F.get("cells", place.cast("int")).alias(name) for name, place in places.items())
     return rows.select(PATH, *values, FAULT)

@@ -144,7 +144,9 @@ class TypedFileBronze(FileBronze):
         spellings = {}
         for header in rows.drop(PATH).columns:
             spellings.setdefault(snake_case(header), []).append(quoted(header))
-        merged = (f"coalesce({', '.join(same)}) AS {quoted(name)}" for name, same in spellings.items())
+        merged = (
+            f"coalesce({', '.join(same)}) AS {quoted(name)}" for name, same in spellings.items()
+        )
         text = rows.selectExpr(PATH, *merged)
         if self._schemas.latest(load) is None:
             votes = (self._schemas.latest() or {"votes": {}})["votes"]

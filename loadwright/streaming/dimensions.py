@@ -76,7 +76,9 @@ class EmployeeHistory(BucketedJob):
     day's state is kept, and the versions of the employees in a batch are worked out again.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, source: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(
+        self, warehouse: Warehouse, name: str, source: str, buckets: int = DEFAULT_BUCKETS
+    ):
         super().__init__(warehouse, name, source, EMPLOYEE.business_key, buckets)
         self._states = warehouse.load_table(f"{name}_states")
 

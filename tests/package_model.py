@@ -72,7 +72,9 @@ def used_file_of(component, file):
     for manager in file.root.findall("DTS:ConnectionManagers/*", NS):
         if dts(manager, "refId") in refs[:1] and dts(manager, "CreationName") != "OLEDB":
             whole = dts(manager.find("DTS:ObjectData/*", NS), "ConnectionString")
-            return re.split(r"[\\/]", connection_setting(manager, "Data Source") or whole)[-1].strip()
+            return re.split(
+                r"[\\/]", connection_setting(manager, "Data Source") or whole
+            )[-1].strip()
     return None
 
 

@@ -43,14 +43,20 @@ def folder(data_dir, tmp_path_factory) -> str:
     parts = [
         component("file", "FlatFileSource", connection="flat"),
         component("read", "OLEDBSource", connection="db", SqlCommand=" select x from\n[sta].[A]"),
-        destination("one", "OLEDBDestination", 'length="10"', connection="db", OpenRowset="[ods].B"),
+        destination(
+            "one", "OLEDBDestination", 'length="10"', connection="db", OpenRowset="[ods].B"
+        ),
         destination("two", "OLEDBDestination", 'dataType="ui1" scale="x"', OpenRowset="ODS.b"),
         destination("out", "FlatFileDestination", "", connection="flat", OpenRowset="unused"),
     ]
-    statements = ['truncate\ttable "Sta".A;', "EXEC load", " ", "-- UPDATE t", "SELECT a_from FROM (x)"]
+    statements = [
+        'truncate\ttable "Sta".A;', "EXEC load", " ", "-- UPDATE t", "SELECT a_from FROM (x)"
+    ]
     tasks = [sql_task(f"t{number}", text) for number, text in enumerate(statements)]
     texts = {
-        "Load.dtsx": document(task("Package", task("box", *tasks), flow("f", parts, []), data=CONNECTIONS)),
+        "Load.dtsx": document(
+            task("Package", task("box", *tasks), flow("f", parts, []), data=CONNECTIONS)
+        ),
         "Cut.dtsx": "<cut",
         "Shared.conmgr": document(manager("Shared", "FLATFILE", "Data Source=a/b.txt;x=1")),
     }

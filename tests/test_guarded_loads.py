@@ -1,4 +1,4 @@
-"""Loads that keep a promise: all or nothing, keys that never change, and parity with a legacy load."""
+"""Loads that keep a promise: all or nothing, lasting keys, and parity with a legacy load."""
 
 from datetime import date, datetime
 from decimal import Decimal
@@ -21,7 +21,9 @@ def named(names: str, rows: list[tuple]) -> list[dict]:
 
 
 def test_a_refused_load_leaves_the_table_as_it_was(spark, data_dir, tmp_path):
-    sales = [(1, 0, "??", "bad"), (2, 0, "XA", "1,5"), (3, 1, "XA", "bad"), (4, 1, "XA", "2", "x" * 51)]
+    sales = [
+        (1, 0, "??", "bad"), (2, 0, "XA", "1,5"), (3, 1, "XA", "bad"), (4, 1, "XA", "2", "x" * 51)
+    ]
     sales.append((5, 2, "XA", "bad"))
     columns = "row_id load_date customer_country sub_total customer_city"
     folder = write_tables(
@@ -55,9 +57,13 @@ def test_gold_history_grows_without_changing_published_keys(spark, data_dir, tmp
     for count in (4, 7, 7):
         rows = named("row_id load_date employee_id first_name last_name", staff[:count])
         mappings = table_rows(data_dir, "load_mappings")
-        folder = write_tables(tmp_path / f"{len(runs)}", data_dir, stg_employees=rows, load_mappings=mappings)
+        folder = write_tables(
+            tmp_path / f"{len(runs)}", data_dir, stg_employees=rows, load_mappings=mappings
+        )
         gold = merge_gold_dimension(spark, folder, warehouse)
-        runs.append(set(gold.select("surrogate_key", "employee_id", "effective_start_date").collect()))
+        runs.append(
+            set(gold.select("surrogate_key", "employee_id", "effective_start_date").collect())
+        )
     days = "day(effective_start_date)", "day(effective_end_date)"
     assert_rows(
         gold.selectExpr("employee_id", *days, "is_current"),
@@ -70,7 +76,9 @@ def test_gold_history_grows_without_changing_published_keys(spark, data_dir, tmp
 
 
 def test_the_legacy_load_is_seen_to_miss_a_return_to_old_values(spark, data_dir, tmp_path):
-    opening = named("employee_key employee_id city current_flag start_date", [(1, "E", "A", 1, DAYS[0])])
+    opening = named(
+        "employee_key employee_id city current_flag start_date", [(1, "E", "A", 1, DAYS[0])]
+    )
     moves = [("E", "B", datetime(2024, 1, 2)), ("E", "A", datetime(2024, 1, 4))]
     batches = named("employee_id city loaded_at", moves)
     folder = write_tables(tmp_path, data_dir, dim_employee=opening, ods_employees=batches)
@@ -90,5 +98,6 @@ def test_repeated_keys_are_compared_without_multiplying_rows(spark):
     assert_rows(
         disagreements(first, second, ["key"], ["noise"]),
         [(1, "only_first", [], ("a",), None)] * 2
-        + [(None, "different", ["value"], (None,), ("",)), (2, "different", ["value"], ("x",), ("X",))],
+        + [(None, "different", ["value"], (None,), ("",))]
+        + [(2, "different", ["value"], ("x",), ("X",))],
     )

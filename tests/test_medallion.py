@@ -130,7 +130,9 @@ def test_new_rows_are_appended_and_published_keys_stay(spark, locations, tmp_pat
     gold = warehouse.table("gold_citydim")
     before, files = gold.read().collect(), set(gold.read().inputFiles())
 
-    write_file(tmp_path / "data/shop.parquet/2.parquet", parquet_bytes([{"number": "3", "city": "Rome"}]))
+    write_file(
+        tmp_path / "data/shop.parquet/2.parquet", parquet_bytes([{"number": "3", "city": "Rome"}])
+    )
     report = medallion.load_medallion(mappings, locations, warehouse, datetime(2024, 4, 1))
     assert_rows(report.select("row_count", "distinct_count"), [(4, None), (4, 3), (4, None)])
     assert files < set(gold.read().inputFiles())

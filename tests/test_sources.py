@@ -289,6 +289,10 @@ def test_workbook_headers_match_in_any_case_and_count_without_rows(spark, folder
     sheets = [["OrderNumber"], ["1"]], [["ORDERNUMBER"], ["2"]], [["ordernumber", "Unused"]]
     files = folder_of({f"{n}.xlsx": workbook({"Sheet1": rows}) for n, rows in enumerate(sheets)})
     assert_rows(read_by_extension(files, ["OrderNumber"]).drop(PATH), [("1", None), ("2", None)])
-    summary = extracts.extract_sheets({"f": (files, "Sheet1")}, Warehouse(spark), datetime(2024, 3, 1))
-    counts = summary.where("NOT startswith(column_name, '_')")["column_name", "row_count", "value_count"]
+    summary = extracts.extract_sheets(
+        {"f": (files, "Sheet1")}, Warehouse(spark), datetime(2024, 3, 1)
+    )
+    counts = summary.where("NOT startswith(column_name, '_')")[
+        "column_name", "row_count", "value_count"
+    ]
     assert_rows(counts, [("ORDERNUMBER", 2, 2), ("Unused", 2, 0)])

@@ -120,7 +120,9 @@ def test_new_orders_leave_earlier_parts_unwritten(spark, staged, warehouse):
 
 def test_an_interrupted_version_gets_a_key_for_each_piece(spark, data_dir, tmp_path):
     names = "employee_key", "employee_id", "current_flag", "start_date", "end_date"
-    versions = [(1, "E", 1, JANUARY, None), (2, "E", 0, FEBRUARY, FEBRUARY), (7, None, 1, JANUARY, None)]
+    versions = [
+        (1, "E", 1, JANUARY, None), (2, "E", 0, FEBRUARY, FEBRUARY), (7, None, 1, JANUARY, None)
+    ]
     folder = write_tables(tmp_path, data_dir, dim_employee=[dict(zip(names, v)) for v in versions])
     assert_rows(
         repair_employee_history(spark, folder).select("employee_key", "opening_key", "start_date"),

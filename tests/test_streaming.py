@@ -178,7 +178,8 @@ def test_types_do_not_depend_on_which_files_came_first(spark, tmp_path: Path, to
 
 
 @pytest.mark.parametrize(
-    ("make_job", "table"), [(CustomerDimension, "ods_customers"), (EmployeeHistory, "ods_employees")]
+    ("make_job", "table"),
+    [(CustomerDimension, "ods_customers"), (EmployeeHistory, "ods_employees")],
 )
 def test_one_arriving_row_rewrites_one_bucket(spark, data_dir, make_job, table):
     job, rows = make_job(Warehouse(spark), "result", "unused"), read_table(spark, data_dir, table)
