@@ -74,7 +74,7 @@ def _bin_edges(column: np.ndarray) -> np.ndarray:
 def _best_splits(cells: np.ndarray, slopes: tuple, width: int, ridge: float) -> tuple:
     """For each of a level's `width` nodes, the column and bin whose split gains the most."""
     gradient, curvature = (
-        np.reshape([np.bincount(c, slope, width * BINS) for c in cells], (-1, width, BINS)).cumsum(2)
+        np.cumsum([np.bincount(c, slope, width * BINS).reshape(width, BINS) for c in cells], axis=2)
         for slope in slopes
     )
     right_gradient, right_curvature = gradient[..., -1:] - gradient, curvature[..., -1:] - curvature

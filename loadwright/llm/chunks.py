@@ -36,7 +36,7 @@ def chunks(batches: Batches, column: str, chunk_bytes: int = CHUNK_BYTES) -> Bat
 def map_partitions(
     rows: DataFrame, transform: Callable[[Batches], Iterator[Sequence]], schema: str
 ) -> DataFrame:
-    """`mapInArrow` for a function that yields its columns as arrays or lists of any fitting type."""
+    """`mapInArrow` for a function that yields its columns as any fitting arrays or lists."""
     fields = StructType.fromDDL(schema)
     arrow = to_arrow_schema(fields)
 

@@ -49,7 +49,9 @@ class ContentArchive:
 
         groups = described.where(f"size >= {min_bytes}").groupBy("address")
         groups = groups.agg(F.expr("min(page_id) AS first"), F.expr("count(*) AS copies"))
-        linked = balanced_join(described, keep(groups.where("copies > 1")).rows, ["address"], "left")
+        linked = balanced_join(
+            described, keep(groups.where("copies > 1")).rows, ["address"], "left"
+        )
         linked = linked.withColumn("refers_to", F.expr("if(page_id > first, first, NULL)"))
         head = page_head(fetched or datetime.now(timezone.utc)).alias("head")
         address = F.expr("if(refers_to IS NULL AND size > 0, address, NULL) AS address")
@@ -64,7 +66,9 @@ class ContentArchive:
         addressed = heads.where("address IS NOT NULL")
         joined = balanced_join(addressed, self.payloads.read(), ["address"], "left")
         damage = "raise_error('the archive has lost the payload ' || lower(hex(address)))"
-        filled = joined.selectExpr("head", f"if({_ADDRESS} = address, payload, {damage}) AS payload")
+        filled = joined.selectExpr(
+            "head", f"if({_ADDRESS} = address, payload, {damage}) AS payload"
+        )
         return filled.union(heads.where("address IS NULL").selectExpr("head", "X''"))
 
     def _add(self, heads: DataFrame, payloads: DataFrame, load: str) -> None:

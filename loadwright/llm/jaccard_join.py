@@ -109,7 +109,9 @@ def _signatures(
     sets = sets.where(f"100L * size(shared) >= {percent} * size")
     levels = f"sequence(length(bin(size)) - 1L, length(bin(size * 100 DIV {percent})) - 1L)"
     schema = "signature long, doc_id long, size long, reach long"
-    return map_partitions(sets.withColumn("level", F.explode(F.expr(levels))), sign_prefixes, schema)
+    return map_partitions(
+        sets.withColumn("level", F.explode(F.expr(levels))), sign_prefixes, schema
+    )
 
 
 def _components(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -121,7 +123,8 @@ def _components(members: DataFrame, texts: DataFrame, width: int, percent: int)
         earlier_pairs, open_pairs = open_pairs, groups.measures["pairs"]
         if not open_pairs:
             return components
-        is_last = attempt and not FEW_PAIRS * groups.measures["sets"] < open_pairs < earlier_pairs / 2
+        few = FEW_PAIRS * groups.measures["sets"]
+        is_last = attempt and not few < open_pairs < earlier_pairs / 2
         members = keep(members.join(groups.rows.drop("pairs", "sets"), "signature")).rows
         pairs = _straddling_pairs(members, percent) if is_last else _pivot_pairs(members, percent)
         found = keep(_verify(keep(pairs).rows, texts, width, percent), links="count(*)")
@@ -188,7 +191,9 @@ def _verify(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
             return len(a & b) * (100 + percent) >= (len(a) + len(b)) * percent
 
         for batch in batches:
-            sides = (batch[name].to_numpy(zero_copy_only=False) for name in ("src_text", "dst_text"))
+            sides = (
+                batch[name].to_numpy(zero_copy_only=False) for name in ("src_text", "dst_text")
+            )
             linked = pa.array(map(is_link, *sides), pa.bool_())
             yield batch["src"].filter(linked), batch["dst"].filter(linked)
 

@@ -7,6 +7,7 @@ from loadwright.llm.frames import keep, merge_marks, one_per_id, with_spans
 from loadwright.operators.joins import balanced_join
 
 _LINES = r"if(text != '', split(text, '\n'), array())"
+_LINE_ENDS = r"octet_length(text) - octet_length(replace(text, '\n'))"
 
 
 def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
@@ -28,7 +29,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     rebuilt = rf"transform(array({_LINES}), lines -> array_join({kept}, '\n'))[0]"
     columns = {
         "text": f"if(size(spans) = 0, text, {rebuilt})",
-        "n_lines": rf"if(text != '', 1L + octet_length(text) - octet_length(replace(text, '\n')), 0)",
+        "n_lines": f"if(text != '', 1L + {_LINE_ENDS}, 0)",
         "n_removed": "aggregate(spans, 0L, (total, span) -> total + span.stop - span.start)",
     }
     return marked.withColumns({name: F.expr(column) for name, column in columns.items()})

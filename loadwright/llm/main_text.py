@@ -62,7 +62,7 @@ def fit_extraction(pages: DataFrame, max_nodes: int = MAX_TRAINING_NODES) -> Boo
 
 @functools.cache
 def general_model() -> BoostedTrees:
-    """A model fitted on made-up pages in common layouts. It takes seconds and is always the same."""
+    """A model fitted on made-up pages in common layouts. It takes seconds and never varies."""
     return fit_trees(*_examples(Forest(composed_pages(COMPOSED_PAGES))))
 
 

@@ -28,10 +28,10 @@ WORD_GROUPS = {
     "layout": "col column container grid inner layout page row site wrap wrapper",
     "header": "banner head header masthead top topbar",
     "furniture": """ad ads adsense advert advertisement advertising alert aside bottom breadcrumb
-        breadcrumbs complementary consent contentinfo cookie cookies copyright disclaimer foot footer
-        gdpr legal login menu modal nav navbar navigation newsletter notice pager pagination popular
-        popup promo rail recommended related search share sharing side sidebar signup social sponsor
-        sponsored subscribe tags teaser toolbar trending widget""",
+        breadcrumbs complementary consent contentinfo cookie cookies copyright disclaimer foot
+        footer gdpr legal login menu modal nav navbar navigation newsletter notice pager pagination
+        popular popup promo rail recommended related search share sharing side sidebar signup social
+        sponsor sponsored subscribe tags teaser toolbar trending widget""",
     "comments": "comment commentlist comments discussion feedback replies reply responses thread",
     "qualifier": "has no with without",
 }
@@ -140,7 +140,9 @@ class Forest:
         page = np.maximum(sums[self._root], 1)
         of_page, of_parent = sums / page, sums / np.maximum(sums[self._parent], 1)
         above = of_page[self._parent]
-        return [of_page, of_parent, above, above[self._parent], (before - before[self._root]) / page]
+        return [
+            of_page, of_parent, above, above[self._parent], (before - before[self._root]) / page
+        ]
 
     def _landmarks(self, flags: np.ndarray) -> list[np.ndarray]:
         """How many there are below a node, on its page and before it; and how far off it lies."""

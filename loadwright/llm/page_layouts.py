@@ -20,7 +20,9 @@ def composed_pages(count: int) -> list[str]:
 class _Layout(random.Random):
     def __init__(self, seed: int):
         super().__init__(seed)
-        self._tags, self._names = self.choice([(1, 0), (1, 0.9), (0, 1), (0.6, 0.6), (0, 0.4), (0, 0)])
+        self._tags, self._names = self.choice(
+            [(1, 0), (1, 0.9), (0, 1), (0.6, 0.6), (0, 0.4), (0, 0)]
+        )
         self._clutter = self.choice([0.1, 0.5, 1, 1, 1])
         self._paragraph_tag = "p" if self._chance(0.85) else "div"
 
@@ -31,7 +33,9 @@ class _Layout(random.Random):
         columns = [center, self._some(0.55, self._sidebar), self._some(0.15, self._sidebar)]
         columns = list(filter(None, self.sample(columns, 3)))
         if self._chance(0.1):
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
+            columns = [
+                "<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"
+            ]
         body = self._some(0.55, self._notice, self._masthead, self._menu, self._advert)
         body += self._wrapped("".join(columns))
         body += self._some(0.2, self._advert, self._notice) + self._some(0.85, self._footer)
@@ -101,7 +105,9 @@ class _Layout(random.Random):
         return self._box("aside", "furniture", self._some(0.7, self._heading) + content, plainly)
 
     def _sidebar(self) -> str:
-        parts = self._some(0.45, self._related, self._advert, self._form, self._remark, self._heading)
+        parts = self._some(
+            0.45, self._related, self._advert, self._form, self._remark, self._heading
+        )
         return self._box("aside", "furniture", parts + self._some(0.8, lambda: self._links(5)))
 
     def _advert(self, plainly: bool = False) -> str:
@@ -113,7 +119,8 @@ class _Layout(random.Random):
         return self._box("div", "furniture", content)
 
     def _form(self, plainly: bool = False) -> str:
-        content = self._some(0.5, self._heading, self._remark) + f"<label>{self._text(1, 4, 0)}</label>"
+        content = self._some(0.5, self._heading, self._remark)
+        content += f"<label>{self._text(1, 4, 0)}</label>"
         return f"<form>{content}<input><button>Send</button></form>"
 
     def _comments(self, plainly: bool = False) -> str:

@@ -54,7 +54,8 @@ class Lexicon:
             return np.bincount(text[chosen], values, len(restored))
 
         density = per_text(slice(None), weight) / (words.counts + 20)
-        columns = per_text(first), per_text(first, weight[first]), per_text(slice(None)), 50 * density
+        evidence = per_text(first, weight[first])
+        columns = per_text(first), evidence, per_text(slice(None)), 50 * density
         return np.column_stack([np.ones(len(restored)), *map(np.log1p, columns)])
 
 
@@ -80,7 +81,7 @@ class ToxicityModel:
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
 ) -> ToxicityModel:
-    """Learn spelling from all `docs`, and toxicity from those that `labels` marks 0 or 1 as `toxic`.
+    """Learn spelling from all `docs`, and toxicity from those with a `toxic` label of 0 or 1.
 
     Of the labelled documents at most `max_examples` are used, chosen by a hash of their ids. Other
     or null labels and null ids are ignored, and a document with both labels counts as toxic.
@@ -88,7 +89,9 @@ def fit_toxicity(
     """
     docs = docs.select("doc_id", "text")
     restorer = fit_restorer(docs)
-    marked = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.expr("max(toxic) = 1 AS toxic"))
+    marked = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(
+        F.expr("max(toxic) = 1 AS toxic")
+    )
     marked = marked.join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = keep(marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)).rows
     examples = keep(
@@ -140,7 +143,9 @@ def _fit_lexicon(examples: DataFrame, toxic: int, clean: int) -> Lexicon:
                 stems = stems.dictionary_encode(null_encoding="encode")
                 texts, stem = _distinct_pairs(text, stems.indices.to_numpy()[word])
                 size = len(stems.dictionary)
-                counts = (np.bincount(stem[rows], minlength=size) for rows in (is_toxic[texts], ...))
+                counts = (
+                    np.bincount(stem[rows], minlength=size) for rows in (is_toxic[texts], ...)
+                )
                 yield stems.dictionary, *counts
 
     counts = map_partitions(examples, count_stems, "stem string, t long, n long").dropna()

@@ -1,4 +1,4 @@
-"""Words and word shingles of a chunk of texts. A word is a run of anything but ASCII white space."""
+"""Words and word shingles of a chunk of texts. Words end at ASCII white space."""
 
 from typing import NamedTuple
 

@@ -22,4 +22,6 @@ def documents(spark: SparkSession, texts: list | dict) -> DataFrame:
 def prose(seed: int, words: int) -> str:
     chooser = random.Random(seed)
     syllables = "an ber ci do en fa go hu in ké lo mi ñu or pa qui ro ßa tu ver".split()
-    return " ".join("".join(chooser.choices(syllables, k=chooser.randint(1, 3))) for _ in range(words))
+    return " ".join(
+        "".join(chooser.choices(syllables, k=chooser.randint(1, 3))) for _ in range(words)
+    )

@@ -13,7 +13,9 @@ from tests.support import assert_rows, frame, write_file, write_tables
 RECORDS = "head binary, payload binary"
 
 
-def record(number: int, payload: bytes, http: bytes = b"HTTP/1.0 200 OK\r\nX:  \xff\r\n\r\n") -> bytes:
+def record(
+    number: int, payload: bytes, http: bytes = b"HTTP/1.0 200 OK\r\nX:  \xff\r\n\r\n"
+) -> bytes:
     """A record made up for the test, with the odd spacing and case that real ones have."""
     kind = b"application/http" if http else b"text/plain"
     header = b"WARC/1.0\r\nWARC-Record-ID:<urn:n:%d>\r\ncontent-type: %b\r\n" % (number, kind)
@@ -27,7 +29,9 @@ def described(page_id: int | None, html: str, refers_to: int | None = None) -> t
 
 
 @pytest.mark.parametrize("compression", ["gzip", "none"])
-def test_records_come_back_byte_for_byte_with_each_payload_stored_once(spark, tmp_path, compression):
+def test_records_come_back_byte_for_byte_with_each_payload_stored_once(
+    spark, tmp_path, compression
+):
     binary = bytes(range(256)) + b"\r\n\r\nWARC/1.0\r\n"
     first = [record(1, binary), record(2, binary), record(3, b""), record(4, b"a\r\n\r\nb", b"")]
     second = [record(5, binary), record(6, b"x" * 3_000_000), record(5, binary)]

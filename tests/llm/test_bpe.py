@@ -78,7 +78,9 @@ def test_odd_rows_survive_a_round_trip_with_their_offsets(spark):
     rows = [*enumerate(AWKWARD), (20, None), (None, "no id"), (21, "twice"), (21, "twice")]
     rows.append((22, prose(3, 400_000)))
     decoded = bpe.decode(bpe.encode(documents(spark, rows), vocabulary), vocabulary).collect()
-    assert_rows([(row.doc_id, row.decoded.decode()) for row in decoded], [(i, t or "") for i, t in rows])
+    assert_rows(
+        [(row.doc_id, row.decoded.decode()) for row in decoded], [(i, t or "") for i, t in rows]
+    )
     (row,) = (row for row in decoded if row.doc_id is None)
     assert np.frombuffer(row.offsets, "<u4").tolist() == [0, 2]
     assert bpe.encode(documents(spark, []), vocabulary).collect() == []

@@ -18,7 +18,9 @@ def phrases(text: str | None) -> set[bytes]:
 def test_likeness_follows_the_jaccard_similarity_of_the_phrase_sets(spark):
     long = prose(1, 3_000)
     pairs = [("", None), ("", "a"), ("abab", "baba"), ("\0\0\0", "\0"), ("a" * 9_000, "a" * 5_000)]
-    pairs += [(prose(1, 30), prose(2, 30)), (long, long), (long, long[:12_000]), (long, prose(2, 3_000))]
+    pairs += [
+        (prose(1, 30), prose(2, 30)), (long, long), (long, long[:12_000]), (long, prose(2, 3_000))
+    ]
     rows = frame(spark, "a string, b string", pairs)
     for a, b, estimate in rows.select("*", likeness(fingerprint("a"), fingerprint("b"))).collect():
         union = phrases(a) | phrases(b)

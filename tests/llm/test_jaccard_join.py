@@ -65,7 +65,9 @@ def test_families_of_edits_equal_brute_force(spark, monkeypatch, width, percent,
     for words in (3, 9, 20, 34, 66, 130):
         family = [prose(words, words)]
         for _ in range(45):
-            family.append(edited(chooser.choice(family), chooser, chooser.randint(0, words // 18 + 1)))
+            family.append(
+                edited(chooser.choice(family), chooser, chooser.randint(0, words // 18 + 1))
+            )
         texts += family
     texts = dict(zip(chooser.sample(range(-50, 999), len(texts)), texts))
     result = near_duplicate_groups(documents(spark, texts), width, percent)
@@ -88,10 +90,16 @@ def test_a_crowd_of_near_copies_is_verified_in_linear_work(spark, monkeypatch):
 
 def test_odd_rows(spark):
     nine = "a b c d e f g h i"
-    rows = [(1, None), (2, ""), (3, " \t\n"), (4, "Two Words"), (5, "two\x0bwords "), (6, "É"), (7, "é")]
-    rows += [(8, nine), (8, nine), (9, nine[:-2]), (10, nine[:-4]), (None, nine), (11, "two\xa0words")]
+    rows = [
+        (1, None), (2, ""), (3, " \t\n"), (4, "Two Words"), (5, "two\x0bwords "), (6, "É"), (7, "é")
+    ]
+    rows += [
+        (8, nine), (8, nine), (9, nine[:-2]), (10, nine[:-4]), (None, nine), (11, "two\xa0words")
+    ]
     rows += [(12, "x " * 200_000), (13, "x x x x x")]
-    expected = [(1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 1, 4), (5, 1, 4), (6, 1, 6), (7, 1, 7), (8, 5, 8)]
+    expected = [
+        (1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 1, 4), (5, 1, 4), (6, 1, 6), (7, 1, 7), (8, 5, 8)
+    ]
     expected += [(9, 4, 8), (10, 3, 10), (None, 5, None), (11, 1, 11), (12, 1, 12), (13, 1, 12)]
     assert_rows(near_duplicate_groups(documents(spark, rows)), expected)
     assert near_duplicate_groups(documents(spark, [])).collect() == []

@@ -42,4 +42,6 @@ def test_hot_windows_equal_the_sql(spark, data_dir, tmp_path, as_if_large):
     texts = ("\n".join(chooser.choices(lines, k=chooser.randrange(12))) for _ in range(150))
     rows = [{"doc_id": doc_id, "text": text} for doc_id, text in enumerate(texts)]
     folder = write_tables(tmp_path, data_dir, documents=rows)
-    assert_matches_sql(jobs.deduplicate_lines(spark, folder), folder, statement("llm.deduplicated_lines"))
+    assert_matches_sql(
+        jobs.deduplicate_lines(spark, folder), folder, statement("llm.deduplicated_lines")
+    )

@@ -23,13 +23,15 @@ ARTICLE = f"A title {ONE} Part two {TWO} {THREE}"
 
 LAYOUTS = [
     f"""<header><h1>Site</h1><nav><ul>{LINKS}</ul></nav></header><main><article>{BODY}</article>
-        <section id="comments"><h3>Comments</h3><article><p>{OTHER * 4}</p></article></section></main>
-        <aside><p>{OTHER}</p></aside><footer><p>All rights reserved.</p></footer>""",
-    f"""<div class="cookie-banner">We use cookies to improve this site.</div><ul id="menu">{LINKS}</ul>
-        <div class="wrap has-sidebar"><div class="post">{BODY}</div><div class="sidebar">{OTHER}</div>
+        <section id="comments"><h3>Comments</h3><article><p>{OTHER * 4}</p></article></section>
+        </main><aside><p>{OTHER}</p></aside><footer><p>All rights reserved.</p></footer>""",
+    f"""<div class="cookie-banner">We use cookies to improve this site.</div>
+        <ul id="menu">{LINKS}</ul><div class="wrap has-sidebar"><div class="post">{BODY}</div>
+        <div class="sidebar">{OTHER}</div>
         <div class="userComments"><div><b>Ann</b><p>{OTHER}</p></div></div></div>
         <form><p>Join our list for weekly news.</p><input></form><div id="footer">Imprint</div>""",
-    f"<div><ul>{LINKS}</ul></div><div><div>{BODY}</div><div><ul>{LINKS}</ul></div></div><div>2024</div>",
+    f"<div><ul>{LINKS}</ul></div><div><div>{BODY}</div>"
+    f"<div><ul>{LINKS}</ul></div></div><div>2024</div>",
     f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td colspan=2>Made by <a href=x>us</a></table>",
     f"""<article>{BODY.replace("<h2>", '<div class="ad">Buy one, get one free.</div><h2>')}
         <div class="share"><a href=x>Share</a></div><footer>Filed under news.</footer></article>""",
@@ -48,7 +50,9 @@ def extracted(spark, pages: list, model=None) -> list[str]:
         ("<p>a<b>b</b>c<br>d<p>e &amp;lt; &#233;&nbsp; f", ["abc d", "e &lt; é f"]),
         ('<script>var t="</p><p>x"</script>a<!-- <p>b -->c<style>p{}</style>', ["ac"]),
         ('<P TITLE="a>b">1 < 2</P></div></p><div>x<p>y</div>z', ["1 < 2", "x", "y", "z"]),
-        ('<p>a<span hidden>b</span><svg/><svg><text>c</text></svg>d<p style="display: none">e', ["ad"]),
+        (
+            '<p>a<span hidden>b</span><svg/><svg><text>c</text></svg>d<p style="display: none">e', ["ad"]
+        ),
         ("<title>t</title><ul><li>a<li>b</ul><p>cut <a href=", ["a", "b", "cut"]),
         ("<p hidden>a<p>b<li hidden>c<li>d", ["b", "d"]),
     ],
@@ -93,7 +97,9 @@ def test_odd_pages(spark):
 
 
 def test_a_model_can_be_fitted_on_own_labels(spark):
-    pages = [(f"<p>{prose(i, 40)}</p><footer {MARK}>{prose(-i, i)}</footer>",) for i in range(1, 60)]
+    pages = [
+        (f"<p>{prose(i, 40)}</p><footer {MARK}>{prose(-i, i)}</footer>",) for i in range(1, 60)
+    ]
     model = fit_extraction(frame(spark, "html string", [*pages, (None,)]))
     assert extracted(spark, [f"<p>{ONE}</p><footer>{TWO}</footer>"], model) == [TWO]
 

@@ -24,7 +24,9 @@ def test_each_stage_takes_out_what_was_planted_for_it(spark, data_dir):
         assert sorted((row.doc_id for row in docs.collect()), key=str) == sorted(left, key=str)
 
     texts = dict(rows) | {13: f"{prose(13, 90)}#"}
-    assert all((row.text, row.n_chars) == (texts[row.doc_id], len(row.text)) for row in docs.collect())
+    assert all(
+        (row.text, row.n_chars) == (texts[row.doc_id], len(row.text)) for row in docs.collect()
+    )
     packed = corpus_pipeline.pack(spark, docs, data_dir).collect()
     assert {row.doc_id for row in packed} == set(left)
 

@@ -61,7 +61,9 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, words):
         for output in lattice.outputs[list(arcs)]:
             if output >= 0:
                 gram = context * SYMBOLS + int(restorer.symbols[output])
-                total, context = total + restorer.costs[gram], gram % CONTEXTS * (gram % SYMBOLS > 0)
+                total, context = total + restorer.costs[gram], gram % CONTEXTS * (
+                    gram % SYMBOLS > 0
+                )
         return total
 
     chosen = np.zeros(offsets[-1], int)
@@ -69,7 +71,9 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, words):
         chosen[positions] = arcs
     for start, stop in itertools.pairwise(offsets):
         choices = itertools.starmap(range, itertools.pairwise(lattice.offsets[start : stop + 1]))
-        assert cost(chosen[start:stop]) == pytest.approx(min(map(cost, itertools.product(*choices))))
+        assert cost(chosen[start:stop]) == pytest.approx(
+            min(map(cost, itertools.product(*choices)))
+        )
 
 
 def test_disguised_insults_are_caught_and_odd_rows_are_clean(spark, model):
