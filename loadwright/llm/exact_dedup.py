@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.llm.frames import keep, settings
+from loadwright.llm.frames import keep, likely_among, settings
 from loadwright.operators.columns import no_rows
 from loadwright.operators.joins import HotKeys, balanced_join
 from loadwright.sources.tables import follow_table
@@ -143,12 +143,12 @@ class ExactDeduplicator:
             step.folder.remove()
 
     def _fetch(self, wanted: DataFrame) -> DataFrame:
-        """The normalised text at each wanted locator."""
+        """The normalised text at each wanted locator, and at a few others."""
         source = self._read_source(wanted.sparkSession)
         files = wanted.select("locator.file").distinct().orderBy("file").take(NAMED_FILES + 1)
         if len(files) <= NAMED_FILES:
             source = source.where(F.col("_metadata.file_path").isin([file for (file,) in files]))
-        found = source.selectExpr(_LOCATOR, "text").join(wanted.distinct(), "locator", "left_semi")
+        found = likely_among(source.selectExpr(_LOCATOR, "text"), wanted, "locator")
         return found.withColumn("text", lower_ascii(F.col("text")))
 
     def _read_source(self, spark=None) -> DataFrame:
