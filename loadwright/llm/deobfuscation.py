@@ -35,7 +35,7 @@ READ_AS_LETTER = 1.0
 SIGN_BEFORE_LETTER = 5.0
 SIGN_AFTER_LETTER = 2.0
 DROP_FROM_LONG_RUN = 0.2
-DROP_FROM_DOUBLE = 5.0
+DROP_FROM_DOUBLE = 8.0
 DROP_SPACING = 0.2
 DROP_INNER_MARK = 2.0
 

@@ -20,6 +20,7 @@ from loadwright.llm.chunks import Batches, chunks, map_partitions, text_function
 from loadwright.llm.deobfuscation import Restorer, fit_restorer
 from loadwright.llm.frames import keep
 from loadwright.llm.words import shingle_sets, split_words
+from loadwright.storage.scratch import Stored
 
 # A stem is this many leading characters of a word followed by a space, so it may be a whole word.
 STEM_LENGTHS = range(3, 10)
@@ -28,12 +29,13 @@ MAX_EXAMPLES = 20_000
 MAX_STEMS = 20_000
 RIDGE = 0.3
 
+_CLASS_SIZES = {"toxic": "count_if(toxic)", "clean": "count_if(NOT toxic)"}
 _PUNCTUATION = string.punctuation + "¡«»¿‘’“”„…"
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Stems, none the prefix of another, and the evidence that each gives."""
+    """Stems and the evidence that each gives. Of several stems in one word, the last counts."""
 
     stems: pa.Array
     weights: np.ndarray
@@ -94,12 +96,9 @@ def fit_toxicity(
     )
     marked = marked.join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = keep(marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)).rows
-    examples = keep(
-        _distinct_examples(docs.join(F.broadcast(chosen), "doc_id"), restorer),
-        toxic="count_if(toxic)",
-        clean="count_if(NOT toxic)",
-    )
-    lexicon = _fit_lexicon(examples.rows, **examples.measures)
+    labelled = docs.join(F.broadcast(chosen), "doc_id")
+    examples = keep(_distinct_examples(labelled, restorer), **_CLASS_SIZES)
+    lexicon = _fit_lexicon(examples)
 
     def describe_examples(batches: Batches) -> Iterator[tuple]:
         for chunk in chunks(batches, "text"):
@@ -129,10 +128,28 @@ def _distinct_examples(labelled: DataFrame, restorer: Restorer) -> DataFrame:
     return restored.groupBy("toxic", "family").agg(F.min("text").alias("text")).drop("family")
 
 
-def _fit_lexicon(examples: DataFrame, toxic: int, clean: int) -> Lexicon:
-    """Keep the stems whose share of toxic texts is too high to be chance among so many stems."""
+def _fit_lexicon(examples: Stored) -> Lexicon:
+    """Find stems in all examples, then in those that have none of them, where rarer ones show."""
+    common = _telling_stems(examples.rows, **examples.measures)
+    first = _lexicon(common)
+
+    def lacks_stems(texts: pa.Array) -> pa.Array:
+        return pa.array(first.features(texts)[:, 1] == 0)
+
+    rest = keep(examples.rows.where(text_function(lacks_stems, "boolean")("text")), **_CLASS_SIZES)
+    rare = _telling_stems(rest.rows, **rest.measures)
+    rest.folder.remove()
+    return _lexicon(rare | common)
+
+
+def _lexicon(weights: dict[str, float]) -> Lexicon:
+    return Lexicon(pa.array(weights, pa.string()), np.maximum(list(weights.values()), 0))
+
+
+def _telling_stems(examples: DataFrame, toxic: int, clean: int) -> dict[str, float]:
+    """Weigh the stems whose share of toxic texts is too high to be chance among so many stems."""
     if not toxic or not clean:
-        return Lexicon(pa.array([], pa.string()), np.empty(0))
+        return {}
 
     def count_stems(batches: Batches) -> Iterator[tuple]:
         for batch in batches:
@@ -163,16 +180,20 @@ def _fit_lexicon(examples: DataFrame, toxic: int, clean: int) -> Lexicon:
         if stem not in covered and prefixes.isdisjoint(weights):
             weights[stem] = math.log(t / toxic) - math.log((n - t + 0.5) / (clean + 1))
             covered |= prefixes
-    return Lexicon(pa.array(weights, pa.string()), np.maximum(list(weights.values()), 0))
+    return weights
 
 
 def _stems(words: pa.Array) -> Iterator[pa.Array]:
-    """For each length, every word's stem of that length, or null if the word is too short."""
+    """For each length, every word's stem of that length, or null if it has none.
+
+    A stem without the closing space stands only for longer words, since a harmless word may well
+    be the beginning of toxic ones.
+    """
     ended = pc.binary_join_element_wise(pc.utf8_trim(words, _PUNCTUATION), "", " ")
-    lengths = pc.utf8_length(ended)
+    lengths = pc.utf8_length(ended).to_numpy()
     for length in STEM_LENGTHS:
         stems = pc.utf8_slice_codeunits(ended, 0, length)
-        yield pc.if_else(pc.greater_equal(lengths, length), stems, None)
+        yield pc.if_else((lengths == length) | (lengths > length + 1), stems, None)
 
 
 def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
