@@ -6,11 +6,14 @@ Jaccard similarity of the sets (Raff and Nicholas, "An alternative to NCD for la
 Lempel-Ziv Jaccard distance", 2017).
 """
 
+from collections.abc import Mapping
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loadwright.functions.identifiers import quoted
 from loadwright.llm.arrays import ODD_MULTIPLIER, mix, offsets_of
 from loadwright.llm.chunks import text_function
 
@@ -23,15 +26,25 @@ def fingerprint(text: Column | str, size: int = SIGNATURE_SIZE) -> Column:
     It depends on the text alone, so equal texts have equal fingerprints. A text with fewer phrases
     gives all of them, and a null or empty one gives none.
     """
+    return fingerprints({"only": text}, size)["only"]
+
+
+def fingerprints(texts: Mapping[str, Column | str], size: int = SIGNATURE_SIZE) -> Column:
+    """A struct with the `fingerprint` of each named text. Equal texts nearby are parsed once."""
+    names = list(texts)
 
-    def phrase_fingerprints(texts: pa.Array) -> pa.Array:
-        contents = texts.cast(pa.binary()).fill_null(b"").to_numpy(zero_copy_only=False)
-        hashes = _phrase_hashes([_parse(content) for content in contents])
+    def phrase_fingerprints(*columns: pa.Array) -> pa.Array:
+        contents = pa.concat_arrays(columns).cast(pa.binary()).fill_null(b"").dictionary_encode()
+        distinct = contents.dictionary.to_numpy(zero_copy_only=False)
+        hashes = _phrase_hashes([_parse(content) for content in distinct])
         smallest = [np.empty(0, np.int32), *(_smallest(own, size) for own in hashes)]
         offsets = np.cumsum([len(own) for own in smallest], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate(smallest))
+        signatures = pa.ListArray.from_arrays(offsets, np.concatenate(smallest))
+        by_column = np.split(contents.indices.to_numpy(), len(names))
+        return pa.StructArray.from_arrays([signatures.take(rows) for rows in by_column], names)
 
-    return text_function(phrase_fingerprints, "array<int>")(text)
+    schema = ", ".join(f"{quoted(name)} array<int>" for name in names)
+    return text_function(phrase_fingerprints, schema)(*texts.values())
 
 
 def likeness(first: Column, second: Column, size: int = SIGNATURE_SIZE) -> Column:

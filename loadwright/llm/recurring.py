@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from loadwright.llm.arrays import changes, hash_order, offsets_of, places_in_runs, shifted
+from loadwright.llm.arrays import changes, hash_order, places_in_runs, shifted
 from loadwright.llm.chunks import Batches, map_partitions
 from loadwright.llm.frames import shuffle_partitions
 

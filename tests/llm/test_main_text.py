@@ -51,7 +51,8 @@ def extracted(spark, pages: list, model=None) -> list[str]:
         ('<script>var t="</p><p>x"</script>a<!-- <p>b -->c<style>p{}</style>', ["ac"]),
         ('<P TITLE="a>b">1 < 2</P></div></p><div>x<p>y</div>z', ["1 < 2", "x", "y", "z"]),
         (
-            '<p>a<span hidden>b</span><svg/><svg><text>c</text></svg>d<p style="display: none">e', ["ad"]
+            '<p>a<span hidden>b</span><svg/><svg><text>c</text></svg>d<p style="display: none">e',
+            ["ad"],
         ),
         ("<title>t</title><ul><li>a<li>b</ul><p>cut <a href=", ["a", "b", "cut"]),
         ("<p hidden>a<p>b<li hidden>c<li>d", ["b", "d"]),
