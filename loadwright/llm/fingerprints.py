@@ -11,17 +11,18 @@ from collections.abc import Mapping
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from loadwright.functions.identifiers import quoted
-from loadwright.llm.arrays import ODD_MULTIPLIER, mix, offsets_of
+from loadwright.llm.arrays import ODD_MULTIPLIER, binaries, mix, offsets_of
 from loadwright.llm.chunks import text_function
 
 SIGNATURE_SIZE = 256
 
+_HASH = np.dtype("<i4")
+
 
 def fingerprint(text: Column | str, size: int = SIGNATURE_SIZE) -> Column:
-    """The `size` smallest 31-bit phrase hashes of a whole text, as a sorted array.
+    """The `size` smallest 31-bit phrase hashes of a whole text, in order, four bytes each.
 
     It depends on the text alone, so equal texts have equal fingerprints. A text with fewer phrases
     gives all of them, and a null or empty one gives none.
@@ -38,12 +39,12 @@ def fingerprints(texts: Mapping[str, Column | str], size: int = SIGNATURE_SIZE)
         distinct = contents.dictionary.to_numpy(zero_copy_only=False)
         hashes = _phrase_hashes([_parse(content) for content in distinct])
         smallest = [np.empty(0, np.int32), *(_smallest(own, size) for own in hashes)]
-        offsets = np.cumsum([len(own) for own in smallest], dtype=np.int32)
-        signatures = pa.ListArray.from_arrays(offsets, np.concatenate(smallest))
+        offsets = np.cumsum([len(own) for own in smallest])
+        signatures = binaries(np.concatenate(smallest).astype(_HASH), offsets)
         by_column = np.split(contents.indices.to_numpy(), len(names))
         return pa.StructArray.from_arrays([signatures.take(rows) for rows in by_column], names)
 
-    schema = ", ".join(f"{quoted(name)} array<int>" for name in names)
+    schema = ", ".join(f"{quoted(name)} binary" for name in names)
     return text_function(phrase_fingerprints, schema)(*texts.values())
 
 
@@ -53,14 +54,18 @@ def likeness(first: Column, second: Column, size: int = SIGNATURE_SIZE) -> Colum
     The smallest hashes of the union are a fair sample of it; the estimate is the share of them
     that both fingerprints hold. It is exact while the union has at most `size` phrases.
     """
-    sample = F.slice(F.sort_array(F.array_union(first, second)), 1, size)
-    shared = F.array_intersect(F.array_intersect(first, second), sample)
-    return F.when(first == second, 1.0).otherwise(F.size(shared) / F.size(sample))
 
+    def estimate(both: bytes) -> float:
+        merged = np.sort(np.frombuffer(both, _HASH))
+        twins = np.flatnonzero(merged[1:] == merged[:-1])
+        sampled = min(len(merged) - len(twins), size)
+        return np.count_nonzero(twins - np.arange(len(twins)) < size) / sampled if sampled else 1.0
+
+    def compare_fingerprints(*sides: pa.Array) -> pa.Array:
+        left, right = (side.fill_null(b"").to_numpy(zero_copy_only=False) for side in sides)
+        return pa.array(map(estimate, left + right), pa.float64())
 
-def as_text(signature: Column) -> Column:
-    """A fingerprint as one string, for systems that have no arrays."""
-    return F.array_join(signature.cast("array<string>"), ",")
+    return text_function(compare_fingerprints, "double")(first, second)
 
 
 def _parse(content: bytes) -> np.ndarray:

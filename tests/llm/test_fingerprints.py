@@ -35,5 +35,5 @@ def test_a_fingerprint_depends_on_the_whole_text_and_on_nothing_else(spark):
     prints = documents(spark, rows).select("text", fingerprint("text").alias("hashes"))
     groups = prints.groupBy("hashes").agg(F.collect_set(F.expr("nvl(text, '')"))).collect()
     assert sorted(len(texts) for _, texts in groups) == [1] * 4
-    assert sorted(len(hashes) for hashes, _ in groups) == [0, 4, SIGNATURE_SIZE, SIGNATURE_SIZE]
+    assert sorted(len(hashes) / 4 for hashes, _ in groups) == [0, 4, SIGNATURE_SIZE, SIGNATURE_SIZE]
     assert documents(spark, []).select(fingerprint("text")).collect() == []
