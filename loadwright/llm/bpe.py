@@ -22,7 +22,7 @@ from loadwright.llm.vocabularies import Vocabulary
 
 PACKED = np.dtype("<u4")
 
-CACHED_PIECES = 250_000
+CACHED_PIECES = 400_000
 
 # Longer pieces are rare. They are merged one by one with a heap, and not cached.
 SHORT_PIECE = 96
@@ -95,13 +95,13 @@ class Encoder:
 
     def _ids_of(self, pieces: pa.Array) -> pa.Array:
         keys = pieces.to_numpy(zero_copy_only=False)
-        found = np.fromiter(map(self._cache.get, keys), object, len(keys))
+        found = np.fromiter(map(self._cache.get, keys.tolist()), object, len(keys))
         is_short = pc.binary_length(pieces).to_numpy() <= SHORT_PIECE
         new = np.flatnonzero(is_short & ~found.astype(bool))
         found[new] = self._merge_short(pieces.take(new)).to_numpy(zero_copy_only=False)
         if len(self._cache) > CACHED_PIECES:
             self._cache.clear()
-        self._cache.update(zip(keys[new], found[new]))
+        self._cache.update(zip(keys[new].tolist(), found[new].tolist()))
         for place in np.flatnonzero(~is_short):
             found[place] = self._merge_long(keys[place])
 
@@ -149,7 +149,8 @@ class Encoder:
             best = merges[np.arange(len(rows)), at]
             done = best == _NO_MERGE
             ids[offsets[rows[done], None] + columns], counts[rows[done]] = parts[done], width
-            rows, parts, merges, at, best = (a[~done] for a in (rows, parts, merges, at, best))
+            state = rows, parts, merges, at, best
+            rows, parts, merges, at, best = (array.compress(~done, axis=0) for array in state)
 
             parts = np.where(columns[:-1] <= at[:, None], parts[:, :-1], parts[:, 1:])
             parts[np.arange(len(rows)), at] = best & _ID_MASK

@@ -45,7 +45,7 @@ def _step(state: int, kind: int) -> tuple[int, bool]:
 
 @dataclass(frozen=True)
 class Pretokenizer:
-    """The automaton as tables. A symbol is a kind, plus `KINDS` on the first character of a text."""
+    """The automaton as tables. A symbol is a kind, plus `KINDS` at the start of a text."""
 
     classes: np.ndarray
     function_of_symbol: np.ndarray
@@ -57,14 +57,16 @@ class Pretokenizer:
         """Where pieces start among the bytes of all texts, followed by the number of bytes."""
         data, _ = flat_bytes(texts)
         symbols = self._symbols(*code_points(texts))
-        states = self.outcome[self._scan(self.function_of_symbol[symbols])]
-        opens = self.opens_piece[symbols * STATES + shifted(states, 1)]
-        return np.append(np.flatnonzero(data & 0xC0 != 0x80)[opens], len(data))
+        states = self.outcome.take(self._scan(self.function_of_symbol.take(symbols)))
+        opens = self.opens_piece.take(symbols * STATES + shifted(states, 1))
+        starts = data & 0xC0 != 0x80
+        starts[starts.copy()] = opens
+        return np.append(np.flatnonzero(starts), len(data))
 
     def _symbols(self, points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         is_first = np.zeros(len(points) + 1, bool)
         is_first[offsets] = True
-        kinds = self.classes[points]
+        kinds = self.classes.take(points)
         blank = kinds == BLANK
         last = np.flatnonzero(blank & ~shifted(blank, -1) & ~is_first[1:])
         kinds[last] = np.where(points[last] == ord(" "), LAST_SPACE, LAST_BLANK)
@@ -85,8 +87,8 @@ class Pretokenizer:
         if len(functions) < 2:
             return functions
         count, prefixes = len(self.outcome), functions.copy()
-        prefixes[1::2] = self._scan(self.composed[functions[:-1:2] * count + functions[1::2]])
-        prefixes[2::2] = self.composed[prefixes[1:-1:2] * count + functions[2::2]]
+        prefixes[1::2] = self._scan(self.composed.take(functions[:-1:2] * count + functions[1::2]))
+        prefixes[2::2] = self.composed.take(prefixes[1:-1:2] * count + functions[2::2])
         return prefixes
 
 
