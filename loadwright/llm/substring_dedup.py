@@ -6,8 +6,9 @@ mostly share their anchor and travel together as one snippet. Sharding snippets
 all occurrences of a window into one index, and no shard ever has to be compared with another. A
 snippet whose anchor occurs nowhere else cannot hold a repeat, and is never cut out of its text.
 
-An anchor with too many snippets for a shard has its identical snippets folded, and the rest is
-anchored again by longer substrings. Hashes only route: every removal rests on compared bytes.
+Identical texts are folded first, since copies may be a large share of a corpus. An anchor with too
+many snippets for a shard has its identical snippets folded in the same way, and the rest anchored
+again by longer substrings. Hashes only route: every removal rests on compared bytes.
 """
 
 import itertools
@@ -35,6 +36,7 @@ from loadwright.llm.frames import frees_its_steps, keep, merge_marks, one_per_id
 from loadwright.llm.recurring import Occurrences, recurring
 from loadwright.llm.run_length_index import MAX_POSITIONS, RunLengthIndex
 from loadwright.operators.columns import union_all
+from loadwright.storage.scratch import Stored
 
 SNIPPETS_PER_ANCHOR = 256
 
@@ -72,21 +74,26 @@ def repeated_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
     )
     marks = []
     for width in sorted({max(2 * min_bytes // 5, 1), max(3 * min_bytes // 4, 1), min_bytes}):
-        size = passages.agg(F.sum(F.octet_length("data"))).first()[0] or 0
-        if marks and not size:
-            break
-        snippets = keep(_snippets(passages, width, min_bytes, size), crowded="count_if(crowded)")
-        marks.append(keep(_mark_long_matches(snippets.rows.where("NOT crowded"), min_bytes)).rows)
+        firsts, copies = _fold_copies(passages.where(f"octet_length(data) >= {min_bytes}"))
+        snippets = _snippets(firsts.rows, width, min_bytes, firsts.measures["size"])
+        snippets = keep(snippets, crowded="count_if(crowded)")
+        firsts.folder.remove()
+        matches = _mark_long_matches(snippets.rows.where("NOT crowded"), min_bytes)
+        marks += [copies, keep(matches).rows]
         if not snippets.measures["crowded"]:
-            break
-        crowded = snippets.rows.where("crowded")
-        firsts = crowded.groupBy("data").agg(F.expr("min(struct(doc_id, origin)) AS first"))
-        passages = keep(firsts.select("first.*", "data")).rows
-        copies = crowded.selectExpr("doc_id", "origin", "origin + octet_length(data) AS stop")
-        copies = copies.join(passages, ["doc_id", "origin"], "left_anti")
-        marks.append(keep(copies.toDF("doc_id", "start", "stop")).rows)
-        snippets.folder.remove()
-    return merge_marks(union_all(marks))
+            return merge_marks(union_all(marks))
+        passages = snippets.rows.where("crowded")
+    # What is still crowded are single windows, each either the first of its kind or a copy.
+    return merge_marks(union_all([*marks, _fold_copies(passages)[1]]))
+
+
+def _fold_copies(passages: DataFrame) -> tuple[Stored, DataFrame]:
+    """The earliest of each set of identical passages, and marks that cover all the others."""
+    firsts = passages.groupBy("data").agg(F.expr("min(struct(doc_id, origin)) AS first"))
+    firsts = keep(firsts.select("first.*", "data"), size="nvl(sum(octet_length(data)), 0)")
+    mark = "doc_id", "origin AS start", "origin + octet_length(data) AS stop"
+    both = passages.selectExpr(*mark).union(firsts.rows.selectExpr(*mark))
+    return firsts, keep(both.groupBy(*both.columns).count().where("count = 1").drop("count")).rows
 
 
 def _snippets(passages: DataFrame, width: int, min_bytes: int, size: int) -> DataFrame:
