@@ -1,11 +1,13 @@
 """Byte-level BPE encoding and decoding.
 
 Token ids and offsets are stored as binaries of little-endian unsigned 32-bit integers, which a
-training loader can map without parsing. Special tokens are never produced: in a text, their
-spellings are ordinary characters.
+training loader can map without parsing. No special token is inserted. One that a text spells out
+gets its id if the vocabulary lists it as added, as JSON files do; rank files list none.
 """
 
 import heapq
+import itertools
+import re
 from functools import cached_property
 
 import numpy as np
@@ -87,12 +89,26 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that divide them by text."""
         data, text_offsets = flat_bytes(texts)
-        piece_offsets = self._splitter.piece_offsets(texts)
+        piece_offsets = self._piece_offsets(texts)
         pieces = binaries(data, piece_offsets).dictionary_encode()
         ids, id_offsets = flat_bytes(self._ids_of(pieces.dictionary).take(pieces.indices))
         first_pieces = np.searchsorted(piece_offsets, text_offsets)
         return ids.view(PACKED), id_offsets[first_pieces] // PACKED.itemsize
 
+    def _piece_offsets(self, texts: pa.Array) -> np.ndarray:
+        """An added token is one piece, and the text on either side of it is split on its own."""
+        added = sorted(self._vocabulary.added, key=len, reverse=True)
+        spelled = re.compile(b"|".join(map(re.escape, added)))
+        data, offsets = flat_bytes(texts)
+        if not added or not spelled.search(data):
+            return self._splitter.piece_offsets(texts)
+        bounds = itertools.pairwise(offsets.tolist())
+        spans = [match.span() for text in bounds for match in spelled.finditer(data, *text)]
+        starts, stops = np.array(spans, np.int64).reshape(-1, 2).T
+        parts = binaries(data, np.unique(np.concatenate([offsets, starts, stops])))
+        cuts = self._splitter.piece_offsets(parts.cast(pa.string()))
+        return np.setdiff1d(cuts, ranges(starts + 1, stops - starts - 1))
+
     def _ids_of(self, pieces: pa.Array) -> pa.Array:
         keys = pieces.to_numpy(zero_copy_only=False)
         found = np.fromiter(map(self._cache.get, keys.tolist()), object, len(keys))
@@ -104,6 +120,9 @@ class Encoder:
         self._cache.update(zip(keys[new].tolist(), found[new].tolist()))
         for place in np.flatnonzero(~is_short):
             found[place] = self._merge_long(keys[place])
+        added = self._vocabulary.added
+        for place in np.flatnonzero(pc.is_in(pieces, pa.array(list(added), pieces.type))):
+            found[place] = np.array(added[keys[place]], PACKED).tobytes()
 
         merged = pa.array(found, pa.binary())
         if not self._vocabulary.whole_pieces:

@@ -18,12 +18,14 @@ _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 class Vocabulary:
     """`tokens` by id, and rows of (left id, right id, rank, merged id); low ranks merge first.
 
-    With `whole_pieces`, a piece that is itself a token is taken as such without merging.
+    With `whole_pieces`, a piece that is itself a token is taken as such without merging. The
+    `added` spellings stand for their ids wherever they occur in a text.
     """
 
     tokens: pa.Array
     merges: np.ndarray
     whole_pieces: bool
+    added: dict[bytes, int]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -47,7 +49,7 @@ def _from_ranks(content: bytes) -> Vocabulary:
         for cut in range(1, len(token))
         if token[:cut] in ids and token[cut:] in ids
     ]
-    return _vocabulary(ids, merges, whole_pieces=True)
+    return _vocabulary(ids, merges, whole_pieces=True, added={})
 
 
 def _from_json(tokenizer: dict) -> Vocabulary:
@@ -55,18 +57,24 @@ def _from_json(tokenizer: dict) -> Vocabulary:
     is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     if not is_plain or splitter["add_prefix_space"] or tokenizer["normalizer"]:
         raise ValueError("only plain byte-level BPE tokenizers are supported")
+    extras = tokenizer.get("added_tokens", [])
+    if any(token.get(rule) for token in extras for rule in ("single_word", "lstrip", "rstrip")):
+        raise ValueError("added tokens must not depend on the characters around them")
+    added = {token["content"].encode(): token["id"] for token in extras}
     hidden = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
     as_latin = dict(enumerate(hidden, 0x100))
     spelled = model["vocab"]
     ids = {token.translate(as_latin).encode("latin-1"): id_ for token, id_ in spelled.items()}
     pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
     merges = [(spelled[a], spelled[b], rank, spelled[a + b]) for rank, (a, b) in enumerate(pairs)]
-    return _vocabulary(ids, merges, model.get("ignore_merges", False))
+    return _vocabulary(ids, merges, model.get("ignore_merges", False), added)
 
 
-def _vocabulary(ids: dict[bytes, int], merges: list[tuple], whole_pieces: bool) -> Vocabulary:
+def _vocabulary(
+    ids: dict[bytes, int], merges: list[tuple], whole_pieces: bool, added: dict[bytes, int]
+) -> Vocabulary:
     if any(bytes([byte]) not in ids for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a token for every byte")
-    by_id = {id_: token for token, id_ in ids.items()}
+    by_id = {id_: token for token, id_ in (*ids.items(), *added.items())}
     tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
-    return Vocabulary(tokens, np.array(merges, np.int32).reshape(-1, 4), whole_pieces)
+    return Vocabulary(tokens, np.array(merges, np.int32).reshape(-1, 4), whole_pieces, added)

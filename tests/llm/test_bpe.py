@@ -63,11 +63,24 @@ def test_ids_equal_those_of_tiktoken(name, monkeypatch):
 
 def test_ids_equal_those_of_tokenizers():
     tokenizer = Tokenizer.from_file(tokenizer_file(jobs.TOKENIZER_FILE))
-    tokenizer.encode_special_tokens = True
     expected = [one.ids for one in tokenizer.encode_batch(AWKWARD, add_special_tokens=False)]
     assert encode_locally(jobs.TOKENIZER_FILE, AWKWARD) == expected
 
 
+@pytest.mark.parametrize(
+    "texts",
+    [
+        ["<|endoftext|>"],
+        ["cut <|endof", "text|> in two"],
+        ["", "é  <|endoftext|><|endoftext|>'s", "<<|endoftext|>> it'<|endoftext|>s\n", ""],
+    ],
+)
+def test_added_tokens_are_found_as_tokenizers_finds_them(texts):
+    tokenizer = Tokenizer.from_file(tokenizer_file(jobs.TOKENIZER_FILE))
+    expected = [one.ids for one in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert encode_locally(jobs.TOKENIZER_FILE, texts) == expected
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         read_vocabulary(tokenizer_file("word_bpe_49k.json"))
