@@ -136,6 +136,8 @@ class NightlyLoad:
         customers = cleansing.check_customers(staged_sales, geography)
         employees = cleansing.check_employees(staged_employees, geography)
         sales = cleansing.check_sales(staged_sales).withColumn("fault", F.expr("string(NULL)"))
+        conversions = [partial(materialize, employees), partial(materialize, sales)]
+        employees, sales = run_together(self.spark, conversions)
         rejects = union_all([cleansing.employee_rejects(employees), cleansing.sales_rejects(sales)])
 
         def reload(name: str, checked: DataFrame, columns: Sequence[str]) -> Callable:
