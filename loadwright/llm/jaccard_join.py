@@ -30,9 +30,14 @@ from loadwright.llm.words import shingle_sets
 from loadwright.operators.columns import no_rows, union_all
 from loadwright.operators.joins import balanced_join
 
-# Pivots are tried again while they still halve the open pairs, and leave more than this per set.
+# Pivots are tried only while they leave more open pairs than this per set.
 FEW_PAIRS = 4
 
+# The likeliest source of a crowd of copies is its oldest document or, where ids say nothing about
+# age, the one with the smallest share of tokens rarer than the signature. Arbitrary pivots follow
+# these two for as long as they halve the open pairs.
+_PIVOT_RANKS = ("doc_id", "1 - reach / size")
+
 _MEMBER = "struct(doc_id, size, reach, component)"
 
 
@@ -123,8 +128,8 @@ def _components(members: DataFrame, texts: DataFrame, width: int, percent: int)
         earlier_pairs, open_pairs = open_pairs, groups.measures["pairs"]
         if not open_pairs:
             return components
-        few = FEW_PAIRS * groups.measures["sets"]
-        is_last = attempt and not few < open_pairs < earlier_pairs / 2
+        are_few = attempt > 0 and open_pairs <= FEW_PAIRS * groups.measures["sets"]
+        is_last = are_few or attempt >= len(_PIVOT_RANKS) and open_pairs >= earlier_pairs / 2
         members = keep(members.join(groups.rows.drop("pairs", "sets"), "signature")).rows
         pairs = _straddling_pairs(members, percent) if is_last else _pivot_pairs(members, percent)
         found = keep(_verify(keep(pairs).rows, texts, width, percent), links="count(*)")
@@ -138,11 +143,8 @@ def _components(members: DataFrame, texts: DataFrame, width: int, percent: int)
 
 
 def _open_groups(members: DataFrame, attempt: int) -> DataFrame:
-    """The signatures that span components, with the largest of those and a pivot.
-
-    The first pivot is the oldest document, which the others are most likely to be copied from.
-    """
-    rank = f"xxhash64({attempt}, doc_id)" if attempt else "doc_id"
+    """The signatures that span components, with the largest of those and a pivot."""
+    rank = _PIVOT_RANKS[attempt] if attempt < len(_PIVOT_RANKS) else f"xxhash64({attempt}, doc_id)"
     parts = members.groupBy("signature", "component").agg(
         F.expr("double(count(*)) AS sets"),
         F.expr(f"min(struct({rank} AS rank, {_MEMBER} AS member)) AS pivot"),
@@ -172,7 +174,9 @@ def _pivot_pairs(members: DataFrame, percent: int) -> DataFrame:
 def _straddling_pairs(members: DataFrame, percent: int) -> DataFrame:
     """Every open pair. One of its sets lies outside the largest component of their signature."""
     outsiders = members.where("component != largest").selectExpr("signature", f"{_MEMBER} AS a")
-    pairs = outsiders.join(members.selectExpr("signature", f"{_MEMBER} AS b"), "signature")
+    partners = members.selectExpr("signature", "largest", f"{_MEMBER} AS b")
+    once = "b.component = largest OR a.doc_id < b.doc_id"
+    pairs = outsiders.join(partners, "signature").where(once)
     ends = "greatest(a.doc_id, b.doc_id) AS src", "least(a.doc_id, b.doc_id) AS dst"
     return pairs.where(_may_link(percent)).selectExpr(*ends).distinct()
 

@@ -74,20 +74,37 @@ def test_families_of_edits_equal_brute_force(spark, monkeypatch, width, percent,
     assert_rows(result, by_brute_force(texts, width, percent))
 
 
-def test_a_crowd_of_near_copies_is_verified_in_linear_work(spark, monkeypatch):
-    verified, verify = [], jaccard_join._verify
+@pytest.fixture
+def verified(monkeypatch) -> list[int]:
+    """The number of pairs in each pass of verification."""
+    counts, verify = [], jaccard_join._verify
 
     def counting(pairs, *arguments):
-        verified.append(pairs.count())
+        counts.append(pairs.count())
         return verify(pairs, *arguments)
 
     monkeypatch.setattr(jaccard_join, "_verify", counting)
+    return counts
+
+
+def test_a_crowd_of_near_copies_is_verified_in_linear_work(spark, verified):
     texts = {doc_id: f"{prose(1, 80)} visitor {doc_id}" for doc_id in range(1_000)}
     result = near_duplicate_groups(documents(spark, texts))
     assert_rows(result.groupBy("component_id").count(), [(0, 1_000)])
     assert sum(verified) < 2_000
 
 
+def test_copies_that_resemble_only_their_source_find_it_whatever_its_id(spark, verified):
+    source = [f"word{place}" for place in range(60)]
+    texts = {600: " ".join(source)}
+    for doc_id in range(600):
+        place = 4 + doc_id % 11 * 5
+        texts[doc_id] = " ".join([*source[:place], f"edit{doc_id}", *source[place + 1 :]])
+    result = near_duplicate_groups(documents(spark, texts))
+    assert_rows(result.groupBy("component_id").count(), [(0, 601)])
+    assert sum(verified) < 3 * len(texts)
+
+
 def test_odd_rows(spark):
     nine = "a b c d e f g h i"
     rows = [
