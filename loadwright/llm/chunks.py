@@ -50,6 +50,27 @@ def map_partitions(
     return rows.mapInArrow(run, fields)
 
 
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    combine: Callable[[pa.Table, pa.Table], Sequence],
+    schema: str,
+) -> DataFrame:
+    """Call `combine` on the rows of each `key` that both sides have, which must be few enough."""
+    fields = StructType.fromDDL(schema)
+    arrow = to_arrow_schema(fields)
+
+    def run(first, second):
+        if not len(first) or not len(second):
+            return arrow.empty_table()
+        return pa.Table.from_arrays(list(combine(first, second)), schema=arrow)
+
+    run.__name__ = combine.__name__
+    _prepare(left.sparkSession)
+    return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(run, fields)
+
+
 def text_function(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that calls `compute` on chunks, sized by its first argument."""
 
