@@ -11,10 +11,12 @@ from loadwright.llm import bpe, warc
 from loadwright.llm.content_archive import ContentArchive
 from loadwright.llm.exact_dedup import ExactDeduplicator
 from loadwright.llm.frames import keep
+from loadwright.llm.importance_resampling import fit_importance, resample
 from loadwright.llm.jaccard_join import near_duplicate_groups
 from loadwright.llm.line_dedup import remove_repeated_lines
 from loadwright.llm.main_text import main_text
 from loadwright.llm.packing import pack_documents
+from loadwright.llm.quality_ledger import MINIMAL, PROSE, QualityLedger
 from loadwright.llm.substring_dedup import remove_repeats
 from loadwright.llm.toxicity import ToxicityModel, fit_toxicity
 from loadwright.llm.vocabularies import read_vocabulary, tokenizer_file
@@ -142,3 +144,31 @@ def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_lines(read_documents(spark, data_dir)).selectExpr(
         "doc_id", "n_lines", "n_removed", "bigint(size(spans)) AS n_spans", "text"
     )
+
+
+def resample_towards_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh each document by its likeness to the `benchmark` texts, and draw a quarter of them."""
+    docs = read_documents(spark, data_dir)
+    return resample(docs, fit_importance(docs, read_table(spark, data_dir, "benchmark")))
+
+
+def judge_quality(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Enter every document in the ledger `document_quality`, and apply the policy for prose.
+
+    `base_failed` says that even the minimal policy would drop the document.
+    """
+    ledger = QualityLedger(Warehouse(spark, warehouse), "document_quality")
+    ledger.record(read_documents(spark, data_dir), "documents")
+    measures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    base_failed = f"failed & {ledger.mask(MINIMAL)} != 0 AS base_failed"
+    return ledger.verdicts(PROSE).selectExpr("doc_id", *measures, base_failed, "kept", "reasons")
+
+
+def ablate_quality_rules(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
+    """What each quality rule alone decides. Texts are read only if there is no ledger yet."""
+    ledger = QualityLedger(Warehouse(spark, warehouse), "document_quality")
+    if not ledger.entries.exists():
+        ledger.record(read_documents(spark, data_dir), "documents")
+    return ledger.ablations(PROSE)
