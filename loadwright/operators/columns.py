@@ -46,7 +46,7 @@ def conform(
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return conform(spark.range(0).limit(0), StructType.fromDDL(schema))
+    return conform(spark.range(1).limit(0), StructType.fromDDL(schema))
 
 
 def union_all(

@@ -15,7 +15,7 @@ KEY_LANES = 4096
 _DIRECTIONS = {"asc": F.asc_nulls_last, "desc": F.desc_nulls_last}
 
 # Spark keeps a row's place within its partition in the low 33 bits of its increasing id.
-_PLACE_IN_PARTITION = f"monotonically_increasing_id() & {2**33 - 1}"
+PLACE_IN_PARTITION = f"monotonically_increasing_id() & {2**33 - 1}"
 
 
 def _sort_order(keys: Mapping[str, str]) -> list[Column]:
@@ -39,7 +39,7 @@ def sort_rows(
     ranged = ranged.repartitionByRange(*order, "_origin").sortWithinPartitions(*order)
     # Range bounds are chosen anew by every action; storing the rows fixes them.
     columns = [quoted(name) for name in rows.columns]
-    places = "spark_partition_id() AS _range", f"{_PLACE_IN_PARTITION} AS _place"
+    places = "spark_partition_id() AS _range", f"{PLACE_IN_PARTITION} AS _place"
     placed = materialize(ranged.selectExpr(*columns, *places))
     sizes = dict(placed.groupBy("_range").count().collect())
     counts = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
@@ -64,3 +64,18 @@ def issue_keys(rows: DataFrame, identity: Sequence[str], name: str, start_after:
     lane = f"pmod(xxhash64({listed(identity)}), {KEY_LANES})"
     turn = f"row_number() OVER (PARTITION BY {lane} ORDER BY {listed(identity)}) - 1L"
     return rows.withColumn(name, F.expr(f"{start_after + 1}L + ({turn}) * {KEY_LANES} + {lane}"))
+
+
+def fill_keys(
+    rows: DataFrame, name: str, start_after: int, spread_by: Sequence[str], partitions: int
+) -> DataFrame:
+    """Give each row whose `name` is null a distinct key above `start_after`.
+
+    Each of the `partitions` hands out its own share of the numbers, in sorted order, so a retried
+    task issues the same keys. Rows that are already hashed by `spread_by` are not shuffled.
+    """
+    keys = [quoted(column) for column in spread_by]
+    others = (quoted(column) for column in rows.columns if column not in spread_by)
+    placed = rows.repartition(partitions, *keys).sortWithinPartitions(*keys, *others)
+    fresh = f"{start_after + 1}L + ({PLACE_IN_PARTITION}) * {partitions} + spark_partition_id()"
+    return placed.withColumn(name, F.expr(f"coalesce({quoted(name)}, {fresh})"))

@@ -32,23 +32,33 @@ def map_batches(
     return rows.mapInArrow(transform, schema.toNullable())
 
 
-def flat_map_rows(
+def map_row_stream(
     rows: DataFrame,
-    expand: Callable[..., Iterable[tuple]],
+    transform: Callable[[Iterator[tuple]], Iterator[tuple]],
     schema: StructType,
     batch_rows: int = 10_000,
 ) -> DataFrame:
-    """Call `expand` with each row's values, and stream the tuples it yields in Arrow batches."""
+    """Hand each partition to `transform` as tuples, and stream those it yields in Arrow batches."""
     row_type = pa.struct(to_arrow_schema(schema.toNullable()))
 
     def run(batches: Batches) -> Batches:
-        results = (
-            result
-            for batch in batches
-            for values in zip(*batch.columns)
-            for result in expand(*(value.as_py() for value in values))
-        )
+        cells = (values for batch in batches for values in zip(*batch.columns))
+        results = transform(tuple(value.as_py() for value in values) for values in cells)
         while chunk := list(itertools.islice(results, batch_rows)):
             yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
 
     return map_batches(rows, run, schema)
+
+
+def flat_map_rows(
+    rows: DataFrame,
+    expand: Callable[..., Iterable[tuple]],
+    schema: StructType,
+    batch_rows: int = 10_000,
+) -> DataFrame:
+    """Call `expand` with each row's values, and make a row of each tuple that it yields."""
+
+    def expand_each(values: Iterator[tuple]) -> Iterator[tuple]:
+        return itertools.chain.from_iterable(itertools.starmap(expand, values))
+
+    return map_row_stream(rows, expand_each, schema, batch_rows)

@@ -9,10 +9,11 @@ from loadwright.operators.grouping import summarize_loads
 from loadwright.operators.history import join_as_of
 from loadwright.operators.joins import HotKeys
 from loadwright.operators.lookups import lookup
+from loadwright.operators.upserts import upsert_by_key
 from loadwright.plans.model import OPERATIONAL_SALES_FIELDS, good_sales
 from loadwright.sources.tables import read_table
-from loadwright.storage.records import RecordLog
-from loadwright.storage.scratch import materialize
+from loadwright.storage.buckets import Buckets
+from loadwright.storage.scratch import store
 from loadwright.storage.warehouse import Warehouse
 
 
@@ -103,16 +104,12 @@ def settle_orders(rows: DataFrame, *within: str) -> DataFrame:
 
 
 def upsert_orders(orders: DataFrame, sent: DataFrame) -> DataFrame:
-    """Merge two sets of settled orders. Which of them is the newer does not matter.
-
-    Re-sent orders are found by their numbers alone. While those few can be broadcast, all other
-    orders pass through without a shuffle.
-    """
-    key = ["order_number"]
-    resent = materialize(orders.select(key).join(sent, key, "left_semi"))
-    both = orders.unionByName(sent)
-    corrected = settle_orders(both.join(resent, key, "left_semi"))
-    return both.join(resent, key, "left_anti").unionByName(corrected)
+    """The orders that a settled load adds or changes. It may be older than the stored ones."""
+    is_newer = "struct(new.last_load_date, new.row_id) > struct(last_load_date, row_id)"
+    values = sent.drop("order_number").columns
+    assignments = {name: f"if({is_newer}, new.{name}, {name})" for name in values}
+    assignments["first_load_date"] = "least(first_load_date, new.first_load_date)"
+    return upsert_by_key(orders, sent, ["order_number"], assignments)
 
 
 def upsert_resent_orders(
@@ -120,20 +117,16 @@ def upsert_resent_orders(
 ) -> DataFrame:
     """Apply the staged sales loads that it lacks, oldest first, to the stored table of orders.
 
-    The table has a part per `first_load_date`. A load adds its new orders as a part, and rewrites
-    only the parts that hold an order it corrects.
+    A load writes only the orders that it adds or corrects, and the stored ones are not shuffled.
     """
-    staged, target = read_table(spark, data_dir, "stg_sales"), Warehouse(spark, warehouse)
-    table, applied = target.load_table("orders"), RecordLog(spark, target.path("orders.applied"))
-    days = [day for day in summarize_loads(staged, "load_date") if not applied.latest(str(day))]
+    staged = read_table(spark, data_dir, "stg_sales")
+    table = Warehouse(spark, warehouse).keyed_table("orders", ["order_number"])
+    days = [day for day in summarize_loads(staged, "load_date") if not table.has_applied(str(day))]
     pending = as_orders(good_sales(staged.where(staged.load_date.isin(days))))
-    loads = materialize(settle_orders(pending, "last_load_date"), partition_by=["last_load_date"])
+    loads = store(settle_orders(pending, "last_load_date"), partition_by=["last_load_date"])
+    table.open(loads.rows.limit(0), buckets=Buckets.fitting(loads.rows, table.keys))
     for day in days:
-        rows, parts = loads.where(loads.last_load_date == day), {str(day)}
-        if table.exists():
-            corrected = table.read().join(rows, "order_number", "left_semi")
-            parts |= set(map(str, summarize_loads(corrected, "first_load_date")))
-            rows = upsert_orders(table.read(parts.__contains__), rows)
-        table.put_each(rows, F.col("first_load_date"), replacing=parts)
-        applied.append(str(day), {"parts": sorted(parts)})
-    return (table.read() if table.exists() else loads).drop("row_id")
+        sent = table.buckets.deal(loads.rows.where(F.col("last_load_date") == day))
+        table.update(upsert_orders(table.read_bucketed(), sent), str(day))
+    loads.folder.remove()
+    return table.read().drop("row_id")

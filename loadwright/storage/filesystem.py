@@ -23,6 +23,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\{},\[\]*?])", r"\\\1", path)
 
 
+def glob_regex(spark: SparkSession, pattern: str) -> str:
+    """The regular expression for a glob pattern as Spark's readers understand it."""
+    return getattr(spark._jvm, "org.apache.hadoop.fs.GlobPattern").compile(pattern).pattern()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, target = _resolve(spark, path)
     return system.exists(target)
@@ -39,6 +44,12 @@ def depth(spark: SparkSession, path: str) -> int:
     return system.makeQualified(target).depth()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """An absolute path with its scheme. Unlike `full_address`, it is not percent-encoded."""
+    system, target = _resolve(spark, path)
+    return system.makeQualified(target).toString()
+
+
 def full_address(spark: SparkSession, path: str) -> str:
     system, target = _resolve(spark, path)
     return system.makeQualified(target).toUri().toASCIIString()
@@ -49,11 +60,6 @@ def count_files(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(target).getFileCount()
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    system, target = _resolve(spark, path)
-    system.mkdirs(target)
-
-
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     system, source = _resolve(spark, path)
     if not system.rename(source, _path(spark, new_path)):

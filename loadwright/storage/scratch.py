@@ -5,7 +5,7 @@ planner the true size of the result, which a chain of joins would otherwise only
 """
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -43,19 +43,30 @@ def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFr
     return spark.read.schema(schema).parquet(*map(escape_glob, paths))
 
 
-def write_measured(
-    rows: DataFrame, path: str, measures: dict[str, str], partition_by: Sequence[str] = ()
+def measured_while(
+    rows: DataFrame, measures: dict[str, str], write: Callable[[DataFrame], None]
 ) -> dict:
-    """Write Parquet to a new folder, evaluating named SQL aggregates in the same pass."""
+    """Let `write` consume `rows`, evaluating named SQL aggregates in the same pass."""
     if not measures:
-        rows.write.partitionBy(*partition_by).parquet(path)
+        write(rows)
         return {}
     observation = Observation()
     columns = [F.expr(measure).alias(name) for name, measure in measures.items()]
-    rows.observe(observation, *columns).write.partitionBy(*partition_by).parquet(path)
+    write(rows.observe(observation, *columns))
     return observation.get
 
 
+def write_measured(
+    rows: DataFrame, path: str, measures: dict[str, str], partition_by: Sequence[str] = ()
+) -> dict:
+    """Write Parquet to a new folder, and return what was measured on the way."""
+
+    def write(observed: DataFrame) -> None:
+        observed.write.partitionBy(*partition_by).parquet(path)
+
+    return measured_while(rows, measures, write)
+
+
 @dataclass(frozen=True)
 class Stored:
     """An intermediate result, with what was measured while it was written."""

@@ -2,29 +2,43 @@
 
 Parquet cannot be updated in place, and overwriting a folder destroys the old rows before the new
 ones are safe. So new rows always go to a new folder, and a small record in `_published` then tells
-readers which folders count. Nothing is deleted: queries may still be reading the earlier ones.
+readers which folders count. A write deletes nothing: queries may still be reading earlier folders.
 """
 
 import logging
 import posixpath
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadwright.operators.columns import conform
+from loadwright.functions.identifiers import listed
+from loadwright.operators.columns import conform, union_all
+from loadwright.storage.buckets import Buckets
 from loadwright.storage.filesystem import NewFolder, create_text, exists, list_names, rename
 from loadwright.storage.records import RecordLog
 from loadwright.storage.scratch import read_parquet, write_measured
 
 log = logging.getLogger(__name__)
 
-_LOAD = "_load"
+# Columns that files have beside those of their table: which load or update wrote a row.
+LOAD = "_load"
+VERSION = "_version"
+
 _EXPORT_FILES = ("part-", "_SUCCESS", "_published")
 
+# The folders of tables that this process has made, by path.
+_own_folders: dict[str, NewFolder] = {}
+
+
+def schema_of(state: dict) -> StructType:
+    return StructType.fromJson(state["schema"])
+
 
 def _timestamp() -> str:
     return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}"
@@ -47,14 +61,36 @@ class Published:
         state = self._states.latest()
         return list(state["folders"]) if state else []
 
+    def has_applied(self, load: str) -> bool:
+        """Say whether a state was ever published under the label `load`."""
+        return self._states.latest(load) is not None
+
+    @property
+    def measures(self) -> dict:
+        """What was measured when the current state was written."""
+        return self._current()["measures"]
+
+    def measures_of(self, load: str) -> dict | None:
+        """What was measured when the state labelled `load` was written, if there ever was one."""
+        return (self._states.latest(load) or {}).get("measures")
+
     def superseded(self) -> list[str]:
         """The subfolders that are no longer needed, once no job is reading or writing here."""
-        current = {folder.partition("/")[0] for folder in self._current()["folders"].values()}
+        state = self._current()
+        needed = {name.partition("/")[0] for name in state["folders"].values()}
+        needed.update(state.get("pinned", ()))
         names = list_names(self.spark, self.path, "[0-9]*T[0-9]*-*")
-        return [f"{self.path}/{name}" for name in names if name not in current]
+        return [f"{self.path}/{name}" for name in names if name not in needed]
+
+    def remove_own_superseded(self) -> None:
+        """Free the superseded folders that this very run has written. Any others stay."""
+        for path in _own_folders.keys() & self.superseded():
+            _own_folders.pop(path).remove()
 
     def _new_folder(self) -> NewFolder:
-        return NewFolder(self.spark, self.path, _timestamp())
+        folder = NewFolder(self.spark, self.path, _timestamp())
+        _own_folders[folder.path] = folder
+        return folder
 
     def _current(self) -> dict:
         state = self._states.latest()
@@ -64,9 +100,39 @@ class Published:
 
     def _read_parquet(self, wanted: Callable[[str], bool] | None = None) -> DataFrame:
         state = self._current()
-        folders = (name for load, name in state["folders"].items() if not wanted or wanted(load))
-        paths = [f"{self.path}/{name}" for name in folders]
-        return read_parquet(self.spark, StructType.fromJson(state["schema"]), *paths)
+        if "buckets" in state:
+            return self._read_updated(state)
+        loads = defaultdict(list)
+        for load in filter(wanted or (lambda _: True), state["folders"]):
+            loads[state["folders"][load]].append(load)
+        # A folder that loads share may hold some that are not wanted, or have been run again.
+        partly = [name for name in loads if len(loads[name]) < state.get("shared", {}).get(name, 0)]
+        whole = (f"{self.path}/{name}" for name in loads if name not in partly)
+        parts = [read_parquet(self.spark, schema_of(state), *whole)]
+        for name in partly:
+            labelled = schema_of(state).add(LOAD, "string")
+            rows = read_parquet(self.spark, labelled, f"{self.path}/{name}")
+            parts.append(rows.where(rows[LOAD].isin(loads[name])).drop(LOAD))
+        return union_all(parts)
+
+    def _read_updated(self, state: dict) -> DataFrame:
+        """A keyed table. Filters reach its first folder, which usually holds most of the rows."""
+        first, *later = state["folders"]
+        rows = self._read_newest(state, [first])
+        if not later:
+            return rows
+        changes = self._read_newest(state, later)
+        return changes.unionByName(rows.join(changes, Buckets(*state["buckets"]).keys, "left_anti"))
+
+    def _read_newest(self, state: dict, versions: Sequence[str] = ()) -> DataFrame:
+        """Each key's newest rows in some folders of a keyed table, by default in all."""
+        buckets, schema = Buckets(*state["buckets"]), schema_of(state).add(VERSION, "integer")
+        folders = [state["folders"][version] for version in versions or state["folders"]]
+        rows = buckets.scan(self.spark, schema, self.path, folders)
+        if len(folders) > 1:
+            newest = F.expr(f"max({VERSION}) OVER (PARTITION BY {listed(buckets.keys)})")
+            rows = rows.withColumn("_newest", newest).where(f"{VERSION} = _newest")
+        return rows.drop(VERSION, "_newest")
 
 
 class Export:
@@ -118,20 +184,6 @@ class SnapshotTable(Published):
         super().__init__(spark, path)
         self._partition_by = partition_by
 
-    def has_applied(self, load: str) -> bool:
-        """Say whether a state was ever published under the label `load`."""
-        return self._states.latest(load) is not None
-
-    def holds(self, load: str) -> bool:
-        """Say whether the current state is the one labelled `load`."""
-        state = self._states.latest()
-        return state is not None and load in state["folders"]
-
-    @property
-    def measures(self) -> dict:
-        """`row_count` of the current state, and whatever else was measured on it."""
-        return self._current()["measures"]
-
     def read(self, loads: Callable[[str], bool] | None = None) -> DataFrame:
         return self._read_parquet(loads)
 
@@ -160,7 +212,7 @@ class SnapshotTable(Published):
     def reload(self, rows: DataFrame, load: str = "full") -> DataFrame:
         """Replace the rows but keep the schema, and return the table as stored."""
         if state := self._states.latest():
-            rows = conform(rows, StructType.fromJson(state["schema"]))
+            rows = conform(rows, schema_of(state))
         return self.replace(rows, load)
 
 
@@ -174,12 +226,34 @@ class LoadTable(Published):
     def schema(self) -> StructType:
         """The stored columns; none before the first load."""
         state = self._states.latest()
-        return StructType.fromJson(state["schema"]) if state else StructType()
+        return schema_of(state) if state else StructType()
+
+    @property
+    def folders(self) -> dict[str, str]:
+        """The folder of each load. After a compaction, several share one."""
+        return self._current()["folders"]
 
     def read(self, loads: Callable[[str], bool] | None = None) -> DataFrame:
         """Read the whole table, or only the loads whose labels pass a test."""
         return self._read_parquet(loads)
 
+    def read_stored(self, folders: Sequence[str] = ()) -> DataFrame:
+        """Every row in some folders, by default all, with its `_folder`, `_file` and `_index`.
+
+        Rows of a shared folder have their `_load`, and are there even if that was run again.
+        """
+        if "measures" in self._current():
+            raise ValueError(f"{self.path} is not kept load by load")
+        paths = {f"{self.path}/{name}" for name in folders or self.folders.values()}
+        rows = read_parquet(self.spark, self.schema.add(LOAD, "string"), *paths)
+        path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+        return rows.select(
+            "*",
+            F.regexp_extract(path, rf"/([^/]+(/{LOAD}=[^/]*)?)/[^/]+\z", 1).alias("_folder"),
+            F.expr("_metadata.file_path AS _file"),
+            F.expr("_metadata.row_index AS _index"),
+        )
+
     def put(self, rows: DataFrame, load: str, **measures: str) -> dict:
         """Store one load under a label, and return what was measured on it."""
         rows, folder = self._widen(rows), self._new_folder()
@@ -192,15 +266,23 @@ class LoadTable(Published):
 
         Loads named in `replacing` lose their earlier rows even if they now have none.
         """
-        rows, folder = self._widen(rows.withColumn(_LOAD, load.cast("string"))), self._new_folder()
-        rows.write.partitionBy(_LOAD).parquet(folder.path)
-        parts = list_names(self.spark, folder.path, f"{_LOAD}=*")
+        rows, folder = self._widen(rows.withColumn(LOAD, load.cast("string"))), self._new_folder()
+        rows.write.partitionBy(LOAD).parquet(folder.path)
+        parts = list_names(self.spark, folder.path, f"{LOAD}=*")
         folders = {unquote(part.partition("=")[2]): f"{folder.name}/{part}" for part in parts}
-        self._publish(rows.drop(_LOAD).schema, dict.fromkeys(replacing) | folders)
+        self._publish(rows.drop(LOAD).schema, dict.fromkeys(replacing) | folders)
+
+    def put_shared(self, rows: DataFrame, replacing: Sequence[str]) -> int:
+        """Store the loads of some folders in one, each row with its `_load`, and count the rows."""
+        folder = self._new_folder()
+        written = write_measured(rows, folder.path, {"rows": "count(*)"})
+        loads = [load for load, name in self.folders.items() if name in replacing]
+        self._publish(self.schema, dict.fromkeys(loads, folder.name), {folder.name: len(loads)})
+        return written["rows"]
 
     def append(self, rows: DataFrame, load: str, column_map: dict[str, str] | None = None) -> None:
         """Add a load under an input-to-target column map, leaving the schema as it is."""
-        self.put(conform(rows, StructType.fromJson(self._current()["schema"]), column_map), load)
+        self.put(conform(rows, schema_of(self._current()), column_map), load)
 
     def _widen(self, rows: DataFrame) -> DataFrame:
         stored = self.schema
@@ -208,7 +290,12 @@ class LoadTable(Published):
         added = [field for field in rows.schema if field.name.lower() not in known]
         return conform(rows, StructType(stored.fields + added))
 
-    def _publish(self, schema: StructType, changes: dict[str, str | None]) -> None:
+    def _publish(
+        self, schema: StructType, changes: dict[str, str | None], shared: dict | None = None
+    ) -> None:
         earlier = self._states.latest() or {"folders": {}}
         folders = {load: name for load, name in (earlier["folders"] | changes).items() if name}
-        self._states.append("loads", {"folders": folders, "schema": schema.jsonValue()})
+        shared = earlier.get("shared", {}) | (shared or {})
+        shared = {name: shared[name] for name in shared.keys() & folders.values()}
+        state = {"folders": folders, "shared": shared, "schema": schema.jsonValue()}
+        self._states.append("loads", state)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.operators.grouping import summarize_loads
+from loadwright.storage.keyed import KeyedTable
 from loadwright.storage.records import RecordLog
 from loadwright.storage.scratch import materialize, scratch_folder
 from loadwright.storage.tables import Export, LoadTable, SnapshotTable
@@ -35,6 +36,9 @@ class Warehouse:
     def load_table(self, name: str) -> LoadTable:
         return LoadTable(self.spark, self.path(name))
 
+    def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), keys)
+
     def export(self, name: str) -> Export:
         return Export(self.spark, self.path(name))
 
@@ -43,9 +47,10 @@ class Warehouse:
         log.log(level, "%s: %s", subject, facts)
         self.reports.append(subject, facts)
 
-    def log_rejects(self, records: DataFrame) -> None:
+    def log_rejects(self, records: DataFrame, replacing: Sequence[str] = ()) -> None:
         """Add to the reject log. A retry of a package's load replaces that load's records."""
-        self.reject_log.put_each(records, F.expr("date(error_date) || ' ' || error_package"))
+        load = F.expr("date(error_date) || ' ' || error_package")
+        self.reject_log.put_each(records, load, replacing)
 
     def reload_latest_clean(
         self,
