@@ -19,6 +19,7 @@ from loadwright.sources.by_extension import read_by_extension
 from loadwright.sources.files import FAULT, PATH, FileSet
 from loadwright.sources.landing import source_file, with_delivery
 from loadwright.sources.workbooks import cells_by_name, read_sheet
+from loadwright.sources.xml_records import read_records
 from loadwright.storage.scratch import Stored, store
 from loadwright.storage.warehouse import Warehouse
 
@@ -55,7 +56,7 @@ def read_order_files(files: FileSet, warehouse: Warehouse) -> DataFrame:
 
 def read_xml_orders(files: FileSet) -> DataFrame:
     """One typed row per order. A file that is not well-formed gives a single `malformed` row."""
-    orders = xml.read_records(files.contents(), "content", "Order", XML_ORDER)
+    orders = read_records(files, "Order", XML_ORDER)
     return with_delivery(orders).select(
         "file_id",
         "load_date",

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame
 from loadwright.plans.model import EMPLOYEE_FIELDS, GEOGRAPHY_FIELDS, SALES_FIELDS, STAGING_WIDTH
 from loadwright.sources.delimited import Layout, read_by_position
 from loadwright.sources.files import FAULT, FileSet
-from loadwright.sources.landing import Landing, with_delivery
+from loadwright.sources.landing import Landing, delivery_dates, source_file, with_delivery
 from loadwright.sources.workbooks import cells_by_position, read_sheet
 from loadwright.storage.warehouse import Warehouse
 
@@ -21,17 +20,22 @@ EMPLOYEE_SHEET = "Employees"
 class StagedFeed:
     name: str
     table: str
-    reader: Callable[[FileSet], DataFrame]
+    reader: Callable[..., DataFrame]
 
-    def read(self, landing: Landing, night: date | None = None) -> DataFrame:
-        """The rows delivered in one night or in all, with `file_id`, `load_date` and `fault`."""
-        rows = self.reader(landing.files(self.name, night))
+    def read(self, files: FileSet, with_evidence: bool = False) -> DataFrame:
+        """The delivered rows, with `file_id`, `load_date` and `fault`.
+
+        Evidence is each row's `source_file` and, if it is faulty, its whole `content`.
+        """
+        rows = self.reader(files, evidence="content" if with_evidence else None)
+        if with_evidence:
+            rows = rows.withColumn("source_file", source_file())
         return with_delivery(rows).withColumnRenamed(FAULT, "fault")
 
 
-def _read_staff_sheets(files: FileSet) -> DataFrame:
+def _read_staff_sheets(files: FileSet, evidence: str | None) -> DataFrame:
     sheet_rows = read_sheet(files.contents(), EMPLOYEE_SHEET)
-    return cells_by_position(sheet_rows, EMPLOYEE_FIELDS, STAGING_WIDTH)
+    return cells_by_position(sheet_rows, EMPLOYEE_FIELDS, STAGING_WIDTH, evidence)
 
 
 SALES = StagedFeed(
@@ -49,6 +53,7 @@ def stage_feed(feed: StagedFeed, landing: Landing, warehouse: Warehouse) -> Data
 
     Returns the rows of every night, each with its own `fault` and its night's `load_ok`.
     """
-    rows = feed.read(landing)
-    columns, nights = rows.drop("fault").columns, landing.deliveries(feed.name)
+    files = landing.files(feed.name)
+    rows = feed.read(files)
+    columns, nights = rows.drop("fault").columns, delivery_dates(files)
     return warehouse.reload_latest_clean(feed.table, rows, columns, delivered=nights)

@@ -12,7 +12,7 @@ from loadwright.operators.columns import no_rows, union_all
 from loadwright.operators.joins import balanced_join
 from loadwright.session import run_together
 from loadwright.sources.delimited import read_by_header
-from loadwright.sources.files import FAULT, PATH, FileSet, decoded_path, paths_of
+from loadwright.sources.files import FAULT, PATH, FileSet, decoded_path
 from loadwright.sources.workbooks import cells_by_name, read_sheet
 from loadwright.storage.scratch import materialize
 
@@ -51,8 +51,7 @@ def _read_workbooks(files: FileSet, columns: Sequence[str] | None) -> DataFrame:
 
 def _read_parquet(files: FileSet) -> DataFrame:
     """Spark skips damage without naming the file, so rows read are checked against the footers."""
-    listed = paths_of(files.spark, files.scan("binaryFile").inputFiles())
-    suspects = listed.withColumn(FAULT, F.lit("unreadable_or_empty"))
+    suspects = files.addresses().select(decoded_path(), F.lit("unreadable_or_empty").alias(FAULT))
     try:
         scan = files.scan("parquet", mergeSchema=True, ignoreCorruptFiles=True)
     except AnalysisException as error:

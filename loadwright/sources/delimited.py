@@ -1,15 +1,14 @@
 """Delimited text, read by position against a declared layout or by the names in each header.
 
-Both readers let Spark split large files, so no file has to fit one task.
+Both readers split large files across tasks, even if their fields hold line breaks, and keep all
+lines in the JVM.
 """
 
 import csv
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -17,15 +16,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 from loadwright.functions.identifiers import quoted
 from loadwright.functions.scalars import first_true
 from loadwright.operators.columns import union_all
-from loadwright.operators.python_rows import map_batches
-from loadwright.sources.files import FAULT, PATH, FileSet, decoded_path
-from loadwright.storage.scratch import materialize
+from loadwright.sources.files import FAULT, FileSet, decoded_path
+from loadwright.sources.quoted_records import Records, ends_in_quotes, join_lines
+from loadwright.storage.scratch import materialize, store
 
 MAX_HEADERS = 10_000
 
-# Up to this many files that cannot be split are picked by name; with more, all are read whole.
-NAMED_FILES = 10_000
-
 _IN_FIRST_SPLIT = "_metadata.file_block_start = 0"
 
 # Quotes inside a quoted field are doubled, and no other character escapes anything.
@@ -43,17 +39,15 @@ class Layout:
     line_end: str = "\r\n"
 
 
-def read_by_position(files: FileSet, layout: Layout) -> DataFrame:
+def read_by_position(files: FileSet, layout: Layout, evidence: str | None = None) -> DataFrame:
     """One row per non-empty line after each file's first. An empty field is ''.
 
     A line with the wrong number of fields has the fault 'field_count', and one with an over-wide
     field 'too_long'. Its columns are null: nothing is cut or padded. Spark's CSV reader would
-    hide both faults, so the lines are split here.
+    hide both faults, so the lines are split here. `evidence` names a column to add, which holds
+    the text of faulty lines.
     """
-    lines = files.scan("text", lineSep=layout.line_end).selectExpr(
-        "_uri", "binary(value) AS line", f"{_IN_FIRST_SPLIT} AS in_first_split"
-    )
-    body = map_batches(lines, _drop_first_lines, lines.schema).where("octet_length(line) > 0")
+    body = files.lines(layout.line_end).where("(split > 0 OR line_no > 0) AND length(line) > 0")
     fields = F.split(_decode("line", layout.code_page), re.escape(layout.separator))
     places = range(len(layout.columns))
     faults = {
@@ -62,7 +56,10 @@ def read_by_position(files: FileSet, layout: Layout) -> DataFrame:
     }
     checked = body.select("_uri", fields.alias("fields")).withColumn(FAULT, first_true(faults))
     values = (F.expr(f"if({FAULT} IS NULL, fields[{place}], NULL)") for place in places)
-    return checked.select(decoded_path(), *values, FAULT).toDF(PATH, *layout.columns, FAULT)
+    named = (value.alias(name) for value, name in zip(values, layout.columns))
+    text = F.when(F.isnotnull(FAULT), F.array_join("fields", layout.separator))
+    content = [text.alias(evidence)] if evidence else []
+    return checked.select(decoded_path(), *named, FAULT, *content)
 
 
 def read_by_header(
@@ -74,10 +71,14 @@ def read_by_header(
     double quotes. A file that ends inside such a field gives one row with the fault 'unreadable'.
     So does one that is not UTF-8, unless `mend_bytes` turns its bad bytes into U+FFFD.
     """
-    layouts = materialize(_inspect_files(files, mend_bytes))
-    unsplit = _files_to_read_whole(layouts) if quoting else None
-    if unsplit is not None:
-        layouts = materialize(_fault_open_quotes(layouts, files, unsplit, separator))
+    inspected = store(
+        _inspect_files(files, separator, quoting, mend_bytes), spanning="count_if(_spans_lines)"
+    )
+    layouts, records = inspected.rows, None
+    if inspected.measures["spanning"]:
+        lines = files.lines("\n").join(layouts.where("_spans_lines"), "_uri", "left_semi")
+        records = join_lines(lines, separator)
+        layouts = materialize(_inspect_records(layouts, records))
     readable = layouts.where("_readable")
     by_header = readable.groupBy("_header").agg(F.xxhash64("_header"))
     found = by_header.take(MAX_HEADERS + 1)
@@ -87,14 +88,16 @@ def read_by_header(
 
     field_names = _field_names(headers.values())
     schema = StructType([StructField(name, StringType()) for name in field_names])
-    options = {"header": True, "sep": separator, **(_DOUBLED_QUOTES if quoting else {"quote": ""})}
-    fields = files.scan("csv", schema, **options)
-    if unsplit is not None:
-        whole = files.scan("csv", schema, multiLine=True, **options)
-        fields = fields.where(~unsplit).union(whole.where(unsplit))
+    options = {"sep": separator, **(_DOUBLED_QUOTES if quoting else {"quote": ""})}
     # One short row per file, of known size: broadcast if small, else split by adaptive execution.
-    kinds = readable.selectExpr("_uri", "xxhash64(_header) AS _layout")
-    rows = fields.join(kinds, "_uri").select(decoded_path(), *_bind_columns(headers, field_names))
+    kinds = readable.selectExpr("_uri", "xxhash64(_header) AS _layout", "_spans_lines")
+    plain = files.scan("csv", schema, header=True, **options)
+    fields = plain.join(kinds.where("NOT _spans_lines"), "_uri")
+    if records:
+        split = F.from_csv("record", schema.toDDL(), options).alias("_fields")
+        joined = records.rows.where("NOT is_header").select("_uri", split)
+        fields = fields.unionByName(joined.select("_uri", "_fields.*").join(kinds, "_uri"))
+    rows = fields.select(decoded_path(), *_bind_columns(headers, field_names))
     unreadable = layouts.where("NOT _readable")
     return union_all([rows, unreadable.select(decoded_path(), F.lit("unreadable").alias(FAULT))])
 
@@ -105,50 +108,25 @@ def read_declared(files: FileSet, schema: StructType) -> DataFrame:
     return files.scan("csv", schema, **options).drop("_uri")
 
 
-def _drop_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop the line that opens each file's first split.
-
-    No SQL function tells a line's place in its file, and a window would shuffle every line.
-    """
-    previous = ""
-    for batch in filter(len, batches):
-        opened = pc.if_else(batch["in_first_split"], batch["_uri"], "")
-        before = pa.concat_arrays([pa.array([previous], opened.type), opened[:-1]])
-        is_first = pc.and_(batch["in_first_split"], pc.not_equal(opened, before))
-        yield batch.filter(pc.invert(is_first))
-        previous = opened[-1].as_py()
-
-
-def _inspect_files(files: FileSet, mend_bytes: bool) -> DataFrame:
+def _inspect_files(files: FileSet, separator: str, quoting: bool, mend_bytes: bool) -> DataFrame:
     """Per file: its header, whether it is UTF-8, and whether a quoted field spans lines."""
     place = F.expr(f"if({_IN_FIRST_SPLIT}, monotonically_increasing_id(), NULL)")
     lines = files.scan("text").withColumn("place", place).where("trim(value) != ''")
-    quotes = "octet_length(value) - octet_length(replace(value, '\"'))"
     return lines.groupBy("_uri").agg(
         F.expr("make_valid_utf8(min_by(value, place)) AS _header"),
         F.expr(f"bool_and({mend_bytes} OR is_valid_utf8(value)) AS _readable"),
-        F.expr(f"bool_or(({quotes}) % 2 = 1) AS _spans_lines"),
+        F.bool_or(F.lit(quoting) & ends_in_quotes(lines.value, separator)).alias("_spans_lines"),
     )
 
 
-def _files_to_read_whole(layouts: DataFrame) -> Column | None:
-    """A condition on `_uri` for the files whose fields may span lines; None if there are none."""
-    uris = layouts.where("_spans_lines").select("_uri").orderBy("_uri").take(NAMED_FILES + 1)
-    if len(uris) > NAMED_FILES:
-        return F.lit(True)
-    return F.col("_uri").isin([uri for (uri,) in uris]) if uris else None
-
-
-def _fault_open_quotes(
-    layouts: DataFrame, files: FileSet, suspects: Column, separator: str
-) -> DataFrame:
-    """Mark as unreadable the files whose last field opens a quote and never closes it."""
-    ends, opened = rf"{re.escape(separator)}\r\n", '"(?:[^"]++|"")*+'
-    field = rf'(?:{opened}"|(?!"))[^{ends}]*+[{ends}]'
-    texts = files.scan("text", wholetext=True).where(suspects)
-    unclosed = texts.where(F.col("value").rlike(rf"\A\ufeff?+(?:{field})*+{opened}\z"))
-    marked = layouts.join(unclosed.selectExpr("_uri", "true AS _unclosed"), "_uri", "left")
-    return marked.withColumn("_readable", F.expr("_readable AND _unclosed IS NULL"))
+def _inspect_records(layouts: DataFrame, records: Records) -> DataFrame:
+    """Take whole records as headers, and fault the files that never close their last quote."""
+    headers = records.rows.where("is_header").select("_uri", "record")
+    unclosed = records.unclosed.withColumn("_unclosed", F.lit(True))
+    return layouts.join(union_all([headers, unclosed]), "_uri", "left").selectExpr(
+        *("_uri", "_spans_lines", "nvl(record, _header) AS _header"),
+        "_readable AND _unclosed IS NULL AS _readable",
+    )
 
 
 def _column_names(header: str, separator: str, quoting: bool) -> list[str]:

@@ -4,20 +4,26 @@ Every reader in this package returns the column `_path`. Those that can meet a b
 return `_fault`, which is null on rows of data, so that one bad file never stops a scan.
 """
 
-from collections.abc import Iterable, Iterator
+import logging
+from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
-from urllib.parse import unquote
+from dataclasses import dataclass, replace
+from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadwright.functions.names import FORMAT_ENDINGS, OTHER_FORMAT
+from loadwright.functions.names import FORMAT_ENDINGS, file_format
+from loadwright.operators.columns import no_rows
+from loadwright.operators.joins import planned_bytes
+from loadwright.operators.ordering import PLACE_IN_PARTITION
 from loadwright.sources import hidden
+from loadwright.sources.listing import list_files
 from loadwright.storage import filesystem
-from loadwright.storage.scratch import materialize, scratch_folder
+from loadwright.storage.scratch import materialize, scratch_folder, store
+
+log = logging.getLogger(__name__)
 
 PATH = "_path"
 FAULT = "_fault"
@@ -26,26 +32,46 @@ FILES_PER_TASK = 1_000
 BYTES_PER_TASK = 32 * 2**20
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_TOP_MARKERS = "_{SUCCESS,published}"
+_LINE = "_uri string, size long, split long, line_no long, line binary"
 
 
 @dataclass(frozen=True)
 class FileSet:
-    """The files at or below `paths` whose names match the glob `pattern`."""
+    """The files at or below `paths` whose names match the glob `pattern`, or those of one format.
+
+    Spark lists them to plan a scan. That list is used from here too, but never fetched.
+    """
 
     spark: SparkSession
     paths: tuple[str, ...]
     pattern: str = "*"
+    only_format: str | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, folder: str, pattern: str = "*") -> "FileSet":
-        """The matching files of an existing folder, with those that Spark would hide."""
-        with few_listing_tasks(spark):
-            if not hidden.has_hidden_files(spark, folder):
-                return cls(spark, (folder,), pattern)
+        """The matching files of an existing folder, with those that Spark would hide.
+
+        Only the markers and uncommitted output of other writers are left out; the latter is logged.
+        """
+        visible = cls(spark, (folder,))
+        unlisted = filesystem.count_files(spark, folder) - len(visible._listed)
+        markers = filesystem.list_names(spark, folder, _TOP_MARKERS) if unlisted else []
+        if unlisted == sum(filesystem.is_file(spark, f"{folder}/{name}") for name in markers):
+            return visible if pattern == "*" else replace(visible, pattern=pattern)
+        files = list_files(spark, folder, pattern).where(~hidden.is_marker())
+        listing = store(
+            files.withColumn("unfinished", F.when(hidden.is_unfinished(), files.path)),
+            files="count(unfinished)",
+            example="min(unfinished)",
+        )
+        if listing.measures["files"]:
+            log.warning("left out uncommitted files in %s: %s", folder, listing.measures)
         mirror = scratch_folder(spark, "mirror")
         mirror.create()
-        hidden.mirror_hidden_files(spark, folder, mirror.path)
-        return cls(spark, (folder, mirror.path), or_hidden(pattern))
+        wanted = listing.rows.where("unfinished IS NULL").where(hidden.is_hidden())
+        hidden.mirror_files(wanted, folder, mirror.path)
+        return cls(spark, (folder, mirror.path), f"{{,{hidden.MARK}}}{pattern}")
 
     @classmethod
     def under(cls, spark: SparkSession, folder: str, pattern: str = "*") -> "FileSet":
@@ -54,11 +80,6 @@ class FileSet:
             return cls(spark, ())
         return cls.of(spark, folder, pattern)
 
-    @classmethod
-    def at(cls, spark: SparkSession, uris: Iterable[str]) -> "FileSet":
-        """The files at percent-encoded addresses, such as Spark reports."""
-        return cls(spark, tuple(map(unquote, uris)))
-
     def scan(self, source: str, schema: StructType | None = None, **options) -> DataFrame:
         """Read with one of Spark's own readers, adding `_uri`, the encoded address of the file."""
         reader = self.spark.read.options(
@@ -66,34 +87,82 @@ class FileSet:
         )
         with few_listing_tasks(self.spark):
             rows = reader.load(list(map(filesystem.escape_glob, self.paths)), source, schema)
-        return rows.selectExpr("*", "_metadata.file_path AS _uri")
+        return self._of_format(rows.selectExpr("*", "_metadata.file_path AS _uri"))
+
+    def addresses(self) -> DataFrame:
+        """The `_uri` of each file, even of those without bytes, which no scan shows."""
+        jvm = self.spark._jvm
+        uris, text = jvm.scala.Predef.genericWrapArray(self._listed).toList(), jvm.Encoders.STRING()
+        rows = DataFrame(self.spark._jsparkSession.createDataset(uris, text).toDF(), self.spark)
+        # A scan spells an address that has no host with a single slash.
+        return self._of_format(rows.selectExpr("regexp_replace(value, ':///', ':/') AS _uri"))
+
+    def is_empty(self) -> bool:
+        return self.addresses().isEmpty() if self.only_format else len(self._listed) == 0
 
     def by_format(self) -> dict[str, "FileSet"]:
         """Divide the files by the format that their names announce."""
-        groups = {}
-        for uri in self.scan("binaryFile").inputFiles():
-            formats = (name for name, ends in FORMAT_ENDINGS.items() if uri.lower().endswith(ends))
-            groups.setdefault(next(formats, OTHER_FORMAT), []).append(uri)
-        return {name: FileSet.at(self.spark, uris) for name, uris in sorted(groups.items())}
+        found = self.addresses().select(file_format("_uri")).distinct().collect()
+        return {
+            name: replace(self, pattern=_narrowed(self.pattern, name), only_format=name)
+            for (name,) in sorted(found)
+        }
+
+    def lines(self, line_end: str, of_split_files: bool = False) -> DataFrame:
+        """Each `line` as bytes, with its file's `_uri` and `size`, and its place in that file.
+
+        `split` is the offset at which the line's task began to read, and `line_no` counts from 0
+        there. No reader tells a line's place, but a task that has only one split can count. So the
+        scan is planned in a copy of the session that never packs files together, and its
+        partitions are merged afterwards. `of_split_files` skips the files that are one split.
+        """
+        apart = SparkSession(self.spark.sparkContext, self.spark._jsparkSession.cloneSession())
+        split_bytes = apart._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        apart.conf.set("spark.sql.files.openCostInBytes", split_bytes)
+        apart.conf.unset("spark.sql.files.maxPartitionNum")
+        scan = replace(self, spark=apart).scan("text", lineSep=line_end)
+        tasks = self.spark.sparkContext.defaultParallelism + planned_bytes(scan) // split_bytes
+        if of_split_files:
+            scan = scan.where(f"_metadata.file_size > {split_bytes}")
+        places = "_metadata.file_size", "_metadata.file_block_start", PLACE_IN_PARTITION
+        lines = scan.selectExpr("_uri", *places, "binary(value)")
+        # A union belongs to the session of its first input.
+        return no_rows(self.spark, _LINE).union(lines).coalesce(tasks)
 
     def contents(self) -> DataFrame:
         """One row per file with its bytes as `content`, for formats that cannot be split."""
-        scan = self.scan("binaryFile")
-        uris = scan.inputFiles()
+        scan = self._binary_scan
+        count = self.addresses().count() if self.only_format else len(self._listed)
         # Spark gives a task a few dozen files however small they are, which makes far too many.
-        tasks = max(self.spark.sparkContext.defaultParallelism, len(uris) // FILES_PER_TASK)
+        tasks = max(self.spark.sparkContext.defaultParallelism, count // FILES_PER_TASK)
         found, size = scan.coalesce(tasks).selectExpr("count(*)", "nvl(sum(length), 0)").first()
         scanned = scan.coalesce(tasks + size // BYTES_PER_TASK).select(decoded_path(), "content")
-        if found == len(uris):
+        if found == count:
             return scanned
-        # Spark lists files of no bytes but does not scan them, and an empty delivery is a fault.
-        empty = paths_of(self.spark, uris).join(scanned.select(PATH), PATH, "left_anti")
+        empty = self.addresses().join(scan, "_uri", "left_anti").select(decoded_path())
         return scanned.unionByName(materialize(empty).withColumn("content", F.lit(b"")))
 
+    def _of_format(self, rows: DataFrame) -> DataFrame:
+        """Spark applies a filter on the address before it opens any file."""
+        return rows.where(file_format("_uri") == self.only_format) if self.only_format else rows
+
+    @cached_property
+    def _binary_scan(self) -> DataFrame:
+        return self.scan("binaryFile")
+
+    @cached_property
+    def _listed(self):
+        """Spark's list of the files that match the pattern, as an array in the JVM."""
+        return self._binary_scan._jdf.inputFiles()
+
 
-def or_hidden(pattern: str) -> str:
-    """Widen a pattern of file names to the copies of hidden files that match it."""
-    return f"{{,{hidden.MARK}}}{pattern}"
+def _narrowed(pattern: str, kind: str) -> str:
+    """Fit an open-ended pattern to a format, so that no schema is looked for in other files."""
+    if kind not in FORMAT_ENDINGS or not pattern.endswith("*") or pattern.endswith("\\*"):
+        return pattern
+    endings = (ending.removeprefix(".") for ending in FORMAT_ENDINGS[kind])
+    any_case = ("".join(f"[{letter}{letter.upper()}]" for letter in ending) for ending in endings)
+    return f"{pattern}{{{','.join(any_case)}}}"
 
 
 @contextmanager

@@ -2,69 +2,48 @@
 
 A site called `_hq` or a package called `_Master.dtsx` is data like any other, but no reader option
 makes Spark open it. So executors copy such files to a mirror under names that Spark accepts, and
-`original_path` gives them their own names back. Only Spark's own bookkeeping stays hidden.
+`original_path` gives them their own names back.
 """
 
-import posixpath
-import re
-from collections.abc import Iterator
+from urllib.parse import unquote, urlsplit
 
-from pyarrow import fs
-from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from loadwright.operators.python_rows import flat_map_rows
+from loadwright.sources.listing import copy_files
 from loadwright.storage import filesystem
 
 # Stands before each hidden name in a mirror, and alone as the folder that holds the copies.
 MARK = "unhidden~"
 
-_HIDDEN = re.compile(r"\..*|_[^=]*", re.S)
-_BOOKKEEPING = re.compile(
-    r"_(SUCCESS|published|exports|temporary|spark_metadata|(common_)?metadata.*)"
-    r"|\..*\.crc|\.spark-staging.*"
+_BEFORE_HIDDEN_NAME = r"(?<![^/])(?=\.|_[^=/]*(/|\z))"
+
+# Files by which writers keep their books, and which hold no data.
+_MARKERS = (
+    r"(?<![^/])(_SUCCESS|_published|_(common_)?metadata|\.[^/]*\.crc"
+    r"|_spark_metadata/\d+(\.compact)?)\z"
 )
-_PATH = "path string"
-
-
-def has_hidden_files(spark: SparkSession, folder: str) -> bool:
-    """Say whether the file system counts more files below `folder` than Spark lists."""
-    scan = spark.read.load(filesystem.escape_glob(folder), "binaryFile", recursiveFileLookup=True)
-    markers = filesystem.list_names(spark, folder, "_{SUCCESS,published}")
-    return filesystem.count_files(spark, folder) > len(scan._jdf.inputFiles()) + len(markers)
-
-
-def mirror_hidden_files(spark: SparkSession, folder: str, mirror: str) -> None:
-    """Copy the hidden files below `folder` that `mirror` lacks.
-
-    This fails, rather than losing files, on a file system that PyArrow cannot open.
-    """
-    source_uri, mirror_uri = (filesystem.full_address(spark, path) for path in (folder, mirror))
-
-    def list_top_level(_) -> Iterator[tuple]:
-        source, root = fs.FileSystem.from_uri(source_uri)
-        return ((entry.path,) for entry in source.get_file_info(fs.FileSelector(root)))
-
-    def copy_hidden(path: str) -> Iterator[tuple]:
-        (source, root), (target, base) = map(fs.FileSystem.from_uri, (source_uri, mirror_uri))
-        top = source.get_file_info(path)
-        below = fs.FileSelector(path, recursive=True)
-        for entry in [top] if top.is_file else source.get_file_info(below):
-            names = posixpath.relpath(entry.path, root).split("/")
-            is_data = entry.is_file and not any(map(_BOOKKEEPING.fullmatch, names))
-            if not is_data or not any(map(_HIDDEN.fullmatch, names)):
-                continue
-            visible = (MARK * bool(_HIDDEN.fullmatch(n)) + n for n in entry.path.split("/") if n)
-            copy = "/".join([base, MARK, *visible])
-            if target.get_file_info(copy).size != entry.size:
-                target.create_dir(posixpath.dirname(copy))
-                fs.copy_files(entry.path, copy, source, target)
-                yield (copy,)
-
-    schema = StructType.fromDDL(_PATH)
-    tops = flat_map_rows(spark.range(1, numPartitions=1), list_top_level, schema)
-    dealt = tops.repartition(spark.sparkContext.defaultParallelism)
-    flat_map_rows(dealt, copy_hidden, schema).count()
+# Data that a Hadoop writer has not committed yet.
+_UNFINISHED = r"(?<![^/])(_temporary/0|\.spark-staging-[^/]*)/|\._COPYING_\z"
+
+
+def is_hidden() -> Column:
+    return F.col("path").rlike(_BEFORE_HIDDEN_NAME)
+
+
+def is_marker() -> Column:
+    return F.col("path").rlike(_MARKERS)
+
+
+def is_unfinished() -> Column:
+    return F.col("path").rlike(_UNFINISHED)
+
+
+def mirror_files(files: DataFrame, folder: str, mirror: str) -> tuple[int, int]:
+    """Copy files listed below `folder` to where Spark sees them; count those copied and gone."""
+    own_path = unquote(urlsplit(filesystem.full_address(files.sparkSession, folder)).path)
+    whole = F.concat(F.lit(f"{MARK}{own_path.rstrip('/')}/"), "path")
+    return copy_files(files, folder, mirror, F.regexp_replace(whole, _BEFORE_HIDDEN_NAME, MARK))
 
 
 def original_path(path: str) -> str:

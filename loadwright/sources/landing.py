@@ -11,7 +11,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.sources.files import PATH, FileSet
+from loadwright.functions.scalars import empty_to_null, first_true
+from loadwright.sources.files import PATH, FileSet, decoded_path
 from loadwright.storage import filesystem
 
 FEED_FILES = {
@@ -24,6 +25,7 @@ FEED_FILES = {
 }
 
 _NIGHT_FOLDER = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
+_DELIVERY_PATH = r"\A(?:([^/]+)/)??(\d{4}-\d\d-\d\d)/([^/]+)/(?:(-?\d+)/)?"
 
 
 @dataclass(frozen=True)
@@ -48,12 +50,31 @@ class Landing:
         names = filesystem.list_names(self.spark, self.locate(feed)[0], _NIGHT_FOLDER)
         return [date.fromisoformat(name) for name in names]
 
-    def deliveries(self, feed: str) -> list[date]:
-        """The nights on which a feed has files, even if those hold no rows."""
-        return [night for night in self.nights(feed) if self.has_files(feed, night)]
 
-    def has_files(self, feed: str, night: date) -> bool:
-        return len(self.files(feed, night).scan("binaryFile")._jdf.inputFiles()) > 0
+def delivery_dates(files: FileSet) -> list[date]:
+    """The nights on which some files were delivered, even if they hold no rows."""
+    nights = with_delivery(files.addresses().select(decoded_path())).select("load_date")
+    return sorted(night for (night,) in nights.dropna().distinct().collect())
+
+
+def describe_path(spark: SparkSession, path: str) -> list[Column]:
+    """`file_id`, `load_date`, `site`, `feed` and `file_name`, from a path below a landing folder.
+
+    What the path does not tell is null.
+    """
+    name = F.substring_index(path, "/", -1)
+    own_folder, night, site, number = (
+        empty_to_null(F.regexp_extract(path, _DELIVERY_PATH, group)) for group in range(1, 5)
+    )
+    patterns = {feed: filesystem.glob_regex(spark, glob) for feed, glob in FEED_FILES.items()}
+    by_name = first_true({feed: name.rlike(rf"\A{regex}\z") for feed, regex in patterns.items()})
+    return [
+        number.try_cast("bigint").alias("file_id"),
+        night.try_cast("date").alias("load_date"),
+        site.alias("site"),
+        F.coalesce(own_folder, by_name).alias("feed"),
+        name.alias("file_name"),
+    ]
 
 
 def _path_part(from_end: int) -> str:

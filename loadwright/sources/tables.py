@@ -24,13 +24,15 @@ def table_exists(spark: SparkSession, address: str) -> bool:
     return filesystem.exists(spark, address)
 
 
+def read_address(spark: SparkSession, address: str) -> DataFrame:
+    if address.startswith(CATALOG):
+        return spark.table(address.removeprefix(CATALOG))
+    return spark.read.parquet(filesystem.escape_glob(address))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """Read a table, or only the given columns or SQL expressions of it."""
-    address = table_address(data_dir, name)
-    if address.startswith(CATALOG):
-        rows = spark.table(address.removeprefix(CATALOG))
-    else:
-        rows = spark.read.parquet(filesystem.escape_glob(address))
+    rows = read_address(spark, table_address(data_dir, name))
     return rows.selectExpr(*columns) if columns else rows
 
 

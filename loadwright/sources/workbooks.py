@@ -60,15 +60,21 @@ def read_sheet(contents: DataFrame, sheet: str) -> DataFrame:
     return chunks.selectExpr(PATH, FAULT, "header", "explode_outer(rows) AS cells")
 
 
-def cells_by_position(sheet_rows: DataFrame, columns: Sequence[str], max_width: int) -> DataFrame:
-    """Name the leading cells. A row with a wider cell has the fault 'too_long' and no values."""
+def cells_by_position(
+    sheet_rows: DataFrame, columns: Sequence[str], max_width: int, evidence: str | None = None
+) -> DataFrame:
+    """Name the leading cells. A row with a wider cell has the fault 'too_long' and no values.
+
+    `evidence` names a column to add, which holds the cells of such a row as JSON.
+    """
     too_long = f"exists(slice(cells, 1, {len(columns)}), cell -> length(cell) > {max_width})"
     checked = sheet_rows.withColumn(FAULT, F.expr(f"if({too_long}, 'too_long', {FAULT})"))
     values = (
         f"if({FAULT} IS NULL, get(cells, {index}), NULL) AS {quoted(name)}"
         for index, name in enumerate(columns)
     )
-    return checked.where(_IS_ROW).selectExpr(PATH, *values, FAULT)
+    content = [f"nvl2({FAULT}, to_json(cells), NULL) AS {quoted(evidence)}"] if evidence else []
+    return checked.where(_IS_ROW).selectExpr(PATH, *values, FAULT, *content)
 
 
 def cells_by_name(sheet_rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -5,12 +5,10 @@ So documents are parsed here, and everything else is left to DataFrame operation
 element names joined by '/', without namespace prefixes. Every value is text, or null if absent.
 """
 
-import io
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import Protocol
-from xml.etree.ElementTree import Element, ParseError, XMLParser, fromstring, iterparse
-from xml.parsers import expat
+from xml.etree.ElementTree import Element, ParseError, XMLParser, fromstring
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -109,57 +107,16 @@ def read_documents(files: DataFrame, content: str, fields: Mapping[str, Field])
         except ParseError:
             yield *kept_values, True, *(None for _ in fields)
         else:
-            _drop_namespaces(root)
+            drop_namespaces(root)
             yield *kept_values, False, *_read_fields(root, fields)
 
-    return _apply(parse, files, content, fields, batch_rows=64)
-
-
-def read_records(
-    files: DataFrame, content: str, tag: str, fields: Mapping[str, Field]
-) -> DataFrame:
-    """Like `read_documents`, with one row per `tag` element below the root and no whole tree.
-
-    A document that is not well-formed gives one row, even if it starts with complete records.
-    """
-
-    def parse(document: bytes, *kept_values) -> Iterator[tuple]:
-        try:
-            expat.ParserCreate("utf-8", namespace_separator="}").Parse(document, True)
-        except expat.ExpatError:
-            yield *kept_values, True, *(None for _ in fields)
-            return
-        for record in _children_of_root(document):
-            _drop_namespaces(record)
-            if record.tag == tag:
-                yield *kept_values, False, *_read_fields(record, fields)
-
-    return _apply(parse, files, content, fields, batch_rows=10_000)
-
-
-def _apply(
-    parse: Callable, files: DataFrame, content: str, fields: Mapping[str, Field], batch_rows: int
-) -> DataFrame:
     kept = files.drop(content).schema
     schema = StructType([*kept, StructField("malformed", BooleanType()), *_struct_type(fields)])
     documents = files.select(F.col(content).cast("binary"), *kept.names)
-    return flat_map_rows(documents, parse, schema, batch_rows)
-
-
-def _children_of_root(document: bytes) -> Iterator[Element]:
-    open_elements = []
-    parser = XMLParser(encoding="utf-8")
-    for event, element in iterparse(io.BytesIO(document), ("start", "end"), parser):
-        if event == "start":
-            open_elements.append(element)
-            continue
-        open_elements.pop()
-        if len(open_elements) == 1:
-            yield element
-            open_elements[0].remove(element)
+    return flat_map_rows(documents, parse, schema, batch_rows=64)
 
 
-def _drop_namespaces(root: Element) -> None:
+def drop_namespaces(root: Element) -> None:
     for element in root.iter():
         if element.tag[0] == "{":
             element.tag = element.tag.rpartition("}")[2]

@@ -1,9 +1,13 @@
 """File readers and writers. Damaged files in here are made up for the tests."""
 
 import csv
+import io
 import json
+import random
+import re
 from datetime import date, datetime
 from decimal import Decimal
+from xml.etree import ElementTree
 
 import pytest
 from hypothesis import given, settings
@@ -11,15 +15,18 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from loadwright.plans import extracts
+from loadwright.sources import xml_records
 from loadwright.sources.by_extension import read_by_extension
 from loadwright.sources.delimited import Layout, read_by_header, read_by_position, read_declared
 from loadwright.sources.exports import write_csv, write_json
 from loadwright.sources.files import FAULT, PATH, FileSet
 from loadwright.sources.landing import Landing, source_file, with_delivery
 from loadwright.sources.workbooks import cells_by_position, read_sheet
+from loadwright.sources.xml import Attribute, Text
+from loadwright.sources.xml_records import read_records
 from loadwright.storage.warehouse import Warehouse
 from tests.sample_files import parquet_bytes, workbook
-from tests.support import assert_rows, frame, setting, write_file
+from tests.support import assert_rows, frame, physical_plan, setting, write_file
 
 PAIRS = Layout(("left", "right"), "|", max_width=5)
 
@@ -260,12 +267,14 @@ def test_an_export_never_replaces_data_that_it_did_not_write(spark, tmp_path):
         Warehouse(spark, str(tmp_path)).export("numbers").replace(spark.range(2), write_json)
 
 
-def test_names_that_spark_hides_are_read_under_their_own_paths(folder_of, tmp_path):
+def test_names_that_spark_hides_are_read_under_their_own_paths(folder_of, tmp_path, caplog):
     names = ["_hq/a.csv", "site/.b c%.csv", "_x=1/c.csv", "_d.csv", "plain.csv"]
+    names += ["_exports/f.csv", "_published/g.csv", "_temporary/h.csv", "_metadata.csv"]
     ignored = dict.fromkeys(["_SUCCESS", "_temporary/0/e.csv"], "name\nignored")
     files = folder_of({name: f"name\n{name}" for name in names} | ignored)
     expected = [(f"{tmp_path}/in box+[1]%20/{name}", name, None) for name in names]
     assert_rows(read_by_extension(files), expected)
+    assert "_temporary/0/e.csv" in caplog.text
 
 
 def test_an_unclosed_quote_faults_its_file_and_leaves_the_others_splittable(spark, folder_of):
@@ -296,3 +305,86 @@ def test_workbook_headers_match_in_any_case_and_count_without_rows(spark, folder
         "column_name", "row_count", "value_count"
     ]
     assert_rows(counts, [("ORDERNUMBER", 2, 2), ("Unused", 2, 0)])
+
+
+def test_headers_of_many_small_files_are_skipped_without_python_or_a_shuffle(spark, folder_of):
+    texts = {f"{number}.txt": f"a|b\r\n{number}|x" for number in range(40)}
+    rows = read_by_position(folder_of(texts | {"blank first.txt": "\r\na|b"}), PAIRS)
+    assert_rows(rows.select("left"), [("a",), *((str(number),) for number in range(40))])
+    assert not re.search("Python|Arrow|Exchange", physical_plan(rows))
+    assert rows.sparkSession is spark and rows.rdd.getNumPartitions() < 10
+
+
+@pytest.mark.parametrize("split_bytes", ["173", "1000000"])
+def test_fields_with_line_breaks_read_as_csv_has_them_across_splits(spark, folder_of, split_bytes):
+    chance, texts = random.Random(8), {}
+
+    def field() -> str:
+        inner = "".join(chance.choices(['""', ",", "\n", "\n", "\r\n", "é", "xy", " "], k=5))
+        return chance.choice([f'"{inner}"', f'"{inner}"', '5" nail', "plain", ""])
+
+    for name, line_end in (("lf", "\n"), ("crlf", "\r\n"), ("cr", "\r"), ("blank", "\n\n")):
+        records = [f"{name}{number},{field()},{field()}" for number in range(60)]
+        texts[name] = line_end.join(['Id,"Two\nlines",Last', *records])
+    texts["long"] = texts["lf"] + '\nlong,"' + "no quote here\n" * 60 + '",end\n'
+    parsed = (list(csv.reader(io.StringIO(text, newline="")))[1:] for text in texts.values())
+    expected = [[*(value or None for value in row), None] for rows in parsed for row in rows if row]
+    files = folder_of(texts | {"open": texts["lf"] + '\nopen,"never\nclosed\n'})
+    with setting(spark, "spark.sql.files.maxPartitionBytes", split_bytes):
+        rows = read_by_header(files).drop(PATH)
+        assert rows.columns == ["Id", "Two\nlines", "Last", FAULT]
+        assert_rows(rows, [*expected, (None, None, None, "unreadable")])
+        splits = files.lines("\n").select("_uri", "split").distinct().count()
+    assert splits > 40 if split_bytes == "173" else splits == 6
+
+
+def orders_xml(count: int, inside: str = "") -> str:
+    return "\n".join(f'<Order n="{n}">{inside}<City>Kø{n}</City></Order>' for n in range(count))
+
+
+def assert_reads_as_a_whole_parse(spark, files: FileSet, documents: dict[str, str]) -> None:
+    expected = []
+    for name, document in documents.items():
+        try:
+            orders = ElementTree.fromstring(document.encode()).findall("{*}Order")
+            expected += [(name, False, o.get("n"), o.findtext("{*}City")) for o in orders]
+        except ElementTree.ParseError:
+            expected.append((name, True, None, None))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "301"):
+        rows = read_records(files, "Order", {"n": Attribute("n"), "city": Text("City")})
+    name = f"substring_index({PATH}, '/', -1)"
+    assert_rows(rows.selectExpr(name, "malformed", "n", "city"), expected)
+
+
+def test_large_xml_files_are_parsed_in_pieces_and_only_once(spark, folder_of, monkeypatch):
+    declared = '\ufeff<?xml version="1.0"?><!DOCTYPE Orders [<!ENTITY e "Bern">]>'
+    with_names = orders_xml(40, '<City x:nil="no">&e;</City>')
+    documents = {
+        "plain": f"<Orders>{orders_xml(40)}<Order/><Other/></Orders>\n",
+        "declared": f'{declared}<Orders xmlns="urn:a" xmlns:x="urn:x">{with_names}</Orders>',
+        "cut in a record": f"<Orders>{orders_xml(40)}"[:-12],
+        "cut after a record": f"<Orders>{orders_xml(40)}",
+        "closed too often": f"<Orders>{orders_xml(40)}</Orders></Order>",
+        "wrong root": f"<Orders>{orders_xml(40)}</Sales>",
+    }
+    runs, verdicts = [], xml_records._verdicts
+
+    def counting_runs(parsed):
+        runs.append(parsed.where("run IS NOT NULL").count())
+        return verdicts(parsed)
+
+    monkeypatch.setattr(xml_records, "_verdicts", counting_runs)
+    assert_reads_as_a_whole_parse(spark, folder_of(documents), documents)
+    assert len(runs) == 1 and runs[0] > 4 * len(documents)
+
+
+def test_a_closing_tag_that_ends_no_record_does_no_harm(spark, folder_of, at_either_size):
+    documents = {
+        "comment": f"<Orders>{orders_xml(9)}<!-- {orders_xml(30)} -->{orders_xml(9)}</Orders>",
+        "first": f"<!-- {orders_xml(1)} --><Orders>{orders_xml(20)}</Orders>",
+        "data": f"<Orders>{orders_xml(3, f'<![CDATA[{orders_xml(20)}]]>')}</Orders>",
+        "nested": f"<Order>{orders_xml(3, orders_xml(20))}</Order>",
+        "damaged": f"<Orders>{orders_xml(20)} & {orders_xml(20)}</Orders>",
+        "twice": f"<Orders>{orders_xml(20)}</Orders>" * 2,
+    }
+    assert_reads_as_a_whole_parse(spark, folder_of(documents), documents)
