@@ -1,8 +1,8 @@
 """Slowly changing dimensions of types 0, 1 and 2.
 
-Each merge returns what the dimension should become and leaves storing it to the caller. Incoming
-rows without a business key are ignored, and a key that a batch lacks is never deleted or expired.
-`last_key` is the highest surrogate key issued so far.
+A merge takes the dimension and one incoming row per business key, and joins them once. It returns
+all rows of the members that change, and no others; those it adds have no surrogate key yet. A key
+that a batch lacks is never deleted or expired.
 """
 
 from collections.abc import Sequence
@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.functions.identifiers import quoted
-from loadwright.operators.columns import union_all
 from loadwright.operators.grouping import nulls_last, smallest_per_key
 from loadwright.operators.joins import NO_HOT_KEYS
-from loadwright.operators.lookups import unmatched_rows, update_by_key
+from loadwright.operators.lookups import unmatched_rows
 from loadwright.operators.ordering import issue_keys
+from loadwright.operators.upserts import meet_by_key, upsert_by_key
 
 
 @dataclass(frozen=True)
@@ -33,70 +33,63 @@ class Dimension:
         """The columns that a batch brings for each member."""
         return [self.business_key, *self.attributes]
 
+    def state(self, prefix: str = "") -> str:
+        """SQL for all attributes as one value, in which null equals null."""
+        return f"struct({', '.join(prefix + quoted(name) for name in self.attributes)})"
+
 
 def one_row_per_key(batch: DataFrame, shape: Dimension) -> DataFrame:
-    """Settle repeated business keys by taking the smallest row, whatever the input's order."""
+    """Drop rows without a business key, and settle repeated ones whatever the input's order.
+
+    The smallest row wins; if the batch has `loaded_at`, the smallest of the latest.
+    """
     keyed = batch.where(f"{quoted(shape.business_key)} IS NOT NULL")
-    members = keyed.selectExpr(*map(quoted, shape.member_columns))
-    return smallest_per_key(members, [shape.business_key])
+    columns, key = map(quoted, shape.member_columns), [shape.business_key]
+    if "loaded_at" in batch.columns:
+        return newest_per_key(keyed.selectExpr(*columns, "loaded_at"), key, shape)
+    return smallest_per_key(keyed.selectExpr(*columns), key)
 
 
-def unseen_members(
-    known: DataFrame, incoming: DataFrame, shape: Dimension, last_key: int
-) -> DataFrame:
-    """Give a surrogate key to each incoming row whose business key is not in `known`."""
-    key = [shape.business_key]
-    unseen = unmatched_rows(incoming, known, key, null_safe=False, hot=NO_HOT_KEYS)
-    return issue_keys(unseen, key, shape.surrogate_key, last_key)
+def newest_per_key(rows: DataFrame, keys: Sequence[str], shape: Dimension) -> DataFrame:
+    """Keep each key's row with the latest `loaded_at`, then the smallest attributes."""
+    aged = rows.withColumn("_age", F.expr("TIMESTAMP_NTZ '1970-01-01' - loaded_at"))
+    return smallest_per_key(aged, keys, ["_age", *shape.attributes]).drop("_age")
 
 
 def scd0_inserts(
     dimension: DataFrame, batch: DataFrame, shape: Dimension, last_key: int
 ) -> DataFrame:
-    """Type 0: the rows to append. A member is stored on first sight and never updated."""
-    return unseen_members(dimension, one_row_per_key(batch, shape), shape, last_key)
+    """Type 0: the rows to append, with keys above `last_key`. A member is never updated."""
+    key, incoming = [shape.business_key], one_row_per_key(batch, shape).drop("loaded_at")
+    unseen = unmatched_rows(incoming, dimension, key, null_safe=False, hot=NO_HOT_KEYS)
+    return issue_keys(unseen, key, shape.surrogate_key, last_key)
 
 
-def scd1(dimension: DataFrame, batch: DataFrame, shape: Dimension, last_key: int) -> DataFrame:
+def scd1(dimension: DataFrame, incoming: DataFrame, shape: Dimension) -> DataFrame:
     """Type 1: insert unseen members and overwrite the others, keeping their surrogate keys."""
-    incoming = one_row_per_key(batch, shape)
-    updated = update_by_key(dimension, incoming, [shape.business_key])
-    return union_all([updated, unseen_members(dimension, incoming, shape, last_key)])
+    members = incoming.selectExpr(*map(quoted, shape.member_columns))
+    return upsert_by_key(dimension, members, [shape.business_key])
 
 
-def newest_per_key(rows: DataFrame, keys: Sequence[str], shape: Dimension) -> DataFrame:
-    """Keep each key's row with the latest `loaded_at`, then the smallest attributes."""
-    aged = rows.withColumn("_age", F.expr("TIMESTAMP_NTZ '1970-01-01' - loaded_at"))
-    return smallest_per_key(aged, keys, ["_age", *shape.attributes]).drop("_age")
-
-
-def scd1_by_recency(
-    dimension: DataFrame, batch: DataFrame, shape: Dimension, last_key: int
-) -> DataFrame:
-    """Type 1 for batches that come in any order: the same rows always give the same dimension.
+def scd1_by_recency(dimension: DataFrame, incoming: DataFrame, shape: Dimension) -> DataFrame:
+    """Type 1 for batches that come in any order: the same rows always give the same values.
 
-    The batch has `loaded_at`, and the dimension keeps that of its winning row as `last_loaded_at`.
+    Incoming rows have `loaded_at`, and the dimension keeps the winner's as `last_loaded_at`.
     """
-    key = shape.business_key
-    keyed = batch.where(f"{quoted(key)} IS NOT NULL")
-    members = keyed.selectExpr(*map(quoted, shape.member_columns), "loaded_at")
-    newest = newest_per_key(members, [key], shape)
-    incoming = newest.withColumnRenamed("loaded_at", "last_loaded_at")
     stored = nulls_last(map(quoted, shape.attributes))
     offered = nulls_last(f"new.{quoted(name)}" for name in shape.attributes)
     wins = f"""
         last_loaded_at IS NULL OR new.last_loaded_at > last_loaded_at
         OR new.last_loaded_at = last_loaded_at AND struct({offered}) < struct({stored})
     """
-    updated = update_by_key(dimension, incoming, [key], where=wins)
-    return union_all([updated, unseen_members(dimension, incoming, shape, last_key)])
+    dated = incoming.withColumnRenamed("loaded_at", "last_loaded_at")
+    return upsert_by_key(dimension, dated, [shape.business_key], where=wins)
 
 
 def scd2(
     dimension: DataFrame,
-    batch: DataFrame,
+    incoming: DataFrame,
     shape: Dimension,
-    last_key: int,
     as_of: date,
     compare: str = "current",
 ) -> DataFrame:
@@ -108,19 +101,27 @@ def scd2(
     """
     if compare not in ("current", "history"):
         raise ValueError(f"compare must be 'current' or 'history', not {compare!r}")
-    today = f"DATE '{as_of.isoformat()}'"
-    current = dimension.where("current_flag = 1")
-    compared = current if compare == "current" else dimension
-    incoming = one_row_per_key(batch, shape)
-    changed = unmatched_rows(incoming, compared, shape.member_columns, hot=NO_HOT_KEYS)
-
-    expires = f"start_date < {today}"
-    assignments = {
-        "current_flag": f"if({expires}, 0, current_flag)",
-        "end_date": f"if({expires}, date_sub({today}, 1), end_date)",
-    } | {name: f"if({expires}, {quoted(name)}, new.{quoted(name)})" for name in shape.attributes}
-    updated = update_by_key(
-        dimension, changed, [shape.business_key], assignments, where="current_flag = 1"
+    today, key = f"DATE '{as_of.isoformat()}'", quoted(shape.business_key)
+    expires = f"current_flag <=> 1 AND start_date < {today}"
+    overwritten = f"current_flag <=> 1 AND (start_date < {today}) IS NOT TRUE"
+    compared = "current_flag <=> 1" if compare == "current" else "_known"
+    member = f"OVER (PARTITION BY {key} ORDER BY {key})"
+    met = meet_by_key(dimension, incoming, [shape.business_key]).selectExpr(
+        "*",
+        f"bool_or({compared} AND {shape.state()} = {shape.state('new.')}) {member} AS _unchanged",
+        f"row_number() {member} = 1 AND NOT bool_or({overwritten}) {member} AS _adds_version",
     )
-    started = unseen_members(current.where(f"NOT {expires}"), changed, shape, last_key)
-    return union_all([updated, started.selectExpr("*", "1 AS current_flag", f"{today} start_date")])
+    # Each stored row is passed on, and one row of each member also brings its new version.
+    copies = "if(_adds_version, if(_known, array(false, true), array(true)), array(false))"
+    rows = met.where("NOT _unchanged").withColumn("_added", F.explode(F.expr(copies)))
+
+    values = {name: f"if(_added, NULL, {quoted(name)})" for name in dimension.columns}
+    for name in shape.attributes:
+        values[name] = f"if(_added OR {overwritten}, new.{quoted(name)}, {quoted(name)})"
+    values |= {
+        shape.business_key: key,
+        "current_flag": f"if(_added, 1, if({expires}, 0, current_flag))",
+        "start_date": f"if(_added, {today}, start_date)",
+        "end_date": f"if(_added, NULL, if({expires}, date_sub({today}, 1), end_date))",
+    }
+    return rows.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in values.items()))

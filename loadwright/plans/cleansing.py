@@ -23,6 +23,9 @@ from loadwright.storage.warehouse import Warehouse
 EMAIL_DOMAIN = "example.com"
 ACCEPTED = "error_column IS NULL"
 
+# The names under which each kind of row appears in the reject log.
+EMPLOYEE_PACKAGE, SALES_PACKAGE = "ODS - Employees", "ODS - Sales"
+
 CUSTOMER_NAMES = {
     "customer_account_number": "customer_account_number",
     "customer_first_name": "first_name",
@@ -35,8 +38,18 @@ CUSTOMER_NAMES = {
 
 def check_customers(sales: DataFrame, geography: DataFrame) -> DataFrame:
     """The distinct customers of each load of staged sales, with country, continent and `fault`."""
-    customers = distinct_rows(sales, ["load_date", *CUSTOMER_NAMES])
-    located = locate(customers.withColumnsRenamed(CUSTOMER_NAMES), geography)
+    return _as_customers(distinct_rows(sales, ["load_date", *CUSTOMER_NAMES]), geography)
+
+
+def with_customer_fault(sales: DataFrame, geography: DataFrame) -> DataFrame:
+    """Every staged sale, with the `fault` that its customer has in `check_customers`."""
+    staged_names = {new: old for old, new in CUSTOMER_NAMES.items()}
+    checked = _as_customers(sales, geography).withColumnsRenamed(staged_names)
+    return checked.select(*sales.columns, "fault")
+
+
+def _as_customers(sales: DataFrame, geography: DataFrame) -> DataFrame:
+    located = locate(sales.withColumnsRenamed(CUSTOMER_NAMES), geography)
     too_wide = first_too_wide(model.CUSTOMER_WIDTHS).isNotNull()
     return located.withColumn("fault", _fault(too_wide)).drop("_located")
 
@@ -58,6 +71,12 @@ def check_employees(
     )
 
 
+def with_employee_fault(staged: DataFrame, geography: DataFrame) -> DataFrame:
+    """Every staged employee, still as text, with the `fault` that `check_employees` finds."""
+    checked = check_employees(staged.withColumn("_staged", F.struct("*")), geography)
+    return checked.select("_staged.*", "fault")
+
+
 def check_sales(staged: DataFrame) -> DataFrame:
     """Every staged sale with its operational columns, typed, and its first error."""
     kept = staged.select(*staged.drop(*model.SALES_FIELDS).columns, *model.OPERATIONAL_SALES_FIELDS)
@@ -72,11 +91,11 @@ def dates_at_midnight(sales: DataFrame) -> DataFrame:
 
 
 def employee_rejects(checked: DataFrame) -> DataFrame:
-    return reject_records(checked, "ODS - Employees", "DFT - Load ODS Employees", checked.load_date)
+    return reject_records(checked, EMPLOYEE_PACKAGE, "DFT - Load ODS Employees", checked.load_date)
 
 
 def sales_rejects(checked: DataFrame) -> DataFrame:
-    return reject_records(checked, "ODS - Sales", "DFT - Load Sales", checked.load_date)
+    return reject_records(checked, SALES_PACKAGE, "DFT - Load Sales", checked.load_date)
 
 
 def locate(rows: DataFrame, geography: DataFrame) -> DataFrame:

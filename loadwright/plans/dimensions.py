@@ -2,11 +2,10 @@
 
 A job first opens the stored dimension from the one in `data_dir`, unless the warehouse has it
 already, and then applies the pending loads in order. `opening_key` keeps the key that a row had
-on opening, and is null on rows added since.
+on opening, and is null on rows added since. A load that is older than one already merged takes its
+place in the type 2 history; the type 1 and legacy jobs refuse it.
 """
 
-from collections.abc import Callable, Iterator
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,54 +21,32 @@ from loadwright.operators.joins import NO_HOT_KEYS
 from loadwright.operators.lookups import unmatched_rows
 from loadwright.operators.ordering import sort_rows
 from loadwright.plans import model
+from loadwright.plans.stored_dimensions import DatedVersions, StoredDimension, with_opening_key
 from loadwright.sources.tables import read_table
 from loadwright.storage.scratch import materialize
-from loadwright.storage.tables import SnapshotTable
 from loadwright.storage.warehouse import Warehouse
 
-Merge = Callable[[DataFrame, DataFrame, Dimension, int], DataFrame]
 
+def customer_dimension(warehouse: Warehouse, data_dir: str) -> StoredDimension:
+    dimension = StoredDimension(warehouse, "dim_customer", model.CUSTOMER)
+    opening = read_table(warehouse.spark, data_dir, "dim_customer")
+    dimension.open(with_opening_key(opening, model.CUSTOMER))
+    return dimension
 
-class StoredDimension:
-    """A dimension table that takes each load once, wholly or not at all."""
 
-    def __init__(self, table: SnapshotTable, shape: Dimension):
-        self.table = table
-        self.shape = shape
-
-    def open(self, rows: DataFrame) -> None:
-        """Start from `rows`, unless the dimension has been opened before."""
-        if not self.table.exists():
-            self._publish(rows, "opening")
-
-    def apply(self, load: str, batch: DataFrame, merge: Merge) -> None:
-        """Merge a batch, unless a load with this label has already been published."""
-        if not self.table.has_applied(load):
-            last_key = self.table.measures["last_key"]
-            self._publish(merge(self.table.read(), batch, self.shape, last_key), load)
-
-    def row_count(self) -> int:
-        return self.table.measures["row_count"]
-
-    def _publish(self, rows: DataFrame, load: str) -> None:
-        last_key = f"coalesce(max({self.shape.surrogate_key}), 0)"
-        self.table.publish(self.table.draft(rows, last_key=last_key), load)
-
-
-def with_opening_key(dimension: DataFrame, shape: Dimension) -> DataFrame:
-    key = shape.surrogate_key
-    return dimension.selectExpr(key, f"{key} AS opening_key", f"* EXCEPT ({key})")
+def employee_versions(warehouse: Warehouse, data_dir: str) -> DatedVersions:
+    dimension = DatedVersions(warehouse, "dim_employee", model.EMPLOYEE)
+    opening = read_table(warehouse.spark, data_dir, "dim_employee")
+    dimension.open(with_opening_key(opening, model.EMPLOYEE))
+    return dimension
 
 
 def load_dim_customer(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
     """Merge `ods_customers` into the type 1 customer dimension."""
-    dimension = StoredDimension(Warehouse(spark, warehouse).table("dim_customer"), model.CUSTOMER)
-    dimension.open(with_opening_key(read_table(spark, data_dir, "dim_customer"), model.CUSTOMER))
-    for loaded_at, batch in _pending_loads(read_table(spark, data_dir, "ods_customers")):
-        dimension.apply(str(loaded_at), batch, scd1)
-    return dimension.table.read()
+    dimension = customer_dimension(Warehouse(spark, warehouse), data_dir)
+    return _overwrite(dimension, read_table(spark, data_dir, "ods_customers"))
 
 
 def load_dim_employee_scd0(
@@ -80,7 +57,9 @@ def load_dim_employee_scd0(
     if not table.exists():
         table.put(_current_employees(spark, data_dir), "opening")
     last_key = _last_key(table.read(), model.EMPLOYEE)
-    for _, batch in _pending_loads(read_table(spark, data_dir, "ods_employees")):
+    batches = read_table(spark, data_dir, "ods_employees")
+    for loaded_at in summarize_loads(batches, "loaded_at"):
+        batch = batches.where(batches.loaded_at == time_literal(loaded_at))
         inserts = scd0_inserts(table.read(), batch, model.EMPLOYEE, last_key)
         # Labelled by its first key, a repeated load adds its own few rows instead of replacing.
         measured = table.put(inserts, f"after key {last_key}", last_key="max(employee_key)")
@@ -92,20 +71,18 @@ def load_dim_employee_scd1(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
     """Merge `ods_employees` into the type 1 employee dimension."""
-    table = Warehouse(spark, warehouse).table("dim_employee_scd1")
-    dimension = StoredDimension(table, model.EMPLOYEE)
+    dimension = StoredDimension(Warehouse(spark, warehouse), "dim_employee_scd1", model.EMPLOYEE)
     dimension.open(_current_employees(spark, data_dir))
-    for loaded_at, batch in _pending_loads(read_table(spark, data_dir, "ods_employees")):
-        dimension.apply(str(loaded_at), batch, scd1)
-    return table.read()
+    return _overwrite(dimension, read_table(spark, data_dir, "ods_employees"))
 
 
 def load_dim_employee_scd2(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
     """Merge `ods_employees` into the type 2 employee dimension, each load as of its own day."""
-    table = Warehouse(spark, warehouse).table("dim_employee")
-    return _load_versions(table, data_dir, compare="current")
+    dimension = employee_versions(Warehouse(spark, warehouse), data_dir)
+    dimension.merge(read_table(spark, data_dir, "ods_employees"))
+    return dimension.read()
 
 
 def load_dim_employee_scd2_any_version(
@@ -115,8 +92,13 @@ def load_dim_employee_scd2_any_version(
 
     That test compares a row with all of an employee's versions, not only with the current one.
     """
-    table = Warehouse(spark, warehouse).table("dim_employee_any_version")
-    return _load_versions(table, data_dir, compare="history")
+    target, batches = Warehouse(spark, warehouse), read_table(spark, data_dir, "ods_employees")
+    dimension = StoredDimension(target, "dim_employee_any_version", model.EMPLOYEE)
+    dimension.open(with_opening_key(read_table(spark, data_dir, "dim_employee"), model.EMPLOYEE))
+    for loaded_at in summarize_loads(batches, "loaded_at"):
+        merge = partial(scd2, as_of=loaded_at.date(), compare="history")
+        dimension.apply_next(loaded_at, batches, merge)
+    return dimension.read()
 
 
 def rebuild_employee_history(
@@ -177,19 +159,10 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.select(account, "customer_key", "first_load_date")
 
 
-def _load_versions(table: SnapshotTable, data_dir: str, compare: str) -> DataFrame:
-    opening = read_table(table.spark, data_dir, "dim_employee")
-    dimension = StoredDimension(table, model.EMPLOYEE)
-    dimension.open(with_opening_key(opening, model.EMPLOYEE))
-    for loaded_at, batch in _pending_loads(read_table(table.spark, data_dir, "ods_employees")):
-        merge = partial(scd2, as_of=loaded_at.date(), compare=compare)
-        dimension.apply(str(loaded_at), batch, merge)
-    return table.read()
-
-
-def _pending_loads(batches: DataFrame) -> Iterator[tuple[datetime, DataFrame]]:
+def _overwrite(dimension: StoredDimension, batches: DataFrame) -> DataFrame:
     for loaded_at in summarize_loads(batches, "loaded_at"):
-        yield loaded_at, batches.where(batches.loaded_at == time_literal(loaded_at))
+        dimension.apply_next(loaded_at, batches, scd1)
+    return dimension.read()
 
 
 def _current_employees(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,18 @@
 """A gold dimension with type 2 history, fed load after load through a mapping sheet."""
 
 from datetime import datetime, time
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.identifiers import quoted
+from loadwright.operators.columns import union_all
 from loadwright.operators.dimensions import Dimension
 from loadwright.operators.grouping import latest_per_key, summarize_loads
-from loadwright.operators.joins import NO_HOT_KEYS
-from loadwright.operators.lookups import unmatched_rows, update_by_key
-from loadwright.operators.ordering import issue_keys
-from loadwright.plans.dimensions import StoredDimension
+from loadwright.operators.upserts import whole_keys
 from loadwright.plans.mapping_sheet import MappingSheet, SheetError
 from loadwright.plans.medallion import SourceLocations, as_dimension, table_name
+from loadwright.plans.stored_dimensions import SightedDimension
 from loadwright.sources.tables import read_table
 from loadwright.storage.warehouse import Warehouse
 
@@ -45,8 +43,9 @@ def merge_target(
 ) -> DataFrame:
     """Merge the loads up to `run_time` that `gold_<target>_history` lacks, and return that table.
 
-    A load takes effect at midnight of its date. Rows without a business key are ignored. Published
-    surrogate keys and start dates never change.
+    A load takes effect at midnight of its date, even if later ones have been merged. Rows without
+    a business key are ignored. Published surrogate keys and start dates never change, so a late
+    load that anticipates a version gets a version of its own, with the same values.
     """
     sheet = MappingSheet(mappings.where(mappings.target_table == target))
     sources = locations.read_checked(sheet)
@@ -60,25 +59,34 @@ def merge_target(
         f"{quoted(business_key)} IS NOT NULL"
     )
     attributes = tuple(name for name in columns if name != business_key)
-    table = warehouse.table(f"{table_name('gold', target)}_history")
-    dimension = StoredDimension(table, Dimension("surrogate_key", business_key, attributes))
+    shape = Dimension("surrogate_key", business_key, attributes)
+    dimension = GoldVersions(warehouse, f"{table_name('gold', target)}_history", shape)
     dimension.open(as_dimension(rows.drop("_load_date", "_row_id").limit(0), run_time))
-    for day in summarize_loads(rows, "_load_date"):
-        if (start := datetime.combine(day, time())) <= run_time:
-            batch = rows.where(F.col("_load_date") == day)
-            dimension.apply(str(day), batch, partial(_add_versions, start=start))
-    return table.read()
+    starts = (datetime.combine(day, time()) for day in summarize_loads(rows, "_load_date"))
+    settled = latest_per_key(rows, [business_key, "_load_date"], ["_row_id"])
+    batches = settled.withColumn("loaded_at", F.col("_load_date").cast("timestamp_ntz"))
+    dimension.merge(batches, [start for start in starts if start <= run_time])
+    return dimension.read()
 
 
-def _add_versions(
-    gold: DataFrame, batch: DataFrame, shape: Dimension, last_key: int, start: datetime
-) -> DataFrame:
-    """End the current version of each changed member at `start`, and begin its next one there."""
-    key = [shape.business_key]
-    incoming = latest_per_key(batch, key, ["_row_id"]).drop("_load_date", "_row_id")
-    current = gold.where("is_current")
-    changed = unmatched_rows(incoming, current, shape.member_columns, hot=NO_HOT_KEYS)
-    ending = {"is_current": "false", "effective_end_date": f"TIMESTAMP_NTZ '{start}'"}
-    ended = update_by_key(current, changed.select(quoted(key[0])), key, ending, hot=NO_HOT_KEYS)
-    started = issue_keys(as_dimension(changed, start), key, shape.surrogate_key, last_key)
-    return gold.where("NOT is_current").unionByName(ended).unionByName(started)
+class GoldVersions(SightedDimension):
+    """Versions that each end where the next one starts."""
+
+    def _merge_load(self, load: str, loaded_at: datetime, incoming: DataFrame) -> None:
+        """Sort this load's and later sightings in among the versions; keep those that differ."""
+        key, latest = [self.shape.business_key], max(load, self.table.measures["latest_load"])
+        sightings = self.sightings.read(lambda label: load <= label <= latest)
+        offered = sightings.withColumnRenamed("loaded_at", "effective_start_date")
+        sources = self.table.read_bucketed(), offered
+        rows = union_all(part.join(incoming, key, "left_semi") for part in sources)
+        rows = self.table.buckets.deal(rows)
+
+        order = "effective_start_date, surrogate_key NULLS LAST"
+        by_start, state = f"OVER (PARTITION BY {quoted(*key)} ORDER BY {order})", self.shape.state()
+        repeats = F.expr(f"surrogate_key IS NULL AND {state} <=> lag({state}) {by_start}")
+        versions = rows.withColumn("_repeats", repeats).where("NOT _repeats")
+        end = F.expr(f"lead(effective_start_date) {by_start}")
+        members = whole_keys(versions, key, "surrogate_key IS NULL").withColumns(
+            {"effective_end_date": end, "is_current": end.isNull()}
+        )
+        self._publish(self._with_keys(members), load)

@@ -30,6 +30,7 @@ from loadwright.sources.by_extension import read_by_extension
 from loadwright.sources.files import FAULT, PATH, FileSet
 from loadwright.sources.tables import read_table, table_address, table_exists
 from loadwright.storage import filesystem
+from loadwright.storage.distinct_index import DistinctIndex
 from loadwright.storage.tables import SnapshotTable
 from loadwright.storage.warehouse import Warehouse
 from loadwright.streaming.bronze import FileBronze, TableBronze
@@ -262,21 +263,30 @@ def _follow_silver(target: str, warehouse: Warehouse, run_time: datetime) -> Sna
 
 
 def _measure(names: list[str], warehouse: Warehouse, run_time: datetime) -> DataFrame:
-    """The quality metrics of the silver tables, counted again only for those that have changed."""
+    """The quality metrics of the silver tables, measured again only for those that have changed."""
     metrics, tables = warehouse.table("quality_metrics"), {n: warehouse.table(n) for n in names}
     states = {name: table.loads[-1] for name, table in tables.items()}
     known = metrics.measures.get("states", {}) if metrics.exists() else {}
     if known != states:
         same = [name for name in names if known.get(name) == states[name]]
         parts = [metrics.read().where(F.col("table_name").isin(same))] if same else []
-        for name in set(names) - set(same):
-            mapped = tables[name].read().drop(VIOLATIONS, "_processed_time")
-            parts.append(count_rows({name: mapped}, run_time))
+        parts += [_count(name, tables[name], run_time) for name in names if name not in same]
         draft = metrics.draft(union_all(parts))
         metrics.publish(replace(draft, measures=draft.measures | {"states": states}), "full")
     return metrics.read()
 
 
+def _count(name: str, silver: SnapshotTable, run_time: datetime) -> DataFrame:
+    """A table gets an index of its distinct rows when it first grows, and no recount after."""
+    mapped = silver.read().drop(VIOLATIONS, "_processed_time")
+    if len(silver.loads) == 1:
+        return count_rows({name: mapped}, run_time)
+    counts = name, silver.measures["row_count"], DistinctIndex(silver, mapped.columns).count()
+    schema = "table_name string, row_count bigint, distinct_count bigint"
+    counted = silver.spark.createDataFrame([counts], schema)
+    return counted.withColumn("measurement_time", time_literal(run_time))
+
+
 def _describe(layer: str, target: str, table: SnapshotTable) -> LayerTable:
     measured = table.measures
     counts = measured["row_count"], measured.get("failed_rows")

@@ -4,27 +4,34 @@ A night runs in stages, and a stage starts only when the one before has wholly s
 finished stage is recorded in the warehouse, so a stopped run resumes where it left off. A stage
 that was cut short before its record is safe to repeat.
 
-A night that lands after a later one was loaded runs like any other, but adds only members that the
-dimensions do not know. It never puts old values over new ones or changes a published key.
+A night that lands or is mended after later ones were loaded takes effect by its own date. The
+dimensions then hold what loading all nights in order would have left, and keep their keys.
 """
 
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
-from functools import partial
+from datetime import date, datetime, time
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.functions.scalars import first_true
+from loadwright.functions.scalars import first_true, time_literal
 from loadwright.operators.columns import conform, no_rows, union_all
-from loadwright.operators.dimensions import scd1, scd2
 from loadwright.plans import cleansing, model, staging
-from loadwright.plans.dimensions import Merge, StoredDimension, with_opening_key
+from loadwright.plans.quarantine import Quarantine
+from loadwright.plans.stored_dimensions import (
+    DatedVersions,
+    LatestValues,
+    StoredDimension,
+    load_label,
+    with_opening_key,
+)
 from loadwright.session import run_together
-from loadwright.sources.landing import Landing
+from loadwright.sources.files import FileSet
+from loadwright.sources.landing import Landing, delivery_dates
 from loadwright.storage.records import RecordLog
-from loadwright.storage.scratch import materialize
+from loadwright.storage.scratch import materialize, store
 from loadwright.storage.warehouse import Warehouse
 
 OK = "ok"
@@ -37,9 +44,10 @@ REPORT_SCHEMA = """
     dim_customer_rows bigint, dim_employee_rows bigint
 """
 MEMBER_SCHEMA = """
-    dimension string, business_key string, opening_key bigint, first_name string, last_name string,
-    address string, city string, country string, continent string, email string, birth_date date,
-    salary int, current_flag int, start_date date, end_date date
+    dimension string, business_key string, surrogate_key bigint, opening_key bigint,
+    first_name string, last_name string, address string, city string, country string,
+    continent string, email string, birth_date date, salary int,
+    current_flag int, start_date date, end_date date, backfilled boolean
 """
 
 
@@ -55,8 +63,9 @@ class NightlyLoad:
         self.spark = warehouse.spark
         self.landing = landing
         self.warehouse = warehouse
-        self.customers = StoredDimension(warehouse.table("dim_customer"), model.CUSTOMER)
-        self.employees = StoredDimension(warehouse.table("dim_employee"), model.EMPLOYEE)
+        self.customers = LatestValues(warehouse, "dim_customer", model.CUSTOMER)
+        self.employees = DatedVersions(warehouse, "dim_employee", model.EMPLOYEE)
+        self.quarantine = Quarantine(warehouse)
         self._journal = RecordLog(self.spark, warehouse.path("journal"))
         self._after_stage = after_stage
 
@@ -71,49 +80,72 @@ class NightlyLoad:
 
         With `retry_failed`, failed nights are tried again, for when their files have been mended.
         """
-        schemas = model.CUSTOMER_SCHEMA, model.EMPLOYEE_SCHEMA
-        self.open_dimensions(*(no_rows(self.spark, schema) for schema in schemas))
-        landed = {night for feed in staging.FEEDS for night in self.landing.nights(feed.name)}
-        progress = {night: self._journal.latest(str(night)) for night in sorted(landed)}
-        begun = [night for night, state in progress.items() if state and state["status"] == OK]
         reports = []
-        for night, state in progress.items():
-            if night > run_date or not (state or self._has_files(night)):
+        for night, state in self._resume().items():
+            if night > run_date:
                 continue
             if state is None or (retry_failed and state["status"] != OK):
-                state = {"status": OK, "stages": [], "late": any(night < other for other in begun)}
-            reports.append({"load_date": night} | self._finish(night, state))
+                state = self._finish(night, {"status": OK, "stages": []})
+            if state:
+                reports.append({"load_date": night} | state)
         return self.spark.createDataFrame(reports, REPORT_SCHEMA)
 
+    def mend(self, night: date) -> DataFrame:
+        """Load a failed night without its faulty lines, files and rows, and report on it.
+
+        What is left out goes to the quarantine. A night that has been loaded stays as it is.
+        """
+        state = self._resume().get(night)
+        if state is None or state["status"] != OK:
+            state = self._finish(night, {"status": OK, "stages": [], "mended": True})
+        if state is None:
+            raise FileNotFoundError(f"nothing has landed for {night}")
+        return self.spark.createDataFrame([{"load_date": night} | state], REPORT_SCHEMA)
+
     def members(self) -> DataFrame:
-        """The rows of both dimensions as one list, to compare or audit warehouses by."""
-        nothing = no_rows(self.spark, MEMBER_SCHEMA)
+        """The rows of both dimensions as one list. `backfilled` ones got their key by `mend`."""
+        schema = no_rows(self.spark, MEMBER_SCHEMA).schema
+        mended = [night for night, state in self._progress().items() if "mended" in (state or {})]
 
         def listed(name: str, dimension: StoredDimension, address: str) -> DataFrame:
-            rows = dimension.table.read().withColumn("dimension", F.lit(name))
-            column_map = {dimension.shape.business_key: "business_key", address: "address"}
-            return conform(rows, nothing.schema, column_map)
+            key, member = dimension.shape.surrogate_key, dimension.shape.business_key
+            issued = (dimension.keys_issued_by(load_label(_midnight(night))) for night in mended)
+            tests = [f"{key} >= {keys.start}L AND {key} < {keys.stop}L" for keys in issued]
+            marks = f"'{name}' AS dimension", f"{' OR '.join(tests) or 'false'} AS backfilled"
+            column_map = {key: "surrogate_key", member: "business_key", address: "address"}
+            return conform(dimension.read().selectExpr("*", *marks), schema, column_map)
 
         customers = listed("customer", self.customers, "address")
         return customers.union(listed("employee", self.employees, "address_line"))
 
-    def _has_files(self, night: date) -> bool:
-        return any(self.landing.has_files(feed.name, night) for feed in staging.FEEDS)
+    def _progress(self) -> dict[date, dict | None]:
+        landed = {night for feed in staging.FEEDS for night in self.landing.nights(feed.name)}
+        return {night: self._journal.latest(str(night)) for night in sorted(landed)}
+
+    def _resume(self) -> dict[date, dict | None]:
+        """Finish a night that was cut short, before another reloads the tables that it needs."""
+        schemas = model.CUSTOMER_SCHEMA, model.EMPLOYEE_SCHEMA
+        self.open_dimensions(*(no_rows(self.spark, schema) for schema in schemas))
+        return {day: state and self._finish(day, state) for day, state in self._progress().items()}
+
+    def _finish(self, night: date, state: dict) -> dict | None:
+        """Run the stages that `state` does not list yet, recording the state after each.
 
-    def _finish(self, night: date, state: dict) -> dict:
-        """Run the stages that `state` does not list yet, recording the state after each."""
-        merge = partial(self._merge, late=state.get("late", False))
-        add_versions = partial(scd2, as_of=night)
+        Returns None for a night that has no files.
+        """
+        files, mending = cache(partial(self._list_files, night)), "mended" in state
+        if not state["stages"] and all(feed.is_empty() for feed in files()):
+            return None
         stages = {
-            "staging": self._stage,
-            "cleansing": self._cleanse,
-            "customer dimension": partial(merge, self.customers, "ods_customers", scd1),
-            "employee dimension": partial(merge, self.employees, "ods_employees", add_versions),
+            "staging": lambda: self._stage(night, files(), mending),
+            "cleansing": lambda: self._cleanse(night, mending),
+            "customer dimension": lambda: self._merge_customers(night),
+            "employee dimension": lambda: self._merge_employees(night),
         }
         for name, stage in stages.items():
             if state["status"] != OK or name in state["stages"]:
                 continue
-            state = state | stage(night)
+            state = state | stage()
             state["stages"] = [*state["stages"], name]
             state["dim_customer_rows"] = self.customers.row_count()
             state["dim_employee_rows"] = self.employees.row_count()
@@ -122,23 +154,37 @@ class NightlyLoad:
                 self._after_stage(night, name)
         return state
 
-    def _stage(self, night: date) -> dict:
-        def stage(feed: staging.StagedFeed) -> int | None:
-            return self._reload_unless_faulty(feed.table, feed.read(self.landing, night), night)
-
-        counts = run_together(self.spark, (partial(stage, feed) for feed in staging.FEEDS))
-        return {"status": STAGING_FAILED} if None in counts else {}
-
-    def _cleanse(self, night: date) -> dict:
-        tables = [self.warehouse.table(feed.table) for feed in staging.FEEDS]
-        staged_sales, geography, staged_employees = (table.read() for table in tables)
-        all_sales, _, all_employees = (table.measures["row_count"] for table in tables)
+    def _list_files(self, night: date) -> list[FileSet]:
+        listings = (partial(self.landing.files, feed.name, night) for feed in staging.FEEDS)
+        return run_together(self.spark, listings)
+
+    def _stage(self, night: date, files: list[FileSet], mending: bool) -> dict:
+        reads = (partial(feed.read, own, mending) for feed, own in zip(staging.FEEDS, files))
+        rows = dict(zip((feed.table for feed in staging.FEEDS), run_together(self.spark, reads)))
+        if mending:
+            rows = self.quarantine.take_faulty(night, "staging", rows)
+        jobs = (partial(self._reload_unless_faulty, name, rows[name], night) for name in rows)
+        return {"status": STAGING_FAILED} if None in run_together(self.spark, jobs) else {}
+
+    def _cleanse(self, night: date, mending: bool) -> dict:
+        tables = (self.warehouse.table(feed.table).read() for feed in staging.FEEDS)
+        staged_sales, geography, staged_employees = tables
+        if mending:
+            faulted = {
+                staging.SALES.table: cleansing.with_customer_fault(staged_sales, geography),
+                staging.EMPLOYEES.table: cleansing.with_employee_fault(staged_employees, geography),
+            }
+            sound = self.quarantine.take_faulty(night, "cleansing", faulted)
+            staged_sales, staged_employees = (rows.drop("fault") for rows in sound.values())
         customers = cleansing.check_customers(staged_sales, geography)
         employees = cleansing.check_employees(staged_employees, geography)
         sales = cleansing.check_sales(staged_sales).withColumn("fault", F.expr("string(NULL)"))
-        conversions = [partial(materialize, employees), partial(materialize, sales)]
-        employees, sales = run_together(self.spark, conversions)
+        convert = partial(store, bad="count(error_column)")
+        converted = run_together(self.spark, [partial(convert, employees), partial(convert, sales)])
+        employees, sales = (each.rows for each in converted)
+        rejected_employees, rejected_sales = (each.measures["bad"] for each in converted)
         rejects = union_all([cleansing.employee_rejects(employees), cleansing.sales_rejects(sales)])
+        logged = f"{night} {cleansing.EMPLOYEE_PACKAGE}", f"{night} {cleansing.SALES_PACKAGE}"
 
         def reload(name: str, checked: DataFrame, columns: Sequence[str]) -> Callable:
             return partial(self._reload_unless_faulty, name, checked[[*columns, "fault"]], night)
@@ -149,16 +195,18 @@ class NightlyLoad:
             reload("ods_customers", customers, model.CUSTOMER.member_columns),
             reload("ods_employees", employees.where(audited), model.EMPLOYEE.member_columns),
             reload("ods_sales", sales.where(audited), model.OPERATIONAL_SALES_FIELDS),
-            partial(self.warehouse.log_rejects, rejects),
+            partial(self.warehouse.log_rejects, rejects, logged),
         ]
         customer_count, good_employees, good_sales, _ = run_together(self.spark, jobs)
+        for each in converted:
+            each.folder.remove()
         if None in (customer_count, good_employees):
             return {"status": CLEANSING_FAILED}
         return {
             "good_sales": good_sales,
-            "rejected_sales": all_sales - good_sales,
+            "rejected_sales": rejected_sales,
             "good_employees": good_employees,
-            "rejected_employees": all_employees - good_employees,
+            "rejected_employees": rejected_employees,
             "customers": customer_count,
         }
 
@@ -174,16 +222,22 @@ class NightlyLoad:
         table.publish(draft, str(night))
         return draft.measures["row_count"]
 
-    def _merge(
-        self, dimension: StoredDimension, source: str, merge: Merge, night: date, late: bool
-    ) -> dict:
-        batch = self.warehouse.table(source).read()
-        if late:
-            batch = batch.join(dimension.table.read(), dimension.shape.business_key, "left_anti")
-            self.warehouse.report(f"{source} late loads", {"night": str(night)}, logging.WARNING)
-        dimension.apply(str(night), batch, merge)
+    def _merge_customers(self, night: date) -> dict:
+        self.customers.merge(load_label(_midnight(night)), self._dated("ods_customers", night))
+        return {}
+
+    def _merge_employees(self, night: date) -> dict:
+        self.employees.merge(self._dated("ods_employees", night), [_midnight(night)])
         return {}
 
+    def _dated(self, table: str, night: date) -> DataFrame:
+        loaded_at = time_literal(_midnight(night))
+        return self.warehouse.table(table).read().withColumn("loaded_at", loaded_at)
+
+
+def _midnight(night: date) -> datetime:
+    return datetime.combine(night, time())
+
 
 def refresh_warehouse(
     spark: SparkSession, landing: str, warehouse: str, run_date: date, retry_failed: bool = False
@@ -193,14 +247,20 @@ def refresh_warehouse(
     return load.run(run_date, retry_failed)
 
 
+def mend_night(spark: SparkSession, landing: str, warehouse: str, night: date) -> DataFrame:
+    """Rerun a failed night without what made it fail. Returns its new status and counts."""
+    return NightlyLoad(Landing(spark, landing), Warehouse(spark, warehouse)).mend(night)
+
+
 def preflight(landing: Landing) -> DataFrame:
     """Tell how each night would end, with the number of faults behind it, without loading any.
 
     Nights do not depend on each other before the dimension merges, so all are checked at once.
     """
+    files = {feed: landing.files(feed.name) for feed in staging.FEEDS}
 
     def read(feed: staging.StagedFeed) -> DataFrame:
-        return materialize(feed.read(landing))
+        return materialize(feed.read(files[feed]))
 
     staged = run_together(landing.spark, (partial(read, feed) for feed in staging.FEEDS))
     sales, geography, employees = (rows.drop("fault") for rows in staged)
@@ -208,7 +268,7 @@ def preflight(landing: Landing) -> DataFrame:
         cleansing.check_customers(sales, geography),
         cleansing.check_employees(employees, geography),
     ]
-    delivered = {(night,) for feed in staging.FEEDS for night in landing.deliveries(feed.name)}
+    delivered = {(night,) for own in files.values() for night in delivery_dates(own)}
     faults = union_all(
         [landing.spark.createDataFrame(sorted(delivered), "load_date date")]
         + [rows.selectExpr("load_date", "fault AS in_staging") for rows in staged]

@@ -1,98 +1,71 @@
 """Dimensions fed by a stream whose rows may come late, twice or out of order.
 
-Their tables are divided into buckets by a hash of the business key, and a batch rewrites only the
-buckets that it touches. Taking in a batch again gives the same rows, so a repeat is harmless.
+A batch writes only the members that it changes, and taking it in again changes nothing.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from loadwright.operators.columns import no_rows
-from loadwright.operators.dimensions import newest_per_key, scd1_by_recency
+from loadwright.operators.dimensions import newest_per_key
 from loadwright.operators.history import versions_from_states
-from loadwright.plans.dimensions import with_opening_key
-from loadwright.plans.model import CUSTOMER, CUSTOMER_SCHEMA, EMPLOYEE
-from loadwright.storage.records import RecordLog
+from loadwright.operators.upserts import changed_keys
+from loadwright.plans.model import CUSTOMER, CUSTOMER_SCHEMA, EMPLOYEE, EMPLOYEE_SCHEMA
+from loadwright.plans.stored_dimensions import LatestValues, with_opening_key
 from loadwright.storage.warehouse import Warehouse
 from loadwright.streaming.jobs import BatchwiseJob
 
-# A table keeps the number of buckets that it starts with. Large tables want many more.
-DEFAULT_BUCKETS = 8
 
-
-class BucketedJob(BatchwiseJob):
-    """A streaming job whose table is divided by a hash of the column `key`."""
-
-    def __init__(self, warehouse: Warehouse, name: str, source: str, key: str, buckets: int):
-        super().__init__(warehouse, name, source)
-        self.table = warehouse.load_table(name)
-        layout = RecordLog(self.spark, warehouse.path(f"{name}.layout"))
-        if layout.latest() is None:
-            layout.append("buckets", {"buckets": buckets})
-        self._bucket: Column = F.pmod(F.xxhash64(key), layout.latest()["buckets"]).cast("string")
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-    def _buckets_of(self, rows: DataFrame) -> set[str]:
-        return {bucket for (bucket,) in rows.select(self._bucket).distinct().collect()}
-
-    def _republish(self, rows: DataFrame) -> None:
-        """Replace the buckets that `rows` fall into."""
-        by_bucket = rows.withColumn("_bucket", self._bucket).hint("rebalance", "_bucket")
-        self.table.put_each(by_bucket.drop("_bucket"), self._bucket)
-
-
-class CustomerDimension(BucketedJob):
+class CustomerDimension(BatchwiseJob):
     """A type 1 customer dimension in which an older row never overwrites a newer one.
 
     Unless the warehouse already has the table, it starts from the rows of `opening`, or empty.
     """
 
     def __init__(
-        self,
-        warehouse: Warehouse,
-        name: str,
-        source: str,
-        opening: DataFrame | None = None,
-        buckets: int = DEFAULT_BUCKETS,
+        self, warehouse: Warehouse, name: str, source: str, opening: DataFrame | None = None
     ):
-        super().__init__(warehouse, name, source, CUSTOMER.business_key, buckets)
-        if not self.table.exists():
-            opening = no_rows(self.spark, CUSTOMER_SCHEMA) if opening is None else opening
-            never = F.lit(None).cast("timestamp_ntz").alias("last_loaded_at")
-            self._republish(with_opening_key(opening, CUSTOMER).select("*", never))
+        super().__init__(warehouse, name, source)
+        self._dimension = LatestValues(warehouse, name, CUSTOMER)
+        self.table = self._dimension.table
+        opening = no_rows(self.spark, CUSTOMER_SCHEMA) if opening is None else opening
+        self._dimension.open(with_opening_key(opening, CUSTOMER))
+
+    def read(self) -> DataFrame:
+        return self.table.read()
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        last_key = self.read().agg(F.max(CUSTOMER.surrogate_key)).first()[0] or 0
-        members = self.table.read(self._buckets_of(batch).__contains__)
-        self._republish(scd1_by_recency(members, batch, CUSTOMER, last_key))
+        self._dimension.merge(load, batch)
 
 
-class EmployeeHistory(BucketedJob):
+class EmployeeHistory(BatchwiseJob):
     """A type 2 employee history that places each row at its own day, whenever it arrives.
 
     A late row can split a version in two, which needs the days on which nothing changed. So each
-    day's state is kept, and the versions of the employees in a batch are worked out again.
+    day's state is kept, and the employees of a batch are worked out again from its first day on.
     """
 
-    def __init__(
-        self, warehouse: Warehouse, name: str, source: str, buckets: int = DEFAULT_BUCKETS
-    ):
-        super().__init__(warehouse, name, source, EMPLOYEE.business_key, buckets)
+    def __init__(self, warehouse: Warehouse, name: str, source: str):
+        super().__init__(warehouse, name, source)
+        self.table = warehouse.keyed_table(name, [EMPLOYEE.business_key])
+        self.table.open(no_rows(self.spark, EMPLOYEE_SCHEMA).drop(EMPLOYEE.surrogate_key))
         self._states = warehouse.load_table(f"{name}_states")
 
+    def read(self) -> DataFrame:
+        return self.table.read()
+
     def apply(self, batch: DataFrame, load: str) -> None:
-        key = EMPLOYEE.business_key
+        key, columns = EMPLOYEE.business_key, EMPLOYEE.member_columns
         rows = batch.where(f"{key} IS NOT NULL")
-        rows = rows.selectExpr(*EMPLOYEE.member_columns, "loaded_at", "date(loaded_at) AS day")
-        self._states.put(newest_per_key(rows, [key, "day"], EMPLOYEE), load)
-
-        touched = self._states.read(lambda label: label == load).select(key).distinct()
-        states = self._states.read().join(touched, key, "left_semi")
-        states = newest_per_key(states, [key, "day"], EMPLOYEE)
-        versions = versions_from_states(states, key, "day", EMPLOYEE.attributes)
-        if self.table.exists():
-            neighbours = self.table.read(self._buckets_of(touched).__contains__)
-            versions = versions.unionByName(neighbours.join(touched, key, "left_anti"))
-        self._republish(versions)
+        rows = rows.selectExpr(*columns, "loaded_at", "date(loaded_at) AS day")
+        daily = newest_per_key(rows, [key, "day"], EMPLOYEE)
+        first_day = self._states.put(daily, load, first_day="string(min(day))")["first_day"]
+        if first_day is None:
+            return
+
+        touched = self.table.buckets.deal(self._states.read(load.__eq__).select(key))
+        stored = self.table.read_bucketed().join(touched, key, "left_semi")
+        earlier = stored.where(stored.start_date < first_day).selectExpr(*columns, "start_date day")
+        states = self._states.read().where(f"day >= '{first_day}'").join(touched, key, "left_semi")
+        later = newest_per_key(states, [key, "day"], EMPLOYEE).select(*columns, "day")
+        versions = versions_from_states(earlier.union(later), key, "day", EMPLOYEE.attributes)
+        self.table.update(changed_keys(stored, versions, [key]), load)

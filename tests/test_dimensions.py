@@ -1,4 +1,6 @@
+import re
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
@@ -6,9 +8,11 @@ from pyspark.errors import PySparkException
 from loadwright.operators.dimensions import Dimension, scd1, scd2
 from loadwright.plans import dimensions
 from loadwright.plans.model import CUSTOMER, EMPLOYEE
+from loadwright.plans.stored_dimensions import StoredDimension
+from loadwright.sources.tables import read_table
 from loadwright.storage.warehouse import Warehouse
 from tests import dimension_model as by_hand
-from tests.support import assert_rows, frame, table_rows, write_tables
+from tests.support import assert_rows, frame, physical_plan, table_rows, write_tables
 
 PERSON = Dimension("key", "id", ("city",))
 VERSIONS = "key long, id string, city string, current_flag int, start_date date, end_date date"
@@ -25,6 +29,13 @@ def january(day):
     return date(2024, 1, day)
 
 
+def merge_into(rows, batch, merge):
+    stored = StoredDimension(Warehouse(rows.sparkSession), "people", PERSON)
+    stored.open(rows)
+    stored.apply("first", batch, merge)
+    return stored.read()
+
+
 @pytest.mark.parametrize(("job", "shape", "kind"), LOADS)
 def test_load_equals_a_row_by_row_merge(spark, any_data_dir, job, shape, kind):
     subject = "customer" if shape is CUSTOMER else "employee"
@@ -72,19 +83,19 @@ def test_a_return_to_earlier_values(spark, at_either_size, compare, later_versio
         [(1, "A", "Oslo", 0, january(1), january(4)), (2, "A", "Rome", 1, january(5), None)],
     )
     batch = frame(spark, "id string, city string", [("A", "Oslo")])
-    merged = scd2(dimension, batch, PERSON, 2, january(9), compare)
+    merged = merge_into(dimension, batch, partial(scd2, as_of=january(9), compare=compare))
     assert_rows(merged.drop("key", "id"), [("Oslo", 0, january(1), january(4)), *later_versions])
 
 
 def test_a_second_change_on_one_day_overwrites_the_first(spark):
     dimension = frame(spark, VERSIONS, [(1, "A", "Oslo", 1, january(5), None)])
     batch = frame(spark, "id string, city string", [("A", None), (None, "Rome")])
-    merged = scd2(dimension, batch, PERSON, 1, january(5))
+    merged = merge_into(dimension, batch, partial(scd2, as_of=january(5)))
     assert_rows(merged, [(1, "A", None, 1, january(5), None)])
 
 
 def test_a_failed_merge_leaves_the_previous_state(spark):
-    stored = dimensions.StoredDimension(Warehouse(spark).table("people"), PERSON)
+    stored = StoredDimension(Warehouse(spark), "people", PERSON)
     stored.open(frame(spark, "key long, id string, city string", [(1, "0", "Oslo")]))
     city = "if(id = 0, 'Rome', raise_error('lost')) AS city"
     failing = spark.range(2).selectExpr("string(id) AS id", city)
@@ -94,3 +105,37 @@ def test_a_failed_merge_leaves_the_previous_state(spark):
 
     stored.apply("first", frame(spark, "id string, city string", [("0", "Rome")]), scd1)
     assert_rows(stored.table.read(), [(1, "0", "Rome")])
+
+
+@pytest.mark.parametrize("merge", [scd1, partial(scd2, as_of=january(9))])
+def test_a_merge_joins_once_and_shuffles_only_its_batch(spark, data_dir, merge):
+    stored = StoredDimension(Warehouse(spark), "staff", EMPLOYEE)
+    stored.open(read_table(spark, data_dir, "dim_employee"))
+    batch = read_table(spark, data_dir, "ods_employees")
+    stored.apply("earlier", batch.where("hash(employee_id) > 0"), merge)
+    steps = physical_plan(stored.changes(batch, merge)).splitlines()
+    (join,) = (place for place, step in enumerate(steps) if "Join" in step)
+    # The batch is the join's first input, whose steps a plan prints behind a colon.
+    others = steps[:join] + [step for step in steps[join:] if not re.match(" +:", step)]
+    assert "Bucketed: true" in others[-1] and not any("Exchange" in step for step in others)
+
+
+def test_a_merge_writes_only_the_members_that_it_changes(spark):
+    stored = StoredDimension(Warehouse(spark), "people", PERSON)
+    people = spark.range(5_000).selectExpr("id AS key", "string(id) AS id", "'Oslo' AS city")
+    stored.open(people)
+    stored.apply("all", people.selectExpr("id", "if(key % 50 = 0, 'Rome', city) AS city"), scd1)
+    assert stored.table.measures["rows_written"] == 100
+    assert_rows(stored.read().groupBy("city").count(), [("Oslo", 4_900), ("Rome", 100)])
+
+
+def test_a_type_1_load_refuses_to_put_old_values_over_new_ones(spark, data_dir, tmp_path):
+    def load(city, day):
+        rows = [{"customer_account_number": "A", "city": city, "loaded_at": datetime(2024, 1, day)}]
+        folder = write_tables(tmp_path / city, data_dir, dim_customer=[], ods_customers=rows)
+        return dimensions.load_dim_customer(spark, folder, str(tmp_path / "warehouse"))
+
+    load("New", 2)
+    with pytest.raises(ValueError, match="too late"):
+        load("Old", 1)
+    assert_rows(load("New", 2).select("city"), [("New",)])

@@ -101,3 +101,26 @@ def test_repeated_keys_are_compared_without_multiplying_rows(spark):
         + [(None, "different", ["value"], (None,), ("",))]
         + [(2, "different", ["value"], ("x",), ("X",))],
     )
+
+
+@pytest.mark.parametrize("arrivals", [(0, 2, 3, 1), (3, 1, 0, 2)])
+def test_a_late_gold_load_takes_effect_by_its_date(spark, data_dir, tmp_path, arrivals):
+    names = {"A": "xyxx", "B": "xyyz", "C": "-x-y", "D": "xxxx"}
+    mappings, published = table_rows(data_dir, "load_mappings"), set()
+    for day in arrivals:
+        staff = [(0, DAYS[day], key, own[day], "") for key, own in names.items() if own[day] != "-"]
+        rows = named("row_id load_date employee_id first_name last_name", staff)
+        tables = {"stg_employees": rows, "load_mappings": mappings}
+        folder = write_tables(tmp_path / str(day), data_dir, **tables)
+        gold = merge_gold_dimension(spark, folder, str(tmp_path / "warehouse")).collect()
+        now = {(row.surrogate_key, row.full_name, row.effective_start_date) for row in gold}
+        assert published <= now and len({key for key, *_ in now}) == len(gold)
+        published = now
+
+    in_force = {key: [""] * 4 for key in names}
+    for row in gold:
+        start, end = row.effective_start_date.day, (row.effective_end_date or date.max).day
+        assert start < end and row.is_current == (row.effective_end_date is None)
+        for day in range(start, min(end, 5)):
+            in_force[row.employee_id][day - 1] += row.full_name.strip().lower()
+    assert in_force == {key: list(own) for key, own in names.items()} | {"C": ["", "x", "x", "y"]}

@@ -135,3 +135,48 @@ def test_a_night_without_rows_is_a_load_and_an_underscored_site_is_checked(spark
     assert warehouse.table("stg_sales").read().isEmpty()
     statuses = nightly.preflight(landing).selectExpr("day(load_date)", "status")
     assert_rows(statuses, [(1, "ok"), (2, "ok"), (3, "staging_failed")])
+
+
+@pytest.mark.parametrize("order", [(3, 2, 3), (2, 3)])
+def test_mended_nights_take_effect_by_date_and_published_keys_stay(spark, tmp_path, order):
+    def staff(first_city, second_city):
+        return [employee(city=first_city), employee(employee_id="E2", city=second_city)]
+
+    def buyer(account, city, **others):
+        return sale(customer_account_number=account, customer_city=city, **others)
+
+    lost = employee(employee_id="E3", country_code="??", salary="lots")
+    third_sales = [buyer("C2", "Third", sub_total="n/a"), buyer("C" * 11, "Wide")]
+    land_night(tmp_path, "2024-02-01", [buyer("C1", "Old"), buyer("C4", "Old")], staff("A", "A"))
+    second_sales = [buyer(account, "Second") for account in ("C1", "C2", "C4")]
+    land_night(tmp_path, "2024-02-02", [*second_sales, "short;line"], staff("B", "B"))
+    write_file(tmp_path / "2024-02-02/south/Employees.xlsx", b"made up for the test: no workbook")
+    land_night(tmp_path, "2024-02-03", third_sales, [*staff("B", "C"), lost])
+    land_night(tmp_path, "2024-02-04", [buyer("C1", "Old")], staff("A", "B"))
+    load = nightly.NightlyLoad(Landing(spark, str(tmp_path)), Warehouse(spark))
+    load.run()
+    keys = "business_key", "day(start_date)", "surrogate_key"
+    published = load.members().selectExpr(*keys).collect()
+
+    for day in order:
+        nightly.mend_night(spark, str(tmp_path), load.warehouse.folder, date(2024, 2, day))
+    members = load.members()
+    assert_rows(members.where("NOT backfilled").selectExpr(*keys), published)
+    assert_rows(
+        members.selectExpr("business_key", "city", "day(start_date)", "day(end_date)"),
+        [("C1", "Old", None, None), ("C2", "Third", None, None), ("C4", "Second", None, None)]
+        + [("E1", "A", 1, 1), ("E1", "B", 2, 3), ("E1", "A", 4, None)]
+        + [("E2", "A", 1, 1), ("E2", "B", 2, 2), ("E2", "C", 3, 3), ("E2", "B", 4, None)],
+    )
+    report = load.run().select("status", "good_sales", "rejected_sales", "good_employees")
+    assert_rows(report, [("ok", 2, 0, 2), ("ok", 3, 0, 2), ("ok", 0, 1, 2), ("ok", 1, 0, 2)])
+    assert load.employees.row_count() == 7
+    assert_rows(load.warehouse.reject_log.read().select("error_column"), [("SubTotal",)])
+    evidence = "regexp_extract(content, 'short;line|Wide|lots', 0)"
+    assert_rows(
+        load.quarantine.table.read().selectExpr("day(load_date)", "fault", evidence),
+        [(2, "field_count", "short;line"), (2, "unreadable", None)]
+        + [(3, "too_wide", "Wide"), (3, "unknown_country", "lots")],
+    )
+    with pytest.raises(FileNotFoundError):
+        load.mend(date(2024, 2, 9))
