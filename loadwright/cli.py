@@ -10,7 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from loadwright.estate import drafts, packages, projects, validation
-from loadwright.plans import gold_history, medallion, nightly
+from loadwright.plans import gold_history, housekeeping, medallion, nightly
 from loadwright.session import start_session
 from loadwright.sources.landing import Landing
 from loadwright.sources.tables import read_table
@@ -18,11 +18,13 @@ from loadwright.storage.warehouse import Warehouse
 from loadwright.streaming import orders
 from loadwright.streaming.bronze import TableBronze
 from loadwright.streaming.dimensions import CustomerDimension, EmployeeHistory
+from loadwright.streaming.ledger import LandingLedger
 from loadwright.streaming.sales import SalesCleansing, SalesQualityMetrics
 
-# Streaming jobs by the table that each keeps: those that follow a table, and those that follow a
-# feed of the landing folder.
-TABLE_STREAMS = {
+# Streaming jobs by the table that each keeps: those that follow a whole table or folder, and those
+# that follow one feed of the landing folder.
+SOURCE_STREAMS = {
+    "landing_ledger": LandingLedger,
     "bronze_sales": TableBronze,
     "clean_sales": SalesCleansing,
     "sales_metrics": SalesQualityMetrics,
@@ -44,6 +46,17 @@ def refresh_warehouse(spark: SparkSession, given: argparse.Namespace) -> DataFra
     return load.run(given.run_date, given.retry_failed)
 
 
+def mend_night(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Quarantine what made a night fail, and load the rest of it by its own date."""
+    return nightly.mend_night(spark, given.landing, given.warehouse, given.night)
+
+
+def compact(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Rewrite the small files of a table that is kept load by load, and list its files."""
+    rows = housekeeping.compact_table(spark, given.warehouse, given.table, given.max_rows)
+    return rows.groupBy("data_file").count()
+
+
 def preflight(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Tell how each landed night would end, without loading any."""
     return nightly.preflight(Landing(spark, given.landing))
@@ -71,7 +84,7 @@ def follow(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
         feed, make_job = FEED_STREAMS[given.table]
         job = make_job(warehouse, given.table, *Landing(spark, given.source).locate(feed))
     else:
-        job = TABLE_STREAMS[given.table](warehouse, given.table, given.source)
+        job = SOURCE_STREAMS[given.table](warehouse, given.table, given.source)
     job.start(given.every).awaitTermination()
     return job.read()
 
@@ -128,8 +141,13 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--opening", help="a data folder with the dimensions to start from")
     options.add_argument("--retry-failed", action="store_true", help="try failed nights again")
 
+    command(mend_night, "landing", "warehouse").add_argument("night", type=date.fromisoformat)
+
     command(preflight, "landing")
 
+    options = command(compact, "warehouse", "table")
+    options.add_argument("--max-rows", type=int, default=housekeeping.MAX_FILE_ROWS)
+
     options = command(load_medallion, "data_dir", "warehouse")
     options.add_argument("--landing", help="the folder that holds the sheet's file sources")
     options.add_argument("--sheet", default="load_mappings", help="the sheet's table in data_dir")
@@ -140,7 +158,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now())
 
     options = command(follow)
-    options.add_argument("table", choices=[*TABLE_STREAMS, *FEED_STREAMS])
+    options.add_argument("table", choices=[*SOURCE_STREAMS, *FEED_STREAMS])
     options.add_argument("source")
     options.add_argument("warehouse")
     options.add_argument("--every", help="keep running and look this often, such as '1 minute'")

@@ -14,22 +14,19 @@ from loadwright.functions.parsing import parse_double, parse_iso_date
 from loadwright.operators.columns import no_rows
 from loadwright.sources import hidden
 from loadwright.sources.by_extension import read_by_extension
-from loadwright.sources.files import FAULT, PATH, FileSet, or_hidden
+from loadwright.sources.files import FAULT, PATH, FileSet
 from loadwright.sources.landing import source_file
-from loadwright.sources.tables import FILES_OF_ANY_AGE
 from loadwright.storage import filesystem
 from loadwright.storage.records import RecordLog
-from loadwright.storage.scratch import store
+from loadwright.storage.scratch import scratch_folder, store
 from loadwright.storage.warehouse import Warehouse
-from loadwright.streaming.jobs import BatchwiseJob, StreamingJob
-
-MAX_FILES_PER_BATCH = 10_000
+from loadwright.streaming.jobs import StreamingJob
+from loadwright.streaming.landed import LandedFilesJob
 
 # The types that a bronze column can have besides text, and how each is read.
 READINGS: Mapping[str, Callable] = {"date": parse_iso_date, "double": parse_double}
 
 _STAMPS = "_source_file string, _ingestion_time timestamp_ntz"
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class TableBronze(StreamingJob):
@@ -47,12 +44,12 @@ class TableBronze(StreamingJob):
         return stamped.writeStream.format("parquet").option("path", self.warehouse.path(self.name))
 
 
-class FileBronze(BatchwiseJob):
+class FileBronze(LandedFilesJob):
     """Ingests the files that appear below a folder, as text under the names in their headers.
 
     Each file is read in the format of its extension. A column that no earlier file had is added
     to the table. Rows get `_source_file` and `_ingestion_time`; unreadable files are reported.
-    Files under a name that starts with `_` or `.` are looked for each time the job starts.
+    Executors copy each batch to a scratch folder, which Spark's readers then take as a whole.
     """
 
     def __init__(
@@ -63,24 +60,22 @@ class FileBronze(BatchwiseJob):
         pattern: str = "*",
         skip_endings: Sequence[str] = (),
     ):
-        super().__init__(warehouse, name, source)
-        self.table = warehouse.load_table(name)
-        self._pattern = pattern
-        self._skip_endings = tuple(skip_endings)
-
-    def exists(self) -> bool:
-        return self.table.exists()
+        super().__init__(warehouse, name, source, pattern)
+        self._skip_endings = skip_endings
 
     def read(self) -> DataFrame:
         return self.table.read() if self.exists() else no_rows(self.spark, _STAMPS)
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        # The stream carries only addresses, so that each file can be read by its own header.
-        uris = [uri for (uri,) in batch.collect() if not uri.lower().endswith(self._skip_endings)]
+        copies = scratch_folder(self.spark, "batch")
+        copies.create()
+        _, gone = hidden.mirror_files(batch, self.source, copies.path)
+        self._report_gone(load, gone)
         scanned = store(
-            read_by_extension(FileSet.at(self.spark, uris), mend_bytes=True),
+            read_by_extension(FileSet(self.spark, (copies.path,)), mend_bytes=True),
             skipped=f"collect_list(if({FAULT} IS NULL, NULL, {PATH}))",
         )
+        copies.remove()
         if skipped := scanned.measures["skipped"]:
             self.warehouse.report(f"{self.name} skipped files", {load: skipped}, logging.WARNING)
         rows = self._prepare(scanned.rows.where(f"{FAULT} IS NULL").drop(FAULT), load)
@@ -91,22 +86,12 @@ class FileBronze(BatchwiseJob):
     def _prepare(self, rows: DataFrame, load: str) -> DataFrame:
         return rows
 
-    def _arrivals(self) -> DataFrame:
-        mirror = self.warehouse.path(f"{self.name}.mirror")
-        filesystem.make_folder(self.spark, mirror)
-        if hidden.has_hidden_files(self.spark, self.source):
-            hidden.mirror_hidden_files(self.spark, self.source, mirror)
-        reader = self.spark.readStream.options(
-            recursiveFileLookup=True,
-            pathGlobFilter=or_hidden(self._pattern),
-            maxFilesPerTrigger=MAX_FILES_PER_BATCH,
-            **FILES_OF_ANY_AGE,
-        )
-        visible, mirrored = (
-            reader.load(filesystem.escape_glob(folder), "binaryFile", _FILE_SCHEMA)
-            for folder in (self.source, mirror)
-        )
-        return visible.select("_metadata.file_path").union(mirrored.select("_metadata.file_path"))
+    def _listing(self) -> DataFrame:
+        """What another writer has not committed yet is found later, under its final name."""
+        files = super()._listing().where(~hidden.is_marker() & ~hidden.is_unfinished())
+        for ending in self._skip_endings:
+            files = files.where(~F.lower("path").endswith(ending))
+        return files
 
 
 class TypedFileBronze(FileBronze):

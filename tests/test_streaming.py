@@ -4,6 +4,7 @@ import os
 import random
 from datetime import date, datetime
 from functools import partial
+from hashlib import sha256
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,9 +15,10 @@ from loadwright.plans.model import CUSTOMER, EMPLOYEE
 from loadwright.sources.tables import read_table
 from loadwright.storage.records import RecordLog
 from loadwright.storage.warehouse import Warehouse
-from loadwright.streaming import orders
+from loadwright.streaming import landed, orders
 from loadwright.streaming.bronze import TableBronze, snake_case
 from loadwright.streaming.dimensions import CustomerDimension, EmployeeHistory
+from loadwright.streaming.ledger import LandingLedger
 from loadwright.streaming.sales import SalesCleansing, SalesQualityMetrics
 from tests import dimension_model as by_hand
 from tests.sample_files import parquet_bytes
@@ -36,6 +38,15 @@ def crash_after_storing(job):
         job.catch_up()
 
 
+def await_triggers(running, count):
+    def finished():
+        return running.lastProgress["batchId"] if running.lastProgress else -1
+
+    goal = finished() + count
+    while finished() < goal:
+        assert not running.awaitTermination(0.1)
+
+
 @pytest.fixture
 def stream(spark, spoiled_dir, tmp_path):
     def run(table: str, make_job):
@@ -145,14 +156,15 @@ def test_dealer_files_of_each_format_are_ingested_and_bad_ones_reported(spark, t
     assert skipped.endswith("c/orders.parquet")
 
 
-def test_a_running_job_takes_new_columns_without_a_restart(spark, tmp_path: Path):
-    job = orders.web_orders(Warehouse(spark), "web", str(tmp_path))
+def test_a_running_job_takes_new_columns_and_hidden_names_without_a_restart(spark, tmp_path: Path):
+    (inbox := tmp_path / "inbox").mkdir()
+    job = orders.web_orders(Warehouse(spark), "web", str(inbox))
     running = job.start("100 milliseconds")
     try:
-        for name, text in (("first.csv", "A\nx\n"), ("second.csv", "B,A\ny,z\n")):
-            write_file(tmp_path / "_uploading", text)
-            (tmp_path / "_uploading").rename(tmp_path / name)
-            running.processAllAvailable()
+        for name, text in (("first.csv", "A\nx\n"), ("_second.csv", "B,A\ny,z\n")):
+            write_file(tmp_path / "uploading", text)
+            (tmp_path / "uploading").rename(inbox / name)
+            await_triggers(running, 3)
     finally:
         running.stop()
     assert_rows(job.read().select("a", "b"), [("x", None), ("z", "y")])
@@ -181,9 +193,54 @@ def test_types_do_not_depend_on_which_files_came_first(spark, tmp_path: Path, to
     ("make_job", "table"),
     [(CustomerDimension, "ods_customers"), (EmployeeHistory, "ods_employees")],
 )
-def test_one_arriving_row_rewrites_one_bucket(spark, data_dir, make_job, table):
+def test_resending_a_fiftieth_of_the_members_writes_only_those(spark, data_dir, make_job, table):
     job, rows = make_job(Warehouse(spark), "result", "unused"), read_table(spark, data_dir, table)
     job.apply(rows, "first")
-    before = set(job.read().inputFiles())
-    job.apply(spark.createDataFrame(rows.dropna().limit(1).toArrow(), rows.schema), "second")
-    assert len(before) > 1 and len(before - set(job.read().inputFiles())) == 1
+    before, size = set(job.read().inputFiles()), job.read().count()
+    key, later = rows.columns[0], "TIMESTAMP_NTZ '2025-01-01' AS loaded_at"
+    resent = rows.where(f"pmod(xxhash64({key}), 50) = 0 AND {key} IS NOT NULL")
+    job.apply(resent.selectExpr("* EXCEPT (city, loaded_at)", "'Moved' AS city", later), "second")
+    assert before < set(job.read().inputFiles())
+    written = job.table.measures["rows_written"]
+    assert 0 < written == job.read().join(resent, key, "left_semi").count() < 0.06 * size
+
+
+def test_the_ledger_misses_no_file_and_finds_an_original_that_lands_last(spark, tmp_path: Path):
+    new_job = partial(LandingLedger, Warehouse(spark), "ledger", str(tmp_path))
+    files = {
+        "2024-02-02/_hq/7/Sales.csv": (7, 2, "_hq", "sales", "Sales.csv", b"same", 9),
+        "2024-02-02/東 100%/8/Sales.csv": (8, 2, "東 100%", "sales", "Sales.csv", b"same", None),
+        "web/2024-02-03/_temporary/1/.a b": (1, 3, "_temporary", "web", ".a b", b"", None),
+        "web/2024-02-03/_temporary/2/_SUCCESS": (2, 3, "_temporary", "web", "_SUCCESS", b"", 1),
+        "stray": (None, None, None, None, "stray", bytes(range(256)) * 5_000, None),
+        "2024-02-01/_hq/9/Sales.csv": (9, 1, "_hq", "sales", "Sales.csv", b"same", None),
+    }
+    new_job().catch_up()
+    assert new_job().read().isEmpty()
+    *early, late = files
+    for path in early:
+        write_file(tmp_path / path, files[path][5])
+    crash_after_storing(new_job())
+    stamps = set(new_job().read().select("path", "_ingestion_time").collect())
+    write_file(tmp_path / late, files[late][5])
+    for _ in range(2):
+        new_job().catch_up()
+
+    ledger = new_job().read()
+    assert stamps < set(ledger.select("path", "_ingestion_time").collect())
+    assert_rows(
+        ledger.selectExpr("file_id", "day(load_date)", *ledger.columns[2:8]),
+        [(*f, len(data), sha256(data).hexdigest(), first) for *f, data, first in files.values()],
+    )
+
+
+def test_a_backlog_is_taken_in_batches_and_the_manifest_stays_small(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landed, "BATCH_FILES", 5)
+    monkeypatch.setattr(landed, "MANIFEST_FOLDERS", 2)
+    job = LandingLedger(Warehouse(spark), "ledger", str(tmp_path))
+    for count in (20, 21):
+        for number in range(count):
+            write_file(tmp_path / f"2024-02-01/site {number}/Sales.csv", "x")
+        job.take_new_files()
+        assert_rows(job.read().select("site"), [(f"site {number}",) for number in range(count)])
+    assert len(job.manifest.loads) > 3 and len(set(job.manifest.folders.values())) == 2
