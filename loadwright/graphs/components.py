@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from loadwright.graphs.levels import STEPS_PER_PASS
 from loadwright.graphs.scopes import fits_task, solve_in_tasks, split_by_size
 from loadwright.operators.columns import union_all
 from loadwright.operators.joins import HotKeys, balanced_join
 from loadwright.storage.scratch import Stored, materialize, store
 
+# Steps that run as one query before the state is stored and checked.
+STEPS_PER_PASS = 4
+
 # Trimming goes on while a step leaves at most this share of the edges.
 WORTHWHILE_TRIM = 0.8
 
@@ -104,7 +106,10 @@ def _trim(edges: DataFrame) -> Stored:
 
 
 def _lowest_both_ways(graph: DataFrame, seed: int) -> DataFrame:
-    """Pass the lowest-hashed node along the edges, and against them, until nothing changes."""
+    """Pass the lowest-hashed node along the edges, and against them, until nothing changes.
+
+    Each pass starts by letting a node ask its lowest for that one's own, which skips long chains.
+    """
     # Each node also has a link to itself, which carries what it knew before the step.
     with_self_links = "stack(3, src, dst, src, src, dst, dst) AS (node, dst)"
     links = materialize(_both_ways(graph).selectExpr("along", with_self_links).distinct())
@@ -114,7 +119,9 @@ def _lowest_both_ways(graph: DataFrame, seed: int) -> DataFrame:
     own = links.where("node = dst").selectExpr(*keys, f"{_ranked('node', seed)} AS lowest")
     state = store(own, changes="count(*)")
     while state.measures["changes"]:
-        known = state.rows
+        theirs = state.rows.selectExpr("along", "node AS id", "lowest AS theirs")
+        asked = balanced_join(state.rows.select(*keys, "lowest.id"), theirs, ["along", "id"])
+        known = asked.selectExpr(*keys, "theirs AS lowest")
         for _ in range(STEPS_PER_PASS):
             offers = balanced_join(links, known, keys, hot=hot)
             known = offers.groupBy("along", "dst").agg(*step).toDF(*keys, "lowest", "changed")

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField
 
 from loadwright.graphs.scopes import fits_task, solve_by_scope, solve_in_tasks
-from loadwright.operators.columns import union_all
-from loadwright.operators.joins import HotKeys, balanced_join
+from loadwright.operators.joins import balanced_join
 from loadwright.storage.scratch import store
 
-# Steps that run as one query before the state is stored and checked.
-STEPS_PER_PASS = 6
+# Nodes with up to this many predecessors are bypassed, as long as that adds few links.
+NARROW = 4
+
+# Distances around a loop double for ever, and are held at this.
+_ENDLESS = 2**40
 
 
 def topological_levels(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -24,7 +26,10 @@ def topological_levels(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame
     """
     edges = edges.select(*scope, "src", "dst")
     if not scope:
-        return _levels_by_joins(edges)
+        graph = store(edges.distinct(), edges="count(*)")
+        if fits_task(graph.measures["edges"]):
+            return solve_in_tasks(graph.rows, [], _result(edges), _levels_in_task)
+        return _levels_by_joins(graph.rows)
     return solve_by_scope(edges, scope, _result(edges), _levels_in_task, _levels_by_joins)
 
 
@@ -49,37 +54,33 @@ def _levels_in_task(edges: list[dict]) -> Iterable[tuple]:
 
 
 def _levels_by_joins(edges: DataFrame) -> DataFrame:
-    """Settle the first few levels, take their nodes out of the graph, and repeat on the rest."""
-    # A link from nowhere gives every node a row, and the first level to those with no other.
-    links = edges.selectExpr("stack(3, src, dst, NULL, src, NULL, dst) AS (node, dst)")
-    graph, found, done = store(links.distinct()), [], 0
+    """Contract the graph until no node waits for another.
+
+    A link says that `dst` lies at least `gap` levels above `node`, or above nowhere if that is
+    null. Each pass replaces the links from a node with few predecessors by links from those, adding
+    the gaps. A chain, or any graph that narrow, is thus crossed in logarithmically many passes. A
+    node left with only its link from nowhere is settled, so any graph gains a level per pass.
+    """
+    links = edges.selectExpr("stack(3, src, dst, NULL, src, NULL, dst) AS (node, dst)", "1L AS gap")
+    graph, settled = store(links.distinct(), links="count(*)"), 0
+    most_links = 2 * graph.measures["links"]
     while True:
-        first = store(_first_levels(graph.rows), highest="max(level)")
-        levels = first.rows.withColumn("level", F.expr(f"level + {done}"))
-        if first.measures["highest"] != STEPS_PER_PASS:
-            return union_all([*found, levels])
-        found.append(settled := levels.where("level IS NOT NULL"))
-        done += STEPS_PER_PASS
-
-        links = graph.rows
-        for end in ("dst", "node"):
-            gone, hot = settled.selectExpr(f"node AS {end}"), HotKeys(graph.rows, [end])
-            links = balanced_join(links, gone, [end], "left_anti", hot=hot)
-        graph = graph.replaced_by(links, links="count(*)")
-        if fits_task(graph.measures["links"]):
-            remaining = graph.rows.toDF("src", "dst")
-            rest = solve_in_tasks(remaining, [], _result(remaining), _levels_in_task)
-            # In the task, nowhere is a node like any other and takes up the first level.
-            found.append(rest.dropna(subset="node").withColumn("level", rest.level + (done - 1)))
-            return union_all(found)
-
-
-def _first_levels(links: DataFrame) -> DataFrame:
-    """Settle one level per step: a node is settled once all its predecessors are."""
-    hot = HotKeys(links, ["node"])
-    level = F.expr("if(count(level) = count(node), coalesce(max(level), 0) + 1, NULL)")
-    levels = links.groupBy("dst").agg(F.expr("if(count(node) = 0, 1, NULL)")).toDF("node", "level")
-    for _ in range(1, STEPS_PER_PASS):
-        inherited = balanced_join(links, levels, ["node"], "left", hot=hot)
-        levels = inherited.groupBy("dst").agg(level).toDF("node", "level")
-    return levels
+        fans = graph.rows.groupBy("dst").agg(F.expr("count(node) fan"), F.expr("max(gap) gap"))
+        nodes = store(fans, settled="count_if(fan = 0)", total="count(*)")
+        if nodes.measures["settled"] in (settled, nodes.measures["total"]):
+            return nodes.rows.selectExpr("dst AS node", "int(if(fan = 0, gap, NULL)) AS level")
+        settled = nodes.measures["settled"]
+        # Bypassing a node with one predecessor never adds a link.
+        widest = NARROW if graph.measures["links"] <= most_links else 1
+        narrow = nodes.rows.where(f"fan <= {widest}").select("dst")
+        graph = graph.replaced_by(_bypass(graph.rows, narrow), links="count(*)")
+        nodes.folder.remove()
+
+
+def _bypass(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    detours = balanced_join(links, nodes, ["dst"], "left_semi").toDF("far", "node", "more")
+    bypassed = balanced_join(links.where("node IS NOT NULL"), detours, ["node"], "left").selectExpr(
+        "nvl2(more, far, node) AS node", "dst", f"least(gap + nvl(more, 0), {_ENDLESS}) AS gap"
+    )
+    parallel = bypassed.union(links.where("node IS NULL")).groupBy("node", "dst")
+    return parallel.agg(F.expr("max(gap) AS gap"))

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from loadwright.graphs import scopes
+from loadwright.graphs import paths, scopes
 from loadwright.operators import history, joins
 from loadwright.session import start_session
 from tests.crowding import crowd_tables
@@ -61,6 +61,7 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
     monkeypatch.setattr(joins, "ROWS_PER_PIECE", 2)
     monkeypatch.setattr(history, "SPANS_PER_ERA", 3)
     monkeypatch.setattr(scopes, "MAX_EDGES_IN_TASK", 3)
+    monkeypatch.setattr(paths, "MAX_COPIED_EDGES", 3)
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         yield
 

@@ -1,17 +1,20 @@
 """The graph algorithms against brute force, both inside tasks and as iterated joins."""
 
 import random
+import re
 from collections import defaultdict
 
 import pytest
 
 from loadwright.estate import table_lineage
+from loadwright.graphs import components, levels
 from loadwright.graphs import paths as path_search
 from loadwright.graphs.components import connected_components, loops
 from loadwright.graphs.levels import topological_levels
-from loadwright.graphs.paths import shortest_paths
+from loadwright.graphs.paths import shortest_paths, transitive_reduction
+from loadwright.storage.keyed import KeyedTable
 from tests.package_model import distances
-from tests.support import assert_rows, frame, write_tables
+from tests.support import assert_rows, frame, physical_plan, write_tables
 
 EDGES = "graph int, src int, dst int"
 
@@ -39,6 +42,12 @@ def groups_of(labels):
     return {frozenset(group) for group in groups.values()}
 
 
+@pytest.fixture(params=[{"STARTS_PER_TASK": 50}, {"MAX_COPIED_EDGES": 0}], ids=["tasks", "joins"])
+def searched_either_way(request, monkeypatch):
+    for name, value in request.param.items():
+        monkeypatch.setattr(path_search, name, value)
+
+
 def test_shortest_paths_within_separate_graphs(spark, at_either_size):
     edges = random_edges(1)
     reached = reach([((graph, src), (graph, dst)) for graph, src, dst in edges])
@@ -65,14 +74,14 @@ def test_routes_prefer_the_earliest_steps(spark, at_either_size):
     assert_rows(paths, [(graph, 0, dst, *found) for (graph, dst), found in best.items()])
 
 
-def test_a_long_loop_is_followed_to_its_end(spark):
+def test_a_long_loop_is_followed_to_its_end(spark, searched_either_way):
     ring = spark.range(150).selectExpr("id AS src", "pmod(id + 1, 150) AS dst")
     paths = shortest_paths(ring)
     assert paths.count() == 150 * 149
     assert paths.where("hops != pmod(dst - src, 150)").isEmpty()
 
 
-def test_a_densely_linked_graph_is_closed_completely(spark):
+def test_a_densely_linked_graph_is_closed_completely(spark, searched_either_way):
     chance = random.Random(6)
     pairs = [(chance.randrange(120), chance.randrange(120)) for _ in range(360)]
     expected = [(a, b, hops) for a, ends in reach(pairs).items() for b, hops in ends.items()]
@@ -125,14 +134,16 @@ def test_a_graph_without_edges_has_no_rows(spark, solve):
 @pytest.fixture
 def written(monkeypatch) -> list[int]:
     """The number of paths that each pass of a search by joins writes."""
-    counts, store = [], path_search.store
+    counts = []
 
-    def counting(rows, **measures):
-        stored = store(rows, **measures, paths="count(*)")
-        counts.extend([stored.measures["paths"]] * ("depth" in measures))
-        return stored
+    class CountingTable(KeyedTable):
+        def _write(self, *arguments):
+            state = super()._write(*arguments)
+            counts.extend([state["measures"]["rows_written"]] * ("depth" in state["measures"]))
+            return state
 
-    monkeypatch.setattr(path_search, "store", counting)
+    monkeypatch.setattr(path_search, "KeyedTable", CountingTable)
+    monkeypatch.setattr(path_search, "MAX_COPIED_EDGES", 0)
     return counts
 
 
@@ -151,3 +162,52 @@ def test_columns_that_feed_one_hub_share_a_search(spark, data_dir, tmp_path, wri
     impact = table_lineage.column_impact(spark, folder).drop("column_name")
     assert_rows(impact, [("in", 4_001, 2, 2)] * 4_000 + [("hub", 4_000, 1, 1)])
     assert sum(written) == 8_001
+
+
+def test_no_pass_shuffles_the_known_paths(spark, written, monkeypatch):
+    plans, improvements = [], path_search._improvements
+
+    def noting_the_plan(paths, known):
+        plans.append(physical_plan(better := improvements(paths, known)))
+        return better
+
+    monkeypatch.setattr(path_search, "_improvements", noting_the_plan)
+    assert shortest_paths(spark.range(6).selectExpr("id src", "id + 1 dst")).count() == 21
+    for plan in plans:
+        # The known paths are the top join's second input, which a plan prints without a colon.
+        known = [step for step in plan.splitlines() if not re.match(" +:", step)]
+        assert "Bucketed: true" in known[-1] and not any("Exchange" in step for step in known)
+    assert len(plans) == 3
+
+
+def count_passes(monkeypatch, module, step: str) -> list:
+    calls, original = [], getattr(module, step)
+    monkeypatch.setattr(module, step, lambda *a, **k: calls.append(1) or original(*a, **k))
+    return calls
+
+
+@pytest.mark.parametrize("width", [1, 2])
+def test_ten_thousand_levels_with_side_inputs_take_few_passes(spark, monkeypatch, width):
+    passes, nodes = count_passes(monkeypatch, levels, "_bypass"), 10_000 * width
+    level_below = f"sequence(id - id % {width} - {width}, id - id % {width} - 1)"
+    edges = spark.range(nodes).selectExpr(f"explode(array(-9 - id) || {level_below}) src", "id dst")
+    found = topological_levels(edges)
+    assert found.count() == 2 * nodes + width
+    assert found.where(f"NOT level <=> if(node < 0, 1, node DIV {width} + 2)").isEmpty()
+    assert len(passes) <= 15
+
+
+def test_a_loop_behind_a_long_chain_is_found_in_few_steps(spark, monkeypatch):
+    joins = count_passes(monkeypatch, components, "balanced_join")
+    chain = spark.range(6_000).selectExpr("id AS src", "if(id < 5999, id + 1, 5998) AS dst")
+    assert {unit for unit in groups_of(loops(chain)) if len(unit) > 1} == {frozenset({5998, 5999})}
+    assert len(joins) < 120
+
+
+def test_a_reduction_keeps_exactly_the_edges_that_no_path_implies(spark, at_either_size):
+    edges = {(g, min(a, b), max(a, b)) for g, a, b in random_edges(7, graphs=8) if a != b}
+    reached = reach([((graph, src), (graph, dst)) for graph, src, dst in edges])
+    beyond = {a: {far for near in ends for far in reached[near]} for a, ends in reached.items()}
+    expected = [(graph, a, b) for graph, a, b in edges if (graph, b) not in beyond[graph, a]]
+    assert len(expected) < len(edges)
+    assert_rows(transitive_reduction(frame(spark, EDGES, [*edges, *edges]), ["graph"]), expected)
