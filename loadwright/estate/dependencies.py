@@ -181,17 +181,9 @@ def package_call_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 def task_run_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The step at which each task can start within its container; null on or after a loop."""
     parsed = materialize(packages.read_files(spark, data_dir, Detail.TASKS))
-    tasks = packages.tasks(parsed).selectExpr(
-        "file_id", "nvl(ref_id, '') AS ref_id", "nvl(parent, '') AS parent_ref_id", "task_no"
+    tasks, container = materialize(packages.distinct_tasks(parsed)), ["file_id", "parent_ref_id"]
+    levels = topological_levels(packages.sibling_constraints(parsed, tasks), container)
+    linked = levels.selectExpr("file_id", "node AS task_no", "level", "true AS linked")
+    return tasks.join(linked, ["file_id", "task_no"], "left").selectExpr(
+        "file_id", "ref_id", "parent_ref_id", "if(linked, level, 1) AS run_step"
     )
-    tasks = materialize(smallest_per_key(tasks, ["file_id", "ref_id"], ["task_no"]).drop("task_no"))
-    container = ["file_id", "parent_ref_id"]
-    between_siblings = (
-        packages.constraints(parsed)
-        .selectExpr("file_id", "from_ref AS src", "to_ref AS dst")
-        .join(tasks.withColumnRenamed("ref_id", "src"), ["file_id", "src"])
-        .join(tasks.withColumnRenamed("ref_id", "dst"), [*container, "dst"])
-    )
-    levels = topological_levels(between_siblings, container).withColumnRenamed("node", "ref_id")
-    stepped = tasks.join(levels.withColumn("linked", F.lit(True)), [*container, "ref_id"], "left")
-    return stepped.selectExpr(*tasks.columns, "if(linked, level, 1) AS run_step")

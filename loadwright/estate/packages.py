@@ -13,6 +13,7 @@ from loadwright.estate.classes import OPENS_FILE
 from loadwright.estate.package_format import Detail, file_fields
 from loadwright.functions.names import data_source_file, file_location, table_name, without_folders
 from loadwright.functions.scalars import empty_to_null, null_to_empty, trim_white_space
+from loadwright.operators.grouping import smallest_per_key
 from loadwright.operators.python_rows import spread_if_small
 from loadwright.sources.tables import read_table
 from loadwright.sources.xml import read_documents
@@ -66,10 +67,33 @@ def tasks(parsed: DataFrame) -> DataFrame:
 
 def calls(parsed: DataFrame) -> DataFrame:
     """One row per task that runs another file, with that file's `called_name`."""
-    names = "called_package", "called_connection"
-    called = F.coalesce(*(empty_to_null(trim_white_space(name)) for name in names))
     callers = "project_id", "file_id", "file_name", "ref_id"
-    return tasks(parsed).select(*callers, called.alias("called_name")).dropna(subset="called_name")
+    return tasks(parsed).select(*callers, _called_name()).dropna(subset="called_name")
+
+
+def _called_name() -> Column:
+    names = "called_package", "called_connection"
+    return F.coalesce(*(empty_to_null(trim_white_space(n)) for n in names)).alias("called_name")
+
+
+def distinct_tasks(parsed: DataFrame) -> DataFrame:
+    """The tasks as constraints know them: one per `ref_id`, which means its first in the file."""
+    described = tasks(parsed).select(
+        *("project_id", "file_id", "task_no", "depth", _called_name()),
+        null_to_empty("ref_id").alias("ref_id"),
+        null_to_empty("parent").alias("parent_ref_id"),
+        F.expr("disabled <=> 'True' AS is_disabled"),
+    )
+    return smallest_per_key(described, ["file_id", "ref_id"], ["task_no"])
+
+
+def sibling_constraints(parsed: DataFrame, known: DataFrame) -> DataFrame:
+    """The constraints between `distinct_tasks` of one parent, from task number `src` to `dst`."""
+    container = ["file_id", "parent_ref_id"]
+    earlier = known.selectExpr(*container, "ref_id AS from_ref", "task_no AS src")
+    later = known.selectExpr(*container, "ref_id AS to_ref", "task_no AS dst")
+    linked = constraints(parsed).join(earlier, ["file_id", "from_ref"])
+    return linked.join(later, [*container, "to_ref"]).select(*container, "src", "dst")
 
 
 def constraints(parsed: DataFrame) -> DataFrame:

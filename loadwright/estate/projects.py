@@ -15,7 +15,7 @@ from loadwright.session import run_together
 from loadwright.sources.exports import write_csv, write_json, write_parquet
 from loadwright.sources.files import PATH, FileSet
 from loadwright.storage import filesystem
-from loadwright.storage.scratch import materialize, read_parquet
+from loadwright.storage.scratch import materialize, read_parquet, store
 from loadwright.storage.warehouse import Warehouse
 
 _IDENTITY = ("project_id", "file_id", "flow_ref", "destination_ref", "ordinal")
@@ -82,11 +82,11 @@ def analyze_projects(
     the summary, with one row per project.
     """
     files = read_project_folders(spark, folder)
-    chosen = packages.only_package(files, package)
-    # Only the mappings need columns. Parsing twice keeps all other results from reading them.
-    drafted = package_mappings(packages.parse_files(chosen, Detail.COLUMNS))
-    parts = packages.parse_files(chosen, Detail.COMPONENTS), as_mapping_sheet(drafted, *_IDENTITY)
-    parsed, mappings = run_together(spark, (partial(materialize, rows) for rows in parts))
+    stored = store(packages.parse_files(packages.only_package(files, package), Detail.COLUMNS))
+    mappings = materialize(as_mapping_sheet(package_mappings(stored.rows), *_IDENTITY))
+    # Only the mappings need columns. A narrower schema keeps all other results from reading them.
+    narrower = packages.parse_files(files, Detail.COMPONENTS).schema
+    parsed = read_parquet(spark, narrower, stored.folder.path)
     findings = validation.flagged(validation.with_findings(mappings.where(F.lit(validate))))
     graph = build_graph(parsed)
     summary = summarize_projects(files, parsed, mappings, findings)
