@@ -26,7 +26,9 @@ def main_text(html: Column | str = "html", model: BoostedTrees | None = None) ->
 
     Character references are decoded, white space becomes one space, and blocks are joined in page
     order by one space. Each page is read whole and on its own, without a shuffle. A null page, or
-    one without main text, gives ''. The default model is `general_model()`.
+    one without main text, gives ''. Ids, repeated rows and other columns play no part. A page is
+    one task's work and takes about 3 KB of memory per element. The default model is
+    `general_model()`.
     """
     trees = model or general_model()
 

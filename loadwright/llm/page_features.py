@@ -89,37 +89,60 @@ class Forest:
     def features(self) -> np.ndarray:
         tags = np.array([_TAG_GROUP.get(tag, -1) for tag in self._tags])
         is_tag = dict(zip(TAG_GROUPS, tags == np.arange(len(TAG_GROUPS))[:, None]))
-        bits = {attributes: _word_bits(attributes) for attributes in set(self.attributes)}
-        named = np.array([bits[attributes] for attributes in self.attributes])
+        read = {attributes: _read_names(attributes) for attributes in set(self.attributes)}
+        named, *name_shape = np.array([read[attributes] for attributes in self.attributes]).T
         has_word = dict(zip(WORD_GROUPS, named >> np.arange(len(WORD_GROUPS))[:, None] & 1 > 0))
-        aside = (has_word["furniture"] | has_word["comments"]) & ~has_word["qualifier"]
-        aside |= is_tag["furniture"]
+        suspect = has_word["furniture"] | has_word["comments"]
         declared = is_tag["article"], is_tag["main"], has_word["content"]
-        context = aside, *declared, is_tag["header"] | has_word["header"], is_tag["form"]
+        context = is_tag["furniture"], has_word["furniture"], has_word["comments"], *declared
+        context += is_tag["header"] | has_word["header"], is_tag["form"]
         inside = [self.path_sums(flags) for flags in context]
 
+        # A name may mislead, so only a tag takes text out of the masses and landmarks.
         free = inside[0] == 0
         prose = np.maximum(self.chars - self._link_chars - _SHORT_TEXT, 0)
         plain = free * (self.chars - self._link_chars)
-        titles = free & is_tag["title"]
-        landmarks = titles, *(free & flags for flags in declared)
+        landmarks = [free & flags for flags in (is_tag["title"], *declared)]
+        own = [
+            *is_tag.values(),
+            *has_word.values(),
+            *name_shape,
+            *self._densities(free & is_tag["paragraph"], prose),
+            *(self.subtree_sums(flags) for flags in (*landmarks, is_tag["heading"], suspect)),
+            self.subtree_sums(has_word["comments"]),
+            *self._shares(plain),
+        ]
+        # Each node also sees the nearest element that is named like furniture, to judge that name.
+        nearest, suspects = self._nearest(suspect), self.path_sums(suspect)
         return np.array(
             [
-                *is_tag.values(),
+                *own,
+                *(np.where(suspects > 0, values[nearest], -1) for values in own),
                 *(flags[self._parent] for flags in is_tag.values()),
-                *has_word.values(),
-                aside,
                 *inside,
+                *(self._beyond_least(suspects, among) for among in (prose > 0, landmarks[0])),
                 self._depth,
-                *self._densities(free & is_tag["paragraph"]),
-                *(share for mass in (self.chars, prose, plain) for share in self._shares(mass)),
+                *(share for mass in (self.chars, prose) for share in self._shares(mass)),
                 *(count for flags in landmarks for count in self._landmarks(flags)),
                 *self._siblings(tags, plain),
             ],
             np.float32,
         ).T.copy()
 
-    def _densities(self, is_paragraph: np.ndarray) -> list[np.ndarray]:
+    def _nearest(self, flags: np.ndarray) -> np.ndarray:
+        """Each node itself or its nearest ancestor that is flagged; without one, its root."""
+        nearest = np.arange(len(flags))
+        for level in self._levels:
+            nearest[level] = np.where(flags[level], level, nearest[self._parent[level]])
+        return nearest
+
+    def _beyond_least(self, values: np.ndarray, among: np.ndarray) -> np.ndarray:
+        """By how much a node's value exceeds the least among some nodes of its page, if any."""
+        least = np.full(len(values), np.inf)
+        np.minimum.at(least, self._root[among], values[among])
+        return values - np.nan_to_num(least, posinf=0)[self._root]
+
+    def _densities(self, is_paragraph: np.ndarray, prose: np.ndarray) -> list[np.ndarray]:
         """Amounts of text, links and markup in the subtrees of a node, its parent and the next."""
         chars, blocks = self.subtree_sums(self.chars), self.subtree_sums(self.chars > 0)
         sentences = np.array([text.endswith((".", "!", "?", "。")) for text in self.texts])
@@ -128,6 +151,7 @@ class Forest:
             blocks,
             chars / self.subtree_sums(np.ones_like(chars)),
             self.subtree_sums(self._link_chars) / np.maximum(chars, 1),
+            self.subtree_sums(prose) / np.maximum(blocks, 1),
             self.subtree_sums(sentences) / np.maximum(blocks, 1),
             self.subtree_sums(is_paragraph) / np.maximum(blocks, 1),
         ]
@@ -145,10 +169,10 @@ class Forest:
         ]
 
     def _landmarks(self, flags: np.ndarray) -> list[np.ndarray]:
-        """How many there are below a node, on its page and before it; and how far off it lies."""
+        """How many there are on a node's page and before it, and how far off it lies."""
         below, before = self.subtree_sums(flags), np.cumsum(flags)
         on_page, apart = below[self._root], (below == 0) & (self.path_sums(flags) == 0)
-        return [below, on_page, before - before[self._root], self.path_sums(apart & (on_page > 0))]
+        return [on_page, before - before[self._root], self.path_sums(apart & (on_page > 0))]
 
     def _siblings(self, tags: np.ndarray, mass: np.ndarray) -> list[np.ndarray]:
         """A node's place and weight among its siblings, and the same of its parent."""
@@ -168,7 +192,9 @@ class Forest:
         return own + [values[self._parent] for values in own]
 
 
-def _word_bits(attributes: str) -> int:
+def _read_names(attributes: str) -> tuple[int, int, int]:
+    """A bit for each group of words in an element's names, their number, and if it has a class."""
     values = read_attributes(_CAMEL_HUMP.sub("-", attributes))
     words = _WORD.findall(" ".join(values.get(name, "") for name in _NAMING_ATTRIBUTES))
-    return sum({1 << _WORD_GROUP[word] for word in words if word in _WORD_GROUP})
+    bits = sum({1 << _WORD_GROUP[word] for word in words if word in _WORD_GROUP})
+    return bits, len(words), "class" in values

@@ -1,7 +1,8 @@
 """Made-up pages in many common layouts, to train extraction where no labelled pages are at hand.
 
 A page is written with semantic tags, with telling class names, with a mix, or with names that say
-nothing, so the model has to learn the shape of an article as well as its markup. The words are
+nothing, so the model has to learn the shape of an article as well as its markup. Some names
+mislead, as when a post lists its topics or a wrapper is named after the sidebar. The words are
 filler: the model sees only lengths.
 """
 
@@ -25,6 +26,7 @@ class _Layout(random.Random):
         )
         self._clutter = self.choice([0.1, 0.5, 1, 1, 1])
         self._paragraph_tag = "p" if self._chance(0.85) else "div"
+        self._misleading = self.choice([0, 0, 0.25, 0.7])
 
     def page(self) -> str:
         center = self._some(0.15, self._menu, self._advert) + self._article() * self._chance(0.97)
@@ -37,7 +39,7 @@ class _Layout(random.Random):
                 "<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"
             ]
         body = self._some(0.55, self._notice, self._masthead, self._menu, self._advert)
-        body += self._wrapped("".join(columns))
+        body += self._wrapped("".join(columns), 0.45)
         body += self._some(0.2, self._advert, self._notice) + self._some(0.85, self._footer)
         if self._chance(0.04):
             body = f"<form>{body}</form>"
@@ -45,7 +47,7 @@ class _Layout(random.Random):
 
     def _article(self) -> str:
         tag = self.choice(["h1"] * 6 + ["h2"])
-        title = f"<{tag} {MARK}>{self._text(1, 14, 0.2)}</{tag}>" if self._chance(0.85) else ""
+        title = self._headline(tag, 14) if self._chance(0.85) else ""
         count = self.choice([0 if title else 1, 1, 1, 2, 3, 4, 5, 6, 8, 12, 25])
         blocks = [self._paragraph() if self._chance(0.8) else self._inset() for _ in range(count)]
         if count > 3 and self._chance(0.35):
@@ -54,6 +56,8 @@ class _Layout(random.Random):
         if count > 3 and self._chance(0.15):
             tag = self.choice(["section", "div"])
             blocks = [f"<{tag}>{''.join(blocks[i : i + 3])}</{tag}>" for i in range(0, count, 3)]
+        while self._chance(0.3):
+            blocks.insert(self.randint(len(blocks) // 2, len(blocks)), self._chapter())
         body = "".join(blocks)
         body = self._box("div", "content", body) if self._chance(0.3) else body
         for extra in (self._menu, self._footer, self._related, self._comments):
@@ -65,6 +69,20 @@ class _Layout(random.Random):
         title = self._box("header", "header", title) if title and self._chance(0.15) else title
         return self._wrapped(self._box("article", "content", title + body))
 
+    def _headline(self, tag: str, words: int) -> str:
+        return f"<{tag}{self._anchor()} {MARK}>{self._text(1, words, 0.2)}</{tag}>"
+
+    def _chapter(self) -> str:
+        content = self._headline(self.choice(["h2", "h3"]), 6) * self._chance(0.85)
+        content += self._repeat(1, 3, self._paragraph)
+        tag = self.choice(["section", "section", "div", None])
+        return f"<{tag}{self._anchor()}>{content}</{tag}>" if tag else content
+
+    def _anchor(self) -> str:
+        """An id made of a heading's words, which may be any."""
+        words = self.choice([WORD_GROUPS["furniture"], "topic"]).split()
+        return f' id="{self.choice(words)}{"-topic" * self.randint(1, 2)}"' * self._chance(0.5)
+
     def _paragraph(self) -> str:
         text = self._text(*self.choice([(1, 8), (8, 40), (20, 90), (20, 90), (60, 300)]), 0.9)
         if self._chance(0.25):
@@ -148,15 +166,27 @@ class _Layout(random.Random):
             if self._chance(0.25):
                 other = self.choice(["layout", "content", group])
                 name += "-" + self.choice(WORD_GROUPS[other].split())
-        return f'<{tag} class="{name}">{self._wrapped(content, 0.15)}</{tag}>'
-
-    def _wrapped(self, content: str, chance: float = 0.35) -> str:
+        if group == "content":
+            return f'<{tag} class="{self._misnamed(name)}">{self._wrapped(content, 0.15)}</{tag}>'
+        name += " x" * self.choice([0, 0, 0, 1, 3])
+        # An id of several words would read like that of a chapter.
+        attribute = "id" if name.isalpha() and self._chance(0.3) else "class"
+        return f'<{tag} {attribute}="{name}">{self._wrapped(content, 0.15, False)}</{tag}>'
+
+    def _wrapped(self, content: str, chance: float = 0.35, may_mislead: bool = True) -> str:
         while self._chance(chance):
             names = [*WORD_GROUPS["layout"].split(), "content", "has-sidebar"]
             name = self.choice(names) if self._chance(self._names) else "x"
+            name = self._misnamed(name) if may_mislead else name
             content = f'<div class="{name}">{content}</div>'
         return content
 
+    def _misnamed(self, name: str) -> str:
+        if not self._chance(self._misleading):
+            return name
+        word = self.choice(WORD_GROUPS[self.choice(["furniture"] * 3 + ["comments"])].split())
+        return self.choice([f"{name} x-{word}", f"{name} {word}-x", f"{name}-{word}", f"{word} x"])
+
     def _links(self, words: int) -> str:
         if self._chance(0.3):
             return self._repeat(2, 8, lambda: self._link(1, words) + " | ")

@@ -38,6 +38,35 @@ LAYOUTS = [
     BODY,
 ]
 
+# Pages in the manner of common blog and documentation themes, whose names point the wrong way.
+COMMENT = f'<li class="comment"><div class="meta"><a href=x>Ann</a> says</div><p>{OTHER}</p></li>'
+COMMENTS = f'<div id="comments"><h3>2 responses</h3><ol>{COMMENT * 2}</ol></div>'
+WRAPPERS = [
+    '<main><article class="post category-legal">{}</article>{}</main>',
+    '<article class="post tag-social-media">{}</article>{}',
+    '<article class="entry comments-open">{}</article>{}',
+    '<div class="content-sidebar-wrap"><main><article>{}</article>{}</main></div>',
+    '<div class="widget Blog">{}{}</div>',
+    '<div id="primary" class="right-sidebar"><div class="hentry tag-ads">{}</div>{}</div>',
+    '<div class="nav-is-closed"><section class="story sharing-enabled">{}</section>{}</div>',
+]
+CHAPTERS = [
+    BODY.replace("<h2>", '<h2 id="binary-search">'),
+    BODY.replace("<h2>", '<section id="related-work"><h2>') + "</section>",
+    BODY.replace("<h2>", '<div id="cookie-recipes"><h2>').replace(TWO, f"{TWO}</div>"),
+]
+MISNAMED = [
+    f"""{top}{center}{side}<footer><p>Copyright 2024 Example. All rights reserved.</p></footer>"""
+    for top, side in [
+        (f"<nav><ul>{LINKS}</ul></nav>", f"<aside><h3>Archive</h3><ul>{LINKS}</ul></aside>"),
+        (f'<ul class="menu">{LINKS}</ul>', f'<div class="sidebar"><h3>About</h3><p>{OTHER}</div>'),
+    ]
+    for center in [
+        *(wrapper.format(BODY, comments) for wrapper in WRAPPERS for comments in ("", COMMENTS)),
+        *(f"<main><article>{chapters}</article></main>" for chapters in CHAPTERS),
+    ]
+]
+
 
 def extracted(spark, pages: list, model=None) -> list[str]:
     rows = frame(spark, "text int, html string", enumerate(pages))
@@ -90,6 +119,16 @@ def test_hand_written_layouts_give_their_article(spark):
     assert extracted(spark, LAYOUTS) == [ARTICLE] * len(LAYOUTS)
 
 
+def test_misleading_names_cost_no_article_and_let_in_no_furniture(spark):
+    assert extracted(spark, MISNAMED) == [ARTICLE] * len(MISNAMED)
+
+
+def test_repeated_rows_and_null_ids_each_give_a_row(spark, data_dir, tmp_path):
+    pages = [{"page_id": page_id, "html": BODY} for page_id in (1, 1, None)]
+    result = jobs.extract_main_text(spark, write_tables(tmp_path, data_dir, pages=pages))
+    assert_rows(result, [(page_id, None, ARTICLE, len(ARTICLE)) for page_id in (1, 1, None)])
+
+
 def test_odd_pages(spark):
     deep, long = "<div>" * 3_000 + LAYOUTS[0], f"<article>{f'<p>{ONE}' * 5_000}</article>"
     pages = [None, "", "<a " * 50_000, f"<nav><ul>{LINKS}</ul></nav>", deep, long]
