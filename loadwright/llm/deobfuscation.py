@@ -6,6 +6,8 @@ lowest sum of channel costs and costs under a character language model of the co
 """
 
 import functools
+import itertools
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -39,10 +41,11 @@ DROP_FROM_DOUBLE = 8.0
 DROP_SPACING = 0.2
 DROP_INNER_MARK = 2.0
 
-# The model's context restarts this often inside a run without white space, to bound the lattice.
-LONGEST_STRETCH = 64
+# Stretches of up to this many positions are decoded side by side, and longer ones one by one.
+SIDE_BY_SIDE = 64
 
 _NOTHING = -1
+_ARC = np.dtype([("symbol", np.int8), ("cost", float)])
 
 
 class Lattice(NamedTuple):
@@ -69,10 +72,6 @@ class Restorer:
         points, offsets = code_points(ended)
         closes = (points <= ord(" ")) & ~_spacing(self._can_spell(points))
         cuts = np.append(0, np.flatnonzero(closes) + 1)
-        parts = -(-np.diff(cuts) // LONGEST_STRETCH)
-        steps = ranges(np.zeros_like(parts), parts) * LONGEST_STRETCH
-        cuts = np.append(np.repeat(cuts[:-1], parts) + steps, len(points))
-
         stretches = binaries(points, cuts).dictionary_encode()
         data, bounds = flat_bytes(self._decode(stretches.dictionary).take(stretches.indices))
         restored = str(data, "utf-32-le")
@@ -83,13 +82,25 @@ class Restorer:
         return (self.symbols[points] > 0) | _is_one_of(points, "".join(LOOKALIKES))
 
     def _decode(self, stretches: pa.Array) -> pa.Array:
-        """Decode the stretches whose lattice has more than one path."""
+        """Decode around the positions that have a choice, as far as the model's context reaches."""
         data, offsets = flat_bytes(stretches)
         points, offsets = data.view("<i4").copy(), offsets // 4
-        lattice, lengths = self._lattice(points, offsets), np.diff(offsets)
-        doubtful = np.diff(lattice.offsets[offsets]) > lengths
-        for positions, arcs in self._best_paths(lattice, offsets[:-1][doubtful], lengths[doubtful]):
+        lattice = self._lattice(points, offsets)
+        has_choice = np.diff(lattice.offsets) > 1
+        in_reach = has_choice
+        for _ in range(ORDER - 1):
+            in_reach = in_reach | shifted(in_reach, 1) | shifted(in_reach, -1)
+        opens = changes(in_reach)
+        opens[offsets[:-1]] = True
+        bounds = np.append(np.flatnonzero(opens), len(points))
+        doubtful = np.diff(offsets_of(has_choice)[bounds]) > 0
+        starts, lengths = bounds[:-1][doubtful], np.diff(bounds)[doubtful]
+
+        short = lengths <= SIDE_BY_SIDE
+        for positions, arcs in self._best_paths(lattice, starts[short], lengths[short]):
             points[positions] = lattice.outputs[arcs]
+        for start, stop in zip(starts[~short], (starts + lengths)[~short]):
+            points[start:stop] = lattice.outputs[self._best_long_path(lattice, start, stop)]
         written = points != _NOTHING
         return binaries(points[written], offsets_of(written)[offsets])
 
@@ -166,6 +177,39 @@ class Restorer:
             yield positions[chosen], arcs[chosen]
             chosen = parents[chosen]
 
+    def _best_long_path(self, lattice: Lattice, start: int, stop: int) -> np.ndarray:
+        """Viterbi over one stretch. Costs count from the cheapest state's, so that steps recur."""
+
+        @functools.lru_cache(maxsize=2**16)
+        def advance(states: tuple, choices: bytes) -> tuple[tuple, bytes]:
+            best, arcs = {}, np.frombuffer(choices, _ARC).tolist()
+            for parent, (context, total) in enumerate(states):
+                for arc, (symbol, cost) in enumerate(arcs):
+                    after = context
+                    if symbol != _NOTHING:
+                        gram = context * SYMBOLS + symbol
+                        after, cost = gram % CONTEXTS * (symbol > 0), cost + self.costs.item(gram)
+                    if after not in best or total + cost < best[after][0]:
+                        best[after] = total + cost, after, parent, arc
+            ranked = sorted(best.values())
+            following = tuple((after, round(cost - ranked[0][0], 6)) for cost, after, *_ in ranked)
+            return following, np.array([way[2:] for way in ranked], np.uint16).tobytes()
+
+        bounds = lattice.offsets[start : stop + 1]
+        outputs, costs = (column[bounds[0] : bounds[-1]] for column in lattice[1:])
+        symbols = np.where(outputs == _NOTHING, outputs, self.symbols[outputs])
+        packed = np.rec.fromarrays([symbols, costs], _ARC).tobytes()
+        states, trail = ((0, 0.0),), []
+        for first, last in itertools.pairwise(memoryview((bounds - bounds[0]) * _ARC.itemsize)):
+            states, ways = advance(states, packed[first:last])
+            trail.append(ways)
+
+        state, chosen = 0, bytearray()
+        for ways in reversed(trail):
+            state, arc = struct.unpack_from("HH", ways, 4 * state)
+            chosen.append(arc)
+        return bounds[:-1] + np.frombuffer(chosen, np.uint8)[::-1]
+
 
 def fit_restorer(docs: DataFrame) -> Restorer:
     """Count the character four-grams within the words of every text, and smooth them."""

@@ -1,81 +1,81 @@
 """Scoring texts for toxicity after their disguised words have been restored.
 
-The scorer learns which word stems set toxic texts apart, weighs each by its likelihood ratio, and
-turns the evidence in a text into a probability by logistic regression. No word list is built in.
+A logistic regression over hashed character n-grams learns how much each piece of a word speaks for
+a toxic text. A second one turns the amount and density of that evidence into a probability, so that
+one stray word in a long text counts for less than in a short one. No word list is built in.
 """
 
 import math
-import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.llm.arrays import changes, offsets_of, owners
+from loadwright.llm.arrays import offsets_of, owners
 from loadwright.llm.chunks import Batches, chunks, map_partitions, text_function
 from loadwright.llm.deobfuscation import Restorer, fit_restorer
 from loadwright.llm.frames import keep
-from loadwright.llm.words import shingle_sets, split_words
-from loadwright.storage.scratch import Stored
-
-# A stem is this many leading characters of a word followed by a space, so it may be a whole word.
-STEM_LENGTHS = range(3, 10)
+from loadwright.llm.logistic import fit_dense, fit_sparse, logistic
+from loadwright.llm.subwords import BUCKET_BITS, buckets_by_text, letter_words, ngram_buckets
+from loadwright.llm.words import shingle_sets
 
 MAX_EXAMPLES = 20_000
-MAX_STEMS = 20_000
-RIDGE = 0.3
 
-_CLASS_SIZES = {"toxic": "count_if(toxic)", "clean": "count_if(NOT toxic)"}
-_PUNCTUATION = string.punctuation + "¡«»¿‘’“”„…"
+# An n-gram takes part if the logarithm of its frequency among toxic over clean texts exceeds this.
+LEAST_LOG_RATIO = 2
+
+# The most evidence that one word can give.
+WORD_EVIDENCE = 4
+
+NGRAM_RIDGE, TEXT_RIDGE = 1.0, 0.3
+
+# Listing every n-gram of every text takes far more memory than scoring does.
+_TRAINING_CHUNK_BYTES = 2**18
 
 
 @dataclass(frozen=True)
-class Lexicon:
-    """Stems and the evidence that each gives. Of several stems in one word, the last counts."""
+class NgramWeights:
+    """The buckets whose weight is not zero, and their weights."""
 
-    stems: pa.Array
+    buckets: np.ndarray
     weights: np.ndarray
 
     def features(self, restored: pa.Array) -> np.ndarray:
-        """One row per text. All but the constant are zero for a text without any of the stems."""
-        words = split_words(restored)
-        stem_of_word = np.full(len(words.distinct), -1)
-        for stems in _stems(words.distinct):
-            found = pc.index_in(stems, self.stems).fill_null(-1).to_numpy()
-            stem_of_word = np.maximum(stem_of_word, found)
-        hits = np.flatnonzero(stem_of_word[words.places] >= 0)
+        """Per text: a constant, and the evidence of its distinct words, of all, and per word."""
+        words, table = letter_words(restored), np.zeros(2**BUCKET_BITS, np.float32)
+        table[self.buckets] = self.weights
+        found = ngram_buckets(words.distinct)
+        odds = sum(np.bincount(word, table[bucket], len(words.distinct)) for word, bucket in found)
+        hits = np.flatnonzero(odds[words.places])
         text, word = owners(words.counts)[hits], words.places[hits]
-        weight = self.weights[stem_of_word[word]]
-        first = np.unique(text * len(stem_of_word) + word, return_index=True)[1]
-
-        def per_text(chosen: np.ndarray | slice, values: np.ndarray | None = None) -> np.ndarray:
-            return np.bincount(text[chosen], values, len(restored))
-
-        density = per_text(slice(None), weight) / (words.counts + 20)
-        evidence = per_text(first, weight[first])
-        columns = per_text(first), evidence, per_text(slice(None)), 50 * density
+        evidence = WORD_EVIDENCE * np.tanh(odds[word] / 2)
+        first = np.unique(text * len(odds) + word, return_index=True)[1]
+        distinct = np.bincount(text[first], evidence[first], len(restored))
+        total = np.bincount(text, evidence, len(restored))
+        columns = distinct, total, 50 * total / (words.counts + 20)
         return np.column_stack([np.ones(len(restored)), *map(np.log1p, columns)])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     restorer: Restorer
-    lexicon: Lexicon
+    ngrams: NgramWeights
     coefficients: np.ndarray
 
     def score(self, text: Column | str = "text") -> Column:
         """The probability that a whole text is toxic, from the text alone and without a shuffle.
 
-        A null or empty text scores like any other without evidence.
+        A null or empty text scores like any other without evidence. Every row is scored on its
+        own, repeated or not, and other columns play no part. A text is one task's work and takes
+        about 30 times its size in memory.
         """
 
         def score_toxicity(texts: pa.Array) -> pa.Array:
-            features = self.lexicon.features(self.restorer.restore(texts))
-            return pa.array(_logistic((features * self.coefficients).sum(axis=1)))
+            features = self.ngrams.features(self.restorer.restore(texts))
+            return pa.array(logistic((features * self.coefficients).sum(axis=1)))
 
         return text_function(score_toxicity, "double")(F.make_valid_utf8(text))
 
@@ -97,20 +97,21 @@ def fit_toxicity(
     marked = marked.join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = keep(marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)).rows
     labelled = docs.join(F.broadcast(chosen), "doc_id")
-    examples = keep(_distinct_examples(labelled, restorer), **_CLASS_SIZES)
-    lexicon = _fit_lexicon(examples)
+    class_sizes = {"toxic": "count_if(toxic)", "clean": "count_if(NOT toxic)"}
+    examples = keep(_distinct_examples(labelled, restorer), **class_sizes)
+    ngrams = _fit_ngrams(examples.rows, _telling_ngrams(examples.rows, **examples.measures))
 
     def describe_examples(batches: Batches) -> Iterator[tuple]:
         for chunk in chunks(batches, "text"):
-            yield chunk["toxic"], lexicon.features(chunk["text"]).tolist()
+            yield chunk["toxic"], ngrams.features(chunk["text"]).tolist()
 
     described = map_partitions(examples.rows, describe_examples, "toxic boolean, x array<double>")
     rows = sorted(described.collect())
     examples.folder.remove()
     # One empty text counts as clean, so that there is always something to learn from.
-    features = np.vstack([lexicon.features(pa.array([""])), *(row.x for row in rows)])
+    features = np.vstack([ngrams.features(pa.array([""])), *(row.x for row in rows)])
     is_toxic = np.array([False, *(row.toxic and examples.measures["clean"] > 0 for row in rows)])
-    return ToxicityModel(restorer, lexicon, _fit_logistic(features, is_toxic))
+    return ToxicityModel(restorer, ngrams, fit_dense(features, is_toxic, TEXT_RIDGE))
 
 
 def _distinct_examples(labelled: DataFrame, restorer: Restorer) -> DataFrame:
@@ -128,92 +129,55 @@ def _distinct_examples(labelled: DataFrame, restorer: Restorer) -> DataFrame:
     return restored.groupBy("toxic", "family").agg(F.min("text").alias("text")).drop("family")
 
 
-def _fit_lexicon(examples: Stored) -> Lexicon:
-    """Find stems in all examples, then in those that have none of them, where rarer ones show."""
-    common = _telling_stems(examples.rows, **examples.measures)
-    first = _lexicon(common)
-
-    def lacks_stems(texts: pa.Array) -> pa.Array:
-        return pa.array(first.features(texts)[:, 1] == 0)
-
-    rest = keep(examples.rows.where(text_function(lacks_stems, "boolean")("text")), **_CLASS_SIZES)
-    rare = _telling_stems(rest.rows, **rest.measures)
-    rest.folder.remove()
-    return _lexicon(rare | common)
-
-
-def _lexicon(weights: dict[str, float]) -> Lexicon:
-    return Lexicon(pa.array(weights, pa.string()), np.maximum(list(weights.values()), 0))
-
-
-def _telling_stems(examples: DataFrame, toxic: int, clean: int) -> dict[str, float]:
-    """Weigh the stems whose share of toxic texts is too high to be chance among so many stems."""
+def _telling_ngrams(examples: DataFrame, toxic: int, clean: int) -> NgramWeights:
+    """The log-ratios of the buckets whose share of toxic texts is too high to be chance."""
     if not toxic or not clean:
-        return {}
-
-    def count_stems(batches: Batches) -> Iterator[tuple]:
-        for batch in batches:
-            words = split_words(batch["text"])
-            is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)
-            text, word = _distinct_pairs(owners(words.counts), words.places)
-            for stems in _stems(words.distinct):
-                stems = stems.dictionary_encode(null_encoding="encode")
-                texts, stem = _distinct_pairs(text, stems.indices.to_numpy()[word])
-                size = len(stems.dictionary)
-                counts = (
-                    np.bincount(stem[rows], minlength=size) for rows in (is_toxic[texts], ...)
-                )
-                yield stems.dictionary, *counts
-
-    counts = map_partitions(examples, count_stems, "stem string, t long, n long").dropna()
-    counts = counts.groupBy("stem").agg(F.sum("t").alias("t"), F.sum("n").alias("n"))
+        return NgramWeights(np.empty(0, np.int64), np.empty(0))
+
+    def count_ngrams(batches: Batches) -> Iterator[tuple]:
+        in_toxic, in_any = np.zeros((2, 2**BUCKET_BITS), np.int64)
+        for chunk in chunks(batches, "text", _TRAINING_CHUNK_BYTES):
+            text, bucket = buckets_by_text(chunk["text"])
+            np.add.at(in_any, bucket, 1)
+            np.add.at(in_toxic, bucket[np.asarray(chunk["toxic"])[text]], 1)
+        used = np.flatnonzero(in_any)
+        yield used, in_toxic[used], in_any[used]
+
+    counts = map_partitions(examples, count_ngrams, "bucket int, t int, n int")
+    counts = counts.groupBy("bucket").agg(F.sum("t").alias("t"), F.sum("n").alias("n"))
     share = f"{toxic / (toxic + clean):e}"
+    tried = keep(counts.where(f"t > {share} * n"), n="count(*)")
     gain = f"t * ln(t / n / {share}) + nvl((n - t) * ln((n - t) / n / (1 - {share})), 0)"
-    tried = keep(counts.where(f"t > {share} * n").withColumn("gain", F.expr(gain)), n="count(*)")
-    significant = tried.rows.where(f"gain > {math.log(tried.measures['n'] + 1)}")
-    ranked = significant.orderBy(F.desc("gain"), F.length("stem").desc(), "stem").take(MAX_STEMS)
+    ratio = f"ln(t / {toxic}) - ln((n - t + 0.5D) / {clean + 1}) AS ratio"
+    significant = tried.rows.where(f"{gain} > {math.log(tried.measures['n'] + 1)}")
+    # At most one row per bucket.
+    found = significant.selectExpr("bucket", ratio).where(f"ratio > {LEAST_LOG_RATIO}").toArrow()
     tried.folder.remove()
-
-    weights, covered = {}, set()
-    for stem, t, n, _ in ranked:
-        prefixes = {stem[:length] for length in STEM_LENGTHS}
-        if stem not in covered and prefixes.isdisjoint(weights):
-            weights[stem] = math.log(t / toxic) - math.log((n - t + 0.5) / (clean + 1))
-            covered |= prefixes
-    return weights
-
-
-def _stems(words: pa.Array) -> Iterator[pa.Array]:
-    """For each length, every word's stem of that length, or null if it has none.
-
-    A stem without the closing space stands only for longer words, since a harmless word may well
-    be the beginning of toxic ones.
-    """
-    ended = pc.binary_join_element_wise(pc.utf8_trim(words, _PUNCTUATION), "", " ")
-    lengths = pc.utf8_length(ended).to_numpy()
-    for length in STEM_LENGTHS:
-        stems = pc.utf8_slice_codeunits(ended, 0, length)
-        yield pc.if_else((lengths == length) | (lengths > length + 1), stems, None)
-
-
-def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(first << 32 | second)
-    return np.divmod(pairs[changes(pairs)], 2**32)
-
-
-def _fit_logistic(features: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
-    """Ridge logistic regression by damped Newton steps."""
-    coefficients, penalty = np.zeros(features.shape[1]), RIDGE * np.eye(features.shape[1])
-    for _ in range(100):
-        chances = _logistic(features @ coefficients)
-        gradient = features.T @ (outcomes - chances) - penalty @ coefficients
-        curvature = (features.T * chances * (1 - chances)) @ features + penalty
-        step = np.linalg.solve(curvature, gradient)
-        coefficients += step / max(1, np.abs(step).max())
-        if np.abs(step).max() < 1e-9:
-            break
-    return coefficients
-
-
-def _logistic(odds: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(odds / 2)
+    return NgramWeights(*(column.to_numpy() for column in found.sort_by("bucket").columns))
+
+
+def _fit_ngrams(examples: DataFrame, ratios: NgramWeights) -> NgramWeights:
+    """Fit a factor on each log-ratio (Wang and Manning, "Baselines and bigrams", 2012)."""
+    if not (width := len(ratios.buckets)):
+        return ratios
+
+    def list_ngrams(batches: Batches) -> Iterator[tuple]:
+        for chunk in chunks(batches, "text", _TRAINING_CHUNK_BYTES):
+            text, bucket = buckets_by_text(chunk["text"])
+            telling = np.isin(bucket, ratios.buckets, kind="table")
+            bounds = np.searchsorted(text[telling], np.arange(1, len(chunk)))
+            columns = np.split(np.searchsorted(ratios.buckets, bucket[telling]), bounds)
+            yield chunk["toxic"], letter_words(chunk["text"]).counts, columns
+
+    listed = map_partitions(examples, list_ngrams, "toxic boolean, words long, own array<long>")
+    toxic, words, own = (c.combine_chunks() for c in listed.sort(listed.columns).toArrow().columns)
+    columns, everyone = own.flatten().to_numpy(), np.arange(len(own))
+    # Two more columns, which may be negative, take up the base rate and the effect of length.
+    parts = [
+        (owners(own.value_lengths().to_numpy()), columns, ratios.weights[columns]),
+        np.broadcast_arrays(everyone, width, 5.0),
+        np.broadcast_arrays(everyone, width + 1, np.log((words.to_numpy() + 50) / 200)),
+    ]
+    entries, lowest = tuple(map(np.concatenate, zip(*parts))), np.repeat([0, -np.inf], [width, 2])
+    factors = fit_sparse(entries, np.asarray(toxic), lowest, NGRAM_RIDGE)[:width]
+    return NgramWeights(ratios.buckets[factors > 0], (factors * ratios.weights)[factors > 0])

@@ -1,15 +1,20 @@
 """The insults and their disguises here are made up for the tests."""
 
 import itertools
+import math
 import random
+import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from loadwright.llm import jobs
+from loadwright.llm import deobfuscation, jobs
+from loadwright.llm.arrays import mix
 from loadwright.llm.deobfuscation import CONTEXTS, SYMBOLS
 from loadwright.llm.toxicity import fit_toxicity
 from tests.llm.samples import documents, prose
@@ -76,10 +81,65 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, words):
         )
 
 
+def test_a_word_is_restored_wherever_it_stands_in_a_long_run(model):
+    leads = [sign * length + "," for sign in "#x" for length in range(55, 70)]
+    restored = model.restorer.restore(pa.array([f"{lead}1d10t" for lead in leads]))
+    assert all(text.endswith(",idiot") for text in restored.to_pylist())
+
+
+@settings(max_examples=100, deadline=None, derandomize=True)
+@given(st.lists(st.sampled_from("1d10t st*pid l0$er go o0d x 5 . _ w0rth".split()), max_size=40))
+def test_long_stretches_decode_as_short_ones_do(model, parts):
+    results = []
+    for limit in (0, 10_000):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(deobfuscation, "SIDE_BY_SIDE", limit)
+            results.append(model.restorer.restore(pa.array(["".join(parts)])))
+    assert results[0] == results[1]
+
+
+def scored_by_hand(model, text: str | None) -> float:
+    weights = dict(zip(model.ngrams.buckets, model.ngrams.weights))
+
+    def weight(ngram: str) -> float:
+        hashed = np.zeros(1, np.uint64)
+        for character in ngram:
+            hashed = mix(hashed + ord(character))
+        return weights.get(int(hashed[0]) >> 42, 0)
+
+    def evidence(word: str) -> float:
+        ngrams = (f" {word} "[i : i + n] for n in range(3, 11) for i in range(len(word) + 3 - n))
+        return 4 * math.tanh(sum(map(weight, ngrams)) / 2)
+
+    words = re.findall(r"[^\W\d_]+", model.restorer.restore(pa.array([text or ""]))[0].as_py())
+    total = sum(map(evidence, words))
+    amounts = sum(map(evidence, set(words))), total, 50 * total / (len(words) + 20)
+    return 1 / (1 + math.exp(-model.coefficients @ [1, *map(math.log1p, amounts)]))
+
+
+def test_scores_equal_a_row_by_row_scorer(spark, model):
+    texts = [None, "", "?!", "idiotic losers", "you,1d10t", "stupid_stupid book 12"]
+    texts += [f"{prose(seed, seed)} {INSULTS[seed % 4][seed % 3 :]}" for seed in range(30)]
+    scored = documents(spark, list(enumerate(texts))).select("text", model.score()).collect()
+    assert len({score for _, score in scored}) > 25
+    for text, score in scored:
+        assert score == pytest.approx(scored_by_hand(model, text), abs=1e-6)
+
+
+def test_insults_joined_by_punctuation_are_caught_like_spaced_ones(spark, data_dir):
+    # A lone insult is decisive only once a few hundred toxic examples have shown it.
+    taught = jobs.toxicity_model(spark, str(Path(data_dir).with_name("sf0.1")))
+    joined = documents(spark, {1: "you,idiot", 2: "you.are.an.idiot", 3: "you_stupid_idiot"})
+    spaced = F.translate("text", ",._", "   ")
+    for scores in joined.select(taught.score(), taught.score(spaced)).collect():
+        assert min(scores) >= jobs.TOXIC_FROM
+
+
 def test_disguised_insults_are_caught_and_odd_rows_are_clean(spark, model):
     toxic = [f"{prose(901, 40)} 1d10t, l o s e r", f"STUUUPID {prose(902, 40)} w0rthle$$"]
     toxic.append(prose(903, 20_000) + " idiot loser" * 400)
     clean = [None, "", " ", prose(904, 60), prose(905, 200_000), "a " * 9_000, "ab1" * 9_000]
+    clean.append("x" * 500_000)
     rows = [(1, text) for text in toxic] + [(None, text) for text in clean]
     for doc_id, score in documents(spark, rows).select("doc_id", model.score()).collect():
         assert 0 <= score <= 1 and (score >= jobs.TOXIC_FROM) == (doc_id == 1)
