@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.llm.frames import LEAN_WRITES, keep, one_per_id, settings
+from loadwright.llm.frames import LEAN_WRITES, keep, settings
 from loadwright.llm.warc import page_head, payload_digest
 from loadwright.operators.joins import balanced_join
 from loadwright.storage.warehouse import Warehouse
@@ -16,8 +16,8 @@ _ADDRESS = "unhex(sha2(payload, 256))"
 class ContentArchive:
     """Two tables in a warehouse: `payloads` by their SHA-256 `address`, and record `heads`.
 
-    Records are added in labelled loads. Adding the same records under the same label again, as
-    after a failure, changes nothing.
+    Records are added in labelled loads. Adding a load again replaces its heads. Payloads are only
+    ever added, since the heads of any other load may point to them.
     """
 
     def __init__(self, warehouse: Warehouse, name: str):
@@ -37,15 +37,16 @@ class ContentArchive:
         """Add a record per page, whose payload is its `html` in UTF-8, or empty for null.
 
         Among the load's equal payloads of at least `min_bytes`, the smallest `page_id` is a
-        response and the others revisit it. Rows that share an id give one record, that of the
-        greatest html. A row without an id is always a response; one without `url` is addressed by
-        its record id. Other columns are ignored.
+        response and the others revisit it. Identical rows with an id give one record, and all
+        other rows one each. A row without an id is always a response; one without `url` is
+        addressed by its record id. Other columns are ignored. A page must fit one task.
         """
-        pages = one_per_id(pages.select("page_id", "url", "html"), "page_id", "html")
-        pages = pages.withColumn("payload", F.expr("binary(nvl(html, ''))"))
+        pages = pages.selectExpr("page_id", "url", "binary(nvl(html, '')) AS payload")
         facts = f"{_ADDRESS} AS address", "bigint(octet_length(payload)) AS size"
         sha1 = payload_digest("payload").alias("sha1")
-        described = keep(pages.select("page_id", "url", *map(F.expr, facts), sha1)).rows
+        copy = F.expr("nvl2(page_id, 0, monotonically_increasing_id()) AS copy")
+        described = pages.select("page_id", "url", *map(F.expr, facts), sha1, copy)
+        described = keep(described.distinct()).rows
 
         groups = described.where(f"size >= {min_bytes}").groupBy("address")
         groups = groups.agg(F.expr("min(page_id) AS first"), F.expr("count(*) AS copies"))
@@ -77,11 +78,12 @@ class ContentArchive:
         copies = F.expr("collect_set(payload) AS copies")
         groups = addressed.groupBy("address").agg(copies).withColumn("known", F.lit(None))
         if self.payloads.exists():
-            known = self.payloads.read(lambda label: label != load).toDF("address", "known")
+            known = self.payloads.read().toDF("address", "known")
             groups = groups.drop("known").join(known, "address", "left")
         agree = "size(copies) = 1 AND nvl(known = copies[0], true)"
         collision = "raise_error('different payloads have the digest ' || lower(hex(address)))"
         new = groups.where(f"if({agree}, known IS NULL, {collision})")
         with settings(self.spark, LEAN_WRITES):
-            self.payloads.put(new.selectExpr("address", "copies[0] AS payload"), load)
+            addition = f"addition {len(self.payloads.loads)}"
+            self.payloads.put(new.selectExpr("address", "copies[0] AS payload"), addition)
             self.heads.put(heads, load)

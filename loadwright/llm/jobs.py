@@ -57,12 +57,14 @@ def archive_pages(spark: SparkSession, data_dir: str, warehouse: str | None = No
         warc.payload_digest("payload").alias("payload_digest"),
         warc.header_field("WARC-Type").alias("record_type"),
         warc.page_named_in("WARC-Refers-To").alias("refers_to"),
+        F.coalesce(*map(warc.header_field, ["WARC-Refers-To", "WARC-Record-ID"])).alias("response"),
     )
     records = keep(records).rows
     responses = records.where("record_type = 'response'")
-    payloads = responses.selectExpr("page_id AS refers_to", "payload_bytes", "payload_digest")
+    payloads = responses.select("response", "payload_bytes", "payload_digest").distinct()
     revisits = records.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
-    return responses.unionByName(balanced_join(revisits, payloads, ["refers_to"], "left"))
+    revisits = balanced_join(revisits, payloads, ["response"], "left")
+    return responses.unionByName(revisits).drop("response")
 
 
 def tokenize_documents(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:

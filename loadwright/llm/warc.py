@@ -16,14 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.llm.chunks import CHUNK_BYTES, Batches, map_partitions
-from loadwright.llm.frames import LEAN_WRITES, settings
-from loadwright.storage.filesystem import escape_glob
+from loadwright.storage.filesystem import escape_glob, list_names, rename
 
-RECORDS_PER_FILE = 5_000
+FILE_BYTES = 128 * 2**20
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _PAGE_URN = "urn:page:"
 _LINE_END = "\r\n"
+_RECORD_END = b"\r\n\r\n"
 
 _CONTENT_LENGTH = re.compile(rb"^Content-Length:[ \t]*(\d+)", re.I | re.M)
 _HOLDS_HTTP = re.compile(rb"^Content-Type:[ \t]*application/http", re.I | re.M)
@@ -42,10 +42,11 @@ def payload_digest(payload: str) -> Column:
 def page_head(fetched: datetime) -> Column:
     """The head of a page's record, from `page_id`, `url`, `size`, `sha1` and `refers_to`.
 
-    A page that refers to another is a revisit, whose record ends with its HTTP header.
+    A page that refers to another is a revisit, whose record ends with its HTTP header. A record id
+    holds the digest too, so that different pages under one id stay apart.
     """
     is_revisit = F.col("refers_to").isNotNull()
-    page = F.concat(F.lit(_PAGE_URN), F.expr("nvl(string(page_id), 'unnamed:' || sha1)"))
+    page = F.expr(f"'{_PAGE_URN}' || nvl(string(page_id), 'unnamed') || ':' || sha1")
     address = F.expr("nullif(url, '')")
     for blank in " \t\r\n":
         address = F.replace(address, F.lit(blank), F.lit(f"%{ord(blank):02X}"))
@@ -61,7 +62,7 @@ def page_head(fetched: datetime) -> Column:
         "WARC-Target-URI": F.coalesce(address, page),
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "sha1"),
         "WARC-Profile": F.when(is_revisit, _REVISIT_PROFILE),
-        "WARC-Refers-To": F.expr(f"'<{_PAGE_URN}' || refers_to || '>'"),
+        "WARC-Refers-To": F.expr(f"'<{_PAGE_URN}' || refers_to || ':' || sha1 || '>'"),
         "Content-Type": F.lit("application/http; msgtype=response"),
         "Content-Length": F.octet_length(http) + F.when(is_revisit, 0).otherwise(F.col("size")),
     }
@@ -76,42 +77,97 @@ def header_field(name: str) -> Column:
 
 def page_named_in(name: str) -> Column:
     """The page id inside a record id that `page_head` wrote into a field; null for any other."""
-    return F.regexp_extract(header_field(name), rf"^<{_PAGE_URN}(-?\d+)>$", 1).try_cast("long")
+    return F.regexp_extract(header_field(name), rf"^<{_PAGE_URN}(-?\d+):", 1).try_cast("long")
 
 
-def write_warc(records: DataFrame, folder: str, compression: str = "gzip") -> None:
-    """Write records as WARC files into a new folder, compressed as a whole or with 'none'.
+def write_warc(
+    records: DataFrame, folder: str, compression: str = "gzip", file_bytes: int = FILE_BYTES
+) -> None:
+    """Write records into a new folder, as WARC files of about `file_bytes` at most.
 
-    Spark's text writer passes the bytes through unchanged and commits files only for tasks that
-    succeed. It names them `part-*.txt.gz`.
+    With 'gzip' each record starts a member of its own, so that tools can seek to it; the other
+    choice is 'none'. Spark's text writer passes the bytes through and commits files only for tasks
+    that succeed. It has to add a separator to each row, so rows come without their last byte,
+    which is always the same.
     """
-    lines = records.selectExpr("string(concat(head, payload))")
-    writer = lines.write.option("maxRecordsPerFile", RECORDS_PER_FILE)
-    with settings(records.sparkSession, LEAN_WRITES):
-        writer.text(folder, compression, lineSep=2 * _LINE_END)
+    encode, last_byte, ending = {
+        "gzip": (_gzip_member, "\0", "warc.gz"),
+        "none": (lambda record: record + _RECORD_END, "\n", "warc"),
+    }[compression]
+    row_bytes = min(CHUNK_BYTES, file_bytes)
+
+    def encode_records(batches: Batches) -> Iterator[list]:
+        row = bytearray()
+        for record in itertools.chain.from_iterable(batch[0].to_pylist() for batch in batches):
+            if len(row) + len(encoded := encode(record)) > row_bytes and row:
+                yield [[bytes(row[:-1])]]
+                row.clear()
+            row += encoded
+        if row:
+            yield [[bytes(row[:-1])]]
+
+    rows = map_partitions(records.select(F.concat("head", "payload")), encode_records, "row binary")
+    options = {"maxRecordsPerFile": file_bytes // row_bytes, "lineSep": last_byte}
+    rows.selectExpr("string(row)").write.options(**options).text(folder, "none")
+    for name in list_names(records.sparkSession, folder, "part-*.txt"):
+        rename(records.sparkSession, f"{folder}/{name}", f"{folder}/{name[:-3]}{ending}")
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """The `head` and `payload` of every record in a folder of WARC files, gzipped or plain.
 
-    One task reads a file, which must be under 2 GB as stored. A damaged record fails the job.
+    One task reads a file. One whose name ends in `.gz` is streamed, from blank line to blank line,
+    and may have any size; any other must be under 2 GB. A damaged record fails the job.
     """
 
     def parse_records(batches: Batches) -> Iterator[list]:
-        for path, content in itertools.chain.from_iterable(zip(*b.columns) for b in batches):
-            data = content.as_py()
-            stream = gzip.open(io.BytesIO(data)) if data[:2] == b"\x1f\x8b" else io.BytesIO(data)
+        rows = itertools.chain.from_iterable(zip(*b.to_pydict().values()) for b in batches)
+        for path, own in itertools.groupby(rows, lambda row: row[0]):
+            stream = io.BufferedReader(_Rejoined(piece for _, piece in own))
             records, size = [], 0
-            for head, payload in _records(io.BufferedReader(stream), path.as_py()):
-                records.append((head, payload))
-                if (size := size + len(head) + len(payload)) > CHUNK_BYTES:
+            for record in _records(gzip.open(stream) if _is_gzip(stream) else stream, path):
+                records.append(record)
+                if (size := size + sum(map(len, record))) > CHUNK_BYTES:
                     yield list(zip(*records))
                     records, size = [], 0
             if records:
                 yield list(zip(*records))
 
-    files = spark.read.load(escape_glob(folder), "binaryFile").select("path", "content")
-    return map_partitions(files, parse_records, "head binary, payload binary")
+    def read(condition: str, **options) -> DataFrame:
+        pieces = spark.read.text(escape_glob(folder), **options).where(condition)
+        return pieces.selectExpr("_metadata.file_path", "binary(value) AS piece")
+
+    is_packed = "endswith(_metadata.file_name, '.gz')"
+    pieces = read(is_packed, lineSep=2 * _LINE_END).union(read(f"NOT {is_packed}", wholetext=True))
+    return map_partitions(pieces, parse_records, "head binary, payload binary")
+
+
+def _gzip_member(record: bytes) -> bytes:
+    """A member ends with its length, and so with a zero if that is under 16 MB."""
+    if len(record) + len(_RECORD_END) < 2**24:
+        return gzip.compress(record + _RECORD_END, 6, mtime=0)
+    return gzip.compress(record, 6, mtime=0) + _gzip_member(b"")
+
+
+def _is_gzip(stream: io.BufferedReader) -> bool:
+    return stream.peek(2)[:2] == b"\x1f\x8b"
+
+
+class _Rejoined(io.RawIOBase):
+    """A file again, from the pieces between its blank lines."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces, self._rest = pieces, memoryview(next(pieces))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        if not self._rest and (piece := next(self._pieces, None)) is not None:
+            self._rest = memoryview(_RECORD_END + piece)
+        count = min(len(buffer), len(self._rest))
+        buffer[:count], self._rest = self._rest[:count], self._rest[count:]
+        return count
 
 
 def _header(first_line: str, fields: dict[str, Column]) -> Column:

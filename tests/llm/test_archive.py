@@ -1,6 +1,8 @@
 import base64
 import gzip
 import hashlib
+import random
+import zlib
 
 import pytest
 
@@ -8,7 +10,7 @@ from loadwright.llm import content_archive, jobs
 from loadwright.llm.content_archive import ContentArchive
 from loadwright.llm.warc import read_warc, write_warc
 from loadwright.storage.warehouse import Warehouse
-from tests.support import assert_rows, frame, write_file, write_tables
+from tests.support import assert_rows, frame, table_rows, write_file, write_tables
 
 RECORDS = "head binary, payload binary"
 
@@ -55,7 +57,8 @@ def test_damage_and_collisions_fail_loudly(spark, tmp_path, monkeypatch):
     records = frame(spark, RECORDS, [(b"a", b"one"), (b"b", b"other"), (None, None)])
     archive = ContentArchive(Warehouse(spark), "crawl")
     archive.add_records(records, "1")
-    archive.payloads.put(archive.payloads.read().selectExpr("address", "X'00' AS payload"), "1")
+    spoiled = archive.payloads.read().selectExpr("address", "X'00' AS payload")
+    archive.payloads.put(spoiled, *archive.payloads.loads)
     with pytest.raises(Exception, match="lost the payload"):
         archive.records().collect()
 
@@ -76,3 +79,43 @@ def test_equal_pages_revisit_the_smallest_id(spark, data_dir, tmp_path, at_eithe
 
 def test_no_pages_give_no_records(spark, data_dir, tmp_path):
     assert jobs.archive_pages(spark, write_tables(tmp_path, data_dir, pages=[])).collect() == []
+
+
+def test_the_job_equals_brute_force_on_pages_with_copies_and_shared_ids(spark, data_dir, tmp_path):
+    chooser, htmls = random.Random(0), [page["html"] for page in table_rows(data_dir, "pages")]
+    rows = {(chooser.randrange(300), chooser.choice(htmls[:60] + [""])) for _ in range(400)}
+    firsts = {html: page_id for page_id, html in sorted(rows, reverse=True)}
+    pages = [{"page_id": page_id, "html": html} for page_id, html in rows]
+    assert_rows(
+        jobs.archive_pages(spark, write_tables(tmp_path, data_dir, pages=pages)),
+        [described(i, html, firsts[html] if firsts[html] < i else None) for i, html in rows],
+    )
+
+
+def test_correcting_one_load_leaves_the_others_readable(spark):
+    archive = ContentArchive(Warehouse(spark), "crawl")
+    clashing = (f"'x' AS {name}" for name in ("payload", "address", "size", "sha1", "head"))
+    page = spark.range(1).selectExpr("id AS page_id", "'u' AS url", *clashing)
+    for load, html in (("1", "A"), ("2", "A"), ("1", "B")):
+        archive.add_pages(page.selectExpr("*", f"'{html}' AS html"), load)
+    assert_rows(archive.records().select("payload"), [(b"A",), (b"B",)])
+
+
+def test_each_record_is_a_gzip_member_and_files_are_bounded(spark, tmp_path):
+    records = [record(number, random.Random(number).randbytes(900)) for number in range(40)]
+    rows = frame(spark, RECORDS, [(whole, b"") for whole in records]).coalesce(1)
+    write_warc(rows, str(tmp_path / "out"), file_bytes=5_000)
+    members = []
+    for path in tmp_path.glob("out/part-*.warc.gz"):
+        assert len(rest := path.read_bytes()) <= 5_000
+        while rest:
+            members.append((reader := zlib.decompressobj(31)).decompress(rest))
+            rest = reader.unused_data
+    assert sorted(members) == sorted(whole + b"\r\n\r\n" for whole in records)
+
+
+def test_a_record_of_over_16_mb_survives(spark, tmp_path):
+    records = [(record(1, bytes(2**24)), b""), (record(2, b"after"), b"")]
+    write_warc(frame(spark, RECORDS, records).coalesce(1), str(tmp_path / "out"))
+    sizes = read_warc(spark, str(tmp_path / "out")).selectExpr("length(payload)")
+    assert_rows(sizes, [(2**24,), (5,)])
