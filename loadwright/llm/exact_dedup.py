@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from loadwright.llm.frames import keep, likely_among, settings
 from loadwright.operators.columns import no_rows
 from loadwright.operators.joins import HotKeys, balanced_join
-from loadwright.sources.tables import follow_table
+from loadwright.sources.tables import follow_table, read_address
 from loadwright.storage.filesystem import escape_glob
 from loadwright.storage.warehouse import Warehouse
 
@@ -152,7 +152,7 @@ class ExactDeduplicator:
         return found.withColumn("text", lower_ascii(F.col("text")))
 
     def _read_source(self, spark=None) -> DataFrame:
-        return (spark or self.spark).read.parquet(escape_glob(self._source))
+        return read_address(spark or self.spark, self._source)
 
     def _part_collisions(self, rows: DataFrame, states: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Regroup the rows of each digest that different texts share, by the texts themselves."""

@@ -1,6 +1,7 @@
 """DataFrame steps that the corpus operators share."""
 
 import functools
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -8,7 +9,8 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.functions.identifiers import listed
+from loadwright.operators.joins import balanced_join
+from loadwright.operators.ordering import sort_rows
 from loadwright.storage.scratch import Stored, store
 
 # A step's shuffle files are about as large as the corpus, and useless once its result is stored.
@@ -78,17 +80,31 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
-    """Treat rows that share an id as one document: the one with the greatest `content`.
+class DistinctIds:
+    """`rows` in which no `doc_id` repeats, for operators that tell documents apart by it.
 
-    Rows without an id stay as they are. Texts are shuffled only if some id does repeat.
+    Identical rows count once. If different rows share an id, all are numbered afresh in order of id
+    and text, and `restore` puts the ids back. Rows without an id stay as they are. Texts are
+    shuffled only if some id does repeat.
     """
-    named = rows.where(f"{key} IS NOT NULL")
-    if not named.groupBy(key).count().where("count > 1").count():
-        return rows
-    greatest = F.expr(f"max_by(struct({listed(rows.columns)}), struct({content})) AS _row")
-    folded = named.groupBy(key).agg(greatest).select("_row.*")
-    return folded.union(rows.where(f"{key} IS NULL"))
+
+    def __init__(self, docs: DataFrame):
+        self.rows, self._ids = docs, None
+        named = docs.where("doc_id IS NOT NULL")
+        if named.groupBy("doc_id").count().where("count > 1").count():
+            number = f"_{uuid.uuid4().hex}"
+            numbered = sort_rows(named.distinct(), {"doc_id": "asc", "text": "asc"}, number)
+            renamed = numbered.withColumn("doc_id", numbered[number]).drop(number)
+            self.rows = renamed.union(docs.where("doc_id IS NULL"))
+            self._ids = numbered.select(number, "doc_id")
+
+    def restore(self, result: DataFrame, *others: str) -> DataFrame:
+        """Put the original ids into `doc_id`, and into any other columns that hold ids."""
+        for name in ("doc_id", *others) if self._ids else ():
+            own = self._ids.columns[0]
+            joined = balanced_join(result, self._ids.toDF(name, own), [name], "left")
+            result = joined.withColumn(name, F.col(own)).drop(own)
+        return result
 
 
 def merge_marks(marks: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@
 4. Sets that share a signature are verified on their words, and links are joined into components.
 
 A pair that is already connected cannot change any component, so it is never made. Each set is
-first compared with a single pivot, which connects a crowd of near copies with linear work. Only
-the pairs that still straddle two components are then listed, all of them.
+first compared with a single pivot, which connects a crowd of near copies with linear work. The
+pairs that still straddle two components are then listed where they are few, and sifted by bitmaps
+where they are many. They are verified in growing shares, each without those connected by then.
 """
 
 import functools
@@ -20,10 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.graphs.components import connected_components
+from loadwright.graphs.components import connected_components, label_ends
 from loadwright.llm.arrays import offsets_of
+from loadwright.llm.bitmap_filter import sift_crowds
 from loadwright.llm.chunks import Batches, chunks, map_partitions
-from loadwright.llm.frames import frees_its_steps, keep, likely_among, one_per_id
+from loadwright.llm.frames import DistinctIds, frees_its_steps, keep, likely_among
 from loadwright.llm.prefix_signatures import CLASS_LIMITS, signatures
 from loadwright.llm.recurring import Occurrences, recurring
 from loadwright.llm.words import shingle_sets
@@ -33,6 +35,9 @@ from loadwright.operators.joins import balanced_join
 # Pivots are tried only while they leave more open pairs than this per set.
 FEW_PAIRS = 4
 
+# The sets of a signature are a crowd if they have more open pairs than this each.
+CROWD_PAIRS = 16
+
 # The likeliest source of a crowd of copies is its oldest document or, where ids say nothing about
 # age, the one with the smallest share of tokens rarer than the signature. Arbitrary pivots follow
 # these two for as long as they halve the open pairs.
@@ -47,13 +52,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     Two documents link when their sets of `width`-word shingles have a Jaccard similarity of at
     least `percent`. Letters A to Z count as lower case. A text of fewer words is one shingle. A
-    null text or one without words links with nothing. Rows that share an id give one row, that of
-    the greatest text. Rows without an id link with nothing and have no component. Other columns
-    are ignored.
+    null text or one without words links with nothing. Rows with the same id and text count once,
+    and different texts under one id each get a row. Rows without an id link with nothing and have
+    no component. Other columns are ignored. A text's shingles must fit one task.
     """
     if not 0 < percent <= 100 or width < 1:
         raise ValueError("percent must be 1 to 100, and width at least 1")
-    docs = one_per_id(docs.selectExpr("bigint(doc_id) AS doc_id", "text"))
+    ids = DistinctIds(docs.selectExpr("bigint(doc_id) AS doc_id", "text"))
+    docs = ids.rows
     sets = keep(_describe_sets(docs, width)).rows
     firsts = F.min("doc_id").alias("doc_id"), F.min("size").alias("size")
     classes = keep(sets.dropna().groupBy("digest").agg(*firsts), shingles="nvl(sum(size), 0)")
@@ -69,9 +75,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     labels = keep(labelled.selectExpr("digest", "nvl(component, doc_id) AS component")).rows
     # A set without a digest gets a key of its own, so that empty texts do not pile up in a task.
     keyed = sets.withColumn("digest", F.expr("nvl(digest, binary(string(doc_id)))"))
-    return balanced_join(keyed, labels, ["digest"], "left").selectExpr(
+    groups = balanced_join(keyed, labels, ["digest"], "left").selectExpr(
         "doc_id", "size AS n_shingles", "nvl(component, doc_id) AS component_id"
     )
+    return ids.restore(groups, "component_id")
 
 
 def _describe_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -122,25 +129,43 @@ def _signatures(
 def _components(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Verify candidates until no signature is shared by an untested pair from two components."""
     links, components = [], no_rows(members.sparkSession, "doc_id long, component long")
+
+    def connect(pairs: DataFrame) -> DataFrame:
+        found = keep(_verify(keep(pairs).rows, texts, width, percent), links="count(*)")
+        if not found.measures["links"]:
+            return components
+        links.append(found.rows)
+        return _smallest_ids(connected_components(union_all(links)))
+
     members, open_pairs = members.withColumn("component", F.col("doc_id")), None
+    columns, is_crowd = members.columns, f"pairs > {CROWD_PAIRS} * sets"
+    totals = {"pairs": "sum(pairs)", "sets": "sum(sets)", "crowds": f"count_if({is_crowd})"}
     for attempt in itertools.count():
-        groups = keep(_open_groups(members, attempt), pairs="sum(pairs)", sets="sum(sets)")
+        groups = keep(_open_groups(members, attempt), **totals)
         earlier_pairs, open_pairs = open_pairs, groups.measures["pairs"]
         if not open_pairs:
             return components
+        members = keep(members.join(groups.rows, "signature")).rows
         are_few = attempt > 0 and open_pairs <= FEW_PAIRS * groups.measures["sets"]
-        is_last = are_few or attempt >= len(_PIVOT_RANKS) and open_pairs >= earlier_pairs / 2
-        members = keep(members.join(groups.rows.drop("pairs", "sets"), "signature")).rows
-        pairs = _straddling_pairs(members, percent) if is_last else _pivot_pairs(members, percent)
-        found = keep(_verify(keep(pairs).rows, texts, width, percent), links="count(*)")
-        if found.measures["links"]:
-            links.append(found.rows)
-            components = _smallest_ids(connected_components(union_all(links)))
-        if is_last:
-            return components
-        members = members.drop("component", "largest", "pivot").join(components, "doc_id", "left")
+        if are_few or attempt >= len(_PIVOT_RANKS) and open_pairs >= earlier_pairs / 2:
+            break
+        components = connect(_pivot_pairs(members, percent))
+        members = members.select(columns).drop("component").join(components, "doc_id", "left")
         members = members.withColumn("component", F.expr("nvl(component, doc_id)"))
 
+    pairs = _straddling_pairs(members.where(f"NOT {is_crowd}"), percent)
+    if groups.measures["crowds"]:
+        pairs = pairs.union(sift_crowds(members.where(is_crowd), texts, width, percent))
+    for turn in itertools.count():
+        left = keep(pairs.distinct(), pairs="count(*)", sets="approx_count_distinct(src)")
+        shares = left.measures["pairs"] // (FEW_PAIRS * 2**turn * left.measures["sets"] + 1) + 1
+        is_due = f"pmod(xxhash64({turn}, src, dst), {shares}) = 0"
+        components = connect(left.rows.where(is_due))
+        if shares == 1:
+            return components
+        ends = label_ends(left.rows.where(f"NOT {is_due}"), components)
+        pairs = ends.where("nvl(src_label, src) != nvl(dst_label, dst)").select("src", "dst")
+
 
 def _open_groups(members: DataFrame, attempt: int) -> DataFrame:
     """The signatures that span components, with the largest of those and a pivot."""
@@ -153,6 +178,7 @@ def _open_groups(members: DataFrame, attempt: int) -> DataFrame:
         F.expr("sum(sets) AS sets"),
         F.expr("(sum(sets) * sum(sets) - sum(sets * sets)) / 2 AS pairs"),
         F.expr("max_by(component, sets) AS largest"),
+        F.expr("sum(sets) - max(sets) AS outsiders"),
         F.expr("min(pivot) AS pivot"),
     )
     return groups.where("pairs > 0")
@@ -178,7 +204,7 @@ def _straddling_pairs(members: DataFrame, percent: int) -> DataFrame:
     once = "b.component = largest OR a.doc_id < b.doc_id"
     pairs = outsiders.join(partners, "signature").where(once)
     ends = "greatest(a.doc_id, b.doc_id) AS src", "least(a.doc_id, b.doc_id) AS dst"
-    return pairs.where(_may_link(percent)).selectExpr(*ends).distinct()
+    return pairs.where(_may_link(percent)).selectExpr(*ends)
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:

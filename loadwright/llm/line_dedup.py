@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.llm.frames import keep, merge_marks, one_per_id, with_spans
+from loadwright.llm.frames import DistinctIds, keep, merge_marks, with_spans
 from loadwright.operators.joins import balanced_join
 
 _LINES = r"if(text != '', split(text, '\n'), array())"
@@ -18,11 +18,12 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     never counts. `text` becomes the remaining lines. Adds or replaces `n_lines`, `n_removed` and
     `spans`, the half-open ranges of removed lines.
 
-    A null or empty text has no lines and stays as it is. Rows that share an id give one row, that
-    of the greatest text. Rows without an id take no part and stay whole.
+    A null or empty text has no lines and stays as it is. Identical rows count once, and of
+    different ones that share an id the smaller text is the earlier. Rows without an id take no
+    part and stay whole. A text's lines must fit one task.
     """
-    docs = one_per_id(docs)
-    marked = with_spans(docs, merge_marks(_later_windows(docs, window)))
+    ids = DistinctIds(docs)
+    marked = with_spans(ids.rows, merge_marks(_later_windows(ids.rows, window)))
     gaps = "concat(array(0), spans.stop), concat(spans.start, array(size(lines)))"
     kept = f"flatten(zip_with({gaps}, (first, stop) -> slice(lines, first + 1, stop - first)))"
     # The one-element array names the lines, so that the text is split once and not once per gap.
@@ -32,7 +33,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
         "n_lines": f"if(text != '', 1L + {_LINE_ENDS}, 0)",
         "n_removed": "aggregate(spans, 0L, (total, span) -> total + span.stop - span.start)",
     }
-    return marked.withColumns({name: F.expr(column) for name, column in columns.items()})
+    cut = marked.withColumns({name: F.expr(column) for name, column in columns.items()})
+    return ids.restore(cut)
 
 
 def _later_windows(docs: DataFrame, window: int) -> DataFrame:

@@ -32,7 +32,7 @@ from loadwright.llm.arrays import (
     shifted,
 )
 from loadwright.llm.chunks import Batches, chunks, map_partitions, text_function
-from loadwright.llm.frames import frees_its_steps, keep, merge_marks, one_per_id, with_spans
+from loadwright.llm.frames import DistinctIds, frees_its_steps, keep, merge_marks, with_spans
 from loadwright.llm.recurring import Occurrences, recurring
 from loadwright.llm.run_length_index import MAX_POSITIONS, RunLengthIndex
 from loadwright.operators.columns import union_all
@@ -54,14 +54,17 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     byte ranges) and `kept` (the remaining bytes). `text` becomes what is left of it, without the
     characters that a span cuts through.
 
-    A null text has no bytes and stays null; invalid UTF-8 is read as U+FFFD. Rows that share an
-    id give one row, that of the greatest text. Rows without an id take no part and stay whole.
+    A null text has no bytes and stays null; invalid UTF-8 is read as U+FFFD. Identical rows count
+    once, and of different ones that share an id the smaller text is the earlier. Rows without an
+    id take no part and stay whole. A text and its anchors must fit one task.
     """
-    docs = one_per_id(docs).withColumn("text", F.make_valid_utf8("text"))
+    ids = DistinctIds(docs)
+    docs = ids.rows.withColumn("text", F.make_valid_utf8("text"))
     marked = with_spans(docs, repeated_spans(docs, min_bytes))
     rest = text_function(_cut_spans, "kept binary, text string")("text", "spans")
     n_bytes = F.expr("bigint(nvl(octet_length(text), 0))")
-    return marked.withColumns({"n_bytes": n_bytes, "kept": rest["kept"], "text": rest["text"]})
+    cut = marked.withColumns({"n_bytes": n_bytes, "kept": rest["kept"], "text": rest["text"]})
+    return ids.restore(cut)
 
 
 @frees_its_steps

@@ -46,3 +46,11 @@ def test_an_empty_table_has_no_decisions(spark, tmp_path):
 def test_job_equals_its_sql(spark, data_dir):
     result = jobs.find_exact_duplicates(spark, data_dir)
     assert_matches_sql(result, data_dir, statement("llm.exact_duplicates"))
+
+
+def test_the_documents_may_be_a_table_of_a_catalog(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE corpus LOCATION '{tmp_path}/corpus'")
+    texts = spark.range(3).selectExpr("id AS doc_id", "if(id = 0, 'a', 'B') AS text")
+    texts.write.saveAsTable("corpus.documents")
+    decisions = jobs.find_exact_duplicates(spark, "catalog:corpus")
+    assert_rows(decisions.select("doc_id", "keep_id"), [(0, 0), (1, 2), (2, 2)])

@@ -4,23 +4,25 @@ import random
 import numpy as np
 import pytest
 
-from loadwright.llm import jaccard_join, jobs, prefix_signatures
+from loadwright.llm import bitmap_filter, jaccard_join, jobs, prefix_signatures
 from loadwright.llm.jaccard_join import near_duplicate_groups
 from loadwright.llm.prefix_signatures import signatures
 from loadwright.plain_sql import statement
 from tests.llm.samples import documents, prose
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, frame
 
 
 def by_brute_force(texts: dict[int, str], width: int, percent: int) -> list[tuple]:
-    sets = {}
+    sets, numbers = {}, {}
     for doc_id, text in texts.items():
         words = text.encode().lower().split()
         starts = range(max(len(words) - width + 1, 1) if words else 0)
-        sets[doc_id] = {tuple(words[start : start + width]) for start in starts}
+        shingles = {tuple(words[start : start + width]) for start in starts}
+        sets[doc_id] = sum(1 << numbers.setdefault(shingle, len(numbers)) for shingle in shingles)
     groups = {doc_id: {doc_id} for doc_id in texts}
     for a, b in itertools.combinations(texts, 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+        shared, either = (sets[a] & sets[b]).bit_count(), (sets[a] | sets[b]).bit_count()
+        if sets[a] and 100 * shared >= percent * either:
             joined = groups[a] | groups[b]
             groups |= dict.fromkeys(joined, joined)
     return [(doc_id, len(sets[doc_id]), min(groups[doc_id])) for doc_id in texts]
@@ -105,6 +107,34 @@ def test_copies_that_resemble_only_their_source_find_it_whatever_its_id(spark, v
     assert sum(verified) < 3 * len(texts)
 
 
+def test_texts_from_one_template_are_not_verified_pair_by_pair(spark, verified, monkeypatch):
+    monkeypatch.setattr(bitmap_filter, "BLOCK_SETS", 64)
+    chooser, totals = random.Random(0), []
+    blocks = [" ".join(f"w{block}.{word}" for word in range(11)) for block in range(30)]
+    for count in (400, 800):
+        texts = {n: " ".join(f"{b} {chooser.choice('xy')}" for b in blocks) for n in range(count)}
+        assert_rows(near_duplicate_groups(documents(spark, texts)), by_brute_force(texts, 5, 80))
+        totals.append(sum(verified) - sum(totals))
+    assert totals[1] <= 3 * totals[0] < 20 * 400
+
+
+def test_bitmaps_of_all_sizes_and_growing_shares_lose_no_link(spark, verified, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CROWD_PAIRS", 0)
+    monkeypatch.setattr(jaccard_join, "FEW_PAIRS", 1)
+    no_pairs = frame(spark, "src long, dst long", [])
+    monkeypatch.setattr(jaccard_join, "_pivot_pairs", lambda *_: no_pairs)
+    chooser, sources = random.Random(1), [prose(words, words) for words in (9, 20, 35, 67, 130)]
+    texts = dict(enumerate(edited(s, chooser, chooser.randint(0, 2)) for s in sources * 40))
+    assert_rows(near_duplicate_groups(documents(spark, texts)), by_brute_force(texts, 5, 80))
+    assert sum(map(bool, verified)) > 1
+
+
+def test_different_texts_under_one_id_each_find_their_group(spark):
+    rows = [(5, "first text"), (5, "other text"), (5, "other text"), (3, "Other Text"), (None, "")]
+    expected = [(5, 1, 5), (5, 1, 3), (3, 1, 3), (None, 0, None)]
+    assert_rows(near_duplicate_groups(documents(spark, rows)), expected)
+
+
 def test_odd_rows(spark):
     nine = "a b c d e f g h i"
     rows = [

@@ -34,3 +34,13 @@ def test_each_stage_takes_out_what_was_planted_for_it(spark, data_dir):
 def test_an_empty_table_passes_all_stages(spark, data_dir, tmp_path):
     packed = corpus_pipeline.run(spark, write_tables(tmp_path, data_dir, documents=[], labels=[]))
     assert packed.collect() == [] and "sequence_id" in packed.columns
+
+
+def test_a_very_long_text_and_two_under_one_id_pass_all_stages(spark, data_dir, tmp_path):
+    texts = [(1, prose(1, 300_000)), (2, "first text"), (2, "other text"), (3, "OTHER TEXT")]
+    rows = [{"doc_id": doc_id, "text": text} for doc_id, text in texts]
+    folder = write_tables(tmp_path, data_dir, documents=rows, labels=[])
+    kept = frame(spark, SCHEMA, [rows[0], rows[1], rows[3]])
+    pieces = "doc_id", "piece", "ids_crc32"
+    expected = corpus_pipeline.pack(spark, kept, folder).select(*pieces)
+    assert_rows(corpus_pipeline.run(spark, folder).select(*pieces), expected)

@@ -82,7 +82,8 @@ def test_odd_ids_and_cut_characters(spark):
     rows = [(1, text), (1, text), (1, "a"), (None, text), (2, "©" + text[1:] + "!"), (3, None)]
     result = remove_repeats(documents(spark, rows)).select("doc_id", "text", "kept")
     whole = text, text.encode()
-    assert_rows(result, [(1, *whole), (None, *whole), (2, "!", b"\xc2!"), (3, None, b"")])
+    expected = [(1, *whole), (1, "a", b"a"), (None, *whole), (2, "!", b"\xc2!"), (3, None, b"")]
+    assert_rows(result, expected)
     assert remove_repeats(documents(spark, [])).collect() == []
 
 
