@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loadwright.llm import jobs
 from loadwright.llm.exact_dedup import ExactDeduplicator
-from loadwright.llm.frames import frees_its_steps, keep, one_per_id
+from loadwright.llm.frames import DistinctIds, frees_its_steps, keep
 from loadwright.llm.jaccard_join import near_duplicate_groups
 from loadwright.llm.substring_dedup import remove_repeats
 from loadwright.operators.python_rows import spread_if_small
@@ -33,15 +33,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that are equal but for the case of A to Z, keep the one with the largest id."""
-    docs = one_per_id(docs.select(*COLUMNS))
-    return _without(docs, _exact_copies(docs))
+    ids = DistinctIds(docs.select(*COLUMNS))
+    return ids.restore(_without(ids.rows, _exact_copies(ids.rows)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the document with the smallest id."""
-    docs = one_per_id(docs.select(*COLUMNS))
-    copies = near_duplicate_groups(spread_if_small(docs)).where("doc_id != component_id")
-    return _without(docs, copies)
+    ids = DistinctIds(docs.select(*COLUMNS))
+    copies = near_duplicate_groups(spread_if_small(ids.rows)).where("doc_id != component_id")
+    return ids.restore(_without(ids.rows, copies))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
