@@ -10,8 +10,6 @@ from loadwright.llm.arrays import changes, mix, offsets_of, owners, ranges
 from loadwright.llm.characters import code_points
 from loadwright.llm.words import Words, split_words
 
-BUCKET_BITS = 22
-
 # Lengths count the blank on either side of a word, so short words are n-grams of their own.
 SHORTEST, LONGEST = 3, 10
 
@@ -25,8 +23,8 @@ def letter_words(texts: pa.Array) -> Words:
     return Words(parts.distinct, places, np.diff(offsets_of(counts)[offsets_of(tokens.counts)]))
 
 
-def ngram_buckets(spellings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the number of the word and the bucket of all n-grams of that length."""
+def ngram_hashes(spellings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the word's number and a 32-bit hash of all n-grams of that length."""
     points, offsets = code_points(pc.binary_join_element_wise("", spellings, "", " "))
     word, last = owners(np.diff(offsets)), np.arange(len(points))
     hashes = mix(points.astype(np.uint64))
@@ -35,16 +33,16 @@ def ngram_buckets(spellings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]
         word, last = word[goes_on], last[goes_on] + 1
         hashes = mix(hashes[goes_on] + points[last])
         if length >= SHORTEST:
-            yield word, (hashes >> (64 - BUCKET_BITS)).view(np.int64)
+            yield word, (hashes >> 32).view(np.int64)
 
 
-def buckets_by_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and a bucket that it has, in order."""
+def hashes_by_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text's number and the hash of an n-gram in it, in order."""
     words = letter_words(texts)
-    word, bucket = _distinct(*map(np.concatenate, zip(*ngram_buckets(words.distinct))))
+    word, hashes = _distinct(*map(np.concatenate, zip(*ngram_hashes(words.distinct))))
     counts = np.bincount(word, minlength=len(words.distinct))
     text, used = _distinct(owners(words.counts), words.places)
-    own = bucket[ranges(offsets_of(counts)[used], counts[used])]
+    own = hashes[ranges(offsets_of(counts)[used], counts[used])]
     return _distinct(np.repeat(text, counts[used]), own)
 
 

@@ -19,7 +19,7 @@ from loadwright.llm.chunks import Batches, chunks, map_partitions, text_function
 from loadwright.llm.deobfuscation import Restorer, fit_restorer
 from loadwright.llm.frames import keep
 from loadwright.llm.logistic import fit_dense, fit_sparse, logistic
-from loadwright.llm.subwords import BUCKET_BITS, buckets_by_text, letter_words, ngram_buckets
+from loadwright.llm.subwords import hashes_by_text, letter_words, ngram_hashes
 from loadwright.llm.words import shingle_sets
 
 MAX_EXAMPLES = 20_000
@@ -32,23 +32,29 @@ WORD_EVIDENCE = 4
 
 NGRAM_RIDGE, TEXT_RIDGE = 1.0, 0.3
 
+# N-grams are counted and screened in buckets. Weights belong to whole hashes, which hardly collide.
+BUCKETS = 2**22
+
 # Listing every n-gram of every text takes far more memory than scoring does.
 _TRAINING_CHUNK_BYTES = 2**18
 
 
 @dataclass(frozen=True)
 class NgramWeights:
-    """The buckets whose weight is not zero, and their weights."""
+    """The sorted hashes of the n-grams whose weight is not zero, and their weights."""
 
-    buckets: np.ndarray
+    hashes: np.ndarray
     weights: np.ndarray
 
     def features(self, restored: pa.Array) -> np.ndarray:
         """Per text: a constant, and the evidence of its distinct words, of all, and per word."""
-        words, table = letter_words(restored), np.zeros(2**BUCKET_BITS, np.float32)
-        table[self.buckets] = self.weights
-        found = ngram_buckets(words.distinct)
-        odds = sum(np.bincount(word, table[bucket], len(words.distinct)) for word, bucket in found)
+        words, is_used = letter_words(restored), np.zeros(BUCKETS, bool)
+        is_used[self.hashes % BUCKETS] = True
+        odds = np.zeros(len(words.distinct))
+        for word, hashes in ngram_hashes(words.distinct):
+            likely = np.flatnonzero(is_used[hashes & (BUCKETS - 1)])
+            found = likely[np.isin(hashes[likely], self.hashes)]
+            np.add.at(odds, word[found], self.weights[np.searchsorted(self.hashes, hashes[found])])
         hits = np.flatnonzero(odds[words.places])
         text, word = owners(words.counts)[hits], words.places[hits]
         evidence = WORD_EVIDENCE * np.tanh(odds[word] / 2)
@@ -129,17 +135,18 @@ def _distinct_examples(labelled: DataFrame, restorer: Restorer) -> DataFrame:
     return restored.groupBy("toxic", "family").agg(F.min("text").alias("text")).drop("family")
 
 
-def _telling_ngrams(examples: DataFrame, toxic: int, clean: int) -> NgramWeights:
-    """The log-ratios of the buckets whose share of toxic texts is too high to be chance."""
+def _telling_ngrams(examples: DataFrame, toxic: int, clean: int) -> np.ndarray:
+    """The log-ratio of each bucket whose share of toxic texts is too high to be chance, else 0."""
+    ratios = np.zeros(BUCKETS, np.float32)
     if not toxic or not clean:
-        return NgramWeights(np.empty(0, np.int64), np.empty(0))
+        return ratios
 
     def count_ngrams(batches: Batches) -> Iterator[tuple]:
-        in_toxic, in_any = np.zeros((2, 2**BUCKET_BITS), np.int64)
+        in_toxic, in_any = np.zeros((2, BUCKETS), np.int64)
         for chunk in chunks(batches, "text", _TRAINING_CHUNK_BYTES):
-            text, bucket = buckets_by_text(chunk["text"])
-            np.add.at(in_any, bucket, 1)
-            np.add.at(in_toxic, bucket[np.asarray(chunk["toxic"])[text]], 1)
+            text, hashes = hashes_by_text(chunk["text"])
+            np.add.at(in_any, hashes % BUCKETS, 1)
+            np.add.at(in_toxic, hashes[np.asarray(chunk["toxic"])[text]] % BUCKETS, 1)
         used = np.flatnonzero(in_any)
         yield used, in_toxic[used], in_any[used]
 
@@ -153,31 +160,33 @@ def _telling_ngrams(examples: DataFrame, toxic: int, clean: int) -> NgramWeights
     # At most one row per bucket.
     found = significant.selectExpr("bucket", ratio).where(f"ratio > {LEAST_LOG_RATIO}").toArrow()
     tried.folder.remove()
-    return NgramWeights(*(column.to_numpy() for column in found.sort_by("bucket").columns))
+    ratios[found["bucket"].to_numpy()] = found["ratio"].to_numpy()
+    return ratios
 
 
-def _fit_ngrams(examples: DataFrame, ratios: NgramWeights) -> NgramWeights:
-    """Fit a factor on each log-ratio (Wang and Manning, "Baselines and bigrams", 2012)."""
-    if not (width := len(ratios.buckets)):
-        return ratios
+def _fit_ngrams(examples: DataFrame, ratios: np.ndarray) -> NgramWeights:
+    """Fit a factor on each n-gram's log-ratio (Wang and Manning, "Baselines and bigrams", 2012)."""
+    if not len(buckets := np.flatnonzero(ratios)):
+        return NgramWeights(buckets, np.empty(0))
 
     def list_ngrams(batches: Batches) -> Iterator[tuple]:
         for chunk in chunks(batches, "text", _TRAINING_CHUNK_BYTES):
-            text, bucket = buckets_by_text(chunk["text"])
-            telling = np.isin(bucket, ratios.buckets, kind="table")
-            bounds = np.searchsorted(text[telling], np.arange(1, len(chunk)))
-            columns = np.split(np.searchsorted(ratios.buckets, bucket[telling]), bounds)
-            yield chunk["toxic"], letter_words(chunk["text"]).counts, columns
+            text, hashes = hashes_by_text(chunk["text"])
+            telling = np.isin(hashes % BUCKETS, buckets, kind="table")
+            own = np.split(hashes[telling], np.searchsorted(text[telling], range(1, len(chunk))))
+            yield chunk["toxic"], letter_words(chunk["text"]).counts, own
 
     listed = map_partitions(examples, list_ngrams, "toxic boolean, words long, own array<long>")
-    toxic, words, own = (c.combine_chunks() for c in listed.sort(listed.columns).toArrow().columns)
-    columns, everyone = own.flatten().to_numpy(), np.arange(len(own))
+    in_order = keep(listed).rows.sort(listed.columns).toArrow()
+    toxic, words, own = (column.combine_chunks() for column in in_order.columns)
+    hashes, columns = np.unique(own.flatten(), return_inverse=True)
+    scales, width, everyone = ratios[hashes % BUCKETS], len(hashes), np.arange(len(own))
     # Two more columns, which may be negative, take up the base rate and the effect of length.
     parts = [
-        (owners(own.value_lengths().to_numpy()), columns, ratios.weights[columns]),
+        (owners(own.value_lengths().to_numpy()), columns, scales[columns]),
         np.broadcast_arrays(everyone, width, 5.0),
         np.broadcast_arrays(everyone, width + 1, np.log((words.to_numpy() + 50) / 200)),
     ]
     entries, lowest = tuple(map(np.concatenate, zip(*parts))), np.repeat([0, -np.inf], [width, 2])
-    factors = fit_sparse(entries, np.asarray(toxic), lowest, NGRAM_RIDGE)[:width]
-    return NgramWeights(ratios.buckets[factors > 0], (factors * ratios.weights)[factors > 0])
+    weights = scales * fit_sparse(entries, np.asarray(toxic), lowest, NGRAM_RIDGE)[:width]
+    return NgramWeights(hashes[weights > 0], weights[weights > 0])

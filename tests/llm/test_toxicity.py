@@ -99,13 +99,13 @@ def test_long_stretches_decode_as_short_ones_do(model, parts):
 
 
 def scored_by_hand(model, text: str | None) -> float:
-    weights = dict(zip(model.ngrams.buckets, model.ngrams.weights))
+    weights = dict(zip(model.ngrams.hashes, model.ngrams.weights))
 
     def weight(ngram: str) -> float:
         hashed = np.zeros(1, np.uint64)
         for character in ngram:
             hashed = mix(hashed + ord(character))
-        return weights.get(int(hashed[0]) >> 42, 0)
+        return weights.get(int(hashed[0]) >> 32, 0)
 
     def evidence(word: str) -> float:
         ngrams = (f" {word} "[i : i + n] for n in range(3, 11) for i in range(len(word) + 3 - n))
