@@ -36,10 +36,8 @@ def package_column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each destination column with every source column behind it, or with none."""
     columns = materialize(_port_columns(packages.read_files(spark, data_dir, Detail.COLUMNS)))
     targets = _targets(columns)
-    written = targets.selectExpr(*_FLOW, "written AS src", "true AS is_written").distinct()
-    feeds = materialize(_join(_feeds(columns), written, "src", how="left"))
-    behind = shortest_paths(feeds, _FLOW, starts="is_written").drop("hops")
-    reached = behind.union(written.select(*_FLOW, "src", "src")).toDF(*_FLOW, "written", "origin")
+    written = targets.selectExpr(*_FLOW, "written AS src").distinct()
+    reached = _reached_from(written, _feeds(columns)).toDF(*_FLOW, "written", "origin")
     traced = _join(targets, _join(reached, _sources(columns), "origin"), "written", how="left")
     return traced["file_id", "destination_ref", "target_column", "source_ref", "source_column"]
 
@@ -60,9 +58,12 @@ def trace_package_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     links = links.selectExpr(*_FLOW, "start.no AS src", "end.no AS dst", "start.is_error").dropna()
 
     targets, feeds = _targets(columns), materialize(_feeds(columns).distinct())
-    behind = _columns_behind(columns, feeds)
-    origins = _join(behind, feeds.selectExpr(*_FLOW, "src AS dst"), "dst", how="left_anti")
-    origins = origins.selectExpr(*_FLOW, "src AS lineage_id", "dst AS origin")
+    written = targets.selectExpr(*_FLOW, "written AS src").intersect(_created(columns))
+    behind = materialize(_reached_from(written, feeds))
+    # One search runs back from the written columns, and one forward from the origins it finds.
+    found = behind.selectExpr(*_FLOW, "dst AS src").subtract(feeds.select(*_FLOW, "src"))
+    onward = _reached_from(found, feeds.selectExpr(*_FLOW, "dst AS src", "src AS dst"))
+    origins = materialize(onward.selectExpr(*_FLOW, "dst AS lineage_id", "src AS origin"))
     readings = materialize(_join(_readings(targets, behind, feeds), origins, "lineage_id"))
 
     traced = _join(targets, origins.toDF(*_FLOW, "written", "origin"), "written", how="left")
@@ -173,10 +174,11 @@ def _feeds(columns: DataFrame) -> DataFrame:
     return made.unionByName(_join(assigned, _created(columns), "src", how="left_semi"))
 
 
-def _columns_behind(columns: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Pairs of a column, `src`, and itself or any column that feeds it however indirectly."""
-    itself = _created(columns).distinct().selectExpr("*", "src AS dst")
-    return materialize(shortest_paths(feeds, _FLOW).drop("hops").unionByName(itself))
+def _reached_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """Pairs of each distinct column `src` in `starts`, and itself or any that edges lead to."""
+    marked = materialize(_join(edges, starts.withColumn("wanted", F.lit(True)), "src", how="left"))
+    paths = shortest_paths(marked, _FLOW, starts="wanted").drop("hops")
+    return paths.union(starts.select(*_FLOW, "src", "src"))
 
 
 def _readings(targets: DataFrame, behind: DataFrame, feeds: DataFrame) -> DataFrame:
