@@ -66,16 +66,11 @@ def issue_keys(rows: DataFrame, identity: Sequence[str], name: str, start_after:
     return rows.withColumn(name, F.expr(f"{start_after + 1}L + ({turn}) * {KEY_LANES} + {lane}"))
 
 
-def fill_keys(
-    rows: DataFrame, name: str, start_after: int, spread_by: Sequence[str], partitions: int
-) -> DataFrame:
-    """Give each row whose `name` is null a distinct key above `start_after`.
+def fill_keys(rows: DataFrame, name: str, start_after: int, partitions: int) -> DataFrame:
+    """Give each row whose `name` is null a distinct key above `start_after`, without a shuffle.
 
-    Each of the `partitions` hands out its own share of the numbers, in sorted order, so a retried
-    task issues the same keys. Rows that are already hashed by `spread_by` are not shuffled.
+    The rows must lie sorted in at most so many `partitions`. Each hands out its own share of the
+    numbers, so a retried task issues the same keys.
     """
-    keys = [quoted(column) for column in spread_by]
-    others = (quoted(column) for column in rows.columns if column not in spread_by)
-    placed = rows.repartition(partitions, *keys).sortWithinPartitions(*keys, *others)
     fresh = f"{start_after + 1}L + ({PLACE_IN_PARTITION}) * {partitions} + spark_partition_id()"
-    return placed.withColumn(name, F.expr(f"coalesce({quoted(name)}, {fresh})"))
+    return rows.withColumn(name, F.expr(f"coalesce({quoted(name)}, {fresh})"))

@@ -46,7 +46,8 @@ def load_dim_customer(
 ) -> DataFrame:
     """Merge `ods_customers` into the type 1 customer dimension."""
     dimension = customer_dimension(Warehouse(spark, warehouse), data_dir)
-    return _overwrite(dimension, read_table(spark, data_dir, "ods_customers"))
+    dimension.apply_in_order(read_table(spark, data_dir, "ods_customers"), lambda _: scd1)
+    return dimension.read()
 
 
 def load_dim_employee_scd0(
@@ -73,7 +74,8 @@ def load_dim_employee_scd1(
     """Merge `ods_employees` into the type 1 employee dimension."""
     dimension = StoredDimension(Warehouse(spark, warehouse), "dim_employee_scd1", model.EMPLOYEE)
     dimension.open(_current_employees(spark, data_dir))
-    return _overwrite(dimension, read_table(spark, data_dir, "ods_employees"))
+    dimension.apply_in_order(read_table(spark, data_dir, "ods_employees"), lambda _: scd1)
+    return dimension.read()
 
 
 def load_dim_employee_scd2(
@@ -95,9 +97,7 @@ def load_dim_employee_scd2_any_version(
     target, batches = Warehouse(spark, warehouse), read_table(spark, data_dir, "ods_employees")
     dimension = StoredDimension(target, "dim_employee_any_version", model.EMPLOYEE)
     dimension.open(with_opening_key(read_table(spark, data_dir, "dim_employee"), model.EMPLOYEE))
-    for loaded_at in summarize_loads(batches, "loaded_at"):
-        merge = partial(scd2, as_of=loaded_at.date(), compare="history")
-        dimension.apply_next(loaded_at, batches, merge)
+    dimension.apply_in_order(batches, lambda at: partial(scd2, as_of=at.date(), compare="history"))
     return dimension.read()
 
 
@@ -159,12 +159,6 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.select(account, "customer_key", "first_load_date")
 
 
-def _overwrite(dimension: StoredDimension, batches: DataFrame) -> DataFrame:
-    for loaded_at in summarize_loads(batches, "loaded_at"):
-        dimension.apply_next(loaded_at, batches, scd1)
-    return dimension.read()
-
-
 def _current_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     current = read_table(spark, data_dir, "dim_employee").where("current_flag = 1")
     return with_opening_key(current.drop(*model.VALIDITY_COLUMNS), model.EMPLOYEE)

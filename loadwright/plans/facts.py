@@ -12,7 +12,6 @@ from loadwright.operators.lookups import lookup
 from loadwright.operators.upserts import upsert_by_key
 from loadwright.plans.model import OPERATIONAL_SALES_FIELDS, good_sales
 from loadwright.sources.tables import read_table
-from loadwright.storage.buckets import Buckets
 from loadwright.storage.scratch import store
 from loadwright.storage.warehouse import Warehouse
 
@@ -124,9 +123,9 @@ def upsert_resent_orders(
     days = [day for day in summarize_loads(staged, "load_date") if not table.has_applied(str(day))]
     pending = as_orders(good_sales(staged.where(staged.load_date.isin(days))))
     loads = store(settle_orders(pending, "last_load_date"), partition_by=["last_load_date"])
-    table.open(loads.rows.limit(0), buckets=Buckets.fitting(loads.rows, table.keys))
+    table.open(loads.rows.limit(0))
     for day in days:
-        sent = table.buckets.deal(loads.rows.where(F.col("last_load_date") == day))
+        sent = table.deal(loads.rows.where(F.col("last_load_date") == day))
         table.update(upsert_orders(table.read_bucketed(), sent), str(day))
     loads.folder.remove()
     return table.read().drop("row_id")

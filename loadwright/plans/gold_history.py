@@ -89,4 +89,4 @@ class GoldVersions(SightedDimension):
         members = whole_keys(versions, key, "surrogate_key IS NULL").withColumns(
             {"effective_end_date": end, "is_current": end.isNull()}
         )
-        self._publish(self._with_keys(members), load)
+        self._publish(self._with_keys(members, "effective_start_date"), load)

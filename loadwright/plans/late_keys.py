@@ -44,11 +44,12 @@ def resolve_late_fact_keys(
     buyer_loads, staff_loads = (summarize_loads(rows, "loaded_at") for rows in (buyers, staff))
     unresolved = {f"without_{party}": f"count_if({party}_key IS NULL)" for party in PARTIES}
     waiting = store(facts.read().where(_LACKS_KEY))
+    merges = [
+        (partial(customers.apply_in_order, buyers, lambda _: scd1), set(buyer_loads)),
+        (partial(employees.merge, staff), set(staff_loads)),
+    ]
     for loaded_at in sorted(buyer_loads | staff_loads):
-        merges = [partial(employees.merge, staff, staff_loads.keys() & {loaded_at})]
-        if loaded_at in buyer_loads:
-            merges.append(partial(customers.apply_next, loaded_at, buyers, scd1))
-        run_together(spark, merges)
+        run_together(spark, (partial(merge, times & {loaded_at}) for merge, times in merges))
         if facts.has_applied(load := load_label(loaded_at)):
             continue
         lacking = waiting.rows.where(_LACKS_KEY)

@@ -23,6 +23,9 @@ from loadwright.storage.warehouse import Warehouse
 
 Merge = Callable[[DataFrame, DataFrame, Dimension], DataFrame]
 
+# SQL for `load_label`.
+_LABEL = "date_format(loaded_at, 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
+
 
 def load_label(loaded_at: datetime) -> str:
     """The name of a load. Names sort as their times do."""
@@ -57,27 +60,51 @@ class StoredDimension:
         measures = self.table.measures_of(load)
         return range(measures["first_key"], measures["last_key"] + 1) if measures else range(0)
 
-    def changes(self, batch: DataFrame, merge: Merge) -> DataFrame:
-        """The rows that merging a batch would write."""
-        incoming = self.table.buckets.deal(one_row_per_key(batch, self.shape))
-        return self._with_keys(merge(self.table.read_bucketed(), incoming, self.shape))
+    def changes(self, incoming: DataFrame, merge: Merge) -> DataFrame:
+        """The rows that merging one incoming row per business key would write."""
+        dealt = self.table.deal(incoming)
+        return self._with_keys(merge(self.table.read_bucketed(), dealt, self.shape))
 
     def apply(self, load: str, batch: DataFrame, merge: Merge) -> None:
         """Merge a batch, unless a load with this label has already been published."""
         if not self.table.has_applied(load):
-            self._publish(self.changes(batch, merge), load)
-
-    def apply_next(self, loaded_at: datetime, batches: DataFrame, merge: Merge) -> None:
-        """Apply the rows of one `loaded_at`, refusing to put them over those of a later one."""
-        load, latest = load_label(loaded_at), self.table.measures["latest_load"]
-        if load < latest and not self.table.has_applied(load):
-            raise ValueError(f"the load of {load} comes too late: {latest} has been merged")
-        batch = batches.where(batches.loaded_at == time_literal(loaded_at))
-        self.apply(load, batch.drop("loaded_at"), merge)
+            self._publish(self.changes(one_row_per_key(batch, self.shape), merge), load)
+
+    def apply_in_order(
+        self,
+        batches: DataFrame,
+        merge_at: Callable[[datetime], Merge],
+        times: Iterable[datetime] | None = None,
+    ) -> None:
+        """Merge each new `loaded_at` among `times`, by default all, but none over a later one."""
+        pending, latest = self._pending(batches, times), self.table.measures["latest_load"]
+        if not pending:
+            return
+        if min(pending) < latest:
+            raise ValueError(f"the load of {min(pending)} comes too late: {latest} has been merged")
+        settled = self._settled(batches, pending.values()).withColumn("loaded_at", F.expr(_LABEL))
+        loads = store(settled, partition_by=["loaded_at"])
+        for load, loaded_at in pending.items():
+            incoming = loads.rows.where(f"loaded_at = '{load}'")
+            self._publish(self.changes(incoming, merge_at(loaded_at)), load)
+        loads.folder.remove()
+
+    def _pending(self, batches: DataFrame, times: Iterable[datetime] | None) -> dict[str, datetime]:
+        times = summarize_loads(batches, "loaded_at") if times is None else sorted(times)
+        return {load_label(t): t for t in times if not self.table.has_applied(load_label(t))}
+
+    def _settled(self, batches: DataFrame, times: Iterable[datetime]) -> DataFrame:
+        """The smallest row of each member in each of some loads, all in one pass."""
+        key = self.shape.business_key
+        rows = batches.where(batches.loaded_at.isin(*map(time_literal, times)))
+        rows = rows.selectExpr(*map(quoted, self.shape.member_columns), "loaded_at")
+        return smallest_per_key(rows.where(f"{quoted(key)} IS NOT NULL"), [key, "loaded_at"])
 
-    def _with_keys(self, members: DataFrame) -> DataFrame:
-        key, last_key = [self.shape.business_key], self.table.measures["last_key"]
-        return fill_keys(members, self.shape.surrogate_key, last_key, key, self.table.buckets.count)
+    def _with_keys(self, members: DataFrame, *order: str) -> DataFrame:
+        """Number the new rows in their buckets. If a member has several, `order` must sort them."""
+        buckets, last_key = self.table.buckets, self.table.measures["last_key"]
+        placed = buckets.deal(members).sortWithinPartitions(*map(quoted, [*buckets.keys, *order]))
+        return fill_keys(placed, self.shape.surrogate_key, last_key, buckets.count)
 
     def _publish(self, members: DataFrame, load: str, replaced: int | None = None) -> None:
         """Store whole members. If they have lost rows, say how many stored rows they replace."""
@@ -114,18 +141,11 @@ class SightedDimension(StoredDimension, ABC):
 
     def merge(self, batches: DataFrame, times: Iterable[datetime] | None = None) -> None:
         """Merge the rows of each `loaded_at` among `times`, by default all, that is still new."""
-        times = summarize_loads(batches, "loaded_at") if times is None else times
-        pending = {load_label(t): t for t in times if not self.table.has_applied(load_label(t))}
-        if not pending:
+        if not (pending := self._pending(batches, times)):
             return
-        key = self.shape.business_key
-        rows = batches.where(batches.loaded_at.isin(*map(time_literal, pending.values())))
-        rows = rows.selectExpr(*map(quoted, self.shape.member_columns), "loaded_at")
-        settled = smallest_per_key(rows.where(f"{quoted(key)} IS NOT NULL"), [key, "loaded_at"])
-        label = F.date_format("loaded_at", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-        self.sightings.put_each(settled, label, replacing=pending)
-        for load, loaded_at in sorted(pending.items()):
-            incoming = self.table.buckets.deal(self.sightings.read(load.__eq__))
+        self.sightings.put_each(self._settled(batches, pending.values()), F.expr(_LABEL), pending)
+        for load, loaded_at in pending.items():
+            incoming = self.table.deal(self.sightings.read(load.__eq__))
             self._merge_load(load, loaded_at, incoming)
 
     @abstractmethod
@@ -157,9 +177,9 @@ class DatedVersions(SightedDimension):
         replayed = replay_versions(opening, sightings, published, self.shape)
         members = store(changed_keys(published, replayed, key))
         replaced = dimension.join(members.rows, key, "left_semi").count()
-        self._publish(self._with_keys(members.rows), load, replaced)
+        self._publish(self._with_keys(members.rows, "start_date"), load, replaced)
         members.folder.remove()
 
-    def _with_keys(self, members: DataFrame) -> DataFrame:
+    def _with_keys(self, members: DataFrame, *order: str) -> DataFrame:
         keyed_on = f"nvl2({quoted(self.shape.surrogate_key)}, {KEYED_ON}, start_date)"
-        return super()._with_keys(members.withColumn(KEYED_ON, F.expr(keyed_on)))
+        return super()._with_keys(members.withColumn(KEYED_ON, F.expr(keyed_on)), *order)

@@ -14,6 +14,8 @@ MAX_CONCURRENT_JOBS = 8
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Spark describes each plan at every stage, and the long form takes a tenth of a small job.
+    "spark.sql.ui.explainMode": "simple",
     # Noting the Python call site of every column triples the time that building a plan takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A night's stages generate more classes than the default cache holds for the next night.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loadwright.functions.identifiers import listed, quoted, text_literal
-from loadwright.operators.joins import planned_bytes
+from loadwright.operators.python_rows import SMALLEST_SPLIT
 from loadwright.storage.filesystem import escape_glob, qualified
 
 BUCKET_BYTES = 128 * 2**20
@@ -26,10 +26,11 @@ class Buckets(NamedTuple):
     count: int
 
     @classmethod
-    def fitting(cls, rows: DataFrame, keys: Sequence[str]) -> "Buckets":
-        """A bucket per core or per `BUCKET_BYTES`, up to the session's shuffle partitions."""
-        spark = rows.sparkSession
-        wanted = max(spark.sparkContext.defaultParallelism, planned_bytes(rows) // BUCKET_BYTES)
+    def fitting(cls, spark: SparkSession, keys: Sequence[str], size: int) -> "Buckets":
+        """Buckets for `size` bytes, but no more than the session has shuffle partitions."""
+        for_cores = min(spark.sparkContext.defaultParallelism, size // SMALLEST_SPLIT)
+        # Spark would not take a single partition for a bucket.
+        wanted = max(for_cores, size // BUCKET_BYTES, 2)
         return cls(list(keys), min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
     def deal(self, rows: DataFrame) -> DataFrame:

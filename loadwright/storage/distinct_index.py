@@ -32,7 +32,7 @@ class DistinctIndex:
 
     def unseen(self, loads: Sequence[str]) -> DataFrame:
         """The rows of some loads that are not in the index. Only those loads are shuffled."""
-        arrived = self._seen.buckets.deal(self._rows(loads).distinct())
+        arrived = self._seen.deal(self._rows(loads).distinct())
         return arrived.join(self._seen.read_bucketed().hint("merge"), "row", "left_anti")
 
     def _rows(self, loads: Sequence[str]) -> DataFrame:

@@ -60,6 +60,11 @@ def count_files(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(target).getFileCount()
 
 
+def count_bytes(spark: SparkSession, folder: str) -> int:
+    system, target = _resolve(spark, folder)
+    return system.getContentSummary(target).getLength()
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     system, source = _resolve(spark, path)
     if not system.rename(source, _path(spark, new_path)):

@@ -12,14 +12,18 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.identifiers import quoted
 from loadwright.operators.columns import conform
+from loadwright.operators.joins import planned_bytes
 from loadwright.storage.buckets import Buckets
-from loadwright.storage.filesystem import qualified
+from loadwright.storage.filesystem import count_bytes, qualified
 from loadwright.storage.scratch import measured_while
 from loadwright.storage.tables import VERSION, Published, schema_of
 
 # A reader opens up to this many files per bucket.
 MAX_FOLDERS = 12
 
+# A table is bucketed afresh when it, with an incoming batch, needs this many times more buckets.
+OUTGROWN = 4
+
 OPENING = "opening"
 
 
@@ -34,23 +38,20 @@ class KeyedTable(Published):
     def buckets(self) -> Buckets:
         return Buckets(*self._current()["buckets"])
 
-    def open(
-        self, rows: DataFrame, pin: bool = False, buckets: Buckets | None = None, **measures: str
-    ) -> None:
+    def open(self, rows: DataFrame, pin: bool = False, **measures: str) -> None:
         """Start from `rows`, unless the table has been opened before.
 
         A table of another kind that lies here is taken over with its own rows instead. With `pin`,
-        the first state stays readable for good through `read_opening`. By default the `buckets`
-        fit `rows`.
+        the first state stays readable for good through `read_opening`.
         """
         state = self._states.latest()
         if state and "buckets" in state:
             return
         if state:
             rows = conform(self.read(), rows.schema)
-        buckets = buckets or Buckets.fitting(rows, self.keys)
+        buckets = Buckets.fitting(self.spark, self.keys, planned_bytes(rows))
         layout = {"schema": rows.schema.jsonValue(), "buckets": buckets}
-        state = self._write(rows, layout | {"folders": {}, "rows": {}, "version": 0}, measures)
+        state = self._write(rows, layout | {"folders": {}, "sizes": {}, "version": 0}, measures)
         self._states.append(OPENING, state | {"pinned": [*state["folders"].values()] * pin})
 
     def read(self) -> DataFrame:
@@ -68,6 +69,14 @@ class KeyedTable(Published):
         state = self._current()
         return self._read_newest(state | {"folders": {"last": state["last_update"]}})
 
+    def deal(self, batch: DataFrame) -> DataFrame:
+        """Shuffle a batch to the table's buckets, first making more if there are far too few."""
+        state, size = self._current(), planned_bytes(batch)
+        if self._fitting(state, size).count >= OUTGROWN * Buckets(*state["buckets"]).count:
+            self.compact(room=size)
+            state = self._current()
+        return Buckets(*state["buckets"]).deal(batch)
+
     def update(self, rows: DataFrame, load: str, **measures: str) -> dict:
         """Make `rows` the only rows of their keys, none of which may be null, in one step.
 
@@ -81,21 +90,27 @@ class KeyedTable(Published):
             raise ValueError(f"an update of {self.path} has rows without a key")
         self._states.append(load, state)
         if len(state["folders"]) > MAX_FOLDERS:
-            self.compact(_alike_in_size(list(state["rows"].values())))
+            self.compact(_alike_in_size(list(state["sizes"].values())))
         return state["measures"]
 
-    def compact(self, newest: int | None = None) -> None:
-        """Fold the `newest` folders into one. Folding all also fits the buckets to their size."""
+    def compact(self, newest: int | None = None, room: int = 0) -> None:
+        """Fold the `newest` folders into one.
+
+        Folding all of them also fits the buckets to their size and `room` more bytes.
+        """
         state = self._current()
         versions = list(state["folders"])
         kept = versions[: -(newest or len(versions))]
         rows = self._read_newest(state, versions[len(kept) :])
-        rest = state | {part: {v: state[part][v] for v in kept} for part in ("folders", "rows")}
+        rest = state | {part: {v: state[part][v] for v in kept} for part in ("folders", "sizes")}
         if not kept:
-            rest["buckets"] = Buckets.fitting(rows, self.keys)
+            rest["buckets"] = self._fitting(state, room)
         unchanged = {part: state[part] for part in ("measures", "last_update")}
         self._states.append("compaction", self._write(rows, rest, {}) | unchanged)
 
+    def _fitting(self, state: dict, room: int) -> Buckets:
+        return Buckets.fitting(self.spark, self.keys, sum(state["sizes"].values()) + room)
+
     def _write(self, rows: DataFrame, state: dict, measures: dict[str, str]) -> dict:
         """Write the next version, and return the state that has it as its newest folder."""
         version, folder = state["version"] + 1, self._new_folder()
@@ -104,10 +119,11 @@ class KeyedTable(Published):
         measures = {"rows_written": "count(*)"} | measures
         measured = measured_while(dealt, measures, lambda rows: buckets.save(rows, path))
         folders = state["folders"] | {str(version): folder.name}
-        sizes = state["rows"] | {str(version): measured["rows_written"]}
+        own_size = count_bytes(self.spark, path) if measured["rows_written"] else 0
+        sizes = state["sizes"] | {str(version): own_size}
         sizes = {name: size for name, size in sizes.items() if size} or {str(version): 0}
         written = {"version": version, "measures": measured, "last_update": folder.name}
-        return state | written | {"folders": {name: folders[name] for name in sizes}, "rows": sizes}
+        return state | written | {"folders": {v: folders[v] for v in sizes}, "sizes": sizes}
 
 
 def _alike_in_size(sizes: list[int]) -> int:

@@ -62,7 +62,7 @@ class EmployeeHistory(BatchwiseJob):
         if first_day is None:
             return
 
-        touched = self.table.buckets.deal(self._states.read(load.__eq__).select(key))
+        touched = self.table.deal(self._states.read(load.__eq__).select(key))
         stored = self.table.read_bucketed().join(touched, key, "left_semi")
         earlier = stored.where(stored.start_date < first_day).selectExpr(*columns, "start_date day")
         states = self._states.read().where(f"day >= '{first_day}'").join(touched, key, "left_semi")

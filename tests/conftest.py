@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from loadwright.graphs import paths, scopes
 from loadwright.operators import history, joins
 from loadwright.session import start_session
+from loadwright.storage import buckets
 from tests.crowding import crowd_tables
 from tests.spoiling import spoil_tables
 from tests.support import setting
@@ -23,7 +24,6 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.memory": "2g",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
@@ -56,7 +56,12 @@ def any_data_dir(request) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch) -> Iterator[None]:
+def many_buckets(monkeypatch) -> None:
+    monkeypatch.setattr(buckets, "SMALLEST_SPLIT", 1)
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch, many_buckets) -> Iterator[None]:
     """Send small tables down the paths meant for large ones: salted joins and iterated joins."""
     monkeypatch.setattr(joins, "ROWS_PER_PIECE", 2)
     monkeypatch.setattr(history, "SPANS_PER_ERA", 3)

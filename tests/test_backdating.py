@@ -24,7 +24,7 @@ TIMES = [datetime(2024, 1, day, hour) for day, hour in ((5, 0), (6, 3), (6, 9),
     ("arrivals", "last_start", "overwrites"),
     [((4, 0, 2, 3, 1), 4, False), ((1, 3, 2, 4, 0), 4, True), ((4, 3, 2, 1, 0), 12, True)],
 )
-def test_any_arrival_order_gives_the_same_history(spark, arrivals, last_start, overwrites):
+def test_any_arrival_order_gives_one_history(spark, many_buckets, arrivals, last_start, overwrites):
     chance, cities = random.Random(arrivals[0]), ["Oslo", "Oslo", "Rome", None]
     members = [None, *map(str, range(150))]
     opening = [

@@ -108,7 +108,7 @@ def test_a_failed_merge_leaves_the_previous_state(spark):
 
 
 @pytest.mark.parametrize("merge", [scd1, partial(scd2, as_of=january(9))])
-def test_a_merge_joins_once_and_shuffles_only_its_batch(spark, data_dir, merge):
+def test_a_merge_joins_once_and_shuffles_only_its_batch(spark, data_dir, many_buckets, merge):
     stored = StoredDimension(Warehouse(spark), "staff", EMPLOYEE)
     stored.open(read_table(spark, data_dir, "dim_employee"))
     batch = read_table(spark, data_dir, "ods_employees")

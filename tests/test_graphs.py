@@ -164,7 +164,7 @@ def test_columns_that_feed_one_hub_share_a_search(spark, data_dir, tmp_path, wri
     assert sum(written) == 8_001
 
 
-def test_no_pass_shuffles_the_known_paths(spark, written, monkeypatch):
+def test_no_pass_shuffles_the_known_paths(spark, many_buckets, written, monkeypatch):
     plans, improvements = [], path_search._improvements
 
     def noting_the_plan(paths, known):

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 
 from loadwright.plans.facts import upsert_resent_orders
 from loadwright.plans.housekeeping import compact_table
-from loadwright.storage import keyed, tables
+from loadwright.storage import buckets, keyed, tables
 from loadwright.storage.compaction import compact
 from loadwright.storage.distinct_index import DistinctIndex
 from loadwright.storage.records import RecordLog
@@ -22,14 +22,14 @@ PAIRS = "`the key` string, n int"
 
 
 @pytest.fixture
-def warehouse(spark, tmp_path):
+def warehouse(spark, tmp_path, many_buckets):
     return Warehouse(spark, str(tmp_path / "ware[house] {1}%20+'"))
 
 
 def test_updates_equal_a_dictionary_and_folding_spares_a_large_base(spark, warehouse, monkeypatch):
     monkeypatch.setattr(keyed, "MAX_FOLDERS", 6)
     chance, table = random.Random(1), warehouse.keyed_table("pairs", ["the key"])
-    model = {str(key): [0] for key in range(300)} | {None: [1, 1]}
+    model = {str(key): [0] for key in range(9_000)} | {None: [1, 1]}
 
     def rows_of(members):
         return [(key, value) for key, values in members.items() for value in values]
@@ -37,7 +37,7 @@ def test_updates_equal_a_dictionary_and_folding_spares_a_large_base(spark, wareh
     table.open(frame(spark, PAIRS, rows_of(model)))
     opening, base = table.read(), set(table.read().inputFiles())
     for step in range(8):
-        changes = {str(chance.randrange(290, 310)): [step] * chance.randint(1, 2) for _ in range(5)}
+        changes = {str(chance.randrange(-9, 9)): [step] * chance.randint(1, 2) for _ in range(5)}
         table.update(frame(spark, PAIRS, rows_of(changes)), str(step))
         model |= changes
     table.update(frame(spark, PAIRS, []), "nothing")
@@ -46,7 +46,7 @@ def test_updates_equal_a_dictionary_and_folding_spares_a_large_base(spark, wareh
         assert_rows(rows, rows_of(model))
 
     table.compact()
-    assert len(table.loads) == 1 and table.has_applied("7") and opening.count() == 302
+    assert len(table.loads) == 1 and table.has_applied("7") and opening.count() == 9_002
     assert_rows(table.read(), rows_of(model))
     assert spark.catalog.listTables("default") == []
 
@@ -67,6 +67,16 @@ def test_a_failed_or_keyless_update_changes_nothing(spark, warehouse):
     assert_rows(table.read_opening(), [("a", 1), (None, 2)])
 
 
+def test_a_large_batch_never_passes_through_too_few_buckets(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 10_000)
+    table = Warehouse(spark).keyed_table("numbers", ["id"])
+    table.open(spark.range(-5, 5))
+    assert table.buckets.count == 2
+    table.update(table.deal(spark.range(20_000)), "large")
+    assert table.buckets.count == len(table.read_last_update().inputFiles()) == 8
+    assert table.read().count() == 20_005
+
+
 def test_a_table_that_was_stored_whole_is_taken_over(spark, warehouse):
     warehouse.table("pairs").replace(frame(spark, "`the key` string", [("old",)]))
     table = warehouse.keyed_table("pairs", ["the key"])
