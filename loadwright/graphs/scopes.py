@@ -60,6 +60,8 @@ def solve_in_tasks(
     """Gather and solve each graph, for edges whose graphs have been counted and found small."""
 
     def expand(graph: list[dict], *scope_values) -> Iterable[tuple]:
+        for edge in graph:
+            edge["src"], edge["dst"] = _hashable(edge["src"]), _hashable(edge["dst"])
         return (scope_values + row for row in solve(graph))
 
     edge = listed(name for name in edges.columns if name not in scope)
@@ -68,6 +70,11 @@ def solve_in_tasks(
     return flat_map_rows(graphs.select("_edges", *scope), expand, schema)
 
 
+def _hashable(node):
+    """A struct reaches Python as a dict, and can go back as a tuple."""
+    return tuple(map(_hashable, node.values())) if isinstance(node, dict) else node
+
+
 def _solve_as_one_graph(edges: DataFrame, scope: Sequence[str], solve: Callable) -> DataFrame:
     qualified = {end: F.expr(f"struct({listed(scope)}, {end} AS _id)") for end in ("src", "dst")}
     solved = solve(edges.withColumns(qualified))

@@ -131,6 +131,12 @@ def test_a_graph_without_edges_has_no_rows(spark, solve):
     assert solve(frame(spark, "src int, dst int", [])).isEmpty()
 
 
+def test_nodes_may_be_structs(spark):
+    chain = spark.range(2).selectExpr("struct(id AS n) AS src", "struct(id + 1 AS n) AS dst")
+    assert_rows(topological_levels(chain), [((n,), n + 1) for n in range(3)])
+    assert_rows(shortest_paths(chain).where("hops = 2"), [((0,), (2,), 2)])
+
+
 @pytest.fixture
 def written(monkeypatch) -> list[int]:
     """The number of paths that each pass of a search by joins writes."""
