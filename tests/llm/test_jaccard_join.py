@@ -25,7 +25,7 @@ def by_brute_force(texts: dict[int, str], width: int, percent: int) -> list[tupl
         if sets[a] and 100 * shared >= percent * either:
             joined = groups[a] | groups[b]
             groups |= dict.fromkeys(joined, joined)
-    return [(doc_id, len(sets[doc_id]), min(groups[doc_id])) for doc_id in texts]
+    return [(doc_id, sets[doc_id].bit_count(), min(groups[doc_id])) for doc_id in texts]
 
 
 def edited(text: str, chooser: random.Random, edits: int) -> str:
