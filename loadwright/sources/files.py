@@ -178,12 +178,6 @@ def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_LISTING_TASKS)
 
 
-def paths_of(spark: SparkSession, uris: list[str]) -> DataFrame:
-    """The `_path` of each file in the list that Spark made to plan a scan."""
-    listing = pa.table({"_uri": pa.array(uris, pa.string())})
-    return spark.createDataFrame(listing).select(decoded_path())
-
-
 def decoded_path() -> Column:
     """A file's plain path: its `_uri` without scheme, host and percent-encoding."""
     path = "regexp_replace(_uri, '^[^/]*(//[^/]*)?', '')"
