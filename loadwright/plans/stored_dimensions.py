@@ -24,12 +24,12 @@ from loadwright.storage.warehouse import Warehouse
 Merge = Callable[[DataFrame, DataFrame, Dimension], DataFrame]
 
 # SQL for `load_label`.
-_LABEL = "date_format(loaded_at, 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
+_LABEL = "replace(date_format(loaded_at, 'yyyy-MM-dd HH:mm:ss.SSSSSS'), '.000000')"
 
 
 def load_label(loaded_at: datetime) -> str:
     """The name of a load. Names sort as their times do."""
-    return loaded_at.isoformat(" ", "microseconds")
+    return loaded_at.isoformat(" ")
 
 
 def with_opening_key(dimension: DataFrame, shape: Dimension) -> DataFrame:

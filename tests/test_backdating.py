@@ -17,7 +17,8 @@ from tests.support import assert_rows, frame, query, table_rows
 PERSON = Dimension("key", "id", ("city",))
 VERSIONS = "key long, id string, city string, current_flag int, start_date date, end_date date"
 BATCH = "id string, city string, loaded_at timestamp_ntz"
-TIMES = [datetime(2024, 1, day, hour) for day, hour in ((5, 0), (6, 3), (6, 9), (8, 0), (11, 0))]
+TIMES = [datetime(2024, 1, day) for day in (5, 6, 8, 11)]
+TIMES.insert(2, TIMES[1].replace(microsecond=500))
 
 
 @pytest.mark.parametrize(
