@@ -13,7 +13,16 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from loadwright.functions.identifiers import quoted
-from loadwright.llm.arrays import ODD_MULTIPLIER, binaries, mix, offsets_of
+from loadwright.llm.arrays import (
+    ODD_MULTIPLIER,
+    binaries,
+    changes,
+    flat_bytes,
+    mix,
+    offsets_of,
+    owners,
+    places_in_runs,
+)
 from loadwright.llm.chunks import text_function
 
 SIGNATURE_SIZE = 256
@@ -55,19 +64,26 @@ def likeness(first: Column, second: Column, size: int = SIGNATURE_SIZE) -> Colum
     that both fingerprints hold. It is exact while the union has at most `size` phrases.
     """
 
-    def estimate(both: bytes) -> float:
-        merged = np.sort(np.frombuffer(both, _HASH))
+    def compare_fingerprints(left: pa.Array, right: pa.Array) -> pa.Array:
+        # Each side is sorted already, so a stable sort only has to merge the two.
+        merged = np.sort(np.concatenate([_by_row(left), _by_row(right)]), kind="stable")
+        offsets = np.searchsorted(merged, np.arange(len(left) + 1) << 32)
         twins = np.flatnonzero(merged[1:] == merged[:-1])
-        sampled = min(len(merged) - len(twins), size)
-        return np.count_nonzero(twins - np.arange(len(twins)) < size) / sampled if sampled else 1.0
-
-    def compare_fingerprints(*sides: pa.Array) -> pa.Array:
-        left, right = (side.fill_null(b"").to_numpy(zero_copy_only=False) for side in sides)
-        return pa.array(map(estimate, left + right), pa.float64())
+        rows = merged[twins] >> 32
+        place_in_union = twins - offsets[rows] - places_in_runs(changes(rows))
+        shared = np.bincount(rows[place_in_union < size], minlength=len(left))
+        sampled = np.minimum(np.diff(offsets) - np.bincount(rows, minlength=len(left)), size)
+        return pa.array(np.divide(shared, sampled, out=np.ones(len(left)), where=sampled > 0))
 
     return text_function(compare_fingerprints, "double")(first, second)
 
 
+def _by_row(signatures: pa.Array) -> np.ndarray:
+    """All hashes end to end, each with the number of its row in the upper half."""
+    data, offsets = flat_bytes(signatures)
+    return owners(np.diff(offsets) // _HASH.itemsize) << 32 | data.view(_HASH)
+
+
 def _parse(content: bytes) -> np.ndarray:
     """The phrases in order, each as 256 times the phrase that it extends plus its last byte.
 

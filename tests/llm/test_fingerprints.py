@@ -1,3 +1,6 @@
+import random
+import struct
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,6 +31,20 @@ def test_likeness_follows_the_jaccard_similarity_of_the_phrase_sets(spark):
         assert estimate == pytest.approx(exact, abs=0.1 if len(union) > SIGNATURE_SIZE else 0)
 
 
+def test_likeness_is_the_shared_part_of_the_smallest_hashes_of_the_union(spark):
+    chance, size = random.Random(1), 6
+
+    def signature() -> bytes | None:
+        hashes = sorted(chance.sample([*range(11), 2**31 - 1], chance.randint(0, size)))
+        return struct.pack(f"<{len(hashes)}i", *hashes) if chance.random() < 0.9 else None
+
+    pairs = frame(spark, "a binary, b binary", [(signature(), signature()) for _ in range(500)])
+    for *sides, estimate in pairs.select("*", likeness(pairs.a, pairs.b, size)).collect():
+        a, b = (set(struct.iter_unpack("<i", side or b"")) for side in sides)
+        sample = sorted(a | b)[:size]
+        assert estimate == (len(a & b & set(sample)) / len(sample) if sample else 1)
+
+
 def test_a_fingerprint_depends_on_the_whole_text_and_on_nothing_else(spark):
     long = prose(1, 150_000)
     rows = [(1, "same"), (None, "same"), (1, "same"), (2, None), (3, ""), (4, long)]
