@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.identifiers import listed, quoted
 from loadwright.functions.scalars import all_true, first_true
+from loadwright.operators.ordering import number_within
+from loadwright.storage.scratch import materialize
+
+COPIES_PER_BLOCK = 10_000
 
 
 def disagreements(
@@ -20,7 +24,8 @@ def disagreements(
 
     Text compares exactly and null equals null. Each side's values are a struct under its name.
     Identical rows cancel out before anything is paired. If a side still has several rows for one
-    key, they are paired in order of their values, so no row is ever multiplied.
+    key, they are paired in order of their values, so no row is ever multiplied. Neither a key nor
+    a row that makes up much of a table is handled by a single task.
     """
     values = [name for name in first.columns if name not in (*keys, *ignore)]
     row = f"struct({listed(values or keys)}) AS _row"
@@ -29,15 +34,13 @@ def disagreements(
         for rows, sign in ((first, 1), (second, -1))
     )
     surplus = next(signed).union(next(signed)).groupBy(*map(quoted, keys), "_row")
-    surplus = surplus.agg(F.expr("sum(_sign) AS _surplus")).where("_surplus != 0")
-    last = f"sum(abs(_surplus)) OVER (PARTITION BY {listed(keys)}, _surplus > 0 ORDER BY _row)"
-    turns = F.expr("explode(sequence(_last - abs(_surplus) + 1, _last))")
-    numbered = surplus.withColumn("_last", F.expr(last)).withColumn("_turn", turns)
+    surplus = materialize(surplus.agg(F.expr("sum(_sign) AS _surplus")).where("_surplus != 0"))
+    numbered = number_within(_copies(surplus), [*keys, "_in_first"], {"_row": "asc"}, "_turn")
 
     one, other = map(quoted, names)
     pairs = numbered.groupBy(*map(quoted, keys), "_turn").agg(
-        F.expr(f"max(_row) FILTER (WHERE _surplus > 0) AS {one}"),
-        F.expr(f"max(_row) FILTER (WHERE _surplus < 0) AS {other}"),
+        F.expr(f"max(_row) FILTER (WHERE _in_first) AS {one}"),
+        F.expr(f"max(_row) FILTER (WHERE NOT _in_first) AS {other}"),
     )
     unpaired = {f"only_{names[0]}": f"{other} IS NULL", f"only_{names[1]}": f"{one} IS NULL"}
     paired = f"{one} IS NOT NULL AND {other} IS NOT NULL"
@@ -49,3 +52,14 @@ def disagreements(
         one,
         other,
     )
+
+
+def _copies(surplus: DataFrame) -> DataFrame:
+    """Repeat each row as often as one side has it in surplus, in blocks that tasks share out."""
+    offsets = F.expr(f"explode(sequence(0L, abs(_surplus) - 1, {COPIES_PER_BLOCK}L))")
+    partitions = int(surplus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = surplus.withColumn("_offset", offsets)
+    blocks = blocks.repartition(partitions, *map(quoted, blocks.columns))
+    copy = F.expr(f"explode(sequence(1L, least(abs(_surplus) - _offset, {COPIES_PER_BLOCK})))")
+    copies = blocks.withColumn("_copy", copy).withColumn("_in_first", F.expr("_surplus > 0"))
+    return copies.drop("_surplus", "_offset", "_copy")

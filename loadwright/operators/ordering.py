@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.identifiers import listed, quoted
 from loadwright.operators.columns import union_all
+from loadwright.operators.joins import balanced_join
 from loadwright.storage.scratch import materialize
 
 KEY_LANES = 4096
@@ -47,6 +48,20 @@ def sort_rows(
     return placed.selectExpr(f"array({firsts})[_range] + _place AS {quoted(position)}", *columns)
 
 
+def number_within(
+    rows: DataFrame, groups: Sequence[str], keys: Mapping[str, str], name: str
+) -> DataFrame:
+    """Count the rows of each value of `groups` from 1, in order of `keys`. Null is a value.
+
+    Unlike a window, this spreads a large group over many tasks.
+    """
+    placed = sort_rows(rows, {quoted(group): "asc" for group in groups} | dict(keys), name)
+    firsts = placed.groupBy(*map(quoted, groups)).agg(F.min(quoted(name)).alias("_first"))
+    joined = balanced_join(placed, firsts, groups, null_safe=True)
+    number = F.expr(f"{quoted(name)} - _first + 1").alias(name)
+    return joined.select(*map(quoted, rows.columns), number)
+
+
 def merge_rows(
     inputs: Sequence[DataFrame], keys: Mapping[str, str], position: str | None = None
 ) -> DataFrame:

@@ -1,17 +1,21 @@
 """Loads that keep a promise: all or nothing, lasting keys, and parity with a legacy load."""
 
+import random
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import zip_longest
 
 import pytest
 
+from loadwright.operators import comparison
 from loadwright.operators.comparison import disagreements
 from loadwright.plans.gold_history import merge_gold_dimension
 from loadwright.plans.mapping_sheet import SheetError
 from loadwright.plans.strict import load_sales_strict
 from loadwright.reports.migration import reconcile_parallel_run
 from loadwright.storage.warehouse import Warehouse
-from tests.support import assert_rows, frame, table_rows, write_tables
+from tests.support import assert_rows, frame, physical_plan, table_rows, write_tables
 
 DAYS = [date(2024, 1, day) for day in range(1, 5)]
 
@@ -103,6 +107,22 @@ def test_repeated_keys_are_compared_without_multiplying_rows(spark):
     )
 
 
+def test_a_crowded_key_is_paired_in_order_without_a_window(spark, at_either_size, monkeypatch):
+    monkeypatch.setattr(comparison, "COPIES_PER_BLOCK", 3)
+    chance, keys = random.Random(1), [None, None, None, 1, 1, 2]
+    sides = [[(chance.choice(keys), chance.randrange(40)) for _ in range(n)] for n in (300, 250)]
+    sides[1] += [(1, 7)] * 30
+    surplus = Counter(sides[0]) - Counter(sides[1]), Counter(sides[1]) - Counter(sides[0])
+    expected = []
+    for key in set(keys):
+        own = (sorted(row[1:] for row in side.elements() if row[0] == key) for side in surplus)
+        expected += [(key, *pair) for pair in zip_longest(*own)]
+
+    found = disagreements(*(frame(spark, "`a.b` int, value int", rows) for rows in sides), ["a.b"])
+    assert_rows(found.drop("outcome", "differing_columns"), expected)
+    assert "Window" not in physical_plan(found)
+
+
 @pytest.mark.parametrize("arrivals", [(0, 2, 3, 1), (3, 1, 0, 2)])
 def test_a_late_gold_load_takes_effect_by_its_date(spark, data_dir, tmp_path, arrivals):
     names = {"A": "xyxx", "B": "xyyz", "C": "-x-y", "D": "xxxx"}
