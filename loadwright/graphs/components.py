@@ -56,6 +56,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def with_pieces(edges: DataFrame, split_origins: bool) -> DataFrame:
+    """Give each edge a `_piece`, such that every path lies within one piece.
+
+    No path passes through a node that no edge leaves, so a log that all projects write does not
+    hold them together. With `split_origins` neither does a node that no edge enters, such as a
+    shared code list; its paths may then lie in several pieces.
+    """
+    feeding = edges.selectExpr("src AS dst", "true AS _goes_on").distinct()
+    marked = balanced_join(edges, feeding, ["dst"], "left")
+    if split_origins:
+        fed = edges.selectExpr("dst AS src", "true AS _holds").distinct()
+        marked = balanced_join(marked, fed, ["src"], "left", hot=HotKeys(edges, ["src"]))
+    else:
+        marked = marked.withColumn("_holds", F.lit(True))
+    inner_end = F.expr("if(_goes_on AND _holds IS NULL, dst, src)")
+    marked = materialize(marked.withColumn("node", inner_end))
+    components = connected_components(marked.where("_holds AND _goes_on"))
+    placed = balanced_join(marked, components, ["node"], "left")
+    # Should two pieces get one hash, they are merely searched together.
+    return placed.select(*edges.columns, F.expr("xxhash64(nvl(component, node)) AS _piece"))
+
+
 def loops(edges: DataFrame) -> DataFrame:
     """Find nodes that can each reach the other: one row per `node`, with a shared `unit`.
 

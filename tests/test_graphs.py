@@ -9,9 +9,10 @@ import pytest
 from loadwright.estate import table_lineage
 from loadwright.graphs import components, levels
 from loadwright.graphs import paths as path_search
-from loadwright.graphs.components import connected_components, loops
+from loadwright.graphs.components import connected_components, loops, with_pieces
 from loadwright.graphs.levels import topological_levels
 from loadwright.graphs.paths import shortest_paths, transitive_reduction
+from loadwright.graphs.reach import reach_counts
 from loadwright.storage.keyed import KeyedTable
 from tests.package_model import distances
 from tests.support import assert_rows, frame, physical_plan, write_tables
@@ -217,3 +218,76 @@ def test_a_reduction_keeps_exactly_the_edges_that_no_path_implies(spark, at_eith
     expected = [(graph, a, b) for graph, a, b in edges if (graph, b) not in beyond[graph, a]]
     assert len(expected) < len(edges)
     assert_rows(transitive_reduction(frame(spark, EDGES, [*edges, *edges]), ["graph"]), expected)
+
+
+def estate(projects: int) -> list[tuple[int, int]]:
+    """Projects with loops, which all read the node -1 and write the node -2."""
+    own = [edge for seed in range(projects) for edge in project(seed)]
+    return own + [edge for n in range(projects) for edge in ((-1, 100 * n), (100 * n + 1, -2))]
+
+
+def project(number: int) -> list[tuple[int, int]]:
+    edges = [(0, 0, 2), (0, 2, 1), *random_edges(number, graphs=3)]
+    return [(100 * number + src, 100 * number + dst) for _, src, dst in edges]
+
+
+def others_reached(pairs) -> dict:
+    reached = reach(pairs)
+    return {a: {b: hops for b, hops in ends.items() if b != a} for a, ends in reached.items()}
+
+
+def counts_by_hand(pairs) -> list[tuple]:
+    return [
+        (node, len(ends), len({end % 5 for end in ends}), max(ends.values()))
+        for node, ends in others_reached(pairs).items()
+        if ends
+    ]
+
+
+@pytest.fixture
+def small_pieces(monkeypatch) -> None:
+    monkeypatch.setattr(path_search, "MAX_COPIED_EDGES", 20)
+    monkeypatch.setattr(path_search, "STARTS_PER_TASK", 4)
+
+
+@pytest.mark.parametrize("split_origins", [False, True])
+def test_every_path_lies_within_one_piece(spark, split_origins):
+    pairs = sorted({*estate(5), (-1, -2), (-3, -2)})
+    placed = with_pieces(frame(spark, "src int, dst int", pairs), split_origins).collect()
+    piece = {(src, dst): own for src, dst, own in placed}
+    assert len(placed) == len(pairs) and sorted(piece) == pairs
+    assert all(piece[a] == piece[b] for a in pairs for b in pairs if a[1] == b[0])
+    assert len({piece[edge] for edge in pairs if edge[0] == -1}) == (6 if split_origins else 1)
+    assert list(piece.values()).count(piece[-3, -2]) == 1
+
+
+def test_projects_that_share_only_their_ends_need_no_pass(spark, small_pieces, monkeypatch):
+    passes, pairs = count_passes(monkeypatch, path_search, "_improvements"), estate(30)
+    expected = [(a, *end) for a, ends in others_reached(pairs).items() for end in ends.items()]
+    assert_rows(shortest_paths(frame(spark, "src int, dst int", pairs)), expected)
+    assert not passes
+
+
+def test_the_smallest_route_wins_across_pieces(spark, small_pieces):
+    edges = [edge for n in range(1, 30) for edge in ((0, n, -n), (n, 99, 0))]
+    paths = shortest_paths(frame(spark, "src int, dst int, rank int", edges), step="rank")
+    assert_rows(paths.where("hops = 2"), [(0, 99, 2, [-29, 0])])
+
+
+def test_counting_small_pieces_lists_no_path(spark, small_pieces, monkeypatch):
+    monkeypatch.delattr("loadwright.graphs.reach.shortest_paths")
+    pairs = [edge for edge in estate(30) if edge[0] != -1]
+    counts = reach_counts(frame(spark, "src int, dst int", pairs), "pmod(dst, 5)")
+    assert_rows(counts, counts_by_hand(pairs))
+
+
+def test_small_and_large_pieces_are_counted_alike(spark, small_pieces):
+    chance = random.Random(8)
+    tangle = [(chance.randrange(900, 915), chance.randrange(900, 915)) for _ in range(40)]
+    pairs = [*estate(4), *tangle, (-1, 900), (901, -2), *project(20), (2001, -2)]
+    counts = reach_counts(frame(spark, "src int, dst int", pairs), "pmod(dst, 5)")
+    assert_rows(counts, counts_by_hand(pairs))
+
+
+def test_nodes_that_reach_only_themselves_have_no_counts(spark):
+    assert reach_counts(frame(spark, "src int, dst int", [(1, 1), (2, None)]), "dst").isEmpty()
