@@ -50,10 +50,8 @@ def trace_package_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     columns on any route between the two, and the in-place edits of those columns that happen
     before the route reads them. They are listed in the order in which the flow runs them.
     """
-    parts = (
-        _port_columns(packages.read_files(spark, data_dir, Detail.COLUMNS)),
-        packages.component_links(packages.read_files(spark, data_dir, Detail.COMPONENTS)),
-    )
+    with_columns, parsed = packages.parse_once(packages.file_table(spark, data_dir))
+    parts = _port_columns(with_columns), packages.component_links(parsed)
     columns, links = run_together(spark, (partial(materialize, rows) for rows in parts))
     links = links.selectExpr(*_FLOW, "start.no AS src", "end.no AS dst", "start.is_error").dropna()
 

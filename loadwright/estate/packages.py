@@ -17,6 +17,7 @@ from loadwright.operators.grouping import smallest_per_key
 from loadwright.operators.python_rows import spread_if_small
 from loadwright.sources.tables import read_table
 from loadwright.sources.xml import read_documents
+from loadwright.storage.scratch import read_parquet, store
 
 IS_PACKAGE = "endswith(file_name, '.dtsx')"
 IS_CONNECTION_FILE = "endswith(file_name, '.conmgr')"
@@ -39,6 +40,16 @@ def parse_files(files: DataFrame, detail: Detail) -> DataFrame:
     return read_documents(texts, "file_text", file_fields(detail))
 
 
+def parse_once(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse and store files, and return them with and without the columns of their components.
+
+    Columns are most of what is stored; the narrower schema keeps a scan from reading them.
+    """
+    stored = store(parse_files(files, Detail.COLUMNS))
+    narrower = parse_files(files, Detail.COMPONENTS).schema
+    return stored.rows, read_parquet(files.sparkSession, narrower, stored.folder.path)
+
+
 def file_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_if_small(read_table(spark, data_dir, "package_files"))
 

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from loadwright.estate import catalog, packages, validation
 from loadwright.estate.dependencies import build_graph
 from loadwright.estate.drafts import package_mappings
-from loadwright.estate.package_format import Detail
 from loadwright.estate.packages import IS_CONNECTION_FILE, IS_PACKAGE
 from loadwright.estate.sheets import as_mapping_sheet
 from loadwright.session import run_together
 from loadwright.sources.exports import write_csv, write_json, write_parquet
 from loadwright.sources.files import PATH, FileSet
 from loadwright.storage import filesystem
-from loadwright.storage.scratch import materialize, read_parquet, store
+from loadwright.storage.scratch import materialize, read_parquet
 from loadwright.storage.warehouse import Warehouse
 
 _IDENTITY = ("project_id", "file_id", "flow_ref", "destination_ref", "ordinal")
@@ -82,11 +81,8 @@ def analyze_projects(
     the summary, with one row per project.
     """
     files = read_project_folders(spark, folder)
-    stored = store(packages.parse_files(packages.only_package(files, package), Detail.COLUMNS))
-    mappings = materialize(as_mapping_sheet(package_mappings(stored.rows), *_IDENTITY))
-    # Only the mappings need columns. A narrower schema keeps all other results from reading them.
-    narrower = packages.parse_files(files, Detail.COMPONENTS).schema
-    parsed = read_parquet(spark, narrower, stored.folder.path)
+    with_columns, parsed = packages.parse_once(packages.only_package(files, package))
+    mappings = materialize(as_mapping_sheet(package_mappings(with_columns), *_IDENTITY))
     findings = validation.flagged(validation.with_findings(mappings.where(F.lit(validate))))
     graph = build_graph(parsed)
     summary = summarize_projects(files, parsed, mappings, findings)

@@ -5,11 +5,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from loadwright.estate import catalog, dependencies, drafts, package_lineage, projects
+from loadwright.estate import catalog, dependencies, drafts, package_lineage, packages, projects
 from loadwright.storage.tables import Export
 from loadwright.storage.warehouse import Warehouse
 from tests import sample_packages
 from tests.package_model import Estate
+from tests.sample_packages import component, document, flow, makes, reads, task
 from tests.support import assert_rows, table_rows, write_file, write_tables
 
 JOBS = [
@@ -150,3 +151,49 @@ def test_a_draft_sheet_can_be_written_as_json_for_one_package(spark, awkward_dir
             "is_derived": False,
         }
     ]
+
+
+@pytest.fixture
+def parsed_packages(spark, monkeypatch):
+    """An accumulator of the package files that tasks hand to the parser."""
+    count, read_documents = spark.sparkContext.accumulator(0), packages.read_documents
+
+    def counted(batches):
+        for batch in batches:
+            count.add(sum(name.endswith(".dtsx") for name in batch["file_name"].to_pylist()))
+            yield batch
+
+    def read_counted(files, *layout):
+        return read_documents(files.mapInArrow(counted, files.schema), *layout)
+
+    monkeypatch.setattr(packages, "read_documents", read_counted)
+    return count
+
+
+def test_an_analysis_parses_each_package_once(spark, project_folder, parsed_packages):
+    summary = projects.analyze_projects(spark, project_folder).collect()
+    assert parsed_packages.value == sum(project.packages for project in summary) == 5
+
+
+def test_tracing_parses_once_and_searches_from_written_columns(
+    spark, data_dir, tmp_path, parsed_packages, monkeypatch
+):
+    derived = [makes(f"c{n + 1}", Expression=f"#{{c{n}}} + 1") for n in range(6)]
+    components = [
+        component("read", "OLEDBSource", outputs=[makes("c0"), makes("unused")]),
+        component("derive", "DerivedColumn", outputs=derived),
+        component("load", "OLEDBDestination", [reads("c3", "Total")], targets=["Total"]),
+    ]
+    chain = flow("chain", components, [("read.out", "derive"), ("derive.out", "load")])
+    file = {"file_id": 1, "file_name": "Chain.dtsx", "file_text": document(task("Package", chain))}
+    searches, reached_from = [], package_lineage._reached_from
+
+    def noting_the_starts(starts, edges):
+        searches.append([start.src for start in starts.collect()])
+        return reached_from(starts, edges)
+
+    monkeypatch.setattr(package_lineage, "_reached_from", noting_the_starts)
+    folder = write_tables(tmp_path, data_dir, package_files=[file])
+    sheet = package_lineage.trace_package_rules(spark, folder)
+    assert_rows(sheet.select("source_column", "target_column"), [("c0", "Total")])
+    assert searches == [["c3"], ["c0"]] and parsed_packages.value == 1
