@@ -33,6 +33,11 @@ class Buckets(NamedTuple):
         wanted = max(for_cores, size // BUCKET_BYTES, 2)
         return cls(list(keys), min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
+    @property
+    def lacks_key(self) -> str:
+        """SQL that holds for rows with a null in their key."""
+        return f"({' OR '.join(f'{quoted(key)} IS NULL' for key in self.keys)})"
+
     def deal(self, rows: DataFrame) -> DataFrame:
         """Give each bucket a partition. Spark skips the shuffle if the rows already lie so."""
         return rows.repartition(self.count, *map(quoted, self.keys))

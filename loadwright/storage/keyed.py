@@ -3,6 +3,9 @@
 An update writes the rows of the keys that it changes to a folder of their own, and a key's rows are
 those of the newest folder that has any. All folders share their buckets, so settling that takes no
 shuffle. Once there are many, the newest are folded into one.
+
+Rows without a key can only come with the opening and never change. They would all hash to one
+bucket, so they stay in the first folder as the tasks that read them wrote them, and join nothing.
 """
 
 from collections.abc import Sequence
@@ -10,13 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.functions.identifiers import quoted
 from loadwright.operators.columns import conform
 from loadwright.operators.joins import planned_bytes
 from loadwright.storage.buckets import Buckets
 from loadwright.storage.filesystem import count_bytes, qualified
 from loadwright.storage.scratch import measured_while
-from loadwright.storage.tables import VERSION, Published, schema_of
+from loadwright.storage.tables import KEYLESS, VERSION, Published, schema_of
 
 # A reader opens up to this many files per bucket.
 MAX_FOLDERS = 12
@@ -50,8 +52,11 @@ class KeyedTable(Published):
         if state:
             rows = conform(self.read(), rows.schema)
         buckets = Buckets.fitting(self.spark, self.keys, planned_bytes(rows))
-        layout = {"schema": rows.schema.jsonValue(), "buckets": buckets}
-        state = self._write(rows, layout | {"folders": {}, "sizes": {}, "version": 0}, measures)
+        state = {"schema": rows.schema.jsonValue(), "buckets": buckets}
+        state |= {"folders": {}, "sizes": {}, "version": 0}
+        measures |= {KEYLESS: f"count_if({buckets.lacks_key})"}
+        state = self._write(rows, state, measures, keyless=rows.where(buckets.lacks_key))
+        state[KEYLESS] = state["measures"].pop(KEYLESS)
         self._states.append(OPENING, state | {"pinned": [*state["folders"].values()] * pin})
 
     def read(self) -> DataFrame:
@@ -83,10 +88,9 @@ class KeyedTable(Published):
         Returns `rows_written` and the named SQL aggregates of those rows.
         """
         state = self._current()
-        unkeyed = " OR ".join(f"{quoted(key)} IS NULL" for key in self.keys)
-        measures |= {"rows_without_key": f"count_if({unkeyed})"}
+        measures |= {KEYLESS: f"count_if({Buckets(*state['buckets']).lacks_key})"}
         state = self._write(conform(rows, schema_of(state)), state, measures)
-        if state["measures"].pop("rows_without_key"):
+        if state["measures"].pop(KEYLESS):
             raise ValueError(f"an update of {self.path} has rows without a key")
         self._states.append(load, state)
         if len(state["folders"]) > MAX_FOLDERS:
@@ -105,17 +109,27 @@ class KeyedTable(Published):
         rest = state | {part: {v: state[part][v] for v in kept} for part in ("folders", "sizes")}
         if not kept:
             rest["buckets"] = self._fitting(state, room)
+        keyless = None if kept else self._read_keyless(state)
         unchanged = {part: state[part] for part in ("measures", "last_update")}
-        self._states.append("compaction", self._write(rows, rest, {}) | unchanged)
+        self._states.append("compaction", self._write(rows, rest, {}, keyless) | unchanged)
 
     def _fitting(self, state: dict, room: int) -> Buckets:
         return Buckets.fitting(self.spark, self.keys, sum(state["sizes"].values()) + room)
 
-    def _write(self, rows: DataFrame, state: dict, measures: dict[str, str]) -> dict:
-        """Write the next version, and return the state that has it as its newest folder."""
+    def _write(
+        self, rows: DataFrame, state: dict, measures: dict, keyless: DataFrame | None = None
+    ) -> dict:
+        """Write the next version, and return the state that has it as its newest folder.
+
+        `keyless` repeats those of `rows` that have no key, so that they need not be dealt.
+        """
         version, folder = state["version"] + 1, self._new_folder()
         buckets, path = Buckets(*state["buckets"]), qualified(self.spark, folder.path)
-        dealt = buckets.deal(rows).withColumn(VERSION, F.lit(version))
+        if keyless is None:
+            dealt = buckets.deal(rows)
+        else:
+            dealt = buckets.deal(rows.where(f"NOT {buckets.lacks_key}")).unionByName(keyless)
+        dealt = dealt.withColumn(VERSION, F.lit(version))
         measures = {"rows_written": "count(*)"} | measures
         measured = measured_while(dealt, measures, lambda rows: buckets.save(rows, path))
         folders = state["folders"] | {str(version): folder.name}

@@ -30,6 +30,9 @@ log = logging.getLogger(__name__)
 LOAD = "_load"
 VERSION = "_version"
 
+# What the state of a keyed table calls its number of rows without a key.
+KEYLESS = "rows_without_key"
+
 _EXPORT_FILES = ("part-", "_SUCCESS", "_published")
 
 # The folders of tables that this process has made, by path.
@@ -121,8 +124,18 @@ class Published:
         rows = self._read_newest(state, [first])
         if not later:
             return rows
-        changes = self._read_newest(state, later)
-        return changes.unionByName(rows.join(changes, Buckets(*state["buckets"]).keys, "left_anti"))
+        changes, buckets = self._read_newest(state, later), Buckets(*state["buckets"])
+        unchanged = rows.where(f"NOT {buckets.lacks_key}").join(changes, buckets.keys, "left_anti")
+        keyless = self._read_keyless(state)
+        return union_all([changes, unchanged] if keyless is None else [changes, unchanged, keyless])
+
+    def _read_keyless(self, state: dict) -> DataFrame | None:
+        """A keyed table's rows without a key, split by size; None if it is known to have none."""
+        if state.get(KEYLESS) == 0:
+            return None
+        first = next(iter(state["folders"].values()))
+        rows = read_parquet(self.spark, schema_of(state), f"{self.path}/{first}")
+        return rows.where(Buckets(*state["buckets"]).lacks_key)
 
     def _read_newest(self, state: dict, versions: Sequence[str] = ()) -> DataFrame:
         """Each key's newest rows in some folders of a keyed table, by default in all."""

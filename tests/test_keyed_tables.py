@@ -67,6 +67,22 @@ def test_a_failed_or_keyless_update_changes_nothing(spark, warehouse):
     assert_rows(table.read_opening(), [("a", 1), (None, 2)])
 
 
+def test_rows_without_a_key_never_gather_in_one_task(spark, warehouse):
+    table = warehouse.keyed_table("pairs", ["the key"])
+    numbers = spark.range(900, numPartitions=6)
+    opening = numbers.selectExpr("if(id % 3 = 0, NULL, string(id)) AS `the key`", "0 AS n")
+    table.open(opening, row_count="count(*)")
+    assert table.measures["row_count"] == 900
+    table.update(frame(spark, PAIRS, [("1", 5)]), "1")
+    expected = [(key, 5 if key == "1" else 0) for key, _ in opening.collect()]
+
+    for _ in ("as updated", "as compacted"):
+        assert_rows(table.read(), expected)
+        placed = table.read().selectExpr("`the key`", "spark_partition_id()").collect()
+        assert max(Counter(task for key, task in placed if key is None).values()) <= 200
+        table.compact()
+
+
 def test_a_large_batch_never_passes_through_too_few_buckets(spark, monkeypatch):
     monkeypatch.setattr(buckets, "BUCKET_BYTES", 10_000)
     table = Warehouse(spark).keyed_table("numbers", ["id"])
