@@ -1,9 +1,9 @@
 """Placing a load in a type 2 history after later ones have been merged.
 
 The history alone does not say what later loads confirmed: if they saw the old values again, a late
-change holds only until the next of them. So the members of a late load are worked out afresh, from
-their opening rows and all their *sightings*, the rows that loads brought. That takes a fixed number
-of joins however many loads there were, and arrays hold at most one element per load.
+change holds only until the next of them. So the members that a late load contradicts are worked out
+afresh, from their opening rows and all their *sightings*, the rows that loads brought. That takes a
+fixed number of joins however many loads there were, and arrays hold at most one element per load.
 """
 
 from pyspark.sql import DataFrame
@@ -12,10 +12,32 @@ from pyspark.sql import functions as F
 from loadwright.functions.identifiers import quoted
 from loadwright.operators.columns import union_all
 from loadwright.operators.dimensions import Dimension
+from loadwright.operators.upserts import meet_by_key
 
 # The day for which a version's surrogate key was issued; null on opening rows.
 KEYED_ON = "keyed_on"
 
+# When a published version was surely current, with its present values, at the time of `_seen`. On
+# its first day it may have been overwritten, and an ended opening row may never have been current.
+SURELY_CURRENT = f"""start_date < date(_seen.loaded_at)
+    AND (current_flag = 1 OR {KEYED_ON} IS NOT NULL AND end_date >= date(_seen.loaded_at))"""
+
+
+def contradicted_members(
+    versions: DataFrame, sightings: DataFrame, shape: Dimension, in_force: str
+) -> DataFrame:
+    """The business keys with a sighting that equals no version in force at its time.
+
+    Most rows of a full extract only repeat what the history says, and cannot change it. `in_force`
+    is SQL over a version's columns and the sighting `_seen`; where in doubt, it must not hold. Both
+    sides meet by the key alone, so nothing is shuffled if they lie in the same buckets.
+    """
+    key = quoted(shape.business_key)
+    agrees = f"_known AND ({in_force}) AND {shape.state()} = {shape.state('_seen.')}"
+    met = meet_by_key(versions, sightings, [shape.business_key], "_seen")
+    judged = met.groupBy(key, "_seen").agg(F.expr(f"bool_or({agrees}) AS _agrees"))
+    return judged.where("_agrees IS NOT TRUE").select(key).distinct()
+
 
 def replay_versions(
     opening: DataFrame, sightings: DataFrame, published: DataFrame, shape: Dimension

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from loadwright.functions.identifiers import listed, quoted
 
 
-def meet_by_key(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The target's rows for each row of `changes`, which stands beside them as the struct `new`.
+def meet_by_key(
+    target: DataFrame, changes: DataFrame, keys: Sequence[str], alias: str = "new"
+) -> DataFrame:
+    """The target's rows for each row of `changes`, which stands beside them as the struct `alias`.
 
     A key that the target lacks gives one row of nulls, in which `_known` is false.
     """
     values = [name for name in changes.columns if name not in keys]
-    packed = changes.selectExpr(*map(quoted, keys), f"struct({listed(values or keys)}) AS new")
+    packed = changes.selectExpr(*map(quoted, keys), f"struct({listed(values or keys)}) AS {alias}")
     met = packed.join(target.withColumn("_known", F.lit(True)).hint("merge"), list(keys), "left")
     return met.withColumn("_known", F.expr("_known IS NOT NULL"))
 

@@ -9,7 +9,7 @@ from loadwright.functions.identifiers import quoted
 from loadwright.operators.columns import union_all
 from loadwright.operators.dimensions import Dimension
 from loadwright.operators.grouping import latest_per_key, summarize_loads
-from loadwright.operators.upserts import whole_keys
+from loadwright.operators.upserts import meet_by_key, whole_keys
 from loadwright.plans.mapping_sheet import MappingSheet, SheetError
 from loadwright.plans.medallion import SourceLocations, as_dimension, table_name
 from loadwright.plans.stored_dimensions import SightedDimension
@@ -69,24 +69,52 @@ def merge_target(
     return dimension.read()
 
 
+def next_versions(versions: DataFrame, incoming: DataFrame, shape: Dimension) -> DataFrame:
+    """All rows of the members that the newest load adds or changes, by one join on their key.
+
+    `incoming` has one row per member, with `loaded_at`. Added rows have no surrogate key yet.
+    """
+    key = [shape.business_key]
+    differs = f"NOT _known OR is_current AND {shape.state()} != {shape.state('_seen.')}"
+    changed = whole_keys(meet_by_key(versions, incoming, key, "_seen"), key, differs)
+    # The current row also brings the version that follows it.
+    copies = "if(_known, if(is_current, array(false, true), array(false)), array(true))"
+    rows = changed.withColumn("_added", F.explode(F.expr(copies)))
+
+    values = {n: f"if(_added, _seen.{quoted(n)}, {quoted(n)})" for n in shape.attributes} | {
+        "surrogate_key": "if(_added, NULL, surrogate_key)",
+        "effective_start_date": "if(_added, _seen.loaded_at, effective_start_date)",
+        "effective_end_date": "if(is_current AND NOT _added, _seen.loaded_at, effective_end_date)",
+        "is_current": "_added",
+    }
+    columns = (f"{values.get(name, quoted(name))} AS {quoted(name)}" for name in versions.columns)
+    return rows.selectExpr(*columns)
+
+
 class GoldVersions(SightedDimension):
     """Versions that each end where the next one starts."""
 
-    def _merge_load(self, load: str, loaded_at: datetime, incoming: DataFrame) -> None:
+    in_force = """effective_start_date <= _seen.loaded_at
+        AND (is_current OR _seen.loaded_at < effective_end_date)"""
+
+    def _extended(self, versions: DataFrame, incoming: DataFrame, at: datetime) -> DataFrame:
+        members = next_versions(versions, incoming, self.shape)
+        return self._with_keys(members, "effective_start_date")
+
+    def _splice(self, load: str, latest: str, versions: DataFrame, members: DataFrame) -> None:
         """Sort this load's and later sightings in among the versions; keep those that differ."""
-        key, latest = [self.shape.business_key], max(load, self.table.measures["latest_load"])
+        key = [self.shape.business_key]
         sightings = self.sightings.read(lambda label: load <= label <= latest)
         offered = sightings.withColumnRenamed("loaded_at", "effective_start_date")
-        sources = self.table.read_bucketed(), offered
-        rows = union_all(part.join(incoming, key, "left_semi") for part in sources)
+        rows = union_all(part.join(members, key, "left_semi") for part in (versions, offered))
         rows = self.table.buckets.deal(rows)
 
         order = "effective_start_date, surrogate_key NULLS LAST"
         by_start, state = f"OVER (PARTITION BY {quoted(*key)} ORDER BY {order})", self.shape.state()
         repeats = F.expr(f"surrogate_key IS NULL AND {state} <=> lag({state}) {by_start}")
-        versions = rows.withColumn("_repeats", repeats).where("NOT _repeats")
+        kept = rows.withColumn("_repeats", repeats).where("NOT _repeats")
         end = F.expr(f"lead(effective_start_date) {by_start}")
-        members = whole_keys(versions, key, "surrogate_key IS NULL").withColumns(
+        changed = whole_keys(kept, key, "surrogate_key IS NULL").withColumns(
             {"effective_end_date": end, "is_current": end.isNull()}
         )
-        self._publish(self._with_keys(members, "effective_start_date"), load)
+        self._publish(self._with_keys(changed, "effective_start_date"), load)

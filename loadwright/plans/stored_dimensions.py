@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.identifiers import quoted, text_literal
 from loadwright.functions.scalars import time_literal
-from loadwright.operators.backdating import KEYED_ON, replay_versions
+from loadwright.operators.backdating import (
+    KEYED_ON,
+    SURELY_CURRENT,
+    contradicted_members,
+    replay_versions,
+)
 from loadwright.operators.dimensions import Dimension, one_row_per_key, scd1_by_recency, scd2
 from loadwright.operators.grouping import smallest_per_key, summarize_loads
 from loadwright.operators.ordering import fill_keys
@@ -135,6 +140,9 @@ class LatestValues(StoredDimension):
 class SightedDimension(StoredDimension, ABC):
     """A history that keeps each load's row per member, so that a late load can find its place."""
 
+    # As `contradicted_members` takes it.
+    in_force: str
+
     def __init__(self, warehouse: Warehouse, name: str, shape: Dimension):
         super().__init__(warehouse, name, shape)
         self.sightings = warehouse.load_table(f"{name}.sightings")
@@ -146,10 +154,21 @@ class SightedDimension(StoredDimension, ABC):
         self.sightings.put_each(self._settled(batches, pending.values()), F.expr(_LABEL), pending)
         for load, loaded_at in pending.items():
             incoming = self.table.deal(self.sightings.read(load.__eq__))
-            self._merge_load(load, loaded_at, incoming)
+            versions, latest = self.table.read_bucketed(), self.table.measures["latest_load"]
+            if load > latest:
+                self._publish(self._extended(versions, incoming, loaded_at), load)
+                continue
+            members = store(contradicted_members(versions, incoming, self.shape, self.in_force))
+            self._splice(load, latest, versions, members.rows)
+            members.folder.remove()
+
+    @abstractmethod
+    def _extended(self, versions: DataFrame, incoming: DataFrame, at: datetime) -> DataFrame:
+        """The members that a load newer than all others changes, with their keys."""
 
     @abstractmethod
-    def _merge_load(self, load: str, loaded_at: datetime, incoming: DataFrame) -> None: ...
+    def _splice(self, load: str, latest: str, versions: DataFrame, members: DataFrame) -> None:
+        """Publish a load older than `latest`, given the keys of the `members` it contradicts."""
 
 
 class DatedVersions(SightedDimension):
@@ -159,26 +178,26 @@ class DatedVersions(SightedDimension):
     the version that covers the day for which it was issued.
     """
 
+    in_force = SURELY_CURRENT
+
     def open(self, rows: DataFrame, pin: bool = True) -> None:
         super().open(rows.withColumn(KEYED_ON, F.lit(None).cast("date")), pin)
 
     def read(self) -> DataFrame:
         return self.table.read().drop(KEYED_ON)
 
-    def _merge_load(self, load: str, loaded_at: datetime, incoming: DataFrame) -> None:
-        dimension, latest = self.table.read_bucketed(), self.table.measures["latest_load"]
-        if load > latest:
-            members = scd2(dimension, incoming, self.shape, loaded_at.date())
-            self._publish(self._with_keys(members), load)
-            return
+    def _extended(self, versions: DataFrame, incoming: DataFrame, at: datetime) -> DataFrame:
+        return self._with_keys(scd2(versions, incoming, self.shape, at.date()))
+
+    def _splice(self, load: str, latest: str, versions: DataFrame, members: DataFrame) -> None:
         key = [self.shape.business_key]
-        sources = self.table.read_opening(), self.sightings.read(latest.__ge__), dimension
-        opening, sightings, published = (rows.join(incoming, key, "left_semi") for rows in sources)
+        sources = self.table.read_opening(), self.sightings.read(latest.__ge__), versions
+        opening, sightings, published = (rows.join(members, key, "left_semi") for rows in sources)
         replayed = replay_versions(opening, sightings, published, self.shape)
-        members = store(changed_keys(published, replayed, key))
-        replaced = dimension.join(members.rows, key, "left_semi").count()
-        self._publish(self._with_keys(members.rows, "start_date"), load, replaced)
-        members.folder.remove()
+        changed = store(changed_keys(published, replayed, key))
+        replaced = versions.join(changed.rows, key, "left_semi").count()
+        self._publish(self._with_keys(changed.rows, "start_date"), load, replaced)
+        changed.folder.remove()
 
     def _with_keys(self, members: DataFrame, *order: str) -> DataFrame:
         keyed_on = f"nvl2({quoted(self.shape.surrogate_key)}, {KEYED_ON}, start_date)"

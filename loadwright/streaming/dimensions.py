@@ -5,12 +5,14 @@ A batch writes only the members that it changes, and taking it in again changes
 
 from pyspark.sql import DataFrame
 
+from loadwright.operators.backdating import contradicted_members
 from loadwright.operators.columns import no_rows
 from loadwright.operators.dimensions import newest_per_key
 from loadwright.operators.history import versions_from_states
 from loadwright.operators.upserts import changed_keys
 from loadwright.plans.model import CUSTOMER, CUSTOMER_SCHEMA, EMPLOYEE, EMPLOYEE_SCHEMA
 from loadwright.plans.stored_dimensions import LatestValues, with_opening_key
+from loadwright.storage.scratch import store
 from loadwright.storage.warehouse import Warehouse
 from loadwright.streaming.jobs import BatchwiseJob
 
@@ -41,7 +43,8 @@ class EmployeeHistory(BatchwiseJob):
     """A type 2 employee history that places each row at its own day, whenever it arrives.
 
     A late row can split a version in two, which needs the days on which nothing changed. So each
-    day's state is kept, and the employees of a batch are worked out again from its first day on.
+    day's state is kept, and the employees whose history a batch contradicts are worked out again
+    from its first day on. The stored rows of all others are neither shuffled nor written.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, source: str):
@@ -62,10 +65,18 @@ class EmployeeHistory(BatchwiseJob):
         if first_day is None:
             return
 
-        touched = self.table.deal(self._states.read(load.__eq__).select(key))
+        seen = self.table.deal(self._states.read(load.__eq__))
+        in_force = "_seen.day BETWEEN start_date AND nvl(end_date, _seen.day)"
+        touched = store(contradicted_members(self.table.read_bucketed(), seen, EMPLOYEE, in_force))
+        self.table.update(self._reworked(touched.rows, first_day), load)
+        touched.folder.remove()
+
+    def _reworked(self, touched: DataFrame, first_day: str) -> DataFrame:
+        """The versions of those `touched` employees that the states since `first_day` change."""
+        key, columns = EMPLOYEE.business_key, EMPLOYEE.member_columns
         stored = self.table.read_bucketed().join(touched, key, "left_semi")
         earlier = stored.where(stored.start_date < first_day).selectExpr(*columns, "start_date day")
         states = self._states.read().where(f"day >= '{first_day}'").join(touched, key, "left_semi")
         later = newest_per_key(states, [key, "day"], EMPLOYEE).select(*columns, "day")
         versions = versions_from_states(earlier.union(later), key, "day", EMPLOYEE.attributes)
-        self.table.update(changed_keys(stored, versions, [key]), load)
+        return changed_keys(stored, versions, [key])

@@ -5,14 +5,18 @@ from datetime import date, datetime
 
 import pytest
 
+from loadwright.operators.backdating import contradicted_members
 from loadwright.operators.dimensions import Dimension
 from loadwright.plain_sql import statement
+from loadwright.plans import stored_dimensions
+from loadwright.plans.gold_history import GoldVersions, next_versions
 from loadwright.plans.late_keys import resolve_late_fact_keys
+from loadwright.plans.medallion import as_dimension
 from loadwright.plans.model import CUSTOMER, EMPLOYEE
 from loadwright.plans.stored_dimensions import DatedVersions, with_opening_key
 from loadwright.storage.warehouse import Warehouse
 from tests import dimension_model as by_hand
-from tests.support import assert_rows, frame, query, table_rows
+from tests.support import assert_rows, frame, physical_plan, query, table_rows
 
 PERSON = Dimension("key", "id", ("city",))
 VERSIONS = "key long, id string, city string, current_flag int, start_date date, end_date date"
@@ -62,6 +66,85 @@ def test_any_arrival_order_gives_one_history(spark, many_buckets, arrivals, last
             assert issued.keys() <= {row.key for row in rows}
 
 
+def gold_versions(spark, shape=Dimension("surrogate_key", "id", ("city",))):
+    dimension = GoldVersions(Warehouse(spark), "people", shape)
+    columns = frame(spark, "id string, city string", []).toDF(*shape.member_columns)
+    dimension.open(as_dimension(columns, TIMES[0]))
+    return dimension
+
+
+def dated_versions(spark):
+    dimension = DatedVersions(Warehouse(spark), "people", PERSON)
+    dimension.open(frame(spark, VERSIONS, []))
+    return dimension
+
+
+def assert_one_join_that_shuffles_only_the_batch(rows):
+    plan = physical_plan(rows)
+    before, _, stored = plan.rpartition("Exchange")
+    assert plan.count("Join") == 1 and "Exchange" not in before and "Bucketed: true" in stored
+
+
+@pytest.mark.parametrize(("opened", "twins"), [(dated_versions, 0), (gold_versions, 1)])
+def test_a_late_full_extract_reworks_only_what_it_contradicts(spark, monkeypatch, opened, twins):
+    def extract(at, moved):
+        return [(str(n), "Rome" if n in moved else None, at) for n in range(500)]
+
+    def watched(*arguments):
+        members = contradicted_members(*arguments)
+        assert_one_join_that_shuffles_only_the_batch(members)
+        reworked.extend(int(row.id) for row in members.collect())
+        return members
+
+    dimension, reworked = opened(spark), []
+    monkeypatch.setattr(stored_dimensions, "contradicted_members", watched)
+    dimension.merge(frame(spark, BATCH, extract(TIMES[0], []) + extract(TIMES[4], [0, 1])))
+    dimension.merge(frame(spark, BATCH, extract(TIMES[3], range(0, 500, 50))))
+    assert sorted(reworked) == list(range(0, 500, 50))
+    # Nine members moved away and back. Member 0 had moved earlier than was known, which gives its
+    # version an equal twin where start dates never move.
+    assert dimension.table.measures["rows_written"] == 2 + twins + 9 * 3
+
+    dimension.merge(frame(spark, BATCH, extract(TIMES[1], [])))
+    assert len(reworked) == 10 and dimension.table.measures["rows_written"] == 0
+    assert dimension.row_count() == dimension.read().count() == 500 + 2 + twins + 9 * 2
+
+
+def test_a_gold_load_joins_once_and_leaves_the_history_in_its_buckets(spark, many_buckets):
+    dimension = gold_versions(spark)
+    dimension.merge(frame(spark, BATCH, [("a", "Oslo", TIMES[0]), ("a", None, TIMES[1])]))
+    incoming = dimension.table.deal(frame(spark, BATCH, [("a", "Rome", TIMES[3])]))
+    changes = next_versions(dimension.table.read_bucketed(), incoming, dimension.shape)
+    assert_one_join_that_shuffles_only_the_batch(changes)
+    assert_rows(
+        changes.selectExpr("city", "effective_end_date", "is_current", "isnull(surrogate_key)"),
+        [("Oslo", TIMES[1], 0, 0), (None, TIMES[3], 0, 0), ("Rome", None, 1, 1)],
+    )
+
+
+def test_gold_versions_hold_the_in_order_values_whatever_the_arrival_order(spark, many_buckets):
+    chance, shape = random.Random(3), Dimension("surrogate_key", "the id", ("new",))
+    loads = {
+        at: {str(n): chance.choice(["Oslo", "Oslo", None]) for n in chance.sample(range(90), 60)}
+        for at in (TIMES[place] for place in (1, 4, 0, 3, 2))
+    }
+    dimension, issued, rows = gold_versions(spark, shape), set(), []
+    for number, (at, cities) in enumerate(loads.items()):
+        rows += [(member, city, at) for member, city in cities.items()]
+        if number in (1, 2, 4):
+            dimension.merge(frame(spark, BATCH, rows).toDF("the id", "new", "loaded_at"))
+            versions, before = dimension.read().collect(), issued
+            issued = {(v.surrogate_key, v["the id"], v.effective_start_date) for v in versions}
+            assert before <= issued
+
+    known = {}
+    for at in TIMES:
+        known |= loads[at]
+        started = (v for v in versions if v.effective_start_date <= at)
+        in_force = (v for v in started if v.is_current or at < v.effective_end_date)
+        assert_rows([(v["the id"], v.new) for v in in_force], known.items())
+
+
 def resolved_row_by_row(folder):
     shapes = {"customer": CUSTOMER, "employee": EMPLOYEE}
     stored = {p: by_hand.opened(table_rows(folder, f"dim_{p}"), shapes[p]) for p in shapes}
