@@ -23,6 +23,9 @@ LEAN_WRITES = {
 # The bitmap of `likely_among` has at most this many words of 64 bits.
 BITMAP_WORDS = 2**20
 
+# Beside its id, this finds a document's row again even where ids are null or repeat.
+TEXT_HASH = "xxhash64(text) AS text_hash"
+
 _open_steps: ContextVar[list[Stored]] = ContextVar("open_steps")
 
 
@@ -80,6 +83,27 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def unused_name() -> str:
+    """A name for a passing column, which none of the caller's columns can have."""
+    return f"_{uuid.uuid4().hex}"
+
+
+def with_identity(docs: DataFrame, name: str) -> DataFrame:
+    """Add the struct of `doc_id` and `text_hash`. Inside a struct, a null id equals another."""
+    return docs.withColumn(name, F.expr(f"struct(bigint(doc_id) AS doc_id, {TEXT_HASH})"))
+
+
+def join_by_id(docs: DataFrame, other: DataFrame, how: str) -> DataFrame:
+    """A left or left_anti join on `doc_id`, in which the rows without one gather in no task.
+
+    They meet nothing wherever they go, so each is shuffled by a number of its own instead.
+    """
+    own, partner = unused_name(), unused_name()
+    placed = docs.withColumn(own, F.expr("nvl(doc_id, xxhash64(spark_partition_id(), text))"))
+    meets = F.expr(f"{own} = {partner} AND doc_id IS NOT NULL")
+    return placed.join(other.withColumnRenamed("doc_id", partner), meets, how).drop(own, partner)
+
+
 class DistinctIds:
     """`rows` in which no `doc_id` repeats, for operators that tell documents apart by it.
 
@@ -92,7 +116,7 @@ class DistinctIds:
         self.rows, self._ids = docs, None
         named = docs.where("doc_id IS NOT NULL")
         if named.groupBy("doc_id").count().where("count > 1").count():
-            number = f"_{uuid.uuid4().hex}"
+            number = unused_name()
             numbered = sort_rows(named.distinct(), {"doc_id": "asc", "text": "asc"}, number)
             renamed = numbered.withColumn("doc_id", numbered[number]).drop(number)
             self.rows = renamed.union(docs.where("doc_id IS NULL"))
@@ -123,5 +147,5 @@ def merge_marks(marks: DataFrame) -> DataFrame:
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Add each document's `spans`, an empty array if it has none."""
-    joined = docs.drop("spans").join(spans, "doc_id", "left")
+    joined = join_by_id(docs.drop("spans"), spans, "left")
     return joined.withColumn("spans", F.expr("nvl(spans, array())"))
