@@ -1,8 +1,8 @@
 """Rule-based quality filtering that reads each text only once.
 
 A ledger keeps, per document, its measurements and one bit for every rule that it fails. A policy is
-a numbered choice among the rules, and so a bit mask. Applying a policy, comparing two, or asking
-what a rule contributes then needs only the ledger, which is a small fraction of the corpus.
+a numbered choice among the rules, and so a bit mask. Applying a policy, comparing two, asking what
+a rule contributes or adding one then needs only the ledger, a small fraction of the corpus.
 """
 
 from collections.abc import Iterator, Mapping
@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from loadwright.functions.identifiers import text_literal
 from loadwright.functions.scalars import all_true
 from loadwright.llm.chunks import Batches, chunks, map_partitions
+from loadwright.llm.frames import TEXT_HASH, unused_name, with_identity
 from loadwright.llm.text_measures import MEASURES, measure_texts
+from loadwright.operators.columns import no_rows
+from loadwright.operators.joins import balanced_join
 from loadwright.storage.records import RecordLog
 from loadwright.storage.warehouse import Warehouse
 
@@ -35,6 +38,8 @@ RULES = {
     "garbled": "100 * n_garbled_words > 5 * n_words",
 }
 
+_MEASURED = ", ".join(f"{name} long" for name in ("doc_id", "text_hash", *MEASURES))
+
 
 @dataclass(frozen=True)
 class Policy:
@@ -49,19 +54,24 @@ PROSE = Policy(2, tuple(name for name in RULES if name != "too_long"))
 
 
 class QualityLedger:
-    """The warehouse table `name`, with the rules behind its bits and the policies applied to it."""
+    """The warehouse table `name`, with the rules behind its bits and the policies applied to it.
 
-    def __init__(self, warehouse: Warehouse, name: str, rules: Mapping[str, str] = RULES):
-        if not 0 < len(rules) < 64:
-            raise ValueError("a ledger takes 1 to 63 rules")
+    Without `rules`, a ledger keeps those that it has, and a new one starts with `RULES`.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, rules: Mapping[str, str] | None = None):
         self.entries = warehouse.load_table(name)
-        self._rules = dict(rules)
-        self._bits = {rule: 1 << place for place, rule in enumerate(rules)}
         self._definitions = RecordLog(warehouse.spark, warehouse.path(f"{name}.definitions"))
-        self._define("rules", [list(rule) for rule in rules.items()])
+        if rules is not None or self._definitions.latest("rules") is None:
+            self._define("rules", self._checked(RULES if rules is None else rules))
+
+    @property
+    def rules(self) -> dict[str, str]:
+        """When each rule fails, in the order of their bits."""
+        return dict(self._definitions.latest("rules")["definition"])
 
     def record(self, docs: DataFrame, load: str) -> None:
-        """Measure whole texts and store `doc_id`, all `MEASURES` and the bits `failed`.
+        """Measure whole texts; store `doc_id`, `text_hash`, all `MEASURES` and the bits `failed`.
 
         Recording a load again replaces it. Every row gets an entry, repeated rows and null ids
         too, and nothing is shuffled. A null or empty text measures zero throughout. Other columns
@@ -71,20 +81,38 @@ class QualityLedger:
         def measure_documents(batches: Batches) -> Iterator[tuple]:
             for chunk in chunks(batches, "text"):
                 measured = measure_texts(chunk["text"])
-                yield chunk["doc_id"], *(measured[name] for name in MEASURES)
+                yield chunk["doc_id"], chunk["text_hash"], *(measured[name] for name in MEASURES)
 
-        texts = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text")
-        schema = ", ".join(f"{name} long" for name in ("doc_id", *MEASURES))
-        bits = (f"if({fails}, {self._bits[rule]}L, 0L)" for rule, fails in self._rules.items())
-        measured = map_partitions(texts, measure_documents, schema)
-        self.entries.put(measured.withColumn("failed", F.expr(" | ".join(bits))), load)
+        texts = docs.selectExpr("bigint(doc_id) doc_id", TEXT_HASH, "make_valid_utf8(text) text")
+        measured = map_partitions(texts, measure_documents, _MEASURED)
+        self.entries.put(measured.withColumn("failed", F.expr(_evaluate(self.rules))), load)
+
+    def adopt(self, rules: Mapping[str, str]) -> None:
+        """Give further rules the next bits, and evaluate them on the stored measurements.
+
+        No text is read, and earlier bits and policies keep their meaning; so a changed limit needs
+        a new name. The rules count only once every load has their bits, and a stopped call can be
+        repeated or given up.
+        """
+        known = self.rules
+        if changed := [name for name, fails in rules.items() if known.get(name, fails) != fails]:
+            raise ValueError(f"this ledger already defines {changed} otherwise")
+        if (extended := known | dict(rules)) == known:
+            return
+        definition = self._checked(extended)
+        failed = f"failed & {2 ** len(known) - 1}L | {_evaluate(extended, skip=len(known))}"
+        for load in self.entries.loads:
+            entries = self.entries.read(load.__eq__)
+            self.entries.put(entries.withColumn("failed", F.expr(failed)), load)
+        self._definitions.append("rules", {"definition": definition})
 
     def mask(self, policy: Policy) -> int:
         """The bits that a policy enforces. Its first use fixes what its version stands for."""
-        if unknown := set(policy.rules) - set(self._rules):
+        bits = self._bits
+        if unknown := set(policy.rules) - set(bits):
             raise ValueError(f"the ledger has no rules {sorted(unknown)}")
         self._define(f"policy {policy.version}", sorted(set(policy.rules)))
-        return sum(self._bits[rule] for rule in set(policy.rules))
+        return sum(bits[rule] for rule in set(policy.rules))
 
     def policy(self, version: int) -> Policy:
         """A policy that was applied to this ledger before, to repeat its decisions."""
@@ -99,6 +127,19 @@ class QualityLedger:
         verdict = {"kept": F.expr(f"failed & {mask}L = 0"), "reasons": all_true(fails)}
         return self.entries.read().withColumns(verdict)
 
+    def kept_documents(self, docs: DataFrame, policy: Policy) -> DataFrame:
+        """The rows of `docs` that a policy keeps, unchanged, by a join that measures nothing again.
+
+        Rows with a null or shared id are told apart by their texts, and repeated rows stay
+        repeated. A document that was never recorded, or has changed since, fails the job.
+        """
+        identity, kept = unused_name(), unused_name()
+        verdicts = self.verdicts(policy).selectExpr("struct(doc_id, text_hash)", "kept")
+        verdicts = verdicts.toDF(identity, kept).distinct()
+        judged = balanced_join(with_identity(docs, identity), verdicts, [identity], "left")
+        unknown = "'the ledger has no entry for document ' || nvl(string(doc_id), 'without an id')"
+        return judged.where(f"nvl({kept}, raise_error({unknown}))").drop(identity, kept)
+
     def ablations(self, policy: Policy) -> DataFrame:
         """Per `rule`: whether it is `enforced`, the `failing_docs`, and what hangs on it alone.
 
@@ -124,6 +165,17 @@ class QualityLedger:
             F.expr(f"failed & {self.mask(after)}L = 0 AS kept_after"),
         ).agg(F.sum("docs").alias("docs"), F.sum("words").alias("words"))
 
+    @property
+    def _bits(self) -> dict[str, int]:
+        return {rule: 1 << place for place, rule in enumerate(self.rules)}
+
+    def _checked(self, rules: Mapping[str, str]) -> list:
+        """The definition of some rules. It is for ever, so SQL that cannot run is refused now."""
+        if not 0 < len(rules) < 64:
+            raise ValueError("a ledger takes 1 to 63 rules")
+        no_rows(self.entries.spark, _MEASURED).selectExpr(_evaluate(rules))
+        return [list(rule) for rule in rules.items()]
+
     def _patterns(self) -> DataFrame:
         totals = F.count("*").alias("docs"), F.sum("n_words").alias("words")
         return self.entries.read().groupBy("failed").agg(*totals)
@@ -134,3 +186,9 @@ class QualityLedger:
             self._definitions.append(label, {"definition": definition})
         elif stored["definition"] != definition:
             raise ValueError(f"this ledger already defines {label} as {stored['definition']}")
+
+
+def _evaluate(rules: Mapping[str, str], skip: int = 0) -> str:
+    """SQL for the bits of the rules that fail, apart from the first `skip` rules."""
+    bits = [f"if({fails}, {1 << place}L, 0L)" for place, fails in enumerate(rules.values())]
+    return " | ".join(bits[skip:])

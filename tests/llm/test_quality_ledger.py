@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.errors import AnalysisException, PySparkException
 
 from loadwright.llm import jobs
 from loadwright.llm.quality_ledger import MINIMAL, PROSE, RULES, Policy, QualityLedger
@@ -91,6 +92,57 @@ def test_versions_and_bits_keep_their_meaning(ledger, warehouse):
         QualityLedger(warehouse, "quality", dict(reversed(RULES.items())))
 
 
+def test_kept_documents_are_whole_rows_told_apart_by_their_texts(spark, at_either_size):
+    good = [(1, prose(1, 70)), (None, prose(2, 70)), *[(2, prose(3, 70))] * 9]
+    rows = [*good, (1, "too short"), (None, None), (3, ""), *[(4, FAILING["shouting"])] * 9]
+    docs, ledger = documents(spark, rows), QualityLedger(Warehouse(spark), "quality")
+    docs = docs.selectExpr("*", "'x' AS text_hash", "'x' AS failed")
+    for load in ("first", "sent again"):
+        ledger.record(docs, load)
+
+    kept = ledger.kept_documents(docs, PROSE)
+    assert kept.columns == docs.columns and "Arrow" not in physical_plan(kept)
+    assert_rows(kept.select("doc_id", "text"), good)
+    assert ledger.kept_documents(documents(spark, []), PROSE).collect() == []
+    with pytest.raises(PySparkException, match="no entry for document 2"):
+        ledger.kept_documents(documents(spark, {2: prose(4, 70)}), PROSE).count()
+
+
+def test_rules_adopted_later_give_the_bits_of_a_ledger_that_always_had_them(spark):
+    docs, warehouse = documents(spark, list(enumerate(FAILING.values()))), Warehouse(spark)
+    complete = QualityLedger(warehouse, "complete")
+    complete.record(docs, "all")
+    growing = QualityLedger(warehouse, "growing", {rule: RULES[rule] for rule in MINIMAL.rules})
+    for remainder in (0, 1):
+        growing.record(docs.where(f"doc_id % 3 = {remainder}"), str(remainder))
+    verdicts = growing.verdicts(MINIMAL).select("doc_id", "kept").collect()
+
+    QualityLedger(warehouse, "growing").adopt(RULES)
+    assert_rows(growing.verdicts(growing.policy(1)).select("doc_id", "kept"), verdicts)
+    growing.record(docs.where("doc_id % 3 = 2"), "2")
+    assert_rows(growing.verdicts(PROSE), complete.verdicts(PROSE))
+
+    folders = growing.entries.folders
+    growing.adopt(RULES)
+    with pytest.raises(ValueError, match="otherwise"):
+        growing.adopt({"too_short": "n_words < 20"})
+    with pytest.raises(AnalysisException):
+        growing.adopt({"unmeasured": "n_pictures > 3"})
+    assert growing.rules == RULES and growing.entries.folders == folders
+
+
+def test_a_stopped_adoption_leaves_no_bit_behind(spark, monkeypatch):
+    ledger = QualityLedger(Warehouse(spark), "quality", {"empty": "n_words = 0"})
+    ledger.record(documents(spark, {1: "one", 2: "two words"}), "all")
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(ledger._definitions, "append", None)
+        ledger.adopt({"single": "n_words = 1"})
+    assert list(ledger.rules) == ["empty"]
+    ledger.adopt({"double": "n_words = 2"})
+    verdicts = ledger.verdicts(Policy(1, ("empty", "double")))
+    assert_rows(verdicts.select("doc_id", "reasons"), [(1, []), (2, ["double"])])
+
+
 def test_job_equals_its_sql_and_agrees_with_the_labels(spark, data_dir):
     judged = jobs.judge_quality(spark, data_dir)
     assert_matches_sql(judged.drop("kept", "reasons"), data_dir, statement("llm.text_measures"))
