@@ -3,8 +3,8 @@
 Both corpora are modelled as bags of hashed word n-grams, a document is weighed by how much likelier
 its n-grams are under the target, and Gumbel noise turns the highest weights into a sample without
 replacement (Xie et al., "Data selection for language models via importance resampling", 2023).
-Texts are read twice and never shuffled. Logarithms are kept as integer thousandths, so results do
-not depend on the order in which they are added.
+Ranking reads the texts twice and never shuffles them. Logarithms are kept as integer thousandths,
+so results do not depend on the order in which they are added.
 """
 
 import math
@@ -15,9 +15,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.functions.identifiers import quoted
 from loadwright.llm.chunks import Batches, chunks, map_partitions
-from loadwright.llm.frames import keep
+from loadwright.llm.frames import TEXT_HASH, keep, unused_name, with_identity
 from loadwright.llm.hashed_ngrams import hashed_ngrams
+from loadwright.operators.joins import balanced_join
 from loadwright.operators.ordering import sort_rows
 
 BUCKETS = 10_000
@@ -33,7 +35,10 @@ class ImportanceModel:
     longest: int
 
     def weigh(self, docs: DataFrame) -> DataFrame:
-        """Each row's `doc_id`, `n_words`, `n_features` and `weight`, its mean gain rounded down."""
+        """Each row's `doc_id`, `text_hash`, `n_words`, `n_features` and `weight`.
+
+        The weight is the mean gain of its n-grams, rounded down.
+        """
 
         def weigh_texts(batches: Batches) -> Iterator[tuple]:
             for chunk in chunks(batches, "text"):
@@ -41,10 +46,11 @@ class ImportanceModel:
                 gains = self.gains[ngrams.checksums % len(self.gains)]
                 totals = np.bincount(ngrams.texts, gains, len(chunk)).astype(np.int64)
                 counts = np.bincount(ngrams.texts, minlength=len(chunk))
-                yield chunk["doc_id"], ngrams.word_counts, counts, totals // np.maximum(counts, 1)
+                weights = totals // np.maximum(counts, 1)
+                yield chunk["doc_id"], chunk["text_hash"], ngrams.word_counts, counts, weights
 
-        texts = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text")
-        schema = "doc_id long, n_words long, n_features long, weight long"
+        texts = docs.selectExpr("bigint(doc_id) doc_id", TEXT_HASH, "make_valid_utf8(text) text")
+        schema = "doc_id long, text_hash long, n_words long, n_features long, weight long"
         return map_partitions(texts, weigh_texts, schema)
 
 
@@ -71,6 +77,42 @@ def resample(
     ignored, and an empty table gives no rows. A text is one task's work and takes about 25 times
     its size in memory.
     """
+    return _rank(docs, model, percent, min_words, seed).drop("text_hash")
+
+
+def draw_documents(
+    docs: DataFrame, model: ImportanceModel, percent: int = 25, min_words: int = 20, seed: int = 7
+) -> DataFrame:
+    """The rows that `resample` draws, whole, with their `rank` added or replaced.
+
+    There is exactly one row per rank, so the first of them are a smaller draw. Rows with a null or
+    shared id are told apart by their texts; where those are equal too, any one of them supplies the
+    other columns. The texts are shuffled, and copies of a row are folded before that.
+    """
+    identity = unused_name()
+    drawn = _rank(docs, model, percent, min_words, seed).where("rank IS NOT NULL")
+    ranks = drawn.selectExpr(f"struct(doc_id, text_hash) AS {identity}", "rank")
+    rows = with_identity(docs.drop("rank"), identity).dropDuplicates([identity])
+    columns = map(quoted, rows.drop(identity).columns)
+    return balanced_join(ranks, rows, [identity]).select(*columns, "rank")
+
+
+def divergence(
+    docs: DataFrame, target: DataFrame, buckets: int = BUCKETS, longest: int = LONGEST_NGRAM
+) -> float:
+    """The Kullback-Leibler divergence, in nats, of the target's hashed n-grams from the corpus's.
+
+    A useful draw has a lower one than the corpus that it came from. Each bucket starts with a count
+    of one, so the result is finite, and a side without words counts as uniform.
+    """
+    found, wanted = (_count_buckets(rows, buckets, longest) + 1.0 for rows in (docs, target))
+    found, wanted = found / found.sum(), wanted / wanted.sum()
+    return float(wanted @ np.log(wanted / found))
+
+
+def _rank(
+    docs: DataFrame, model: ImportanceModel, percent: int, min_words: int, seed: int
+) -> DataFrame:
     digest = f"sha2('{seed}:' || nvl(string(doc_id), ''), 256)"
     uniform = f"(bigint(conv(left({digest}, 8), 16, 10)) + 0.5D) / {2**32}D"
     score = F.expr(f"weight + floor({-UNIT} * ln(-ln({uniform})))")
@@ -81,7 +123,7 @@ def resample(
     ranked = sort_rows(scored.rows.where(is_eligible), order, position="rank")
     rows = ranked.unionByName(scored.rows.where(f"NOT {is_eligible}"), allowMissingColumns=True)
     rank = f"if(rank <= {percent * scored.measures['n'] // 100}L, rank, NULL) AS rank"
-    return rows.selectExpr("doc_id", "n_features", "weight", "score", rank, "n_words")
+    return rows.selectExpr("doc_id", "n_features", "weight", "score", rank, "n_words", "text_hash")
 
 
 def _count_buckets(docs: DataFrame, buckets: int, longest: int) -> np.ndarray:

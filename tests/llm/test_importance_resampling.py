@@ -11,7 +11,12 @@ from hypothesis import strategies as st
 
 from loadwright.llm import jobs
 from loadwright.llm.hashed_ngrams import hashed_ngrams
-from loadwright.llm.importance_resampling import fit_importance, resample
+from loadwright.llm.importance_resampling import (
+    divergence,
+    draw_documents,
+    fit_importance,
+    resample,
+)
 from tests.llm.samples import documents, prose
 from tests.support import assert_rows, table_rows
 
@@ -75,12 +80,42 @@ def test_odd_rows_equal_brute_force(spark, targets):
     assert resample(documents(spark, []), model).collect() == []
 
 
+def test_drawn_documents_are_whole_rows_with_one_rank_each(spark, at_either_size):
+    rows = [(doc_id // 2 or None, prose(doc_id, 15 + doc_id)) for doc_id in range(60)]
+    rows += [(70, None), (71, ""), (None, prose(7, 200)), *[(72, prose(7, 300))] * 30]
+    docs = documents(spark, rows).selectExpr("*", "'x' rank", "'x' text_hash", "map(1, 2) `a.b`")
+    model = fit_importance(docs, documents(spark, {1: prose(7, 400)}))
+    texts = {len(words_of(text)): text for _, text in rows}
+    everything = resample(docs, model, percent=100).where("rank IS NOT NULL").collect()
+    ranked = sorted((row.rank, row.doc_id, texts[row.n_words]) for row in everything)
+
+    for percent in (100, 40):
+        drawn = draw_documents(docs, model, percent)
+        assert drawn.columns == [*docs.drop("rank").columns, "rank"]
+        assert_rows(drawn.select("rank", "doc_id", "text"), ranked[: len(ranked) * percent // 100])
+    assert draw_documents(documents(spark, []), model).collect() == []
+
+
+def test_divergence_equals_brute_force(spark):
+    def shares(texts):
+        counts = Counter(checksum % 50 for text in texts for checksum in checksums(text))
+        return [(counts[bucket] + 1) / (counts.total() + 50) for bucket in range(50)]
+
+    sides = [prose(1, 300), None, "", prose(2, 9)], [prose(3, 40)] * 2
+    expected = sum(t * math.log(t / s) for s, t in zip(*map(shares, sides)))
+    docs, target = (documents(spark, list(enumerate(texts))) for texts in sides)
+    assert divergence(docs, target, buckets=50) == pytest.approx(expected)
+    assert divergence(documents(spark, []), documents(spark, [])) == 0
+
+
 def test_the_draw_favours_texts_like_the_target(spark):
     def technical(seed):
         return prose(seed, 60).replace("a", "4").replace("e", "3").replace("o", "0")
 
     docs = documents(spark, {n: prose(n, 60) if n % 4 else technical(n) for n in range(400)})
     target = documents(spark, {n: technical(n) for n in range(1_000, 1_400)})
-    drawn = resample(docs, fit_importance(docs, target)).dropna().collect()
+    model = fit_importance(docs, target)
+    assert divergence(draw_documents(docs, model), target) < divergence(docs, target)
+    drawn = resample(docs, model).dropna().collect()
     # A blind draw would hold 25 of them, give or take 4.
     assert len(drawn) == 100 and sum(row.doc_id % 4 == 0 for row in drawn) > 25 + 3 * 4
