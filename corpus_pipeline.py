@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loadwright.llm import jobs
 from loadwright.llm.exact_dedup import ExactDeduplicator
-from loadwright.llm.frames import DistinctIds, frees_its_steps, keep
+from loadwright.llm.frames import DistinctIds, frees_its_steps, join_by_id, keep
 from loadwright.llm.jaccard_join import near_duplicate_groups
 from loadwright.llm.substring_dedup import remove_repeats
 from loadwright.operators.python_rows import spread_if_small
@@ -88,7 +88,7 @@ def _exact_copies(docs: DataFrame) -> DataFrame:
 
 def _without(docs: DataFrame, copies: DataFrame) -> DataFrame:
     """Drop documents by id, with a hash join that spares sorting their texts."""
-    return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti")
+    return join_by_id(docs, copies.hint("shuffle_hash"), "left_anti")
 
 
 if __name__ == "__main__":
