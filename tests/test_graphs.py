@@ -144,8 +144,8 @@ def written(monkeypatch) -> list[int]:
     counts = []
 
     class CountingTable(KeyedTable):
-        def _write(self, *arguments):
-            state = super()._write(*arguments)
+        def _write(self, *arguments, **options):
+            state = super()._write(*arguments, **options)
             counts.extend([state["measures"]["rows_written"]] * ("depth" in state["measures"]))
             return state
 

@@ -205,6 +205,21 @@ def test_resending_a_fiftieth_of_the_members_writes_only_those(spark, data_dir,
     assert 0 < written == job.read().join(resent, key, "left_semi").count() < 0.06 * size
 
 
+def test_rows_that_only_confirm_the_history_rework_no_employee(spark, data_dir, monkeypatch):
+    def watched(touched, first_day):
+        reworked.extend(row.employee_id for row in touched.collect())
+        return rework(touched, first_day)
+
+    job, reworked = EmployeeHistory(Warehouse(spark), "result", "unused"), []
+    job.apply(read_table(spark, data_dir, "ods_employees"), "first")
+    rework, mover = job._reworked, job.read().first().employee_id
+    monkeypatch.setattr(job, "_reworked", watched)
+    last_day = "CAST(nvl(end_date, DATE '2025-01-01') AS timestamp_ntz) AS loaded_at"
+    city = f"if(employee_id = '{mover}', 'Moved', city) AS city"
+    job.apply(job.read().selectExpr("* EXCEPT (city)", city, last_day), "second")
+    assert reworked == [mover]
+
+
 def test_the_ledger_misses_no_file_and_finds_an_original_that_lands_last(spark, tmp_path: Path):
     new_job = partial(LandingLedger, Warehouse(spark), "ledger", str(tmp_path))
     files = {
