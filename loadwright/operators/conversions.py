@@ -80,17 +80,23 @@ def convert_or_reject(rows: DataFrame, conversions: Sequence[Conversion]) -> Con
 
 
 def convert_strict(
-    rows: DataFrame, conversions: Sequence[Conversion], failure: Column | None = None
+    rows: DataFrame,
+    conversions: Sequence[Conversion],
+    failure: Column | None = None,
+    repeatable: bool = False,
 ) -> DataFrame:
     """Convert all rows at once, and raise `RowsRefused` if any value is bad.
 
     `failure` describes a bad row in the caller's terms, from the columns of `convert_and_tag`. It
     may also refuse rows for other reasons, which are then found in the same pass.
+
+    The result is a stored copy of what was checked. Rows that are `repeatable`, the same whenever
+    they are read, need none: their check reads only the columns that it uses, and writes nothing.
     """
     if failure is None:
         failure = F.expr("error_column || ': ' || error_message")
     tagged = convert_and_tag(rows, conversions)
-    return _refuse_failures(tagged, failure).drop("error_column", "error_message")
+    return _refuse_failures(tagged, failure, repeatable).drop("error_column", "error_message")
 
 
 def first_too_wide(widths: Mapping[str, int]) -> Column:
@@ -134,10 +140,16 @@ def _attempt(rows: DataFrame, conversions: Sequence[Conversion]) -> DataFrame:
     )
 
 
-def _refuse_failures(rows: DataFrame, failure: Column) -> DataFrame:
+def _refuse_failures(rows: DataFrame, failure: Column, repeatable: bool = False) -> DataFrame:
     # A check left in a lazy plan could be pruned, or see only the rows that a later join keeps.
     checked = rows.withColumn("_failure", failure)
-    stored = store(checked, failures="count(_failure)", example="min(_failure)")
+    measures = {"failures": "count(_failure)", "example": "min(_failure)"}
+    if repeatable:
+        failures, example = checked.selectExpr(*measures.values()).first()
+        if failures:
+            raise RowsRefused(failures, example)
+        return rows
+    stored = store(checked, **measures)
     if stored.measures["failures"]:
         stored.folder.remove()
         raise RowsRefused(**stored.measures)

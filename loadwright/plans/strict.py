@@ -11,6 +11,7 @@ from loadwright.operators.grouping import summarize_loads
 from loadwright.plans import model
 from loadwright.plans.cleansing import CUSTOMER_NAMES, locate
 from loadwright.sources.tables import read_table
+from loadwright.storage.scratch import store_apart
 from loadwright.storage.tables import SnapshotTable
 from loadwright.storage.warehouse import Warehouse
 
@@ -28,11 +29,12 @@ _STORED = (
 )
 
 
-def typed_sales(staged: DataFrame, geography: DataFrame) -> DataFrame:
+def typed_sales(staged: DataFrame, geography: DataFrame, repeatable: bool = False) -> DataFrame:
     """Staged sales with converted dates and amounts, country and continent.
 
     Raises `RowsRefused` if any row has an unknown country, an invalid value or over-wide text. Its
     example is the lowest `row_id` with that row's first `fault`, its column and its value.
+    `repeatable` is as in `convert_strict`, and must hold for both inputs.
     """
     staged_name = {name: field for field, name in CUSTOMER_NAMES.items()}
     widths = {staged_name.get(name, name): width for name, width in model.CUSTOMER_WIDTHS.items()}
@@ -46,7 +48,8 @@ def typed_sales(staged: DataFrame, geography: DataFrame) -> DataFrame:
         for fails, fault, column, value in checks
     )
     located = locate(staged.withColumn("country_code", F.col("customer_country")), geography)
-    typed = convert_strict(located, model.SALES_CONVERSIONS, F.expr(f"CASE {' '.join(cases)} END"))
+    failure = F.expr(f"CASE {' '.join(cases)} END")
+    typed = convert_strict(located, model.SALES_CONVERSIONS, failure, repeatable)
     return typed.drop("country_code", "_located")
 
 
@@ -65,8 +68,9 @@ def load_sales_strict(
     if not table.exists():
         table.replace(typed_sales(staged.limit(0), geography), "empty")
 
-    marked = staged.withColumn("_rejected", is_rejected(model.SALES_CONVERSIONS))
-    attempts = []
+    rejected = is_rejected(model.SALES_CONVERSIONS)
+    by_load = store_apart(staged.withColumn("_rejected", rejected), "load_date")
+    marked, attempts = by_load.rows, []
     for day, load in summarize_loads(marked, "load_date", valid="count_if(NOT _rejected)").items():
         whole = marked.where(marked.load_date == day)
         offers = (whole, load["row_count"]), (whole.where("NOT _rejected"), load["valid"])
@@ -79,6 +83,7 @@ def load_sales_strict(
             target.report("strict_sales refused loads", {str(day): str(refusal)}, logging.WARNING)
             faults = refusal.failures, refusal.example.row_id, refusal.example.fault
             attempts.append((day, attempt, "refused", offered, *faults, *stored))
+    by_load.folder.remove()
     return spark.createDataFrame(attempts, ATTEMPT_SCHEMA)
 
 
@@ -86,7 +91,7 @@ def _offer(
     table: SnapshotTable, rows: DataFrame, geography: DataFrame, day: date
 ) -> RowsRefused | None:
     try:
-        table.reload(typed_sales(rows, geography), str(day))
+        table.reload(typed_sales(rows, geography, repeatable=True), str(day))
     except RowsRefused as refusal:
         return refusal
     return None

@@ -7,13 +7,16 @@ from decimal import Decimal
 from itertools import zip_longest
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from loadwright.operators import comparison
 from loadwright.operators.comparison import disagreements
+from loadwright.plans import strict
 from loadwright.plans.gold_history import merge_gold_dimension
 from loadwright.plans.mapping_sheet import SheetError
 from loadwright.plans.strict import load_sales_strict
 from loadwright.reports.migration import reconcile_parallel_run
+from loadwright.storage import scratch
 from loadwright.storage.warehouse import Warehouse
 from tests.support import assert_rows, frame, physical_plan, table_rows, write_tables
 
@@ -53,6 +56,59 @@ def test_a_refused_load_leaves_the_table_as_it_was(spark, data_dir, tmp_path):
     assert all(part in error for part in ("row_id=5", "SubTotal", "bad"))
 
 
+def staged_amounts(folder, data_dir: str, amounts: list[tuple[date, str]]) -> str:
+    sales = [(row_id, day, "XA", amount) for row_id, (day, amount) in enumerate(amounts)]
+    return write_tables(
+        folder,
+        data_dir,
+        stg_sales=named("row_id load_date customer_country sub_total", sales),
+        stg_geography=named("country_code country_name", [("XA", "Atlantis")]),
+    )
+
+
+def test_each_strict_load_is_read_alone_and_by_several_tasks(
+    spark, data_dir, tmp_path, monkeypatch
+):
+    typed_sales, offers = strict.typed_sales, []
+
+    def watched(rows, geography, **options):
+        places = rows.selectExpr("spark_partition_id() AS task", "input_file_name() AS file")
+        if found := places.collect():
+            offers.append(({row.task for row in found}, {row.file for row in found}))
+        return typed_sales(rows, geography, **options)
+
+    monkeypatch.setattr(scratch, "ROWS_PER_FILE", 10)
+    monkeypatch.setattr(strict, "typed_sales", watched)
+    amounts = [(day, "1") for day in DAYS[:2] for _ in range(30)]
+    load_sales_strict(spark, staged_amounts(tmp_path, data_dir, amounts))
+    (first_tasks, first_files), (second_tasks, second_files) = offers
+    assert len(first_tasks) > 1 and len(second_tasks) > 1
+    assert first_files.isdisjoint(second_files)
+
+
+def test_typed_sales_are_written_once_and_only_if_accepted(spark, data_dir, tmp_path, monkeypatch):
+    write, written = DataFrameWriter.parquet, []
+
+    def watched(writer, path):
+        write(writer, path)
+        rows = spark.read.schema("row_id long, country string").parquet(path)
+        written.extend(row.row_id for row in rows.where("country IS NOT NULL").collect())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    amounts = [(DAYS[0], "1"), (DAYS[1], "bad"), (DAYS[1], "2,5")]
+    warehouse = Warehouse(spark)
+    load_sales_strict(spark, staged_amounts(tmp_path, data_dir, amounts), warehouse.folder)
+    assert written == [0, 2]
+    assert_rows(
+        warehouse.table("strict_sales").read().select("row_id", "load_date", "sub_total"),
+        [(2, DAYS[1], Decimal("2.5"))],
+    )
+
+
+def test_without_staged_sales_nothing_is_offered(spark, data_dir, tmp_path):
+    assert_rows(load_sales_strict(spark, staged_amounts(tmp_path, data_dir, [])), [])
+
+
 def test_gold_history_grows_without_changing_published_keys(spark, data_dir, tmp_path):
     staff = [(0, "A", "Old"), (0, "A", "Ann"), (0, "B", None), (0, None, "?"), (1, "A", "Anna")]
     staff += [(1, "B", None), (2, "A", "Ann")]
